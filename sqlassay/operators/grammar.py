@@ -1,0 +1,86 @@
+"""Check SQL against a full grammar: that of SQLite, the dialect which the models are asked to write.
+
+The check only compiles a text against an empty in-memory database and runs nothing.
+"""
+
+from __future__ import annotations
+
+import bisect
+import re
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sqlassay.functions.sql_text import sql_form
+from sqlassay.functions.text import SPACE
+from sqlassay.operators.task_code import ship_with_tasks
+
+_FAULT = pa.struct([("error", pa.string()), ("position", pa.int32())])
+_SYNTAX_ERROR = re.compile(r'(?s)near "(.*)": syntax error|unrecognized token: "(.*)"|incomplete input|.* should come after ')
+
+
+def with_grammar_check(texts: DataFrame, sql: str) -> DataFrame:
+    """Add ``statements``, ``valid``, ``error`` and the ``error_position`` (from 1), ``error_line`` and ``error_column``.
+
+    Valid is exactly one statement of any kind that parses; the names in it needn't exist.
+    """
+    ship_with_tasks()
+    plain = F.regexp_replace(sql, rf"(?![\n -~]){SPACE}", " ")
+    checked = texts.withColumns(
+        {
+            "statements": sql_form(sql)["statements"],
+            "fault": F.arrow_udf(_find_faults, "error string, position int")(plain),
+        }
+    )
+    error = F.coalesce(
+        F.when(F.col("statements") == 0, "no statement"),
+        "fault.error",
+        F.when(F.col("statements") > 1, "more than one statement"),
+    )
+    lines_before = F.split(F.left(sql, F.col("fault.position") - 1), "\n")
+    return checked.withColumns(
+        {
+            "valid": error.isNull(),
+            "error": error,
+            "error_position": F.col("fault.position"),
+            "error_line": F.array_size(lines_before),
+            "error_column": F.length(F.element_at(lines_before, -1)) + 1,
+        }
+    ).drop("fault")
+
+
+def _find_faults(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    with closing(sqlite3.connect(":memory:", cached_statements=0)) as parser:
+        # Some pragmas act while they are compiled.
+        parser.set_authorizer(lambda action, *_: sqlite3.SQLITE_DENY if action == sqlite3.SQLITE_PRAGMA else 0)
+        for batch in batches:
+            distinct = batch.dictionary_encode()
+            faults = [_first_fault(parser, text) for text in distinct.dictionary.to_pylist()]
+            yield pa.array(faults, _FAULT).take(distinct.indices)
+
+
+def _first_fault(parser: sqlite3.Connection, text: str) -> tuple[str, int] | None:
+    """The parser names the offending token but not its place: it is the first at which a cut text fails alike."""
+    if "\0" in text:
+        return "null character", text.index("\0") + 1
+    complaint = _complaint(parser, text) if text.strip() else None
+    if complaint is None:
+        return None
+    token = _SYNTAX_ERROR.match(complaint).expand(r"\1\2")
+    starts = [found.start() for found in re.finditer(re.escape(token), text)] if token else []
+    index = bisect.bisect_left(starts, True, key=lambda start: _complaint(parser, text[: start + len(token)]) == complaint)
+    return complaint, (starts[index] if index < len(starts) else len(text)) + 1
+
+
+def _complaint(parser: sqlite3.Connection, text: str) -> str | None:
+    """The syntax error in the text's first statement. Other errors, such as an unknown table, come after parsing."""
+    try:
+        parser.execute("EXPLAIN " + re.sub(r"(?i)^[\s;]*(?:explain(?:\s+query\s+plan)?\b)?", "", text))
+    except sqlite3.Error as error:
+        if _SYNTAX_ERROR.match(str(error)):
+            return str(error)
+    return None

@@ -23,7 +23,7 @@ CONSTANT_WORDS = "null true false isnull notnull current_date current_time curre
 
 _NUMBER = r"0x[0-9a-f]++|(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
 _CONSTANT = rf"[benx]?'|(?:{_NUMBER}|{'|'.join(CONSTANT_WORDS)})(?!{NAME_CHAR})|[:@$]{NAME_CHAR}++"
-_TOKEN = rf"(?! )(?:{_CONSTANT}|({NAME}(?:{SPACE}*+\.(?!\d){SPACE}*+(?:{NAME}|\*))*+|::|\p{{Punct}}))"
+_TOKEN = rf"(?! )(?:{_CONSTANT}|({NAME}(?:{SPACE}*+\.(?!\d){SPACE}*+(?:{NAME}|\*))*+|::|(?!\.)\p{{Punct}}))"
 
 # The patterns below read the token line.
 _NAME = r'[a-z_"\d\P{ASCII}]\S*+'

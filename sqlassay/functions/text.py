@@ -62,12 +62,12 @@ def has_word(line: Column, words: Iterable[str]) -> Column:
 def casefold(text: ColumnOrName) -> Column:
     """Full Unicode case folding: ``Straße`` and ``STRASSE`` both give ``strasse``.
 
-    Lower, upper and lower again folds all but three things: dotless i must sit the trip out behind an
-    escape, final sigma folds to the plain one, and Cherokee folds to its capitals.
+    Upper then lower folds all but four things: capital sharp s, dotless i (which sits the trip out behind an
+    escape), final sigma, and Cherokee (which folds to its capitals).
     """
-    escaped = _replace(_replace(text, "~", "~0"), _DOTLESS_I, "~1")
-    restored = _replace(_replace(F.lower(F.upper(F.lower(escaped))), "~1", _DOTLESS_I), "~0", "~")
-    folded = F.translate(restored, "ς" + _CHEROKEE_CAPITALS.lower(), "σ" + _CHEROKEE_CAPITALS)
+    escaped = _replace(_replace(_replace(text, "ẞ", "ß"), "~", "~0"), _DOTLESS_I, "~1")
+    capitals = _replace(_replace(F.upper(escaped), "~1", _DOTLESS_I), "~0", "~")
+    folded = F.translate(F.lower(capitals), "ς" + _CHEROKEE_CAPITALS.lower(), "σ" + _CHEROKEE_CAPITALS)
     is_ascii = F.length(text) == F.octet_length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(folded)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,15 @@ def built_once(builder: Callable[..., Column]) -> Callable[..., Column]:
     return build
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions)
+
+
+def holds(array: Column, value: Column | str) -> Column:
+    """``array_contains``, which inside an array lambda is several times slower than this."""
+    return F.array_position(array, value) > 0
+
+
 def share(flag: ColumnOrName) -> Column:
     """Aggregate: the share of true among the non-null flags, null if there is none."""
     return F.avg(as_column(flag).cast("int"))

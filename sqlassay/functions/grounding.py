@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, as_column, built_once, let
+from sqlassay.functions.expressions import ColumnOrName, as_column, built_once, holds, let
 from sqlassay.functions.query_names import query_names
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.schema_text import schema_catalog
@@ -40,7 +40,7 @@ def ground_in_catalog(sql: ColumnOrName, catalog: ColumnOrName) -> Column:
     def judge(found: Column) -> Column:
         verdict = (
             F.when(F.size(found) == 0, "ok")
-            .when(F.array_contains(found["kind"], "table"), "unknown_table")
+            .when(holds(found["kind"], "table"), "unknown_table")
             .otherwise("unknown_column")
         )
         return _grounding(verdict, found)
@@ -77,14 +77,14 @@ def _grounding(verdict: Column, violations: Column) -> Column:
 
 def _violations(names: Column, tables: Column) -> Column:
     def is_unknown(read: Column) -> Column:
-        return ~F.array_contains(tables["name"], read["table_name"])
+        return ~holds(tables["name"], read["table_name"])
 
     def check_qualified(column: Column, reads: Column) -> Column:
         """A WITH query has no listed columns, and an unknown table is reported once rather than per column."""
         listed = F.exists(
             tables,
-            lambda table: F.array_contains(reads["table_name"], table["name"])
-            & F.array_contains(table["columns"], column["column_name"]),
+            lambda table: holds(reads["table_name"], table["name"])
+            & holds(table["columns"], column["column_name"]),
         )
         exempt = F.exists(reads, lambda read: read["is_cte"] | is_unknown(read))
         return F.when(F.size(reads) == 0, _violation("qualifier", column["qualifier"])).when(
@@ -93,14 +93,14 @@ def _violations(names: Column, tables: Column) -> Column:
 
     def check_bare(column: Column) -> Column:
         """A quoted bare name always passes, because many dialects read it as a string when it is no column."""
-        listed = F.exists(tables, lambda table: F.array_contains(table["columns"], column["column_name"]))
+        listed = F.exists(tables, lambda table: holds(table["columns"], column["column_name"]))
         return F.when(~(column["quoted"] | listed), _violation("bare_column", column["column_name"]))
 
     def check(column: Column) -> Column:
         qualifier = column["qualifier"]
         stands_for = F.filter(names["tables"], lambda read: qualifier.isin(read["table_name"], read["alias"]))
         return F.when(qualifier == "", check_bare(column)).when(
-            ~F.array_contains(names["derived"], qualifier), let(stands_for, lambda reads: check_qualified(column, reads))
+            ~holds(names["derived"], qualifier), let(stands_for, lambda reads: check_qualified(column, reads))
         )
 
     unknown_tables = F.filter(names["tables"], lambda read: ~read["is_cte"] & is_unknown(read))

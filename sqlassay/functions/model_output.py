@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName
+from sqlassay.functions.expressions import ColumnOrName, built_once
 from sqlassay.functions.text import SPACE, WORD_END, or_empty, strip
 
 # The heading with which a model starts a further prompt, and a Markdown code fence with its body as group 1.
@@ -13,9 +13,12 @@ CONTINUATION_MARK = f"(?:Human:{SPACE}*+)?###{SPACE}*+Instruction:"
 CODE_FENCE = "```(?:sql)?(.*?)```"
 
 
+@built_once
 def sql_candidate(output: ColumnOrName) -> Column:
     """The first complete fence's body before any continuation, else all text before it; stripped, never null."""
-    return strip(F.regexp_replace(_before_continuation(output), f"(?isu)^.*?{CODE_FENCE}.*", "$1"))
+    text = or_empty(output)
+    unwrapped = F.regexp_replace(_before_continuation(output), f"(?isu)^.*?{CODE_FENCE}.*", "$1")
+    return strip(F.when(text.contains("```") | text.contains("###"), unwrapped).otherwise(text))
 
 
 def has_continuation(output: ColumnOrName) -> Column:
@@ -33,4 +36,5 @@ def looks_like_sql(answer: ColumnOrName) -> Column:
 
 
 def _before_continuation(output: ColumnOrName) -> Column:
-    return F.regexp_replace(or_empty(output), f"(?isu){CONTINUATION_MARK}.*", "")
+    text = or_empty(output)
+    return F.when(text.contains("###"), F.regexp_replace(text, f"(?isu){CONTINUATION_MARK}.*", "")).otherwise(text)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, built_once, let
+from sqlassay.functions.expressions import ColumnOrName, built_once, holds, let
 from sqlassay.functions.sql_text import NAME, NAME_CHAR, flattened_levels, folded_code, plain_name
 from sqlassay.functions.text import SPACE, matches
 
@@ -38,7 +38,8 @@ _PHRASES = (
     rf"{_JOIN_KIND}(?=(?: {_JOIN_KIND}){{0,3}} JOIN)",
     rf"indexed BY {_NAME}|NOT indexed",
     r"[a-z]++(?= BY)",
-    rf"(?:COLLATE|OVER|::) {_NAME}",
+    rf"(?:COLLATE|OVER) {_NAME}|:: {_NAME}(?: \( \?(?: , \?)? \))?",
+    rf"(?<=(?:OVER|AS) \( ){_NAME}(?= (?:partition|order) BY)",
     r"nulls (?:first|last)|(?:ignore|respect) nulls|within group|grouping sets|WITH (?:rollup|cube|ties)(?! AS)",
     rf"(?:rows|range|groups) (?:BETWEEN {_FRAME_EDGE} AND )?{_FRAME_EDGE}",
     r"exclude (?:no others|current row|ties|group(?! BY))",
@@ -48,7 +49,9 @@ _PHRASES = (
     r"(?<=WITH )recursive|lateral(?= \()|(?:NOT )?materialized(?= \()|match(?= \?)",
     rf"{_NAME_LIST}(?= AS (?:NOT |materialized |\())",
 )
-_LATE_CLAUSE = rf" (?:offset \?(?: rows?)?|fetch (?:first|next)(?: \?)? rows?(?: only)?|window {_NAME} AS)(?= )"
+# Paging and window definitions are respelt as LIMIT, which like them ends the clause before it.
+_PAGING = r"offset \?(?: rows?)?|fetch (?:first|next)(?: \?)? rows?(?: only)?"
+_LATE_CLAUSE = rf" (?:{_PAGING}|window {_NAME} AS|, {_NAME} AS(?= \( (?:BY|\))))(?= )"
 _ALIAS_COLUMNS = rf"( \)(?: AS)? (?!filter ){_NAME}) {_NAME_LIST}"
 _JOIN_GROUP = rf"((?:FROM|JOIN)(?: \()++(?=(?: {_NAME}| AS){{1,3}} [,)])| \((?=(?: {_NAME}| AS){{1,3}} JOIN))"
 
@@ -122,7 +125,7 @@ def _tables(sources: Column, with_names: Column) -> Column:
             lambda name: F.struct(
                 name.alias("table_name"),
                 F.when(source["alias"] == "", name).otherwise(plain_name(source["alias"])).alias("alias"),
-                F.array_contains(with_names, name).alias("is_cte"),
+                holds(with_names, name).alias("is_cte"),
             ),
         )
 
@@ -143,7 +146,7 @@ def _columns(line: Column, from_lists: Column) -> Column:
                 plain_name(qualifier).alias("qualifier"),
                 name.alias("column_name"),
                 path.endswith('"').alias("quoted"),
-                F.array_contains(output_aliases, name).alias("is_output_alias"),
+                holds(output_aliases, name).alias("is_output_alias"),
             ),
         )
 

@@ -61,7 +61,7 @@ def _real_key(real: Column) -> Column:
         .otherwise(F.concat_ws("+", floor, units))
     )
     in_long_range = (real >= -_LONG_RANGE) & (real < _LONG_RANGE)
-    return F.when(real.isNotNull() & ~F.isnan(real), F.when(in_long_range, rounded).otherwise(real.cast("string")))
+    return F.when(in_long_range, rounded).when(F.isnan(real), _NULL).otherwise(real.cast("string"))
 
 
 def _text_key(text: Column) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, built_once
+from sqlassay.functions.expressions import ColumnOrName, as_column, built_once
 from sqlassay.functions.sql_text import folded_code, hex_quoted, masked_code, sql_form
-from sqlassay.functions.text import NON_SPACE, SPACE, WORD_CHARS, has_word, is_blank, word_line
+from sqlassay.functions.text import NON_SPACE, SPACE, WORD_START, has_word, is_blank, mentions
 
 # Words that mark a reading statement, words that change data, and Spark functions that call arbitrary JVM code.
 READ_WORDS = ("select", "with", "show", "describe", "explain")
@@ -22,11 +22,11 @@ def keyword_gate(sql: ColumnOrName) -> Column:
     It reads literals and comments like code, and calls a text unsafe where a mutation word stands before a
     space. So ``last_update > 1`` is rejected, while ``DROP`` before a line break is not.
     """
-    mutation = f"(?:{'|'.join(MUTATION_WORDS).upper()}) {SPACE}*+{NON_SPACE}"
+    mutation = f"(?iu)(?:{'|'.join(MUTATION_WORDS)}) {SPACE}*+{NON_SPACE}"
     return (
         F.when(is_blank(sql), "empty")
-        .when(~has_word(word_line(sql), READ_WORDS), "unsupported")
-        .when(F.upper(sql).rlike(mutation), "unsafe")
+        .when(~has_word(sql, READ_WORDS), "unsupported")
+        .when(mentions(sql, MUTATION_WORDS) & as_column(sql).rlike(mutation), "unsafe")
     )
 
 
@@ -35,8 +35,9 @@ def strict_gate(sql: ColumnOrName) -> Column:
     """``mutation``, ``not_query`` or ``reflection``: the gate for SQL that will be run. It judges code only."""
     bare = "|".join(REFLECTION_FUNCTIONS)
     quoted = "|".join(map(hex_quoted, REFLECTION_FUNCTIONS))
+    call = rf"(?:{WORD_START}(?:{bare})|{quoted}){SPACE}*+\("
     return (
-        F.when(has_word(word_line(masked_code(sql)), MUTATION_WORDS), "mutation")
+        F.when(mentions(sql, MUTATION_WORDS) & has_word(masked_code(sql), MUTATION_WORDS), "mutation")
         .when(~sql_form(sql)["single_query"], "not_query")
-        .when(folded_code(sql).rlike(rf"(?:[^{WORD_CHARS}](?:{bare})|{quoted}){SPACE}*+\("), "reflection")
+        .when(mentions(sql, REFLECTION_FUNCTIONS) & folded_code(sql).rlike(call), "reflection")
     )

@@ -8,16 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, built_once, let
+from sqlassay.functions.expressions import ColumnOrName, any_of, built_once, let
 from sqlassay.functions.text import (
+    NON_SPACE,
     SPACE_CHARS,
     WORD_CHARS,
     WORD_END,
+    WORD_START,
     casefold,
     has_word,
     matches,
+    mentions,
     or_empty,
-    word_line,
 )
 
 QUERY_WORDS = ("select", "with")
@@ -31,7 +33,7 @@ NAME = f'(?:{NAME_CHAR}++|"[0-9A-F]*+")'
 _QUOTED = "|".join(f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}" for quote in "'\"`")
 _PIECE = rf"""(?s)(?:[^'"`/-]++|/(?!\*)|-(?!-))++|{_QUOTED}|--[^\n]*+|/\*.*?(?:\*/|\z)|."""
 _NOT_CODE = r"""(?s)(?=['"`/-])(?:(')[^']*+'|(")[^"]*+"|(`)[^`]*+`|--[^\n]*+|/\*.*?\*/|(['"`]).*|(/\*).*)"""
-_LEFT_OPEN = r"""(?:''|""|``|/\*) \z"""
+_LEFT_OPEN = ("'' ", '"" ', "`` ", "/* ")
 
 
 @built_once
@@ -42,16 +44,16 @@ def sql_form(sql: ColumnOrName) -> Column:
     for FROM, and a SELECT after a leading WITH. A single query also is a SELECT or WITH that writes nothing.
     """
 
-    def judge(code: Column, words: Column, statements: Column) -> Column:
+    def judge(code: Column, statements: Column) -> Column:
         well_formed = (
             (statements == 1)
             & _begins_with(code, *STATEMENT_WORDS)
-            & ~F.right(code, F.lit(3)).rlike(_LEFT_OPEN)
-            & ~words.contains(" form ")
-            & (words.contains(" select ") | ~_begins_with(code, "with"))
+            & ~any_of(map(code.endswith, _LEFT_OPEN))
+            & ~has_word(code, ["form"])
+            & (~_begins_with(code, "with") | has_word(code, ["select"]))
             & parentheses_nest(code)
         )
-        only_reads = _begins_with(code, *QUERY_WORDS) & ~has_word(words, WRITE_WORDS)
+        only_reads = _begins_with(code, *QUERY_WORDS) & ~has_word(code, WRITE_WORDS)
         return let(
             well_formed,
             lambda sound: F.struct(
@@ -60,8 +62,8 @@ def sql_form(sql: ColumnOrName) -> Column:
         )
 
     def read(code: Column) -> Column:
-        statements = F.regexp_count(F.replace(code, F.lit("/*")), F.lit(f"[^;{SPACE_CHARS}][^;]*+"))
-        return let(word_line(code), lambda words: let(statements, lambda count: judge(code, words, count)))
+        pieces = F.split(F.replace(code, F.lit("/*")), ";")
+        return let(F.size(F.filter(pieces, lambda piece: piece.rlike(NON_SPACE))), lambda count: judge(code, count))
 
     return let(masked_code(sql), read)
 
@@ -70,8 +72,8 @@ def sql_form(sql: ColumnOrName) -> Column:
 def orders_result(sql: ColumnOrName) -> Column:
     """Whether a query has an ORDER BY outside all parentheses; null if the text isn't a single query."""
     outermost = outer_levels(masked_code(sql), depth=0)
-    order_by = f"(?i)[^{WORD_CHARS}]order[{SPACE_CHARS}]++by{WORD_END}"
-    return F.when(sql_form(sql)["single_query"], outermost.rlike(order_by))
+    order_by = f"(?i){WORD_START}order[{SPACE_CHARS}]++by{WORD_END}"
+    return F.when(sql_form(sql)["single_query"], mentions(sql, ["order"]) & outermost.rlike(order_by))
 
 
 def masked_code(sql: ColumnOrName) -> Column:

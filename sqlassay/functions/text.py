@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, as_column, built_once
+from sqlassay.functions.expressions import ColumnOrName, any_of, as_column, built_once, let
 
 # White space is Unicode White_Space plus the four information separators, as for Python's str.strip.
 SPACE_CHARS = r"\p{IsWhite_Space}\x1c-\x1f"
 SPACE = f"[{SPACE_CHARS}]"
 NON_SPACE = f"[^{SPACE_CHARS}]"
 WORD_CHARS = r"\p{L}\p{N}_"
+# Java looks behind by whole code points only if the pattern holds one beyond U+FFFF, so a letter from there is named.
+WORD_START = f"(?<![{WORD_CHARS}\U00020000])"
 WORD_END = f"(?![{WORD_CHARS}])"
 
 _DOTLESS_I = "ı"
@@ -48,14 +50,14 @@ def token_count(text: ColumnOrName) -> Column:
     return F.size(tokens(text))
 
 
-def word_line(text: ColumnOrName) -> Column:
-    """The text's words in lower case, each between spaces, so that ``has_word`` needs no boundary tests."""
-    return F.lower(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), f"[^{WORD_CHARS}]++", " "))
+def has_word(text: ColumnOrName, words: Sequence[str]) -> Column:
+    """Whether one of the lower-case ``words`` stands in the text as a whole word, in any case."""
+    return mentions(text, words) & as_column(text).rlike(f"(?i){WORD_START}(?:{'|'.join(words)}){WORD_END}")
 
 
-def has_word(line: Column, words: Iterable[str]) -> Column:
-    """Whether a ``word_line`` holds one of the lower-case ``words``."""
-    return line.rlike(f" (?:{'|'.join(words)}) ")
+def mentions(text: ColumnOrName, parts: Sequence[str]) -> Column:
+    """Whether one of the lower-case ``parts`` occurs in any case. Far cheaper than a pattern, so it goes before one."""
+    return let(F.lower(text), lambda lowered: any_of(map(lowered.contains, parts)))
 
 
 @built_once
@@ -75,8 +77,12 @@ def casefold(text: ColumnOrName) -> Column:
 @built_once
 def normalise_answer(text: ColumnOrName) -> Column:
     """The form in which answers are compared: case folded, single-spaced, without the closing semicolons."""
-    unterminated = F.rtrim(strip(casefold(text)), F.lit(";"))
-    return F.concat_ws(" ", tokens(unterminated))
+
+    def single_spaced(answer: Column) -> Column:
+        already = answer.rlike(r"^(?>[ -~]*)\z") & ~answer.contains("  ")
+        return F.when(already, F.rtrim(answer)).otherwise(F.concat_ws(" ", tokens(answer)))
+
+    return let(F.rtrim(strip(casefold(text)), F.lit(";")), single_spaced)
 
 
 def double_quotes(text: ColumnOrName, quote: str) -> Column:

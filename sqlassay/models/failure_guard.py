@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sqlassay.functions.grounding import PASSING_VERDICTS
 from sqlassay.functions.safety import keyword_gate
-from sqlassay.functions.text import has_word, matches, word_line
+from sqlassay.functions.text import has_word, matches
 
 SIGNALS = (
     "intercept",
@@ -51,13 +51,9 @@ class TrainedGuard(NamedTuple):
 def with_signals(grounded: DataFrame) -> DataFrame:
     """Add ``signals``, one bit for each of ``SIGNALS``, to the rows of ``benchmark_reports.score_and_ground``."""
     texts = grounded.withColumns(
-        {
-            "_asked": F.lower(F.concat_ws(" ", "question", "evidence")),
-            "_sql": F.lower("candidate"),
-            "_words": word_line("candidate"),
-        }
+        {"_asked": F.lower(F.concat_ws(" ", "question", "evidence")), "_sql": F.lower("candidate")}
     )
-    asked, sql, words = F.col("_asked"), F.col("_sql"), F.col("_words")
+    asked, sql = F.col("_asked"), F.col("_sql")
 
     def numbers_only_in(text: Column, other: Column) -> Column:
         number = r"\b(?![01]\b)\d++\b"
@@ -77,7 +73,7 @@ def with_signals(grounded: DataFrame) -> DataFrame:
         "asked_number_unused": numbers_only_in(asked, sql),
         "hinted_column_unused": any_absent(matches(asked, r"\w\.(\w++)", 1), sql),
         "selects_all_columns": sql.rlike(r"select\s++\*"),
-        **{f"uses_{word}": has_word(words, [word]) for word in ("distinct", "limit", "order", "join", "group")},
+        **{f"uses_{word}": has_word(sql, [word]) for word in ("distinct", "limit", "order", "join", "group")},
     }
     bits = sum(F.when(flags[name], 1 << place).otherwise(0) for place, name in enumerate(SIGNALS))
     return texts.select(*grounded.columns, bits.alias("signals"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sqlassay.errors import require
 from sqlassay.functions.model_output import sql_candidate
-from sqlassay.functions.safety import keyword_gate, strict_gate
+from sqlassay.functions.safety import REFLECTION_FUNCTIONS, keyword_gate, strict_gate
 from sqlassay.functions.text import SPACE_CHARS
 from sqlassay.operators.partitioning import with_computed
 from sqlassay.operators.results import DEFAULT_MAX_ROWS, result_digests, row_keys
@@ -37,6 +38,7 @@ _CONFINING_SETTINGS = {
     "spark.sql.ansi.enabled": "false",
 }
 _PLAN_LEAVES_WITHOUT_DATA = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
+_SCRIPT_STEP = re.compile(r"^[ :+-]*ScriptTransformation ", re.MULTILINE)
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,20 @@ def same_result(gold: Column, actual: Column, ordered: Column) -> Column:
 
 
 class _Database:
-    """A session of its own in which only one database's tables are registered, as views."""
+    """A session of its own in which only one database's tables are registered, as views.
+
+    Spark reads backslashes and nested comments differently from the gates, so a crafted text can hide code from
+    them. Each thing that the gates forbid is therefore ruled out here once more, on what Spark itself has read.
+    """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, str]) -> None:
         self._session = spark.newSession()
         inherited = {name: spark.conf.get(name) for name in _INHERITED_SETTINGS}
         for name, value in {**inherited, **_CONFINING_SETTINGS}.items():
             self._session.conf.set(name, value)
+        for name in REFLECTION_FUNCTIONS:
+            # A stand-in that takes no arguments, so every call fails.
+            self._session.udf.register(name, F.udf(lambda: None))
         self._relations = []
         for name, path in tables.items():
             table = self._session.read.parquet(path)
@@ -113,8 +122,7 @@ class _Database:
     def run(self, query: str, limits: Limits) -> QueryRun:
         try:
             with _time_limit(self._session, limits.seconds):
-                result = self._session.sql(query)
-                self._require_own_tables(result)
+                result = self._confined(query)
                 fetched = row_keys(result.limit(limits.rows + 1)).agg(F.collect_list("row_key").alias("row_keys"))
                 ((row_count, *digests),) = fetched.select(F.size("row_keys"), *result_digests("row_keys")).collect()
         except (PySparkException, Py4JJavaError, PermissionError, TimeoutError) as failure:
@@ -124,18 +132,28 @@ class _Database:
             return QueryRun("too_many_rows")
         return QueryRun("ok", row_count, len(result.columns), *digests)
 
-    def _require_own_tables(self, result: DataFrame) -> None:
-        """Sessions share the permanent catalog and table functions, so check what the names resolved to."""
+    def _confined(self, query: str) -> DataFrame:
+        # A command would run as soon as it is submitted; DESCRIBE QUERY takes nothing but a query.
+        self._session.sql(f"DESCRIBE QUERY {query}")
+        result = self._session.sql(query)
+        if _SCRIPT_STEP.search(_analysed_plan(result).toString()):
+            raise PermissionError("The query runs a script.")
+        # Sessions share the permanent catalog and the table functions, so check what the names resolved to.
         for leaf in _plan_leaves(result):
             if leaf.nodeName() not in _PLAN_LEAVES_WITHOUT_DATA and not any(map(leaf.sameResult, self._relations)):
                 raise PermissionError("The query reads something outside its database.")
+        return result
+
+
+def _analysed_plan(rows: DataFrame) -> Any:
+    return rows._jdf.queryExecution().analyzed()
 
 
 def _plan_leaves(rows: DataFrame) -> list[Any]:
     def listed(sequence: Any) -> list[Any]:
         return [sequence.apply(index) for index in range(sequence.size())]
 
-    plan = rows._jdf.queryExecution().analyzed()
+    plan = _analysed_plan(rows)
     return [leaf for part in [plan, *listed(plan.subqueriesAll())] for leaf in listed(part.collectLeaves())]
 
 

@@ -30,12 +30,9 @@ def with_grammar_check(texts: DataFrame, sql: str) -> DataFrame:
     """
     ship_with_tasks()
     plain = F.regexp_replace(sql, rf"(?![\n -~]){SPACE}", " ")
-    checked = texts.withColumns(
-        {
-            "statements": sql_form(sql)["statements"],
-            "fault": F.arrow_udf(_find_faults, "error string, position int")(plain),
-        }
-    )
+    checked = texts.withColumn("statements", sql_form(sql)["statements"])
+    find_faults = F.arrow_udf(_find_faults, "error string, position int")
+    checked = checked.withColumn("fault", find_faults(F.when(F.col("statements") > 0, plain)))
     error = F.coalesce(
         F.when(F.col("statements") == 0, "no statement"),
         "fault.error",
@@ -67,7 +64,7 @@ def _first_fault(parser: sqlite3.Connection, text: str) -> tuple[str, int] | Non
     """The parser names the offending token but not its place: it is the first at which a cut text fails alike."""
     if "\0" in text:
         return "null character", text.index("\0") + 1
-    complaint = _complaint(parser, text) if text.strip() else None
+    complaint = _complaint(parser, text)
     if complaint is None:
         return None
     token = _SYNTAX_ERROR.match(complaint).expand(r"\1\2")

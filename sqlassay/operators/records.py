@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import DataError
+from sqlassay.functions.expressions import any_of
 from sqlassay.functions.prompts import SOURCE_INSTRUCTION, prompt_text
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.functions.text import casefold, digest, is_blank, strip
@@ -31,8 +30,8 @@ _SOURCE_FIELDS = {"input_text": "question", "schema_text": "context", "output_te
 def screen_source(source: DataFrame) -> DataFrame:
     """Turn raw question/context/answer rows into stripped records, or give the reason why one is dropped."""
     reason = (
-        F.when(_any_of([is_blank(column) for column in MAX_SOURCE_LENGTHS]), "blank_field")
-        .when(_any_of([F.length(column) > limit for column, limit in MAX_SOURCE_LENGTHS.items()]), "too_long")
+        F.when(any_of(map(is_blank, MAX_SOURCE_LENGTHS)), "blank_field")
+        .when(any_of(F.length(column) > limit for column, limit in MAX_SOURCE_LENGTHS.items()), "too_long")
         .when(~sql_form("answer")["single_query"], "not_query")
     )
     accepted = F.col("reason").isNull()
@@ -47,7 +46,7 @@ def screen_source(source: DataFrame) -> DataFrame:
 
 def record_problem() -> Column:
     """``empty_field`` or ``output_too_long``; null for a valid record."""
-    return F.when(_any_of([is_blank(field) for field in FIELDS]), "empty_field").when(
+    return F.when(any_of(map(is_blank, FIELDS)), "empty_field").when(
         F.length("output_text") > MAX_OUTPUT_LENGTH, "output_too_long"
     )
 
@@ -115,7 +114,3 @@ def require_clean_splits(records: DataFrame, splits: Sequence[str]) -> None:
     repeat = repeated_records(records).orderBy("example_id").first()
     if repeat:
         raise DataError(f"Record {repeat.example_id} repeats record {repeat.first_example_id}.")
-
-
-def _any_of(conditions: Sequence[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions)

@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A cancelled benchmark query can be stuck in a loop that never looks for the signal; its executor is replaced.
+    "spark.task.reaper.enabled": "true",
+    "spark.task.reaper.killTimeout": "2m",
     # Streams accept rows however late, so their state outgrows the heap and has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

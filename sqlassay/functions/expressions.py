@@ -41,7 +41,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def holds(array: Column, value: Column | str) -> Column:
     """``array_contains``, which inside an array lambda is several times slower than this."""
-    return F.array_position(array, value) > 0
+    return F.exists(array, lambda element: element == value)
 
 
 def share(flag: ColumnOrName) -> Column:

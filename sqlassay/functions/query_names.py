@@ -1,7 +1,7 @@
 """Find the tables, aliases and columns that a query names, with patterns instead of a grammar.
 
 The query is first respelt as a line of space-separated tokens in which keywords are upper case, names are
-folded and every constant is ``?``. With its parentheses flattened, a name's role follows from its
+folded and each run of constants is ``?``. With its parentheses flattened, a name's role follows from its
 neighbours. There are no scopes: a name defined anywhere in the query is known everywhere in it.
 """
 
@@ -23,7 +23,8 @@ CONSTANT_WORDS = "null true false isnull notnull current_date current_time curre
 
 _NUMBER = r"0x[0-9a-f]++|(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
 _CONSTANT = rf"[benx]?'|(?:{_NUMBER}|{'|'.join(CONSTANT_WORDS)})(?!{NAME_CHAR})|[:@$]{NAME_CHAR}++"
-_TOKEN = rf"(?! )(?:{_CONSTANT}|({NAME}(?:{SPACE}*+\.(?!\d){SPACE}*+(?:{NAME}|\*))*+|::|(?!\.)\p{{Punct}}))"
+_DOTTED_NAME = rf"{NAME}(?:{SPACE}*+\.(?!\d){SPACE}*+(?:{NAME}|\*))*+"
+_TOKEN = rf"(?! )(?:(?:{_CONSTANT})(?:, ?(?:{_CONSTANT}))*+|({_DOTTED_NAME}|::|(?!\.)\p{{Punct}}))"
 
 # The patterns below read the token line.
 _NAME = r'[a-z_"\d\P{ASCII}]\S*+'
@@ -38,7 +39,7 @@ _PHRASES = (
     rf"{_JOIN_KIND}(?=(?: {_JOIN_KIND}){{0,3}} JOIN)",
     rf"indexed BY {_NAME}|NOT indexed",
     r"[a-z]++(?= BY)",
-    rf"(?:COLLATE|OVER) {_NAME}|:: {_NAME}(?: \( \?(?: , \?)? \))?",
+    rf"(?:COLLATE|OVER) {_NAME}|:: {_NAME}(?: \( \? \))?",
     rf"(?<=(?:OVER|AS) \( ){_NAME}(?= (?:partition|order) BY)",
     r"nulls (?:first|last)|(?:ignore|respect) nulls|within group|grouping sets|WITH (?:rollup|cube|ties)(?! AS)",
     rf"(?:rows|range|groups) (?:BETWEEN {_FRAME_EDGE} AND )?{_FRAME_EDGE}",
@@ -53,7 +54,7 @@ _PHRASES = (
 _PAGING = r"offset \?(?: rows?)?|fetch (?:first|next)(?: \?)? rows?(?: only)?"
 _LATE_CLAUSE = rf" (?:{_PAGING}|window {_NAME} AS|, {_NAME} AS(?= \( (?:BY|\))))(?= )"
 _ALIAS_COLUMNS = rf"( \)(?: AS)? (?!filter ){_NAME}) {_NAME_LIST}"
-_JOIN_GROUP = rf"((?:FROM|JOIN)(?: \()++(?=(?: {_NAME}| AS){{1,3}} [,)])| \((?=(?: {_NAME}| AS){{1,3}} JOIN))"
+_JOIN_GROUP = rf"\((?=(?: {_NAME}| AS){{1,3}} JOIN|(?<=(?:FROM|JOIN) \()(?: {_NAME}| AS){{1,3}} [,)])"
 
 _CLAUSE_END = r"(?:\)|WHERE|BY|HAVING|QUALIFY|LIMIT|UNION|INTERSECT|EXCEPT|SELECT)"
 _SELECT_LIST = rf" SELECT(?: (?!FROM|{_CLAUSE_END})\S++)*+"
@@ -85,11 +86,11 @@ def _token_line(sql: ColumnOrName) -> Column:
     )
     line = F.concat_ws(" ", F.lit(""), respelt, F.lit(""))
     for pattern, replacement in (
-        (rf"\.{SPACE}++|(?<!{SPACE}){SPACE}++\.{SPACE}*+", "."),
+        (rf"{SPACE}*\.{SPACE}*", "."),
         (f" (?:{'|'.join(_PHRASES)})(?= )", "$1"),
         (_LATE_CLAUSE, " LIMIT"),
         (_ALIAS_COLUMNS, "$1"),
-        (_JOIN_GROUP, "$1 JOIN"),
+        (_JOIN_GROUP, "( JOIN"),
     ):
         line = F.regexp_replace(line, pattern, replacement)
     return line

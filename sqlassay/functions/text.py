@@ -96,8 +96,12 @@ def quote_name(name: ColumnOrName) -> Column:
 
 
 def digest(*texts: ColumnOrName) -> Column:
-    """A 32-byte SHA-256 stand-in for a tuple of texts, to shuffle instead of them. Null differs from ''."""
-    return F.unhex(F.sha2(F.to_json(F.array(*texts)), 256))
+    """A 32-byte SHA-256 stand-in for a tuple of texts, to shuffle instead of them. Null differs from ''.
+
+    The fallback is never used. It marks the digest as not nullable, or a join on it would compute it a second time
+    just to filter out nulls.
+    """
+    return F.coalesce(F.unhex(F.sha2(F.to_json(F.array(*texts)), 256)), F.lit(b""))
 
 
 def shuffle_key(row_id: ColumnOrName, seed: int) -> Column:

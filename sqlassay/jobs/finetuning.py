@@ -1,0 +1,74 @@
+"""Fine-tune the built-in language model and generate predictions with it.
+
+The model is small enough to train on CPUs in seconds, which makes the whole loop from records to an evaluation
+report runnable anywhere. Answers of a large model come in through ``evaluation.generate_predictions`` instead.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import math
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sqlassay.config import AdapterConfig
+from sqlassay.errors import DataError
+from sqlassay.models import copy_tokens, language_model, network
+from sqlassay.models.language_model import DEFAULT_NEW_TOKENS, LanguageModel
+from sqlassay.operators.records import HELD_OUT_SPLITS, TRAINING_SPLITS, in_splits, valid_records
+from sqlassay.sources.outputs import Run, start_run
+from sqlassay.sources.small_tables import small_table
+from sqlassay.sources.workspace import pinned
+
+# A copy of the weights that sees fewer examples hardly moves before it is averaged.
+MIN_EXAMPLES_PER_COPY = 600
+
+
+def finetune(records: DataFrame, output_dir: str, config: AdapterConfig = AdapterConfig()) -> Run:
+    """Pretrain a base model, fit a low-rank adapter to the training split, and save both with their tokenizer.
+
+    The result has each epoch's training and validation loss; epoch 0 is the base model.
+    """
+    tokenised = copy_tokens.with_prompt_tokens(valid_records(records, *TRAINING_SPLITS))
+    shuffled = tokenised.sortWithinPartitions(F.xxhash64(F.lit(config.seed), "example_id"))
+    answers = copy_tokens.answer_tokens("output_text").alias("answer_tokens")
+    examples = pinned(shuffled.select("split_name", "prompt_tokens", answers))
+    train, validation = (in_splits(examples, split) for split in TRAINING_SPLITS)
+    size = train.count()
+    if size == 0:
+        raise DataError("The train split has no valid records.")
+    vocabulary = copy_tokens.most_used_tokens(train, config.vocabulary_size)
+    train = train.coalesce(math.ceil(size / MIN_EXAMPLES_PER_COPY))
+
+    random = np.random.default_rng(config.seed)
+    base = network.new_base(len(vocabulary), random)
+    for _ in range(config.pretraining_epochs):
+        base = language_model.pretrain_epoch(train, vocabulary, base, config.learning_rate)
+    model = LanguageModel(vocabulary, base, network.new_adapter(base, config.rank, random))
+    history = [(0, None, language_model.mean_loss(validation, model))]
+    for epoch in range(1, config.epochs + 1):
+        model, train_loss = language_model.adapt_epoch(train, model, config.learning_rate / epoch)
+        history.append((epoch, train_loss, language_model.mean_loss(validation, model)))
+
+    run = start_run(records.sparkSession, output_dir)
+    model.save(run)
+    losses = small_table(run.spark, history, "epoch int, train_loss double, validation_loss double")
+    report = {
+        "config": dataclasses.asdict(config),
+        "train_examples": size,
+        "trained_parameters": sum(values.size for values in model.adapter.values()),
+        "epochs": [dict(zip(losses.columns, row)) for row in history],
+    }
+    return run.publish(report, losses)
+
+
+def predict_held_out(
+    records: DataFrame, model: LanguageModel, output_dir: str, max_new_tokens: int = DEFAULT_NEW_TOKENS
+) -> Run:
+    """Write greedy ``predictions`` of the base model and of the adapter for every valid validation and test record."""
+    answers = language_model.with_greedy_answers(valid_records(records, *HELD_OUT_SPLITS), model, max_new_tokens)
+    run = start_run(records.sparkSession, output_dir)
+    predictions = run.write_table("predictions", answers.select("example_id", "variant_name", "actual"))
+    return run.publish({"max_new_tokens": max_new_tokens}, predictions)

@@ -14,14 +14,19 @@ from sqlassay.errors import DataError
 from sqlassay.jobs.corpus import SPLITS_FOLDER
 from sqlassay.models import bigram
 from sqlassay.operators import encoding, record_lines
-from sqlassay.operators.records import in_splits, invalid_records, require_clean_splits, valid_records, with_prompts
+from sqlassay.operators.records import (
+    TRAINING_SPLITS,
+    in_splits,
+    invalid_records,
+    require_clean_splits,
+    valid_records,
+    with_prompts,
+)
 from sqlassay.operators.splitting import shuffled_splits
 from sqlassay.sources import json_files
 from sqlassay.sources.outputs import Run, start_run
 from sqlassay.sources.workspace import stored
 
-TRAINING_SPLITS = ("train", "validation")
-
 
 def plan_training(lines: DataFrame, config: TrainingConfig = TrainingConfig()) -> DataFrame:
     """A dry run: per dataset, whether its two files are fit to train on and how many steps that would take."""
@@ -110,7 +115,7 @@ def train_baseline(records: DataFrame, output_dir: str, max_length: int = encodi
     run = start_run(records.sparkSession, output_dir)
     run.write_table("vocabulary", vocabulary.entries)
     run.write_table("model", events.where(F.col("train") > 0).select("previous", "label", F.col("train").alias("events")))
-    return run.publish_summary(bigram.losses(events, labels, encoding.END_ID), "split_name", {"labels": labels})
+    return run.publish_summary(bigram.losses(events, labels), "split_name", {"labels": labels})
 
 
 def _verify_written_splits(run: Run, sizes: dict[str, int]) -> None:

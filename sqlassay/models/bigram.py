@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SPLITS = ("train", "validation")
+from sqlassay.operators.encoding import END_ID
+from sqlassay.operators.records import TRAINING_SPLITS
 
 
 def count_events(encoded: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def count_events(encoded: DataFrame) -> DataFrame:
     answer_length = F.size("input_ids") - prompt_length
     previous, label = (F.slice("input_ids", prompt_length + ahead, answer_length) for ahead in (0, 1))
     events = encoded.select("split_name", F.inline(F.arrays_zip(previous.alias("previous"), label.alias("label"))))
-    return events.groupBy("previous", "label").agg(*(F.count_if(F.col("split_name") == split).alias(split) for split in SPLITS))
+    return events.groupBy("previous", "label").agg(*(F.count_if(F.col("split_name") == split).alias(split) for split in TRAINING_SPLITS))
 
 
 def label_count(events: DataFrame) -> int:
@@ -22,20 +23,20 @@ def label_count(events: DataFrame) -> int:
     return 1 + events.where(F.col("train") > 0).select("label").distinct().count()
 
 
-def losses(events: DataFrame, labels: int, end_id: int) -> DataFrame:
+def losses(events: DataFrame, labels: int) -> DataFrame:
     """Per split the mean of ``-ln((c(a, b) + 1) / (c(a) + labels))`` over its events.
 
     The logarithm splits into a sum over pairs and one over previous ids, so the two counts are never joined.
-    Every example ends in ``end_id`` exactly once, which counts the examples.
+    Every example ends in the end id exactly once, which counts the examples.
     """
-    contexts = events.groupBy("previous").agg(*(F.sum(split).alias(split) for split in SPLITS))
-    terms = events.select("label", (-F.log1p("train")).alias("term"), *SPLITS).unionByName(
-        contexts.select(F.log(F.col("train") + labels).alias("term"), *SPLITS), allowMissingColumns=True
+    contexts = events.groupBy("previous").agg(*(F.sum(split).alias(split) for split in TRAINING_SPLITS))
+    terms = events.select("label", (-F.log1p("train")).alias("term"), *TRAINING_SPLITS).unionByName(
+        contexts.select(F.log(F.col("train") + labels).alias("term"), *TRAINING_SPLITS), allowMissingColumns=True
     )
-    weighted = terms.unpivot(["label", "term"], list(SPLITS), "split_name", "events").where(F.col("events") > 0)
+    weighted = terms.unpivot(["label", "term"], list(TRAINING_SPLITS), "split_name", "events").where(F.col("events") > 0)
     label_tokens = F.sum(F.when(F.isnotnull("label"), F.col("events")))
     return weighted.groupBy("split_name").agg(
-        F.sum(F.when(F.col("label") == end_id, F.col("events"))).alias("examples"),
+        F.sum(F.when(F.col("label") == END_ID, F.col("events"))).alias("examples"),
         label_tokens.alias("label_tokens"),
         (F.sum(F.col("term") * F.col("events")) / label_tokens).alias("loss"),
     )

@@ -1,0 +1,61 @@
+"""The tokens of the built-in language model.
+
+Names and values are too many for a small vocabulary, but an answer takes nearly all of them from its prompt. So
+texts are cut into words, numbers and marks, and a word that the prompt holds becomes a pointer such as ``<r3>``,
+the request's third word, or ``<s5>``, the schema's fifth distinct one. A token keeps the space before it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sqlassay.functions.expressions import let
+from sqlassay.functions.text import matches, tokens
+
+SPECIAL_TOKENS = ("<unknown>", "<start>", "<end>")
+
+_WORD = r"\p{L}+|\p{N}+"
+_POINTER = r"^( ?)<[rs](\d+)>\z"
+_SOURCES = {"r": "request_words", "s": "schema_words"}
+
+
+def with_prompt_tokens(records: DataFrame) -> DataFrame:
+    """Add the words that answers can point to, and ``prompt_tokens``, the words that the model reads."""
+    words = records.withColumns(
+        {"request_words": matches("input_text", _WORD), "schema_words": F.array_distinct(matches("schema_text", _WORD))}
+    )
+    # The schema's first word tells its form, and with that where its names stand.
+    read = F.concat(matches("instruction", _WORD), "request_words", F.slice("schema_words", 1, 1))
+    return words.withColumn("prompt_tokens", read)
+
+
+def answer_tokens(answer: str) -> Column:
+    """An answer's tokens, for rows of ``with_prompt_tokens``."""
+
+    def token(piece: Column) -> Column:
+        def pointer(word: Column, mark: str) -> Column:
+            place = F.array_position(_SOURCES[mark], word)
+            return F.when(place > 0, F.replace(piece, word, F.concat(F.lit(f"<{mark}"), place, F.lit(">"))))
+
+        return let(F.ltrim(piece), lambda word: F.coalesce(*(pointer(word, mark) for mark in _SOURCES), piece))
+
+    return F.transform(matches(F.concat_ws(" ", tokens(answer)), f" ?(?:{_WORD}|[^ ])"), token)
+
+
+def answer_text(answer_tokens: str) -> Column:
+    """The inverse of ``answer_tokens``, up to white space. A pointer beyond the prompt's words gives nothing."""
+
+    def piece(token: Column) -> Column:
+        words = F.when(token.contains("<r"), F.col(_SOURCES["r"])).otherwise(F.col(_SOURCES["s"]))
+        word = F.try_element_at(words, F.regexp_extract(token, _POINTER, 2).cast("int"))
+        return F.when(token.rlike(_POINTER), F.concat(F.regexp_extract(token, _POINTER, 1), word)).otherwise(token)
+
+    return F.concat_ws("", F.transform(answer_tokens, piece))
+
+
+def most_used_tokens(examples: DataFrame, size: int) -> list[str]:
+    """A vocabulary of at most ``size``: the special tokens, then the tokens that most examples use."""
+    counts = examples.select(F.explode(F.array_union("prompt_tokens", "answer_tokens")).alias("token")).groupBy("token")
+    frequent = counts.count().orderBy(F.desc("count"), "token").limit(size - len(SPECIAL_TOKENS))
+    return [*SPECIAL_TOKENS, *(row.token for row in frequent.collect())]

@@ -1,0 +1,147 @@
+"""Train, evaluate, store and run the built-in language model on Spark.
+
+Training is data parallel: in an epoch every partition optimizes its own copy of the weights, and Spark averages
+the copies by their label counts. Only the weights, whose size is fixed by the vocabulary, leave the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sqlassay.errors import require
+from sqlassay.models import network
+from sqlassay.models.copy_tokens import answer_text, with_prompt_tokens
+from sqlassay.models.network import Weights
+from sqlassay.operators.scoring import VARIANTS, row_per_variant
+from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.sources import files
+from sqlassay.sources.outputs import Run
+
+EXAMPLES_PER_STEP = 16
+DEFAULT_NEW_TOKENS = 128
+
+_LOSS = "loss"
+
+# Given trainable weights, prompts and answers: the forward pass and the gradients of those weights.
+Objective = Callable[[Weights, Sequence[np.ndarray], Sequence[np.ndarray]], tuple[network.Pass, Weights]]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    vocabulary: list[str]
+    base: Weights
+    adapter: Weights
+
+    def weights(self, variant: str) -> Weights:
+        return self.base if variant == "base" else network.adapted(self.base, self.adapter)
+
+    def save(self, run: Run) -> None:
+        files.write_json(run.spark, run.path("tokenizer.json"), self.vocabulary)
+        files.write_arrays(run.spark, run.path("base.npz"), self.base)
+        files.write_arrays(run.spark, run.path("adapter.npz"), self.adapter)
+
+    @classmethod
+    def load(cls, run: Run) -> LanguageModel:
+        base, adapter = (files.read_arrays(run.spark, run.path(name)) for name in ("base.npz", "adapter.npz"))
+        return cls(files.read_json(run.spark, run.path("tokenizer.json")), base, adapter)
+
+
+def pretrain_epoch(examples: DataFrame, vocabulary: list[str], base: Weights, learning_rate: float) -> Weights:
+    """Train the base model on the answers alone. It learns what SQL looks like, but not to follow a request."""
+
+    def objective(weights: Weights, *batch: Sequence[np.ndarray]) -> tuple[network.Pass, Weights]:
+        forward = network.Pass(weights, *batch)
+        return forward, forward.gradients()
+
+    unprompted = examples.withColumn("prompt_tokens", F.array().cast("array<string>"))
+    return _train_epoch(unprompted, vocabulary, base, objective, learning_rate)[0]
+
+
+def adapt_epoch(examples: DataFrame, model: LanguageModel, learning_rate: float) -> tuple[LanguageModel, float]:
+    """Train the adapter on prompts and answers while the base stays frozen; also gives the epoch's mean loss."""
+    base = model.base
+
+    def objective(adapter: Weights, *batch: Sequence[np.ndarray]) -> tuple[network.Pass, Weights]:
+        forward = network.Pass(network.adapted(base, adapter), *batch)
+        return forward, network.adapter_gradients(adapter, forward.gradients())
+
+    adapter, loss = _train_epoch(examples, model.vocabulary, model.adapter, objective, learning_rate)
+    return LanguageModel(model.vocabulary, base, adapter), loss
+
+
+def mean_loss(examples: DataFrame, model: LanguageModel) -> float | None:
+    """The adapted model's cross entropy per answer token, or None without examples."""
+    vocabulary, weights = model.vocabulary, model.weights("adapter")
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total_loss, label_tokens = 0.0, 0
+        for prompts, answers in _steps(batches, vocabulary):
+            forward = network.Pass(weights, prompts, answers)
+            total_loss, label_tokens = total_loss + forward.total_loss, label_tokens + forward.label_tokens
+        yield pa.record_batch({"total_loss": [total_loss], "label_tokens": [label_tokens]})
+
+    ship_with_tasks()
+    totals = _token_columns(examples).mapInArrow(evaluate, "total_loss double, label_tokens bigint")
+    return totals.agg(F.try_divide(F.sum("total_loss"), F.sum("label_tokens"))).first()[0]
+
+
+def with_greedy_answers(records: DataFrame, model: LanguageModel, max_new_tokens: int = DEFAULT_NEW_TOKENS) -> DataFrame:
+    """Two rows per record, with ``variant_name`` and the ``actual`` text written without and with the adapter."""
+    require(max_new_tokens >= 1, "At least one new token must be allowed.")
+    vocabulary, variants = model.vocabulary, [model.weights(variant) for variant in VARIANTS]
+
+    def decode(prompt_tokens: pa.Array) -> pa.Array:
+        prompts, spellings = _token_ids(prompt_tokens, vocabulary), np.array(vocabulary, dtype=object)
+        answers = ([spellings[ids] for ids in network.decode_greedily(weights, prompts, max_new_tokens)] for weights in variants)
+        return pa.StructArray.from_arrays([pa.array(own, pa.list_(pa.string())) for own in answers], VARIANTS)
+
+    ship_with_tasks()
+    decoder = F.arrow_udf(decode, ", ".join(f"{variant} array<string>" for variant in VARIANTS))
+    decoded = with_prompt_tokens(records).withColumn("decoded", decoder("prompt_tokens"))
+    answers = decoded.select("*", row_per_variant(lambda name: [F.col("decoded")[name].alias("written")]))
+    return answers.select(*records.columns, "variant_name", answer_text("written").alias("actual"))
+
+
+def _train_epoch(
+    examples: DataFrame, vocabulary: list[str], start: Weights, objective: Objective, learning_rate: float
+) -> tuple[Weights, float]:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        optimizer, total_loss, label_tokens = network.Adam(start, learning_rate), 0.0, 0
+        for prompts, answers in _steps(batches, vocabulary):
+            forward, gradients = objective(optimizer.weights, prompts, answers)
+            optimizer.step(gradients)
+            total_loss, label_tokens = total_loss + forward.total_loss, label_tokens + forward.label_tokens
+        if label_tokens:
+            for name, values in {**optimizer.weights, _LOSS: np.float32(total_loss / label_tokens)}.items():
+                yield pa.record_batch({"name": [name], "values": [values.ravel()], "label_tokens": [label_tokens]})
+
+    ship_with_tasks()
+    copies = _token_columns(examples).mapInArrow(train, "name string, values array<float>, label_tokens bigint")
+    means = dict(copies.groupBy("name").agg(Summarizer.mean(array_to_vector("values"), F.col("label_tokens"))).collect())
+    weights = {name: means[name].toArray().astype(np.float32).reshape(values.shape) for name, values in start.items()}
+    return weights, float(means[_LOSS][0])
+
+
+def _token_columns(examples: DataFrame) -> DataFrame:
+    return examples.select("prompt_tokens", "answer_tokens")
+
+
+def _steps(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[tuple[list, list]]:
+    for batch in batches:
+        prompts, answers = (_token_ids(column, vocabulary) for column in batch.columns)
+        for start in range(0, len(batch), EXAMPLES_PER_STEP):
+            yield prompts[start : start + EXAMPLES_PER_STEP], answers[start : start + EXAMPLES_PER_STEP]
+
+
+def _token_ids(token_lists: pa.Array, vocabulary: list[str]) -> list[np.ndarray]:
+    ids = pc.index_in(token_lists.flatten(), pa.array(vocabulary)).fill_null(network.UNKNOWN_ID).to_numpy()
+    return np.split(ids, np.cumsum(token_lists.value_lengths().to_numpy())[:-1])

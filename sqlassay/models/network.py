@@ -1,0 +1,116 @@
+"""The arithmetic of the built-in language model, as it runs inside a task.
+
+It is a feed-forward network that predicts the next token from the last few and from a bag of the prompt's words.
+A low-rank adapter adds ``down @ up`` to each of its two dense layers (Hu et al., "LoRA", 2021).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+
+UNKNOWN_ID, START_ID, END_ID = range(3)
+CONTEXT_TOKENS = 8
+TOKEN_WIDTH = 16
+PROMPT_WIDTH = 128
+HIDDEN_WIDTH = 128
+ADAPTED_LAYERS = ("hidden", "output")
+
+
+def new_base(vocabulary_size: int, random: np.random.Generator) -> Weights:
+    """Random weights under which the prompt has no effect yet."""
+    from_context = _random(random, CONTEXT_TOKENS * TOKEN_WIDTH, HIDDEN_WIDTH)
+    return {
+        "tokens": random.standard_normal((vocabulary_size, TOKEN_WIDTH), np.float32),
+        "prompt": random.standard_normal((vocabulary_size, PROMPT_WIDTH), np.float32),
+        "hidden": np.pad(from_context, [(0, PROMPT_WIDTH), (0, 0)]),
+        "output": _random(random, HIDDEN_WIDTH, vocabulary_size),
+    }
+
+
+def new_adapter(base: Weights, rank: int, random: np.random.Generator) -> Weights:
+    """An adapter that changes nothing yet."""
+    down = {f"{layer}_down": _random(random, len(base[layer]), rank) for layer in ADAPTED_LAYERS}
+    return down | {f"{layer}_up": np.zeros((rank, base[layer].shape[1]), np.float32) for layer in ADAPTED_LAYERS}
+
+
+def adapted(base: Weights, adapter: Weights) -> Weights:
+    return base | {layer: base[layer] + adapter[f"{layer}_down"] @ adapter[f"{layer}_up"] for layer in ADAPTED_LAYERS}
+
+
+def adapter_gradients(adapter: Weights, gradients: Weights) -> Weights:
+    """Carry the gradients of the adapted layers over to the adapter's two factors."""
+    down = {f"{layer}_down": gradients[layer] @ adapter[f"{layer}_up"].T for layer in ADAPTED_LAYERS}
+    return down | {f"{layer}_up": adapter[f"{layer}_down"].T @ gradients[layer] for layer in ADAPTED_LAYERS}
+
+
+class Pass:
+    """One forward pass over some examples. Only answer tokens and the end mark are labels; the prompt is masked."""
+
+    def __init__(self, weights: Weights, prompts: Sequence[np.ndarray], answers: Sequence[np.ndarray]) -> None:
+        sequences = (np.concatenate([[START_ID] * CONTEXT_TOKENS, answer, [END_ID]]) for answer in answers)
+        windows = [np.lib.stride_tricks.sliding_window_view(ids, CONTEXT_TOKENS + 1) for ids in sequences]
+        bags = np.repeat(_prompt_bags(weights, prompts), [len(window) for window in windows], axis=0)
+        events = np.concatenate(windows)
+        self._weights, self._contexts, self._labels = weights, events[:, :-1], (np.arange(len(events)), events[:, -1])
+        self._inputs, self._hidden, logits = _forward(weights, self._contexts, bags)
+        logits -= logits.max(axis=1, keepdims=True)
+        self._odds = np.exp(logits)
+        self.label_tokens = len(events)
+        self.total_loss = float((np.log(self._odds.sum(axis=1)) - logits[self._labels]).sum())
+
+    def gradients(self) -> Weights:
+        """Of the mean loss. The prompt's word vectors stay as they were drawn."""
+        at_logits = self._odds / (self._odds.sum(axis=1, keepdims=True) * self.label_tokens)
+        at_logits[self._labels] -= 1 / self.label_tokens
+        at_hidden = at_logits @ self._weights["output"].T * (self._hidden > 0)
+        at_context = at_hidden @ self._weights["hidden"][:-PROMPT_WIDTH].T
+        at_tokens = np.zeros_like(self._weights["tokens"])
+        np.add.at(at_tokens, self._contexts.ravel(), at_context.reshape(-1, TOKEN_WIDTH))
+        return {"tokens": at_tokens, "hidden": self._inputs.T @ at_hidden, "output": self._hidden.T @ at_logits}
+
+
+class Adam:
+    """The Adam optimizer (Kingma and Ba, 2015) on its own copy of some weights."""
+
+    def __init__(self, weights: Weights, learning_rate: float) -> None:
+        self.weights, self._rate, self._steps = dict(weights), learning_rate, 0
+        self._means, self._squares = dict.fromkeys(weights, 0), dict.fromkeys(weights, 0)
+
+    def step(self, gradients: Weights) -> None:
+        self._steps += 1
+        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        for name, gradient in gradients.items():
+            self._means[name] = 0.9 * self._means[name] + 0.1 * gradient
+            self._squares[name] = 0.999 * self._squares[name] + 0.001 * gradient**2
+            self.weights[name] = self.weights[name] - rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)
+
+
+def decode_greedily(weights: Weights, prompts: Sequence[np.ndarray], max_new_tokens: int) -> list[np.ndarray]:
+    """Each prompt's most likely known token, again and again, until the end mark or the limit."""
+    bags = _prompt_bags(weights, prompts)
+    written = np.full((len(prompts), CONTEXT_TOKENS + max_new_tokens), END_ID)
+    written[:, :CONTEXT_TOKENS] = START_ID
+    going = np.arange(len(prompts))
+    for place in range(max_new_tokens):
+        logits = _forward(weights, written[going, place : place + CONTEXT_TOKENS], bags[going])[-1]
+        written[going, place + CONTEXT_TOKENS] = chosen = END_ID + logits[:, END_ID:].argmax(axis=1)
+        going = going[chosen != END_ID]
+    return [ids[ids > END_ID] for ids in written]
+
+
+def _prompt_bags(weights: Weights, prompts: Sequence[np.ndarray]) -> np.ndarray:
+    return np.array([weights["prompt"][ids].sum(axis=0) / max(len(ids), 1) ** 0.5 for ids in map(np.unique, prompts)])
+
+
+def _forward(weights: Weights, contexts: np.ndarray, bags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inputs = np.hstack([weights["tokens"][contexts].reshape(-1, CONTEXT_TOKENS * TOKEN_WIDTH), bags])
+    hidden = np.maximum(inputs @ weights["hidden"], 0)
+    return inputs, hidden, hidden @ weights["output"]
+
+
+def _random(random: np.random.Generator, inputs: int, outputs: int) -> np.ndarray:
+    return random.standard_normal((inputs, outputs), np.float32) / inputs**0.5

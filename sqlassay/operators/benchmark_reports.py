@@ -23,7 +23,8 @@ def score_questions(questions: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def score_and_ground(questions: DataFrame, predictions: DataFrame, db_columns: DataFrame) -> DataFrame:
     """``score_questions`` with each candidate's grounding ``verdict``. A database's schema is parsed only once."""
-    catalogs = render_schemas(db_columns).select("db_id", optional_catalog("schema_text").alias("catalog"))
+    schemas = spread(render_schemas(db_columns), "db_id")
+    catalogs = schemas.select("db_id", optional_catalog("schema_text").alias("catalog"))
     scores = score_questions(join_lookup(questions, catalogs, ["db_id"]), predictions)
     return scores.withColumn("verdict", ground_in_catalog("candidate", "catalog")["verdict"]).drop("catalog")
 

@@ -68,11 +68,9 @@ def encode(examples: DataFrame, vocabulary: Vocabulary, max_length: int = DEFAUL
     require_max_length(max_length)
     prompts = examples.withColumn("prompt_tokens", F.slice(tokens("prompt"), 1, max_length - 3))
     kept = F.slice(F.concat("prompt_tokens", tokens("target")), 1, max_length - 2)
-    texts = prompts.select(
-        "example_id", "split_name", (F.size("prompt_tokens") + 1).alias("prompt_length"), kept.alias("tokens")
-    )
     example = ["example_id", "split_name", "prompt_length"]
-    places = _with_token_ids(texts.select(*example, F.posexplode("tokens").alias("place", "token")), vocabulary)
+    sized = prompts.withColumn("prompt_length", F.size("prompt_tokens") + 1)
+    places = _with_token_ids(sized.select(*example, F.posexplode(kept).alias("place", "token")), vocabulary)
 
     # Place and id travel as one number, which sorts and collects several times faster than a struct.
     id_range = FIRST_TOKEN_ID + vocabulary.size

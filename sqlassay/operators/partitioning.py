@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlassay.functions.expressions import ColumnOrName
 from sqlassay.sources.small_tables import small_table
 
 SCAN_TASK_BYTES = 128 << 20
@@ -23,17 +24,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Before costly text work, share out an input that is too small to be sure of a scan task for every core.
+def spread(
+    rows: DataFrame, *keys: ColumnOrName, task_bytes: int | None = None, sized_like: DataFrame | None = None
+) -> DataFrame:
+    """Before costly per-row work, share out an input that is too small to be sure of a scan task for every core.
 
-    ``keys`` should about identify a row. Large inputs and streams are left as they are.
+    ``keys`` should about identify a row. An input of ``task_bytes`` per core or more is left as it is. So is a
+    stream, unless the table that it is ``sized_like`` is small.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) >= cores * SCAN_TASK_BYTES:
+    measured = rows if sized_like is None else sized_like
+    if measured.isStreaming or input_bytes(measured) >= cores * min(SCAN_TASK_BYTES, task_bytes or SCAN_TASK_BYTES):
         return rows
     return rows.repartition(cores, *keys)
 
@@ -79,5 +80,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     per_salt = ROWS_PER_SALT * fraction
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     frequent = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    most_salts = 4 * shuffle_partitions(rows)
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return [(key_hash, min(math.ceil(count / per_salt), most_salts)) for key_hash, count in frequent]

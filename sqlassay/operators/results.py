@@ -21,7 +21,9 @@ RUN = ("question_id", "side")
 
 def keyed_rows(result_rows: DataFrame) -> DataFrame:
     """Saved rows with ``row_key``, their canonical text, and ``width`` in place of their cells."""
-    return result_rows.select(
+    # Keys cost little more than a shuffle, so only the smallest inputs are spread, in stretches of neighbouring rows.
+    rows = spread(result_rows, "question_id", F.shiftright("row_no", 10), task_bytes=2 << 20)
+    return rows.select(
         "question_id",
         "side",
         "row_no",
@@ -33,7 +35,7 @@ def keyed_rows(result_rows: DataFrame) -> DataFrame:
 def bag_profile(result_rows: DataFrame) -> DataFrame:
     """Each saved result reduced to its distinct rows, with the first place and the multiplicity of each."""
     return (
-        keyed_rows(_spread_rows(result_rows))
+        keyed_rows(result_rows)
         .groupBy("question_id", "side", "row_key")
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("multiplicity"), F.max("width").alias("width"))
         .drop("row_key")
@@ -43,7 +45,7 @@ def bag_profile(result_rows: DataFrame) -> DataFrame:
 def compare_saved_bags(query_runs: DataFrame, result_rows: DataFrame) -> DataFrame:
     """For each finished prediction with a finished gold run: the two sizes, and the missing and extra rows."""
     copies = (
-        keyed_rows(_spread_rows(result_rows))
+        keyed_rows(result_rows)
         .groupBy("question_id", "row_key")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
     )
@@ -76,7 +78,7 @@ def execution_outcomes(
     """
     oversized, rows = _split_off_oversized(result_rows, max_rows)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "row_key")))["row_key"]
-    results = keyed_rows(spread(rows, "question_id")).groupBy(*RUN).agg(in_order.alias("row_keys"))
+    results = keyed_rows(rows).groupBy(*RUN).agg(in_order.alias("row_keys"))
     facts = (
         query_runs.select(*RUN, F.isnull("error_text").alias("finished"))
         .unionByName(oversized.withColumn("oversized", F.lit(True)), allowMissingColumns=True)
@@ -127,11 +129,6 @@ def compare_bags(gold: DataFrame, actual: DataFrame) -> DataFrame:
     return _with_bags_equal(copies.agg(*_bag_difference(F.col("gold"), F.col("actual"))).fillna(0))
 
 
-def _spread_rows(result_rows: DataFrame) -> DataFrame:
-    """Neighbouring rows stay together, so that equal rows of a question still meet before the shuffle."""
-    return spread(result_rows.withColumn("stretch", F.shiftright("row_no", 10)), "question_id", "stretch")
-
-
 def _bag_difference(gold_copies: Column, actual_copies: Column) -> list[Column]:
     return [
         F.sum(gold_copies).alias("gold_rows"),
@@ -146,7 +143,7 @@ def _with_bags_equal(differences: DataFrame) -> DataFrame:
 
 
 def _list_differences(result_rows: DataFrame) -> DataFrame:
-    rows = keyed_rows(_spread_rows(result_rows)).drop("width")
+    rows = keyed_rows(result_rows).drop("width")
     placed = with_position_by_id(rows, "row_no", ["question_id", "side"], "place")
     abreast = placed.groupBy("question_id", "place").agg(
         *(F.max(F.when(F.col("side") == side, F.col("row_key"))).alias(side) for side in SIDES)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlassay.functions.text import token_count
-from sqlassay.jobs import training
+from sqlassay.jobs import finetuning, training
+from sqlassay.models.language_model import LanguageModel
 from sqlassay.operators import encoding
 from sqlassay.operators.quantiles import approximate_percentiles
 from sqlassay.operators.records import valid_records, with_prompts
@@ -74,6 +75,18 @@ def baseline_answer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_baseline(_records(spark, data_dir), scratch_folder(spark, "baseline")).rows
 
 
+def finetune_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each epoch's losses while a low-rank adapter of the built-in small language model is trained; it is saved."""
+    return finetuning.finetune(_records(spark, data_dir), scratch_folder(spark, "adapter")).rows
+
+
+def generate_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That model's greedy answers to all held-out prompts, without and with its adapter; written as predictions."""
+    records = _records(spark, data_dir)
+    model = LanguageModel.load(finetuning.finetune(records, scratch_folder(spark, "adapter")))
+    return finetuning.predict_held_out(records, model, scratch_folder(spark, "predictions")).rows
+
+
 TRUNCATION_REPORT_SQL = f"""
 WITH {_EXAMPLES}, budgets AS (
     SELECT split_name, 1 + len(prompt_tokens) AS p, len(target_tokens) AS a,

@@ -1,0 +1,85 @@
+"""The built-in language model: its tokens, gradients, training and generation. All records here are made up."""
+
+from __future__ import annotations
+
+import random
+import string
+
+import numpy as np
+import pytest
+
+from sqlassay.config import AdapterConfig
+from sqlassay.jobs import evaluation, finetuning
+from sqlassay.models import copy_tokens, network
+from sqlassay.models.language_model import LanguageModel
+from sqlassay.operators.records import valid_records
+from sqlassay.plans import training as plans
+from sqlassay.sources.tables import read_table
+from tests.brute_force import corpus as slow
+from tests.helpers import assert_same_rows, table
+
+PATTERNS = (
+    ("Show {0} of {1}.", "SELECT {0} FROM {1}"),
+    ("Count {1} whose {0} is {2}.", "SELECT COUNT(*) FROM {1} WHERE {0} = '{2}'"),
+)
+
+
+def patterned_records(spark):
+    chance, rows = random.Random(1), []
+    for at, split in enumerate(["train"] * 1000 + ["validation"] * 20 + ["test"] * 40):
+        words = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(3)]
+        request, answer = (wording.format(*words) for wording in chance.choice(PATTERNS))
+        rows.append((at, None, split, "Write SQL.", request, "{1}({0})".format(*words), answer))
+    return table(spark, "instruction_records", rows)
+
+
+def test_answers_survive_the_trip_through_tokens(spark, odd_dir):
+    records = copy_tokens.with_prompt_tokens(valid_records(read_table(spark, odd_dir, "instruction_records")))
+    tokenised = records.withColumn("tokens", copy_tokens.answer_tokens("output_text"))
+    for answer, restored in tokenised.select("output_text", copy_tokens.answer_text("tokens")).collect():
+        assert restored == " ".join(answer.split())
+
+
+def test_gradients_equal_finite_differences():
+    chance = np.random.default_rng(0)
+    base = network.new_base(9, chance)
+    drawn = base | network.new_adapter(base, 2, chance)
+    weights = {name: values + chance.normal(0, 0.05, values.shape) for name, values in drawn.items()}
+
+    def forward(values):
+        examples = [np.array([3, 4]), np.array([], int)], [np.array([5, 6, 5]), np.array([8])]
+        return network.Pass(network.adapted(values, values), *examples)
+
+    gradients = forward(weights).gradients()
+    for name, gradient in (gradients | network.adapter_gradients(weights, gradients)).items():
+        nudge = chance.normal(0, 1e-7, gradient.shape)
+        change = forward(weights | {name: weights[name] + nudge}).total_loss - forward(weights).total_loss
+        assert change / forward(weights).label_tokens == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
+def test_the_saved_adapter_answers_unseen_requests_and_the_base_does_not(spark, tmp_path):
+    records = patterned_records(spark)
+    model = LanguageModel.load(finetuning.finetune(records, tmp_path / "model", AdapterConfig(vocabulary_size=32)))
+    predictions = finetuning.predict_held_out(records, model, tmp_path / "predictions").table("predictions")
+    report = evaluation.evaluate(records, predictions, tmp_path / "report").report
+    assert report["adapter"]["exact_match_rate"] >= 0.95 and report["base"]["exact_match_rate"] <= 0.7
+
+    cut_short = finetuning.predict_held_out(records, model, tmp_path / "predictions", max_new_tokens=1).rows
+    assert {row.actual for row in cut_short.collect()} == {"SELECT"}
+
+
+def test_validation_loss_falls_with_every_epoch(spark, medium_dir):
+    losses = [row.validation_loss for row in plans.finetune_adapter(spark, medium_dir).collect()]
+    assert len(losses) == 4 and losses == sorted(losses, reverse=True)
+
+
+def test_every_held_out_record_gets_both_answers(spark, odd_dir):
+    held_out = slow.valid_records(odd_dir, "validation", "test")
+    expected = [(record.example_id, variant) for record in held_out for variant in ("base", "adapter")]
+    assert_same_rows(plans.generate_model_predictions(spark, odd_dir).dropna().drop("actual"), expected)
+
+
+@pytest.mark.parametrize("setting", [{"rank": 0}, {"epochs": 0}, {"learning_rate": 0}, {"vocabulary_size": 3}])
+def test_bad_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        AdapterConfig(**setting)

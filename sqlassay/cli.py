@@ -42,6 +42,8 @@ _ARGUMENTS = {
     "tables": {"help": "folder that holds each table as <name>.parquet"},
     "generator": {"type": pkgutil.resolve_name, "help": "package.module:function that loads a text generator"},
     "variant": {"help": "variant name to store with the predictions"},
+    "tokenizer": {"help": "the model's tokenizer.json"},
+    "end_token": {"help": "the token that ends an answer"},
     "model": {"help": "output folder of the finetune command"},
     "output": {"help": "output folder"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
@@ -139,6 +141,15 @@ def _training_set(spark: SparkSession, args: argparse.Namespace) -> Run:
     return training.build_training_set(_read(spark, args.source, "source_rows"), args.output, args.config, args.cap)
 
 
+@_command("records", "tokenizer", "end_token", "output", "--config")
+def _batch(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Write padded batches in the ids of a pretrained model's tokenizer."""
+    from tokenizers import Tokenizer
+
+    records, tokenizer = _read(spark, args.records, "instruction_records"), Tokenizer.from_file(args.tokenizer)
+    return training.batch_for_model(records, tokenizer, args.end_token, args.output, args.config)
+
+
 @_command("records", "output", "--rank", "--epochs", "--seed")
 def _finetune(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Fine-tune a low-rank adapter of the built-in small language model."""
@@ -171,6 +182,14 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Run:
     return evaluation.evaluate(_read(spark, args.records, "instruction_records"), answers, args.output, args.strict)
 
 
+@_command("questions", "catalog", "generator", "variant", "output", "--size", "--seed", "--databases")
+def _answer(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Run a text generator over a sample of benchmark questions."""
+    sample = _sampling(args).draw(_read_questions(spark, args.questions))
+    catalog = _read(spark, args.catalog, "db_columns")
+    return benchmark.answer_questions(sample, catalog, args.generator, args.variant, args.output)
+
+
 @_command(*"questions predictions catalog layout output --size --seed --databases --seconds --max-rows".split())
 def _benchmark(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Measure execution accuracy by running a sample of gold and predicted queries."""
@@ -180,7 +199,7 @@ def _benchmark(spark: SparkSession, args: argparse.Namespace) -> Run:
         _read(spark, args.catalog, "db_columns"),
         args.layout,
         args.output,
-        benchmark.Sampling(args.size, args.seed, tuple(args.databases)),
+        _sampling(args),
         Limits(args.seconds, args.max_rows),
     )
 
@@ -244,6 +263,10 @@ def _read_questions(spark: SparkSession, path: str) -> DataFrame:
     return json_files.read_questions(spark, path) if path.endswith(".json") else _read(spark, path, "bench_questions")
 
 
+def _sampling(args: argparse.Namespace) -> benchmark.Sampling:
+    return benchmark.Sampling(args.size, args.seed, tuple(args.databases))
+
+
 def _show(result: Run | DataFrame | None) -> None:
     if isinstance(result, Run):
         print(json.dumps({"folder": result.folder, **result.report}, indent=2))

@@ -44,6 +44,12 @@ def holds(array: Column, value: Column | str) -> Column:
     return F.exists(array, lambda element: element == value)
 
 
+def value_where(value: ColumnOrName, **label: str) -> Column:
+    """Aggregate: ``value`` in the group's one row with the given label, as in ``value_where("rows", side="gold")``."""
+    ((column, wanted),) = label.items()
+    return F.max(F.when(F.col(column) == wanted, as_column(value)))
+
+
 def share(flag: ColumnOrName) -> Column:
     """Aggregate: the share of true among the non-null flags, null if there is none."""
     return F.avg(as_column(flag).cast("int"))

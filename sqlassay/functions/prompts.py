@@ -41,14 +41,17 @@ def fill(layout: str, *fields: ColumnOrName) -> Column:
 
 
 def prompt_text(
-    instruction: ColumnOrName = "instruction", request: ColumnOrName = "input_text", schema: ColumnOrName = "schema_text"
+    instruction: ColumnOrName = "instruction",
+    request: ColumnOrName = "input_text",
+    schema: ColumnOrName = "schema_text",
 ) -> Column:
     return fill(PROMPT_LAYOUT, instruction, request, schema)
 
 
 def question_with_evidence(question: ColumnOrName, evidence: ColumnOrName) -> Column:
     """The stripped question, followed by its hint unless that is null or empty."""
-    return F.when(as_column(evidence) != "", fill(EVIDENCE_LAYOUT, strip(question), evidence)).otherwise(strip(question))
+    asked = strip(question)
+    return F.when(as_column(evidence) != "", fill(EVIDENCE_LAYOUT, asked, evidence)).otherwise(asked)
 
 
 def template_sql(request: ColumnOrName) -> Column:

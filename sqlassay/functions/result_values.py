@@ -17,17 +17,19 @@ DECIMAL_PLACES = 8
 _NULL = "_"
 _UNITS_PER_ONE = 10**DECIMAL_PLACES
 _LONG_RANGE = float(2**63)
+_COMPILED_CELLS = 4
 
 
 @built_once
 def saved_row_key(cells: ColumnOrName) -> Column:
-    """The key of a saved row, whose cells are ``struct(int_value, real_value, text_value, blob_value)``."""
+    """The key of a saved row, whose cells are ``struct(int_value, real_value, text_value, blob_value)``.
 
-    def cell_key(cell: Column) -> Column:
-        text = F.coalesce(cell["text_value"], _hex(cell["blob_value"]))
-        return F.coalesce(cell["int_value"].cast("string"), _real_key(cell["real_value"]), _text_key(text), F.lit(_NULL))
-
-    return F.concat_ws(",", F.transform(cells, cell_key))
+    Spark interprets array lambdas. Most rows are narrow, so their cells are spelt out and get compiled code.
+    """
+    width = F.array_size(cells)
+    first = (F.when(width > index, _cell_key(F.get(cells, index))) for index in range(_COMPILED_CELLS))
+    rest = F.when(width > _COMPILED_CELLS, F.transform(F.slice(cells, _COMPILED_CELLS + 1, width), _cell_key))
+    return F.concat_ws(",", *first, rest)
 
 
 def typed_row_key(schema: T.StructType) -> Column:
@@ -36,6 +38,16 @@ def typed_row_key(schema: T.StructType) -> Column:
     return F.concat_ws(",", *(F.coalesce(key, F.lit(_NULL)) for key in keys))
 
 
+def _cell_key(cell: Column) -> Column:
+    real = cell["real_value"]
+    return F.coalesce(
+        cell["int_value"].cast("string"),
+        F.when(real.isNotNull(), _real_key(real)),
+        _text_key(F.coalesce(cell["text_value"], _hex(cell["blob_value"]))),
+        F.lit(_NULL),
+    )
+
+
 def _typed_key(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.IntegralType | T.BooleanType):
         return value.cast("long").cast("string")

@@ -42,7 +42,8 @@ def schema_catalog(schema: ColumnOrName) -> Column:
 def _tables(code: Column) -> Column:
     """Every table definition in order, or null if the text is in neither form."""
     compact = F.when(code.rlike(_ONLY_COMPACT), matches(code, _DEFINITION))
-    definitions = let(matches(code, _CREATE_TABLE, 1), lambda found: F.when(F.size(found) > 0, found).otherwise(compact))
+    created = matches(code, _CREATE_TABLE, 1)
+    definitions = let(created, lambda found: F.when(F.size(found) > 0, found).otherwise(compact))
     return F.transform(
         definitions,
         lambda definition: F.struct(

@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import share
+from sqlassay.functions.expressions import share, value_where
 from sqlassay.models import failure_guard
 from sqlassay.operators import benchmark_reports as reports
 from sqlassay.operators.benchmark_reports import PREDICTION
 from sqlassay.operators.catalogs import is_user_table, with_benchmark_prompts
 from sqlassay.operators.execution import Databases, Limits, QueryRun, run_queries, same_result
+from sqlassay.operators.generation import GeneratorLoader, with_generated_text
+from sqlassay.operators.partitioning import spread
 from sqlassay.operators.results import SIDES, with_gold_order
 from sqlassay.operators.scoring import METRICS, VARIANTS, latest_answers, row_per_variant, summarise, with_text_metrics
 from sqlassay.operators.splitting import DEFAULT_SEED, balanced_sample
@@ -37,6 +39,17 @@ class Sampling:
         return balanced_sample(questions, self.size, self.seed, self.databases)
 
 
+def answer_questions(
+    questions: DataFrame, db_columns: DataFrame, load_generator: GeneratorLoader, variant_name: str, output_dir: str
+) -> Run:
+    """Run a generator over every question that has a prompt, and write its raw answers as ``predictions``."""
+    asked = spread(with_benchmark_prompts(questions, db_columns).where(F.isnull("error")), "question_id")
+    answers = with_generated_text(asked, load_generator)
+    run = start_run(questions.sparkSession, output_dir)
+    predictions = answers.select("question_id", F.lit(variant_name).alias("variant_name"), "actual")
+    return run.publish({"variant_name": variant_name}, run.write_table("predictions", predictions))
+
+
 def preflight_gold(
     questions: DataFrame,
     db_columns: DataFrame,
@@ -71,7 +84,7 @@ def run_benchmark(
 
     texts = asked.unpivot(["question_id", "db_id"], list(SIDES), "side", "text")
     runs = run_queries(texts, "text", _locate_tables(catalog, table_layout), limits).groupBy("question_id")
-    sides = runs.agg(*(F.max(F.when(F.col("side") == side, F.struct(*QueryRun._fields))).alias(f"{side}_run") for side in SIDES))
+    sides = runs.agg(*(value_where(F.struct(*QueryRun._fields), side=side).alias(f"{side}_run") for side in SIDES))
     judged = row_per_variant(
         lambda name: [
             F.col(name).alias("actual"),

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import share
+from sqlassay.functions.expressions import share, value_where
 from sqlassay.models import note_classifier
 from sqlassay.operators import record_lines
 from sqlassay.operators.generation import GeneratorLoader, with_generated_text
 from sqlassay.operators.ordering import with_position
 from sqlassay.operators.records import FIELDS, in_splits, invalid_records, require_clean_splits, valid_records
-from sqlassay.operators.scoring import METRICS, VARIANTS, of_variant, score_records, summarise
+from sqlassay.operators.scoring import METRICS, VARIANTS, score_records, summarise
 from sqlassay.sources import json_files
 from sqlassay.sources.outputs import Run, start_run
 
 _RESULT_COLUMNS = ("example_id", "variant_name", "instruction", "expected", "actual", "missing", *METRICS)
 
 
-def generate_predictions(records: DataFrame, load_generator: GeneratorLoader, variant_name: str, output_dir: str) -> Run:
+def generate_predictions(
+    records: DataFrame, load_generator: GeneratorLoader, variant_name: str, output_dir: str
+) -> Run:
     """Run a generator over every valid record and write its raw answers as the table ``predictions``."""
     answers = with_generated_text(valid_records(records), load_generator)
     run = start_run(records.sparkSession, output_dir)
@@ -46,8 +48,10 @@ def evaluate(records: DataFrame, predictions: DataFrame, output_dir: str, strict
     return _compare_variants(test, invalid_records(test), predictions, output_dir)
 
 
-def evaluate_files(spark: SparkSession, path: str, predictions: DataFrame, output_dir: str, strict: bool = False) -> Run:
-    """``evaluate`` for test records in JSON Lines. A record's ``example_id`` is its line number, counted on over files."""
+def evaluate_files(
+    spark: SparkSession, path: str, predictions: DataFrame, output_dir: str, strict: bool = False
+) -> Run:
+    """``evaluate`` for test records in JSON Lines, whose ``example_id`` is their line number counted over all files."""
     lines, _ = with_position(json_files.read_lines(spark, path, pattern="*"), *record_lines.LINE, name="example_id")
     judged = record_lines.judge_lines(lines)
     test = judged.where("accepted").select("example_id", F.lit("test").alias("split_name"), *FIELDS)
@@ -74,7 +78,7 @@ def _compare_variants(test: DataFrame, invalid: DataFrame, predictions: DataFram
     run = start_run(test.sparkSession, output_dir)
     run.write_table("invalid", invalid)
     results = run.write_table("results", score_records(test, predictions).select(*_RESULT_COLUMNS))
-    texts = results.groupBy("example_id", "expected").agg(*(of_variant(name, "actual").alias(name) for name in VARIANTS))
-    examples = run.write_table("examples", texts)
+    answers = (value_where("actual", variant_name=name).alias(name) for name in VARIANTS)
+    examples = run.write_table("examples", results.groupBy("example_id", "expected").agg(*answers))
     summary = summarise(results, F.count_if("missing").alias("missing_predictions"))
     return run.publish_summary(summary, "variant_name", {"test_examples": examples.count()})

@@ -30,13 +30,15 @@ def serve_with_generator(requests: DataFrame, load_generator: GeneratorLoader, o
 
     def attempt(rows: DataFrame, needed: Column, request: Column, name: str) -> DataFrame:
         """Only the rows that need the model go through Python."""
-        fields = {"instruction": F.lit(SERVICE_INSTRUCTION), "input_text": request, "schema_text": strip(or_empty("schema_text"))}
+        schema = strip(or_empty("schema_text"))
+        fields = {"instruction": F.lit(SERVICE_INSTRUCTION), "input_text": request, "schema_text": schema}
         generated = with_generated_text(rows.where(needed).withColumns(fields), surviving_crashes(load_generator), name)
         return generated.select(*rows.columns, name).unionByName(rows.where(~needed), allowMissingColumns=True)
 
     distinct = pinned(serving.distinct_requests(requests))
-    judged = pinned(serving.judge_first_attempts(attempt(distinct, serving.needs_model(), strip("prompt"), "first_text")))
-    repaired = attempt(serving.with_repair_prompt(judged), F.col("needs_repair"), F.col("correction_prompt"), "second_text")
+    attempted = attempt(distinct, serving.needs_model(), strip("prompt"), "first_text")
+    judged = serving.with_repair_prompt(pinned(serving.judge_first_attempts(attempted)))
+    repaired = attempt(judged, F.col("needs_repair"), F.col("correction_prompt"), "second_text")
     return _publish(serving.answer_from_attempts(repaired).drop("first_reason"), output_dir, "generator")
 
 

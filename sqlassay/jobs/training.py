@@ -5,12 +5,14 @@ from __future__ import annotations
 import dataclasses
 from decimal import Decimal
 from pathlib import PurePosixPath
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.config import TrainingConfig
-from sqlassay.errors import DataError
+from sqlassay.errors import DataError, require
+from sqlassay.functions.expressions import value_where
 from sqlassay.jobs.corpus import SPLITS_FOLDER
 from sqlassay.models import bigram
 from sqlassay.operators import encoding, record_lines
@@ -23,10 +25,14 @@ from sqlassay.operators.records import (
     with_prompts,
 )
 from sqlassay.operators.splitting import shuffled_splits
+from sqlassay.operators.subword_encoding import encode_with_tokenizer
 from sqlassay.sources import json_files
 from sqlassay.sources.outputs import Run, start_run
 from sqlassay.sources.workspace import stored
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 
 def plan_training(lines: DataFrame, config: TrainingConfig = TrainingConfig()) -> DataFrame:
     """A dry run: per dataset, whether its two files are fit to train on and how many steps that would take."""
@@ -36,7 +42,7 @@ def plan_training(lines: DataFrame, config: TrainingConfig = TrainingConfig()) -
     judged = record_lines.judge_lines(lines.withColumn("line_text", F.when(is_used, F.col("line_text"))))
     verdict = F.struct("status", "records")
     files = record_lines.file_verdicts(judged).groupBy("dataset")
-    datasets = files.agg(*(F.max(F.when(F.col("file_name") == name, verdict)).alias(split) for split, name in names.items()))
+    datasets = files.agg(*(value_where(verdict, file_name=name).alias(split) for split, name in names.items()))
 
     status = {split: F.coalesce(f"{split}.status", F.lit("missing")) for split in names}
     ready = (status["train"] == "ok") & (status["validation"] == "ok")
@@ -55,7 +61,7 @@ def plan_training(lines: DataFrame, config: TrainingConfig = TrainingConfig()) -
 def encode_records(
     records: DataFrame, output_dir: str, max_length: int = encoding.DEFAULT_MAX_LENGTH, strict: bool = False
 ) -> Run:
-    """Write the encoded training and validation ``examples`` by split, their ``vocabulary`` and the ``invalid`` records.
+    """Write the encoded training and validation ``examples``, their ``vocabulary`` and the ``invalid`` records.
 
     The vocabulary covers all splits. In ``strict`` mode an invalid or repeated record or an empty split is an error.
     """
@@ -78,6 +84,20 @@ def encode_training_splits(
     return vocabulary, encoding.encode(with_prompts(valid_records(records, *TRAINING_SPLITS)), vocabulary, max_length)
 
 
+def batch_for_model(
+    records: DataFrame, tokenizer: Tokenizer, end_token: str, output_dir: str, config: TrainingConfig = TrainingConfig()
+) -> Run:
+    """Write padded training and validation ``batches`` in a pretrained tokenizer's ids; the end token also pads."""
+    end_id = tokenizer.token_to_id(end_token)
+    require(end_id is not None, f"The tokenizer has no token {end_token!r}.")
+    examples = with_prompts(valid_records(records, *TRAINING_SPLITS))
+    encoded = encode_with_tokenizer(examples, tokenizer, end_id, config.max_seq_length)
+    run = start_run(records.sparkSession, output_dir)
+    run.write_table("invalid", invalid_records(in_splits(records, *TRAINING_SPLITS)))
+    batches = run.write_table("batches", encoding.pad_batches(encoded, config.batch_size, end_id), "split_name")
+    return run.publish({"config": dataclasses.asdict(config), "end_id": end_id}, batches)
+
+
 def build_training_set(
     source: DataFrame, output_dir: str, config: TrainingConfig = TrainingConfig(), cap: int | None = None
 ) -> Run:
@@ -108,13 +128,14 @@ def build_training_set(
 
 
 def train_baseline(records: DataFrame, output_dir: str, max_length: int = encoding.DEFAULT_MAX_LENGTH) -> Run:
-    """Train the bigram baseline on the masked examples, save its ``model`` and ``vocabulary``, and report its losses."""
+    """Train the bigram baseline on the masked examples, save its ``model`` and ``vocabulary``, and report its loss."""
     vocabulary, encoded = encode_training_splits(records, max_length)
     events = stored(bigram.count_events(encoded))
     labels = bigram.label_count(events)
     run = start_run(records.sparkSession, output_dir)
     run.write_table("vocabulary", vocabulary.entries)
-    run.write_table("model", events.where(F.col("train") > 0).select("previous", "label", F.col("train").alias("events")))
+    trained = events.where(F.col("train") > 0)
+    run.write_table("model", trained.select("previous", "label", F.col("train").alias("events")))
     return run.publish_summary(bigram.losses(events, labels), "split_name", {"labels": labels})
 
 

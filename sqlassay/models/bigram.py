@@ -15,7 +15,8 @@ def count_events(encoded: DataFrame) -> DataFrame:
     answer_length = F.size("input_ids") - prompt_length
     previous, label = (F.slice("input_ids", prompt_length + ahead, answer_length) for ahead in (0, 1))
     events = encoded.select("split_name", F.inline(F.arrays_zip(previous.alias("previous"), label.alias("label"))))
-    return events.groupBy("previous", "label").agg(*(F.count_if(F.col("split_name") == split).alias(split) for split in TRAINING_SPLITS))
+    counts = (F.count_if(F.col("split_name") == split).alias(split) for split in TRAINING_SPLITS)
+    return events.groupBy("previous", "label").agg(*counts)
 
 
 def label_count(events: DataFrame) -> int:
@@ -33,7 +34,8 @@ def losses(events: DataFrame, labels: int) -> DataFrame:
     terms = events.select("label", (-F.log1p("train")).alias("term"), *TRAINING_SPLITS).unionByName(
         contexts.select(F.log(F.col("train") + labels).alias("term"), *TRAINING_SPLITS), allowMissingColumns=True
     )
-    weighted = terms.unpivot(["label", "term"], list(TRAINING_SPLITS), "split_name", "events").where(F.col("events") > 0)
+    by_split = terms.unpivot(["label", "term"], list(TRAINING_SPLITS), "split_name", "events")
+    weighted = by_split.where(F.col("events") > 0)
     label_tokens = F.sum(F.when(F.isnotnull("label"), F.col("events")))
     return weighted.groupBy("split_name").agg(
         F.sum(F.when(F.col("label") == END_ID, F.col("events"))).alias("examples"),

@@ -94,14 +94,17 @@ def mean_loss(examples: DataFrame, model: LanguageModel) -> float | None:
     return totals.agg(F.try_divide(F.sum("total_loss"), F.sum("label_tokens"))).first()[0]
 
 
-def with_greedy_answers(records: DataFrame, model: LanguageModel, max_new_tokens: int = DEFAULT_NEW_TOKENS) -> DataFrame:
+def with_greedy_answers(
+    records: DataFrame, model: LanguageModel, max_new_tokens: int = DEFAULT_NEW_TOKENS
+) -> DataFrame:
     """Two rows per record, with ``variant_name`` and the ``actual`` text written without and with the adapter."""
     require(max_new_tokens >= 1, "At least one new token must be allowed.")
     vocabulary, variants = model.vocabulary, [model.weights(variant) for variant in VARIANTS]
 
     def decode(prompt_tokens: pa.Array) -> pa.Array:
         prompts, spellings = _token_ids(prompt_tokens, vocabulary), np.array(vocabulary, dtype=object)
-        answers = ([spellings[ids] for ids in network.decode_greedily(weights, prompts, max_new_tokens)] for weights in variants)
+        written = (network.decode_greedily(weights, prompts, max_new_tokens) for weights in variants)
+        answers = ([spellings[ids] for ids in own] for own in written)
         return pa.StructArray.from_arrays([pa.array(own, pa.list_(pa.string())) for own in answers], VARIANTS)
 
     ship_with_tasks()
@@ -126,7 +129,8 @@ def _train_epoch(
 
     ship_with_tasks()
     copies = _token_columns(examples).mapInArrow(train, "name string, values array<float>, label_tokens bigint")
-    means = dict(copies.groupBy("name").agg(Summarizer.mean(array_to_vector("values"), F.col("label_tokens"))).collect())
+    weighted_mean = Summarizer.mean(array_to_vector("values"), F.col("label_tokens"))
+    means = dict(copies.groupBy("name").agg(weighted_mean).collect())
     weights = {name: means[name].toArray().astype(np.float32).reshape(values.shape) for name, values in start.items()}
     return weights, float(means[_LOSS][0])
 

@@ -27,7 +27,8 @@ def readable_notes(notes: DataFrame) -> DataFrame:
     """The notes with a message, and their category tidied into ``known_category``, null if not sorted yet."""
     category = F.lower(strip("category"))
     known = F.when(~category.isin("", UNKNOWN_CATEGORY), category)
-    return spread(notes.where(~is_blank("message")), "failure_id").select("failure_id", known.alias("known_category"), "message")
+    readable = spread(notes.where(~is_blank("message")), "failure_id")
+    return readable.select("failure_id", known.alias("known_category"), "message")
 
 
 def train(notes: DataFrame) -> DataFrame:

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import share
+from sqlassay.functions.expressions import share, value_where
 from sqlassay.functions.grounding import PASSING_VERDICTS, ground_in_catalog, optional_catalog
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.operators.catalogs import render_schemas
-from sqlassay.operators.partitioning import join_lookup, spread
-from sqlassay.operators.scoring import VARIANTS, of_variant, per_variant, score_answers
+from sqlassay.operators.partitioning import join_lookup, spread, spread_if_tiny
+from sqlassay.operators.scoring import VARIANTS, per_variant, score_answers
 
 PREDICTION = ["question_id", "variant_name"]
 
 
 def score_questions(questions: DataFrame, predictions: DataFrame) -> DataFrame:
     """The text metrics of each variant's answer to each question."""
-    return score_answers(spread(questions, "question_id").withColumn("expected", F.col("gold_sql")), predictions, "question_id")
+    gold = spread(questions, "question_id").withColumn("expected", F.col("gold_sql"))
+    return score_answers(gold, predictions, "question_id")
 
 
 def score_and_ground(questions: DataFrame, predictions: DataFrame, db_columns: DataFrame) -> DataFrame:
     """``score_questions`` with each candidate's grounding ``verdict``. A database's schema is parsed only once."""
-    schemas = spread(render_schemas(db_columns), "db_id")
+    schemas = spread_if_tiny(render_schemas(db_columns), "db_id")
     catalogs = schemas.select("db_id", optional_catalog("schema_text").alias("catalog"))
     scores = score_questions(join_lookup(questions, catalogs, ["db_id"]), predictions)
     return scores.withColumn("verdict", ground_in_catalog("candidate", "catalog")["verdict"]).drop("catalog")
@@ -36,7 +37,8 @@ def with_outcomes(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def guard_audit(judged: DataFrame) -> DataFrame:
     """Per variant, how the schema guard's decisions fall among correct and wrong predictions."""
-    decided = judged.select("variant_name", "execution_correct", F.col("verdict").isin(*PASSING_VERDICTS).alias("accepted"))
+    passes = F.col("verdict").isin(*PASSING_VERDICTS)
+    decided = judged.select("variant_name", "execution_correct", passes.alias("accepted"))
     correct, accepted = F.col("execution_correct"), F.col("accepted")
     return per_variant(
         decided,
@@ -62,7 +64,8 @@ def with_failure_category(judged: DataFrame) -> DataFrame:
         .when(outcome.isin("run_failed", "too_many_rows"), "run_failed")
         .otherwise("semantic_mismatch")
     )
-    return judged.withColumn("form", F.when(~settled, sql_form("candidate"))).withColumn("category", category).drop("form")
+    with_form = judged.withColumn("form", F.when(~settled, sql_form("candidate")))
+    return with_form.withColumn("category", category).drop("form")
 
 
 def category_shares(categorised: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def database_accuracy(outcomes: DataFrame) -> DataFrame:
     """Per database, both variants' execution accuracy and the questions that only one of them gets right."""
     questions = outcomes.groupBy("question_id", "db_id").agg(
         F.bool_or(F.col("outcome") == "gold_failed").alias("gold_failed"),
-        *(of_variant(name, "execution_correct").alias(name) for name in VARIANTS),
+        *(value_where("execution_correct", variant_name=name).alias(name) for name in VARIANTS),
     )
     base, adapter = map(F.col, VARIANTS)
     return questions.groupBy("db_id").agg(

@@ -42,6 +42,6 @@ def with_benchmark_prompts(questions: DataFrame, db_columns: DataFrame) -> DataF
     error = F.when(F.isnull("schema_text"), "no_database").when(F.isnull("question"), "no_question")
     request = F.when(error.isNull(), question_with_evidence("question", "evidence"))
     records = join_lookup(questions, schemas, ["db_id"]).withColumns(
-        {"error": error, "instruction": F.lit(BENCHMARK_INSTRUCTION), "input_text": request, "expected": F.col("gold_sql")}
+        {"error": error, "instruction": F.lit(BENCHMARK_INSTRUCTION), "input_text": request}
     )
-    return records.withColumn("prompt", prompt_text())
+    return records.withColumns({"prompt": prompt_text(), "expected": F.col("gold_sql")})

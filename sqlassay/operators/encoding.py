@@ -87,29 +87,38 @@ def with_answer_labels(encoded: DataFrame) -> DataFrame:
     return encoded.withColumns({"attention_mask": F.array_repeat(F.lit(1), length), "labels": labels})
 
 
-def pad_batches(encoded: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+def pad_batches(encoded: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, pad_id: int = PAD_ID) -> DataFrame:
     """Batch each split's examples by ascending id and pad them on the right to their batch's longest."""
     require_batch_size(batch_size)
-    examples = stored(encoded.drop("attention_mask", "labels"))
-    return pad_numbered(with_position_by_id(examples, "example_id", ["split_name"]), F.col("position") - 1, batch_size)
+    examples = stored(encoded.drop("attention_mask", "labels").withColumn("length", F.size("input_ids")))
+    # Batches are laid out on ids and lengths alone, so the arrays move at most once.
+    placed = with_position_by_id(examples.select("example_id", "split_name", "length"), "example_id", ["split_name"])
+    layout = _with_batch_layout(placed, F.col("position") - 1, batch_size)
+    return _padded(examples.join(layout.drop("split_name", "length"), "example_id"), pad_id)
 
 
-def pad_numbered(encoded: DataFrame, index: Column, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """``pad_batches`` for examples whose ``index`` within their split, from 0, is known.
-
-    Mask and labels follow from the input ids, so they are rebuilt after the shuffle instead of going through it.
-    """
+def pad_numbered(encoded: DataFrame, index: Column, batch_size: int, pad_id: int = PAD_ID) -> DataFrame:
+    """``pad_batches`` for examples whose ``index`` within their split, from 0, is known."""
     require_batch_size(batch_size)
-    batched = encoded.withColumns({"batch_no": F.floor(index / batch_size), "slot": (index % batch_size).cast("int")})
-    longest = F.max(F.size("input_ids")).over(Window.partitionBy("batch_no", "split_name"))
+    return _padded(_with_batch_layout(encoded.withColumn("length", F.size("input_ids")), index, batch_size), pad_id)
+
+
+def _with_batch_layout(examples: DataFrame, index: Column, batch_size: int) -> DataFrame:
+    batched = examples.withColumns({"batch_no": F.floor(index / batch_size), "slot": (index % batch_size).cast("int")})
+    longest = F.max("length").over(Window.partitionBy("batch_no", "split_name"))
+    return batched.withColumn("pad_count", longest - F.col("length"))
+
+
+def _padded(examples: DataFrame, pad_id: int) -> DataFrame:
+    """Mask and labels follow from the input ids, so they are rebuilt here instead of going through a shuffle."""
     pad_count = F.col("pad_count")
-    return with_answer_labels(batched.withColumn("pad_count", longest - F.size("input_ids"))).select(
+    return with_answer_labels(examples).select(
         "example_id",
         "split_name",
         "batch_no",
         "slot",
         "pad_count",
-        F.concat("input_ids", _ids(PAD_ID, pad_count)).alias("input_ids"),
+        F.concat("input_ids", _ids(pad_id, pad_count)).alias("input_ids"),
         F.concat("attention_mask", F.array_repeat(F.lit(0), pad_count)).alias("attention_mask"),
         F.concat("labels", _ids(MASKED_LABEL, pad_count)).alias("labels"),
     )

@@ -22,7 +22,7 @@ from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.safety import REFLECTION_FUNCTIONS, keyword_gate, strict_gate
 from sqlassay.functions.text import SPACE_CHARS
 from sqlassay.operators.partitioning import with_computed
-from sqlassay.operators.results import DEFAULT_MAX_ROWS, result_digests, row_keys
+from sqlassay.operators.results import DEFAULT_MAX_ROWS, as_row_keys, result_digests
 from sqlassay.sources.small_tables import small_table
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ class _Database:
         try:
             with _time_limit(self._session, limits.seconds):
                 result = self._confined(query)
-                fetched = row_keys(result.limit(limits.rows + 1)).agg(F.collect_list("row_key").alias("row_keys"))
+                fetched = as_row_keys(result.limit(limits.rows + 1)).agg(F.collect_list("row_key").alias("row_keys"))
                 ((row_count, *digests),) = fetched.select(F.size("row_keys"), *result_digests("row_keys")).collect()
         except (PySparkException, Py4JJavaError, PermissionError, TimeoutError) as failure:
             log.info("Query failed with %s: %s", type(failure).__name__, query)

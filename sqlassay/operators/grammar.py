@@ -20,11 +20,13 @@ from sqlassay.functions.text import SPACE
 from sqlassay.operators.task_code import ship_with_tasks
 
 _FAULT = pa.struct([("error", pa.string()), ("position", pa.int32())])
-_SYNTAX_ERROR = re.compile(r'(?s)near "(.*)": syntax error|unrecognized token: "(.*)"|incomplete input|.* should come after ')
+_SYNTAX_ERROR = re.compile(
+    r'(?s)near "(.*)": syntax error|unrecognized token: "(.*)"|incomplete input|.* should come after '
+)
 
 
 def with_grammar_check(texts: DataFrame, sql: str) -> DataFrame:
-    """Add ``statements``, ``valid``, ``error`` and the ``error_position`` (from 1), ``error_line`` and ``error_column``.
+    """Add ``statements``, ``valid``, ``error`` and its ``error_position``, ``error_line`` and ``error_column`` from 1.
 
     Valid is exactly one statement of any kind that parses; the names in it needn't exist.
     """
@@ -69,7 +71,11 @@ def _first_fault(parser: sqlite3.Connection, text: str) -> tuple[str, int] | Non
         return None
     token = _SYNTAX_ERROR.match(complaint).expand(r"\1\2")
     starts = [found.start() for found in re.finditer(re.escape(token), text)] if token else []
-    index = bisect.bisect_left(starts, True, key=lambda start: _complaint(parser, text[: start + len(token)]) == complaint)
+
+    def fails_alike(start: int) -> bool:
+        return _complaint(parser, text[: start + len(token)]) == complaint
+
+    index = bisect.bisect_left(starts, True, key=fails_alike)
     return complaint, (starts[index] if index < len(starts) else len(text)) + 1
 
 

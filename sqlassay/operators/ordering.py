@@ -28,8 +28,11 @@ MAX_TOP_ROWS_PER_GROUP = 1000
 
 
 def with_position(rows: DataFrame, *order: ColumnOrName, name: str = "position") -> tuple[DataFrame, int]:
-    """Number all rows from 1 in a total ``order``; also gives their count. The result is partitioned in that order."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Number all rows from 1, in a total ``order`` or else as they come, and give their count.
+
+    The result is partitioned in that order. Its blocks are those partitions, so one count per task is collected.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     blocks = pinned(ranged.withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
     extents = sorted(blocks.groupBy("_block").agg(F.count("*"), F.min("_serial")).collect())
 
@@ -38,6 +41,7 @@ def with_position(rows: DataFrame, *order: ColumnOrName, name: str = "position")
     for block, size, first_serial in extents:
         shifts[block] = count + 1 - first_serial
         count += size
+    # As JSON the list is one literal instead of one JVM call per partition.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_block")]
     return blocks.withColumn(name, F.col("_serial") + shift).drop("_block", "_serial"), count
 

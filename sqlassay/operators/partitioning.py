@@ -12,6 +12,7 @@ from sqlassay.functions.expressions import ColumnOrName
 from sqlassay.sources.small_tables import small_table
 
 SCAN_TASK_BYTES = 128 << 20
+TINY_TASK_BYTES = 2 << 20
 SKEW_FREE_BYTES = 16 << 20
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 10_000
@@ -24,19 +25,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def spread(
-    rows: DataFrame, *keys: ColumnOrName, task_bytes: int | None = None, sized_like: DataFrame | None = None
-) -> DataFrame:
-    """Before costly per-row work, share out an input that is too small to be sure of a scan task for every core.
+def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Before costly text work, share out an input that is too small to be sure of a scan task for every core.
 
-    ``keys`` should about identify a row. An input of ``task_bytes`` per core or more is left as it is. So is a
-    stream, unless the table that it is ``sized_like`` is small.
+    ``keys`` should about identify a row; later joins on them reuse the partitioning. A large input is left as it
+    is. So is a stream, unless the table that it is ``sized_like`` is small.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    measured = rows if sized_like is None else sized_like
-    if measured.isStreaming or input_bytes(measured) >= cores * min(SCAN_TASK_BYTES, task_bytes or SCAN_TASK_BYTES):
-        return rows
-    return rows.repartition(cores, *keys)
+    return _shared_out(rows, keys, rows if sized_like is None else sized_like, SCAN_TASK_BYTES)
+
+
+def spread_if_tiny(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """``spread`` for light work, and for rows out of a shuffle, which end up in one task only if they are few."""
+    return _shared_out(rows, [F.xxhash64(*keys)], rows, TINY_TASK_BYTES)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -72,6 +72,12 @@ def join_lookup(
     return salted(facts, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
 
 
+def _shared_out(rows: DataFrame, keys: Sequence[ColumnOrName], measured: DataFrame, task_bytes: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = not measured.isStreaming and input_bytes(measured) < cores * task_bytes
+    return rows.repartition(cores, *keys) if is_small else rows
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
     """The hashes of the most frequent keys, each with the number of tasks that its rows need."""
     if input_bytes(rows) <= SKEW_FREE_BYTES:

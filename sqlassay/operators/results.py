@@ -2,41 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sqlassay.functions.expressions import value_where
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.result_values import saved_row_key, typed_row_key
 from sqlassay.functions.sql_text import orders_result
-from sqlassay.operators.ordering import with_position_by_id
-from sqlassay.operators.partitioning import join_lookup, spread, with_computed
+from sqlassay.operators.ordering import with_position, with_position_by_id
+from sqlassay.operators.partitioning import join_lookup, spread, spread_if_tiny, with_computed
 from sqlassay.operators.scoring import VARIANTS, row_per_variant
 from sqlassay.sources.small_tables import small_table
 
 DEFAULT_MAX_ROWS = 10_000
-MAX_BROADCAST_RUNS = 50_000
 SIDES = ("gold", *VARIANTS)
 RUN = ("question_id", "side")
 
+# A question with more rows than this is compared in blocks. Up to so many keys of large groups are broadcast.
+MAX_ROWS_PER_TASK = 200_000
+MAX_BROADCAST_RUNS = 50_000
 
-def keyed_rows(result_rows: DataFrame) -> DataFrame:
-    """Saved rows with ``row_key``, their canonical text, and ``width`` in place of their cells."""
-    # Keys cost little more than a shuffle, so only the smallest inputs are spread, in stretches of neighbouring rows.
-    rows = spread(result_rows, "question_id", F.shiftright("row_no", 10), task_bytes=2 << 20)
-    return rows.select(
-        "question_id",
-        "side",
-        "row_no",
-        saved_row_key("cells").alias("row_key"),
-        F.coalesce(F.array_size("cells"), F.lit(0)).alias("width"),
-    )
+_HASH_HALVES = ("high", "low")
+
+
+class _BySize(NamedTuple):
+    large_keys: DataFrame
+    large_rows: DataFrame
+    small_rows: DataFrame
 
 
 def bag_profile(result_rows: DataFrame) -> DataFrame:
     """Each saved result reduced to its distinct rows, with the first place and the multiplicity of each."""
     return (
-        keyed_rows(result_rows)
-        .groupBy("question_id", "side", "row_key")
+        _keyed(result_rows)
+        .groupBy(*RUN, "row_key")
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("multiplicity"), F.max("width").alias("width"))
         .drop("row_key")
     )
@@ -44,21 +46,27 @@ def bag_profile(result_rows: DataFrame) -> DataFrame:
 
 def compare_saved_bags(query_runs: DataFrame, result_rows: DataFrame) -> DataFrame:
     """For each finished prediction with a finished gold run: the two sizes, and the missing and extra rows."""
-    copies = (
-        keyed_rows(result_rows)
-        .groupBy("question_id", "row_key")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in SIDES))
-    )
-    differences = copies.groupBy("question_id").agg(
-        *(F.struct(*_bag_difference(F.col("gold"), F.col(name))).alias(name) for name in VARIANTS)
-    )
-    return _with_bags_equal(_for_finished_pairs(query_runs, differences).fillna(0))
+    copies = _copies_by_side(_keyed(result_rows), SIDES, "question_id")
+    figures = (F.struct(*_bag_difference(name)).alias(name) for name in VARIANTS)
+    differences = copies.groupBy("question_id").agg(*figures)
+    return _with_bags_equal(_for_finished_pairs(query_runs, differences))
 
 
 def compare_saved_lists(query_runs: DataFrame, result_rows: DataFrame) -> DataFrame:
-    """For each finished prediction with a finished gold run: how many places differ, and the first of them."""
-    compared = _for_finished_pairs(query_runs, _list_differences(result_rows)).fillna({"mismatches": 0})
-    return compared.withColumn("lists_equal", F.col("mismatches") == 0)
+    """For each finished prediction with a finished gold run: how many places differ, and the first of them.
+
+    Ordinary questions are numbered and compared after a single shuffle; only very large ones are cut into blocks.
+    """
+
+    def differences(placed: DataFrame) -> DataFrame:
+        questions = _rows_abreast(placed, SIDES, "question_id").groupBy("question_id")
+        return questions.agg(*(F.struct(*_list_difference(name)).alias(name) for name in VARIANTS))
+
+    by_size = _split_by_size(result_rows, ["question_id"], MAX_ROWS_PER_TASK)
+    place = F.row_number().over(Window.partitionBy(*RUN).orderBy("row_no")).cast("long")
+    small = _fingerprinted(_keyed(by_size.small_rows)).repartition("question_id").withColumn("place", place)
+    large = with_position_by_id(_fingerprinted(_keyed(by_size.large_rows)), "row_no", RUN, "place")
+    return _with_lists_equal(_for_finished_pairs(query_runs, differences(small).union(differences(large))))
 
 
 def with_gold_order(questions: DataFrame) -> DataFrame:
@@ -76,17 +84,17 @@ def execution_outcomes(
     ``wrong_order`` and ``correct``; order counts only where the gold query sorts. Runs over ``max_rows`` are settled
     by their count alone, so the rows that are gathered per run never exceed that limit.
     """
-    oversized, rows = _split_off_oversized(result_rows, max_rows)
+    by_size = _split_by_size(result_rows, RUN, max_rows)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "row_key")))["row_key"]
-    results = keyed_rows(rows).groupBy(*RUN).agg(in_order.alias("row_keys"))
+    results = _keyed(by_size.small_rows).groupBy(*RUN).agg(in_order.alias("row_keys"))
     facts = (
         query_runs.select(*RUN, F.isnull("error_text").alias("finished"))
-        .unionByName(oversized.withColumn("oversized", F.lit(True)), allowMissingColumns=True)
+        .unionByName(by_size.large_keys.withColumn("oversized", F.lit(True)), allowMissingColumns=True)
         .unionByName(results.select(*RUN, *result_digests("row_keys")), allowMissingColumns=True)
     )
 
     def run_of(side: str) -> Column:
-        known = (F.max(F.when(F.col("side") == side, F.col(fact))).alias(fact) for fact in facts.drop(*RUN).columns)
+        known = (value_where(fact, side=side).alias(fact) for fact in facts.columns if fact not in RUN)
         return F.struct(*known).alias(side)
 
     def outcome(variant: str) -> Column:
@@ -114,7 +122,7 @@ def result_digests(row_keys: str) -> list[Column]:
     ]
 
 
-def row_keys(result: DataFrame) -> DataFrame:
+def as_row_keys(result: DataFrame) -> DataFrame:
     """Any result as one column ``row_key``; its own columns count by position, not by name."""
     by_position = result.toDF(*(f"c{index}" for index in range(len(result.columns))))
     return by_position.select(typed_row_key(by_position.schema).alias("row_key"))
@@ -122,58 +130,79 @@ def row_keys(result: DataFrame) -> DataFrame:
 
 def compare_bags(gold: DataFrame, actual: DataFrame) -> DataFrame:
     """One row with the sizes of any two results and the rows that ``actual`` lacks or has too often."""
-    tagged = row_keys(gold).withColumn("is_gold", F.lit(True)).union(row_keys(actual).withColumn("is_gold", F.lit(False)))
-    copies = tagged.groupBy("row_key").agg(
-        F.count_if("is_gold").alias("gold"), F.count_if(~F.col("is_gold")).alias("actual")
-    )
-    return _with_bags_equal(copies.agg(*_bag_difference(F.col("gold"), F.col("actual"))).fillna(0))
+    copies = _copies_by_side(_both_sides(as_row_keys(gold), as_row_keys(actual)), ("gold", "actual"))
+    return _with_bags_equal(copies.agg(*_bag_difference("actual")))
+
+
+def compare_lists(gold: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row with the number of places at which any two sorted results differ, and the first of them."""
+    sides = (with_position(_fingerprinted(as_row_keys(result)), name="place")[0] for result in (gold, actual))
+    return _with_lists_equal(_rows_abreast(_both_sides(*sides), ("gold", "actual")).agg(*_list_difference("actual")))
+
 
+def _keyed(result_rows: DataFrame) -> DataFrame:
+    """Saved rows with ``row_key``, their canonical text, and ``width`` in place of their cells."""
+    rows = spread_if_tiny(result_rows, "question_id", F.shiftright("row_no", 10))
+    width = F.coalesce(F.array_size("cells"), F.lit(0))
+    return rows.select(*RUN, "row_no", saved_row_key("cells").alias("row_key"), width.alias("width"))
+
+
+def _split_by_size(result_rows: DataFrame, keys: Sequence[str], max_rows: int) -> _BySize:
+    """Tell the groups with over ``max_rows`` rows from the others. Counting them reads only the key columns."""
+    rows = result_rows.where(F.col("side").isin(*SIDES))
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
+    listed = large.orderBy(*keys).limit(MAX_BROADCAST_RUNS + 1).collect()
+    if len(listed) > MAX_BROADCAST_RUNS:
+        return _BySize(large, *(join_lookup(rows, large, keys, how) for how in ("left_semi", "left_anti")))
+    few = small_table(rows.sparkSession, listed, large.schema)
+    return _BySize(few, *(rows.join(F.broadcast(few), list(keys), how) for how in ("left_semi", "left_anti")))
+
+
+def _both_sides(gold: DataFrame, actual: DataFrame) -> DataFrame:
+    return gold.withColumn("side", F.lit("gold")).union(actual.withColumn("side", F.lit("actual")))
+
+
+def _copies_by_side(rows: DataFrame, sides: Sequence[str], *group: str) -> DataFrame:
+    return rows.groupBy(*group, "row_key").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
 
-def _bag_difference(gold_copies: Column, actual_copies: Column) -> list[Column]:
+
+def _bag_difference(side: str) -> list[Column]:
+    gold, actual = F.col("gold"), F.col(side)
     return [
-        F.sum(gold_copies).alias("gold_rows"),
-        F.sum(actual_copies).alias("actual_rows"),
-        F.sum(F.greatest(gold_copies - actual_copies, F.lit(0))).alias("missing_rows"),
-        F.sum(F.greatest(actual_copies - gold_copies, F.lit(0))).alias("extra_rows"),
+        F.sum(gold).alias("gold_rows"),
+        F.sum(actual).alias("actual_rows"),
+        F.sum(F.greatest(gold - actual, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(actual - gold, F.lit(0))).alias("extra_rows"),
     ]
 
 
 def _with_bags_equal(differences: DataFrame) -> DataFrame:
-    return differences.withColumn("bags_equal", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+    return differences.fillna(0).withColumn("bags_equal", (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
 
 
-def _list_differences(result_rows: DataFrame) -> DataFrame:
-    rows = keyed_rows(result_rows).drop("width")
-    placed = with_position_by_id(rows, "row_no", ["question_id", "side"], "place")
-    abreast = placed.groupBy("question_id", "place").agg(
-        *(F.max(F.when(F.col("side") == side, F.col("row_key"))).alias(side) for side in SIDES)
-    )
+def _fingerprinted(keyed: DataFrame) -> DataFrame:
+    """A row is compared only with those at its own place, for which a 128-bit hash does, and shuffles far faster."""
+    return keyed.withColumns({half: F.xxhash64(F.lit(half), "row_key") for half in _HASH_HALVES}).drop("row_key")
+
+
+def _rows_abreast(placed: DataFrame, sides: Sequence[str], *group: str) -> DataFrame:
+    rows = (F.array(*(value_where(half, side=side) for half in _HASH_HALVES)).alias(side) for side in sides)
+    return placed.groupBy(*group, "place").agg(*rows)
 
-    def difference(name: str) -> Column:
-        place = F.when(~F.col("gold").eqNullSafe(F.col(name)), F.col("place"))
-        return F.struct(F.count(place).alias("mismatches"), F.min(place).alias("first_mismatch")).alias(name)
 
-    return abreast.groupBy("question_id").agg(*map(difference, VARIANTS))
+def _list_difference(side: str) -> list[Column]:
+    place = F.when(F.col("gold") != F.col(side), F.col("place"))
+    return [F.count(place).alias("mismatches"), F.min(place).alias("first_mismatch")]
 
 
-def _finished_sides(query_runs: DataFrame) -> DataFrame:
-    finished = (F.bool_or((F.col("side") == side) & F.isnull("error_text")).alias(f"{side}_finished") for side in SIDES)
-    return query_runs.groupBy("question_id").agg(*finished)
+def _with_lists_equal(differences: DataFrame) -> DataFrame:
+    return differences.fillna({"mismatches": 0}).withColumn("lists_equal", F.col("mismatches") == 0)
 
 
 def _for_finished_pairs(query_runs: DataFrame, figures: DataFrame) -> DataFrame:
     """Unpack each variant's struct of ``figures`` where both its run and the gold run finished."""
-    questions = _finished_sides(query_runs).where("gold_finished").join(figures, "question_id", "left")
+    finished = (value_where(F.isnull("error_text"), side=side).alias(f"{side}_finished") for side in SIDES)
+    questions = query_runs.groupBy("question_id").agg(*finished).where("gold_finished")
     pairs = row_per_variant(lambda name: [F.col(f"{name}_finished").alias("finished"), F.col(name).alias("figures")])
-    return questions.select("question_id", pairs).where("finished").select("question_id", "variant_name", "figures.*")
-
-
-def _split_off_oversized(result_rows: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The runs with over ``max_rows`` rows, and the rows of all other runs."""
-    rows = result_rows.where(F.col("side").isin(*SIDES))
-    oversized = rows.groupBy(*RUN).count().where(F.col("count") > max_rows).drop("count")
-    listed = oversized.orderBy(*RUN).limit(MAX_BROADCAST_RUNS + 1).collect()
-    if len(listed) > MAX_BROADCAST_RUNS:
-        return oversized, join_lookup(rows, oversized, RUN, "left_anti")
-    few = small_table(rows.sparkSession, listed, oversized.schema)
-    return few, rows.join(F.broadcast(few), list(RUN), "left_anti")
+    paired = questions.join(figures, "question_id", "left").select("question_id", pairs)
+    return paired.where("finished").select("question_id", "variant_name", "figures.*")

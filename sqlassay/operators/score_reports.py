@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
-from sqlassay.functions.expressions import share
+from sqlassay.functions.expressions import share, value_where
 from sqlassay.functions.grounding import ground
 from sqlassay.functions.schema_text import schema_catalog
 from sqlassay.functions.text import casefold, digest, normalise_answer, strip
 from sqlassay.operators.graph import hops_from
 from sqlassay.operators.ordering import top_per_group
-from sqlassay.operators.partitioning import join_lookup, spread, with_computed
-from sqlassay.operators.scoring import METRICS, VARIANTS, of_variant
+from sqlassay.operators.partitioning import join_lookup, spread_if_tiny, with_computed
+from sqlassay.operators.scoring import METRICS, VARIANTS
 from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.workspace import stored
 
@@ -26,12 +26,12 @@ _SKETCH_BITS = 14
 
 def side_by_side(scores: DataFrame, *group: str, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Per ``group`` and metric: both variants' rates, and the examples that the adapter gained and lost."""
-    pairs = F.array(
-        *(
-            F.struct(F.lit(metric).alias("metric"), *(of_variant(name, metric).alias(name) for name in VARIANTS))
-            for metric in metrics
-        )
-    )
+
+    def both_variants(metric: str) -> Column:
+        values = (value_where(metric, variant_name=name).alias(name) for name in VARIANTS)
+        return F.struct(F.lit(metric).alias("metric"), *values)
+
+    pairs = F.array(*map(both_variants, metrics))
     paired = scores.groupBy("example_id", *group).agg(pairs.alias("pairs")).select(*group, F.inline("pairs"))
     base, adapter = map(F.col, VARIANTS)
     return paired.groupBy(*group, "metric").agg(
@@ -78,7 +78,8 @@ def match_by_familiarity(scores: DataFrame, training_records: DataFrame) -> Data
     """Exact match by whether the schema, and whether the gold answer, occurs among ``training_records``."""
     schema_key = digest(strip(casefold("schema_text"))).alias("schema_key")
     trained = training_records.select(schema_key, digest(normalise_answer("output_text")).alias("answer_key"))
-    scored = stored(scores.select("example_id", "variant_name", "exact_match", schema_key, digest("expected_form").alias("answer_key")))
+    answer_key = digest("expected_form").alias("answer_key")
+    scored = stored(scores.select("example_id", "variant_name", "exact_match", schema_key, answer_key))
     flagged = scored
     for key, flag in (("schema_key", "schema_seen"), ("answer_key", "answer_seen")):
         seen = trained.select(key).distinct().withColumn(flag, F.lit(True))
@@ -93,7 +94,7 @@ def schema_distances(records: DataFrame) -> DataFrame:
     tables, not to each other, so a table shared by many schemas costs one edge each instead of all pairs.
     """
     in_training = F.bool_or(F.col("split_name").eqNullSafe("train")).alias("trained")
-    distinct = spread(records.groupBy("schema_text").agg(in_training), "schema_text")
+    distinct = spread_if_tiny(records.groupBy("schema_text").agg(in_training), "schema_text")
     table_keys = F.transform(
         schema_catalog("schema_text")["tables"],
         lambda table: digest(table["name"], F.to_json(F.sort_array(table["columns"]))),

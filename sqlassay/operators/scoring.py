@@ -24,17 +24,12 @@ def row_per_variant(columns: Callable[[str], Sequence[Column]]) -> Column:
     return F.inline(F.array(*(F.struct(F.lit(name).alias("variant_name"), *columns(name)) for name in VARIANTS)))
 
 
-def of_variant(name: str, column: str) -> Column:
-    """Aggregate: the value of ``column`` in the group's row of one variant."""
-    return F.max(F.when(F.col("variant_name") == name, F.col(column)))
-
-
 def latest_answers(predictions: DataFrame, key: str = "example_id") -> DataFrame:
     """One row per ``key`` with a column per variant: ``struct(actual)`` of its latest prediction, or null.
 
-    A rerun has a greater ``prediction_id``; a table without that column has no reruns.
+    A rerun has a greater ``prediction_id``; predictions without one, such as freshly generated ones, have no reruns.
     """
-    age = F.col("prediction_id") if "prediction_id" in predictions.columns else F.lit(0)
+    age = F.coalesce("prediction_id", F.lit(0)) if "prediction_id" in predictions.columns else F.lit(0)
     variant = F.col("variant_name")
     latest = (F.max_by(F.struct("actual"), F.when(variant == name, age)).alias(name) for name in VARIANTS)
     return predictions.where(variant.isin(*VARIANTS)).groupBy(key).agg(*latest)
@@ -102,7 +97,8 @@ def pair_texts(records: DataFrame, predictions: DataFrame, strict: bool = False)
         pairing.alias("pairing"),
     )
     if strict:
-        unpaired = pairs.where(F.col("pairing") != "paired").select("example_id", "pairing").orderBy("example_id").first()
+        pairings = pairs.select("example_id", "pairing")
+        unpaired = pairings.where(F.col("pairing") != "paired").orderBy("example_id").first()
         if unpaired:
             raise DataError(f"Example {unpaired.example_id} is not paired: {unpaired.pairing}.")
     return pairs

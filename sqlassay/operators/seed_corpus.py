@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sqlassay.functions.text import quote_name
 from sqlassay.operators.catalogs import collect_in_order, is_user_table
+from sqlassay.operators.partitioning import spread
 
 
 class Task(NamedTuple):
@@ -76,7 +77,7 @@ def seed_corpus(db_columns: DataFrame) -> DataFrame:
         return F.when(F.col("data_type").rlike(pattern), F.col("ordinal"))
 
     tables = (
-        db_columns.where(is_user_table())
+        spread(db_columns.where(is_user_table()), "db_id", "table_name")
         .groupBy("db_id", "table_name")
         .agg(
             collect_in_order(column, "ordinal").alias("columns"),

@@ -9,7 +9,7 @@ from sqlassay.functions.grounding import rejection
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.prompts import correction_prompt, rejection_message, template_sql
 from sqlassay.functions.text import is_blank, or_empty, strip
-from sqlassay.operators.partitioning import spread, with_computed
+from sqlassay.operators.partitioning import spread_if_tiny, with_computed
 
 MAX_REQUEST_LENGTH = 4000
 OK, BAD_REQUEST, UNPROCESSABLE, INTERNAL_ERROR = 200, 400, 422, 500
@@ -30,7 +30,7 @@ def needs_model() -> Column:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, however often it was delivered. Works on a stream too."""
-    return spread(requests.dropDuplicates(["request_id"]), "request_id")
+    return spread_if_tiny(requests.dropDuplicates(["request_id"]), "request_id")
 
 
 def answer_from_template(requests: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def gather_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
         .agg(*(F.first(part, ignorenulls=True).alias(part) for part in ("request", "first_text", "second_text")))
     )
     complete = gathered.where(F.isnotnull("request")).select("request_id", "request.*", "first_text", "second_text")
-    return spread(complete, "request_id")
+    return spread_if_tiny(complete, "request_id")
 
 
 def judge_first_attempts(gathered: DataFrame) -> DataFrame:
@@ -102,7 +102,8 @@ def repair_rates(responses: DataFrame) -> DataFrame:
     endings = {"repaired": OK, "failed_again": BAD_REQUEST, "crashed": INTERNAL_ERROR}
     retried = responses.where(F.col("attempts_used") == 2).groupBy("first_reason")
     counts = retried.agg(
-        F.count("*").alias("retried"), *(F.count_if(F.col("status") == code).alias(name) for name, code in endings.items())
+        F.count("*").alias("retried"),
+        *(F.count_if(F.col("status") == code).alias(name) for name, code in endings.items()),
     )
     return counts.withColumn("repair_rate", F.col("repaired") / F.col("retried"))
 

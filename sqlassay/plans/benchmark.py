@@ -157,7 +157,10 @@ def rewrite_equivalence_check(spark: SparkSession, data_dir: str) -> DataFrame:
         return compared.select(F.lit(rewrite).alias("rewrite"), "*").withColumnsRenamed(names)
 
     by_customer = (join_lookup(orders, customers, ["o_custkey"], how) for how in ("left_semi", "inner"))
-    by_line = orders.join(lines.distinct(), "o_orderkey", "left_semi"), join_lookup(lines, orders, ["o_orderkey"], "inner")
+    by_line = (
+        orders.join(lines.distinct(), "o_orderkey", "left_semi"),
+        join_lookup(lines, orders, ["o_orderkey"], "inner"),
+    )
     return compare("by_customer", *by_customer).union(compare("by_line", *by_line))
 
 

@@ -17,7 +17,8 @@ from sqlassay.sources.workspace import scratch_folder
 def generate_with_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of a pluggable generator, here the template one, to every valid record; written as predictions."""
     output_dir = scratch_folder(spark, "predictions")
-    return evaluation.generate_predictions(_records(spark, data_dir), load_template_generator, "template", output_dir).rows
+    records = _records(spark, data_dir)
+    return evaluation.generate_predictions(records, load_template_generator, "template", output_dir).rows
 
 
 PAIR_BASE_AND_ADAPTER_SQL = """
@@ -44,7 +45,8 @@ def pair_base_and_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four text metrics of both variants for every valid record; written with the texts that they judge."""
-    run = evaluation.score_all(_records(spark, data_dir), _predictions(spark, data_dir), scratch_folder(spark, "scores"))
+    output_dir = scratch_folder(spark, "scores")
+    run = evaluation.score_all(_records(spark, data_dir), _predictions(spark, data_dir), output_dir)
     return run.rows.select("example_id", "variant_name", *scoring.METRICS)
 
 
@@ -61,7 +63,8 @@ def base_vs_adapter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adapter_gain_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adapter's gain on the test split with a 95% paired bootstrap interval, per metric."""
-    return score_reports.gain_intervals(_scores(spark, data_dir, "test"), ("exact_match", "sql_syntax_valid", "sql_safe"))
+    metrics = ("exact_match", "sql_syntax_valid", "sql_safe")
+    return score_reports.gain_intervals(_scores(spark, data_dir, "test"), metrics)
 
 
 def transfer_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ WHERE c_mktsegment = 'BUILDING' AND c_acctbal > 0
 
 def segment_customers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filter and sort: one segment's customers in credit, numbered by name."""
-    chosen = read_table(spark, data_dir, "customer").where((F.col("c_mktsegment") == SEGMENT) & (F.col("c_acctbal") > 0))
+    customers = read_table(spark, data_dir, "customer")
+    chosen = customers.where((F.col("c_mktsegment") == SEGMENT) & (F.col("c_acctbal") > 0))
     return with_position(chosen.select("c_custkey", "c_name", "c_acctbal"), "c_name", "c_custkey")[0]
 
 
@@ -58,7 +59,8 @@ QUALIFY position <= 5
 def top_orders_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-k: the five largest orders."""
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
-    return top_rows(orders, 5, F.desc("o_totalprice"), "o_orderkey").withColumn("position", F.col("position").cast("int"))
+    largest = top_rows(orders, 5, F.desc("o_totalprice"), "o_orderkey")
+    return largest.withColumn("position", F.col("position").cast("int"))
 
 
 BALANCE_RANK_IN_NATION_SQL = """
@@ -135,7 +137,8 @@ SELECT ts::DATE AS event_day, sum(value) AS daily_value FROM events GROUP BY eve
 def daily_event_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily summary: event value per day."""
     day = F.col("ts").cast("date").alias("event_day")
-    return read_table(spark, data_dir, "events").groupBy(day).agg(F.sum("value").alias("daily_value")).orderBy("event_day")
+    totals = read_table(spark, data_dir, "events").groupBy(day).agg(F.sum("value").alias("daily_value"))
+    return totals.orderBy("event_day")
 
 
 LARGE_LINE_REVENUE_BY_FLAG_SQL = """
@@ -188,7 +191,8 @@ WHERE o_orderdate >= TIMESTAMP '1998-01-01'
 def orders_of_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """IN subquery: the recent orders of one segment's customers."""
     orders = recent_orders(spark, data_dir)
-    return join_lookup(orders, segment_customer_keys(spark, data_dir), ["o_custkey"], "left_semi").select(*orders.columns)
+    of_segment = join_lookup(orders, segment_customer_keys(spark, data_dir), ["o_custkey"], "left_semi")
+    return of_segment.select(*orders.columns)
 
 
 QUARTER_ORDERS_WITH_NAMES_SQL = """
@@ -290,7 +294,8 @@ GROUP BY c_custkey, c_name
 def totals_for_all_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Left join with a sum: every customer's order total, both kept null and defaulted to zero."""
     spend = _with_spend(spark, data_dir, read_table(spark, data_dir, "orders"), "left")
-    return spend.withColumn("total_or_zero", F.coalesce("spend", F.lit(0.0))).withColumnRenamed("spend", "total_or_null")
+    totals = spend.withColumnRenamed("spend", "total_or_null")
+    return totals.withColumn("total_or_zero", F.coalesce("total_or_null", F.lit(0.0)))
 
 
 SEGMENT_ORDER_STATUS_COUNTS_SQL = """

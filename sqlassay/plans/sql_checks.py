@@ -12,7 +12,7 @@ from sqlassay.functions.safety import keyword_gate, strict_gate
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.jobs import corpus
 from sqlassay.operators.grammar import with_grammar_check
-from sqlassay.operators.partitioning import spread, with_computed
+from sqlassay.operators.partitioning import spread, spread_if_tiny, with_computed
 from sqlassay.operators.serving import distinct_requests
 from sqlassay.sources.tables import read_table
 from sqlassay.sources.workspace import scratch_folder
@@ -95,7 +95,7 @@ def _names_in_answers(spark: SparkSession, data_dir: str, kind: str) -> DataFram
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = read_table(spark, data_dir, "predictions").select("prediction_id", "actual")
-    return spread(outputs.dropDuplicates(["prediction_id"]), "prediction_id")
+    return spread_if_tiny(outputs.dropDuplicates(["prediction_id"]), "prediction_id")
 
 
 def _supplied_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def pad_training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole way from the raw source to written, padded batches; gives the token totals of each split."""
-    return training.build_training_set(read_table(spark, data_dir, "source_rows"), scratch_folder(spark, "batches")).rows
+    source = read_table(spark, data_dir, "source_rows")
+    return training.build_training_set(source, scratch_folder(spark, "batches")).rows
 
 
 def training_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

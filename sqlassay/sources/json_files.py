@@ -39,7 +39,8 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*.{jsonl,json}")
         .select("file", "split", (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
     listed = small_table(spark, [(unquote(uri),) for uri in text.inputFiles()], "file string")
-    without_bytes = listed.select(*_file_columns(F.col("file"))).subtract(splits.select(*_file_columns(_decoded("file"))))
+    with_lines = splits.select(*_file_columns(_decoded("file")))
+    without_bytes = listed.select(*_file_columns(F.col("file"))).subtract(with_lines)
     numbered = lines.join(pinned(splits), ["file", "split"]).select(
         *_file_columns(_decoded("file")), (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

@@ -10,14 +10,15 @@ from sqlassay.functions.expressions import share
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
-from sqlassay.operators.partitioning import join_lookup, spread
+from sqlassay.operators.partitioning import join_lookup, spread_if_tiny
 from sqlassay.operators.records import record_problem
 from sqlassay.operators.scoring import METRICS, with_text_metrics
 from sqlassay.sources.files import join_path
 from sqlassay.streaming.sinks import KeyedTable, StreamJob, start, upsert_stream
 
 _PAIR = ("example_id", "variant_name")
-_SCORES = "example_id bigint, variant_name string, prediction_id bigint, " + ", ".join(f"{name} boolean" for name in METRICS)
+_METRIC_COLUMNS = ", ".join(f"{name} boolean" for name in METRICS)
+_SCORES = f"example_id bigint, variant_name string, prediction_id bigint, {_METRIC_COLUMNS}"
 
 
 def score(predictions: DataFrame, records: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:
@@ -33,7 +34,7 @@ def score(predictions: DataFrame, records: DataFrame, output_dir: str, interval:
         newest = batch.groupBy(*_PAIR).agg(
             F.max("prediction_id").alias("prediction_id"), F.max_by("actual", "prediction_id").alias("actual")
         )
-        pairs = spread(join_lookup(newest, gold, ["example_id"], "inner"), *_PAIR)
+        pairs = spread_if_tiny(join_lookup(newest, gold, ["example_id"], "inner"), *_PAIR)
         table.upsert(with_text_metrics(pairs).select(*table.schema.names), batch_id)
 
     return StreamJob([start(predictions.writeStream.foreachBatch(upsert), output_dir, "scores", interval)], table.read)

@@ -81,7 +81,9 @@ def _finished_pairs(data_dir):
 def compare_result_bags(data_dir):
     for *pair, gold, actual in _finished_pairs(data_dir):
         common = (Counter(gold) & Counter(actual)).total()
-        yield *pair, len(gold), len(actual), len(gold) - common, len(actual) - common, len(gold) == len(actual) == common
+        yield *pair, len(gold), len(
+            actual
+        ), len(gold) - common, len(actual) - common, len(gold) == len(actual) == common
 
 
 def compare_result_order(data_dir):
@@ -112,7 +114,9 @@ def judged(data_dir):
     for question, variant in itertools.product(load(data_dir, "bench_questions"), VARIANTS):
         if question.question_id in with_runs:
             gold, actual = (finished.get((question.question_id, side)) for side in ("gold", variant))
-            yield question, variant, outcome(question.gold_sql, gold, actual), answers.get((question.question_id, variant))
+            yield question, variant, outcome(
+                question.gold_sql, gold, actual
+            ), answers.get((question.question_id, variant))
 
 
 def execution_match(data_dir):
@@ -137,7 +141,11 @@ def benchmark_saved_run_report(data_dir):
 
 def schema_guard_audit(data_dir):
     counts = Counter(
-        (variant, end == "correct", names.verdict(text.candidate(actual), schemas(data_dir).get(row.db_id)) in ("ok", "skipped"))
+        (
+            variant,
+            end == "correct",
+            names.verdict(text.candidate(actual), schemas(data_dir).get(row.db_id)) in ("ok", "skipped"),
+        )
         for row, variant, end, actual in judged(data_dir)
     )
     for variant in VARIANTS:

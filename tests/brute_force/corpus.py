@@ -81,7 +81,9 @@ def ingest_record_lines(data_dir):
     for line in load(data_dir, "record_lines"):
         if not text.blank(line.line_text):
             reason, detail, values = judge_line(line.line_text)
-            yield line.dataset, line.file_name, line.line_no, reason, detail, *(map(as_text, values) if values else [None] * 4)
+            yield line.dataset, line.file_name, line.line_no, reason, detail, *(
+                map(as_text, values) if values else [None] * 4
+            )
 
 
 def _files(data_dir):
@@ -122,7 +124,9 @@ def training_dry_run(data_dir):
 
 def valid_records(data_dir, *splits):
     records = sorted(load(data_dir, "instruction_records"), key=lambda record: record.example_id)
-    valid = [record for record in records if not any(map(text.blank, fields(record))) and not record.output_text[20000:]]
+    valid = [
+        record for record in records if not any(map(text.blank, fields(record))) and not record.output_text[20000:]
+    ]
     return [record for record in valid if not splits or record.split_name in splits]
 
 

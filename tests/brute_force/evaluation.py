@@ -40,7 +40,9 @@ def distinct_predictions(data_dir):
 
 
 def _latest(data_dir):
-    return {(prediction.example_id, prediction.variant_name): prediction for prediction in distinct_predictions(data_dir)}
+    return {
+        (prediction.example_id, prediction.variant_name): prediction for prediction in distinct_predictions(data_dir)
+    }
 
 
 @functools.cache

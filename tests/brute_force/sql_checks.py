@@ -16,11 +16,15 @@ def extract_sql_candidates(data_dir):
 
 
 def _supplied(data_dir):
-    return [(row.request_id, row.model_response) for row in distinct_requests(data_dir) if row.model_response is not None]
+    return [
+        (row.request_id, row.model_response) for row in distinct_requests(data_dir) if row.model_response is not None
+    ]
 
 
 def safety_gate(data_dir):
-    return [(request_id, not text.keyword_reason(sql), text.keyword_reason(sql)) for request_id, sql in _supplied(data_dir)]
+    return [
+        (request_id, not text.keyword_reason(sql), text.keyword_reason(sql)) for request_id, sql in _supplied(data_dir)
+    ]
 
 
 def strict_safety_gate(data_dir):
@@ -51,7 +55,9 @@ def query_column_refs(data_dir):
 
 
 def grounding_violations(data_dir):
-    return [(row.source_id, *found) for row in _queries(data_dir) for found in names.violations(row.answer, row.context)]
+    return [
+        (row.source_id, *found) for row in _queries(data_dir) for found in names.violations(row.answer, row.context)
+    ]
 
 
 def grounding_verdict(data_dir):

@@ -9,6 +9,7 @@ import pytest
 from sqlassay.cli import main
 from sqlassay.sources.tables import read_table
 from tests.test_corpus_jobs import line
+from tests.test_training_jobs import subword_tokenizer
 
 TEMPLATE = "sqlassay.operators.generation:load_template_generator"
 
@@ -19,7 +20,9 @@ def command(spark, small_dir, tmp_path, capsys):
 
     def run(words):
         places = {"TABLES": small_dir, "OUT": str(tmp_path / "out")}
-        argv = [f"{small_dir}/{word[1:]}.parquet" if word[0] == "@" else places.get(word, word) for word in words.split()]
+        argv = [
+            f"{small_dir}/{word[1:]}.parquet" if word[0] == "@" else places.get(word, word) for word in words.split()
+        ]
         assert main(argv) == 0
         return capsys.readouterr().out
 
@@ -35,6 +38,7 @@ def command(spark, small_dir, tmp_path, capsys):
         ("encode @instruction_records OUT", "max_length", 1024),
         ("training-set @source_rows OUT --cap 4", "sizes", {"train": 2, "validation": 1, "test": 1}),
         (f"generate @instruction_records {TEMPLATE} trial OUT", "variant_name", "trial"),
+        (f"answer @bench_questions @db_columns {TEMPLATE} base OUT --size 5", "variant_name", "base"),
         ("serve @sql_requests OUT", "answered_by", "template"),
         ("serve @sql_requests OUT --attempts @model_attempts", "answered_by", "attempts"),
         (f"serve @sql_requests OUT --generator {TEMPLATE}", "answered_by", "generator"),
@@ -58,16 +62,26 @@ def test_evaluations_report_both_variants(command, words):
     assert report["base"]["examples"] == report["adapter"]["examples"] > 0
 
 
-def test_a_saved_model_is_found_by_its_output_folder(command, tmp_path):
+def test_finetune_predict_and_evaluate_chain_through_their_folders(command, tmp_path):
     command(f"finetune @instruction_records {tmp_path}/model --epochs 1 --rank 2")
-    assert json.loads(command(f"predict @instruction_records {tmp_path}/model OUT"))["max_new_tokens"] == 128
+    predicted = json.loads(command(f"predict @instruction_records {tmp_path}/model OUT"))
+    report = json.loads(command(f"evaluate @instruction_records {predicted['folder']}/predictions OUT"))
+    assert report["adapter"]["examples"] > report["adapter"]["missing_predictions"] == 0
+
+
+def test_batches_take_a_tokenizer_file(command, small_dir, tmp_path):
+    subword_tokenizer(small_dir).save(f"{tmp_path}/tokenizer.json")
+    assert json.loads(command(f"batch @instruction_records {tmp_path}/tokenizer.json </s> OUT"))["end_id"] == 1
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv", "orc"])
 def test_sources_in_other_formats(spark, small_dir, command, tmp_path, file_format):
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     read_table(spark, small_dir, "source_rows").write.save(f"{tmp_path}/source.{file_format}", file_format, **options)
-    sizes = [json.loads(command(f"prepare {path} OUT"))["sizes"] for path in (f"{tmp_path}/source.{file_format}", "@source_rows")]
+    sizes = [
+        json.loads(command(f"prepare {path} OUT"))["sizes"]
+        for path in (f"{tmp_path}/source.{file_format}", "@source_rows")
+    ]
     assert sizes[0] == sizes[1]
 
 
@@ -75,7 +89,9 @@ def test_commands_on_a_folder_of_files(command, tmp_path):
     (tmp_path / "set").mkdir()
     for name in ("train.jsonl", "val.jsonl"):
         (tmp_path / "set" / name).write_text(line())
-    assert [json.loads(verdict)["status"] for verdict in command(f"validate {tmp_path}/set").splitlines()] == ["ok", "ok"]
+    assert [
+        json.loads(verdict)["status"] for verdict in command(f"validate {tmp_path}/set").splitlines()
+    ] == ["ok", "ok"]
     assert json.loads(command(f"dry-run {tmp_path}/set"))["optimizer_steps"] == 1
     assert json.loads(command(f"ingest {tmp_path}/set OUT"))["accepted"] == 2
 

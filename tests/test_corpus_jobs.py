@@ -29,7 +29,9 @@ def records(spark, count):
 
 
 def line(**changes):
-    return json.dumps({"instruction": "Write SQL.", "input": "Count.", "schema": "t(a)", "output": "SELECT 1", **changes})
+    return json.dumps(
+        {"instruction": "Write SQL.", "input": "Count.", "schema": "t(a)", "output": "SELECT 1", **changes}
+    )
 
 
 def written_splits(run):
@@ -90,7 +92,10 @@ def test_odd_lines_are_judged_as_by_a_strict_json_parser(spark):
         *("null", "17", '"text"', "[]", f"[{line()}]", "{}", "{", ",", "1,2", "nul", line().replace('"', "'")),
         *(line(input=value) for value in (None, "　", 0, False, 1.5, [], {"b": 1, "a": [None, "é"]}, "17", "true")),
         *(line(output=value) for value in (5, ["x"], {"a": 1}, True, "5", '"', "[1]", "😀" * 20000, "x" * 20001)),
-        *(line()[:-1] + tail for tail in (',"output":null}', ',"input":"last"}', ',"x":NaN}', ",}", ',"x":{"k":1,"k":2}}')),
+        *(
+            line()[:-1] + tail
+            for tail in (',"output":null}', ',"input":"last"}', ',"x":NaN}', ",}", ',"x":{"k":1,"k":2}}')
+        ),
         line(instruction="", schema=None),
         line(extra={"output": None}),
         line().replace('"input"', '"Input"').replace('"output"', '"\\u006futput"'),
@@ -158,13 +163,17 @@ def test_ingest_writes_records_and_quarantine(spark, tmp_path):
     lines = [("d", "f", 1, line()), ("d", "f", 2, None), ("d", "f", 3, '{"input": "x"}')]
     run = corpus.ingest_lines(table(spark, "record_lines", lines), tmp_path)
     assert run.report == {"accepted": 1, "rejected": 1}
-    assert_same_rows(run.table("records"), [("d", "f", 1, "Write SQL.", "Count.", "t(a)", "SELECT 1")])
-    assert_same_rows(run.table("quarantine"), [("d", "f", 3, "missing_fields", "instruction,output,schema", lines[2][3])])
+    accepted = record_lines.accepted_records(run.table("lines/route=records"))
+    rejected = record_lines.rejected_lines(run.table("lines/route=quarantine"))
+    assert_same_rows(accepted, [("d", "f", 1, "Write SQL.", "Count.", "t(a)", "SELECT 1")])
+    assert_same_rows(rejected, [("d", "f", 3, "missing_fields", "instruction,output,schema", lines[2][3])])
 
 
 def test_held_out_splits_are_written_without_training_records(spark, tmp_path):
     rows = [(1, "train", "Straße"), (2, "test", " STRASSE\n"), (3, "test", "Stra sse"), (4, "validation", "straße")]
-    known = table(spark, "instruction_records", [(at, None, split, "Do.", asked, "t(a)", "x") for at, split, asked in rows])
+    known = table(
+        spark, "instruction_records", [(at, None, split, "Do.", asked, "t(a)", "x") for at, split, asked in rows]
+    )
     run = corpus.remove_training_overlap(known, tmp_path)
     assert run.report == {"kept": 1, "removed": 2}
     assert [[record["input"] for record in rows] for rows in written_splits(run).values()] == [[], [], ["Stra sse"]]

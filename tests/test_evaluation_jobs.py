@@ -25,7 +25,11 @@ from tests.test_corpus_jobs import line
 
 
 def gold(spark, *outputs):
-    return table(spark, "instruction_records", [(at, None, "test", "Do.", "x", "t(a)", output) for at, output in enumerate(outputs, 1)])
+    return table(
+        spark,
+        "instruction_records",
+        [(at, None, "test", "Do.", "x", "t(a)", output) for at, output in enumerate(outputs, 1)],
+    )
 
 
 def predictions(spark, *rows):
@@ -115,7 +119,9 @@ def test_grammar_check_agrees_with_another_parser_on_queries(spark, data_dir):
 
 def assert_percentiles(result, values_by_group):
     rows = result.collect()
-    assert {row[:2] for row in rows} == {(group, percentile) for group in values_by_group for percentile in (50, 90, 99)}
+    assert {row[:2] for row in rows} == {
+        (group, percentile) for group in values_by_group for percentile in (50, 90, 99)
+    }
     for group, percentile, count, estimate in rows:
         values = values_by_group[group]
         assert count == len(values) and estimate in values

@@ -24,7 +24,9 @@ PATIENT = Limits(seconds=120, rows=3)
 def harbour(spark, tmp_path_factory):
     """A folder with the database ``harbour``: three ships, and many crates."""
     root = tmp_path_factory.mktemp("databases")
-    ships = small_table(spark, [(1, "Tern", "Oss"), (2, "Auk", "Oss"), (3, "Skua", None)], "id int, name string, port string")
+    ships = small_table(
+        spark, [(1, "Tern", "Oss"), (2, "Auk", "Oss"), (3, "Skua", None)], "id int, name string, port string"
+    )
     ships.write.parquet(f"{root}/harbour/ships")
     spark.range(5_000_000, numPartitions=1).write.parquet(f"{root}/harbour/crates")
     return root
@@ -97,7 +99,9 @@ def test_benchmark_from_a_json_file_heeds_order_only_where_the_gold_sorts(spark,
         ("SELECT DISTINCT port FROM ships", "SELECT port FROM ships ORDER BY name"),
         ("SELECT '3'", "SELECT 3.000000001"),
     ]
-    asked = [dict(db_id="harbour", question_id=at, question=" Q? ", evidence="Hint", SQL=sql) for at, sql in enumerate(golds)]
+    asked = [
+        dict(db_id="harbour", question_id=at, question=" Q? ", evidence="Hint", SQL=sql) for at, sql in enumerate(golds)
+    ]
     (tmp_path / "questions.json").write_text(json.dumps(asked, indent=2))
     saved = [(at, variant, sql) for at, pair in enumerate(answers) for variant, sql in zip(("base", "adapter"), pair)]
     inputs = (
@@ -138,6 +142,13 @@ def test_any_two_results_compare_by_position_and_value(spark, gold, actual, equa
     assert compared.collect() == [(1, 1, int(not equal), int(not equal), equal)]
 
 
+def test_any_two_sorted_results_compare_place_by_place(spark):
+    gold = spark.range(5000, numPartitions=5).orderBy(F.desc("id"))
+    actual = spark.range(2, 5000).select(F.col("id").cast("double")).replace(4990.0, 4990.5).orderBy(F.desc("id"))
+    assert results.compare_lists(gold, gold).collect() == [(0, None, True)]
+    assert results.compare_lists(gold, actual).collect() == [(3, 10, False)]
+
+
 def test_saved_cells_are_grouped_by_value(spark):
     groups = [
         [None, []],
@@ -149,7 +160,9 @@ def test_saved_cells_are_grouped_by_value(spark):
         [[(2**63 - 1, None, None, None)]],
         [[(None, 2.0**63, None, None)]],
     ]
-    rows = [(1, "gold", 10 * group + at, cells) for group, members in enumerate(groups) for at, cells in enumerate(members)]
+    rows = [
+        (1, "gold", 10 * group + at, cells) for group, members in enumerate(groups) for at, cells in enumerate(members)
+    ]
     expected = [(10 * group, len(members), len(members[0] or [])) for group, members in enumerate(groups)]
     assert_same_rows(results.bag_profile(table(spark, "result_rows", rows)).drop(*results.RUN), expected)
 
@@ -164,8 +177,12 @@ def test_saved_runs_at_and_over_the_row_limit(spark, monkeypatch, broadcast_runs
         4: ([], [], [None]),
         5: ([None], [None], [None, None]),
     }
-    runs = [(question, side, values) for question, sides in fetched.items() for side, values in zip(results.SIDES, sides)]
-    rows = [(*run, at, value and [(value, None, None, None)]) for *run, values in runs for at, value in enumerate(values)]
+    runs = [
+        (question, side, values) for question, sides in fetched.items() for side, values in zip(results.SIDES, sides)
+    ]
+    rows = [
+        (*run, at, value and [(value, None, None, None)]) for *run, values in runs for at, value in enumerate(values)
+    ]
     outcomes = results.execution_outcomes(
         table(spark, "bench_questions", [(question, None, None, None, "SELECT 1 ORDER BY 1") for question in range(7)]),
         table(spark, "query_runs", [(*run, None, None, None) for *run, _ in runs]),

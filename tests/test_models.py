@@ -30,7 +30,9 @@ def test_failure_guard_scores_every_judged_prediction(spark, odd_dir):
 
 
 def test_failure_guard_ranks_failures_first_without_leakage(spark, medium_dir, tmp_path):
-    grounded = benchmark_reports.score_and_ground(*tables(spark, medium_dir, "bench_questions", "bench_predictions", "db_columns"))
+    grounded = benchmark_reports.score_and_ground(
+        *tables(spark, medium_dir, "bench_questions", "bench_predictions", "db_columns")
+    )
     outcomes = results.execution_outcomes(*tables(spark, medium_dir, "bench_questions", "query_runs", "result_rows"))
     run = benchmark.train_failure_guard(benchmark_reports.with_outcomes(grounded, outcomes), tmp_path)
     rows = run.rows.collect()
@@ -55,7 +57,9 @@ def test_note_classifier_covers_every_readable_note(spark, odd_dir):
         return None if tidy in ("", "unknown") else tidy
 
     rows = classify_failure_notes(spark, odd_dir).collect()
-    expected = {note.failure_id: known(note.category) for note in load(odd_dir, "failure_notes") if not text.blank(note.message)}
+    expected = {
+        note.failure_id: known(note.category) for note in load(odd_dir, "failure_notes") if not text.blank(note.message)
+    }
     assert_same_rows([row[:2] for row in rows], expected.items())
     assert {row.suggested_category for row in rows} <= set(expected.values()) - {None}
 

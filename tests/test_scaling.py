@@ -24,11 +24,13 @@ from tests.test_queries import BRUTE_FORCE, QUERIES, SQL
 def as_if_large(monkeypatch):
     for module, name, value in (
         (partitioning, "SCAN_TASK_BYTES", 0),
+        (partitioning, "TINY_TASK_BYTES", 0),
         (partitioning, "SKEW_FREE_BYTES", 0),
         (partitioning, "ROWS_PER_SALT", 10),
         (ordering, "MAX_TOP_ROWS", 3),
         (ordering, "MAX_TOP_ROWS_PER_GROUP", 3),
         (encoding, "BROADCAST_TOKENS", 50),
+        (results, "MAX_ROWS_PER_TASK", 30),
         (results, "MAX_BROADCAST_RUNS", 0),
     ):
         monkeypatch.setattr(module, name, value)
@@ -40,7 +42,7 @@ def as_if_large(monkeypatch):
     prepare_sample_splits validate_dataset_files split_overlap build_training_examples match_rate_by_overlap
     match_rate_by_schema_distance top_hallucinated_names summarize_failures benchmark_prompts execution_match
     balanced_benchmark_sample schema_guard_audit rewrite_equivalence_check stream_score_upsert orders_of_segment
-    balance_rank_in_nation running_order_total customers_above_nation_mean
+    balance_rank_in_nation running_order_total customers_above_nation_mean compare_result_order
     """.split(),
 )
 def test_large_data_paths_give_the_same_rows(spark, odd_dir, as_if_large, name):
@@ -86,7 +88,9 @@ def test_positions_follow_the_order_across_partitions(spark):
 def test_totals_through_ties_equal_a_window_on_odd_numbers(spark):
     chance = random.Random(5)
     numbers = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, *(chance.random() for _ in range(300))]
-    values = [(at, chance.choice([1, 1, 2, None]), chance.choice(numbers[: chance.choice([6, 306])])) for at in range(900)]
+    values = [
+        (at, chance.choice([1, 1, 2, None]), chance.choice(numbers[: chance.choice([6, 306])])) for at in range(900)
+    ]
     rows = small_table(spark, values, "id int, kind int, amount double")
     ranked = ordering.with_total_through_ties(rows, F.count("*"), "amount", F.desc, ["kind"])
     expected = rows.select("id", F.count("*").over(Window.partitionBy("kind").orderBy(F.desc("amount"))))

@@ -20,7 +20,9 @@ def test_correction_prompts_explain_each_rejected_first_attempt(spark, data_dir)
         offenders = [name for kind, name in violations if (kind == "table") == (reason == "unknown_table")]
         assert (row.reason, row.previous_sql) == (reason, sql)
         assert row.message in [REJECTION_MESSAGES[reason].format(name) for name in offenders or [""]]
-        assert row.correction_prompt.startswith(f"{request.prompt.strip()}\nThe previous SQL failed validation: {row.message} ")
+        assert row.correction_prompt.startswith(
+            f"{request.prompt.strip()}\nThe previous SQL failed validation: {row.message} "
+        )
         assert row.correction_prompt.endswith(f" Previous SQL: {sql}\nReturn only the corrected SQL.")
 
 
@@ -33,7 +35,9 @@ def test_a_live_generator_gets_one_repair_and_its_crashes_stay_hidden(spark, tmp
         return "```sql\nSELECT id FROM ships\n```" if request == "good" or mended else "SELECT keel FROM ships"
 
     prompts = [" good ", "mend", "stubborn", "crash", "late crash", " "]
-    requests = [(at, None, prompt, "ships(id)", None) for at, prompt in enumerate(prompts)] + [(9, None, "crash", None, "SELECT 1")]
+    requests = [
+        (at, None, prompt, "ships(id)", None) for at, prompt in enumerate(prompts)
+    ] + [(9, None, "crash", None, "SELECT 1")]
     run = serve_with_generator(table(spark, "sql_requests", requests * 2), lambda: generate, tmp_path)
     expected = [
         (0, 200, None, "SELECT id FROM ships", 1),

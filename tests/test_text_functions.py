@@ -1,4 +1,4 @@
-"""Text primitives, candidate extraction, SQL form and the gates. All SQL here is made up, much of it broken on purpose."""
+"""Text primitives, candidate extraction, SQL form and the gates. All SQL here is made up, and often broken."""
 
 from __future__ import annotations
 
@@ -41,7 +41,9 @@ def assert_agrees(spark, function, expected, texts):
 
 
 def test_casefold_equals_python_on_every_assigned_character(spark):
-    assigned = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")]
+    assigned = [
+        chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")
+    ]
     texts = ["".join(assigned[start : start + 20]) for start in range(0, len(assigned), 20)]
     assert_agrees(spark, text.casefold, str.casefold, [*texts, "ΟΔΟΣ ΟΔΟΣ", "~1~0~ı", "ASCII ~1"])
 
@@ -115,7 +117,9 @@ def test_the_two_gates_differ_where_they_should(spark):
         "\xa0": ("empty", "not_query"),
         None: ("empty", "not_query"),
     }
-    assert apply(spark, lambda name: F.struct(keyword_gate(name), strict_gate(name)), list(cases)) == list(cases.values())
+    assert apply(
+        spark, lambda name: F.struct(keyword_gate(name), strict_gate(name)), list(cases)
+    ) == list(cases.values())
 
 
 def test_long_and_deep_texts_are_judged_whole(spark):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from tokenizers import ByteLevelBPETokenizer, Tokenizer
+from tokenizers.processors import TemplateProcessing
 
 from sqlassay.config import TrainingConfig, read_training_config
 from sqlassay.errors import DataError
@@ -17,12 +19,27 @@ from tests.test_corpus_jobs import line, source
 
 
 def records(spark, *rows):
-    return table(spark, "instruction_records", [(at, None, *row[:1], "Do.", row[1], "t(a)", "SELECT a") for at, row in enumerate(rows)])
+    full = [(at, None, split, "Do.", request, "t(a)", "SELECT a") for at, (split, request) in enumerate(rows)]
+    return table(spark, "instruction_records", full)
+
+
+def subword_tokenizer(data_dir):
+    tokenizer = ByteLevelBPETokenizer()
+    answers = [record.output_text for record in slow.valid_records(data_dir)]
+    tokenizer.train_from_iterator(answers, vocab_size=600, special_tokens=["<s>", "</s>"], show_progress=False)
+    tokenizer.post_processor = TemplateProcessing("<s> $A", special_tokens=[("<s>", 0)])
+    return Tokenizer.from_str(tokenizer.to_str())
 
 
 @pytest.mark.parametrize(
     "setting",
-    [{"batch_size": 0}, {"gradient_accumulation_steps": 0}, {"epochs": 0}, {"warmup_ratio": 1.1}, {"max_seq_length": 2}],
+    [
+        {"batch_size": 0},
+        {"gradient_accumulation_steps": 0},
+        {"epochs": 0},
+        {"warmup_ratio": 1.1},
+        {"max_seq_length": 2},
+    ],
 )
 def test_bad_settings_are_refused(setting):
     with pytest.raises(ValueError):
@@ -30,8 +47,8 @@ def test_bad_settings_are_refused(setting):
 
 
 def test_dry_run_follows_the_configuration_file(spark, tmp_path):
-    settings = "train_file: data/a.jsonl\nbatch_size: 1\ngradient_accumulation_steps: 2\nepochs: 20\nwarmup_ratio: 0.07\n"
-    (tmp_path / "run.yaml").write_text(settings + "precision: bf16\n")
+    settings = "train_file: data/a.jsonl\nbatch_size: 1\ngradient_accumulation_steps: 2\nepochs: 20\n"
+    (tmp_path / "run.yaml").write_text(settings + "warmup_ratio: 0.07\nprecision: bf16\n")
     lines = [("d", "a.jsonl", at, line(input=at)) for at in range(9)] + [("d", "val.jsonl", 1, line())]
     plan = training.plan_training(table(spark, "record_lines", lines), read_training_config(tmp_path / "run.yaml"))
     assert plan.collect() == [("d", "ok", "ok", True, 9, 1, 100, 7)]
@@ -44,9 +61,27 @@ def test_other_lengths_and_batch_sizes(spark, small_dir, max_length, batch_size)
     assert_same_rows(encoding.pad_batches(encoded, batch_size), expected)
 
 
+def test_batches_in_a_pretrained_tokenizers_ids(spark, odd_dir, tmp_path):
+    tokenizer, config = subword_tokenizer(odd_dir), TrainingConfig(max_seq_length=220, batch_size=3)
+    run = training.batch_for_model(
+        read_table(spark, odd_dir, "instruction_records"), tokenizer, "</s>", tmp_path, config
+    )
+    rows = {row.example_id: row for row in run.rows.collect()}
+    expected = slow.valid_records(odd_dir, "train", "validation")
+    assert len(rows) == len(expected)
+    for record in expected:
+        row = rows[record.example_id]
+        prompt = tokenizer.encode(slow.prompt(*slow.fields(record)[:3])).ids[:218]
+        answer = [*tokenizer.encode(record.output_text).ids[1 : 220 - len(prompt)], 1]
+        assert row.input_ids == prompt + answer + [1] * row.pad_count
+        assert row.labels == [-100] * len(prompt) + answer + [-100] * row.pad_count
+
+
 def test_written_examples_decode_with_the_written_vocabulary(spark, tmp_path):
     long_token = "é" * 200
-    run = training.encode_records(records(spark, ("train", f"a\xa0{long_token}"), ("train", " "), ("test", "b")), tmp_path)
+    run = training.encode_records(
+        records(spark, ("train", f"a\xa0{long_token}"), ("train", " "), ("test", "b")), tmp_path
+    )
     tokens = {row.token_id: row.token for row in run.table("vocabulary").collect()}
     (example,) = run.table("examples").collect()
     expected = (slow.prompt("Do.", f"a {long_token}", "t(a)") + "SELECT a").split()
@@ -85,7 +120,9 @@ def test_a_rerun_of_the_training_set_gives_the_same_batches(spark, tmp_path):
 
 def test_splits_that_read_back_wrong_are_not_published(spark, tmp_path, monkeypatch):
     write_splits = json_files.write_splits
-    monkeypatch.setattr(json_files, "write_splits", lambda rows, *place: write_splits(rows.where("position > 1"), *place))
+    monkeypatch.setattr(
+        json_files, "write_splits", lambda rows, *place: write_splits(rows.where("position > 1"), *place)
+    )
     with pytest.raises(DataError, match="train split should hold 8"):
         training.build_training_set(source(spark, 10), tmp_path)
     assert current_run(spark, tmp_path) is None

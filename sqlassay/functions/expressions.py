@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ def holds(array: Column, value: Column | str) -> Column:
     return F.exists(array, lambda element: element == value)
 
 
+def look_up(table: Mapping[str, str], key: ColumnOrName) -> Column:
+    """The entry of a small constant table, or null if it has none."""
+    return F.create_map(*(F.lit(text) for entry in table.items() for text in entry))[as_column(key)]
+
+
 def value_where(value: ColumnOrName, **label: str) -> Column:
     """Aggregate: ``value`` in the group's one row with the given label, as in ``value_where("rows", side="gold")``."""
     ((column, wanted),) = label.items()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, as_column
-from sqlassay.functions.text import double_quotes, strip
+from sqlassay.functions.expressions import ColumnOrName, as_column, look_up
+from sqlassay.functions.text import double_quotes, or_empty, strip
 
 # Fixed wording that trained adapters and clients depend on; {} marks where a field goes.
 PROMPT_LAYOUT = "### Instruction:\n{}\n\n### Request:\n{}\n\n### Schema:\n{}\n\n### SQL:\n"
@@ -61,8 +61,7 @@ def template_sql(request: ColumnOrName) -> Column:
 
 def rejection_message(rejection: Column) -> Column:
     """A ``grounding.rejection`` as the sentence that tells the model what to mend."""
-    messages = F.create_map(*(F.lit(text) for entry in REJECTION_MESSAGES.items() for text in entry))
-    return F.replace(messages[rejection["reason"]], F.lit("{}"), F.coalesce(rejection["name"], F.lit("")))
+    return F.replace(look_up(REJECTION_MESSAGES, rejection["reason"]), F.lit("{}"), or_empty(rejection["name"]))
 
 
 def correction_prompt(request: ColumnOrName, message: ColumnOrName, previous_sql: ColumnOrName) -> Column:

@@ -40,7 +40,8 @@ def finetune(records: DataFrame, output_dir: str, config: AdapterConfig = Adapte
     if size == 0:
         raise DataError("The train split has no valid records.")
     vocabulary = copy_tokens.most_used_tokens(train, config.vocabulary_size)
-    train = train.coalesce(math.ceil(size / MIN_EXAMPLES_PER_COPY))
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    train = train.coalesce(min(cores, math.ceil(size / MIN_EXAMPLES_PER_COPY)))
 
     random = np.random.default_rng(config.seed)
     base = network.new_base(len(vocabulary), random)

@@ -49,7 +49,7 @@ class TrainedGuard(NamedTuple):
 
 
 def with_signals(grounded: DataFrame) -> DataFrame:
-    """Add ``signals``, one bit for each of ``SIGNALS``, to the rows of ``benchmark_reports.score_and_ground``."""
+    """Add ``signals``, one bit for each of ``SIGNALS``, to the rows of ``benchmark_reports.with_grounding``."""
     texts = grounded.withColumns(
         {"_asked": F.lower(F.concat_ws(" ", "question", "evidence")), "_sql": F.lower("candidate")}
     )
@@ -94,7 +94,7 @@ def train(labelled: DataFrame, seed: int = 42) -> TrainedGuard:
 
 
 def with_failure_score(grounded: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Score new rows of ``benchmark_reports.score_and_ground`` with saved weights."""
+    """Score new rows of ``benchmark_reports.with_grounding`` with saved weights."""
     score = _score(F.lit([weights[name] for name in SIGNALS]))
     return with_signals(grounded).withColumn("failure_score", score).drop("signals")
 

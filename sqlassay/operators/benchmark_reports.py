@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import share, value_where
+from sqlassay.functions.expressions import look_up, share, value_where
 from sqlassay.functions.grounding import PASSING_VERDICTS, ground_in_catalog, optional_catalog
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
@@ -15,6 +15,8 @@ from sqlassay.operators.scoring import VARIANTS, per_variant, score_answers
 
 PREDICTION = ["question_id", "variant_name"]
 
+_HALLUCINATIONS = {"unknown_table": "hallucinated_table", "unknown_column": "hallucinated_column"}
+
 
 def score_questions(questions: DataFrame, predictions: DataFrame) -> DataFrame:
     """The text metrics of each variant's answer to each question."""
@@ -22,12 +24,12 @@ def score_questions(questions: DataFrame, predictions: DataFrame) -> DataFrame:
     return score_answers(gold, predictions, "question_id")
 
 
-def score_and_ground(questions: DataFrame, predictions: DataFrame, db_columns: DataFrame) -> DataFrame:
-    """``score_questions`` with each candidate's grounding ``verdict``. A database's schema is parsed only once."""
+def with_grounding(scores: DataFrame, questions: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """Add each candidate's grounding ``verdict`` to scores of ``questions``. Each database's schema is parsed once."""
     schemas = spread_if_tiny(render_schemas(db_columns), "db_id")
     catalogs = schemas.select("db_id", optional_catalog("schema_text").alias("catalog"))
-    scores = score_questions(join_lookup(questions, catalogs, ["db_id"]), predictions)
-    return scores.withColumn("verdict", ground_in_catalog("candidate", "catalog")["verdict"]).drop("catalog")
+    located = spread_if_tiny(join_lookup(scores, catalogs, ["db_id"], probe=questions), *PREDICTION)
+    return located.withColumn("verdict", ground_in_catalog("candidate", "catalog")["verdict"]).drop("catalog")
 
 
 def with_outcomes(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -52,18 +54,17 @@ def guard_audit(judged: DataFrame) -> DataFrame:
 
 def with_failure_category(judged: DataFrame) -> DataFrame:
     """Add ``category``: the earliest stage, from writing an answer to comparing its result, at which it went wrong."""
-    outcome, verdict, form = F.col("outcome"), F.col("verdict"), F.col("form")
+    outcome, form = F.col("outcome"), F.col("form")
     settled = outcome.isin("correct", "gold_failed")
-    category = (
+    before_grounding = (
         F.when(settled, outcome)
         .when(F.col("candidate") == "", "no_answer")
         .when(~form["well_formed"], "invalid_sql")
         .when(~form["single_query"] | keyword_gate("candidate").isNotNull(), "unsafe_sql")
-        .when(verdict == "unknown_table", "hallucinated_table")
-        .when(verdict == "unknown_column", "hallucinated_column")
-        .when(outcome.isin("run_failed", "too_many_rows"), "run_failed")
-        .otherwise("semantic_mismatch")
     )
+    after_grounding = F.when(outcome.isin("run_failed", "too_many_rows"), "run_failed").otherwise("semantic_mismatch")
+    # Used in this one place, the costly verdict is computed only for the rows that get this far.
+    category = F.coalesce(before_grounding, look_up(_HALLUCINATIONS, "verdict"), after_grounding)
     with_form = judged.withColumn("form", F.when(~settled, sql_form("candidate")))
     return with_form.withColumn("category", category).drop("form")
 

@@ -20,15 +20,18 @@ from sqlassay.functions.text import SPACE
 from sqlassay.operators.task_code import ship_with_tasks
 
 _FAULT = pa.struct([("error", pa.string()), ("position", pa.int32())])
+# How SQLite words a failure to parse; the two groups hold the offending token.
 _SYNTAX_ERROR = re.compile(
-    r'(?s)near "(.*)": syntax error|unrecognized token: "(.*)"|incomplete input|.* should come after '
+    r'(?s)near "(.*)": syntax error|unrecognized token: "(.*)"'
+    r"|incomplete input|parser stack overflow|.* should come after "
 )
 
 
 def with_grammar_check(texts: DataFrame, sql: str) -> DataFrame:
     """Add ``statements``, ``valid``, ``error`` and its ``error_position``, ``error_line`` and ``error_column`` from 1.
 
-    Valid is exactly one statement of any kind that parses; the names in it needn't exist.
+    Valid is exactly one statement of any kind that parses; the names in it needn't exist. SQLite gives up on an
+    ``ALTER TABLE ... ADD`` at the unknown table, so a fault after that point goes unseen.
     """
     ship_with_tasks()
     plain = F.regexp_replace(sql, rf"(?![\n -~]){SPACE}", " ")

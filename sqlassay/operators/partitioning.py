@@ -14,7 +14,7 @@ from sqlassay.sources.small_tables import small_table
 SCAN_TASK_BYTES = 128 << 20
 TINY_TASK_BYTES = 2 << 20
 SKEW_FREE_BYTES = 16 << 20
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 25_000
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
 
@@ -67,7 +67,8 @@ def join_lookup(
         counted = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(salts, "_key_hash", "left").fillna({"_salts": 1})
         return counted.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
-    one_salt = F.when(F.col("_salts") > 1, F.pmod(F.hash(*facts.columns), F.col("_salts"))).otherwise(0)
+    # The partition number parts even identical rows and, unlike a random number, is the same when a task is retried.
+    one_salt = F.spark_partition_id() % F.col("_salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     return salted(facts, one_salt).join(salted(lookup, every_salt), [*keys, "_salt"], how).drop("_salt")
 

@@ -18,6 +18,8 @@ DEFAULT_SEED = 42
 DEFAULT_RATIOS = (0.7, 0.15, 0.15)
 MIN_EXAMPLES = 4
 
+_HEAD_GROWTH = 3
+
 
 class Splits(NamedTuple):
     """Records with ``position`` and ``split_name``, partitioned in that order, and the size of each split."""
@@ -37,12 +39,10 @@ def unique_examples(source: DataFrame, seed: int) -> DataFrame:
 def shuffled_splits(source: DataFrame, seed: int = DEFAULT_SEED, cap: int | None = None) -> Splits:
     """Filter, deduplicate and shuffle a raw source, keep the first ``cap`` and cut 80/10/10 with no split empty."""
     require(cap is None or cap >= MIN_EXAMPLES, f"The cap must be at least {MIN_EXAMPLES}.")
-    examples = unique_examples(source, seed)
     if cap is None:
-        numbered, count = with_position(examples, "shuffle_key", "source_id")
+        numbered, count = with_position(unique_examples(source, seed), "shuffle_key", "source_id")
     else:
-        numbered = pinned(top_rows(examples, cap, "shuffle_key", "source_id"))
-        count = numbered.count()
+        numbered, count = _first_examples(source, seed, cap)
     if count < MIN_EXAMPLES:
         raise DataError(f"The source has {count} valid, unique examples; at least {MIN_EXAMPLES} are needed.")
     return _cut(numbered.drop("shuffle_key"), count, min(count - 2, count * 8 // 10), max(1, count // 10))
@@ -70,6 +70,22 @@ def balanced_sample(
     return sample.drop("shuffle_key").withColumn("round_no", F.col("round_no").cast("long"))
 
 
+def _first_examples(source: DataFrame, seed: int, cap: int) -> tuple[DataFrame, int]:
+    """The first ``cap`` unique examples in shuffled order, and their count.
+
+    Whether a row survives depends only on rows before it. So just the head of the order is screened and shuffled,
+    and it is widened, up to the whole source, until it holds enough. The keys are uniform, which sizes the head.
+    """
+    key, share = shuffle_key("source_id", seed), _HEAD_GROWTH * cap / max(source.count(), 1)
+    while True:
+        head = source if share >= 1 else source.where(key < f"{int(share * 16**32):032x}")
+        numbered = pinned(top_rows(unique_examples(head, seed), cap, "shuffle_key", "source_id"))
+        count = numbered.count()
+        if count == cap or share >= 1:
+            return numbered, count
+        share *= _HEAD_GROWTH * cap / max(count, 1)
+
+
 def _cut(numbered: DataFrame, count: int, train: int, validation: int) -> Splits:
     position = F.col("position")
     split = F.when(position <= train, "train").when(position <= train + validation, "validation").otherwise("test")

@@ -177,5 +177,6 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = reports.score_and_ground(*_tables(spark, data_dir, "bench_questions", "bench_predictions", "db_columns"))
-    return reports.with_outcomes(scores, _outcomes(spark, data_dir))
+    questions, predictions, db_columns = _tables(spark, data_dir, "bench_questions", "bench_predictions", "db_columns")
+    judged = reports.with_outcomes(reports.score_questions(questions, predictions), _outcomes(spark, data_dir))
+    return reports.with_grounding(judged, questions, db_columns)

@@ -7,9 +7,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sqlassay.functions.expressions import look_up
 from sqlassay.sources import files
 from sqlassay.sources.small_tables import small_table
-from sqlassay.sources.workspace import pinned
+from sqlassay.sources.workspace import pinned, stored
 
 # The keys of a record in a file, and the columns that hold them in a table.
 RECORD_COLUMNS = {"instruction": "instruction", "input": "input_text", "schema": "schema_text", "output": "output_text"}
@@ -19,31 +20,32 @@ SPLIT_FOLDERS = {"train": "train", "validation": "val", "test": "test"}
 def read_lines(spark: SparkSession, path: str, pattern: str = "*.{jsonl,json}") -> DataFrame:
     """The lines of a JSON Lines file, or of all such files under a folder, in the form of ``record_lines``.
 
-    ``dataset`` is the file's folder, and ``line_no`` counts from 1, blank lines included. Large files are
-    read in parallel splits, whose line counts give each other's offsets. A file without any bytes shows as
-    one null line, so that it can be reported as empty.
+    A folder of part files counts as one file, and the splits of ``write_splits`` as ``train.jsonl`` and so on.
+    ``dataset`` is the file's folder, and ``line_no`` counts from 1, blank lines included. Files are read in parallel
+    chunks, whose line counts give each other's offsets. A file without any bytes shows as one null line, so that it
+    can be reported as empty.
     """
     text = spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = pinned(
         text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
         )
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("lines")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-        .select("file", "split", (lines_before + 1 - F.col("first_serial")).alias("shift"))
+    in_file = Window.partitionBy("dataset", "file_name").orderBy(F.length("uri"), "uri", "offset")
+    chunks = stored(
+        lines.groupBy("uri", "offset")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select("*", *_file_columns(_decoded("uri")))
+        .withColumn("shift", F.sum("lines").over(in_file) - F.col("last_serial"))
     )
-    listed = small_table(spark, [(unquote(uri),) for uri in text.inputFiles()], "file string")
-    with_lines = splits.select(*_file_columns(_decoded("file")))
-    without_bytes = listed.select(*_file_columns(F.col("file"))).subtract(with_lines)
-    numbered = lines.join(pinned(splits), ["file", "split"]).select(
-        *_file_columns(_decoded("file")), (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    numbered = lines.join(chunks, ["uri", "offset"]).select(
+        "dataset", "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )
+    listed = small_table(spark, [(unquote(uri),) for uri in text.inputFiles()], "path string")
+    without_bytes = listed.select(*_file_columns(F.col("path"))).subtract(chunks.select("dataset", "file_name"))
     return numbered.unionByName(without_bytes, allowMissingColumns=True)
 
 
@@ -58,8 +60,7 @@ def write_splits(records: DataFrame, folder: str, order: str, splits: tuple[str,
     Each part file is sorted by ``order``. For range-partitioned records the part files, taken by name, give the
     whole order.
     """
-    folder_names = F.create_map(*(F.lit(name) for entry in SPLIT_FOLDERS.items() for name in entry))
-    ordered = records.withColumn("split", folder_names[F.col("split_name")]).sortWithinPartitions("split", order)
+    ordered = records.withColumn("split", look_up(SPLIT_FOLDERS, "split_name")).sortWithinPartitions("split", order)
     ordered.select("split", *_record_keys()).write.partitionBy("split").json(folder, ignoreNullFields=False)
     for name in splits:
         files.make_folder(records.sparkSession, split_folder(folder, name))
@@ -86,5 +87,6 @@ def _decoded(uri: str) -> Column:
 
 
 def _file_columns(location: Column) -> list[Column]:
-    folder = F.regexp_replace(location, "^file:/*(?=/)|/[^/]*$", "")
-    return [folder.alias("dataset"), F.substring_index(location, "/", -1).alias("file_name")]
+    file = F.regexp_replace(F.regexp_replace(location, r"/part-\d[^/]*$", ""), r"/split=(\w+)$", "/$1.jsonl")
+    folder = F.regexp_replace(file, "^file:/*(?=/)|/[^/]*$", "")
+    return [folder.alias("dataset"), F.substring_index(file, "/", -1).alias("file_name")]

@@ -34,7 +34,10 @@ def score(predictions: DataFrame, records: DataFrame, output_dir: str, interval:
         newest = batch.groupBy(*_PAIR).agg(
             F.max("prediction_id").alias("prediction_id"), F.max_by("actual", "prediction_id").alias("actual")
         )
-        pairs = spread_if_tiny(join_lookup(newest, gold, ["example_id"], "inner"), *_PAIR)
+        # The batch's id range lets the scan skip most of a record table that is stored in id order.
+        lowest, highest = batch.agg(F.min("example_id"), F.max("example_id")).first()
+        in_range = gold.where(F.col("example_id").between(lowest, highest))
+        pairs = spread_if_tiny(join_lookup(newest, in_range, ["example_id"], "inner", probe=batch), *_PAIR)
         table.upsert(with_text_metrics(pairs).select(*table.schema.names), batch_id)
 
     return StreamJob([start(predictions.writeStream.foreachBatch(upsert), output_dir, "scores", interval)], table.read)

@@ -11,8 +11,6 @@ import duckdb
 
 from tests.brute_force import text
 
-UNDECIDED = "undecided"
-
 _QUOTED_MARK = "☃"
 _PARSER = duckdb.connect()
 
@@ -46,14 +44,11 @@ def names(sql: str) -> Names | None:
     return Names(tables, columns, derived)
 
 
-def violations(sql: str | None, schema: str | None) -> set[tuple[str, str]] | None:
-    """None where only a grammatical query would settle it."""
+def violations(sql: str | None, schema: str | None) -> set[tuple[str, str]]:
     catalog = text.catalog(schema)
     if catalog is None or not text.form(sql).single_query:
         return set()
     used = names(sql)
-    if used is None:
-        return None
     found = {("table", name) for name, _, is_cte in used.tables if not is_cte and name not in catalog}
     for qualifier, column, quoted, is_alias in used.columns:
         meant = [(name, is_cte) for name, alias, is_cte in used.tables if qualifier in (name, alias)]
@@ -76,10 +71,7 @@ def verdict(sql: str | None, schema: str | None) -> str:
         return "bad_schema"
     if not text.form(sql).single_query:
         return "not_query"
-    found = violations(sql, schema)
-    if found is None:
-        return UNDECIDED
-    kinds = {kind for kind, _ in found}
+    kinds = {kind for kind, _ in violations(sql, schema)}
     return "unknown_table" if "table" in kinds else "unknown_column" if kinds else "ok"
 
 

@@ -55,6 +55,13 @@ def test_a_cap_takes_a_prefix_and_a_seed_changes_the_order(spark):
     assert order(cap=10) == order()[:10] != order(seed=7, cap=10)
 
 
+@pytest.mark.parametrize("cap", [5, 50])
+def test_a_cap_finds_rare_examples_among_many_copies(spark, cap):
+    copies = table(spark, "source_rows", [(at, "Same?", "t(a)", "SELECT a FROM t") for at in range(100, 3000)])
+    capped, whole = (shuffled_splits(source(spark, 30).union(copies), cap=size).records for size in (cap, None))
+    assert capped.select("source_id", "position").collect() == whole.select("source_id", "position").collect()[:cap]
+
+
 def test_too_few_examples_fail_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="cap"):
         corpus.prepare_splits(source(spark, 10), tmp_path, cap=3)
@@ -153,10 +160,11 @@ def test_strict_loading_names_the_first_fault(spark, tmp_path, texts, complaint)
         corpus.load_records(spark, tmp_path / "train.jsonl")
 
 
-def test_written_splits_load_back_unchanged(spark, tmp_path):
-    run = corpus.prepare_splits(source(spark, 20), tmp_path)
+def test_a_written_split_loads_back_as_one_file_in_order(spark, tmp_path):
+    run = corpus.prepare_splits(source(spark, 200), tmp_path)
     loaded = corpus.load_records(spark, json_files.split_folder(run.path(corpus.SPLITS_FOLDER), "train"))
-    assert_same_rows(loaded.select(*FIELDS), run.rows.where("split_name = 'train'").select(*FIELDS).collect())
+    written = run.rows.where("split_name = 'train'").select("position", *FIELDS).collect()
+    assert_same_rows(loaded.drop("dataset"), [("train.jsonl", *row) for row in written])
 
 
 def test_ingest_writes_records_and_quarantine(spark, tmp_path):

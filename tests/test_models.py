@@ -30,8 +30,9 @@ def test_failure_guard_scores_every_judged_prediction(spark, odd_dir):
 
 
 def test_failure_guard_ranks_failures_first_without_leakage(spark, medium_dir, tmp_path):
-    grounded = benchmark_reports.score_and_ground(
-        *tables(spark, medium_dir, "bench_questions", "bench_predictions", "db_columns")
+    questions, answers, db_columns = tables(spark, medium_dir, "bench_questions", "bench_predictions", "db_columns")
+    grounded = benchmark_reports.with_grounding(
+        benchmark_reports.score_questions(questions, answers), questions, db_columns
     )
     outcomes = results.execution_outcomes(*tables(spark, medium_dir, "bench_questions", "query_runs", "result_rows"))
     run = benchmark.train_failure_guard(benchmark_reports.with_outcomes(grounded, outcomes), tmp_path)

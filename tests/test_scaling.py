@@ -58,8 +58,8 @@ def test_salted_join_equals_the_plain_join(spark, as_if_large, how):
     assert_same_rows(partitioning.join_lookup(facts, lookup, ["key"], how), facts.join(lookup, "key", how).collect())
 
 
-def test_salted_join_spreads_a_hot_key(spark, as_if_large):
-    facts = spark.range(20_000).withColumn("key", (F.col("id") % 2) * F.col("id"))
+def test_salted_join_spreads_a_hot_key_of_identical_rows(spark, as_if_large):
+    facts = spark.range(20_000, numPartitions=32).select(((F.col("id") % 2) * F.col("id")).alias("key"))
     lookup = spark.range(20_000).select(F.col("id").alias("key")).hint("merge")
     joined = partitioning.join_lookup(facts.hint("merge"), lookup, ["key"]).withColumn("task", F.spark_partition_id())
     per_task = Counter(row.task for row in joined.collect() if row.key == 0)

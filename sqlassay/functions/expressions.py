@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def let_all(values: Sequence[Column], body: Callable[..., Column]) -> Column:
+    """``let`` for several values at once. Spark's analyzer needs extra passes for every level of nested lambdas."""
+    fields = {f"value{index}": value for index, value in enumerate(values)}
+    together = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return let(together, lambda bound: body(*(bound[name] for name in fields)))
+
+
 def built_once(builder: Callable[..., Column]) -> Callable[..., Column]:
     """Remember the expression built for the same column names; a large one takes hundreds of JVM calls to build."""
     remembered = functools.lru_cache(maxsize=32)(builder)

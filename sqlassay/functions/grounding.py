@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, as_column, built_once, holds, let
+from sqlassay.functions.expressions import ColumnOrName, as_column, built_once, holds, let, let_all
 from sqlassay.functions.query_names import query_names
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.schema_text import schema_catalog
-from sqlassay.functions.sql_text import sql_form
 from sqlassay.functions.text import is_blank
 
 PASSING_VERDICTS = ("skipped", "ok")
@@ -23,35 +22,19 @@ def optional_catalog(schema: ColumnOrName) -> Column:
 
 @built_once
 def ground(sql: ColumnOrName, schema: ColumnOrName) -> Column:
-    """``ground_in_catalog`` for rows that carry their schema as text."""
-    return let(optional_catalog(schema), lambda catalog: ground_in_catalog(sql, catalog))
+    """``struct(verdict, violations)`` for a query and its schema text.
+
+    The verdict is the first that applies of ``skipped`` (no schema), ``bad_schema``, ``not_query``,
+    ``unknown_table``, ``unknown_column`` and ``ok``. The violations are distinct ``struct(kind, name)``, tables
+    first; the other kinds are ``qualifier``, ``qualified_column`` and ``bare_column``.
+    """
+    return let_all([optional_catalog(schema), F.when(~is_blank(schema), query_names(sql))], _grounding)
 
 
 @built_once
 def ground_in_catalog(sql: ColumnOrName, catalog: ColumnOrName) -> Column:
-    """``struct(verdict, violations)`` for a query and an ``optional_catalog``.
-
-    The verdict is the first that applies of ``skipped``, ``bad_schema``, ``not_query``, ``unknown_table``,
-    ``unknown_column`` and ``ok``. The violations are distinct ``struct(kind, name)``, tables first; the other
-    kinds are ``qualifier``, ``qualified_column`` and ``bare_column``.
-    """
-    catalog = as_column(catalog)
-
-    def judge(found: Column) -> Column:
-        verdict = (
-            F.when(F.size(found) == 0, "ok")
-            .when(holds(found["kind"], "table"), "unknown_table")
-            .otherwise("unknown_column")
-        )
-        return _grounding(verdict, found)
-
-    violations = let(query_names(sql), lambda names: _violations(names, catalog["tables"]))
-    return (
-        F.when(catalog.isNull(), _grounding(F.lit("skipped"), F.array()))
-        .when(catalog["problem"].isNotNull(), _grounding(F.lit("bad_schema"), F.array()))
-        .when(~sql_form(sql)["single_query"], _grounding(F.lit("not_query"), F.array()))
-        .otherwise(let(violations, judge))
-    )
+    """``ground`` for an ``optional_catalog`` that was parsed beforehand, once for many queries."""
+    return let(query_names(sql), lambda names: _grounding(as_column(catalog), names))
 
 
 @built_once
@@ -71,8 +54,20 @@ def rejection(sql: ColumnOrName, schema: ColumnOrName) -> Column:
     return F.coalesce(let(keyword_gate(sql), unsafe), let(ground(sql, schema), ungrounded))
 
 
-def _grounding(verdict: Column, violations: Column) -> Column:
-    return F.struct(verdict.alias("verdict"), violations.alias("violations"))
+def _grounding(catalog: Column, names: Column) -> Column:
+    def judge(found: Column) -> Column:
+        verdict = (
+            F.when(catalog.isNull(), "skipped")
+            .when(catalog["problem"].isNotNull(), "bad_schema")
+            .when(names.isNull(), "not_query")
+            .when(F.size(found) == 0, "ok")
+            .when(found[0]["kind"] == "table", "unknown_table")
+            .otherwise("unknown_column")
+        )
+        return F.struct(verdict.alias("verdict"), found.alias("violations"))
+
+    checkable = catalog["tables"].isNotNull() & names.isNotNull()
+    return let(F.when(checkable, _violations(names, catalog["tables"])).otherwise(F.array()), judge)
 
 
 def _violations(names: Column, tables: Column) -> Column:

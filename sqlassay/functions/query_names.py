@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, built_once, holds, let
-from sqlassay.functions.sql_text import NAME, NAME_CHAR, flattened_levels, folded_code, plain_name
+from sqlassay.functions.expressions import ColumnOrName, built_once, holds, let, let_all
+from sqlassay.functions.sql_text import NAME, NAME_CHAR, flattened_levels, folded_code, plain_name, sql_form
 from sqlassay.functions.text import SPACE, matches
 
 # Words that are never a bare column name, and words that stand for a constant.
@@ -67,16 +67,13 @@ _OPERAND = rf" (?:AS|END|\?|(?<!DISTINCT ON )\(|({_NAME})(?! \(| AS \())(?: {_NA
 
 @built_once
 def query_names(sql: ColumnOrName) -> Column:
-    """The distinct names in a single query, unquoted and case folded, as a struct of arrays.
+    """A query's distinct names, unquoted and case folded, as a struct of arrays; null if it isn't a single query.
 
     * ``tables``: ``struct(table_name, alias, is_cte)`` for everything that a FROM clause reads by name
     * ``columns``: ``struct(qualifier, column_name, quoted, is_output_alias)``; the qualifier is '' if bare
     * ``derived``: the WITH names and subquery aliases, whose columns no schema lists
     """
-    return let(
-        flattened_levels(_token_line(sql)),
-        lambda line: let(_from_lists(line), lambda sources: _names(line, sources)),
-    )
+    return F.when(sql_form(sql)["single_query"], let(flattened_levels(_token_line(sql)), _names))
 
 
 def _token_line(sql: ColumnOrName) -> Column:
@@ -96,62 +93,54 @@ def _token_line(sql: ColumnOrName) -> Column:
     return line
 
 
-def _from_lists(line: Column) -> Column:
-    """All FROM clauses as one comma-separated list, join conditions included."""
-    return F.concat_ws(" ,", F.lit(""), matches(line, _FROM_CLAUSE, 2))
-
-
-def _names(line: Column, from_lists: Column) -> Column:
-    def assemble(sources: Column, with_names: Column) -> Column:
-        subqueries = F.filter(sources, lambda source: (source["name"] == "") & (source["alias"] != ""))
-        return F.struct(
-            _tables(sources, with_names).alias("tables"),
-            _columns(line, from_lists).alias("columns"),
-            F.array_union(with_names, F.transform(subqueries["alias"], plain_name)).alias("derived"),
+def _names(line: Column) -> Column:
+    def assemble(from_lists: Column, with_names: Column, output_aliases: Column) -> Column:
+        found = F.arrays_zip(matches(from_lists, _SOURCE, 1), matches(from_lists, _SOURCE, 2))
+        return let(
+            found.cast("array<struct<name string, alias string>>"),
+            lambda sources: F.struct(
+                _tables(sources, with_names).alias("tables"),
+                _columns(line, from_lists, output_aliases).alias("columns"),
+                F.array_union(with_names, _subquery_aliases(sources)).alias("derived"),
+            ),
         )
 
-    found = F.arrays_zip(matches(from_lists, _SOURCE, 1), matches(from_lists, _SOURCE, 2))
-    return let(
-        found.cast("array<struct<name string, alias string>>"),
-        lambda sources: let(
-            F.transform(matches(line, _WITH_NAME, 1), plain_name), lambda with_names: assemble(sources, with_names)
-        ),
-    )
+    # All FROM clauses become one comma-separated list, join conditions included.
+    from_lists = F.concat_ws(" ,", F.lit(""), matches(line, _FROM_CLAUSE, 2))
+    with_names = matches(line, _WITH_NAME, 1)
+    output_aliases = matches(F.concat_ws("", matches(line, _SELECT_LIST)), _OUTPUT_ALIAS, 1)
+    return let_all([from_lists, F.transform(with_names, plain_name), F.transform(output_aliases, plain_name)], assemble)
 
 
 def _tables(sources: Column, with_names: Column) -> Column:
     def describe(source: Column) -> Column:
-        return let(
-            plain_name(F.substring_index(source["name"], ".", -1)),
-            lambda name: F.struct(
-                name.alias("table_name"),
-                F.when(source["alias"] == "", name).otherwise(plain_name(source["alias"])).alias("alias"),
-                holds(with_names, name).alias("is_cte"),
-            ),
-        )
+        name = _last_part(source["name"])
+        alias = F.when(source["alias"] == "", name).otherwise(plain_name(source["alias"]))
+        return F.struct(name.alias("table_name"), alias.alias("alias"), holds(with_names, name).alias("is_cte"))
 
     return F.array_distinct(F.transform(F.filter(sources, lambda source: source["name"] != ""), describe))
 
 
-def _columns(line: Column, from_lists: Column) -> Column:
-    expressions = F.concat(F.regexp_replace(line, _FROM_CLAUSE, "$1 FROM"), F.regexp_replace(from_lists, _SOURCE, " ,"))
-    operands = F.array_distinct(matches(expressions, _OPERAND, 1))
-    paths = F.filter(operands, lambda path: (path != "") & ~path.endswith("*"))
-    select_lists = F.concat_ws("", matches(line, _SELECT_LIST))
+def _subquery_aliases(sources: Column) -> Column:
+    subqueries = F.filter(sources, lambda source: (source["name"] == "") & (source["alias"] != ""))
+    return F.transform(subqueries["alias"], plain_name)
+
 
-    def describe(path: Column, output_aliases: Column) -> Column:
+def _columns(line: Column, from_lists: Column, output_aliases: Column) -> Column:
+    def describe(path: Column) -> Column:
+        name = _last_part(path)
         qualifier = F.substring_index(F.substring_index(F.concat(F.lit("."), path), ".", -2), ".", 1)
-        return let(
-            plain_name(F.substring_index(path, ".", -1)),
-            lambda name: F.struct(
-                plain_name(qualifier).alias("qualifier"),
-                name.alias("column_name"),
-                path.endswith('"').alias("quoted"),
-                holds(output_aliases, name).alias("is_output_alias"),
-            ),
+        return F.struct(
+            plain_name(qualifier).alias("qualifier"),
+            name.alias("column_name"),
+            path.endswith('"').alias("quoted"),
+            holds(output_aliases, name).alias("is_output_alias"),
         )
 
-    return let(
-        F.transform(matches(select_lists, _OUTPUT_ALIAS, 1), plain_name),
-        lambda output_aliases: F.array_distinct(F.transform(paths, lambda path: describe(path, output_aliases))),
-    )
+    expressions = F.concat(F.regexp_replace(line, _FROM_CLAUSE, "$1 FROM"), F.regexp_replace(from_lists, _SOURCE, " ,"))
+    paths = F.array_distinct(matches(expressions, _OPERAND, 1))
+    return F.array_distinct(F.transform(F.filter(paths, lambda path: (path != "") & ~path.endswith("*")), describe))
+
+
+def _last_part(path: Column) -> Column:
+    return plain_name(F.substring_index(path, ".", -1))

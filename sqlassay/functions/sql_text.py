@@ -1,6 +1,6 @@
 """Tell code from literals, quoted names and comments in SQL text, and follow its parentheses.
 
-All repetition in the patterns is possessive, so their time is linear and their stack use flat on any text.
+Repeated groups in the patterns are possessive, so their time is linear and their stack use flat on any text.
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, any_of, built_once, let
+from sqlassay.functions.expressions import ColumnOrName, any_of, built_once, let, let_all
 from sqlassay.functions.text import (
     NON_SPACE,
     SPACE_CHARS,
@@ -44,28 +44,26 @@ def sql_form(sql: ColumnOrName) -> Column:
     for FROM, and a SELECT after a leading WITH. A single query also is a SELECT or WITH that writes nothing.
     """
 
-    def judge(code: Column, statements: Column) -> Column:
-        well_formed = (
-            (statements == 1)
-            & _begins_with(code, *STATEMENT_WORDS)
+    def verdicts(statements: Column, sound: Column, only_reads: Column) -> Column:
+        well_formed = (statements == 1) & sound
+        single_query = well_formed & only_reads
+        return F.struct(
+            statements.alias("statements"), well_formed.alias("well_formed"), single_query.alias("single_query")
+        )
+
+    def judge(code: Column) -> Column:
+        pieces = F.split(F.replace(code, F.lit("/*")), ";")
+        statements = F.size(F.filter(pieces, lambda piece: piece.rlike(NON_SPACE)))
+        sound = (
+            _begins_with(code, *STATEMENT_WORDS)
             & ~any_of(map(code.endswith, _LEFT_OPEN))
             & ~has_word(code, ["form"])
             & (~_begins_with(code, "with") | has_word(code, ["select"]))
             & parentheses_nest(code)
         )
-        only_reads = _begins_with(code, *QUERY_WORDS) & ~has_word(code, WRITE_WORDS)
-        return let(
-            well_formed,
-            lambda sound: F.struct(
-                statements.alias("statements"), sound.alias("well_formed"), (sound & only_reads).alias("single_query")
-            ),
-        )
-
-    def read(code: Column) -> Column:
-        pieces = F.split(F.replace(code, F.lit("/*")), ";")
-        return let(F.size(F.filter(pieces, lambda piece: piece.rlike(NON_SPACE))), lambda count: judge(code, count))
+        return let_all([statements, sound, _begins_with(code, *QUERY_WORDS) & ~has_word(code, WRITE_WORDS)], verdicts)
 
-    return let(masked_code(sql), read)
+    return let(masked_code(sql), judge)
 
 
 @built_once

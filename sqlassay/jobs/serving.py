@@ -21,25 +21,28 @@ def serve_without_model(requests: DataFrame, output_dir: str) -> Run:
 
 def serve_from_attempts(requests: DataFrame, attempts: DataFrame, output_dir: str) -> Run:
     """Answer each request from a log of what the model wrote for it."""
-    judged = serving.judge_first_attempts(serving.gather_attempts(requests, attempts))
-    return _publish(serving.answer_from_attempts(judged).drop("first_reason"), output_dir, "attempts")
+    responses = serving.answer_from_attempts(requests, attempts)
+    return _publish(responses.drop("first_reason"), output_dir, "attempts")
 
 
 def serve_with_generator(requests: DataFrame, load_generator: GeneratorLoader, output_dir: str) -> Run:
     """Call a generator for each request that needs SQL, and once more with a repair prompt where that is rejected."""
 
-    def attempt(rows: DataFrame, needed: Column, request: Column, name: str) -> DataFrame:
-        """Only the rows that need the model go through Python."""
+    def attempt(rows: DataFrame, request: Column, name: str) -> DataFrame:
         schema = strip(or_empty("schema_text"))
         fields = {"instruction": F.lit(SERVICE_INSTRUCTION), "input_text": request, "schema_text": schema}
-        generated = with_generated_text(rows.where(needed).withColumns(fields), surviving_crashes(load_generator), name)
-        return generated.select(*rows.columns, name).unionByName(rows.where(~needed), allowMissingColumns=True)
-
-    distinct = pinned(serving.distinct_requests(requests))
-    attempted = attempt(distinct, serving.needs_model(), strip("prompt"), "first_text")
-    judged = serving.with_repair_prompt(pinned(serving.judge_first_attempts(attempted)))
-    repaired = attempt(judged, F.col("needs_repair"), F.col("correction_prompt"), "second_text")
-    return _publish(serving.answer_from_attempts(repaired).drop("first_reason"), output_dir, "generator")
+        generated = with_generated_text(rows.withColumns(fields), surviving_crashes(load_generator), name)
+        return generated.select(*rows.columns, name)
+
+    distinct, needs_model = pinned(serving.distinct_requests(requests)), serving.needs_model()
+    asked = attempt(distinct.where(needs_model), strip("prompt"), "first_text")
+    attempted = asked.unionByName(distinct.where(~needs_model), allowMissingColumns=True)
+    judged = pinned(serving.judge_first_attempts(attempted))
+    rejected = serving.with_repair_prompt(judged.where("needs_repair"))
+    retried = attempt(rejected, F.col("correction_prompt"), "second_text")
+    repaired = serving.judge_attempts(retried.select(*attempted.columns, "second_text"))
+    responses = serving.responses_to(judged.where(~F.col("needs_repair"))).union(serving.responses_to(repaired))
+    return _publish(responses.drop("first_reason"), output_dir, "generator")
 
 
 def _publish(responses: DataFrame, output_dir: str, answered_by: str) -> Run:

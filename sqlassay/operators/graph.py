@@ -6,7 +6,7 @@ jumping, which doubles its reach with each join. The search then takes one job p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName, as_column
@@ -23,15 +23,17 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     arcs = join_lookup(forward.union(forward.select("end", "node")), sources, ["node"], "left_anti")
     paths = _bridge_chains(stored(arcs))
 
+    improved = ~F.col("hops").eqNullSafe(F.col("before"))
     reached = frontier = sources.select("node", F.lit(0).cast("long").alias("hops"))
-    while not frontier.isEmpty():
+    while True:
         extended = join_lookup(paths, frontier.withColumnRenamed("node", "end"), ["end"], "inner")
         offers = extended.select("node", (F.col("hops") + F.col("length")).alias("offer"))
-        best = reached.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        merged = stored(best.agg(F.min("hops").alias("before"), F.min(F.coalesce("hops", "offer")).alias("hops")))
-        reached = merged.drop("before")
-        frontier = merged.where(~F.col("hops").eqNullSafe(F.col("before"))).drop("before")
-    return reached
+        nodes = reached.unionByName(offers, allowMissingColumns=True).groupBy("node")
+        best = nodes.agg(F.min("hops").alias("before"), F.min(F.coalesce("hops", "offer")).alias("hops"))
+        merged, improvements = _stored_and_counted(best, improved)
+        reached, frontier = merged.drop("before"), merged.where(improved).drop("before")
+        if improvements == 0:
+            return reached
 
 
 def _bridge_chains(arcs: DataFrame) -> DataFrame:
@@ -48,20 +50,29 @@ def _bridge_chains(arcs: DataFrame) -> DataFrame:
     # A ring never ends. It is all that is left once a jump completes no further path.
     open_before = None
     while True:
-        paths = stored(paths)
-        still_open = paths.where(F.isnotnull("onward")).count()
+        paths, still_open = _stored_and_counted(paths, F.isnotnull("onward"))
         if still_open in (0, open_before):
             return paths.where(F.isnull("onward")).select("arc.node", "end", "length")
         paths, open_before = _jump(paths), still_open
 
 
 def _jump(paths: DataFrame) -> DataFrame:
-    """Append to every open path the path that starts with its onward arc; no two open paths share one."""
-    sequels = paths.select(F.col("arc").alias("onward"), F.struct("end", "length", "onward").alias("sequel"))
-    extended = paths.join(sequels, "onward").select(
-        "arc", "sequel.end", (F.col("length") + F.col("sequel.length")).alias("length"), "sequel.onward"
+    """Append to every open path the path that starts with its onward arc.
+
+    No two open paths share that arc, and a finished path looks up itself, so the join has no hot key.
+    """
+    sequels = paths.select(F.col("arc").alias("next"), F.struct("end", "length", "onward").alias("sequel"))
+    so_far = F.when(F.isnotnull("onward"), F.col("length")).otherwise(0)
+    return (
+        paths.withColumn("next", F.coalesce("onward", "arc"))
+        .join(sequels, "next")
+        .select("arc", "sequel.end", (so_far + F.col("sequel.length")).alias("length"), "sequel.onward")
     )
-    return paths.where(F.isnull("onward")).unionByName(extended)
+
+
+def _stored_and_counted(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+    counter = Observation()
+    return stored(rows.observe(counter, F.count_if(condition).alias("rows"))), counter.get["rows"]
 
 
 def _arc(start: ColumnOrName, end: ColumnOrName) -> Column:

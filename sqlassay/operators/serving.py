@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlassay.functions.expressions import built_once
 from sqlassay.functions.grounding import rejection
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.prompts import correction_prompt, rejection_message, template_sql
@@ -17,6 +18,7 @@ OK, BAD_REQUEST, UNPROCESSABLE, INTERNAL_ERROR = 200, 400, 422, 500
 _REQUEST_FIELDS = ("prompt", "schema_text", "model_response")
 
 
+@built_once
 def request_problem() -> Column:
     """``invalid_request`` for a missing prompt or an oversized field, ``empty_input`` for a blank prompt, else null."""
     too_long = F.greatest(F.length("prompt"), F.length("schema_text")) > MAX_REQUEST_LENGTH
@@ -63,23 +65,41 @@ def gather_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     return spread_if_tiny(complete, "request_id")
 
 
+def judge_attempts(gathered: DataFrame) -> DataFrame:
+    """Add to the rows of ``gather_attempts`` each attempt's SQL and rejection, and ``needs_repair``.
+
+    ``first_sql`` is the caller's own SQL where there is some; that is never repaired.
+    """
+
+    def candidate(text: str) -> Column:
+        return F.when(needs_model() & F.isnotnull(text), sql_candidate(text))
+
+    supplied = F.when(request_problem().isNull(), strip("model_response"))
+    candidates = gathered.withColumns(
+        {"first_sql": F.coalesce(supplied, candidate("first_text")), "second_sql": candidate("second_text")}
+    )
+    judged = with_computed(candidates, rejections=_rejections("first_sql", "second_sql"))
+    first, second = F.col("rejections")[0], F.col("rejections")[1]
+    needs_repair = F.isnull("model_response") & first.isNotNull()
+    return judged.withColumns({"first_rejection": first, "second_rejection": second, "needs_repair": needs_repair})
+
+
 def judge_first_attempts(gathered: DataFrame) -> DataFrame:
-    """Add ``first_sql``, the caller's SQL or the first candidate; its ``first_rejection``; and ``needs_repair``."""
-    generated = F.when(F.isnotnull("first_text"), sql_candidate("first_text"))
-    first_sql = F.when(request_problem().isNull(), F.coalesce(strip("model_response"), generated))
-    judged = with_computed(gathered.withColumn("first_sql", first_sql), first_rejection=_rejection("first_sql"))
-    return judged.withColumn("needs_repair", F.isnull("model_response") & F.isnotnull("first_rejection"))
+    """``judge_attempts`` before any repair: a second attempt is not looked at."""
+    return judge_attempts(gathered.withColumn("second_text", F.lit(None).cast("string"))).drop("second_text")
+
 
+def answer_from_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The response to each request, given a log or a stream of what the model wrote."""
+    return responses_to(judge_attempts(gather_attempts(requests, attempts)))
 
-def answer_from_attempts(first_judged: DataFrame) -> DataFrame:
-    """The response to each row of ``judge_first_attempts``, falling back on the one repair attempt.
+
+def responses_to(judged: DataFrame) -> DataFrame:
+    """The response to each row of ``judge_attempts``, falling back on the one repair attempt.
 
     A needed attempt that is missing or crashed gives the bare error ``internal``, without any detail.
     """
     needs_repair = F.col("needs_repair")
-    second_sql = F.when(needs_repair & F.isnotnull("second_text"), sql_candidate("second_text"))
-    judged = with_computed(first_judged.withColumn("second_sql", second_sql), second_rejection=_rejection("second_sql"))
-
     last_sql = F.when(needs_repair, F.col("second_sql")).otherwise(F.col("first_sql"))
     last_reason = F.when(needs_repair, F.col("second_rejection.reason")).otherwise(F.col("first_rejection.reason"))
     error = F.coalesce(request_problem(), F.when(last_sql.isNull(), "internal"), last_reason)
@@ -108,8 +128,10 @@ def repair_rates(responses: DataFrame) -> DataFrame:
     return counts.withColumn("repair_rate", F.col("repaired") / F.col("retried"))
 
 
-def _rejection(sql: str) -> Column:
-    return F.when(F.isnotnull(sql), rejection(sql, "schema_text"))
+@built_once
+def _rejections(*sql_columns: str) -> Column:
+    """One large expression applied to an array is planned in half the time of a copy for each attempt."""
+    return F.transform(F.array(*sql_columns), lambda sql: F.when(sql.isNotNull(), rejection(sql, "schema_text")))
 
 
 def _response(error: Column, sql: Column) -> list[Column]:

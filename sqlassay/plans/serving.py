@@ -19,7 +19,7 @@ def serve_template_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_model_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written response to each request from its logged model attempts, with one repair allowed."""
-    attempts = read_table(spark, data_dir, "model_attempts")
+    attempts = _attempts(spark, data_dir)
     return jobs.serve_from_attempts(_requests(spark, data_dir), attempts, scratch_folder(spark, "responses")).rows
 
 
@@ -31,20 +31,20 @@ def serve_generator_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair prompt of every request whose first attempt was rejected."""
-    return serving.with_repair_prompt(_first_attempts(spark, data_dir).where("needs_repair")).select(
+    gathered = serving.gather_attempts(_requests(spark, data_dir), _attempts(spark, data_dir))
+    return serving.with_repair_prompt(serving.judge_first_attempts(gathered).where("needs_repair")).select(
         "request_id", "first_rejection.reason", F.col("first_sql").alias("previous_sql"), "message", "correction_prompt"
     )
 
 
 def repair_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the repair attempt rescues a request, by the reason why the first attempt failed."""
-    return serving.repair_rates(serving.answer_from_attempts(_first_attempts(spark, data_dir)))
+    return serving.repair_rates(serving.answer_from_attempts(_requests(spark, data_dir), _attempts(spark, data_dir)))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sql_requests")
 
 
-def _first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    attempts = read_table(spark, data_dir, "model_attempts")
-    return serving.judge_first_attempts(serving.gather_attempts(_requests(spark, data_dir), attempts))
+def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_attempts")

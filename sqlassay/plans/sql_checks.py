@@ -65,12 +65,12 @@ def bad_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that each source answer reads, with their aliases and whether they are WITH names."""
-    return _names_in_answers(spark, data_dir, "tables")
+    return _source(spark, data_dir).select("source_id", F.inline(query_names("answer")["tables"]))
 
 
 def query_column_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified and bare columns that each source answer uses."""
-    return _names_in_answers(spark, data_dir, "columns")
+    return _source(spark, data_dir).select("source_id", F.inline(query_names("answer")["columns"]))
 
 
 def grounding_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,6 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "source_rows"), "source_id")
 
 
-def _names_in_answers(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    names = F.when(sql_form("answer")["single_query"], query_names("answer")[kind])
-    return _source(spark, data_dir).select("source_id", F.inline(names))
-
-
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = read_table(spark, data_dir, "predictions").select("prediction_id", "actual")
     return spread_if_tiny(outputs.dropDuplicates(["prediction_id"]), "prediction_id")

@@ -22,6 +22,5 @@ def serve_with_repair(
     requests: DataFrame, attempts: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Keep each request's row in ``responses`` current as the request and its model attempts arrive, in any order."""
-    judged = serving.judge_first_attempts(serving.gather_attempts(requests, attempts))
-    responses = serving.answer_from_attempts(judged).drop("first_reason")
+    responses = serving.answer_from_attempts(requests, attempts).drop("first_reason")
     return upsert_stream(responses, output_dir, "responses", ["request_id"], interval)

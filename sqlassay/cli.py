@@ -15,7 +15,7 @@ from sqlassay.config import AdapterConfig, TrainingConfig, read_training_config
 from sqlassay.errors import require
 from sqlassay.jobs import benchmark, corpus, evaluation, finetuning, serving, training
 from sqlassay.models.language_model import DEFAULT_NEW_TOKENS, LanguageModel
-from sqlassay.operators import record_lines, results
+from sqlassay.operators import benchmark_reports, record_lines, results
 from sqlassay.operators.execution import Limits
 from sqlassay.operators.splitting import DEFAULT_RATIOS, DEFAULT_SEED
 from sqlassay.session import build_session
@@ -211,7 +211,7 @@ def _saved_runs(spark: SparkSession, args: argparse.Namespace) -> Run:
     saved = _read(spark, args.runs, "query_runs"), _read(spark, args.rows, "result_rows")
     outcomes = results.execution_outcomes(questions, *saved, args.max_rows)
     answers = _read(spark, args.predictions, "bench_predictions")
-    return benchmark.report_saved_runs(questions, answers, outcomes, args.output)
+    return benchmark.report_saved_runs(benchmark_reports.judge_predictions(questions, answers, outcomes), args.output)
 
 
 @_command("requests", "output", "--attempts", "--generator")

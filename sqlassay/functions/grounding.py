@@ -28,13 +28,27 @@ def ground(sql: ColumnOrName, schema: ColumnOrName) -> Column:
     ``unknown_table``, ``unknown_column`` and ``ok``. The violations are distinct ``struct(kind, name)``, tables
     first; the other kinds are ``qualifier``, ``qualified_column`` and ``bare_column``.
     """
-    return let_all([optional_catalog(schema), F.when(~is_blank(schema), query_names(sql))], _grounding)
+    return let_all([F.when(~is_blank(schema), query_names(sql)), optional_catalog(schema)], ground_names)
 
 
 @built_once
-def ground_in_catalog(sql: ColumnOrName, catalog: ColumnOrName) -> Column:
-    """``ground`` for an ``optional_catalog`` that was parsed beforehand, once for many queries."""
-    return let(query_names(sql), lambda names: _grounding(as_column(catalog), names))
+def ground_names(names: ColumnOrName, catalog: ColumnOrName) -> Column:
+    """``ground`` for the ``query_names`` and the ``optional_catalog`` that were found beforehand."""
+    names, catalog = as_column(names), as_column(catalog)
+
+    def judge(found: Column) -> Column:
+        verdict = (
+            F.when(catalog.isNull(), "skipped")
+            .when(catalog["problem"].isNotNull(), "bad_schema")
+            .when(names.isNull(), "not_query")
+            .when(F.size(found) == 0, "ok")
+            .when(found[0]["kind"] == "table", "unknown_table")
+            .otherwise("unknown_column")
+        )
+        return F.struct(verdict.alias("verdict"), found.alias("violations"))
+
+    checkable = catalog["tables"].isNotNull() & names.isNotNull()
+    return let(F.when(checkable, _violations(names, catalog["tables"])).otherwise(F.array()), judge)
 
 
 @built_once
@@ -54,20 +68,9 @@ def rejection(sql: ColumnOrName, schema: ColumnOrName) -> Column:
     return F.coalesce(let(keyword_gate(sql), unsafe), let(ground(sql, schema), ungrounded))
 
 
-def _grounding(catalog: Column, names: Column) -> Column:
-    def judge(found: Column) -> Column:
-        verdict = (
-            F.when(catalog.isNull(), "skipped")
-            .when(catalog["problem"].isNotNull(), "bad_schema")
-            .when(names.isNull(), "not_query")
-            .when(F.size(found) == 0, "ok")
-            .when(found[0]["kind"] == "table", "unknown_table")
-            .otherwise("unknown_column")
-        )
-        return F.struct(verdict.alias("verdict"), found.alias("violations"))
-
-    checkable = catalog["tables"].isNotNull() & names.isNotNull()
-    return let(F.when(checkable, _violations(names, catalog["tables"])).otherwise(F.array()), judge)
+def reads_named(names: Column, qualifier: Column) -> Column:
+    """The tables among ``query_names`` that a qualifier stands for, by their name or their alias."""
+    return F.filter(names["tables"], lambda read: qualifier.isin(read["table_name"], read["alias"]))
 
 
 def _violations(names: Column, tables: Column) -> Column:
@@ -93,10 +96,8 @@ def _violations(names: Column, tables: Column) -> Column:
 
     def check(column: Column) -> Column:
         qualifier = column["qualifier"]
-        stands_for = F.filter(names["tables"], lambda read: qualifier.isin(read["table_name"], read["alias"]))
-        return F.when(qualifier == "", check_bare(column)).when(
-            ~holds(names["derived"], qualifier), let(stands_for, lambda reads: check_qualified(column, reads))
-        )
+        qualified = let(reads_named(names, qualifier), lambda reads: check_qualified(column, reads))
+        return F.when(qualifier == "", check_bare(column)).when(~holds(names["derived"], qualifier), qualified)
 
     unknown_tables = F.filter(names["tables"], lambda read: ~read["is_cte"] & is_unknown(read))
     input_columns = F.filter(names["columns"], lambda column: ~column["is_output_alias"])

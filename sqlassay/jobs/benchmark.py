@@ -6,7 +6,7 @@ import dataclasses
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import share, value_where
@@ -80,21 +80,8 @@ def run_benchmark(
     # A sample has at most sampling.size rows.
     answers = latest_answers(predictions.join(F.broadcast(sample.select("question_id")), "question_id"), "question_id")
     asked = with_gold_order(with_benchmark_prompts(sample, catalog)).join(answers, "question_id", "left")
-    asked = pinned(asked.withColumns({"gold": F.col("gold_sql"), **{name: F.col(name)["actual"] for name in VARIANTS}}))
-
-    texts = asked.unpivot(["question_id", "db_id"], list(SIDES), "side", "text")
-    runs = run_queries(texts, "text", _locate_tables(catalog, table_layout), limits).groupBy("question_id")
-    sides = runs.agg(*(value_where(F.struct(*QueryRun._fields), side=side).alias(f"{side}_run") for side in SIDES))
-    judged = row_per_variant(
-        lambda name: [
-            F.col(name).alias("actual"),
-            F.col(f"{name}_run.status").alias("status"),
-            same_result(F.col("gold_run"), F.col(f"{name}_run"), F.col("ordered")).alias("execution_correct"),
-        ]
-    )
-    gold_status = F.col("gold_run.status").alias("gold_status")
-    pairs = asked.join(sides, "question_id").select("question_id", "db_id", "prompt", "expected", gold_status, judged)
-    results = pinned(with_text_metrics(pairs).select(*pairs.columns, *METRICS))
+    executed = _execute(asked, _locate_tables(catalog, table_layout), limits)
+    results = pinned(with_text_metrics(executed).select(*executed.columns, *METRICS))
 
     run = start_run(questions.sparkSession, output_dir)
     results.write.partitionBy("variant_name").json(run.path("results"), ignoreNullFields=False)
@@ -102,31 +89,49 @@ def run_benchmark(
     return dataclasses.replace(run.publish_summary(_summary(results), "variant_name", arguments), rows=results)
 
 
-def report_saved_runs(questions: DataFrame, predictions: DataFrame, outcomes: DataFrame, output_dir: str) -> Run:
-    """Report text metrics and execution accuracy from ``results.execution_outcomes``, with ``results`` per question."""
-    judged = reports.with_outcomes(reports.score_questions(questions, predictions), outcomes)
-    run = start_run(questions.sparkSession, output_dir)
+def report_saved_runs(judged: DataFrame, output_dir: str) -> Run:
+    """Report text metrics and execution accuracy of ``benchmark_reports.judge_predictions``, with its ``results``."""
+    run = start_run(judged.sparkSession, output_dir)
     columns = (*PREDICTION, "db_id", "expected", "actual", *METRICS, "outcome", "execution_correct")
     return run.publish_summary(_summary(run.write_table("results", judged.select(*columns))), "variant_name")
 
 
-def categorise_failures(judged: DataFrame, output_dir: str) -> Run:
-    """Write the failure category of each grounded and judged prediction as ``categories``, and count them."""
+def categorise_failures(judged: DataFrame, db_columns: DataFrame, output_dir: str) -> Run:
+    """Write the failure category of each judged prediction as ``categories``, and count them."""
     run = start_run(judged.sparkSession, output_dir)
-    categorised = reports.with_failure_category(judged).select(*PREDICTION, "db_id", "category", "exact_match")
-    return run.publish({"variants": VARIANTS}, reports.category_shares(run.write_table("categories", categorised)))
+    categories = run.write_table("categories", reports.failure_categories(judged, db_columns))
+    return run.publish({"variants": VARIANTS}, reports.category_shares(categories))
 
 
-def train_failure_guard(judged: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> Run:
-    """Learn from grounded and judged predictions which ones fail; save the weights and report the held-out AUC."""
-    signals = failure_guard.with_signals(judged.where(F.col("outcome") != "gold_failed"))
+def train_failure_guard(judged: DataFrame, db_columns: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> Run:
+    """Learn from judged predictions which ones fail; save the weights and report the held-out AUC."""
+    labelled = judged.where(F.col("outcome") != "gold_failed").withColumn("failed", ~F.col("execution_correct"))
+    signals = failure_guard.with_signals(reports.with_grounding(labelled, db_columns, "question", "evidence", "failed"))
     run = start_run(judged.sparkSession, output_dir)
-    labelled = signals.select(*PREDICTION, "signals", (~F.col("execution_correct")).alias("failed"))
-    guard = failure_guard.train(run.write_table("signals", labelled), seed)
+    guard = failure_guard.train(run.write_table("signals", signals.select(*PREDICTION, "signals", "failed")), seed)
     files.write_json(run.spark, run.path(MODEL_FILE), guard.weights)
     return run.publish({"seed": seed, "held_out_auc": guard.held_out_auc}, guard.held_out.drop("signals"))
 
 
+def _execute(asked: DataFrame, databases: Databases, limits: Limits) -> DataFrame:
+    """From a row per question with both answers, a row per variant with how it and the gold query ran."""
+    texts = {"gold": F.col("gold_sql"), **{name: F.col(name)["actual"] for name in VARIANTS}}
+    asked = pinned(asked.withColumns(texts))
+    runs = run_queries(asked.unpivot(["question_id", "db_id"], list(SIDES), "side", "text"), "text", databases, limits)
+    sides = (value_where(F.struct(*QueryRun._fields), side=side).alias(f"{side}_run") for side in SIDES)
+
+    def judge(name: str) -> list[Column]:
+        return [
+            F.col(name).alias("actual"),
+            F.col("gold_run.status").alias("gold_status"),
+            F.col(f"{name}_run.status").alias("status"),
+            same_result(F.col("gold_run"), F.col(f"{name}_run"), F.col("ordered")).alias("execution_correct"),
+        ]
+
+    finished = asked.join(runs.groupBy("question_id").agg(*sides), "question_id")
+    return finished.select("question_id", "db_id", "prompt", "expected", row_per_variant(judge))
+
+
 def _sampled_catalog(db_columns: DataFrame, sample: DataFrame) -> DataFrame:
     return db_columns.where(F.col("db_id").isin(list({row.db_id for row in sample.select("db_id").collect()})))
 

@@ -5,45 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import look_up, share, value_where
-from sqlassay.functions.grounding import PASSING_VERDICTS, ground_in_catalog, optional_catalog
+from sqlassay.functions.expressions import share, value_where
+from sqlassay.functions.grounding import PASSING_VERDICTS
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
-from sqlassay.operators.catalogs import render_schemas
-from sqlassay.operators.partitioning import join_lookup, spread, spread_if_tiny
+from sqlassay.operators.catalog_grounding import with_catalog_verdict
+from sqlassay.operators.partitioning import spread
 from sqlassay.operators.scoring import VARIANTS, per_variant, score_answers
 
 PREDICTION = ["question_id", "variant_name"]
 
-_HALLUCINATIONS = {"unknown_table": "hallucinated_table", "unknown_column": "hallucinated_column"}
 
-
-def score_questions(questions: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The text metrics of each variant's answer to each question."""
+def judge_predictions(questions: DataFrame, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each row of ``results.execution_outcomes`` with its question, its prediction and their text metrics."""
     gold = spread(questions, "question_id").withColumn("expected", F.col("gold_sql"))
-    return score_answers(gold, predictions, "question_id")
-
-
-def with_grounding(scores: DataFrame, questions: DataFrame, db_columns: DataFrame) -> DataFrame:
-    """Add each candidate's grounding ``verdict`` to scores of ``questions``. Each database's schema is parsed once."""
-    schemas = spread_if_tiny(render_schemas(db_columns), "db_id")
-    catalogs = schemas.select("db_id", optional_catalog("schema_text").alias("catalog"))
-    located = spread_if_tiny(join_lookup(scores, catalogs, ["db_id"], probe=questions), *PREDICTION)
-    return located.withColumn("verdict", ground_in_catalog("candidate", "catalog")["verdict"]).drop("catalog")
+    return score_answers(gold, predictions, "question_id").join(outcomes.drop("db_id"), PREDICTION)
 
 
-def with_outcomes(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The scored predictions that have a row in ``results.execution_outcomes``, with that outcome."""
-    return scores.join(outcomes.drop("db_id"), PREDICTION)
+def with_grounding(judged: DataFrame, db_columns: DataFrame, *columns: str) -> DataFrame:
+    """Each prediction's key, ``candidate`` and further ``columns``, with its grounding ``verdict``."""
+    candidates = judged.select(*PREDICTION, "db_id", "candidate", *columns)
+    return with_catalog_verdict(candidates, "candidate", db_columns, PREDICTION)
 
 
-def guard_audit(judged: DataFrame) -> DataFrame:
+def guard_audit(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
     """Per variant, how the schema guard's decisions fall among correct and wrong predictions."""
-    passes = F.col("verdict").isin(*PASSING_VERDICTS)
-    decided = judged.select("variant_name", "execution_correct", passes.alias("accepted"))
-    correct, accepted = F.col("execution_correct"), F.col("accepted")
+    correct, accepted = F.col("execution_correct"), F.col("verdict").isin(*PASSING_VERDICTS)
     return per_variant(
-        decided,
+        with_grounding(judged, db_columns, "execution_correct"),
         F.count_if(correct & accepted).alias("correct_accepted"),
         F.count_if(correct & ~accepted).alias("correct_rejected"),
         F.count_if(~correct & accepted).alias("wrong_accepted"),
@@ -52,21 +41,23 @@ def guard_audit(judged: DataFrame) -> DataFrame:
     )
 
 
-def with_failure_category(judged: DataFrame) -> DataFrame:
-    """Add ``category``: the earliest stage, from writing an answer to comparing its result, at which it went wrong."""
-    outcome, form = F.col("outcome"), F.col("form")
+def failure_categories(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """Each prediction's ``category``: the earliest stage, from writing it to comparing its result, that went wrong."""
+    outcome, verdict, form = F.col("outcome"), F.col("verdict"), F.col("form")
     settled = outcome.isin("correct", "gold_failed")
-    before_grounding = (
+    category = (
         F.when(settled, outcome)
         .when(F.col("candidate") == "", "no_answer")
         .when(~form["well_formed"], "invalid_sql")
         .when(~form["single_query"] | keyword_gate("candidate").isNotNull(), "unsafe_sql")
+        .when(verdict == "unknown_table", "hallucinated_table")
+        .when(verdict == "unknown_column", "hallucinated_column")
+        .when(outcome.isin("run_failed", "too_many_rows"), "run_failed")
+        .otherwise("semantic_mismatch")
     )
-    after_grounding = F.when(outcome.isin("run_failed", "too_many_rows"), "run_failed").otherwise("semantic_mismatch")
-    # Used in this one place, the costly verdict is computed only for the rows that get this far.
-    category = F.coalesce(before_grounding, look_up(_HALLUCINATIONS, "verdict"), after_grounding)
-    with_form = judged.withColumn("form", F.when(~settled, sql_form("candidate")))
-    return with_form.withColumn("category", category).drop("form")
+    unsettled = judged.withColumn("candidate", F.when(~settled, F.col("candidate")))
+    grounded = with_grounding(unsettled, db_columns, "outcome", "exact_match").withColumn("form", sql_form("candidate"))
+    return grounded.select(*PREDICTION, "db_id", category.alias("category"), "exact_match")
 
 
 def category_shares(categorised: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sqlassay.functions.prompts import BENCHMARK_INSTRUCTION, fill, prompt_text, question_with_evidence
 from sqlassay.functions.text import quote_name, strip
-from sqlassay.operators.partitioning import join_lookup
+from sqlassay.operators.partitioning import join_lookup, spread
 
 INTERNAL_TABLE_PREFIX = "sqlite_"
 
@@ -16,6 +16,10 @@ def is_user_table() -> Column:
     return ~F.lower("table_name").startswith(INTERNAL_TABLE_PREFIX)
 
 
+def by_table(db_columns: DataFrame) -> GroupedData:
+    return spread(db_columns, "db_id", "table_name").groupBy("db_id", "table_name")
+
+
 def collect_in_order(value: Column, order: str) -> Column:
     """Aggregate: the group's values as an array, by ascending ``order``."""
     return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
@@ -27,7 +31,7 @@ def render_schemas(db_columns: DataFrame) -> DataFrame:
     Columns are joined per table first, so a database gathers nothing but the pieces of its own output value.
     """
     column = strip(F.concat_ws(" ", quote_name("column_name"), "data_type"))
-    tables = db_columns.groupBy("db_id", "table_name").agg(collect_in_order(column, "ordinal").alias("columns"))
+    tables = by_table(db_columns).agg(collect_in_order(column, "ordinal").alias("columns"))
     statement = fill("CREATE TABLE {} ({})", quote_name("table_name"), F.array_join("columns", ", "))
     statements = collect_in_order(F.when(is_user_table(), statement), "table_name")
     return tables.groupBy("db_id").agg(

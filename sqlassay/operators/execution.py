@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +115,13 @@ class _Database:
             self._session.udf.register(name, F.udf(lambda: None))
         self._relations = []
         for name, path in tables.items():
-            table = self._session.read.parquet(path)
-            table.createTempView("`" + name.replace("`", "``") + "`")
-            self._relations += _plan_leaves(table)
+            try:
+                table = self._session.read.parquet(path)
+                table.createTempView("`" + name.replace("`", "``") + "`")
+            except AnalysisException as failure:
+                log.warning("Queries on the table %s will fail: %s", name, failure)
+            else:
+                self._relations += _plan_leaves(table)
 
     def run(self, query: str, limits: Limits) -> QueryRun:
         try:

@@ -25,7 +25,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def spread(rows: DataFrame, *keys: str, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnOrName, sized_like: DataFrame | None = None) -> DataFrame:
     """Before costly text work, share out an input that is too small to be sure of a scan task for every core.
 
     ``keys`` should about identify a row; later joins on them reuse the partitioning. A large input is left as it

@@ -78,12 +78,14 @@ def match_by_familiarity(scores: DataFrame, training_records: DataFrame) -> Data
     """Exact match by whether the schema, and whether the gold answer, occurs among ``training_records``."""
     schema_key = digest(strip(casefold("schema_text"))).alias("schema_key")
     trained = training_records.select(schema_key, digest(normalise_answer("output_text")).alias("answer_key"))
-    answer_key = digest("expected_form").alias("answer_key")
-    scored = stored(scores.select("example_id", "variant_name", "exact_match", schema_key, answer_key))
-    flagged = scored
-    for key, flag in (("schema_key", "schema_seen"), ("answer_key", "answer_seen")):
-        seen = trained.select(key).distinct().withColumn(flag, F.lit(True))
-        flagged = join_lookup(flagged, seen, [key], probe=scored).fillna({flag: False})
+
+    def seen(key: str, flag: str) -> DataFrame:
+        return trained.select(key).distinct().withColumn(flag, F.lit(True))
+
+    by_texts = stored(_count_matches(scores, schema_key, digest("expected_form").alias("answer_key")))
+    by_schema = join_lookup(by_texts, seen("schema_key", "schema_seen"), ["schema_key"])
+    by_answer = _match_rates(by_schema, "schema_seen", "answer_key")
+    flagged = by_answer.join(seen("answer_key", "answer_seen"), "answer_key", "left").fillna(False)
     return _match_rates(flagged, "schema_seen", "answer_seen")
 
 
@@ -114,8 +116,7 @@ def schema_distances(records: DataFrame) -> DataFrame:
 
 def match_by_distance(scores: DataFrame, records: DataFrame) -> DataFrame:
     """Exact match by the ``schema_distances`` among ``records``, with -1 for schemas out of reach."""
-    scored = scores.select("example_id", "variant_name", "exact_match", _exact_schema_key())
-    placed = join_lookup(scored, schema_distances(records), ["schema_key"], probe=records.select(_exact_schema_key()))
+    placed = _count_matches(scores, _exact_schema_key()).join(schema_distances(records), "schema_key", "left")
     return _match_rates(placed.fillna({"distance": -1}), "distance")
 
 
@@ -145,9 +146,13 @@ def _exact_schema_key() -> Column:
     return digest("schema_text").alias("schema_key")
 
 
-def _match_rates(scores: DataFrame, *group: str) -> DataFrame:
-    return scores.groupBy("variant_name", *group).agg(
-        F.count("*").alias("examples"),
-        F.count_if("exact_match").alias("exact_matches"),
-        share("exact_match").alias("exact_match_rate"),
-    )
+def _count_matches(scores: DataFrame, *keys: Column) -> DataFrame:
+    """Counting before a join turns a key that most examples share into one row per variant."""
+    counts = F.count("*").alias("examples"), F.count_if("exact_match").alias("exact_matches")
+    return scores.groupBy("variant_name", *keys).agg(*counts)
+
+
+def _match_rates(counts: DataFrame, *group: str) -> DataFrame:
+    sums = (F.sum(count).alias(count) for count in ("examples", "exact_matches"))
+    rate = F.col("exact_matches") / F.col("examples")
+    return counts.groupBy("variant_name", *group).agg(*sums).withColumn("exact_match_rate", rate)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.functions.text import quote_name
-from sqlassay.operators.catalogs import collect_in_order, is_user_table
-from sqlassay.operators.partitioning import spread
+from sqlassay.operators.catalogs import by_table, collect_in_order, is_user_table
 
 
 class Task(NamedTuple):
@@ -76,14 +75,10 @@ def seed_corpus(db_columns: DataFrame) -> DataFrame:
     def typed(pattern: str) -> Column:
         return F.when(F.col("data_type").rlike(pattern), F.col("ordinal"))
 
-    tables = (
-        spread(db_columns.where(is_user_table()), "db_id", "table_name")
-        .groupBy("db_id", "table_name")
-        .agg(
-            collect_in_order(column, "ordinal").alias("columns"),
-            F.min_by(column, typed(_TEXT_TYPE)).alias("label"),
-            F.max_by(column, typed(_NUMBER_TYPE)).alias("measure"),
-        )
+    tables = by_table(db_columns.where(is_user_table())).agg(
+        collect_in_order(column, "ordinal").alias("columns"),
+        F.min_by(column, typed(_TEXT_TYPE)).alias("label"),
+        F.max_by(column, typed(_NUMBER_TYPE)).alias("measure"),
     )
     last = F.element_at("columns", -1)
     roles = {

@@ -111,23 +111,24 @@ def accuracy_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_saved_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both variants' text rates and execution accuracy over all saved runs; written as a report."""
-    tables = _tables(spark, data_dir, "bench_questions", "bench_predictions")
-    return benchmark.report_saved_runs(*tables, _outcomes(spark, data_dir), scratch_folder(spark, "saved-runs")).rows
+    return benchmark.report_saved_runs(_judged(spark, data_dir), scratch_folder(spark, "saved-runs")).rows
 
 
 def schema_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wrong and how many correct predictions the schema guard would have rejected."""
-    return reports.guard_audit(_judged(spark, data_dir))
+    return reports.guard_audit(_judged(spark, data_dir), read_table(spark, data_dir, "db_columns"))
 
 
 def error_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each failure category per variant; every prediction's own category is written."""
-    return benchmark.categorise_failures(_judged(spark, data_dir), scratch_folder(spark, "categories")).rows
+    judged, db_columns = _judged(spark, data_dir), read_table(spark, data_dir, "db_columns")
+    return benchmark.categorise_failures(judged, db_columns, scratch_folder(spark, "categories")).rows
 
 
 def learned_failure_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction's learned chance of failing, from a model that never saw its question; the model is saved."""
-    return benchmark.train_failure_guard(_judged(spark, data_dir), scratch_folder(spark, "failure-guard")).rows
+    judged, db_columns = _judged(spark, data_dir), read_table(spark, data_dir, "db_columns")
+    return benchmark.train_failure_guard(judged, db_columns, scratch_folder(spark, "failure-guard")).rows
 
 
 REWRITE_EQUIVALENCE_CHECK_SQL = """
@@ -177,6 +178,5 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    questions, predictions, db_columns = _tables(spark, data_dir, "bench_questions", "bench_predictions", "db_columns")
-    judged = reports.with_outcomes(reports.score_questions(questions, predictions), _outcomes(spark, data_dir))
-    return reports.with_grounding(judged, questions, db_columns)
+    tables = _tables(spark, data_dir, "bench_questions", "bench_predictions")
+    return reports.judge_predictions(*tables, _outcomes(spark, data_dir))

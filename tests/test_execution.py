@@ -33,7 +33,7 @@ def harbour(spark, tmp_path_factory):
 
 
 def statuses(spark, harbour, queries, limits=PATIENT):
-    databases = {"harbour": {name: f"{harbour}/harbour/{name}" for name in ("ships", "crates")}}
+    databases = {"harbour": {name: f"{harbour}/harbour/{name}" for name in ("ships", "crates", "lost")}}
     texts = small_table(spark, [("harbour", sql) for sql in queries], "db_id string, sql string")
     return {row.sql: row.status for row in run_queries(texts, "sql", databases, limits).collect()}
 
@@ -51,6 +51,7 @@ def test_the_guard_confines_queries_to_reading_their_database(spark, harbour):
         "SELECT java_method('java.lang.System', 'nanoTime')": "refused",
         None: "refused",
         "SELECT keel FROM ships": "failed",
+        "SELECT * FROM lost": "failed",
         "SELECT raise_error('stop') FROM ships": "failed",
         "SELECT * FROM outside": "failed",
         "SELECT (SELECT max(id) FROM default.outside) FROM ships": "failed",

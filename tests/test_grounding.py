@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
+
 from sqlassay.functions.grounding import ground, rejection
 from sqlassay.functions.query_names import query_names
+from sqlassay.operators.catalog_grounding import with_catalog_verdict
+from sqlassay.operators.catalogs import render_schemas
+from sqlassay.sources.small_tables import small_table
 from tests.brute_force import names as slow
-from tests.helpers import apply
+from tests.helpers import apply, assert_same_rows, table
 
 QUERIES = """
 SELECT a, b c, d AS e, f + 1 g, 'x' h, count(*) n FROM t
@@ -69,11 +74,29 @@ def test_verdicts_and_violations(spark):
         "DELETE FROM boats": ("not_query", []),
         None: ("not_query", []),
     }
-    as_statements = "; ".join(f"CREATE TABLE {table}" for table in SCHEMA.split("; "))
+    as_statements = "; ".join(f"CREATE TABLE {definition}" for definition in SCHEMA.split("; "))
     for schema in (SCHEMA, as_statements):
         assert apply(spark, ground, list(cases), [schema] * len(cases)) == list(cases.values())
 
 
+def test_joining_to_a_catalog_table_gives_the_verdict_of_its_schema_text(spark):
+    columns = [
+        *(("sea", "Ships", 0, "keel", "INT"), ("sea", "ships", 0, "ID", None), ("sea", "ports", 0, "town", "TEXT")),
+        *(("sea", "ANY", 0, "ANY", ""), ("broken", "ships", 0, "id", "INT("), ("hidden", "sqlite_stat", 0, "id", "")),
+    ]
+    texts = [
+        *("SELECT s.id, town FROM ships s", "SELECT keel FROM ships", "SELECT s.town FROM ships s", "SELECT 1", None),
+        *("SELECT x.id, x.town FROM ships x, ports x", "SELECT id FROM boats", 'SELECT s."ANY" FROM ships s'),
+        *('SELECT a.id FROM "ANY" a WHERE id > 0', "WITH boats AS (SELECT 1) SELECT b.mast FROM boats b"),
+    ]
+    cases = itertools.product(["sea", "broken", "hidden", "unlisted", None], texts)
+    queries = small_table(spark, [(at, *case) for at, case in enumerate(cases)], "id int, db_id string, sql string")
+    db_columns = table(spark, "db_columns", columns)
+    schemas = {row.db_id: row.schema_text for row in render_schemas(db_columns).collect()}
+    expected = [(*row, slow.verdict(row.sql, schemas.get(row.db_id))) for row in queries.collect()]
+    assert_same_rows(with_catalog_verdict(queries, "sql", db_columns, ["id"]), expected)
+
+
 def test_schema_is_judged_before_the_query(spark):
     verdicts = apply(spark, ground, ["no query"] * 3, [None, "　", "ships(id"])
     assert [found.verdict for found in verdicts] == ["skipped", "skipped", "bad_schema"]

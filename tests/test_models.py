@@ -31,11 +31,9 @@ def test_failure_guard_scores_every_judged_prediction(spark, odd_dir):
 
 def test_failure_guard_ranks_failures_first_without_leakage(spark, medium_dir, tmp_path):
     questions, answers, db_columns = tables(spark, medium_dir, "bench_questions", "bench_predictions", "db_columns")
-    grounded = benchmark_reports.with_grounding(
-        benchmark_reports.score_questions(questions, answers), questions, db_columns
-    )
     outcomes = results.execution_outcomes(*tables(spark, medium_dir, "bench_questions", "query_runs", "result_rows"))
-    run = benchmark.train_failure_guard(benchmark_reports.with_outcomes(grounded, outcomes), tmp_path)
+    judged = benchmark_reports.judge_predictions(questions, answers, outcomes)
+    run = benchmark.train_failure_guard(judged, db_columns, tmp_path)
     rows = run.rows.collect()
     assert sorted(rows) == sorted(learned_failure_guard(spark, medium_dir).collect())
 
@@ -48,6 +46,7 @@ def test_failure_guard_ranks_failures_first_without_leakage(spark, medium_dir, t
     assert_same_rows(*(scored.where(is_own).select("failure_score").collect() for scored in (flipped, run.rows)))
 
     weights = files.read_json(spark, run.path(benchmark.MODEL_FILE))
+    grounded = benchmark_reports.with_grounding(judged, db_columns, "question", "evidence")
     means = dict(failure_guard.with_failure_score(grounded, weights).groupBy("verdict").avg("failure_score").collect())
     assert means["unknown_column"] > 0.8 > means["ok"]
 

@@ -58,18 +58,22 @@ class Pass:
         self._weights, self._contexts, self._labels = weights, events[:, :-1], (np.arange(len(events)), events[:, -1])
         self._inputs, self._hidden, logits = _forward(weights, self._contexts, bags)
         logits -= logits.max(axis=1, keepdims=True)
-        self._odds = np.exp(logits)
+        at_labels = logits[self._labels]
+        # Odds that are smaller still would turn into subnormal floats, on which arithmetic is many times slower.
+        self._odds = np.exp(np.maximum(logits, -30, out=logits), out=logits)
+        self._all_odds = self._odds.sum(axis=1)
         self.label_tokens = len(events)
-        self.total_loss = float((np.log(self._odds.sum(axis=1)) - logits[self._labels]).sum())
+        self.total_loss = float((np.log(self._all_odds) - at_labels).sum())
 
     def gradients(self) -> Weights:
         """Of the mean loss. The prompt's word vectors stay as they were drawn."""
-        at_logits = self._odds / (self._odds.sum(axis=1, keepdims=True) * self.label_tokens)
+        at_logits = self._odds / (self._all_odds[:, None] * self.label_tokens)
         at_logits[self._labels] -= 1 / self.label_tokens
         at_hidden = at_logits @ self._weights["output"].T * (self._hidden > 0)
         at_context = at_hidden @ self._weights["hidden"][:-PROMPT_WIDTH].T
         at_tokens = np.zeros_like(self._weights["tokens"])
-        np.add.at(at_tokens, self._contexts.ravel(), at_context.reshape(-1, TOKEN_WIDTH))
+        cells = self._contexts[:, :, None] * TOKEN_WIDTH + np.arange(TOKEN_WIDTH)
+        np.add.at(at_tokens.ravel(), cells.ravel(), at_context.ravel())
         return {"tokens": at_tokens, "hidden": self._inputs.T @ at_hidden, "output": self._hidden.T @ at_logits}
 
 

@@ -13,7 +13,7 @@ from sqlassay.sources.small_tables import small_table
 
 SCAN_TASK_BYTES = 128 << 20
 TINY_TASK_BYTES = 2 << 20
-SKEW_FREE_BYTES = 16 << 20
+SKEW_FREE_BYTES = 4 << 20
 ROWS_PER_SALT = 25_000
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100

@@ -40,7 +40,7 @@ class AdapterConfig:
     """How the built-in language model is pretrained and its low-rank adapter fine-tuned."""
 
     rank: int = 16
-    epochs: int = 3
+    epochs: int = 2
     pretraining_epochs: int = 1
     learning_rate: float = 0.02
     vocabulary_size: int = 512

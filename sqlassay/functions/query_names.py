@@ -1,8 +1,8 @@
 """Find the tables, aliases and columns that a query names, with patterns instead of a grammar.
 
-The query is first respelt as a line of space-separated tokens in which keywords are upper case, names are
-folded and each run of constants is ``?``. With its parentheses flattened, a name's role follows from its
-neighbours. There are no scopes: a name defined anywhere in the query is known everywhere in it.
+The patterns read the query's ``token_line`` with its parentheses flattened, where ``(`` stands for a whole
+parenthesised part and ``)`` ends one. There a name's role follows from its neighbours. There are no scopes: a name
+defined anywhere in the query is known everywhere in it.
 """
 
 from __future__ import annotations
@@ -11,58 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName, built_once, holds, let, let_all
-from sqlassay.functions.sql_text import NAME, NAME_CHAR, flattened_levels, folded_code, plain_name, sql_form
-from sqlassay.functions.text import SPACE, matches
-
-# Words that are never a bare column name, and words that stand for a constant.
-KEYWORDS = """
-    all and as asc between by case collate desc distinct else end escape except for from glob having ilike in
-    intersect is join like limit not on or over qualify regexp rlike select then union using values when where with
-""".split()
-CONSTANT_WORDS = "null true false isnull notnull current_date current_time current_timestamp".split()
-
-_NUMBER = r"0x[0-9a-f]++|(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?"
-_CONSTANT = rf"[benx]?'|(?:{_NUMBER}|{'|'.join(CONSTANT_WORDS)})(?!{NAME_CHAR})|[:@$]{NAME_CHAR}++"
-_DOTTED_NAME = rf"{NAME}(?:{SPACE}*+\.(?!\d){SPACE}*+(?:{NAME}|\*))*+"
-_TOKEN = rf"(?! )(?:(?:{_CONSTANT})(?:, ?(?:{_CONSTANT}))*+|({_DOTTED_NAME}|::|(?!\.)\p{{Punct}}))"
-
-# The patterns below read the token line.
-_NAME = r'[a-z_"\d\P{ASCII}]\S*+'
-_NAME_LIST = rf"\( {_NAME}(?: , {_NAME})*+ \)"
-_TIME_UNIT = "(?:year|quarter|month|week|day|hour|minute|second|millisecond|microsecond)s?"
-_JOIN_KIND = "(?:natural|inner|cross|left|right|full|outer|semi|anti)"
-_FRAME_EDGE = rf"(?:(?:unbounded|\?|interval \?(?: {_TIME_UNIT})?) (?:preceding|following)|current row)"
-
-# Phrases whose words are keywords only there, so that ``date``, ``rows`` or ``first`` can be columns elsewhere.
-# They are deleted but for their one captured part.
-_PHRASES = (
-    rf"{_JOIN_KIND}(?=(?: {_JOIN_KIND}){{0,3}} JOIN)",
-    rf"indexed BY {_NAME}|NOT indexed",
-    r"[a-z]++(?= BY)",
-    rf"(?:COLLATE|OVER) {_NAME}|:: {_NAME}(?: \( \? \))?",
-    rf"(?<=(?:OVER|AS) \( ){_NAME}(?= (?:partition|order) BY)",
-    r"nulls (?:first|last)|(?:ignore|respect) nulls|within group|grouping sets|WITH (?:rollup|cube|ties)(?! AS)",
-    rf"(?:rows|range|groups) (?:BETWEEN {_FRAME_EDGE} AND )?{_FRAME_EDGE}",
-    r"exclude (?:no others|current row|ties|group(?! BY))",
-    r"(?:date|time|timestamp)(?= \?)|(?:WITH|without) time zone|at time zone \?|similar to",
-    rf"interval(?: -)?( \?)(?: {_TIME_UNIT}(?: to {_TIME_UNIT})?)?",
-    r"(?<= extract \( )\S++ FROM|(?<= trim \( )(?:both|leading|trailing)|DISTINCT FROM|(?<=SELECT )top \?",
-    r"(?<=WITH )recursive|lateral(?= \()|(?:NOT )?materialized(?= \()|match(?= \?)",
-    rf"{_NAME_LIST}(?= AS (?:NOT |materialized |\())",
-)
-# Paging and window definitions are respelt as LIMIT, which like them ends the clause before it.
-_PAGING = r"offset \?(?: rows?)?|fetch (?:first|next)(?: \?)? rows?(?: only)?"
-_LATE_CLAUSE = rf" (?:{_PAGING}|window {_NAME} AS|, {_NAME} AS(?= \( (?:BY|\))))(?= )"
-_ALIAS_COLUMNS = rf"( \)(?: AS)? (?!filter ){_NAME}) {_NAME_LIST}"
-_JOIN_GROUP = rf"\((?=(?: {_NAME}| AS){{1,3}} JOIN|(?<=(?:FROM|JOIN) \()(?: {_NAME}| AS){{1,3}} [,)])"
+from sqlassay.functions.sql_text import flattened_levels, plain_name, sql_form
+from sqlassay.functions.text import matches
+from sqlassay.functions.token_line import PATH, token_line
 
 _CLAUSE_END = r"(?:\)|WHERE|BY|HAVING|QUALIFY|LIMIT|UNION|INTERSECT|EXCEPT|SELECT)"
 _SELECT_LIST = rf" SELECT(?: (?!FROM|{_CLAUSE_END})\S++)*+"
+# The start of a parenthesised join, whose first table has no keyword before it.
+_NESTED_JOIN = rf"\)(?=(?: {PATH}| \(| AS){{1,3}} JOIN)"
+# Groups: the select list and the FROM list. A FROM without a SELECT, as in SUBSTRING, starts none.
 _FROM_CLAUSE = rf"(?:({_SELECT_LIST}) FROM| JOIN)((?: (?!{_CLAUSE_END})\S++)*+)"
-_SOURCE = rf" (?:,|JOIN) (?:({_NAME})(?: \()?|\()(?: AS)?(?: ({_NAME}))?"
-_WITH_NAME = rf" (?:WITH|,) ({_NAME}) AS \("
-_OUTPUT_ALIAS = rf" (?:AS|END|\?|(?<!ON )\(|{_NAME}) ({_NAME})(?= ,| SELECT|\z)"
-_OPERAND = rf" (?:AS|END|\?|(?<!DISTINCT ON )\(|({_NAME})(?! \(| AS \())(?: {_NAME})*+"
+# An item of a FROM list. Groups: the name of a table or table function (none for a subquery), and the alias.
+_SOURCE = rf" (?:,|JOIN) (?:({PATH})(?: \()?|\()(?: AS)?(?: ({PATH}))?"
+_WITH_NAME = rf" (?:WITH|,) ({PATH}) AS \("
+# A name that ends a select item, after AS or after a complete value.
+_OUTPUT_ALIAS = rf" (?:AS|END|\?|(?<!ON )\(|{PATH}) ({PATH})(?= ,| SELECT|\z)"
+# A value, captured if it is a column. Names right after it are aliases or types, and are passed over with it.
+_OPERAND = rf" (?:AS|END|\?|(?<!DISTINCT ON )\(|({PATH})(?! \(| AS \())(?: {PATH})*+"
 
 
 @built_once
@@ -73,24 +38,8 @@ def query_names(sql: ColumnOrName) -> Column:
     * ``columns``: ``struct(qualifier, column_name, quoted, is_output_alias)``; the qualifier is '' if bare
     * ``derived``: the WITH names and subquery aliases, whose columns no schema lists
     """
-    return F.when(sql_form(sql)["single_query"], let(flattened_levels(_token_line(sql)), _names))
-
-
-def _token_line(sql: ColumnOrName) -> Column:
-    respelt = F.transform(
-        matches(folded_code(sql), _TOKEN, 1),
-        lambda token: F.when(token == "", "?").when(token.isin(KEYWORDS), F.upper(token)).otherwise(token),
-    )
-    line = F.concat_ws(" ", F.lit(""), respelt, F.lit(""))
-    for pattern, replacement in (
-        (rf"{SPACE}*\.{SPACE}*", "."),
-        (f" (?:{'|'.join(_PHRASES)})(?= )", "$1"),
-        (_LATE_CLAUSE, " LIMIT"),
-        (_ALIAS_COLUMNS, "$1"),
-        (_JOIN_GROUP, "( JOIN"),
-    ):
-        line = F.regexp_replace(line, pattern, replacement)
-    return line
+    line = F.regexp_replace(flattened_levels(token_line(sql)), _NESTED_JOIN, ") JOIN")
+    return F.when(sql_form(sql)["single_query"], let(line, _names))
 
 
 def _names(line: Column) -> Column:

@@ -70,7 +70,7 @@ def test_the_saved_adapter_answers_unseen_requests_and_the_base_does_not(spark,
 
 def test_validation_loss_falls_with_every_epoch(spark, medium_dir):
     losses = [row.validation_loss for row in plans.finetune_adapter(spark, medium_dir).collect()]
-    assert len(losses) == 4 and losses == sorted(losses, reverse=True)
+    assert len(losses) == 1 + AdapterConfig.epochs and losses == sorted(losses, reverse=True)
 
 
 def test_every_held_out_record_gets_both_answers(spark, odd_dir):

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
+
 from sqlassay.functions.grounding import ground, rejection
 from sqlassay.functions.query_names import query_names
+from sqlassay.functions.token_line import token_line
 from sqlassay.operators.catalog_grounding import with_catalog_verdict
 from sqlassay.operators.catalogs import render_schemas
 from sqlassay.sources.small_tables import small_table
 from tests.brute_force import names as slow
 from tests.helpers import apply, assert_same_rows, table
+from tests.random_queries import random_queries
 
 QUERIES = """
 SELECT a, b c, d AS e, f + 1 g, 'x' h, count(*) n FROM t
@@ -52,18 +56,25 @@ SELECT a COLLATE NOCASE FROM t ORDER BY b COLLATE NOCASE DESC;
 SCHEMA = "ships(id, name, port_id); ports(id, town)"
 
 
-def test_names_equal_those_in_a_syntax_tree(spark):
+@pytest.mark.parametrize("queries", [QUERIES, random_queries(1500)], ids=["written", "generated"])
+def test_names_equal_those_in_a_syntax_tree(spark, queries):
     differences = []
-    for sql, found in zip(QUERIES, apply(spark, query_names, QUERIES)):
+    for sql, found in zip(queries, apply(spark, query_names, queries)):
         for own, parsed in zip(found, slow.names(sql), strict=True):
             if len(own) != len(parsed) or set(own) != parsed:
                 differences.append((sql, set(own) ^ parsed))
-    assert differences == []
+    assert sorted(differences, key=lambda difference: len(difference[0]))[:1] == []
+
+
+def test_token_line(spark):
+    sql = "Select T.a From t Left Join u Using (k) Where d > Date '2020-01-01' Order By 1, 2"
+    assert apply(spark, token_line, [sql]) == [" SELECT t.a FROM t JOIN u USING ( k ) WHERE d > ? BY ? "]
 
 
 def test_verdicts_and_violations(spark):
     cases = {
         "SELECT s.name, town FROM SHIPS s": ("ok", []),
+        "SELECT s.name, ports.town FROM (ships AS s, ports)": ("ok", []),
         'SELECT name FROM ships WHERE name = "Petrel"': ("ok", []),
         "WITH big AS (SELECT id FROM ships) SELECT b.anything FROM big b": ("ok", []),
         "SELECT x.anything, count(*) AS n FROM (SELECT id FROM ships) x ORDER BY n": ("ok", []),

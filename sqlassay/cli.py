@@ -17,9 +17,10 @@ from sqlassay.jobs import benchmark, corpus, evaluation, finetuning, serving, tr
 from sqlassay.models.language_model import DEFAULT_NEW_TOKENS, LanguageModel
 from sqlassay.operators import benchmark_reports, record_lines, results
 from sqlassay.operators.execution import Limits
+from sqlassay.operators.ordering import with_position
 from sqlassay.operators.splitting import DEFAULT_RATIOS, DEFAULT_SEED
 from sqlassay.session import build_session
-from sqlassay.sources import json_files, tables
+from sqlassay.sources import files, json_files, tables
 from sqlassay.sources.outputs import Run, current_run, start_run
 from sqlassay.streaming import ingest, predictions, requests
 
@@ -27,8 +28,8 @@ Handler = Callable[[SparkSession, argparse.Namespace], Run | DataFrame | None]
 
 _FORMATS = {".json": "json", ".jsonl": "json", ".csv": "csv", ".orc": "orc"}
 _ARGUMENTS = {
-    "source": {"help": "table of source_id, question, context and answer"},
-    "records": {"help": "table of instruction records"},
+    "source": {"help": "table of question, context, answer and, optionally, source_id"},
+    "records": {"help": "table of instruction records, or a JSON Lines file or folder of splits"},
     "predictions": {"help": "table of model answers"},
     "questions": {"help": "table of benchmark questions, or one .json file with an array of them"},
     "catalog": {"help": "table of the databases' columns"},
@@ -95,13 +96,13 @@ def _command(*names: str) -> Callable[[Handler], Handler]:
 @_command("source", "output", "--seed", "--cap")
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Filter, deduplicate, shuffle and split a raw source."""
-    return corpus.prepare_splits(_read(spark, args.source, "source_rows"), args.output, args.seed, args.cap)
+    return corpus.prepare_splits(_read_source(spark, args.source), args.output, args.seed, args.cap)
 
 
 @_command("records", "output", "--ratios")
 def _split(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Cut a corpus by ratio in its own order."""
-    return corpus.split_in_order(_read(spark, args.records, "instruction_records"), args.output, args.ratios)
+    return corpus.split_in_order(_read_records(spark, args.records), args.output, args.ratios)
 
 
 @_command("catalog", "output")
@@ -131,14 +132,14 @@ def _dry_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("records", "output", "--config", "--strict")
 def _encode(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Encode records as masked token arrays."""
-    records = _read(spark, args.records, "instruction_records")
+    records = _read_records(spark, args.records)
     return training.encode_records(records, args.output, args.config.max_seq_length, args.strict)
 
 
 @_command("source", "output", "--config", "--cap")
 def _training_set(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Go from a raw source to padded batches."""
-    return training.build_training_set(_read(spark, args.source, "source_rows"), args.output, args.config, args.cap)
+    return training.build_training_set(_read_source(spark, args.source), args.output, args.config, args.cap)
 
 
 @_command("records", "tokenizer", "end_token", "output", "--config")
@@ -146,7 +147,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Write padded batches in the ids of a pretrained model's tokenizer."""
     from tokenizers import Tokenizer
 
-    records, tokenizer = _read(spark, args.records, "instruction_records"), Tokenizer.from_file(args.tokenizer)
+    records, tokenizer = _read_records(spark, args.records), Tokenizer.from_file(args.tokenizer)
     return training.batch_for_model(records, tokenizer, args.end_token, args.output, args.config)
 
 
@@ -154,7 +155,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> Run:
 def _finetune(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Fine-tune a low-rank adapter of the built-in small language model."""
     config = AdapterConfig(rank=args.rank, epochs=args.epochs, seed=args.seed)
-    return finetuning.finetune(_read(spark, args.records, "instruction_records"), args.output, config)
+    return finetuning.finetune(_read_records(spark, args.records), args.output, config)
 
 
 @_command("records", "model", "output", "--max-new-tokens")
@@ -162,14 +163,14 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Answer the held-out records with that model, without and with its adapter."""
     trained = current_run(spark, args.model)
     require(trained is not None, f"{args.model} holds no finished run.")
-    records = _read(spark, args.records, "instruction_records")
+    records = _read_records(spark, args.records)
     return finetuning.predict_held_out(records, LanguageModel.load(trained), args.output, args.max_new_tokens)
 
 
 @_command("records", "generator", "variant", "output")
 def _generate(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Run a text generator over records."""
-    records = _read(spark, args.records, "instruction_records")
+    records = _read_records(spark, args.records)
     return evaluation.generate_predictions(records, args.generator, args.variant, args.output)
 
 
@@ -179,7 +180,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Run:
     answers = _read(spark, args.predictions, "predictions")
     if args.records.endswith(".jsonl"):
         return evaluation.evaluate_files(spark, args.records, answers, args.output, args.strict)
-    return evaluation.evaluate(_read(spark, args.records, "instruction_records"), answers, args.output, args.strict)
+    return evaluation.evaluate(_read_records(spark, args.records), answers, args.output, args.strict)
 
 
 @_command("questions", "catalog", "generator", "variant", "output", "--size", "--seed", "--databases")
@@ -259,6 +260,17 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return tables.read_files(spark, path, table, _FORMATS.get(PurePosixPath(path).suffix, "parquet"))
 
 
+def _read_source(spark: SparkSession, path: str) -> DataFrame:
+    """A fresh download has no ids yet; its rows are numbered as they are read."""
+    source = _read(spark, path, "source_rows")
+    return source if source.where("source_id IS NULL").isEmpty() else with_position(source, name="source_id")[0]
+
+
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    is_json_lines = path.endswith(".jsonl") or files.find(spark, files.join_path(path, "{*.jsonl,*.json,split=*}"))
+    return corpus.load_records(spark, path) if is_json_lines else _read(spark, path, "instruction_records")
+
+
 def _read_questions(spark: SparkSession, path: str) -> DataFrame:
     return json_files.read_questions(spark, path) if path.endswith(".json") else _read(spark, path, "bench_questions")
 

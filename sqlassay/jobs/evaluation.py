@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import share, value_where
+from sqlassay.jobs.corpus import judge_files
 from sqlassay.models import note_classifier
 from sqlassay.operators import record_lines
 from sqlassay.operators.generation import GeneratorLoader, with_generated_text
-from sqlassay.operators.ordering import with_position
 from sqlassay.operators.records import FIELDS, in_splits, invalid_records, require_clean_splits, valid_records
 from sqlassay.operators.scoring import METRICS, VARIANTS, score_records, summarise
-from sqlassay.sources import json_files
 from sqlassay.sources.outputs import Run, start_run
 
 _RESULT_COLUMNS = ("example_id", "variant_name", "instruction", "expected", "actual", "missing", *METRICS)
@@ -52,8 +51,7 @@ def evaluate_files(
     spark: SparkSession, path: str, predictions: DataFrame, output_dir: str, strict: bool = False
 ) -> Run:
     """``evaluate`` for test records in JSON Lines, whose ``example_id`` is their line number counted over all files."""
-    lines, _ = with_position(json_files.read_lines(spark, path, pattern="*"), *record_lines.LINE, name="example_id")
-    judged = record_lines.judge_lines(lines)
+    judged = judge_files(spark, path)
     test = judged.where("accepted").select("example_id", F.lit("test").alias("split_name"), *FIELDS)
     if strict:
         record_lines.require_sound_files(record_lines.file_verdicts(judged))

@@ -86,14 +86,18 @@ def with_total_through_ties(
 ) -> DataFrame:
     """Add the aggregate ``total`` over each row's ties as ``tie_total``, and its ``running_total`` through them.
 
-    This is SQL's default window frame, from which rank, dense rank and running sums all follow. Ties are
-    aggregated first, so a value that most rows share is one row of the scan. Nulls sort lowest and tie.
+    This is SQL's default window frame, from which ranks and running sums follow. Ties are aggregated first, so a
+    value that most rows share is one row of the scan. Nulls sort lowest and tie.
     """
     ties = rows.groupBy(*group, order).agg(total.alias("tie_total")).withColumn("running_total", F.col("tie_total"))
     running = running_in_order(ties, {"running_total": F.sum}, [direction(order)], group)
-    # Inside a struct, null keys match each other.
-    tie = F.struct(*group, order).alias("_tie")
-    return join_lookup(rows.select("*", tie), running.select(tie, "tie_total", "running_total"), ["_tie"]).drop("_tie")
+    return _join_on_ties(rows, running, [*group, order])
+
+
+def with_dense_rank(rows: DataFrame, order: str, direction: Callable[[str], Column], name: str) -> DataFrame:
+    """Add each row's place among the distinct values of ``order``. Nulls sort lowest and tie."""
+    places, _ = with_position(rows.select(order).distinct(), direction(order), name=name)
+    return _join_on_ties(rows, places, [order])
 
 
 def running_by_id(rows: DataFrame, aggregates: Aggregates, row_id: str, group: Sequence[str]) -> DataFrame:
@@ -115,6 +119,12 @@ def with_position_by_id(rows: DataFrame, row_id: str, group: Sequence[str], name
     return running_by_id(rows.withColumn(name, F.lit(1)), {name: F.sum}, row_id, group)
 
 
+def _join_on_ties(rows: DataFrame, figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Inside a struct, null keys match each other."""
+    tie = F.struct(*columns).alias("_tie")
+    return join_lookup(rows.select("*", tie), figures.select("*", tie).drop(*columns), ["_tie"]).drop("_tie")
+
+
 def _scan(
     rows: DataFrame,
     aggregates: Aggregates,

@@ -10,7 +10,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlassay.operators.ordering import top_rows, with_position, with_total_through_ties
+from sqlassay.operators.ordering import top_rows, with_dense_rank, with_position, with_total_through_ties
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.sources.tables import read_table
 
@@ -86,8 +86,7 @@ FROM customer
 def balance_dense_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank over a whole table: each customer's place among all distinct balances."""
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_name", "c_acctbal")
-    ranked = with_total_through_ties(customers, F.max(F.lit(1)), "c_acctbal", F.desc)
-    return ranked.select(*customers.columns, F.col("running_total").alias("balance_rank"))
+    return with_dense_rank(customers, "c_acctbal", F.desc, "balance_rank")
 
 
 RUNNING_ORDER_TOTAL_SQL = """

@@ -17,7 +17,7 @@ RECORD_COLUMNS = {"instruction": "instruction", "input": "input_text", "schema":
 SPLIT_FOLDERS = {"train": "train", "validation": "val", "test": "test"}
 
 
-def read_lines(spark: SparkSession, path: str, pattern: str = "*.{jsonl,json}") -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a JSON Lines file, or of all such files under a folder, in the form of ``record_lines``.
 
     A folder of part files counts as one file, and the splits of ``write_splits`` as ``train.jsonl`` and so on.
@@ -25,6 +25,7 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*.{jsonl,json}")
     chunks, whose line counts give each other's offsets. A file without any bytes shows as one null line, so that it
     can be reported as empty.
     """
+    pattern = "*.{jsonl,json}" if files.is_folder(spark, path) else "*"
     text = spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = pinned(
         text.select(

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from sqlassay.operators import encoding, ordering, partitioning, results
 from sqlassay.session import build_session
 from tests import odd_tables
 
@@ -52,3 +53,20 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["medium_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Lower every size threshold, so that small tables take the paths meant for large ones."""
+    for module, name, value in (
+        (partitioning, "SCAN_TASK_BYTES", 0),
+        (partitioning, "TINY_TASK_BYTES", 0),
+        (partitioning, "SKEW_FREE_BYTES", 0),
+        (partitioning, "ROWS_PER_SALT", 10),
+        (ordering, "MAX_TOP_ROWS", 3),
+        (ordering, "MAX_TOP_ROWS_PER_GROUP", 3),
+        (encoding, "BROADCAST_TOKENS", 50),
+        (results, "MAX_ROWS_PER_TASK", 30),
+        (results, "MAX_BROADCAST_RUNS", 0),
+    ):
+        monkeypatch.setattr(module, name, value)

@@ -1,4 +1,4 @@
-"""Each subcommand reaches its job with the right arguments."""
+"""Each subcommand reaches its job with the right arguments. The rows that tests write here are made up."""
 
 from __future__ import annotations
 
@@ -62,11 +62,21 @@ def test_evaluations_report_both_variants(command, words):
     assert report["base"]["examples"] == report["adapter"]["examples"] > 0
 
 
-def test_finetune_predict_and_evaluate_chain_through_their_folders(command, tmp_path):
-    command(f"finetune @instruction_records {tmp_path}/model --epochs 1 --rank 2")
-    predicted = json.loads(command(f"predict @instruction_records {tmp_path}/model OUT"))
-    report = json.loads(command(f"evaluate @instruction_records {predicted['folder']}/predictions OUT"))
-    assert report["adapter"]["examples"] > report["adapter"]["missing_predictions"] == 0
+def test_commands_chain_from_a_download_to_a_report(command, tmp_path):
+    rows = [{"question": f"Row {at}?", "context": "t(a)", "answer": f"SELECT {at} FROM t"} for at in range(30)]
+    (tmp_path / "download.jsonl").write_text("\n".join(map(json.dumps, rows)))
+    splits = json.loads(command(f"prepare {tmp_path}/download.jsonl OUT"))["folder"] + "/splits"
+    assert json.loads(command(f"finetune {splits} {tmp_path}/model --epochs 1 --rank 2"))["train_examples"] == 24
+    predictions = json.loads(command(f"predict {splits} {tmp_path}/model OUT"))["folder"] + "/predictions"
+    adapter = json.loads(command(f"evaluate {splits} {predictions} OUT"))["adapter"]
+    assert (adapter["examples"], adapter["missing_predictions"]) == (3, 0)
+
+
+def test_requests_in_a_json_file(spark, command, tmp_path):
+    (tmp_path / "requests.jsonl").write_text(json.dumps({"request_id": 7, "prompt": "it's"}))
+    folder = json.loads(command(f"serve {tmp_path}/requests.jsonl OUT"))["folder"]
+    sql = "SELECT * FROM example_table WHERE description LIKE '%it''s%';"
+    assert spark.read.parquet(f"{folder}/responses").collect() == [(7, 200, None, sql)]
 
 
 def test_batches_take_a_tokenizer_file(command, small_dir, tmp_path):

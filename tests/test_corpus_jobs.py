@@ -163,8 +163,8 @@ def test_strict_loading_names_the_first_fault(spark, tmp_path, texts, complaint)
 def test_a_written_split_loads_back_as_one_file_in_order(spark, tmp_path):
     run = corpus.prepare_splits(source(spark, 200), tmp_path)
     loaded = corpus.load_records(spark, json_files.split_folder(run.path(corpus.SPLITS_FOLDER), "train"))
-    written = run.rows.where("split_name = 'train'").select("position", *FIELDS).collect()
-    assert_same_rows(loaded.drop("dataset"), [("train.jsonl", *row) for row in written])
+    written = run.rows.where("split_name = 'train'").select("position", "split_name", *FIELDS)
+    assert_same_rows(loaded.drop("origin"), written.collect())
 
 
 def test_ingest_writes_records_and_quarantine(spark, tmp_path):

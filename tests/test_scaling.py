@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sqlassay.operators import encoding, ordering, partitioning, results
+from sqlassay.operators import ordering, partitioning
 from sqlassay.operators.graph import hops_from
 from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.workspace import scratch_folder, shared_folder
@@ -20,22 +20,6 @@ from tests.helpers import assert_same_rows, duckdb_over
 from tests.test_queries import BRUTE_FORCE, QUERIES, SQL
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    for module, name, value in (
-        (partitioning, "SCAN_TASK_BYTES", 0),
-        (partitioning, "TINY_TASK_BYTES", 0),
-        (partitioning, "SKEW_FREE_BYTES", 0),
-        (partitioning, "ROWS_PER_SALT", 10),
-        (ordering, "MAX_TOP_ROWS", 3),
-        (ordering, "MAX_TOP_ROWS_PER_GROUP", 3),
-        (encoding, "BROADCAST_TOKENS", 50),
-        (results, "MAX_ROWS_PER_TASK", 30),
-        (results, "MAX_BROADCAST_RUNS", 0),
-    ):
-        monkeypatch.setattr(module, name, value)
-
-
 @pytest.mark.parametrize(
     "name",
     """

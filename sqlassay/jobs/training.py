@@ -41,7 +41,7 @@ def plan_training(lines: DataFrame, config: TrainingConfig = TrainingConfig()) -
     # Other files only show that their dataset exists, so their lines aren't parsed.
     judged = record_lines.judge_lines(lines.withColumn("line_text", F.when(is_used, F.col("line_text"))))
     verdict = F.struct("status", "records")
-    files = record_lines.file_verdicts(judged).groupBy("dataset")
+    files = record_lines.file_statuses(judged).groupBy("dataset")
     datasets = files.agg(*(value_where(verdict, file_name=name).alias(split) for split, name in names.items()))
 
     status = {split: F.coalesce(f"{split}.status", F.lit("missing")) for split in names}

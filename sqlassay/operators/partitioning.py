@@ -1,18 +1,23 @@
-"""Keep work evenly spread: over the cores when an input is small, and over many tasks when a join key is hot."""
+"""Keep work evenly spread: over the cores when an input is small, and over many tasks when a key is hot."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName
 from sqlassay.sources.small_tables import small_table
 
+# Input per core from which ``spread`` and ``spread_if_tiny`` leave the partitioning to Spark.
 SCAN_TASK_BYTES = 128 << 20
 TINY_TASK_BYTES = 2 << 20
+
+# An input this small fits one task whatever its keys. In larger ones a key gets a task for every so many rows.
 SKEW_FREE_BYTES = 4 << 20
 ROWS_PER_SALT = 25_000
 MAX_HOT_KEYS = 10_000
@@ -48,6 +53,21 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows that were delivered under the same ``key``, in a batch or over the life of a stream.
+
+    Spark thins out repeats before the shuffle only in a batch. On a stream that is done here, per Arrow batch, so
+    that a flood of one row doesn't all go to the task that holds its state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, probe: DataFrame | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from sqlassay.functions.grounding import rejection
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.prompts import correction_prompt, rejection_message, template_sql
 from sqlassay.functions.text import is_blank, or_empty, strip
-from sqlassay.operators.partitioning import spread_if_tiny, with_computed
+from sqlassay.operators.partitioning import spread_if_tiny, with_computed, without_repeats
 
 MAX_REQUEST_LENGTH = 4000
 OK, BAD_REQUEST, UNPROCESSABLE, INTERNAL_ERROR = 200, 400, 422, 500
@@ -32,7 +32,7 @@ def needs_model() -> Column:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request once, however often it was delivered. Works on a stream too."""
-    return spread_if_tiny(requests.dropDuplicates(["request_id"]), "request_id")
+    return spread_if_tiny(without_repeats(requests, "request_id"), "request_id")
 
 
 def answer_from_template(requests: DataFrame) -> DataFrame:

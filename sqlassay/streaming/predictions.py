@@ -10,7 +10,7 @@ from sqlassay.functions.expressions import share
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
-from sqlassay.operators.partitioning import join_lookup, spread_if_tiny
+from sqlassay.operators.partitioning import join_lookup, spread_if_tiny, without_repeats
 from sqlassay.operators.records import record_problem
 from sqlassay.operators.scoring import METRICS, with_text_metrics
 from sqlassay.sources.files import join_path
@@ -56,7 +56,7 @@ def track_hourly_rates(predictions: DataFrame, output_dir: str, interval: str |
         (~sql_form("candidate")["well_formed"]).alias("invalid"),
         keyword_gate("candidate").isNotNull().alias("unsafe"),
     )
-    hours = judged.dropDuplicates(["prediction_id"]).groupBy("variant_name", "hour_start")
+    hours = without_repeats(judged, "prediction_id").groupBy("variant_name", "hour_start")
     rates = hours.agg(
         F.count("*").alias("prediction_count"),
         share("invalid").alias("invalid_rate"),

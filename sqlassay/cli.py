@@ -11,17 +11,15 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sqlassay.config import AdapterConfig, TrainingConfig, read_training_config
-from sqlassay.errors import require
-from sqlassay.jobs import benchmark, corpus, evaluation, finetuning, serving, training
-from sqlassay.models.language_model import DEFAULT_NEW_TOKENS, LanguageModel
+from sqlassay.config import TrainingConfig, read_training_config
+from sqlassay.jobs import benchmark, corpus, evaluation, serving, training
 from sqlassay.operators import benchmark_reports, record_lines, results
 from sqlassay.operators.execution import Limits
 from sqlassay.operators.ordering import with_position
 from sqlassay.operators.splitting import DEFAULT_RATIOS, DEFAULT_SEED
 from sqlassay.session import build_session
 from sqlassay.sources import files, json_files, tables
-from sqlassay.sources.outputs import Run, current_run, start_run
+from sqlassay.sources.outputs import Run, start_run
 from sqlassay.streaming import ingest, predictions, requests
 
 Handler = Callable[[SparkSession, argparse.Namespace], Run | DataFrame | None]
@@ -45,15 +43,11 @@ _ARGUMENTS = {
     "variant": {"help": "variant name to store with the predictions"},
     "tokenizer": {"help": "the model's tokenizer.json"},
     "end_token": {"help": "the token that ends an answer"},
-    "model": {"help": "output folder of the finetune command"},
     "output": {"help": "output folder"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--cap": {"type": int, "help": "keep only this many examples"},
     "--ratios": {"type": float, "nargs": 3, "default": DEFAULT_RATIOS},
     "--config": {"type": read_training_config, "default": TrainingConfig(), "help": "YAML training configuration"},
-    "--rank": {"type": int, "default": AdapterConfig.rank},
-    "--epochs": {"type": int, "default": AdapterConfig.epochs},
-    "--max-new-tokens": {"type": int, "default": DEFAULT_NEW_TOKENS},
     "--strict": {"action": "store_true", "help": "fail on an invalid or repeated record or an empty split"},
     "--attempts": {"help": "table of logged model attempts"},
     "--generator": {"type": pkgutil.resolve_name, "help": "package.module:function that loads a text generator"},
@@ -151,22 +145,6 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> Run:
     return training.batch_for_model(records, tokenizer, args.end_token, args.output, args.config)
 
 
-@_command("records", "output", "--rank", "--epochs", "--seed")
-def _finetune(spark: SparkSession, args: argparse.Namespace) -> Run:
-    """Fine-tune a low-rank adapter of the built-in small language model."""
-    config = AdapterConfig(rank=args.rank, epochs=args.epochs, seed=args.seed)
-    return finetuning.finetune(_read_records(spark, args.records), args.output, config)
-
-
-@_command("records", "model", "output", "--max-new-tokens")
-def _predict(spark: SparkSession, args: argparse.Namespace) -> Run:
-    """Answer the held-out records with that model, without and with its adapter."""
-    trained = current_run(spark, args.model)
-    require(trained is not None, f"{args.model} holds no finished run.")
-    records = _read_records(spark, args.records)
-    return finetuning.predict_held_out(records, LanguageModel.load(trained), args.output, args.max_new_tokens)
-
-
 @_command("records", "generator", "variant", "output")
 def _generate(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Run a text generator over records."""

@@ -9,7 +9,6 @@ from pathlib import Path
 import yaml
 
 from sqlassay.errors import require
-from sqlassay.models.copy_tokens import SPECIAL_TOKENS
 from sqlassay.operators.encoding import DEFAULT_BATCH_SIZE, DEFAULT_MAX_LENGTH, require_batch_size, require_max_length
 from sqlassay.operators.splitting import DEFAULT_SEED
 
@@ -35,24 +34,6 @@ class TrainingConfig:
         require(0 <= self.warmup_ratio <= 1, "The warm-up ratio must lie between 0 and 1.")
 
 
-@dataclass(frozen=True)
-class AdapterConfig:
-    """How the built-in language model is pretrained and its low-rank adapter fine-tuned."""
-
-    rank: int = 16
-    epochs: int = 2
-    pretraining_epochs: int = 1
-    learning_rate: float = 0.02
-    vocabulary_size: int = 512
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self) -> None:
-        require(self.rank >= 1, "The adapter's rank must be at least 1.")
-        require(self.epochs >= 1 and self.pretraining_epochs >= 1, "Each stage needs at least one epoch.")
-        require(self.learning_rate > 0, "The learning rate must be positive.")
-        require(self.vocabulary_size > len(SPECIAL_TOKENS), "The vocabulary must hold more than the special tokens.")
-
-
 def read_training_config(path: str | Path) -> TrainingConfig:
     """Read a YAML file that may be shared with a trainer; settings that concern only the trainer are passed over."""
     settings = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}

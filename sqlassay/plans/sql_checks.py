@@ -1,4 +1,4 @@
-"""Queries that judge SQL text: extraction, gates, form, grammar and schema grounding."""
+"""Queries that judge SQL text: extraction, gates, form and schema grounding."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from sqlassay.functions.query_names import query_names
 from sqlassay.functions.safety import keyword_gate, strict_gate
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.jobs import corpus
-from sqlassay.operators.grammar import with_grammar_check
 from sqlassay.operators.partitioning import spread, spread_if_tiny, with_computed
 from sqlassay.operators.serving import distinct_requests
 from sqlassay.sources.tables import read_table
@@ -28,12 +27,6 @@ def extract_sql_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_sql_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each prediction's candidate is one statement by SQLite's grammar, and where parsing fails if not."""
-    candidates = _predictions(spark, data_dir).select("prediction_id", sql_candidate("actual").alias("candidate"))
-    return with_grammar_check(candidates, "candidate")
-
-
 def safety_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword gate's decision on each request that brings its own SQL."""
     gated = _supplied_sql(spark, data_dir).withColumn("reason", keyword_gate("model_response"))

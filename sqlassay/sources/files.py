@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import json
 from contextlib import closing
 from typing import Any
 
-import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -32,39 +30,19 @@ def make_folder(spark: SparkSession, location: str) -> None:
 
 
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
-    """Write a small document, such as a report's summary, as one new file."""
-    _write_bytes(spark, location, json.dumps(document, indent=2, ensure_ascii=False).encode())
-
-
-def read_json(spark: SparkSession, location: str) -> Any:
-    return json.loads(_read_bytes(spark, location))
-
-
-def write_arrays(spark: SparkSession, location: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write a small model's weights as one new ``.npz`` file."""
-    content = io.BytesIO()
-    np.savez(content, **arrays)
-    _write_bytes(spark, location, content.getvalue())
-
-
-def read_arrays(spark: SparkSession, location: str) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(_read_bytes(spark, location))))
-
-
-def _write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
-    """The file gets its name only once it is whole, since a report's presence marks its run as complete."""
+    """Write a small document as one new file. It gets its name only once it is whole, since a report marks its run."""
     file_system, path = _resolve(spark, location)
     partial = path.suffix(".partial")
     with closing(file_system.create(partial, False)) as stream:
-        stream.write(content)
+        stream.write(json.dumps(document, indent=2, ensure_ascii=False).encode())
     if not file_system.rename(partial, path):
         raise OSError(f"Could not finish writing {location}.")
 
 
-def _read_bytes(spark: SparkSession, location: str) -> bytes:
+def read_json(spark: SparkSession, location: str) -> Any:
     file_system, path = _resolve(spark, location)
     with closing(file_system.open(path)) as stream:
-        return stream.readAllBytes()
+        return json.loads(stream.readAllBytes())
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

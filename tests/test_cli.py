@@ -66,8 +66,7 @@ def test_commands_chain_from_a_download_to_a_report(command, tmp_path):
     rows = [{"question": f"Row {at}?", "context": "t(a)", "answer": f"SELECT {at} FROM t"} for at in range(30)]
     (tmp_path / "download.jsonl").write_text("\n".join(map(json.dumps, rows)))
     splits = json.loads(command(f"prepare {tmp_path}/download.jsonl OUT"))["folder"] + "/splits"
-    assert json.loads(command(f"finetune {splits} {tmp_path}/model --epochs 1 --rank 2"))["train_examples"] == 24
-    predictions = json.loads(command(f"predict {splits} {tmp_path}/model OUT"))["folder"] + "/predictions"
+    predictions = json.loads(command(f"generate {splits} {TEMPLATE} adapter OUT"))["folder"] + "/predictions"
     adapter = json.loads(command(f"evaluate {splits} {predictions} OUT"))["adapter"]
     assert (adapter["examples"], adapter["missing_predictions"]) == (3, 0)
 
@@ -79,8 +78,8 @@ def test_requests_in_a_json_file(spark, command, tmp_path):
     assert spark.read.parquet(f"{folder}/responses").collect() == [(7, 200, None, sql)]
 
 
-def test_batches_take_a_tokenizer_file(command, small_dir, tmp_path):
-    subword_tokenizer(small_dir).save(f"{tmp_path}/tokenizer.json")
+def test_batches_take_a_tokenizer_file(command, tmp_path):
+    subword_tokenizer().save(f"{tmp_path}/tokenizer.json")
     assert json.loads(command(f"batch @instruction_records {tmp_path}/tokenizer.json </s> OUT"))["end_id"] == 1
 
 

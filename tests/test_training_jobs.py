@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from tokenizers import ByteLevelBPETokenizer, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 from tokenizers.processors import TemplateProcessing
 
 from sqlassay.config import TrainingConfig, read_training_config
@@ -23,10 +24,10 @@ def records(spark, *rows):
     return table(spark, "instruction_records", full)
 
 
-def subword_tokenizer(data_dir):
-    tokenizer = ByteLevelBPETokenizer()
-    answers = [record.output_text for record in slow.valid_records(data_dir)]
-    tokenizer.train_from_iterator(answers, vocab_size=600, special_tokens=["<s>", "</s>"], show_progress=False)
+def subword_tokenizer():
+    merges = [("S", "E"), ("L", "E"), ("SE", "LE"), ("C", "T"), ("t", "h"), ("th", "e")]
+    tokens = ["<s>", "</s>", *sorted(ByteLevel.alphabet()), *map("".join, merges)]
+    tokenizer = ByteLevelBPETokenizer({token: number for number, token in enumerate(tokens)}, merges)
     tokenizer.post_processor = TemplateProcessing("<s> $A", special_tokens=[("<s>", 0)])
     return Tokenizer.from_str(tokenizer.to_str())
 
@@ -62,7 +63,7 @@ def test_other_lengths_and_batch_sizes(spark, small_dir, max_length, batch_size)
 
 
 def test_batches_in_a_pretrained_tokenizers_ids(spark, odd_dir, tmp_path):
-    tokenizer, config = subword_tokenizer(odd_dir), TrainingConfig(max_seq_length=220, batch_size=3)
+    tokenizer, config = subword_tokenizer(), TrainingConfig(max_seq_length=220, batch_size=3)
     run = training.batch_for_model(
         read_table(spark, odd_dir, "instruction_records"), tokenizer, "</s>", tmp_path, config
     )

@@ -151,6 +151,7 @@ def _features(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarra
     gap = bytes(_VOTING_SPAN)
     content, bounds = utf8(pa.array([*(part for text in filled for part in (gap, text)), gap]))
     entropies = _entropies(content, bounds)
+    entropies[bounds[::2, None] + np.arange(_VOTING_SPAN)] = _ENTROPY_CLASSES
 
     keys = (np.append(ranks, _ENTROPY_CLASSES) << 32).take(entropies) | np.arange(len(content))
     winners = sliding_minimum(keys, _VOTING_SPAN)

@@ -91,6 +91,7 @@ class Encoder:
         content, bounds = utf8(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = self._is_space.take(content[:-1]) & self._starts_word.take(content[1:])
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(content, cuts).dictionary_encode()

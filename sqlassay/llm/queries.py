@@ -57,7 +57,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, how many lie in repeats of 35 words or more, and a digest of the others."""
     cut = remove_repeats(read_corpus(spark, data_dir))
     kept = F.array_join(F.array_remove(F.split("text", r"[ \t-\r]"), ""), " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 TEXTS_WITHOUT_REPEATS_SQL = r"""

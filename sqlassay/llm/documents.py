@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from sqlassay.functions.expressions import ColumnOrName, as_column
 from sqlassay.operators.partitioning import spread_if_tiny
 from sqlassay.sources.tables import table_path
+from sqlassay.sources.workspace import stored_and_counted
+
+# Up to so many ids of eight bytes are broadcast.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -42,6 +46,12 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
+def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The documents that are (``semi``) or are not (``anti``) among ``ids``. Few ids spare the texts a shuffle."""
+    ids, count = stored_and_counted(ids.select("doc_id"))
+    return docs.join(F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, docs["doc_id"] == ids["doc_id"], how)
+
+
 def uniform(*keys: ColumnOrName) -> Column:
     """A number from 0 to 1 that looks random but depends on ``keys`` alone, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sqlassay.errors import require
 from sqlassay.llm.arrays import mix, offsets, owners, run_bounds
 from sqlassay.llm.components import connected_components
-from sqlassay.llm.documents import one_per_id, texts_of, uniform
+from sqlassay.llm.documents import filter_by_ids, one_per_id, texts_of, uniform
 from sqlassay.llm.tasks import Columns, byte_strings, map_groups, map_texts, utf8
 from sqlassay.llm.words import Words
 from sqlassay.operators.partitioning import join_lookup
@@ -136,7 +136,7 @@ def _candidates(embedded: DataFrame, ids: DataFrame, search: ChosenPaths) -> Dat
         placed = _split(frontier, search.threshold)
         placed = stored(placed.join(ids, "doc_id", "semi") if depth == 1 else placed)
         buckets = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        placed = stored(join_lookup(placed, buckets.where(F.col("size") > 1), ["path"], "inner"))
+        placed = stored(join_lookup(placed, stored(buckets.where(F.col("size") > 1)), ["path"], "inner"))
         small.append(placed.where(~too_large).select("path", "doc_id"))
         crowded = placed.where(too_large)
         if depth == search.max_depth or crowded.isEmpty():
@@ -179,7 +179,7 @@ def _check_families(members: DataFrame, texts: DataFrame, search: ChosenPaths) -
     """For each text and tile in which it has links: their number, and the ``leader`` that they connect it to."""
     needed = F.greatest(F.count("*") / search.block_size, F.sum("n_chars") / search.block_chars)
     sizes = members.groupBy("family").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    members = join_lookup(members, sizes, ["family"], "inner").join(texts, "doc_id")
+    members = join_lookup(members, sizes, ["family"], "inner").join(filter_by_ids(texts, members, "semi"), "doc_id")
     members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),

@@ -73,37 +73,39 @@ def reads_named(names: Column, qualifier: Column) -> Column:
     return F.filter(names["tables"], lambda read: qualifier.isin(read["table_name"], read["alias"]))
 
 
-def _violations(names: Column, tables: Column) -> Column:
-    def is_unknown(read: Column) -> Column:
-        return ~holds(tables["name"], read["table_name"])
+def is_unknown_table(read: Column, tables: Column) -> Column:
+    """Whether one of the tables of ``query_names`` is neither a WITH name nor among the ``tables`` of a catalog."""
+    return ~read["is_cte"] & ~holds(tables["name"], read["table_name"])
+
+
+def column_violation(column: Column, names: Column, tables: Column) -> Column:
+    """``struct(kind, name)`` if one of the columns of ``query_names`` doesn't fit the ``tables`` of a catalog."""
+    qualifier, name = column["qualifier"], column["column_name"]
 
-    def check_qualified(column: Column, reads: Column) -> Column:
+    def check_qualified(reads: Column) -> Column:
         """A WITH query has no listed columns, and an unknown table is reported once rather than per column."""
-        listed = F.exists(
-            tables,
-            lambda table: holds(reads["table_name"], table["name"])
-            & holds(table["columns"], column["column_name"]),
-        )
-        exempt = F.exists(reads, lambda read: read["is_cte"] | is_unknown(read))
-        return F.when(F.size(reads) == 0, _violation("qualifier", column["qualifier"])).when(
-            ~(listed | exempt), _violation("qualified_column", column["column_name"])
+        meant = reads["table_name"]
+        listed = F.exists(tables, lambda table: holds(meant, table["name"]) & holds(table["columns"], name))
+        exempt = F.exists(reads, lambda read: read["is_cte"] | is_unknown_table(read, tables))
+        return F.when(F.size(reads) == 0, _violation("qualifier", qualifier)).when(
+            ~(listed | exempt), _violation("qualified_column", name)
         )
 
-    def check_bare(column: Column) -> Column:
-        """A quoted bare name always passes, because many dialects read it as a string when it is no column."""
-        listed = F.exists(tables, lambda table: holds(table["columns"], column["column_name"]))
-        return F.when(~(column["quoted"] | listed), _violation("bare_column", column["column_name"]))
+    # A quoted bare name always passes, because many dialects read it as a string when it is no column.
+    passes_bare = column["quoted"] | F.exists(tables, lambda table: holds(table["columns"], name))
+    return (
+        F.when(column["is_output_alias"], None)
+        .when(qualifier == "", F.when(~passes_bare, _violation("bare_column", name)))
+        .when(~holds(names["derived"], qualifier), let(reads_named(names, qualifier), check_qualified))
+    )
 
-    def check(column: Column) -> Column:
-        qualifier = column["qualifier"]
-        qualified = let(reads_named(names, qualifier), lambda reads: check_qualified(column, reads))
-        return F.when(qualifier == "", check_bare(column)).when(~holds(names["derived"], qualifier), qualified)
 
-    unknown_tables = F.filter(names["tables"], lambda read: ~read["is_cte"] & is_unknown(read))
-    input_columns = F.filter(names["columns"], lambda column: ~column["is_output_alias"])
+def _violations(names: Column, tables: Column) -> Column:
+    unknown_tables = F.filter(names["tables"], lambda read: is_unknown_table(read, tables))
+    of_columns = F.transform(names["columns"], lambda column: column_violation(column, names, tables))
     return F.array_union(
         F.transform(unknown_tables, lambda read: _violation("table", read["table_name"])),
-        F.filter(F.transform(input_columns, check), lambda violation: violation.isNotNull()),
+        F.filter(of_columns, lambda violation: violation.isNotNull()),
     )
 
 

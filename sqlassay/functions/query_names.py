@@ -7,6 +7,8 @@ defined anywhere in the query is known everywhere in it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,10 +17,15 @@ from sqlassay.functions.sql_text import flattened_levels, plain_name, sql_form
 from sqlassay.functions.text import matches
 from sqlassay.functions.token_line import PATH, token_line
 
+_MoreFields = Callable[[Column], list[Column]]
+
 _CLAUSE_END = r"(?:\)|WHERE|BY|HAVING|QUALIFY|LIMIT|UNION|INTERSECT|EXCEPT|SELECT)"
 _SELECT_LIST = rf" SELECT(?: (?!FROM|{_CLAUSE_END})\S++)*+"
-# The start of a parenthesised join, whose first table has no keyword before it.
-_NESTED_JOIN = rf"\)(?=(?: {PATH}| \(| AS){{1,3}} JOIN)"
+# A parenthesis where a FROM list expects a table, and a quick sign that one may hold something other than a query.
+_OPENING = r"(?:FROM|JOIN|,) \("
+_TABLE_GROUP = rf"(?:{_SELECT_LIST}(?= FROM)|(?= JOIN)|\G(?<=\())(?: (?!{_CLAUSE_END}|{_OPENING})\S++)*+ {_OPENING}"
+_NO_QUERY = " (?!SELECT|WITH|VALUES|JOIN)"
+_MAYBE_TABLE_GROUP = rf"\((?<=(?:FROM|JOIN|,) \(){_NO_QUERY}"
 # Groups: the select list and the FROM list. A FROM without a SELECT, as in SUBSTRING, starts none.
 _FROM_CLAUSE = rf"(?:({_SELECT_LIST}) FROM| JOIN)((?: (?!{_CLAUSE_END})\S++)*+)"
 # An item of a FROM list. Groups: the name of a table or table function (none for a subquery), and the alias.
@@ -38,18 +45,63 @@ def query_names(sql: ColumnOrName) -> Column:
     * ``columns``: ``struct(qualifier, column_name, quoted, is_output_alias)``; the qualifier is '' if bare
     * ``derived``: the WITH names and subquery aliases, whose columns no schema lists
     """
-    line = F.regexp_replace(flattened_levels(token_line(sql)), _NESTED_JOIN, ") JOIN")
-    return F.when(sql_form(sql)["single_query"], let(line, _names))
+    levels = let(token_line(sql), _levels)
+    return F.when(sql_form(sql)["single_query"], let(levels, lambda line: _names(line, lambda path: [])))
+
+
+def placed_names(sql: ColumnOrName) -> Column:
+    """``query_names`` with every reference, each with its ``place`` in the ``token_line``. The text must be a query."""
+
+    def with_place(token: Column, place: Column) -> Column:
+        return F.when(token.rlike(f"^{PATH}"), F.concat_ws("..", place, token)).otherwise(token)
+
+    def place_of(path: Column) -> list[Column]:
+        return [F.substring_index(path, ".", 1).cast("int").alias("place")]
+
+    placed = F.array_join(F.transform(F.split(token_line(sql), " "), with_place), " ")
+    return let(let(placed, _levels), lambda line: _names(line, place_of))
+
+
+def last_part(path: Column) -> Column:
+    return plain_name(F.substring_index(path, ".", -1))
+
+
+def qualifier_part(path: Column) -> Column:
+    """The part before the last, or '' for a bare name."""
+    return plain_name(F.substring_index(F.substring_index(F.concat(F.lit("."), path), ".", -2), ".", 1))
+
+
+def _levels(line: Column) -> Column:
+    """The flattened line, in which tables in parentheses, as in ``FROM (t, (u JOIN v))``, follow a JOIN like others.
+
+    The n-th opening parenthesis stands for the part after the n-th closing one. Each pass reaches one level deeper.
+    """
+
+    def one_pass(flat: Column) -> Column:
+        def marked(openings: Column) -> Column:
+            def mark(part: Column, index: Column) -> Column:
+                holds_tables = (F.get(openings, index - 1) == "(T") & part.rlike(f"^{_NO_QUERY}")
+                return F.when(holds_tables, F.concat(F.lit(" JOIN"), part)).otherwise(part)
+
+            return F.array_join(F.transform(F.split(flat, r"\)"), mark), ")")
 
+        return let(matches(F.regexp_replace(flat, _TABLE_GROUP, "$0T"), r"\(T?"), marked)
 
-def _names(line: Column) -> Column:
+    def until_stable(last_two: Column, _: Column) -> Column:
+        return F.when(last_two[0] == last_two[1], last_two).otherwise(F.array(one_pass(last_two[0]), last_two[0]))
+
+    passes = F.when(line.rlike(_MAYBE_TABLE_GROUP), matches(line, r"\(")).otherwise(F.array())
+    return F.aggregate(passes, F.array(flattened_levels(line), F.lit("")), until_stable)[0]
+
+
+def _names(line: Column, more_fields: _MoreFields) -> Column:
     def assemble(from_lists: Column, with_names: Column, output_aliases: Column) -> Column:
         found = F.arrays_zip(matches(from_lists, _SOURCE, 1), matches(from_lists, _SOURCE, 2))
         return let(
             found.cast("array<struct<name string, alias string>>"),
             lambda sources: F.struct(
-                _tables(sources, with_names).alias("tables"),
-                _columns(line, from_lists, output_aliases).alias("columns"),
+                _tables(sources, with_names, more_fields).alias("tables"),
+                _columns(line, from_lists, output_aliases, more_fields).alias("columns"),
                 F.array_union(with_names, _subquery_aliases(sources)).alias("derived"),
             ),
         )
@@ -58,38 +110,35 @@ def _names(line: Column) -> Column:
     from_lists = F.concat_ws(" ,", F.lit(""), matches(line, _FROM_CLAUSE, 2))
     with_names = matches(line, _WITH_NAME, 1)
     output_aliases = matches(F.concat_ws("", matches(line, _SELECT_LIST)), _OUTPUT_ALIAS, 1)
-    return let_all([from_lists, F.transform(with_names, plain_name), F.transform(output_aliases, plain_name)], assemble)
+    return let_all([from_lists, F.transform(with_names, last_part), F.transform(output_aliases, last_part)], assemble)
 
 
-def _tables(sources: Column, with_names: Column) -> Column:
+def _tables(sources: Column, with_names: Column, more_fields: _MoreFields) -> Column:
     def describe(source: Column) -> Column:
-        name = _last_part(source["name"])
-        alias = F.when(source["alias"] == "", name).otherwise(plain_name(source["alias"]))
-        return F.struct(name.alias("table_name"), alias.alias("alias"), holds(with_names, name).alias("is_cte"))
+        name = last_part(source["name"])
+        alias = F.when(source["alias"] == "", name).otherwise(last_part(source["alias"]))
+        is_cte = holds(with_names, name).alias("is_cte")
+        return F.struct(name.alias("table_name"), alias.alias("alias"), is_cte, *more_fields(source["name"]))
 
     return F.array_distinct(F.transform(F.filter(sources, lambda source: source["name"] != ""), describe))
 
 
 def _subquery_aliases(sources: Column) -> Column:
     subqueries = F.filter(sources, lambda source: (source["name"] == "") & (source["alias"] != ""))
-    return F.transform(subqueries["alias"], plain_name)
+    return F.transform(subqueries["alias"], last_part)
 
 
-def _columns(line: Column, from_lists: Column, output_aliases: Column) -> Column:
+def _columns(line: Column, from_lists: Column, output_aliases: Column, more_fields: _MoreFields) -> Column:
     def describe(path: Column) -> Column:
-        name = _last_part(path)
-        qualifier = F.substring_index(F.substring_index(F.concat(F.lit("."), path), ".", -2), ".", 1)
+        name = last_part(path)
         return F.struct(
-            plain_name(qualifier).alias("qualifier"),
+            qualifier_part(path).alias("qualifier"),
             name.alias("column_name"),
             path.endswith('"').alias("quoted"),
             holds(output_aliases, name).alias("is_output_alias"),
+            *more_fields(path),
         )
 
     expressions = F.concat(F.regexp_replace(line, _FROM_CLAUSE, "$1 FROM"), F.regexp_replace(from_lists, _SOURCE, " ,"))
     paths = F.array_distinct(matches(expressions, _OPERAND, 1))
     return F.array_distinct(F.transform(F.filter(paths, lambda path: (path != "") & ~path.endswith("*")), describe))
-
-
-def _last_part(path: Column) -> Column:
-    return plain_name(F.substring_index(path, ".", -1))

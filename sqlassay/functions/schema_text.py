@@ -12,6 +12,14 @@ from sqlassay.functions.text import SPACE, SPACE_CHARS, matches
 # Words that open a table constraint where a column definition could stand.
 CONSTRAINT_WORDS = ("primary", "foreign", "unique", "check", "constraint")
 
+# The sentences that clients of the service expect for each problem of a schema.
+SCHEMA_MESSAGES = {
+    "unbalanced": "Schema must use CREATE TABLE statements or table(columns) definitions",
+    "unreadable": "Schema must use CREATE TABLE statements or table(columns) definitions",
+    "no_tables": "Schema does not contain any table definitions",
+    "table_without_columns": "Each schema table must define at least one column",
+}
+
 _GAP = f"{SPACE}*+"
 _BREAK = f"(?!{NAME_CHAR}){_GAP}"
 _DEFINITION = rf"{NAME}{_GAP}\([^)]*+\)"

@@ -33,6 +33,7 @@ NAME = f'(?:{NAME_CHAR}++|"[0-9A-F]*+")'
 _QUOTED = "|".join(f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}" for quote in "'\"`")
 _PIECE = rf"""(?s)(?:[^'"`/-]++|/(?!\*)|-(?!-))++|{_QUOTED}|--[^\n]*+|/\*.*?(?:\*/|\z)|."""
 _NOT_CODE = r"""(?s)(?=['"`/-])(?:(')[^']*+'|(")[^"]*+"|(`)[^`]*+`|--[^\n]*+|/\*.*?\*/|(['"`]).*|(/\*).*)"""
+_AS_REVERSED = f"^[{SPACE_CHARS}]*+[sS][aA]{WORD_END}"
 _LEFT_OPEN = ("'' ", '"" ', "`` ", "/* ")
 
 
@@ -84,23 +85,31 @@ def masked_code(sql: ColumnOrName) -> Column:
 
 @built_once
 def folded_code(sql: ColumnOrName) -> Column:
-    """Case-folded code in which quoted names survive, spelt in hex so that no pattern can trip over their content.
+    return named_code(casefold(sql))
+
+
+def named_code(sql: ColumnOrName) -> Column:
+    """Code in which quoted names survive, spelt in hex so that no pattern can trip over their content.
 
     Literals shrink to a single quote, comments to a space, and a quote that is never closed to a backtick.
+    Text in single quotes after AS is a name.
     """
 
-    def rewrite(piece: Column) -> Column:
+    def rewrite(piece: Column, before: Column) -> Column:
         first = F.substring(piece, 1, 1)
         name = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.repeat(first, 2), first)
         return (
             F.when(piece.startswith("--") | piece.startswith("/*"), " ")
             .when(~first.isin("'", '"', "`"), piece)
             .when(piece == first, "`")
-            .when(first == "'", "'")
+            .when((first == "'") & ~F.reverse(or_empty(before)).rlike(_AS_REVERSED), "'")
             .otherwise(F.concat(F.lit('"'), F.hex(name), F.lit('"')))
         )
 
-    return F.concat_ws("", F.transform(matches(casefold(sql), _PIECE), rewrite))
+    def joined(pieces: Column) -> Column:
+        return F.concat_ws("", F.transform(pieces, lambda piece, index: rewrite(piece, F.get(pieces, index - 1))))
+
+    return let(matches(sql, _PIECE), joined)
 
 
 def hex_quoted(name: str) -> str:

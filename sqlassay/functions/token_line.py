@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName
-from sqlassay.functions.sql_text import NAME, NAME_CHAR, folded_code
+from sqlassay.functions.expressions import ColumnOrName, let, let_all
+from sqlassay.functions.sql_text import NAME, NAME_CHAR, folded_code, named_code
 from sqlassay.functions.text import SPACE, matches
 
-# Words that are never a bare column name, and words that stand for a constant.
+# Words that shape a query, and words that stand for a constant.
 KEYWORDS = """
     all and as asc between by case collate desc distinct else end escape except for from glob having ilike in
     intersect is join like limit not on or over qualify regexp rlike select then union using values when where with
 """.split()
 CONSTANT_WORDS = "null true false isnull notnull current_date current_time current_timestamp".split()
+# These keywords always follow a complete value. After a token that a value must follow, they are names.
+_TRAILING_KEYWORDS = "asc desc end for glob ilike like over qualify regexp rlike".split()
+_BEFORE_VALUES = [*"(,=<>+-*/%|", *"and as between by case distinct else having on or select then when where".split()]
 
 # A name in the token line: bare or quoted, with any dotted parts.
 PATH = r'[a-z_"\d\P{ASCII}]\S*+'
@@ -31,11 +34,14 @@ _CONSTANT = rf"[benx]?'|(?:{_NUMBER}|{'|'.join(CONSTANT_WORDS)})(?!{NAME_CHAR})|
 _DOTTED_NAME = rf"{NAME}(?:{SPACE}*+\.(?!\d){SPACE}*+(?:{NAME}|\*))*+"
 # Group 1 is a name or a mark, and stays empty for constants.
 _TOKEN = rf"(?! )(?:(?:{_CONSTANT})(?:, ?(?:{_CONSTANT}))*+|({_DOTTED_NAME}|::|(?!\.)\p{{Punct}}))"
+_DOT = rf"{SPACE}*\.{SPACE}*"
 
 _NAME_LIST = rf"\( {PATH}(?: , {PATH})*+ \)"
 _TIME_UNIT = "(?:year|quarter|month|week|day|hour|minute|second|millisecond|microsecond)s?"
 _JOIN_KIND = "(?:natural|inner|cross|left|right|full|outer|semi|anti)"
-_FRAME_EDGE = rf"(?:(?:unbounded|\?|interval \?(?: {_TIME_UNIT})?) (?:preceding|following)|current row)"
+_FRAME_EDGE = rf"(?:(?:(?:unbounded|interval|{_TIME_UNIT}|[-+*/%()?]) )++(?:preceding|following)|current row)"
+_WINDOW_PART = r"(?:(?:partition|order) BY|rows|range|groups|\))"
+_TAKES_UNIT = "(?:timestampdiff|timestampadd|timediff|datediff|dateadd|date_diff|date_add)"
 
 # Phrases whose words are keywords only there, so that ``date``, ``rows`` or ``first`` can be columns elsewhere.
 # They are left out, but for the one captured part.
@@ -47,12 +53,13 @@ _PHRASES = (
     r"[a-z]++(?= BY)|grouping sets|WITH (?:rollup|cube|ties)(?! AS)|within group",
     rf"nulls (?:first|last)|COLLATE {PATH}|(?<=SELECT )top \?",
     # windows
-    rf"OVER {PATH}|(?<=(?:OVER|AS) \( ){PATH}(?= (?:partition|order) BY)|(?:ignore|respect) nulls",
+    rf"OVER {PATH}|(?<=(?:OVER|AS) \( ){PATH}(?= {_WINDOW_PART} )|(?:ignore|respect) nulls",
     rf"(?:rows|range|groups) (?:BETWEEN {_FRAME_EDGE} AND )?{_FRAME_EDGE}",
     r"exclude (?:no others|current row|ties|group(?! BY))",
     # types and times
     rf":: {PATH}(?: \( \? \))?|(?:date|time|timestamp)(?= \?)|(?:WITH|without) time zone|at time zone \?",
     rf"interval(?: -)?( \?)(?: {_TIME_UNIT}(?: to {_TIME_UNIT})?)?",
+    rf"{_TIME_UNIT}(?<= {_TAKES_UNIT} \( [a-z]{{3,12}}) ,(?! \S++ \))",
     # operators and functions with words of their own
     r"DISTINCT FROM|similar to|match(?= \?)|(?<= extract \( )\S++ FROM|(?<= trim \( )(?:both|leading|trailing)",
 )
@@ -60,7 +67,7 @@ _PAGING = r"offset \?(?: rows?)?|fetch (?:first|next)(?: \?)? rows?(?: only)?"
 _WINDOW_DEFINITION = rf"window {PATH} AS|, {PATH} AS(?= \( (?:BY|\)))"
 
 _REWRITES = (
-    (rf"{SPACE}*\.{SPACE}*", "."),
+    (_DOT, "."),
     (f" (?:{'|'.join(_PHRASES)})(?= )", "$1"),
     # Like LIMIT, these only matter in that they end the clause before them.
     (f" (?:{_PAGING}|{_WINDOW_DEFINITION})(?= )", " LIMIT"),
@@ -73,11 +80,35 @@ _REWRITES = (
 
 def token_line(sql: ColumnOrName) -> Column:
     """The line, with a space before and after every token."""
-    respelt = F.transform(
-        matches(folded_code(sql), _TOKEN, 1),
-        lambda token: F.when(token == "", "?").when(token.isin(KEYWORDS), F.upper(token)).otherwise(token),
-    )
-    line = F.concat_ws(" ", F.lit(""), respelt, F.lit(""))
+
+    def respelt(token: Column, before: Column) -> Column:
+        is_keyword = token.isin(KEYWORDS) & ~(token.isin(_TRAILING_KEYWORDS) & before.isin(_BEFORE_VALUES))
+        return F.when(token == "", "?").when(is_keyword, F.upper(token)).otherwise(token)
+
+    def all_respelt(tokens: Column) -> Column:
+        return F.transform(tokens, lambda token, index: respelt(token, F.get(tokens, index - 1)))
+
+    line = F.concat_ws(" ", F.lit(""), let(matches(folded_code(sql), _TOKEN, 1), all_respelt), F.lit(""))
     for pattern, replacement in _REWRITES:
         line = F.regexp_replace(line, pattern, replacement)
     return line
+
+
+def as_written(sql: ColumnOrName, place: Column) -> Column:
+    """The name at a ``place`` of the line, counted in spaces, with the case that it has in the query.
+
+    The line leaves out some phrases, so the name is found again by how often it has come before. If one of those
+    phrases holds the same word, that is taken to be the one in capitals.
+    """
+
+    def find(line: Column, folded: Column, written: Column) -> Column:
+        name = F.get(line, place)
+        alike = F.filter(written, lambda _, index: F.regexp_replace(F.get(folded, index), _DOT, ".") == name)
+        uses = F.size(F.filter(line, lambda token: token == name))
+        earlier = F.size(F.filter(line, lambda token, index: (token == name) & (index < place)))
+        no_keywords = F.filter(alike, lambda token: token != F.upper(token))
+        spelling = F.get(F.when(F.size(no_keywords) == uses, no_keywords).otherwise(alike), earlier)
+        return F.regexp_replace(F.coalesce(spelling, name), _DOT, ".")
+
+    tokens = (matches(code, f"(?i){_TOKEN}", 1) for code in (folded_code(sql), named_code(sql)))
+    return let_all([F.split(token_line(sql), " "), *tokens], find)

@@ -7,6 +7,7 @@ import itertools
 import pytest
 
 from sqlassay.functions.grounding import ground, rejection
+from sqlassay.functions.offences import first_offence
 from sqlassay.functions.query_names import query_names
 from sqlassay.functions.token_line import token_line
 from sqlassay.operators.catalog_grounding import with_catalog_verdict
@@ -66,6 +67,41 @@ def test_names_equal_those_in_a_syntax_tree(spark, queries):
     assert sorted(differences, key=lambda difference: len(difference[0]))[:1] == []
 
 
+def test_names_in_rare_syntax(spark):
+    """Tables and columns in alphabetical order; a star marks the use of an output alias."""
+    cases = {
+        "SELECT a AS 'total', b AS desc FROM t WHERE was = 'x' ORDER BY total": ("t", "a b total* was"),
+        "SELECT a FROM t, (ghost)": ("ghost t", "a"),
+        "SELECT a FROM ((t))": ("t", "a"),
+        "SELECT a FROM (t, (SELECT c FROM u) s)": ("t u", "a c"),
+        "SELECT (a), f(b, (c)) FROM t JOIN (((u), (v))) ON (d), ((w)) WHERE e IN (1, (h))": ("t u v w", "a b c d e h"),
+        "SELECT substring(a FROM (b)) FROM ((SELECT c FROM t) UNION (SELECT d FROM u)) s": ("t u", "a b c d"),
+        "SELECT sum(a) OVER (w ROWS 1 PRECEDING), max(a) OVER (w) FROM t WINDOW w AS (ORDER BY b)": ("t", "a b"),
+        "SELECT sum(a) OVER (ORDER BY b DESC ROWS BETWEEN 1+1 PRECEDING AND CURRENT ROW) FROM t": ("t", "a b"),
+        "SELECT a, desc FROM t ORDER BY asc DESC": ("t", "a asc desc"),
+        "SELECT CASE WHEN a THEN end END FROM t WHERE end = 2 AND b NOT LIKE 'x'": ("t", "a b end"),
+        "SELECT TIMESTAMPDIFF(YEAR, a, b), datediff(day, b) FROM t": ("t", "a b day"),
+    }
+    listed = [
+        (sorted(read.table_name for read in tables), sorted(name + "*" * is_alias for _, name, _, is_alias in uses))
+        for tables, uses, _ in apply(spark, query_names, list(cases))
+    ]
+    assert {sql: tuple(map(" ".join, names)) for sql, names in zip(cases, listed)} == cases
+
+
+def test_the_first_offence_is_the_leftmost_as_written(spark):
+    cases = {
+        "SELECT Keel FROM (SELECT 1 FROM Main . BOATS) x, rafts": ("table", "BOATS", "boats"),
+        "SELECT keel(id), max(KEEL), Mast, keel FROM ships": ("bare_column", "KEEL", None),
+        "SELECT EXTRACT(YEAR FROM Year) FROM ships": ("bare_column", "Year", None),
+        'SELECT p.town, S."Town" FROM ships s, ports p': ("qualified_column", "Town", "ships"),
+        "SELECT X.Größe FROM ships x, Ports x": ("qualified_column", "Größe", "ports"),
+        "SELECT 'z.id', `Z`.id FROM ships": ("qualifier", "Z", None),
+        "SELECT id FROM ships": None,
+    }
+    assert apply(spark, first_offence, list(cases), [SCHEMA] * len(cases)) == list(cases.values())
+
+
 def test_token_line(spark):
     sql = "Select T.a From t Left Join u Using (k) Where d > Date '2020-01-01' Order By 1, 2"
     assert apply(spark, token_line, [sql]) == [" SELECT t.a FROM t JOIN u USING ( k ) WHERE d > ? BY ? "]

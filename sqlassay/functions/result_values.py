@@ -38,6 +38,23 @@ def typed_row_key(schema: T.StructType) -> Column:
     return F.concat_ws(",", *(F.coalesce(key, F.lit(_NULL)) for key in keys))
 
 
+def cell_keys(cells: ColumnOrName) -> Column:
+    """The keys of a saved row's single values, as an array."""
+    return F.coalesce(F.transform(cells, _cell_key), F.array())
+
+
+def typed_cells(schema: T.StructType) -> Column:
+    """A row of any DataFrame as saved cells: each value as an integer, a real, a text or a blob."""
+
+    def cell(field: T.StructField) -> Column:
+        kinds = {"long": T.IntegralType | T.BooleanType, "double": T.FractionalType, "binary": T.BinaryType}
+        own = next((name for name, types in kinds.items() if isinstance(field.dataType, types)), "string")
+        slots = ("long", "double", "string", "binary")
+        return F.struct(*((F.col(field.name) if slot == own else F.lit(None)).cast(slot) for slot in slots))
+
+    return F.array(*map(cell, schema.fields))
+
+
 def _cell_key(cell: Column) -> Column:
     real = cell["real_value"]
     return F.coalesce(

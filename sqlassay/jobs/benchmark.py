@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import dataclasses
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlassay.errors import require
 from sqlassay.functions.expressions import share, value_where
 from sqlassay.models import failure_guard
 from sqlassay.operators import benchmark_reports as reports
 from sqlassay.operators.benchmark_reports import PREDICTION
 from sqlassay.operators.catalogs import is_user_table, with_benchmark_prompts
-from sqlassay.operators.execution import Databases, Limits, QueryRun, run_queries, same_result
-from sqlassay.operators.generation import GeneratorLoader, with_generated_text
+from sqlassay.operators.execution import MAX_QUERIES, Limits, QueryRun, fetch_queries, run_queries, same_result
+from sqlassay.operators.generation import GeneratorLoader, generate_variants, with_generated_text
 from sqlassay.operators.partitioning import spread
 from sqlassay.operators.results import SIDES, with_gold_order
 from sqlassay.operators.scoring import METRICS, VARIANTS, latest_answers, row_per_variant, summarise, with_text_metrics
 from sqlassay.operators.splitting import DEFAULT_SEED, balanced_sample
 from sqlassay.sources import files
+from sqlassay.sources.databases import Databases, find_tables, read_catalog
 from sqlassay.sources.outputs import Run, start_run
+from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.workspace import pinned
 
 MODEL_FILE = "model.json"
@@ -35,6 +39,10 @@ class Sampling:
     seed: int = DEFAULT_SEED
     databases: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        most = MAX_QUERIES // len(SIDES)
+        require(self.size <= most, f"At most {most} questions can be run live; compare saved results for more.")
+
     def draw(self, questions: DataFrame) -> DataFrame:
         return balanced_sample(questions, self.size, self.seed, self.databases)
 
@@ -43,8 +51,7 @@ def answer_questions(
     questions: DataFrame, db_columns: DataFrame, load_generator: GeneratorLoader, variant_name: str, output_dir: str
 ) -> Run:
     """Run a generator over every question that has a prompt, and write its raw answers as ``predictions``."""
-    asked = spread(with_benchmark_prompts(questions, db_columns).where(F.isnull("error")), "question_id")
-    answers = with_generated_text(asked, load_generator)
+    answers = with_generated_text(_with_prompts(questions, db_columns), load_generator)
     run = start_run(questions.sparkSession, output_dir)
     predictions = answers.select("question_id", F.lit(variant_name).alias("variant_name"), "actual")
     return run.publish({"variant_name": variant_name}, run.write_table("predictions", predictions))
@@ -52,23 +59,49 @@ def answer_questions(
 
 def preflight_gold(
     questions: DataFrame,
-    db_columns: DataFrame,
+    db_columns: DataFrame | None,
     table_layout: str,
     sampling: Sampling = Sampling(),
     limits: Limits = Limits(),
 ) -> DataFrame:
     """Run the sampled gold queries under the guard, to prove them usable before any model is judged.
 
-    ``table_layout`` is the Parquet path of a table, with the fields ``{db_id}`` and ``{table}``.
+    ``table_layout`` is the Parquet path of a table, with the fields ``{db_id}`` and ``{table}``. Without
+    ``db_columns`` the tables and columns are read from there.
     """
     sample = sampling.draw(questions)
-    return run_queries(sample, "gold_sql", _locate_tables(_sampled_catalog(db_columns, sample), table_layout), limits)
+    catalog = _sampled_catalog(db_columns, sample, table_layout)
+    return run_queries(sample, "gold_sql", _locate_tables(catalog, table_layout), limits)
+
+
+def run_texts(
+    spark: SparkSession,
+    texts: Sequence[str],
+    table_layout: str,
+    output_dir: str,
+    db_id: str = "",
+    db_columns: DataFrame | None = None,
+    limits: Limits = Limits(),
+) -> Run:
+    """Run SQL texts under the guard on one database; write how each of the ``runs`` ended, and their ``rows``.
+
+    Texts are numbered from 1 as ``query_no``. Without ``db_columns`` the database has the tables that the layout finds.
+    """
+    if db_columns is None:
+        databases = {db_id: find_tables(spark, table_layout, db_id)}
+    else:
+        databases = _locate_tables(db_columns.where(F.col("db_id") == db_id), table_layout)
+    numbered = small_table(spark, enumerate(texts, 1), "query_no int, text string").withColumn("db_id", F.lit(db_id))
+    runs, rows = fetch_queries(numbered, "text", databases, limits)
+    run = start_run(spark, output_dir)
+    statuses = run.write_table("runs", runs).groupBy("status").count()
+    return run.publish({"statuses": dict(statuses.collect())}, run.write_table("rows", rows.drop("text", "db_id")))
 
 
 def run_benchmark(
     questions: DataFrame,
     predictions: DataFrame,
-    db_columns: DataFrame,
+    db_columns: DataFrame | None,
     table_layout: str,
     output_dir: str,
     sampling: Sampling = Sampling(),
@@ -76,17 +109,25 @@ def run_benchmark(
 ) -> Run:
     """Run gold and predicted SQL of a balanced sample; write JSON ``results`` per variant and report both summaries."""
     sample = sampling.draw(questions)
-    catalog = _sampled_catalog(db_columns, sample)
-    # A sample has at most sampling.size rows.
-    answers = latest_answers(predictions.join(F.broadcast(sample.select("question_id")), "question_id"), "question_id")
-    asked = with_gold_order(with_benchmark_prompts(sample, catalog)).join(answers, "question_id", "left")
-    executed = _execute(asked, _locate_tables(catalog, table_layout), limits)
-    results = pinned(with_text_metrics(executed).select(*executed.columns, *METRICS))
+    catalog = _sampled_catalog(db_columns, sample, table_layout)
+    return _report_live_runs(sample, predictions, catalog, table_layout, output_dir, sampling, limits)
 
-    run = start_run(questions.sparkSession, output_dir)
-    results.write.partitionBy("variant_name").json(run.path("results"), ignoreNullFields=False)
-    arguments = {"sampling": dataclasses.asdict(sampling), "limits": dataclasses.asdict(limits)}
-    return dataclasses.replace(run.publish_summary(_summary(results), "variant_name", arguments), rows=results)
+
+def benchmark_generators(
+    questions: DataFrame,
+    load_base: GeneratorLoader,
+    load_adapter: GeneratorLoader,
+    db_columns: DataFrame | None,
+    table_layout: str,
+    output_dir: str,
+    sampling: Sampling = Sampling(),
+    limits: Limits = Limits(),
+) -> Run:
+    """``run_benchmark`` on what two generators answer to the sampled questions."""
+    sample = sampling.draw(questions)
+    catalog = _sampled_catalog(db_columns, sample, table_layout)
+    predictions = generate_variants(_with_prompts(sample, catalog), "question_id", load_base, load_adapter)
+    return _report_live_runs(sample, predictions, catalog, table_layout, output_dir, sampling, limits)
 
 
 def report_saved_runs(judged: DataFrame, output_dir: str) -> Run:
@@ -113,6 +154,30 @@ def train_failure_guard(judged: DataFrame, db_columns: DataFrame, output_dir: st
     return run.publish({"seed": seed, "held_out_auc": guard.held_out_auc}, guard.held_out.drop("signals"))
 
 
+def _with_prompts(questions: DataFrame, db_columns: DataFrame) -> DataFrame:
+    return spread(with_benchmark_prompts(questions, db_columns).where(F.isnull("error")), "question_id")
+
+
+def _report_live_runs(
+    sample: DataFrame,
+    predictions: DataFrame,
+    catalog: DataFrame,
+    table_layout: str,
+    output_dir: str,
+    sampling: Sampling,
+    limits: Limits,
+) -> Run:
+    answers = latest_answers(predictions.join(sample, "question_id", "semi"), "question_id")
+    asked = with_gold_order(with_benchmark_prompts(sample, catalog)).join(answers, "question_id", "left")
+    executed = _execute(asked, _locate_tables(catalog, table_layout), limits)
+    results = pinned(with_text_metrics(executed).select(*executed.columns, *METRICS))
+
+    run = start_run(sample.sparkSession, output_dir)
+    results.write.partitionBy("variant_name").json(run.path("results"), ignoreNullFields=False)
+    arguments = {"sampling": dataclasses.asdict(sampling), "limits": dataclasses.asdict(limits)}
+    return dataclasses.replace(run.publish_summary(_summary(results), "variant_name", arguments), rows=results)
+
+
 def _execute(asked: DataFrame, databases: Databases, limits: Limits) -> DataFrame:
     """From a row per question with both answers, a row per variant with how it and the gold query ran."""
     texts = {"gold": F.col("gold_sql"), **{name: F.col(name)["actual"] for name in VARIANTS}}
@@ -132,8 +197,11 @@ def _execute(asked: DataFrame, databases: Databases, limits: Limits) -> DataFram
     return finished.select("question_id", "db_id", "prompt", "expected", row_per_variant(judge))
 
 
-def _sampled_catalog(db_columns: DataFrame, sample: DataFrame) -> DataFrame:
-    return db_columns.where(F.col("db_id").isin(list({row.db_id for row in sample.select("db_id").collect()})))
+def _sampled_catalog(db_columns: DataFrame | None, sample: DataFrame, table_layout: str) -> DataFrame:
+    db_ids = sorted({row.db_id for row in sample.select("db_id").collect()})
+    if db_columns is None:
+        return read_catalog(sample.sparkSession, table_layout, db_ids)
+    return db_columns.where(F.col("db_id").isin(db_ids))
 
 
 def _locate_tables(catalog: DataFrame, table_layout: str) -> Databases:

@@ -9,7 +9,7 @@ from sqlassay.functions.expressions import share, value_where
 from sqlassay.jobs.corpus import judge_files
 from sqlassay.models import note_classifier
 from sqlassay.operators import record_lines
-from sqlassay.operators.generation import GeneratorLoader, with_generated_text
+from sqlassay.operators.generation import GeneratorLoader, generate_variants, with_generated_text
 from sqlassay.operators.records import FIELDS, in_splits, invalid_records, require_clean_splits, valid_records
 from sqlassay.operators.scoring import METRICS, VARIANTS, score_records, summarise
 from sqlassay.sources.outputs import Run, start_run
@@ -41,22 +41,32 @@ def evaluate(records: DataFrame, predictions: DataFrame, output_dir: str, strict
     Writes ``results``, the three texts of each example as ``examples``, the ``invalid`` records, and both summaries
     in the report. In ``strict`` mode an invalid or repeated record or an empty split is an error.
     """
-    test = in_splits(records, "test")
-    if strict:
-        require_clean_splits(test, ["test"])
-    return _compare_variants(test, invalid_records(test), predictions, output_dir)
+    return _compare_variants(*_test_split(records, strict), predictions, output_dir)
 
 
 def evaluate_files(
     spark: SparkSession, path: str, predictions: DataFrame, output_dir: str, strict: bool = False
 ) -> Run:
     """``evaluate`` for test records in JSON Lines, whose ``example_id`` is their line number counted over all files."""
-    judged = judge_files(spark, path)
-    test = judged.where("accepted").select("example_id", F.lit("test").alias("split_name"), *FIELDS)
-    if strict:
-        record_lines.require_sound_files(record_lines.file_verdicts(judged))
-        require_clean_splits(test, ["test"])
-    return _compare_variants(test, record_lines.rejected_lines(judged), predictions, output_dir)
+    return _compare_variants(*_test_files(spark, path, strict), predictions, output_dir)
+
+
+def evaluate_generators(
+    spark: SparkSession,
+    records: DataFrame | str,
+    load_base: GeneratorLoader,
+    load_adapter: GeneratorLoader,
+    output_dir: str,
+    strict: bool = False,
+) -> Run:
+    """``evaluate`` what two generators answer to a table's test split, or to the JSON Lines records at a path.
+
+    In ``strict`` mode unfit records fail the job before a model is loaded.
+    """
+    is_table = isinstance(records, DataFrame)
+    test, invalid = _test_split(records, strict) if is_table else _test_files(spark, records, strict)
+    predictions = generate_variants(valid_records(test), "example_id", load_base, load_adapter)
+    return _compare_variants(test, invalid, predictions, output_dir)
 
 
 def train_note_classifier(notes: DataFrame, output_dir: str) -> Run:
@@ -72,6 +82,23 @@ def train_note_classifier(notes: DataFrame, output_dir: str) -> Run:
     return run.publish(quality.first().asDict(), suggestions)
 
 
+def _test_split(records: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """The test records, and the invalid ones among them with their reason."""
+    test = in_splits(records, "test")
+    if strict:
+        require_clean_splits(test, ["test"])
+    return test, invalid_records(test)
+
+
+def _test_files(spark: SparkSession, path: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+    judged = judge_files(spark, path)
+    test = judged.where("accepted").select("example_id", F.lit("test").alias("split_name"), *FIELDS)
+    if strict:
+        record_lines.require_sound_files(record_lines.file_verdicts(judged))
+        require_clean_splits(test, ["test"])
+    return test, record_lines.rejected_lines(judged)
+
+
 def _compare_variants(test: DataFrame, invalid: DataFrame, predictions: DataFrame, output_dir: str) -> Run:
     run = start_run(test.sparkSession, output_dir)
     run.write_table("invalid", invalid)

@@ -1,0 +1,154 @@
+"""Respell a query in the SQLite dialect of text-to-SQL benchmarks, so that Spark gives it the same meaning.
+
+Only single tokens and function calls are respelt. Two tokens have a meaning that depends on names and types: double
+quotes hold a name if there is one and else a string, and ``/`` truncates only between integers. Both start with their
+first meaning, and take the second where Spark's analyser objects to it.
+"""
+
+from __future__ import annotations
+
+import itertools
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+# Spark's names for the dialect's types.
+TYPES = {
+    "text": "STRING",
+    "varchar": "STRING",
+    "int": "BIGINT",
+    "integer": "BIGINT",
+    "real": "DOUBLE",
+    "float": "DOUBLE",
+    "numeric": "DOUBLE",
+    "blob": "BINARY",
+}
+# By name and number of arguments, what a call becomes; {} stands for the arguments.
+FUNCTIONS = {
+    ("datetime", 1): "date_format({}, 'yyyy-MM-dd HH:mm:ss')",
+    ("group_concat", 1): "listagg({}, ',')",
+    ("group_concat", 2): "listagg({})",
+    ("iif", 3): "if({})",
+    ("julianday", 1): "(unix_micros(timestamp({})) / 864e8 + 2440587.5D)",
+    ("max", 2): "greatest({})",
+    ("min", 2): "least({})",
+    ("time", 1): "date_format({}, 'HH:mm:ss')",
+    ("total", 1): "coalesce(sum({}), 0D)",
+    ("unixepoch", 1): "unix_seconds(timestamp({}))",
+}
+# The fields of strftime as Spark's date patterns.
+TIME_FIELDS = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%j": "DDD", "%H": "HH", "%M": "mm", "%S": "ss", "%f": "ss.SSS"}
+
+# Group 1 is a token, and stays empty for comments and white space.
+_TOKEN = re.compile(
+    r"""--[^\n]*+|/\*.*?\*/|\s++|((?:[xX]?'[^']*+')++|(?:"[^"]*+")++|(?:`[^`]*+`)++|\[[^\]'"`]++\]"""
+    r"|(?:\d++\.\d*+|\.\d++|\d++(?=[eE]))(?:[eE][+-]?\d++)?(?!\w)|\w++|[<>=!|]++|::|.)",
+    re.DOTALL,
+)
+_DESCRIBE = "DESCRIBE QUERY "
+
+
+@dataclass
+class _Token:
+    written: str
+    spelling: str
+    depth: int = 0
+    # The kind of error that shows the spelling to be wrong, and the spelling to use then.
+    objection: str | None = None
+    otherwise: str = ""
+
+
+def to_spark_sql(session: SparkSession, query: str, out_of_time: Callable[[], bool] = lambda: False) -> str:
+    """The query as Spark SQL for the tables of ``session``. Raises Spark's error if it is no sound query there.
+
+    Nothing is run: the text is only ever submitted to ``DESCRIBE QUERY``, which takes no command.
+    """
+    tokens = _respelt([_token(written) for written in _TOKEN.findall(query) if written])
+    while True:
+        text = " ".join(token.spelling for token in tokens)
+        try:
+            session.sql(_DESCRIBE + text)
+        except AnalysisException as error:
+            culprit = _culprit(tokens, error)
+            if culprit is None or out_of_time():
+                raise
+            culprit.spelling, culprit.objection = culprit.otherwise, None
+        else:
+            return text
+
+
+def _token(written: str) -> _Token:
+    quote = written[0] if len(written) > 1 else ""
+    content = written[1:-1].replace(quote * 2, quote)
+    name = "`" + content.replace("`", "``") + "`"
+    if quote == '"':
+        return _Token(written, name, objection="UNRESOLVED_COLUMN", otherwise=_literal(content))
+    if written == "/":
+        return _Token(written, "DIV", objection="DATATYPE_MISMATCH", otherwise=written)
+    if re.fullmatch(r"\d+\.\d*|\.\d+", written):
+        return _Token(written, f"{written}D")
+    return _Token(written, {"'": _literal(content), "[": name}.get(quote, written))
+
+
+def _respelt(tokens: list[_Token]) -> list[_Token]:
+    opened: list[int] = []
+    for place, token in enumerate(tokens):
+        token.depth = len(opened)
+        if token.written == "(":
+            opened.append(place)
+        elif token.written == ")" and opened and (start := opened.pop()):
+            _respell_call(*tokens[start - 1 : place + 1])
+        elif token.written.lower() == "like":
+            _respell_like(*tokens[place : place + 3])
+    return tokens
+
+
+def _respell_call(name: _Token, opening: _Token, *rest: _Token) -> None:
+    *inside, closing = rest
+    call = name.written.lower(), 1 + sum(token.written == "," and token.depth == closing.depth for token in inside)
+    layout = FUNCTIONS.get(call)
+    if call == ("cast", 1) and inside:
+        inside[-1].spelling = TYPES.get(inside[-1].written.lower(), inside[-1].spelling)
+    elif call == ("strftime", 2) and len(inside) > 2 and (pattern := _date_pattern(*inside[:2])):
+        layout = f"date_format({{}}, {_literal(pattern)})"
+        inside[0].spelling = inside[1].spelling = ""
+    if layout:
+        name.spelling = ""
+        opening.spelling, closing.spelling = layout.split("{}", 1)
+
+
+def _date_pattern(layout: _Token, comma: _Token) -> str | None:
+    """Null unless the layout is one string of known fields."""
+    parts = re.findall("%.?|[^%]+", layout.written[1:-1])
+    is_known = all(part in TIME_FIELDS for part in parts if part[0] == "%")
+    if layout.written[0] in "'\"" and comma.written == "," and is_known:
+        return "".join(TIME_FIELDS.get(part, f"'{part}'") for part in parts)
+    return None
+
+
+def _respell_like(like: _Token, pattern: _Token | None = None, after: _Token | None = None) -> None:
+    """A plain pattern becomes a regular expression, which ignores the case of ASCII letters only and has no escape."""
+    like.spelling = "ILIKE"
+    if pattern and pattern.written[0] == "'" and not (after and after.written.lower() in ("||", "escape")):
+        characters = pattern.written[1:-1].replace("''", "'")
+        expression = "".join({"%": ".*", "_": "."}.get(character, re.escape(character)) for character in characters)
+        like.spelling, pattern.spelling = "RLIKE", _literal(rf"(?is)\A{expression}\z")
+
+
+def _culprit(tokens: list[_Token], error: AnalysisException) -> _Token | None:
+    """The quoted text that is the faulty expression, or the division that it does last."""
+    condition = (error.getCondition() or "").partition(".")[0]
+    for context in error.getQueryContext()[:1]:
+        starts = itertools.accumulate((len(token.spelling) + 1 for token in tokens), initial=len(_DESCRIBE))
+        first, last = context.startIndex(), context.stopIndex()
+        faulty = [token for token, start in zip(tokens, starts) if first <= start <= last]
+        suspects = [token for token in reversed(faulty) if token.objection == condition]
+        return min(suspects, key=lambda token: token.depth, default=None)
+    return None
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,12 +1,13 @@
-"""Run untrusted queries on Spark: read-only, confined to one database, under a time limit and a row limit."""
+"""Run untrusted queries in the benchmark's dialect: read-only, confined to one database, under time and row limits."""
 
 from __future__ import annotations
 
+import functools
 import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,24 +20,34 @@ from pyspark.sql import functions as F
 
 from sqlassay.errors import require
 from sqlassay.functions.model_output import sql_candidate
+from sqlassay.functions.result_values import typed_cells
 from sqlassay.functions.safety import REFLECTION_FUNCTIONS, keyword_gate, strict_gate
 from sqlassay.functions.text import SPACE_CHARS
+from sqlassay.operators.dialect import to_spark_sql
 from sqlassay.operators.partitioning import with_computed
-from sqlassay.operators.results import DEFAULT_MAX_ROWS, as_row_keys, result_digests
+from sqlassay.operators.results import DEFAULT_MAX_ROWS, as_row_keys, by_position, result_digests
+from sqlassay.sources.databases import Databases, Tables
 from sqlassay.sources.small_tables import small_table
+from sqlassay.sources.tables import CELLS
+from sqlassay.sources.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
-# For each database, the Parquet path of each of its tables.
-Databases = Mapping[str, Mapping[str, str]]
+MAX_QUERIES = 60_000
 
-_INHERITED_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
 _CONFINING_SETTINGS = {
     "spark.sql.runSQLOnFiles": "false",
     "spark.sql.variable.substitute": "false",
-    # Benchmark queries are written for forgiving engines, where a division by zero gives NULL.
+    # The dialect is forgiving, so a division by zero gives NULL, and it knows no time zones.
     "spark.sql.ansi.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A loop over rows on the heap can't be cancelled, but one over a spillable buffer can, at every row.
+    "spark.sql.cartesianProductExec.buffer.in.memory.threshold": "16",
+    "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1024",
 }
+# A broadcast table is on the heap, so a query that joins without an equality is planned again with this.
+_WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+_REAPER_SETTING = "spark.task.reaper.enabled"
 _PLAN_LEAVES_WITHOUT_DATA = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
 _SCRIPT_STEP = re.compile(r"^[ :+-]*ScriptTransformation ", re.MULTILINE)
 
@@ -61,11 +72,12 @@ class QueryRun(NamedTuple):
     column_count: int | None = None
     list_digest: str | None = None
     bag_digest: str | None = None
+    folder: str | None = None
 
 
 _RUNS_SCHEMA = (
-    "db_id string, query string, "
-    "status string, row_count bigint, column_count int, list_digest string, bag_digest string"
+    "db_id string, _query string, "
+    "status string, row_count bigint, column_count int, list_digest string, bag_digest string, folder string"
 )
 
 
@@ -74,20 +86,23 @@ def run_queries(texts: DataFrame, sql: str, databases: Databases, limits: Limits
 
     The status is ``refused`` (by either gate; such a text never reaches Spark's parser), ``failed``,
     ``too_many_rows`` or ``ok``. Every distinct query is a Spark job of its own that hands back only its digests,
-    so ``texts`` is meant to be a sample, while the tables may be of any size.
+    so there may be at most ``MAX_QUERIES`` of them, while the tables may be of any size.
     """
-    spark = texts.sparkSession
-    passes = keyword_gate("_candidate").isNull() & strict_gate("_candidate").isNull()
-    statement = F.regexp_extract("_candidate", f"(?s)^[;{SPACE_CHARS}]*+(.*[^;{SPACE_CHARS}])", 1)
-    gated = with_computed(texts.withColumn("_candidate", sql_candidate(sql)), query=F.when(passes, statement))
-    queries = gated.select("db_id", "query").dropna().distinct().collect()
+    return _run_all(texts, sql, databases, limits, _digested)
 
-    with ThreadPoolExecutor(limits.concurrent_queries) as pool:
-        db_ids = sorted({db_id for db_id, _ in queries})
-        opened = dict(zip(db_ids, pool.map(lambda db_id: _Database(spark, databases.get(db_id, {})), db_ids)))
-        runs = list(pool.map(lambda row: (*row, *opened[row.db_id].run(row.query, limits)), queries))
-    finished = gated.join(small_table(spark, runs, _RUNS_SCHEMA), ["db_id", "query"], "left")
-    return finished.fillna({"status": "refused"}).select(*texts.columns, *QueryRun._fields)
+
+def fetch_queries(
+    texts: DataFrame, sql: str, databases: Databases, limits: Limits = Limits()
+) -> tuple[DataFrame, DataFrame]:
+    """As ``run_queries``, but give each text's status and sizes, and apart from them the rows of those that end ok.
+
+    A row has the columns of its text, its ``row_no`` from 0, and its values as ``cells``, like a saved result's.
+    """
+    runs = _run_all(texts, sql, databases, limits, _saved)
+    folders = [folder for (folder,) in runs.select("folder").dropna().distinct().collect()]
+    fetched = texts.sparkSession.read.schema(f"folder string, row_no bigint, cells {CELLS}").parquet(*folders)
+    rows = runs.join(fetched, "folder").select(*texts.columns, "row_no", "cells")
+    return runs.select(*texts.columns, "status", "row_count", "column_count"), rows
 
 
 def same_result(gold: Column, actual: Column, ordered: Column) -> Column:
@@ -98,17 +113,57 @@ def same_result(gold: Column, actual: Column, ordered: Column) -> Column:
     return F.coalesce(equal, F.lit(False))
 
 
+def _run_all(
+    texts: DataFrame, sql: str, databases: Databases, limits: Limits, finish: Callable[[DataFrame], QueryRun]
+) -> DataFrame:
+    spark = texts.sparkSession
+    if not spark.sparkContext.master.startswith("local") and spark.conf.get(_REAPER_SETTING, "false") != "true":
+        log.warning("Set %s and its killTimeout, or a task that ignores its time limit runs on.", _REAPER_SETTING)
+    passes = keyword_gate("_candidate").isNull() & strict_gate("_candidate").isNull()
+    statement = F.regexp_extract("_candidate", f"(?s)^[;{SPACE_CHARS}]*+(.*[^;{SPACE_CHARS}])", 1)
+    gated = with_computed(texts.withColumn("_candidate", sql_candidate(sql)), _query=F.when(passes, statement))
+    queries = gated.select("db_id", "_query").dropna().distinct().limit(MAX_QUERIES + 1).collect()
+    require(len(queries) <= MAX_QUERIES, f"At most {MAX_QUERIES} different queries can be run in one call.")
+
+    def opened(db_id: str) -> _Database:
+        """Only tables that some query mentions are looked up."""
+        mentioned = " ".join(query for own_id, query in queries if own_id == db_id).lower().replace('""', '"')
+        tables = {name: path for name, path in databases.get(db_id, {}).items() if name.lower() in mentioned}
+        return _Database(spark, tables)
+
+    with ThreadPoolExecutor(limits.concurrent_queries) as pool:
+        db_ids = sorted({db_id for db_id, _ in queries})
+        sessions = dict(zip(db_ids, pool.map(opened, db_ids)))
+        runs = list(pool.map(lambda row: (*row, *sessions[row.db_id].run(row["_query"], limits, finish)), queries))
+    finished = gated.join(small_table(spark, runs, _RUNS_SCHEMA), ["db_id", "_query"], "left")
+    return finished.fillna({"status": "refused"}).select(*texts.columns, *QueryRun._fields)
+
+
+def _digested(result: DataFrame) -> QueryRun:
+    fetched = as_row_keys(result).agg(F.collect_list("row_key").alias("row_keys"))
+    ((row_count, *digests),) = fetched.select(F.size("row_keys"), *result_digests("row_keys")).collect()
+    return QueryRun("ok", row_count, len(result.columns), *digests)
+
+
+def _saved(result: DataFrame) -> QueryRun:
+    """The result has been cut at the row limit, so one task may number it."""
+    rows, folder = by_position(result).coalesce(1), scratch_folder(result.sparkSession, "result")
+    numbered = rows.select(F.lit(folder), F.monotonically_increasing_id(), typed_cells(rows.schema).cast(CELLS))
+    numbered.toDF("folder", "row_no", "cells").write.parquet(folder)
+    return QueryRun("ok", result.sparkSession.read.parquet(folder).count(), len(result.columns), folder=folder)
+
+
 class _Database:
     """A session of its own in which only one database's tables are registered, as views.
 
-    Spark reads backslashes and nested comments differently from the gates, so a crafted text can hide code from
-    them. Each thing that the gates forbid is therefore ruled out here once more, on what Spark itself has read.
+    A crafted text may hide code from the gates. Each thing that they forbid is therefore ruled out here once more, on
+    what Spark itself has read.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, str]) -> None:
-        self._session = spark.newSession()
-        inherited = {name: spark.conf.get(name) for name in _INHERITED_SETTINGS}
-        for name, value in {**inherited, **_CONFINING_SETTINGS}.items():
+    def __init__(self, spark: SparkSession, tables: Tables, settings: Mapping[str, str] | None = None) -> None:
+        self._session, self._tables = spark.newSession(), tables
+        partitions = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}
+        for name, value in {**partitions, **_CONFINING_SETTINGS, **(settings or {})}.items():
             self._session.conf.set(name, value)
         for name in REFLECTION_FUNCTIONS:
             # A stand-in that takes no arguments, so every call fails.
@@ -117,28 +172,34 @@ class _Database:
         for name, path in tables.items():
             try:
                 table = self._session.read.parquet(path)
-                table.createTempView("`" + name.replace("`", "``") + "`")
+                # The dialect's only numbers with a fraction are reals.
+                reals = [column for column, data_type in table.dtypes if data_type.startswith("decimal")]
+                table = table.withColumns({column: F.col(_quoted(column)).cast("double") for column in reals})
+                table.createTempView(_quoted(name))
             except AnalysisException as failure:
                 log.warning("Queries on the table %s will fail: %s", name, failure)
             else:
                 self._relations += _plan_leaves(table)
 
-    def run(self, query: str, limits: Limits) -> QueryRun:
+    def run(self, query: str, limits: Limits, finish: Callable[[DataFrame], QueryRun]) -> QueryRun:
         try:
-            with _time_limit(self._session, limits.seconds):
-                result = self._confined(query)
-                fetched = as_row_keys(result.limit(limits.rows + 1)).agg(F.collect_list("row_key").alias("row_keys"))
-                ((row_count, *digests),) = fetched.select(F.size("row_keys"), *result_digests("row_keys")).collect()
+            with _time_limit(self._session, limits.seconds) as expired:
+                respelt = to_spark_sql(self._session, query, expired.is_set)
+                result = self._confined(respelt)
+                if "BroadcastNestedLoopJoin" in result._jdf.queryExecution().executedPlan().toString():
+                    result = self._without_broadcasts._confined(respelt)
+                run = finish(result.limit(limits.rows + 1))
         except (PySparkException, Py4JJavaError, PermissionError, TimeoutError) as failure:
             log.info("Query failed with %s: %s", type(failure).__name__, query)
             return QueryRun("failed")
-        if row_count > limits.rows:
-            return QueryRun("too_many_rows")
-        return QueryRun("ok", row_count, len(result.columns), *digests)
+        return QueryRun("too_many_rows") if run.row_count > limits.rows else run
+
+    @functools.cached_property
+    def _without_broadcasts(self) -> _Database:
+        return _Database(self._session, self._tables, _WITHOUT_BROADCASTS)
 
     def _confined(self, query: str) -> DataFrame:
-        # A command would run as soon as it is submitted; DESCRIBE QUERY takes nothing but a query.
-        self._session.sql(f"DESCRIBE QUERY {query}")
+        """``query`` must be known to be a query, because a command would run as soon as it is submitted."""
         result = self._session.sql(query)
         if _SCRIPT_STEP.search(_analysed_plan(result).toString()):
             raise PermissionError("The query runs a script.")
@@ -149,6 +210,10 @@ class _Database:
         return result
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _analysed_plan(rows: DataFrame) -> Any:
     return rows._jdf.queryExecution().analyzed()
 
@@ -162,7 +227,7 @@ def _plan_leaves(rows: DataFrame) -> list[Any]:
 
 
 @contextmanager
-def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+def _time_limit(spark: SparkSession, seconds: float) -> Iterator[threading.Event]:
     """Cancel this thread's Spark jobs once ``seconds`` have passed, again and again since a query starts several."""
     context, tag = spark.sparkContext, f"guarded-query-{uuid.uuid4().hex}"
     finished, expired = threading.Event(), threading.Event()
@@ -177,7 +242,7 @@ def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
     context.setInterruptOnCancel(True)
     watcher.start()
     try:
-        yield
+        yield expired
     finally:
         finished.set()
         watcher.join()

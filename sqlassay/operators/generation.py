@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.functions.prompts import TEMPLATE_SQL
+from sqlassay.operators.scoring import VARIANTS
 from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.sources.workspace import stored
 
 # A generator maps a record with the keys instruction, input and schema to a text; a loader sets one up.
 TextGenerator = Callable[[Mapping[str, str]], str | None]
@@ -32,11 +34,30 @@ def with_generated_text(records: DataFrame, load_generator: GeneratorLoader, nam
     return records.withColumn(name, F.arrow_udf(generate, "string").asNondeterministic()(record))
 
 
+def generate_variants(
+    records: DataFrame, key: str, load_base: GeneratorLoader, load_adapter: GeneratorLoader
+) -> DataFrame:
+    """Both generators' texts as predictions: ``key``, ``variant_name`` and ``actual``.
+
+    They run one after the other, so a task holds one model, and are stored, so every later step sees the same texts.
+    """
+    base, adapter = (
+        stored(with_generated_text(records, load).select(key, F.lit(name).alias("variant_name"), "actual"))
+        for name, load in zip(VARIANTS, (load_base, load_adapter))
+    )
+    return base.union(adapter)
+
+
 def load_template_generator() -> TextGenerator:
     """The generator that needs no model: it answers every record with the placeholder query."""
     return lambda record: TEMPLATE_SQL.format(record["input"].strip().replace("'", "''"))
 
 
+def load_correcting_generator() -> TextGenerator:
+    """Another without a model: it echoes the input with FORM spelt right, and runs on as models do."""
+    return lambda record: record["input"].replace("FORM", "FROM") + "\n### Instruction:"
+
+
 def surviving_crashes(load_generator: GeneratorLoader) -> GeneratorLoader:
     """A loader whose generator logs a failed call on the executor and gives null for it, instead of ending the job."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import value_where
 from sqlassay.functions.model_output import sql_candidate
-from sqlassay.functions.result_values import saved_row_key, typed_row_key
+from sqlassay.functions.result_values import cell_keys, saved_row_key, typed_row_key
 from sqlassay.functions.sql_text import orders_result
 from sqlassay.operators.ordering import with_position, with_position_by_id
 from sqlassay.operators.partitioning import join_lookup, spread, spread_if_tiny, with_computed
 from sqlassay.operators.scoring import VARIANTS, row_per_variant
-from sqlassay.sources.small_tables import small_table
+from sqlassay.sources.workspace import stored, stored_and_counted
 
 DEFAULT_MAX_ROWS = 10_000
 SIDES = ("gold", *VARIANTS)
@@ -26,12 +26,13 @@ MAX_ROWS_PER_TASK = 200_000
 MAX_BROADCAST_RUNS = 50_000
 
 _HASH_HALVES = ("high", "low")
+_MAX_PLAIN_KEY_BYTES = 64
 
 
 class _BySize(NamedTuple):
     large_keys: DataFrame
-    large_rows: DataFrame
-    small_rows: DataFrame
+    large_rows: Callable[[], DataFrame]
+    small_rows: Callable[[], DataFrame]
 
 
 def bag_profile(result_rows: DataFrame) -> DataFrame:
@@ -64,11 +65,56 @@ def compare_saved_lists(query_runs: DataFrame, result_rows: DataFrame) -> DataFr
 
     by_size = _split_by_size(result_rows, ["question_id"], MAX_ROWS_PER_TASK)
     place = F.row_number().over(Window.partitionBy(*RUN).orderBy("row_no")).cast("long")
-    small = _fingerprinted(_keyed(by_size.small_rows)).repartition("question_id").withColumn("place", place)
-    large = with_position_by_id(_fingerprinted(_keyed(by_size.large_rows)), "row_no", RUN, "place")
+    small = _fingerprinted(_keyed(by_size.small_rows())).repartition("question_id").withColumn("place", place)
+    large = with_position_by_id(_fingerprinted(_keyed(by_size.large_rows())), "row_no", RUN, "place")
     return _with_lists_equal(_for_finished_pairs(query_runs, differences(small).union(differences(large))))
 
 
+def diagnose_saved_bags(query_runs: DataFrame, result_rows: DataFrame) -> DataFrame:
+    """For each finished prediction whose bag of rows isn't the gold's: the ``cause`` and the ``wrong_columns``.
+
+    The cause is the first that applies of ``no_rows``, ``column_count``, ``repeats`` (the same distinct rows),
+    ``subset``, ``superset``, ``column_order``, ``some_columns`` and ``other_rows``. A column, numbered from 1, is wrong
+    if its bag of values differs. Rows that all sides hold equally often cancel out, so only the others are taken apart.
+    """
+    rows = spread_if_tiny(result_rows, "question_id", F.shiftright("row_no", 10))
+    copies = stored(rows.groupBy("question_id", cell_keys("cells").alias("values")).agg(*_copies(SIDES)))
+    uneven = copies.where(F.greatest(*SIDES) != F.least(*SIDES))
+
+    # Position 0 stands for the whole row with its values in no order.
+    parts = F.array_prepend("values", F.sha2(F.concat_ws(",", F.sort_array("values")), 256))
+    by_value = uneven.select("question_id", *SIDES, F.posexplode(parts).alias("position", "value"))
+    by_value = by_value.groupBy("question_id", "position", "value").agg(*(F.sum(side).alias(side) for side in SIDES))
+    wrong = by_value.groupBy("question_id").agg(
+        *(F.collect_set(F.when(F.col(name) != F.col("gold"), F.col("position"))).alias(name) for name in VARIANTS)
+    )
+    held = {side: F.col(side) > 0 for side in SIDES}
+    facts = copies.groupBy("question_id").agg(
+        *(F.max(F.when(held[side], F.size("values"))).alias(f"{side}_width") for side in SIDES),
+        *(F.bool_or(F.col(name) != F.col("gold")).alias(f"{name}_differs") for name in VARIANTS),
+        *(F.bool_or(held[name] & ~held["gold"]).alias(f"{name}_adds") for name in VARIANTS),
+        *(F.bool_or(held["gold"] & ~held[name]).alias(f"{name}_lacks") for name in VARIANTS),
+    )
+
+    def diagnosis(name: str) -> Column:
+        width, differs, adds, lacks = (F.col(f"{name}_{fact}") for fact in ("width", "differs", "adds", "lacks"))
+        columns = F.sort_array(F.array_remove(name, 0))
+        cause = (
+            F.when(width.isNull(), "no_rows")
+            .when(width != F.col("gold_width"), "column_count")
+            .when(~adds & ~lacks, "repeats")
+            .when(~adds, "subset")
+            .when(~lacks, "superset")
+            .when(~F.array_contains(name, 0), "column_order")
+            .when(F.size(columns).between(1, width - 1), "some_columns")
+            .otherwise("other_rows")
+        )
+        return F.when(differs, F.struct(cause.alias("cause"), columns.alias("wrong_columns"))).alias(name)
+
+    diagnoses = facts.join(wrong, "question_id").select("question_id", *map(diagnosis, VARIANTS))
+    return _for_finished_pairs(query_runs, diagnoses).where(F.isnotnull("cause"))
+
+
 def with_gold_order(questions: DataFrame) -> DataFrame:
     """Add ``ordered``: whether the gold query sorts its result, null if it is no single query."""
     candidates = spread(questions, "question_id").withColumn("gold_query", sql_candidate("gold_sql"))
@@ -86,7 +132,7 @@ def execution_outcomes(
     """
     by_size = _split_by_size(result_rows, RUN, max_rows)
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "row_key")))["row_key"]
-    results = _keyed(by_size.small_rows).groupBy(*RUN).agg(in_order.alias("row_keys"))
+    results = _keyed(by_size.small_rows()).groupBy(*RUN).agg(in_order.alias("row_keys"))
     facts = (
         query_runs.select(*RUN, F.isnull("error_text").alias("finished"))
         .unionByName(by_size.large_keys.withColumn("oversized", F.lit(True)), allowMissingColumns=True)
@@ -122,10 +168,15 @@ def result_digests(row_keys: str) -> list[Column]:
     ]
 
 
+def by_position(result: DataFrame) -> DataFrame:
+    """A result's columns count by position, and their own names may repeat."""
+    return result.toDF(*(f"c{index}" for index in range(len(result.columns))))
+
+
 def as_row_keys(result: DataFrame) -> DataFrame:
-    """Any result as one column ``row_key``; its own columns count by position, not by name."""
-    by_position = result.toDF(*(f"c{index}" for index in range(len(result.columns))))
-    return by_position.select(typed_row_key(by_position.schema).alias("row_key"))
+    """Any result as one column ``row_key``."""
+    result = by_position(result)
+    return result.select(typed_row_key(result.schema).alias("row_key"))
 
 
 def compare_bags(gold: DataFrame, actual: DataFrame) -> DataFrame:
@@ -150,12 +201,13 @@ def _keyed(result_rows: DataFrame) -> DataFrame:
 def _split_by_size(result_rows: DataFrame, keys: Sequence[str], max_rows: int) -> _BySize:
     """Tell the groups with over ``max_rows`` rows from the others. Counting them reads only the key columns."""
     rows = result_rows.where(F.col("side").isin(*SIDES))
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count")
-    listed = large.orderBy(*keys).limit(MAX_BROADCAST_RUNS + 1).collect()
-    if len(listed) > MAX_BROADCAST_RUNS:
-        return _BySize(large, *(join_lookup(rows, large, keys, how) for how in ("left_semi", "left_anti")))
-    few = small_table(rows.sparkSession, listed, large.schema)
-    return _BySize(few, *(rows.join(F.broadcast(few), list(keys), how) for how in ("left_semi", "left_anti")))
+    large, count = stored_and_counted(rows.groupBy(*keys).count().where(F.col("count") > max_rows).drop("count"))
+
+    def joined(how: str) -> DataFrame:
+        is_few = count <= MAX_BROADCAST_RUNS
+        return rows.join(F.broadcast(large), list(keys), how) if is_few else join_lookup(rows, large, keys, how)
+
+    return _BySize(large, lambda: joined("left_semi"), lambda: joined("left_anti"))
 
 
 def _both_sides(gold: DataFrame, actual: DataFrame) -> DataFrame:
@@ -163,7 +215,14 @@ def _both_sides(gold: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _copies_by_side(rows: DataFrame, sides: Sequence[str], *group: str) -> DataFrame:
-    return rows.groupBy(*group, "row_key").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    """A wide row is shuffled as its digest, after a byte that no key holds."""
+    digest = F.concat(F.lit(b"\xff"), F.unhex(F.sha2("row_key", 256)))
+    key = F.when(F.octet_length("row_key") > _MAX_PLAIN_KEY_BYTES, digest).otherwise(F.col("row_key").cast("binary"))
+    return rows.groupBy(*group, key.alias("row_key")).agg(*_copies(sides))
+
+
+def _copies(sides: Sequence[str]) -> list[Column]:
+    return [F.count_if(F.col("side") == side).alias(side) for side in sides]
 
 
 def _bag_difference(side: str) -> list[Column]:

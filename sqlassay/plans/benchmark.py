@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sqlassay.jobs import benchmark
 from sqlassay.operators import benchmark_reports as reports
-from sqlassay.operators import catalogs, results
+from sqlassay.operators import catalogs, results, schema_linking
 from sqlassay.operators.execution import Limits
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.operators.scoring import METRICS
@@ -20,6 +20,15 @@ from sqlassay.sources.workspace import scratch_folder
 RUNNABLE_SAMPLE = benchmark.Sampling(databases=("shared_freight", "shared_supply", "shared_trade"))
 CLUSTER_LIMITS = Limits(seconds=3600)
 
+# Four reports of a label and an amount, written as a benchmark's authors would write them.
+DIALECT_REPORTS = (
+    """SELECT strftime('%Y-%m', o."o_orderdate"), COUNT(*) FROM "orders" o GROUP BY 1;""",
+    """SELECT IIF("c_acctbal"<0, 'debt', 'other'), COUNT(*) FROM customer WHERE c_mktsegment="BUILDING" GROUP BY 1;""",
+    "SELECT CAST(p_size/10 AS TEXT), COUNT(*) FROM part WHERE p_type LIKE 'promo%' GROUP BY 1;",
+    r"SELECT r_name||'\', LENGTH(group_concat(n_name)) FROM nation JOIN region ON n_regionkey=r_regionkey GROUP BY 1;",
+)
+REPORT_LIMITS = Limits(seconds=3600, rows=1_000_000)
+
 RENDER_DB_SCHEMAS_SQL = r"""
 WITH statements AS (
     SELECT db_id, table_name, NOT starts_with(lower(table_name), 'sqlite_') AS shown,
@@ -84,6 +93,25 @@ def benchmark_execution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.rows.select("question_id", "variant_name", "db_id", *METRICS, "execution_correct")
 
 
+def run_dialect_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``DIALECT_REPORTS``, run under the guard on the tables of the data folder."""
+    output_dir = scratch_folder(spark, "results")
+    run = benchmark.run_texts(spark, DIALECT_REPORTS, _table_layout(data_dir), output_dir, limits=REPORT_LIMITS)
+    label, amount = F.col("cells")[0]["text_value"], F.col("cells")[1]["int_value"]
+    return run.rows.select("query_no", label.alias("label"), amount.alias("amount"))
+
+
+RUN_DIALECT_QUERIES_SQL = r"""
+SELECT 1 AS query_no, strftime(o_orderdate, '%Y-%m') AS label, count(*) AS amount FROM orders GROUP BY 2
+UNION ALL
+SELECT 2, if(c_acctbal < 0, 'debt', 'other'), count(*) FROM customer WHERE c_mktsegment = 'BUILDING' GROUP BY 2
+UNION ALL
+SELECT 3, trunc(p_size / 10)::BIGINT::TEXT, count(*) FROM part WHERE p_type ILIKE 'promo%' GROUP BY 2
+UNION ALL
+SELECT 4, r_name || '\', length(string_agg(n_name, ',')) FROM nation JOIN region ON n_regionkey = r_regionkey GROUP BY 2
+"""
+
+
 def result_bag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved result as its distinct rows with their multiplicities."""
     return results.bag_profile(read_table(spark, data_dir, "result_rows"))
@@ -94,6 +122,11 @@ def compare_result_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.compare_saved_bags(*_tables(spark, data_dir, "query_runs", "result_rows"))
 
 
+def diagnose_wrong_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each saved predicted result isn't the gold one, and which of its columns hold other values."""
+    return results.diagnose_saved_bags(*_tables(spark, data_dir, "query_runs", "result_rows"))
+
+
 def compare_result_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places at which each saved predicted result differs from the gold result."""
     return results.compare_saved_lists(*_tables(spark, data_dir, "query_runs", "result_rows"))
@@ -119,6 +152,11 @@ def schema_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.guard_audit(_judged(spark, data_dir), read_table(spark, data_dir, "db_columns"))
 
 
+def schema_linking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every column, how many gold queries need it, and how often each variant overlooks it or adds it."""
+    return schema_linking.column_usage(*_tables(spark, data_dir, "bench_questions", "bench_predictions", "db_columns"))
+
+
 def error_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each failure category per variant; every prediction's own category is written."""
     judged, db_columns = _judged(spark, data_dir), read_table(spark, data_dir, "db_columns")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sqlassay.jobs import evaluation
 from sqlassay.operators import score_reports, scoring
 from sqlassay.operators.failure_notes import notes_by_category
-from sqlassay.operators.generation import load_template_generator
+from sqlassay.operators.generation import load_correcting_generator, load_template_generator
 from sqlassay.operators.quantiles import approximate_percentiles
 from sqlassay.operators.records import HELD_OUT_SPLITS, valid_records
 from sqlassay.sources.tables import read_table
@@ -56,6 +56,13 @@ def evaluate_base_and_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate(_records(spark, data_dir), _predictions(spark, data_dir), output_dir).rows
 
 
+def evaluate_generators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts and metrics of two generators, here stand-ins, on the test split; written as a report."""
+    generators = load_template_generator, load_correcting_generator
+    run = evaluation.evaluate_generators(spark, _records(spark, data_dir), *generators, scratch_folder(spark, "report"))
+    return run.table("results").select("example_id", "variant_name", "actual", *scoring.METRICS)
+
+
 def base_vs_adapter_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and metric, both variants' rates and the examples that the adapter gained and lost."""
     return score_reports.side_by_side(_scores(spark, data_dir), "split_name")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sqlassay.sources import files
 
+CELLS = "array<struct<int_value bigint, real_value double, text_value string, blob_value binary>>"
 SCHEMAS = {
     "source_rows": "source_id bigint, question string, context string, answer string",
     "record_lines": "dataset string, file_name string, line_no bigint, line_text string",
@@ -21,10 +22,7 @@ SCHEMAS = {
     "bench_predictions": "question_id bigint, variant_name string, actual string",
     "db_columns": "db_id string, table_name string, ordinal int, column_name string, data_type string",
     "query_runs": "question_id bigint, side string, started_at timestamp_ntz, elapsed_ms bigint, error_text string",
-    "result_rows": (
-        "question_id bigint, side string, row_no bigint, "
-        "cells array<struct<int_value bigint, real_value double, text_value string, blob_value binary>>"
-    ),
+    "result_rows": f"question_id bigint, side string, row_no bigint, cells {CELLS}",
     "sql_requests": (
         "request_id bigint, received_at timestamp_ntz, prompt string, schema_text string, model_response string"
     ),

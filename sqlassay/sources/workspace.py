@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sqlassay.sources.files import join_path
 
@@ -45,3 +46,10 @@ def stored(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_and_counted(rows: DataFrame, aggregate: Column | None = None) -> tuple[DataFrame, int | None]:
+    """``stored``, and the number of rows or another ``aggregate`` over them, found while they are written."""
+    observation = Observation()
+    observed = rows.observe(observation, (F.count("*") if aggregate is None else aggregate).alias("value"))
+    return stored(observed), observation.get["value"]

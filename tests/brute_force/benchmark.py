@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import math
+import operator
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -81,9 +82,32 @@ def _finished_pairs(data_dir):
 def compare_result_bags(data_dir):
     for *pair, gold, actual in _finished_pairs(data_dir):
         common = (Counter(gold) & Counter(actual)).total()
-        yield *pair, len(gold), len(
-            actual
-        ), len(gold) - common, len(actual) - common, len(gold) == len(actual) == common
+        missing, extra = len(gold) - common, len(actual) - common
+        yield *pair, len(gold), len(actual), missing, extra, missing == extra == 0
+
+
+def diagnosis(gold, actual):
+    def bags(key):
+        return [Counter(part for row in rows for part in key(row)) for rows in (gold, actual)]
+
+    widths = [max(map(len, rows), default=0) for rows in (gold, actual)]
+    wrong = [at + 1 for at in range(max(widths)) if operator.ne(*bags(lambda row: row[at : at + 1]))]
+    applies = {
+        "no_rows": not actual,
+        "column_count": gold and widths[0] != widths[1],
+        "repeats": set(actual) == set(gold),
+        "subset": set(actual) <= set(gold),
+        "superset": set(actual) >= set(gold),
+        "column_order": operator.eq(*bags(lambda row: [frozenset(Counter(row).items())])),
+        "some_columns": 0 < len(wrong) < widths[0],
+    }
+    return next(filter(applies.get, applies), "other_rows"), wrong
+
+
+def diagnose_wrong_results(data_dir):
+    for *pair, gold, actual in _finished_pairs(data_dir):
+        if Counter(gold) != Counter(actual):
+            yield *pair, *diagnosis(gold, actual)
 
 
 def compare_result_order(data_dir):
@@ -114,9 +138,8 @@ def judged(data_dir):
     for question, variant in itertools.product(load(data_dir, "bench_questions"), VARIANTS):
         if question.question_id in with_runs:
             gold, actual = (finished.get((question.question_id, side)) for side in ("gold", variant))
-            yield question, variant, outcome(
-                question.gold_sql, gold, actual
-            ), answers.get((question.question_id, variant))
+            answer = answers.get((question.question_id, variant))
+            yield question, variant, outcome(question.gold_sql, gold, actual), answer
 
 
 def execution_match(data_dir):
@@ -153,6 +176,25 @@ def schema_guard_audit(data_dir):
         yield variant, *cells, rate([False] * cells[2] + [True] * cells[3])
 
 
+def schema_linking_report(data_dir):
+    def used(output):
+        sql = text.candidate(output)
+        found = text.form(sql).single_query and names.names(sql)
+        pairs = itertools.product(found.tables, found.columns) if found else ()
+        return {(table, name) for (table, alias, cte), (by, name, *_) in pairs if not cte and by in ("", table, alias)}
+
+    counts, answers = Counter(), _answers(data_dir)
+    for question in load(data_dir, "bench_questions"):
+        gold = used(question.gold_sql)
+        base, adapter = (used(answers.get((question.question_id, variant))) for variant in VARIANTS)
+        for event, columns in enumerate([gold, gold - base, base - gold, gold - adapter, adapter - gold]):
+            counts.update((question.db_id, *column, event) for column in columns)
+    catalog = load(data_dir, "db_columns")
+    for column in {(row.db_id, row.table_name.casefold(), row.column_name.casefold()) for row in catalog}:
+        if not column[1].startswith("sqlite_"):
+            yield *column, *(counts[*column, event] for event in range(5))
+
+
 def error_taxonomy(data_dir):
     def category(question, end, sql):
         grounding = names.verdict(sql, schemas(data_dir).get(question.db_id))

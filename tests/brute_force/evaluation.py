@@ -74,6 +74,13 @@ def evaluate_base_and_adapter(data_dir):
         yield variant, *summary([score.metrics for score in own]), sum(score.missing for score in own)
 
 
+def evaluate_generators(data_dir):
+    for record in valid_records(data_dir, "test"):
+        answers = template(record.input_text), "FROM".join(record.input_text.split("FORM")) + "\n### Instruction:"
+        for variant, actual in zip(VARIANTS, answers):
+            yield record.example_id, variant, actual, *metrics(record.output_text, actual)
+
+
 def base_vs_adapter_metrics(data_dir):
     for split, rows in grouped(scores(data_dir), lambda score: score.split_name).items():
         for at, metric in enumerate(METRICS):

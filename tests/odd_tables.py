@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 
 from sqlassay.sources.tables import SCHEMAS
 
+TABLES = (*SCHEMAS, "nation", "region", "part", "supplier")
 IDS = {"source_id", "example_id", "prediction_id", "question_id", "request_id", "failure_id", "row_no"}
 NEVER_NULL = IDS | {
     *("dataset", "file_name", "line_no", "variant_name", "side", "attempt", "table_name", "ordinal", "column_name"),
@@ -35,7 +36,7 @@ ODD_TEXTS = ("", " ", " \x1f\n", "Straße ΟΔΟΣ ıİ 😀", "'", "(", "/*")
 
 
 def write(source_dir: str, folder: Path) -> str:
-    for name in (*SCHEMAS, "nation", "region", "part", "supplier"):
+    for name in TABLES:
         original = pq.read_table(f"{source_dir}/{name}.parquet")
         rows = _damaged(name, original.to_pylist()) if name in SCHEMAS else original.to_pylist()
         pq.write_table(pa.Table.from_pylist(rows, original.schema), folder / f"{name}.parquet")
@@ -43,7 +44,7 @@ def write(source_dir: str, folder: Path) -> str:
 
 
 def write_empty(source_dir: str, folder: Path) -> str:
-    for name in SCHEMAS:
+    for name in TABLES:
         pq.write_table(pq.read_table(f"{source_dir}/{name}.parquet").slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import time
 
 import pytest
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 from sqlassay.errors import DataError
 from sqlassay.jobs import benchmark
 from sqlassay.operators import results
-from sqlassay.operators.execution import Limits, run_queries
+from sqlassay.operators.execution import Limits, fetch_queries, run_queries
+from sqlassay.operators.generation import load_template_generator
+from sqlassay.operators.seed_corpus import seed_corpus
+from sqlassay.sources.databases import read_catalog
 from sqlassay.sources.json_files import read_questions
 from sqlassay.sources.small_tables import small_table
+from tests.brute_force.benchmark import diagnosis
 from tests.helpers import assert_same_rows, read_json_lines, table
 
 PATIENT = Limits(seconds=120, rows=3)
@@ -68,14 +73,19 @@ def test_texts_that_spark_reads_differently_from_the_gates_do_no_harm(spark, har
     disguised = [
         r"WITH s AS (SELECT 'a\'' x) INSERT/**/INTO bystander SELECT 5 --')",
         "WITH s AS (SELECT 1 /* /* */ ' */) INSERT\nINTO bystander SELECT 6 --')",
-        "WITH s AS (SELECT 1) --\rINSERT\tINTO bystander\nSELECT 7",
-        r"SELECT 'a\'', java_method(" + '"java.lang.System", "nanoTime") --' + "'",
         "SELECT IDENTIFIER('java_' || 'method')('java.lang.System', 'nanoTime')",
         "SELECT * FROM (VALUES (IDENTIFIER('reflect')('java.lang.System', 'setProperty', 'guard.test', 'reached')))",
         "SELECT TRANSFORM(id) USING 'cat' FROM ships",
         "SELECT 1 WHERE EXISTS (SELECT TRANSFORM(id) USING 'cat' FROM ships)",
     ]
     assert set(statuses(spark, harbour, disguised).values()) <= {"failed", "refused"}
+    # In the dialect, what these seem to hide is a comment and a string, and that is how they are run.
+    inert = {
+        "WITH s AS (SELECT 1) --\rINSERT\tINTO bystander\nSELECT 7": (7, None, None, None),
+        r"SELECT 'a\'', java_method(0) --'": (None, None, r"a\', java_method(0) --", None),
+    }
+    texts = small_table(spark, [("harbour", sql) for sql in inert], "db_id string, sql string")
+    assert {row.sql: row.cells[0] for row in fetch_queries(texts, "sql", {}, PATIENT)[1].collect()} == inert
     assert spark.table("bystander").count() == 1
     assert spark._jvm.System.getProperty("guard.test") is None
 
@@ -87,6 +97,72 @@ def test_a_query_is_cancelled_at_its_time_limit(spark, harbour):
     assert found == {endless: "failed", "SELECT 1": "ok"} and time.monotonic() - started < 60
 
 
+def test_no_task_runs_on_after_a_product_is_cancelled(spark, small_dir):
+    product = "SELECT count(*) FROM lineitem a, lineitem b, lineitem c"
+    texts = small_table(spark, [("", product)], "db_id string, q string")
+    runs = run_queries(texts, "q", {"": {"lineitem": f"{small_dir}/lineitem.parquet"}}, Limits(seconds=4))
+    assert runs.first().status == "failed"
+
+    def running():
+        executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+        return sum(executor.numRunningTasks() for executor in executors)
+
+    deadline = time.monotonic() + 10
+    while running() and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not running()
+
+
+def test_texts_run_in_the_benchmarks_dialect(spark, harbour, tmp_path):
+    cases = {
+        'SELECT name FROM ships WHERE "id" = 1': [["Tern"]],
+        'SELECT "name", s."port", [id] FROM "ships" s WHERE name IN ("Auk", "Puffin")': [["Auk", "Oss", 2]],
+        'SELECT id AS "my ""id""" FROM ships WHERE port = "Oss" ORDER BY "my ""id""" DESC': [[2], [1]],
+        r"SELECT 'it''s \n', count(*) FROM ships WHERE name <> 'a\'": [[r"it's \n", 3]],
+        "SELECT 7/2, -7/2, 7.0/2, 7/2/2.0, 9/(5/2), 1/0, 1e1/4": [[3, -3, 3.5, 1.5, 4, None, 2.5]],
+        "SELECT CAST(sum(id) AS REAL) / 4, sum(id) / 4, avg(id) / 4, CAST(7 AS TEXT) FROM ships": [[1.5, 1, 0.5, "7"]],
+        "SELECT id/2, count(*) FROM ships GROUP BY id/2 ORDER BY avg(id)/2 DESC": [[1, 2], [0, 1]],
+        r"SELECT name, 'É' LIKE 'é', 'a\b' LIKE 'A\_' FROM ships WHERE name LIKE 't%' || 'N'": [["Tern", 0, 1]],
+        "SELECT '5%' LIKE '5!%' ESCAPE '!', 'a.c' NOT LIKE 'A.C', x'0a'": [[1, 0, b"\n"]],
+        "SELECT IIF(port = 'Oss', 'home', 'away'), max(id, 2) FROM ships WHERE id > 2": [["away", 3]],
+        "SELECT group_concat(port), group_concat(port, ' '), group_concat(DISTINCT port) FROM ships": [
+            ["Oss,Oss", "Oss Oss", "Oss"]
+        ],
+        "SELECT strftime('%Y-%mT%H', '2025-03-09 02:30:00'), julianday('2000-01-02')": [["2025-03T02", 2451545.5]],
+        "SELECT total(id) FROM ships WHERE id > 9": [[0.0]],
+    }
+    others = {'SELECT s."x" FROM ships s': "failed", "DROP ships": "refused", "SELECT 1 FROM crates": "too_many_rows"}
+    layout = f"{harbour}/{{db_id}}/{{table}}"
+    run = benchmark.run_texts(spark, [*others, *cases], layout, tmp_path, "harbour", None, PATIENT)
+    assert {row.text: row.status for row in run.table("runs").collect()} == others | dict.fromkeys(cases, "ok")
+    found = {}
+    for row in run.rows.join(run.table("runs"), "query_no").orderBy("row_no").collect():
+        values = [next((value for value in cell if value is not None), None) for cell in row.cells]
+        found.setdefault(row.text, []).append(values)
+    assert found == cases
+
+
+def test_the_seed_corpus_runs_on_the_tables_it_was_made_for(spark, harbour):
+    catalog = read_catalog(spark, f"{harbour}/{{db_id}}/{{table}}", ["harbour", "*", "../harbour"])
+    assert catalog.count() == 4
+    answers = [row.output_text for row in seed_corpus(catalog.where("table_name = 'ships'")).collect()]
+    queries = [answer for answer in answers if answer.startswith(("SELECT", "WITH"))]
+    assert len(queries) >= 4 and set(statuses(spark, harbour, queries).values()) == {"ok"}
+
+
+def test_two_generators_are_benchmarked_in_one_call_without_a_catalog(spark, harbour, tmp_path):
+    def counting(record):
+        return 'SELECT count("port") FROM "ships"' if '"port" STRING' in record["schema"] else None
+
+    questions = table(spark, "bench_questions", [(1, "harbour", "How many have a port?", None, "SELECT 2")])
+    generators = load_template_generator, lambda: counting
+    layout = f"{harbour}/{{db_id}}/{{table}}"
+    run = benchmark.benchmark_generators(questions, *generators, None, layout, tmp_path, limits=PATIENT)
+    assert [run.report[variant]["execution_accuracy"] for variant in ("base", "adapter")] == [0.0, 1.0]
+    with pytest.raises(ValueError, match="live"):
+        benchmark.Sampling(size=10**6)
+
+
 @pytest.mark.parametrize("limit", [{"seconds": 0}, {"rows": 0}, {"concurrent_queries": 0}])
 def test_limits_must_be_positive(limit):
     with pytest.raises(ValueError):
@@ -194,3 +270,26 @@ def test_saved_runs_at_and_over_the_row_limit(spark, monkeypatch, broadcast_runs
         *("correct", "too_many_rows", "gold_failed", "gold_failed", "wrong_order", "wrong_rows"),
         *("correct", "wrong_rows", "correct", "wrong_rows"),
     ]
+
+
+def test_every_cause_of_a_wrong_result_is_told_apart(spark):
+    chance = random.Random(2)
+
+    def result():
+        widths = chance.choices([2] * 9 + [0, 3], k=chance.randrange(4))
+        return [tuple(chance.choices([1, 2, None], k=width)) for width in widths]
+
+    fetched = {(question, side): result() for question in range(400) for side in results.SIDES}
+    rows = [
+        (*run, at, [(value, None, None, None) for value in row])
+        for run in fetched
+        for at, row in enumerate(fetched[run])
+    ]
+    expected = [
+        (question, side, *diagnosis(fetched[question, "gold"], actual))
+        for (question, side), actual in fetched.items()
+        if sorted(map(repr, actual)) != sorted(map(repr, fetched[question, "gold"]))
+    ]
+    runs = table(spark, "query_runs", [(*run, None, None, None) for run in fetched])
+    assert len({cause for _, _, cause, _ in expected}) == 8
+    assert_same_rows(results.diagnose_saved_bags(runs, table(spark, "result_rows", rows)), expected)

@@ -1,50 +1,37 @@
-"""Jobs that answer a batch of generation requests and write one response for each."""
+"""Jobs that answer a batch of generation requests and write one response for each.
+
+With ``explain``, the responses also tell why a request was rejected.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from sqlassay.functions.prompts import SERVICE_INSTRUCTION
-from sqlassay.functions.text import or_empty, strip
 from sqlassay.operators import serving
-from sqlassay.operators.generation import GeneratorLoader, surviving_crashes, with_generated_text
+from sqlassay.operators.generation import GeneratorLoader
 from sqlassay.sources.outputs import Run, start_run
-from sqlassay.sources.workspace import pinned
 
 
-def serve_without_model(requests: DataFrame, output_dir: str) -> Run:
+def serve_without_model(requests: DataFrame, output_dir: str, explain: bool = False) -> Run:
     """Check each request's own SQL, or answer it with the template."""
-    answered = serving.answer_from_template(serving.distinct_requests(requests))
-    return _publish(answered.select("request_id", "status", "error", "sql_text"), output_dir, "template")
+    return _publish(serving.answer_from_template(serving.distinct_requests(requests)), output_dir, "template", explain)
 
 
-def serve_from_attempts(requests: DataFrame, attempts: DataFrame, output_dir: str) -> Run:
+def serve_from_attempts(requests: DataFrame, attempts: DataFrame, output_dir: str, explain: bool = False) -> Run:
     """Answer each request from a log of what the model wrote for it."""
-    responses = serving.answer_from_attempts(requests, attempts)
-    return _publish(responses.drop("first_reason"), output_dir, "attempts")
+    return _publish(serving.answer_from_attempts(requests, attempts), output_dir, "attempts", explain)
 
 
-def serve_with_generator(requests: DataFrame, load_generator: GeneratorLoader, output_dir: str) -> Run:
+def serve_with_generator(
+    requests: DataFrame, load_generator: GeneratorLoader, output_dir: str, explain: bool = False
+) -> Run:
     """Call a generator for each request that needs SQL, and once more with a repair prompt where that is rejected."""
+    answered = serving.answer_from_generator(serving.distinct_requests(requests), load_generator)
+    return _publish(answered, output_dir, "generator", explain)
+
 
-    def attempt(rows: DataFrame, request: Column, name: str) -> DataFrame:
-        schema = strip(or_empty("schema_text"))
-        fields = {"instruction": F.lit(SERVICE_INSTRUCTION), "input_text": request, "schema_text": schema}
-        generated = with_generated_text(rows.withColumns(fields), surviving_crashes(load_generator), name)
-        return generated.select(*rows.columns, name)
-
-    distinct, needs_model = pinned(serving.distinct_requests(requests)), serving.needs_model()
-    asked = attempt(distinct.where(needs_model), strip("prompt"), "first_text")
-    attempted = asked.unionByName(distinct.where(~needs_model), allowMissingColumns=True)
-    judged = pinned(serving.judge_first_attempts(attempted))
-    rejected = serving.with_repair_prompt(judged.where("needs_repair"))
-    retried = attempt(rejected, F.col("correction_prompt"), "second_text")
-    repaired = serving.judge_attempts(retried.select(*attempted.columns, "second_text"))
-    responses = serving.responses_to(judged.where(~F.col("needs_repair"))).union(serving.responses_to(repaired))
-    return _publish(responses.drop("first_reason"), output_dir, "generator")
-
-
-def _publish(responses: DataFrame, output_dir: str, answered_by: str) -> Run:
-    run = start_run(responses.sparkSession, output_dir)
-    return run.publish({"answered_by": answered_by}, run.write_table("responses", responses))
+def _publish(answered: DataFrame, output_dir: str, answered_by: str, explain: bool) -> Run:
+    columns = [name for name in serving.RESPONSE_COLUMNS if name in answered.columns]
+    run = start_run(answered.sparkSession, output_dir)
+    responses = run.write_table("responses", serving.for_callers(answered, columns, explain))
+    return run.publish({"answered_by": answered_by}, responses)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import built_once
 from sqlassay.functions.grounding import rejection
 from sqlassay.functions.model_output import sql_candidate
-from sqlassay.functions.prompts import correction_prompt, rejection_message, template_sql
+from sqlassay.functions.offences import first_offence, rejection_detail
+from sqlassay.functions.prompts import SOURCE_INSTRUCTION, correction_prompt, rejection_message, template_sql
 from sqlassay.functions.text import is_blank, or_empty, strip
+from sqlassay.operators.generation import GeneratorLoader, surviving_crashes, with_generated_text
 from sqlassay.operators.partitioning import spread_if_tiny, with_computed, without_repeats
+from sqlassay.sources.workspace import pinned
 
 MAX_REQUEST_LENGTH = 4000
 OK, BAD_REQUEST, UNPROCESSABLE, INTERNAL_ERROR = 200, 400, 422, 500
+RESPONSE_COLUMNS = ("request_id", "status", "error", "sql_text", "attempts_used")
 
 _REQUEST_FIELDS = ("prompt", "schema_text", "model_response")
 
@@ -37,32 +43,35 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 def answer_from_template(requests: DataFrame) -> DataFrame:
     """Add ``status``, ``error`` and ``sql_text`` to each request: its own SQL, or else the template, once checked."""
-    text = strip(F.coalesce("model_response", template_sql("prompt")))
-    prepared = requests.withColumn("text", text)
-    judged = with_computed(prepared, error=F.coalesce(request_problem(), rejection("text", "schema_text")["reason"]))
-    return judged.select(*requests.columns, *_response(F.col("error"), F.col("text")))
-
+    prepared = requests.withColumn("checked_sql", strip(F.coalesce("model_response", template_sql("prompt"))))
+    error = F.coalesce(request_problem(), rejection("checked_sql", "schema_text")["reason"])
+    return _with_response(with_computed(prepared, error=error))
 
-def gather_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    """One row per request with the raw text of its two attempts, as ``first_text`` and ``second_text``.
 
-    A union and one aggregation stand in for a join. That drops repeats before the shuffle, and on streams it
-    keeps one small state per request that any arrival order fills alike.
-    """
+def arrivals(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Both logs or streams as one, whose rows have a ``request``, a ``first_text`` or a ``second_text``."""
     attempt = F.col("attempt")
     texts = attempts.where(attempt.isin(1, 2)).select(
         "request_id",
         F.when(attempt == 1, F.col("raw_text")).alias("first_text"),
         F.when(attempt == 2, F.col("raw_text")).alias("second_text"),
     )
-    arrivals = requests.select("request_id", F.struct(*_REQUEST_FIELDS).alias("request"))
-    gathered = (
-        arrivals.unionByName(texts, allowMissingColumns=True)
-        .groupBy("request_id")
-        .agg(*(F.first(part, ignorenulls=True).alias(part) for part in ("request", "first_text", "second_text")))
-    )
-    complete = gathered.where(F.isnotnull("request")).select("request_id", "request.*", "first_text", "second_text")
-    return spread_if_tiny(complete, "request_id")
+    asked = requests.select("request_id", F.struct(*_REQUEST_FIELDS).alias("request"))
+    return asked.unionByName(texts, allowMissingColumns=True)
+
+
+def gather(parts: DataFrame) -> DataFrame:
+    """One row per id with all that has come for it among the ``arrivals``, and with the fields of its request.
+
+    An aggregation stands in for a join, because it drops repeats before the shuffle.
+    """
+    gathered = parts.groupBy("request_id").agg(*(F.first(part, True).alias(part) for part in parts.columns[1:]))
+    return spread_if_tiny(gathered.select("*", "request.*"), "request_id")
+
+
+def gather_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One row per request with the raw text of its two attempts, as ``first_text`` and ``second_text``."""
+    return gather(arrivals(requests, attempts)).where(F.isnotnull("request")).drop("request")
 
 
 def judge_attempts(gathered: DataFrame) -> DataFrame:
@@ -90,12 +99,33 @@ def judge_first_attempts(gathered: DataFrame) -> DataFrame:
 
 
 def answer_from_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The response to each request, given a log or a stream of what the model wrote."""
+    """Each request with its response, given a log of what the model wrote."""
     return responses_to(judge_attempts(gather_attempts(requests, attempts)))
 
 
+def answer_from_generator(requests: DataFrame, load_generator: GeneratorLoader) -> DataFrame:
+    """Each of the distinct ``requests`` with its response, from a generator that gets one repair prompt if need be.
+
+    The instruction is the one that the model was trained on. A crash is logged and counts as a missing attempt.
+    """
+
+    def attempt(rows: DataFrame, request: Column, name: str) -> DataFrame:
+        schema = strip(or_empty("schema_text"))
+        fields = {"instruction": F.lit(SOURCE_INSTRUCTION), "input_text": request, "schema_text": schema}
+        generated = with_generated_text(rows.withColumns(fields), surviving_crashes(load_generator), name)
+        return generated.select(*rows.columns, name)
+
+    requests = pinned(requests)
+    asked = attempt(requests.where(needs_model()), strip("prompt"), "first_text")
+    attempted = asked.unionByName(requests.where(~needs_model()), allowMissingColumns=True)
+    judged = pinned(judge_first_attempts(attempted))
+    retried = attempt(with_repair_prompt(judged.where("needs_repair")), F.col("correction_prompt"), "second_text")
+    repaired = judge_attempts(retried.select(*attempted.columns, "second_text")).drop("second_text")
+    return responses_to(judged.where(~F.col("needs_repair")).unionByName(repaired))
+
+
 def responses_to(judged: DataFrame) -> DataFrame:
-    """The response to each row of ``judge_attempts``, falling back on the one repair attempt.
+    """Add its response to each row of ``judge_attempts``, falling back on the one repair attempt.
 
     A needed attempt that is missing or crashed gives the bare error ``internal``, without any detail.
     """
@@ -103,12 +133,21 @@ def responses_to(judged: DataFrame) -> DataFrame:
     last_sql = F.when(needs_repair, F.col("second_sql")).otherwise(F.col("first_sql"))
     last_reason = F.when(needs_repair, F.col("second_rejection.reason")).otherwise(F.col("first_rejection.reason"))
     error = F.coalesce(request_problem(), F.when(last_sql.isNull(), "internal"), last_reason)
-    return judged.withColumn("error", error).select(
-        "request_id",
-        *_response(F.col("error"), last_sql),
-        F.when(needs_repair, 2).when(needs_model(), 1).otherwise(0).alias("attempts_used"),
-        F.col("first_rejection.reason").alias("first_reason"),
-    )
+    attempts_used = F.when(needs_repair, 2).when(needs_model(), 1).otherwise(0)
+    return _with_response(judged.withColumns({"error": error, "checked_sql": last_sql, "attempts_used": attempts_used}))
+
+
+def for_callers(answered: DataFrame, columns: Sequence[str], explain: bool = False) -> DataFrame:
+    """The given ``columns`` of answered requests and, with ``explain``, why each was rejected.
+
+    ``detail`` is a sentence for every response with status 400. For an unknown name, ``kind`` and ``offender`` tell it.
+    """
+    if not explain:
+        return answered.select(*columns)
+    lacks_name = F.col("error").isin("unknown_table", "unknown_column")
+    examined = with_computed(answered, offence=F.when(lacks_name, first_offence("checked_sql", "schema_text")))
+    detail = rejection_detail("error", "offence", "schema_text").alias("detail")
+    return examined.select(*columns, "offence.kind", "offence.offender", detail)
 
 
 def with_repair_prompt(first_judged: DataFrame) -> DataFrame:
@@ -120,8 +159,8 @@ def with_repair_prompt(first_judged: DataFrame) -> DataFrame:
 def repair_rates(responses: DataFrame) -> DataFrame:
     """How the retried rows of ``answer_from_attempts`` ended, by the reason why their first attempt failed."""
     endings = {"repaired": OK, "failed_again": BAD_REQUEST, "crashed": INTERNAL_ERROR}
-    retried = responses.where(F.col("attempts_used") == 2).groupBy("first_reason")
-    counts = retried.agg(
+    retried = responses.where(F.col("attempts_used") == 2)
+    counts = retried.groupBy(F.col("first_rejection.reason").alias("first_reason")).agg(
         F.count("*").alias("retried"),
         *(F.count_if(F.col("status") == code).alias(name) for name, code in endings.items()),
     )
@@ -134,11 +173,12 @@ def _rejections(*sql_columns: str) -> Column:
     return F.transform(F.array(*sql_columns), lambda sql: F.when(sql.isNotNull(), rejection(sql, "schema_text")))
 
 
-def _response(error: Column, sql: Column) -> list[Column]:
+def _with_response(judged: DataFrame) -> DataFrame:
+    error = F.col("error")
     status = (
         F.when(error.isNull(), OK)
         .when(error == "invalid_request", UNPROCESSABLE)
         .when(error == "internal", INTERNAL_ERROR)
         .otherwise(BAD_REQUEST)
     )
-    return [status.alias("status"), error.alias("error"), F.when(error.isNull(), sql).alias("sql_text")]
+    return judged.withColumns({"status": status, "sql_text": F.when(error.isNull(), F.col("checked_sql"))})

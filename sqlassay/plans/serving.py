@@ -29,6 +29,14 @@ def serve_generator_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.serve_with_generator(_requests(spark, data_dir), load_template_generator, output_dir).rows
 
 
+def explain_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each request that ends with status 400 was rejected, in a sentence that names what the schema lacks."""
+    inputs = _requests(spark, data_dir), _attempts(spark, data_dir)
+    responses = jobs.serve_from_attempts(*inputs, scratch_folder(spark, "responses"), explain=True).rows
+    rejected = responses.where(F.col("status") == serving.BAD_REQUEST)
+    return rejected.select("request_id", "error", "kind", "offender", "detail")
+
+
 def correction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repair prompt of every request whose first attempt was rejected."""
     gathered = serving.gather_attempts(_requests(spark, data_dir), _attempts(spark, data_dir))

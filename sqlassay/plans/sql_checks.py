@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlassay.functions.expressions import look_up
 from sqlassay.functions.grounding import PASSING_VERDICTS, ground, optional_catalog
 from sqlassay.functions.model_output import has_continuation, has_fence, sql_candidate
 from sqlassay.functions.query_names import query_names
 from sqlassay.functions.safety import keyword_gate, strict_gate
+from sqlassay.functions.schema_text import SCHEMA_MESSAGES
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.jobs import corpus
 from sqlassay.operators.partitioning import spread, spread_if_tiny, with_computed
@@ -51,9 +53,10 @@ def parse_schema_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows whose schema text can't be read, each with the reason."""
+    """The source rows whose schema text can't be read, each with the reason and the message that a caller gets."""
     judged = with_computed(_source(spark, data_dir), reason=optional_catalog("context")["problem"])
-    return judged.where(F.isnotnull("reason")).select("source_id", "reason")
+    message = look_up(SCHEMA_MESSAGES, "reason").alias("message")
+    return judged.where(F.isnotnull("reason")).select("source_id", "reason", message)
 
 
 def query_table_refs(spark: SparkSession, data_dir: str) -> DataFrame:

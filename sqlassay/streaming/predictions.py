@@ -10,10 +10,12 @@ from sqlassay.functions.expressions import share
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
+from sqlassay.operators.id_lookup import in_id_order, rows_with_ids
 from sqlassay.operators.partitioning import join_lookup, spread_if_tiny, without_repeats
 from sqlassay.operators.records import record_problem
 from sqlassay.operators.scoring import METRICS, with_text_metrics
 from sqlassay.sources.files import join_path
+from sqlassay.sources.workspace import stored
 from sqlassay.streaming.sinks import KeyedTable, StreamJob, start, upsert_stream
 
 _PAIR = ("example_id", "variant_name")
@@ -25,8 +27,10 @@ def score(predictions: DataFrame, records: DataFrame, output_dir: str, interval:
     """Keep the table ``scores`` at the newest prediction of each valid record and variant.
 
     The table's version is the prediction id, so an older prediction that comes late loses, and no state is needed.
+    The records are read and validated once per start. Each batch fetches just its own gold answers from that copy.
     """
-    gold = records.where(record_problem().isNull()).select("example_id", F.col("output_text").alias("expected"))
+    valid = records.where(record_problem().isNull()).select("example_id", F.col("output_text").alias("expected"))
+    gold = stored(in_id_order(valid, "example_id"))
     folder = join_path(output_dir, "scores")
     table = KeyedTable(records.sparkSession, folder, StructType.fromDDL(_SCORES), _PAIR, "prediction_id")
 
@@ -34,10 +38,8 @@ def score(predictions: DataFrame, records: DataFrame, output_dir: str, interval:
         newest = batch.groupBy(*_PAIR).agg(
             F.max("prediction_id").alias("prediction_id"), F.max_by("actual", "prediction_id").alias("actual")
         )
-        # The batch's id range lets the scan skip most of a record table that is stored in id order.
-        lowest, highest = batch.agg(F.min("example_id"), F.max("example_id")).first()
-        in_range = gold.where(F.col("example_id").between(lowest, highest))
-        pairs = spread_if_tiny(join_lookup(newest, in_range, ["example_id"], "inner", probe=batch), *_PAIR)
+        answers = rows_with_ids(gold, batch, "example_id")
+        pairs = spread_if_tiny(join_lookup(newest, answers, ["example_id"], "inner", probe=batch), *_PAIR)
         table.upsert(with_text_metrics(pairs).select(*table.schema.names), batch_id)
 
     return StreamJob([start(predictions.writeStream.foreachBatch(upsert), output_dir, "scores", interval)], table.read)

@@ -1,26 +1,84 @@
 """Answer generation requests as they arrive.
 
-There are no watermarks: a request or attempt counts however late it comes, so state is kept for every request id.
+There are no watermarks: a request or attempt counts however late it comes, so something is kept for every request id.
+With ``explain``, the responses also tell why a request was rejected.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sqlassay.operators import serving
-from sqlassay.streaming.sinks import StreamJob, append_stream, upsert_stream
+from sqlassay.operators.generation import GeneratorLoader
+from sqlassay.sources.files import join_path
+from sqlassay.sources.workspace import stored
+from sqlassay.streaming.sinks import KeyedTable, StreamJob, append_stream, start
 
+_RESPONSES = "responses"
+_RESPONSE = "status int, error string, sql_text string, attempts_used int"
+_EXPLANATION = ", kind string, offender string, detail string"
 
-def serve(requests: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:
+
+def serve(requests: DataFrame, output_dir: str, interval: str | None = None, explain: bool = False) -> StreamJob:
     """Add one response per request to the table ``responses``, from the caller's SQL or the template."""
     answered = serving.answer_from_template(serving.distinct_requests(requests))
-    responses = answered.select("request_id", "received_at", "status", "error", "sql_text")
-    return append_stream(responses, output_dir, "responses", interval)
+    columns = "request_id", "received_at", "status", "error", "sql_text"
+    return append_stream(serving.for_callers(answered, columns, explain), output_dir, _RESPONSES, interval)
+
+
+def serve_with_generator(
+    requests: DataFrame,
+    load_generator: GeneratorLoader,
+    output_dir: str,
+    interval: str | None = None,
+    explain: bool = False,
+) -> StreamJob:
+    """Add one response per request to ``responses``, from a generator with one repair attempt.
+
+    The table itself tells which requests are answered. So the generator is never called for one whose response is
+    stored, not even when a batch is replayed after a crash.
+    """
+    schema = StructType.fromDDL(f"request_id bigint, received_at timestamp_ntz, {_RESPONSE}{_EXPLANATION * explain}")
+    table = KeyedTable(requests.sparkSession, join_path(output_dir, _RESPONSES), schema, ["request_id"])
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        unanswered = serving.distinct_requests(batch).join(table.read_ids(batch), "request_id", "anti")
+        answered = serving.answer_from_generator(unanswered, load_generator)
+        table.upsert(serving.for_callers(answered, schema.names, explain), batch_id)
+
+    return StreamJob([start(requests.writeStream.foreachBatch(answer), output_dir, _RESPONSES, interval)], table.read)
 
 
 def serve_with_repair(
-    requests: DataFrame, attempts: DataFrame, output_dir: str, interval: str | None = None
+    requests: DataFrame, attempts: DataFrame, output_dir: str, interval: str | None = None, explain: bool = False
 ) -> StreamJob:
-    """Keep each request's row in ``responses`` current as the request and its model attempts arrive, in any order."""
-    responses = serving.answer_from_attempts(requests, attempts).drop("first_reason")
-    return upsert_stream(responses, output_dir, "responses", ["request_id"], interval)
+    """Keep each request's row in ``responses`` current as the request and its model attempts arrive, in any order.
+
+    The stream has no state. While a request or a needed attempt is outstanding, the texts that have come wait in the
+    column ``pending`` of its row. A settled request keeps only its response, and whatever else comes for it is ignored.
+    """
+    arriving = serving.arrivals(requests, attempts)
+
+    def rows_for(parts: DataFrame) -> DataFrame:
+        answered = serving.responses_to(serving.judge_attempts(serving.gather(parts)))
+        is_open = F.isnull("request") | (F.col("status") == serving.INTERNAL_ERROR)
+        answered = answered.withColumn("pending", F.when(is_open, F.struct(*arriving.columns[1:])))
+        return serving.for_callers(answered, [*serving.RESPONSE_COLUMNS, "pending"], explain)
+
+    texts = F.struct(*arriving.columns[1:]).alias("pending")
+    response = StructType.fromDDL(f"request_id bigint, {_RESPONSE}{_EXPLANATION * explain}")
+    schema = StructType([*response, *arriving.select(texts).schema.toNullable()])
+    table = KeyedTable(requests.sparkSession, join_path(output_dir, _RESPONSES), schema, ["request_id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        earlier = stored(table.read_ids(batch).select("request_id", "pending"))
+        new = serving.gather(batch).join(earlier.where(F.isnull("pending")), "request_id", "anti")
+        waiting = earlier.where(F.isnotnull("pending")).select("request_id", "pending.*")
+        table.upsert(rows_for(new.select(*waiting.columns).union(waiting)), batch_id)
+
+    def read() -> DataFrame:
+        return table.read().where(F.isnull("pending") | F.isnotnull("pending.request")).drop("pending")
+
+    return StreamJob([start(arriving.writeStream.foreachBatch(update), output_dir, _RESPONSES, interval)], read)

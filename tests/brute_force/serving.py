@@ -60,3 +60,10 @@ def repair_yield(data_dir):
     for reason, logs in grouped(retried, lambda log: log[0][1][1]).items():
         statuses = [log[1][1][0] for log in logs]
         yield reason, len(logs), *map(statuses.count, (200, 400, 500)), statuses.count(200) / len(logs)
+
+
+def stream_generator_requests(data_dir):
+    for request in distinct_requests(data_dir):
+        response = _without_model(request)
+        attempts = 0 if _refusal(request) or request.model_response is not None else 1 + (response[0] == 400)
+        yield request.request_id, request.received_at, *response, attempts

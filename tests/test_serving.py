@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sqlassay.functions.prompts import REJECTION_MESSAGES
-from sqlassay.jobs.serving import serve_with_generator
+from sqlassay.jobs.serving import serve_with_generator, serve_without_model
 from sqlassay.plans import serving as plans
 from tests.brute_force import names
 from tests.brute_force import serving as slow
@@ -26,6 +26,31 @@ def test_correction_prompts_explain_each_rejected_first_attempt(spark, data_dir)
         assert row.correction_prompt.endswith(f" Previous SQL: {sql}\nReturn only the corrected SQL.")
 
 
+def test_every_rejection_is_explained(spark, data_dir):
+    found = {row.request_id: row for row in plans.explain_rejections(spark, data_dir).collect()}
+    responses = slow.serve_model_requests(data_dir)
+    errors = {request_id: error for request_id, status, error, *_ in responses if status == 400}
+    assert {request_id: row.error for request_id, row in found.items()} == errors
+    for request, log in slow.attempt_logs(data_dir):
+        if row := found.get(request.request_id):
+            sql = log[-1][0] if log else request.model_response
+            assert row.detail and (row.kind is not None) == row.error.startswith("unknown")
+            if row.kind:
+                assert (row.kind, row.offender.casefold()) in names.violations(sql, request.schema_text)
+                assert row.offender in sql and f" '{row.offender}'" in row.detail
+
+
+def test_template_responses_can_carry_the_detail(spark, tmp_path):
+    texts = ["SELECT S.Keel FROM Ships s", "SELECT id FROM ships", "SELECT 1"]
+    requests = [(at, None, "Any.", "ships()" if at == 2 else "ships(id)", sql) for at, sql in enumerate(texts)]
+    responses = serve_without_model(table(spark, "sql_requests", requests), tmp_path, explain=True).rows
+    assert [row.detail for row in responses.orderBy("request_id").collect()] == [
+        "Generated SQL references unknown column 'Keel' on table 'ships'.",
+        None,
+        "Each schema table must define at least one column",
+    ]
+
+
 def test_a_live_generator_gets_one_repair_and_its_crashes_stay_hidden(spark, tmp_path):
     def generate(record):
         request, _, complaint = record["input"].partition("\n")

@@ -1,39 +1,82 @@
 """Shortest hop counts from a set of source nodes, in graphs with long chains and hot nodes.
 
 Breadth-first search would need one Spark job per hop. Here unbranched stretches are first bridged by pointer
-jumping, which doubles its reach with each join. The search then takes one job per junction on a path.
+jumping, which doubles its reach with each join. The search then takes one step per junction on a path, and sheds the
+paths that can no longer be shortest. What is long and thin is also small, so once the rest fits one task, that task
+follows it to the end.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName, as_column
 from sqlassay.operators.partitioning import join_lookup
-from sqlassay.sources.workspace import stored
+from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.sources.workspace import scratch_folder, stored_and_counted
+
+MAX_PATHS_PER_TASK = 200_000
 
 
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node`` and ``hops`` for all nodes within reach of the distinct ``sources(node)``.
+    """``node`` and ``hops`` for all nodes within reach of the distinct ``sources(node)``, however far.
 
     ``edges`` has two columns and holds each undirected edge once.
     """
     forward = edges.toDF("node", "end")
     arcs = join_lookup(forward.union(forward.select("end", "node")), sources, ["node"], "left_anti")
-    paths = _bridge_chains(stored(arcs))
+    arcs, open_paths = stored_and_counted(arcs)
+    paths = _bridge_chains(arcs) if open_paths > MAX_PATHS_PER_TASK else arcs.withColumn("length", F.lit(1))
+    paths = paths.withColumn("best", F.lit(None).cast("long"))
 
-    improved = ~F.col("hops").eqNullSafe(F.col("before"))
     reached = frontier = sources.select("node", F.lit(0).cast("long").alias("hops"))
-    while True:
-        extended = join_lookup(paths, frontier.withColumnRenamed("node", "end"), ["end"], "inner")
-        offers = extended.select("node", (F.col("hops") + F.col("length")).alias("offer"))
-        nodes = reached.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        best = nodes.agg(F.min("hops").alias("before"), F.min(F.coalesce("hops", "offer")).alias("hops"))
-        merged, improvements = _stored_and_counted(best, improved)
-        reached, frontier = merged.drop("before"), merged.where(improved).drop("before")
-        if improvements == 0:
-            return reached
+    folder, reader, step = scratch_folder(edges.sparkSession, "hops"), edges.sparkSession.read.schema(reached.schema), 0
+    while open_paths > MAX_PATHS_PER_TASK:
+        offers = _with_offers(paths, frontier).where(F.isnotnull("offer"))
+        nearest, step = Observation(), step + 1
+        improved = offers.groupBy("node").agg(F.min("offer").alias("hops"))
+        improved.observe(nearest, F.min("hops").alias("hops")).write.parquet(f"{folder}/{step}")
+        frontier = reader.parquet(f"{folder}/{step}")
+
+        # Every later offer starts from this frontier, so a path that its nearest node couldn't improve is settled.
+        updated = join_lookup(paths, frontier, ["node"]).withColumn("best", F.coalesce("hops", "best")).drop("hops")
+        paths, open_paths = stored_and_counted(updated.where(_improves(F.lit(nearest.get["hops"]))))
+
+    ship_with_tasks()
+    rest = _with_offers(paths, frontier).groupBy().applyInArrow(_follow_to_the_end, reached.schema)
+    found = reached.union(rest).union(reader.parquet(*[f"{folder}/*"][:step]))
+    return found.groupBy("node").agg(F.min("hops").alias("hops"))
+
+
+def _improves(hops: Column) -> Column:
+    """Whether a path whose end is ``hops`` away is shorter than the best one known for its node."""
+    return hops.isNotNull() & F.coalesce(hops + F.col("length") < F.col("best"), F.lit(True))
+
+
+def _with_offers(paths: DataFrame, frontier: DataFrame) -> DataFrame:
+    ended = join_lookup(paths, frontier.toDF("end", "hops"), ["end"])
+    offer = F.when(_improves(F.col("hops")), F.col("hops") + F.col("length"))
+    return ended.select("node", "end", "length", offer.alias("offer"))
+
+
+def _follow_to_the_end(paths: pa.Table) -> pa.Table:
+    """Dijkstra's search over at most ``MAX_PATHS_PER_TASK`` paths, starting from their offers."""
+    onward, queue, hops = defaultdict(list), [], {}
+    for node, end, length, offer in zip(*paths.to_pydict().values()):
+        onward[end].append((node, length))
+        if offer is not None:
+            heapq.heappush(queue, (offer, node))
+    while queue:
+        offer, end = heapq.heappop(queue)
+        hops.setdefault(end, offer)
+        for node, length in onward.pop(end, ()):
+            heapq.heappush(queue, (offer + length, node))
+    return pa.table({"node": pa.array(hops, paths["node"].type), "hops": pa.array(hops.values(), pa.int64())})
 
 
 def _bridge_chains(arcs: DataFrame) -> DataFrame:
@@ -50,7 +93,7 @@ def _bridge_chains(arcs: DataFrame) -> DataFrame:
     # A ring never ends. It is all that is left once a jump completes no further path.
     open_before = None
     while True:
-        paths, still_open = _stored_and_counted(paths, F.isnotnull("onward"))
+        paths, still_open = stored_and_counted(paths, F.count("onward"))
         if still_open in (0, open_before):
             return paths.where(F.isnull("onward")).select("arc.node", "end", "length")
         paths, open_before = _jump(paths), still_open
@@ -70,10 +113,5 @@ def _jump(paths: DataFrame) -> DataFrame:
     )
 
 
-def _stored_and_counted(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    counter = Observation()
-    return stored(rows.observe(counter, F.count_if(condition).alias("rows"))), counter.get["rows"]
-
-
 def _arc(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.struct(as_column(start).alias("node"), as_column(end).alias("end"))

@@ -93,7 +93,8 @@ def schema_distances(records: DataFrame) -> DataFrame:
     """Per ``schema_key`` the least number of steps to a training schema; schemas out of reach have no row.
 
     A step links two schemas that define the same table with the same columns. The graph joins schemas to their
-    tables, not to each other, so a table shared by many schemas costs one edge each instead of all pairs.
+    tables, not to each other, so a table shared by many schemas costs one edge each instead of all pairs. Of the
+    tables that the very same schemas share only one is kept, so a chain stays unbranched however wide its overlaps.
     """
     in_training = F.bool_or(F.col("split_name").eqNullSafe("train")).alias("trained")
     distinct = spread_if_tiny(records.groupBy("schema_text").agg(in_training), "schema_text")
@@ -104,10 +105,12 @@ def schema_distances(records: DataFrame) -> DataFrame:
     schemas = stored(distinct.select(_exact_schema_key(), "trained", table_keys.alias("tables")))
 
     uses = schemas.select("schema_key", "trained", F.explode("tables").alias("node"))
-    usage = uses.groupBy("node").agg(F.count("*").alias("schemas"), F.count_if("trained").alias("training_schemas"))
-    bridges = stored(usage.where((F.col("schemas") > 1) & (F.col("training_schemas") < F.col("schemas"))))
+    users = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "schema_key")) for half in range(2))).alias("users")
+    usage = uses.groupBy("node").agg(F.count("*").alias("schemas"), F.count_if("trained").alias("trained"), users)
+    shared = usage.where((F.col("schemas") > 1) & (F.col("trained") < F.col("schemas")))
+    bridges = stored(shared.groupBy("users", "schemas", "trained").agg(F.min("node").alias("node")))
     edges = join_lookup(uses.where(~F.col("trained")).drop("trained"), bridges, ["node"], "left_semi")
-    hops = hops_from(bridges.where(F.col("training_schemas") > 0).select("node"), edges)
+    hops = hops_from(bridges.where(F.col("trained") > 0).select("node"), edges)
 
     # Paths start at a table and alternate, so schemas lie at odd hop counts.
     further = hops.where(F.col("hops") % 2 == 1).select("node", ((F.col("hops") + 1) / 2).cast("int"))

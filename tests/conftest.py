@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sqlassay.operators import encoding, ordering, partitioning, results
+from sqlassay.operators import encoding, graph, ordering, partitioning, results
 from sqlassay.session import build_session
 from tests import odd_tables
 
@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,6 +68,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
         (ordering, "MAX_TOP_ROWS", 3),
         (ordering, "MAX_TOP_ROWS_PER_GROUP", 3),
         (encoding, "BROADCAST_TOKENS", 50),
+        (graph, "MAX_PATHS_PER_TASK", 0),
         (results, "MAX_ROWS_PER_TASK", 30),
         (results, "MAX_BROADCAST_RUNS", 0),
     ):

@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sqlassay.operators import ordering, partitioning
-from sqlassay.operators.graph import hops_from
+from sqlassay.operators import graph, id_lookup, ordering, partitioning
+from sqlassay.operators.score_reports import schema_distances
 from sqlassay.sources.small_tables import small_table
-from sqlassay.sources.workspace import scratch_folder, shared_folder
-from tests.helpers import assert_same_rows, duckdb_over
+from sqlassay.sources.workspace import scratch_folder, shared_folder, stored
+from tests.helpers import assert_same_rows, duckdb_over, table
 from tests.test_queries import BRUTE_FORCE, QUERIES, SQL
 
 
@@ -81,7 +81,9 @@ def test_totals_through_ties_equal_a_window_on_odd_numbers(spark):
     assert_same_rows(ranked.select("id", "running_total"), expected.collect())
 
 
-def test_hops_equal_breadth_first_search(spark):
+@pytest.mark.parametrize("paths_per_task", [0, 300, 10**6])
+def test_hops_equal_breadth_first_search(spark, monkeypatch, paths_per_task):
+    monkeypatch.setattr(graph, "MAX_PATHS_PER_TASK", paths_per_task)
     chance = random.Random(11)
     chain = list(itertools.pairwise(range(400)))
     shortcuts_and_loop = [(50, 300), (120, 1000), (1000, 1001), (1001, 120)]
@@ -95,7 +97,34 @@ def test_hops_equal_breadth_first_search(spark):
         expected |= dict.fromkeys(layer, hops)
         layer = {end for edge in edges if layer & set(edge) for end in edge} - set(expected)
     sources = small_table(spark, [(0,), (200,), (9999,)], "node int")
-    assert_same_rows(hops_from(sources, small_table(spark, edges, "a int, b int")), expected.items())
+    assert_same_rows(graph.hops_from(sources, small_table(spark, edges, "a int, b int")), expected.items())
+
+
+@pytest.mark.parametrize(("width", "stride", "paths_per_task"), [(4, 2, 0), (3, 1, graph.MAX_PATHS_PER_TASK)])
+def test_a_long_thick_chain_of_schemas_takes_few_jobs(spark, monkeypatch, width, stride, paths_per_task):
+    monkeypatch.setattr(graph, "MAX_PATHS_PER_TASK", paths_per_task)
+    schemas = ["; ".join(f"t{at * stride + step}(a)" for step in range(width)) for at in range(500)]
+    records = [(at, None, "test" if at else "train", None, None, schema, None) for at, schema in enumerate(schemas)]
+    context, group = spark.sparkContext, f"chain-{width}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        found = schema_distances(table(spark, "instruction_records", records)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.distance for row in found) == [math.ceil(at / ((width - 1) // stride)) for at in range(500)]
+    assert len(context.statusTracker().getJobIdsForGroup(group)) < 100
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 1000])
+def test_a_late_id_adds_a_narrow_range_to_the_scan(spark, as_if_large, monkeypatch, capsys, broadcast_ids):
+    monkeypatch.setattr(id_lookup, "MAX_BROADCAST_IDS", broadcast_ids)
+    rows = stored(id_lookup.in_id_order(spark.range(100_000), "id"))
+    ids = [(7,), (None,), (99_000,), (99_000,), (99_001,)]
+    found = id_lookup.rows_with_ids(rows, small_table(spark, ids, "id long"), "id")
+    found.explain("formatted")
+    assert "[Or(And(GreaterThanOrEqual(id,7),LessThanOrEqual(id,7))," in capsys.readouterr().out
+    assert_same_rows(found, [(7,), (99_000,), (99_001,)])
+    assert id_lookup.rows_with_ids(rows, spark.range(0, 10**6, 333), "id").count() == 301
 
 
 def test_scratch_data_lies_under_the_configured_folder(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sqlassay.functions.grounding import ground_names, optional_catalog, reads_named
 from sqlassay.functions.query_names import query_names
-from sqlassay.operators.catalogs import render_schemas
+from sqlassay.operators.catalogs import render_tables
 from sqlassay.operators.partitioning import join_lookup, spread
 from sqlassay.sources.workspace import stored
 
@@ -38,13 +38,19 @@ def with_catalog_verdict(queries: DataFrame, sql: str, db_columns: DataFrame, ke
 
 
 def _catalog_entries(db_columns: DataFrame) -> DataFrame:
-    """Each schema, each of its tables, each column name in it and each column of each table, as one row apiece."""
-    schemas = spread(render_schemas(db_columns).dropna(), F.xxhash64("db_id"))
-    catalogs = schemas.select("db_id", optional_catalog("schema_text").alias("catalog"))
-    tables = catalogs.select("db_id", "catalog.problem", F.inline_outer("catalog.tables"))
-    columns = tables.select("db_id", "problem", "name", F.explode_outer("columns").alias("column"))
+    """Each schema, each of its tables, each column name in it and each column of each table, as one row apiece.
+
+    Every table's statement is read by itself, so no task holds a whole database. As in a schema's full text, a later
+    table replaces an earlier one of its name, and an unreadable statement matters only if there is no other.
+    """
+    parsed = render_tables(db_columns).dropna().withColumn("catalog", optional_catalog("statement"))
+    tables = parsed.select("db_id", "table_name", "catalog.problem", F.inline_outer("catalog.tables"))
+    latest = tables.groupBy("db_id", "name", "problem").agg(F.max_by("columns", "table_name").alias("columns"))
+    columns = latest.select("db_id", "problem", "name", F.explode_outer("columns").alias("column"))
     entries = F.array(*(_entry(table, column) for table in (_ANY, F.col("name")) for column in (_ANY, F.col("column"))))
-    return columns.select("db_id", "problem", F.inline(entries)).distinct()
+    fatal = F.max(F.nullif("problem", F.lit("unreadable")))
+    problem = F.coalesce(fatal, F.when(F.every(F.isnotnull("problem")), "unreadable"))
+    return columns.select("db_id", "problem", F.inline(entries)).groupBy(*_ENTRY).agg(problem.alias("problem"))
 
 
 def _wanted_entries(names: Column) -> Column:

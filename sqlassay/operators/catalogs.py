@@ -25,16 +25,21 @@ def collect_in_order(value: Column, order: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
 
 
+def render_tables(db_columns: DataFrame) -> DataFrame:
+    """Per table its ``CREATE TABLE`` ``statement``, null for an internal one."""
+    column = strip(F.concat_ws(" ", quote_name("column_name"), "data_type"))
+    tables = by_table(db_columns).agg(collect_in_order(column, "ordinal").alias("columns"))
+    statement = fill("CREATE TABLE {} ({})", quote_name("table_name"), F.array_join("columns", ", "))
+    return tables.select("db_id", "table_name", F.when(is_user_table(), statement).alias("statement"))
+
+
 def render_schemas(db_columns: DataFrame) -> DataFrame:
     """Per database its ``table_count`` and its user tables as ``CREATE TABLE`` text, null if it has none.
 
     Columns are joined per table first, so a database gathers nothing but the pieces of its own output value.
     """
-    column = strip(F.concat_ws(" ", quote_name("column_name"), "data_type"))
-    tables = by_table(db_columns).agg(collect_in_order(column, "ordinal").alias("columns"))
-    statement = fill("CREATE TABLE {} ({})", quote_name("table_name"), F.array_join("columns", ", "))
-    statements = collect_in_order(F.when(is_user_table(), statement), "table_name")
-    return tables.groupBy("db_id").agg(
+    statements = collect_in_order(F.col("statement"), "table_name")
+    return render_tables(db_columns).groupBy("db_id").agg(
         F.count_if(is_user_table()).alias("table_count"),
         F.nullif(F.array_join(statements, "; "), F.lit("")).alias("schema_text"),
     )

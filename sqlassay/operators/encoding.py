@@ -70,14 +70,10 @@ def encode(examples: DataFrame, vocabulary: Vocabulary, max_length: int = DEFAUL
     kept = F.slice(F.concat("prompt_tokens", tokens("target")), 1, max_length - 2)
     example = ["example_id", "split_name", "prompt_length"]
     sized = prompts.withColumn("prompt_length", F.size("prompt_tokens") + 1)
-    places = _with_token_ids(sized.select(*example, F.posexplode(kept).alias("place", "token")), vocabulary)
-
-    # Place and id travel as one number, which sorts and collects several times faster than a struct.
-    id_range = FIRST_TOKEN_ID + vocabulary.size
-    in_order = F.sort_array(F.collect_list(F.col("place").cast("long") * id_range + F.col("token_id")))
-    token_ids = F.transform(in_order, lambda packed: packed % id_range)
-    encoded = places.groupBy(*example).agg(F.concat(_ids(START_ID), token_ids, _ids(END_ID)).alias("input_ids"))
-    return with_answer_labels(encoded)
+    coded = _with_codes(sized.select(*example, F.posexplode(kept).alias("place", "token")), example, vocabulary)
+    token_ids = F.transform(F.sort_array("codes"), lambda code: code % (FIRST_TOKEN_ID + vocabulary.size))
+    input_ids = F.concat(_ids(START_ID), token_ids, _ids(END_ID))
+    return with_answer_labels(coded.select(*example, input_ids.alias("input_ids")))
 
 
 def with_answer_labels(encoded: DataFrame) -> DataFrame:
@@ -124,20 +120,28 @@ def _padded(examples: DataFrame, pad_id: int) -> DataFrame:
     )
 
 
-def _with_token_ids(places: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Look frequent tokens up in a broadcast and only the rest in a shuffle, where none of them can be hot."""
+def _with_codes(places: DataFrame, example: list[str], vocabulary: Vocabulary) -> DataFrame:
+    """Gather each example's ``codes``: place and id as one number, which sorts several times faster than a struct.
+
+    Frequent tokens are looked up in a broadcast. Only the rest go through a join, where none of them can be hot.
+    """
+    codes = F.collect_list(F.col("place").cast("long") * (FIRST_TOKEN_ID + vocabulary.size) + F.col("token_id"))
     # A long token is keyed by its digest, after a space that no token can hold.
     is_short = F.octet_length("token") <= _MAX_KEY_BYTES
     key = F.when(is_short, F.col("token")).otherwise(F.concat(F.lit(" "), F.sha2("token", 256)))
     places = places.withColumn("token", key)
     entries = vocabulary.entries.select(key.alias("token"), "token_id")
     if vocabulary.size <= BROADCAST_TOKENS:
-        return places.join(F.broadcast(entries), "token")
+        return places.join(F.broadcast(entries), "token").groupBy(*example).agg(codes.alias("codes"))
 
     is_frequent = F.col("token_id") < FIRST_TOKEN_ID + BROADCAST_TOKENS
-    frequent = F.broadcast(entries.where(is_frequent))
-    rare = places.join(frequent, "token", "left_anti").join(entries.where(~is_frequent).hint("merge"), "token")
-    return places.join(frequent, "token").unionByName(rare)
+    looked_up = places.join(F.broadcast(entries.where(is_frequent)), "token", "left")
+    rare = F.collect_list(F.when(F.isnull("token_id"), F.struct("place", "token")))
+    partial = stored(looked_up.groupBy(*example).agg(codes.alias("codes"), rare.alias("rare")))
+    found = partial.select("example_id", F.inline("rare")).join(entries.where(~is_frequent).hint("merge"), "token")
+    is_whole = F.size("rare") == 0
+    completed = partial.where(~is_whole).join(found.groupBy("example_id").agg(codes.alias("more")), "example_id")
+    return partial.where(is_whole).drop("rare").union(completed.select(*example, F.concat("codes", "more")))
 
 
 def _ids(value: int, count: Column | int = 1) -> Column:

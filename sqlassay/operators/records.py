@@ -15,7 +15,7 @@ from sqlassay.functions.text import casefold, digest, is_blank, strip
 from sqlassay.operators.ordering import running_by_id
 from sqlassay.operators.partitioning import join_lookup, spread, with_computed
 from sqlassay.sources.json_files import RECORD_COLUMNS
-from sqlassay.sources.workspace import pinned
+from sqlassay.sources.workspace import pinned, stored
 
 FIELDS = tuple(RECORD_COLUMNS.values())
 TRAINING_SPLITS = ("train", "validation")
@@ -98,7 +98,7 @@ def with_training_overlap(records: DataFrame) -> DataFrame:
 
     trained = keyed("train").groupBy("content")
     matches = trained.agg(F.count("*").alias("train_matches"), F.min("example_id").alias("first_train_id"))
-    held_out = join_lookup(keyed(*HELD_OUT_SPLITS), matches, ["content"]).drop("content")
+    held_out = join_lookup(stored(keyed(*HELD_OUT_SPLITS)), matches, ["content"]).drop("content")
     return held_out.fillna({"train_matches": 0}).withColumn("kept", F.col("train_matches") == 0)
 
 

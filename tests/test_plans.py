@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from sqlassay.operators import encoding
 from sqlassay.operators.partitioning import with_computed
 from tests.test_queries import QUERIES
 
@@ -42,3 +43,18 @@ def test_salting_keeps_columns_pruned(plan_of):
 def test_a_computed_column_is_not_copied_into_a_filter(spark, plan_of):
     rows = with_computed(spark.range(10), costly=F.sha2(F.col("id").cast("string"), 256))
     assert plan_of(rows.where(F.col("costly") > "8")).count("sha2(") == 1
+
+
+def test_a_large_vocabulary_costs_one_pass_over_the_examples(spark, as_if_large):
+    reads = spark.sparkContext.accumulator(0)
+    examples = spark.sql("SELECT id example_id, 'train' split_name, 'Do' prompt, hex(id) target FROM range(200)")
+    counted = examples.withColumn("target", F.udf(lambda text: reads.add(1) or text).asNondeterministic()("target"))
+    assert len(encoding.encode(counted, encoding.build_vocabulary(examples)).collect()) == reads.value == 200
+
+
+def test_oversized_runs_are_counted_once(plan_of):
+    assert plan_of("execution_match").count("result_rows.parquet") == 1
+
+
+def test_grounding_never_gathers_a_whole_database(plan_of):
+    assert "schema_text" not in plan_of("schema_guard_audit")

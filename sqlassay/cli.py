@@ -19,7 +19,7 @@ from sqlassay.operators.ordering import with_position
 from sqlassay.operators.splitting import DEFAULT_RATIOS, DEFAULT_SEED
 from sqlassay.session import build_session
 from sqlassay.sources import files, json_files, tables
-from sqlassay.sources.outputs import Run, start_run
+from sqlassay.sources.outputs import Run, resolve_input, start_run
 from sqlassay.streaming import ingest, predictions, requests
 
 Handler = Callable[[SparkSession, argparse.Namespace], Run | DataFrame | None]
@@ -40,6 +40,9 @@ _ARGUMENTS = {
     "job": {"choices": ["serve", "repair", "score", "hourly-rates", "ingest"]},
     "tables": {"help": "folder that holds each table as <name>.parquet"},
     "generator": {"type": pkgutil.resolve_name, "help": "package.module:function that loads a text generator"},
+    "base": {"type": pkgutil.resolve_name, "help": "package.module:function that loads the base model's generator"},
+    "adapter": {"type": pkgutil.resolve_name, "help": "package.module:function that loads the adapter's generator"},
+    "sql": {"nargs": "+", "help": "queries in the benchmark's dialect"},
     "variant": {"help": "variant name to store with the predictions"},
     "tokenizer": {"help": "the model's tokenizer.json"},
     "end_token": {"help": "the token that ends an answer"},
@@ -49,6 +52,9 @@ _ARGUMENTS = {
     "--ratios": {"type": float, "nargs": 3, "default": DEFAULT_RATIOS},
     "--config": {"type": read_training_config, "default": TrainingConfig(), "help": "YAML training configuration"},
     "--strict": {"action": "store_true", "help": "fail on an invalid or repeated record or an empty split"},
+    "--explain": {"action": "store_true", "help": "tell in each response why its request was rejected"},
+    "--catalog": {"help": "table of the databases' columns; by default they are read from the databases"},
+    "--db-id": {"default": "", "help": "the database's id in the layout"},
     "--attempts": {"help": "table of logged model attempts"},
     "--generator": {"type": pkgutil.resolve_name, "help": "package.module:function that loads a text generator"},
     "--size": {"type": int, "default": benchmark.Sampling.size, "help": "number of questions to run"},
@@ -57,6 +63,7 @@ _ARGUMENTS = {
     "--max-rows": {"type": int, "default": Limits.rows, "help": "row limit per query"},
     "--interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
 }
+_LIVE_RUN = ("layout", "output", "--catalog", "--size", "--seed", "--databases", "--seconds", "--max-rows")
 _COMMANDS: dict[Handler, Sequence[str]] = {}
 
 
@@ -161,6 +168,13 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Run:
     return evaluation.evaluate(_read_records(spark, args.records), answers, args.output, args.strict)
 
 
+@_command("records", "base", "adapter", "output", "--strict")
+def _compare(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Run two generators on a table's test split or on a .jsonl test file, and compare them."""
+    records = args.records if args.records.endswith(".jsonl") else _read_records(spark, args.records)
+    return evaluation.evaluate_generators(spark, records, args.base, args.adapter, args.output, args.strict)
+
+
 @_command("questions", "catalog", "generator", "variant", "output", "--size", "--seed", "--databases")
 def _answer(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Run a text generator over a sample of benchmark questions."""
@@ -169,18 +183,25 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> Run:
     return benchmark.answer_questions(sample, catalog, args.generator, args.variant, args.output)
 
 
-@_command(*"questions predictions catalog layout output --size --seed --databases --seconds --max-rows".split())
+@_command("questions", "predictions", *_LIVE_RUN)
 def _benchmark(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Measure execution accuracy by running a sample of gold and predicted queries."""
-    return benchmark.run_benchmark(
-        _read_questions(spark, args.questions),
-        _read(spark, args.predictions, "bench_predictions"),
-        _read(spark, args.catalog, "db_columns"),
-        args.layout,
-        args.output,
-        _sampling(args),
-        Limits(args.seconds, args.max_rows),
-    )
+    answers = _read(spark, args.predictions, "bench_predictions")
+    return benchmark.run_benchmark(_read_questions(spark, args.questions), answers, *_live_arguments(spark, args))
+
+
+@_command("questions", "base", "adapter", *_LIVE_RUN)
+def _benchmark_generators(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Measure the execution accuracy of two generators on a sample of questions."""
+    questions = _read_questions(spark, args.questions)
+    return benchmark.benchmark_generators(questions, args.base, args.adapter, *_live_arguments(spark, args))
+
+
+@_command("layout", "output", "sql", "--db-id", "--seconds", "--max-rows")
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Run queries read-only on one database and write their rows."""
+    limits = Limits(args.seconds, args.max_rows)
+    return benchmark.run_texts(spark, args.sql, args.layout, args.output, args.db_id, limits=limits)
 
 
 @_command("questions", "predictions", "runs", "rows", "output", "--max-rows")
@@ -193,18 +214,19 @@ def _saved_runs(spark: SparkSession, args: argparse.Namespace) -> Run:
     return benchmark.report_saved_runs(benchmark_reports.judge_predictions(questions, answers, outcomes), args.output)
 
 
-@_command("requests", "output", "--attempts", "--generator")
+@_command("requests", "output", "--attempts", "--generator", "--explain")
 def _serve(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Answer requests from logged attempts, else from a generator, else from the template."""
     asked = _read(spark, args.requests, "sql_requests")
     if args.attempts:
-        return serving.serve_from_attempts(asked, _read(spark, args.attempts, "model_attempts"), args.output)
+        attempts = _read(spark, args.attempts, "model_attempts")
+        return serving.serve_from_attempts(asked, attempts, args.output, args.explain)
     if args.generator:
-        return serving.serve_with_generator(asked, args.generator, args.output)
-    return serving.serve_without_model(asked, args.output)
+        return serving.serve_with_generator(asked, args.generator, args.output, args.explain)
+    return serving.serve_without_model(asked, args.output, args.explain)
 
 
-@_command("job", "tables", "output", "--interval")
+@_command("job", "tables", "output", "--interval", "--generator", "--explain")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in its tables' folders."""
 
@@ -212,10 +234,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         return tables.stream_table(spark, args.tables, name)
 
     sink = args.output, args.interval
-    if args.job == "serve":
-        requests.serve(arriving("sql_requests"), *sink)
+    if args.job == "serve" and args.generator:
+        requests.serve_with_generator(arriving("sql_requests"), args.generator, *sink, args.explain)
+    elif args.job == "serve":
+        requests.serve(arriving("sql_requests"), *sink, args.explain)
     elif args.job == "repair":
-        requests.serve_with_repair(arriving("sql_requests"), arriving("model_attempts"), *sink)
+        requests.serve_with_repair(arriving("sql_requests"), arriving("model_attempts"), *sink, args.explain)
     elif args.job == "score":
         predictions.score(arriving("predictions"), tables.read_table(spark, args.tables, "instruction_records"), *sink)
     elif args.job == "hourly-rates":
@@ -235,6 +259,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Run:
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
+    path = resolve_input(spark, path, table.removeprefix("bench_"), "result")
     return tables.read_files(spark, path, table, _FORMATS.get(PurePosixPath(path).suffix, "parquet"))
 
 
@@ -245,6 +270,7 @@ def _read_source(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    path = resolve_input(spark, path, json_files.SPLITS_FOLDER, json_files.CORPUS_FOLDER, "result")
     is_json_lines = path.endswith(".jsonl") or files.find(spark, files.join_path(path, "{*.jsonl,*.json,split=*}"))
     return corpus.load_records(spark, path) if is_json_lines else _read(spark, path, "instruction_records")
 
@@ -257,6 +283,11 @@ def _sampling(args: argparse.Namespace) -> benchmark.Sampling:
     return benchmark.Sampling(args.size, args.seed, tuple(args.databases))
 
 
+def _live_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    catalog = _read(spark, args.catalog, "db_columns") if args.catalog else None
+    return catalog, args.layout, args.output, _sampling(args), Limits(args.seconds, args.max_rows)
+
+
 def _show(result: Run | DataFrame | None) -> None:
     if isinstance(result, Run):
         print(json.dumps({"folder": result.folder, **result.report}, indent=2))

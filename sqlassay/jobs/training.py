@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sqlassay.config import TrainingConfig
 from sqlassay.errors import DataError, require
 from sqlassay.functions.expressions import value_where
-from sqlassay.jobs.corpus import SPLITS_FOLDER
 from sqlassay.models import bigram
 from sqlassay.operators import encoding, record_lines
 from sqlassay.operators.records import (
@@ -27,6 +26,7 @@ from sqlassay.operators.records import (
 from sqlassay.operators.splitting import shuffled_splits
 from sqlassay.operators.subword_encoding import encode_with_tokenizer
 from sqlassay.sources import json_files
+from sqlassay.sources.json_files import SPLITS_FOLDER
 from sqlassay.sources.outputs import Run, start_run
 from sqlassay.sources.workspace import stored
 

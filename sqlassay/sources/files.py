@@ -19,6 +19,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def find_below(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The paths at any depth below a folder whose last part matches a glob pattern."""
+    file_system, _ = _resolve(spark, folder)
+    found = []
+    while file_system.globStatus(_resolve(spark, join_path(folder, "*"))[1]):
+        found += find(spark, join_path(folder, name_pattern))
+        folder = join_path(folder, "[^_.]*")
+    return found
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.isDirectory(path)

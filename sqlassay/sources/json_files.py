@@ -7,26 +7,37 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sqlassay.errors import DataError
 from sqlassay.functions.expressions import look_up
 from sqlassay.sources import files
+from sqlassay.sources.outputs import resolve_input
 from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.workspace import pinned, stored
 
 # The keys of a record in a file, and the columns that hold them in a table.
 RECORD_COLUMNS = {"instruction": "instruction", "input": "input_text", "schema": "schema_text", "output": "output_text"}
 SPLIT_FOLDERS = {"train": "train", "validation": "val", "test": "test"}
+# Where in its run a job writes splits, and where a corpus without splits.
+SPLITS_FOLDER, CORPUS_FOLDER = "splits", "corpus"
+
+_JSON_LINES = "*.{jsonl,json}"
+_SPARK_PART = r"/part-\d{5,}-\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}[^/]*$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a JSON Lines file, or of all such files under a folder, in the form of ``record_lines``.
 
-    A folder of part files counts as one file, and the splits of ``write_splits`` as ``train.jsonl`` and so on.
-    ``dataset`` is the file's folder, and ``line_no`` counts from 1, blank lines included. Files are read in parallel
-    chunks, whose line counts give each other's offsets. A file without any bytes shows as one null line, so that it
-    can be reported as empty.
+    A folder of the part files that Spark writes counts as one file, and the splits of ``write_splits`` as
+    ``train.jsonl`` and so on. A job's output folder stands for its current run. ``dataset`` is the file's folder, and
+    ``line_no`` counts from 1, blank lines included. Files are read in parallel chunks, whose line counts give each
+    other's offsets. A file without any bytes shows as one null line, so that it can be reported as empty. Spark can't
+    read a file whose name starts with an underscore, so such a file is an error rather than left out.
     """
-    pattern = "*.{jsonl,json}" if files.is_folder(spark, path) else "*"
-    text = spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter=pattern)
+    path = resolve_input(spark, path, SPLITS_FOLDER, CORPUS_FOLDER)
+    if hidden := files.find_below(spark, path, f"_{_JSON_LINES}"):
+        raise DataError(f"Rename these files, whose leading underscore hides them from Spark: {', '.join(hidden)}")
+    pattern = _JSON_LINES if files.is_folder(spark, path) else "*"
+    text = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=pattern)
     lines = pinned(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
@@ -88,6 +99,6 @@ def _decoded(uri: str) -> Column:
 
 
 def _file_columns(location: Column) -> list[Column]:
-    file = F.regexp_replace(F.regexp_replace(location, r"/part-\d[^/]*$", ""), r"/split=(\w+)$", "/$1.jsonl")
+    file = F.regexp_replace(F.regexp_replace(location, _SPARK_PART, ""), r"/split=(\w+)$", "/$1.jsonl")
     folder = F.regexp_replace(file, "^file:/*(?=/)|/[^/]*$", "")
     return [folder.alias("dataset"), F.substring_index(file, "/", -1).alias("file_name")]

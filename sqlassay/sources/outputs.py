@@ -14,6 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sqlassay.errors import DataError
 from sqlassay.sources import files
 from sqlassay.sources.small_tables import small_table
 
@@ -69,3 +70,17 @@ def current_run(spark: SparkSession, output_dir: str) -> Run | None:
     if not reports:
         return None
     return Run(spark, reports[-1].removesuffix(f"/{REPORT_FILE}"), files.read_json(spark, reports[-1]))
+
+
+def resolve_input(spark: SparkSession, path: str, *tables: str) -> str:
+    """For a job's output folder or one of its runs, the first of ``tables`` that the run has; any other path as it is.
+
+    So a job that is given another's output reads the current run, and neither older runs nor reports.
+    """
+    if not files.find(spark, files.join_path(path, f"{{{_RUN_GLOB},{REPORT_FILE}}}")):
+        return str(path)
+    run = current_run(spark, path) or Run(spark, str(path))
+    present = [run.path(name) for name in tables if files.is_folder(spark, run.path(name))]
+    if not present and files.find(spark, files.join_path(path, _RUN_GLOB)):
+        raise DataError(f"{path} holds no finished run with {' or '.join(tables)}.")
+    return present[0] if present else str(path)

@@ -42,6 +42,7 @@ def command(spark, small_dir, tmp_path, capsys):
         ("serve @sql_requests OUT", "answered_by", "template"),
         ("serve @sql_requests OUT --attempts @model_attempts", "answered_by", "attempts"),
         (f"serve @sql_requests OUT --generator {TEMPLATE}", "answered_by", "generator"),
+        ("run-sql @{table} OUT SELECT*FROM[region] DROP --seconds 60", "statuses", {"ok": 1, "refused": 1}),
         ("query shapes.top_orders_by_price TABLES OUT", "rows", 5),
     ],
 )
@@ -54,7 +55,9 @@ def test_jobs_print_their_report(command, words, key, value):
     [
         "evaluate @instruction_records @predictions OUT",
         "saved-runs @bench_questions @bench_predictions @query_runs @result_rows OUT",
-        "benchmark @bench_questions @bench_predictions @db_columns @{table} OUT --size 2 --databases shared_trade",
+        "benchmark @bench_questions @bench_predictions @{table} OUT --size 2 --databases shared_trade",
+        f"benchmark-generators @bench_questions {TEMPLATE} {TEMPLATE} @{{table}} OUT --catalog @db_columns --size 2",
+        f"compare @instruction_records {TEMPLATE} {TEMPLATE} OUT",
     ],
 )
 def test_evaluations_report_both_variants(command, words):
@@ -65,9 +68,10 @@ def test_evaluations_report_both_variants(command, words):
 def test_commands_chain_from_a_download_to_a_report(command, tmp_path):
     rows = [{"question": f"Row {at}?", "context": "t(a)", "answer": f"SELECT {at} FROM t"} for at in range(30)]
     (tmp_path / "download.jsonl").write_text("\n".join(map(json.dumps, rows)))
-    splits = json.loads(command(f"prepare {tmp_path}/download.jsonl OUT"))["folder"] + "/splits"
-    predictions = json.loads(command(f"generate {splits} {TEMPLATE} adapter OUT"))["folder"] + "/predictions"
-    adapter = json.loads(command(f"evaluate {splits} {predictions} OUT"))["adapter"]
+    for cap in (10, 30):
+        command(f"prepare {tmp_path}/download.jsonl {tmp_path}/splits --cap {cap}")
+    command(f"generate {tmp_path}/splits {TEMPLATE} adapter {tmp_path}/predictions")
+    adapter = json.loads(command(f"evaluate {tmp_path}/splits {tmp_path}/predictions OUT"))["adapter"]
     assert (adapter["examples"], adapter["missing_predictions"]) == (3, 0)
 
 

@@ -131,6 +131,32 @@ def test_repeats_heed_json_types_but_not_spelling(spark):
     assert_same_rows(verdicts.drop("dataset"), expected)
 
 
+def test_numbers_that_no_double_holds_keep_their_digits(spark):
+    numbers = ["1e400", "-1.2345678901234567890123", '[1.5,"1e400",{"k":2E-999}]', "123456789012345678901234567890"]
+    texts = [line(input="?").replace('"?"', number) for number in numbers]
+    lines = table(spark, "record_lines", [("d", "f", at, value) for at, value in enumerate(texts)])
+    assert [row.input_text for row in record_lines.judge_lines(lines).orderBy("line_no").collect()] == numbers
+
+
+def test_every_file_of_a_folder_is_judged_by_itself_or_named(spark, tmp_path):
+    for name in ("part-1.jsonl", "part-2.jsonl"):
+        (tmp_path / name).write_text(line())
+    verdicts = record_lines.file_verdicts(record_lines.judge_lines(json_files.read_lines(spark, tmp_path)))
+    assert_same_rows(verdicts.select("file_name", "status"), [("part-1.jsonl", "ok"), ("part-2.jsonl", "ok")])
+
+    (tmp_path / "more").mkdir()
+    (tmp_path / "more" / "_extra.jsonl").write_text("[]")
+    with pytest.raises(DataError, match="more/_extra.jsonl"):
+        json_files.read_lines(spark, tmp_path)
+
+
+def test_an_output_folder_reads_as_its_current_run(spark, tmp_path):
+    runs = [corpus.prepare_splits(source(spark, count), tmp_path) for count in (20, 10)]
+    for folder, size in ((tmp_path, 1), (runs[0].folder, 2)):
+        counts = json_files.read_lines(spark, folder).groupBy("file_name").count()
+        assert_same_rows(counts, [("train.jsonl", 8 * size), ("val.jsonl", size), ("test.jsonl", size)])
+
+
 def test_lines_of_files_are_numbered_across_splits(spark, tmp_path):
     folder = tmp_path / "set a+b é"
     folder.mkdir()
@@ -192,7 +218,7 @@ def test_bad_schemas_are_reported(spark, medium_dir, tmp_path):
     expected = [(row.source_id,) for row in rows if not text.blank(row.context) and not text.catalog(row.context)]
     reported = corpus.catalog_schemas(read_table(spark, medium_dir, "source_rows"), tmp_path).table("bad_schemas")
     assert_same_rows(reported.select("source_id"), expected)
-    assert_same_rows(bad_schemas(spark, medium_dir), reported.collect())
+    assert_same_rows(bad_schemas(spark, medium_dir).dropna().drop("message"), reported.collect())
 
 
 def test_seed_corpus_queries_are_grounded_in_their_table(spark, data_dir, tmp_path):

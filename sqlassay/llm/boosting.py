@@ -33,7 +33,8 @@ def fit_boosted_trees(
 ) -> BoostedTrees:
     """Each tree takes a Newton step on the logistic loss of those before it."""
     count, width = features.shape
-    edges = np.quantile(features, np.arange(_BINS) / (_BINS - 1), axis=0, method="lower").T
+    # Quantiles of the distinct values, so that one common value can't swallow the bins of the rare ones.
+    edges = np.array([np.quantile(np.unique(column), np.linspace(0, 1, _BINS)) for column in features.T])
     bins = np.column_stack([np.searchsorted(edge, column) for edge, column in zip(edges, features.T)])
     cells = bins + np.arange(width) * _BINS
 

@@ -67,7 +67,7 @@ LEARNED_KINDS = tuple(dict.fromkeys(kind for kind, _ in _GENERATORS))
 # Personal data of every kind holds or follows one of these. Looking for them first spares most texts all patterns.
 TELLTALE = r"[0-9@=:\[({]|(?i: dot )|A[A-Z]{19}|(?:-[A-Fa-f]{2}){5}"
 
-# Words that tell what the value after them is; the last group marks values that are not personal.
+# Words that tell what the value after them is: a group for each learned kind, and one for what is not personal.
 _CUES = [
     re.compile(rf"(?<![a-z])(?:{words})(?![a-z])")
     for words in (
@@ -107,12 +107,14 @@ def candidate_spans(text: str) -> list[Span]:
 
 
 def span_features(text: str, span: Span) -> list[float]:
-    """The span's kind, the format of its value, the characters next to it and the distance to each sort of cue."""
+    """The span's kind, the format of its value, the characters next to it, and how near its own and other cues are."""
     value = text[span.start : span.end]
     before, after = text[max(span.start - _CUE_REACH, 0) : span.start].lower(), text[span.end : span.end + 2]
     groups = re.findall("[A-Za-z0-9]+", value) or [""]
     plain, digits = "".join(groups), _digits(value)
     cue_ends = (max((match.end() for match in cue.finditer(before)), default=-_CUE_REACH) for cue in _CUES)
+    distances = [min(len(before) - end, _CUE_REACH) for end in cue_ends]
+    own_distance = distances.pop(LEARNED_KINDS.index(span.kind))
     return [
         *(span.kind == kind for kind in LEARNED_KINDS),
         len(value),
@@ -134,5 +136,6 @@ def span_features(text: str, span: Span) -> list[float]:
         bool(re.search(r"""[=:] ?["']?$""", before)),
         bool(re.search(r"\d[ ./:-]?$", before)),
         bool(re.match(r"[ ./:-]?\d", after)),
-        *(min(len(before) - end, _CUE_REACH) for end in cue_ends),
+        own_distance,
+        min(distances),
     ]

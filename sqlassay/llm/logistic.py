@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 _MAX_STEPS = 100
 _INTERCEPT_PENALTY = 0.01
+_MAX_PENALTY = 1e6
 
 
 class Logistic(NamedTuple):
@@ -36,7 +37,11 @@ def probability_of(log_odds: Column) -> Column:
 def fit_logistic(
     features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray | None = None, penalty: float = 1.0
 ) -> Logistic:
-    """Newton's method with a ridge ``penalty`` on standardised features. Without rows the odds are even."""
+    """Newton's method on standardised features. Without rows the odds are even.
+
+    Each feature's ridge penalty starts at ``penalty`` and rises as far as the marginal likelihood favours (MacKay's
+    update). That silences features which a small sample supports only by chance.
+    """
     if not len(features):
         return Logistic(np.zeros(features.shape[1]), 0.0)
     weights = np.ones(len(features)) if weights is None else weights
@@ -50,10 +55,13 @@ def fit_logistic(
     for _ in range(_MAX_STEPS):
         predicted = sigmoid(design @ fitted)
         gradient = design.T @ (weights * (predicted - outcomes)) + ridge * fitted
-        curvature = (design.T * (weights * predicted * (1 - predicted))) @ design + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
+        covariance = np.linalg.inv((design.T * (weights * predicted * (1 - predicted))) @ design + np.diag(ridge))
+        step = covariance @ gradient
         fitted -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-9:
+        if np.abs(step).max() < 1e-8:
             break
+        if np.abs(step).max() < 0.1:
+            favoured = (1 - ridge * np.diag(covariance)) / (fitted**2 + 1e-12)
+            ridge[:-1] = np.clip(favoured[:-1], penalty, _MAX_PENALTY)
     slopes = fitted[:-1] / scale
     return Logistic(slopes, float(fitted[-1] - slopes @ centre))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,10 +19,9 @@ from sqlassay.llm.arrays import offsets, owners, ranges
 from sqlassay.llm.documents import one_per_id, texts_of
 from sqlassay.llm.tasks import Columns, byte_strings, map_batches, text_chunks, utf8
 
-_CHUNK_BYTES = 2 << 20
-_MAX_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 1024
+_CHUNK_BYTES = 4 << 20
+_MAX_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_CALL = 256
 
 _ASCII_SPACE = b" \t\n\v\f\r"
 # In UTF-8 every character that a pattern may take for white space starts with one of these bytes.
@@ -40,13 +41,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int =
     file has to exist only where the job is submitted.
     """
     require(max_length > 0, "max_length must be positive.")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or Encoder(definition)
-            ids, bounds = encoder.encode(chunk["text"])
+            ids, bounds = shared.value["encoder"].encode(chunk["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-totals // max_length)
             doc, piece = owners(counts), ranges(0, counts)
@@ -60,16 +62,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int =
 class Encoder:
     """Gives the ids that the tokenizer gives, but asks it only once per distinct word where that is safe.
 
-    A plain byte-level BPE never merges across the last white space before a word, so a text may be cut there.
-    Any other tokenizer gets whole texts.
+    A plain byte-level BPE never merges a word with the mark after it, nor with more than one space before it, so a
+    text may be cut there. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
         settings = json.loads(definition)
         self._by_word = _is_plain_byte_level(settings)
@@ -78,8 +79,10 @@ class Encoder:
             spellings = {number: token for token, number in settings["model"]["vocab"].items()} | added
             self._token_bytes = np.zeros(max(spellings) + 1, np.int64)
             self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
-            self._is_space = np.isin(np.arange(256), list(_ASCII_SPACE))
-            self._starts_word = ~np.isin(np.arange(256), [*_SPACE_STARTS, *(token[0] for token in added.values())])
+            self._is_space = _byte_table(_ASCII_SPACE)
+            self._is_letter = _byte_table(string.ascii_letters.encode())
+            self._is_mark = _byte_table(string.punctuation.encode()) & ~_byte_table(b"".join(added.values()))
+            self._starts_word = ~_byte_table(_SPACE_STARTS + bytes(token[0] for token in added.values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
@@ -89,32 +92,43 @@ class Encoder:
             return np.concatenate(ids), offsets(np.array([len(part) for part in ids]))
 
         content, bounds = utf8(texts)
+        cuts = self._cuts(content, bounds)
+        words = byte_strings(content, cuts).dictionary_encode()
+        ids, word_bounds = utf8(self._look_up(words.dictionary).take(words.indices))
+        return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
+
+    def _cuts(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = self._is_space.take(content[:-1]) & self._starts_word.take(content[1:])
         is_cut[bounds - 1] = False
+        # Of all white space, only a plain space joins the word after it.
+        is_cut[1:] |= is_cut[:-1] & (content != ord(" "))
+        is_cut[1:-1] |= self._is_letter.take(content[:-1]) & self._is_mark.take(content[1:])
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = byte_strings(content, cuts).dictionary_encode()
-        vocabulary = self._look_up(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = utf8(vocabulary.take(words.indices))
-        return ids.view("<u4"), word_bounds[np.searchsorted(cuts, bounds)] // 4
-
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _learn(self, words: list[str]) -> None:
+        return np.flatnonzero(is_cut)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. When memory is full the older half stays, since frequent words come early."""
+        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._words, self._ids = (known[: len(known) // 2] for known in (self._words, self._ids))
+        wanted, places = pc.index_in(self._words, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        learned = (self._ids_of(new.slice(first, _WORDS_PER_CALL)) for first in range(0, len(new), _WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(places)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """Tokens spell their words byte for byte, which tells where the ids of one word end."""
-        (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        (encoding,) = self._tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4")
-        content, word_bounds = utf8(pa.array(words))
-        bounds = np.searchsorted(offsets(self._token_bytes[ids]), word_bounds)
-        self._known.update(zip(words, byte_strings(ids, bounds).to_numpy(zero_copy_only=False)))
-        self._known_bytes += content.nbytes + ids.nbytes + _BYTES_PER_ENTRY * len(words)
+        return byte_strings(ids, np.searchsorted(offsets(self._token_bytes[ids]), utf8(words)[1]))
+
+
+def _byte_table(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

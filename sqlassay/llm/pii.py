@@ -57,8 +57,9 @@ class PiiModel(NamedTuple):
 def train_pii_model(examples: DataFrame, precision: float = 0.98, sample_size: int = 50_000) -> PiiModel:
     """Learn from rows of ``text`` and its true ``spans`` (kind, start, end), on at most ``sample_size`` candidates.
 
-    A candidate is right if it is one of the spans. No threshold is below one half, and a kind that reaches
-    ``precision`` at none is never selected. Null texts and spans are empty; too few candidates are an error.
+    A candidate is right if it is one of the spans; one inside a span of another kind is neither right nor wrong. No
+    threshold is below one half, and a kind that reaches ``precision`` at none is never selected. Null texts and spans
+    are empty; too few candidates are an error.
     """
     require(0 < precision <= 1 and sample_size > 0, "Need 0 < precision <= 1 and a positive sample_size.")
     examples = examples.select(text_or_empty().alias("text"), "spans", uniform("text").alias("draw"))
@@ -102,7 +103,9 @@ def _label_candidates(chunk: pa.RecordBatch) -> Columns:
     rows = []
     for text, spans, draw in zip(*chunk.to_pydict().values()):
         truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or () if span}
-        rows += [(draw, span.kind, span_features(text, span), span in truth) for span in candidate_spans(text)]
+        for kind, spans in itertools.groupby(candidate_spans(text), lambda span: span.kind):
+            telling = _outside(list(spans), [span for span in truth if span.kind != kind])
+            rows += [(draw, kind, span_features(text, span), span in truth) for span in telling]
     return transposed(rows, 4)
 
 

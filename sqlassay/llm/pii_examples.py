@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sqlassay.llm.documents import excerpt, texts_of, uniform
-from sqlassay.llm.pii_spans import Span, account_remainder
+from sqlassay.llm.pii_spans import Span, account_remainder, passes_luhn
 from sqlassay.llm.tasks import Columns, map_batches, transposed
 
 _CONTEXTS = 500
@@ -35,6 +35,8 @@ _DATES = ("19<d2>-0<n1>-1<d1>", "200<d1>-1<d1>-2<d1>", "<n1>/<n1>/19<d2>", "2<d1
 _SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "SECRET_KEY", "Passwort")
 _SETTING_NAMES = ("name", "title", "color", "mode", "path", "note", "status", "<l3-9>")
 _ASSIGNMENTS = ("={}", ": {}", ' = "{}"', "='{}'", '": "{}"')
+# Next to other digits a number runs together with them, and fails the test of the certain kinds.
+_AMID_NUMBERS = ("{}", "{}", "<n1-3> {}", "<n3>-<d4> {}", "{} <d9-12>", "{} <n2>.<n2>")
 
 # The kind, or None for a harmless look-alike; the phrases that a value may stand in; and the formats of the value.
 _PLANTS = (
@@ -53,15 +55,18 @@ _PLANTS = (
     ),
     (None, ("{}", "see {}"), ("<l3-9> at <l3-9>.<l2-3>", "<l3-9> at www.<l3-9>.com", "https://<l7>.org/<l3-9>/<d2-6>")),
     (
-        "local_phone",
+        "phone_number",
         ("{}", "{}", "call {}", "phone: {}", "Tel. {}", "fax {}"),
         ("(<n3>) <d3>-<d4>", "<n3>-<d3>-<d4>", "<n3>.<d3>.<d4>", "0<n1> <d2> <d2> <d2> <d2>", "0<n2> <d4> <d4>"),
     ),
     (
-        "local_phone",
+        "phone_number",
         ("call {}", "call me on {}", "phone: {}", "phone number is {}", "Telefon {}", "mobile {}"),
         ("<n3>-<d4>", "<n1><d8-9>", "0<n2-4>/<d6-8>", "0<n2-4> <d6-8>", "<n3> <d3> <d3-4>"),
     ),
+    ("phone_number", _AMID_NUMBERS, ("+1 (<n3>) <d3>-<d4>", "+<n1-2> <n2-3> <d3-4> <d4>", "+1-<n3>-<d3>-<d4>")),
+    ("card_number", (*_AMID_NUMBERS, "card {}"), ("<d16>", "<d13-19>", "<d4> <d4> <d4> <d4>", "3<d3>-<d6>-<d5>")),
+    (None, _AMID_NUMBERS, ("<d13-19>", "<d16>", "<d4> <d4> <d4> <d4>")),
     ("national_id", ("{}", "SSN {}", "ssn: {}"), ("<n3>-<d2>-<d4>",)),
     (
         "national_id",
@@ -73,14 +78,12 @@ _PLANTS = (
         ("{}", "{}", "order {}", "invoice no. {}", "ticket: {}", "part {}", "total {}", "pages {}"),
         (
             "<d4-12>",
-            "<d13-19>",
             "<u1-2><d6-9>",
             "<n1-3> <d3> <d3>",
             "19<d2>-20<d2>",
             "<n2-5>.<d2>",
             "<n2-3>-<n2-3>",
             "<d4>-<d4>-<d4>",
-            "<d4> <d4> <d4> <d4>",
             "978-<d1>-<d3>-<d5>-<d1>",
             "<n3>.<n3>.<n2-3>.<n2-3>",
             "<u2><d12-20>",
@@ -140,6 +143,9 @@ def _example(draw: random.Random, contexts: list[list[str]]) -> tuple[str, list[
     if kind == "bank_account":
         value = f"{value[:2]}{98 - account_remainder(value[:2] + '00' + value[2:]):02d}{value[2:]}"
         value = draw.choice(["", " "]).join(re.findall(".{1,4}", value))
+    elif re.fullmatch(r"[\d -]{13,}", value):
+        endings = (value[:-1] + last for last in draw.sample(string.digits, 10))
+        value = next(number for number in endings if passes_luhn(re.sub(r"\D", "", number)) == (kind == "card_number"))
     words = draw.choice(contexts)
     place = draw.randint(0, len(words))
     lead, trail = phrase.split("{}")

@@ -53,7 +53,9 @@ _GENERATORS = [
     (kind, re.compile(pattern, re.ASCII | re.IGNORECASE))
     for kind, pattern in (
         ("spelled_email", rf"\b([\w.+-]{{1,40}}+{_AT}[\w-]{{1,40}}(?:{_DOT}[a-z][\w-]{{1,20}}){{1,4}})"),
-        ("local_phone", r"(?<![\w+])(\(?\d{2,5}(?:\)?[ ./-]?\d{2,8}){1,4})\b"),
+        ("phone_number", r"(?<![\w+])(\(?\d{2,5}(?:\)?[ ./-]?\d{2,8}){1,4})\b"),
+        ("phone_number", r"(?<![\w+])((?:\+\d{1,3}[ .-]?)?\(?\d{2,3}\)?[ .-]?\d{3,4}[ .-]\d{4})\b"),
+        ("card_number", r"\b(?=(\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5}))\b)"),
         ("national_id", r"\b(\d{3}[ -]?\d{2}[ -]?\d{4}|[a-z]{0,2}\d{6,11}[a-z]?)\b"),
         ("bank_account", r"\b([a-z]{2}\d{2}(?-i:(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?))\b"),
         ("birth_date", r"\b(\d{1,4}[./-]\d{1,2}[./-]\d{2,4})\b"),
@@ -73,6 +75,7 @@ _CUES = [
     for words in (
         "e-?mail|mail|write|contact|reach|correo|courriel",
         "phone|tel|call|mobile|cell|fax|telefon|teléfono|téléphone",
+        "card|visa|mastercard|amex|karte|tarjeta|carte",
         "ssn|security|passport|taxpayer|insurance|licen[cs]e|dni|ausweis",
         "iban|account|transfer|bank|konto|cuenta|compte",
         "born|birth|birthday|dob|geboren|nacido|née?",
@@ -127,15 +130,16 @@ def span_features(text: str, span: Span) -> list[float]:
         len(groups),
         len(groups[0]),
         len(groups[-1]),
-        *map(value.count, " -.:/(["),
+        *map(value.count, " -.:/([+"),
         value.lower().count("dot"),
         value.startswith(KEY_PREFIXES),
         value.lstrip("(").startswith("0"),
         bool(re.fullmatch("[0-9A-Fa-f]+", plain)),
+        13 <= len(digits) <= 19 and passes_luhn(digits),
         15 <= len(plain) <= 34 and account_remainder(plain) == 1,
         bool(re.search(r"""[=:] ?["']?$""", before)),
-        bool(re.search(r"\d[ ./:-]?$", before)),
-        bool(re.match(r"[ ./:-]?\d", after)),
+        bool(re.search(r"\d[./:-]?$", before) or re.match(r"[./:-]?\d", after)),
+        bool(re.search(r"\d\)? $", before) or re.match(r" \d", after)),
         own_distance,
         min(distances),
     ]

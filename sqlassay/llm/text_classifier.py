@@ -75,7 +75,6 @@ def _word_ratios(labelled: DataFrame, criteria: int) -> np.ndarray:
 
     The second table has only the words whose bias is too strong for chance among so many, so one of them is enough.
     """
-    everything = 1 << _WORD_BITS
 
     def vocabulary(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"].to_pylist(), letters_and_digits)
@@ -84,14 +83,15 @@ def _word_ratios(labelled: DataFrame, criteria: int) -> np.ndarray:
 
     schema = "fold long, labels array<double>, buckets array<int>"
     seen = map_texts(labelled.select("fold", "labels", "text"), vocabulary, schema)
-    seen = seen.withColumn("bucket", F.explode(F.array_append("buckets", everything)))
+    seen = seen.withColumn("bucket", F.explode("buckets"))
     cells = [F.count_if(F.col("labels")[index] == label) for index in range(criteria) for label in (0, 1)]
     fold, bucket, *found = (column.to_numpy() for column in seen.groupBy("fold", "bucket").agg(*cells).toArrow())
 
-    counts = np.zeros((2 * criteria, 2, everything + 1))
+    counts = np.zeros((2 * criteria, 2, 1 << _WORD_BITS))
     counts[:, 1 - fold, bucket] = found
     bad, good = counts[0::2], counts[1::2]
-    common = (bad[..., -1:] + 0.5) / (bad[..., -1:] + good[..., -1:] + 1)
+    # The bad documents' share of all sightings, so that a word doesn't look telling just because they are long.
+    common = (bad.sum(axis=-1, keepdims=True) + 0.5) / ((bad + good).sum(axis=-1, keepdims=True) + 1)
     ratios = np.log((bad / common + _PSEUDO_DOCUMENTS) / (good / (1 - common) + _PSEUDO_DOCUMENTS))
     own = (bad + 0.5) / (bad + good + 1)
     surprise = bad * np.log(own / common) + good * np.log((1 - own) / (1 - common))

@@ -70,6 +70,22 @@ class ChatTemplate:
         return "|".join(f"{re.escape(text[0])}(?={backslashes}{re.escape(text[1:])})" for text in self._controls())
 
 
+def format_turns(paths: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each row of ``best_paths`` as its ``marked`` text, the escaped ``body`` within it, and whether it is ``trained``.
+
+    This needs no shuffle, so it also serves conversations that are too long to be one value. Nulls are empty.
+    """
+    start, text_start, end = map(F.lit, (template.turn_start, template.text_start, template.turn_end))
+    return paths.withColumn("body", template.escape("text")).select(
+        "conv_id",
+        "branch",
+        "position",
+        F.concat(start, template.escape("role"), text_start, "body", end).alias("marked"),
+        "body",
+        F.col("role").eqNullSafe(template.trained_role).alias("trained"),
+    )
+
+
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int = 1) -> DataFrame:
     """One row per path that ``best_paths`` chooses: ``conv_id``, ``branch``, ``text`` and ``loss_mask``.
 
@@ -77,23 +93,14 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     (``byte_start``, ``byte_end``). A null role or text is empty. A conversation is one value, so the turns of one
     path, and no more of its tree, meet in a task.
     """
-    paths = best_paths(messages, branches)
-    turns = paths.select(
-        "conv_id",
-        "branch",
-        "position",
-        (F.col("role") == template.trained_role).alias("trained"),
-        F.concat(F.lit(template.turn_start), template.escape("role"), F.lit(template.text_start)).alias("head"),
-        template.escape("text").alias("body"),
-    )
-    marked, edges = F.concat("head", "body", F.lit(template.turn_end)), {}
+    turns, edges = format_turns(best_paths(messages, branches), template), {}
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     for unit, length in (("", F.length), ("byte_", F.octet_length)):
-        end = (F.sum(length(marked)).over(so_far) - length(F.lit(template.turn_end))).cast("int")
+        end = (F.sum(length("marked")).over(so_far) - length(F.lit(template.turn_end))).cast("int")
         edges |= {f"{unit}start": end - length("body"), f"{unit}end": end}
 
-    turn = F.struct("position", marked.alias("text"), F.when(F.col("trained"), F.struct(*edges)).alias("span"))
+    turn = F.struct("position", "marked", F.when(F.col("trained"), F.struct(*edges)).alias("span"))
     in_order = F.sort_array(F.collect_list(turn))
     gathered = turns.withColumns(edges).groupBy("conv_id", "branch").agg(in_order.alias("turns"))
-    text, mask = F.array_join("turns.text", ""), F.array_compact("turns.span")
+    text, mask = F.array_join("turns.marked", ""), F.array_compact("turns.span")
     return gathered.select("conv_id", "branch", text.alias("text"), mask.alias("loss_mask"))

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
-from sqlassay.operators.ordering import running_in_order, top_per_group
+from sqlassay.operators.ordering import top_per_group, with_position
 from sqlassay.operators.partitioning import join_lookup
-from sqlassay.sources.workspace import stored
+from sqlassay.sources.workspace import stored, stored_and_counted
 
 _MESSAGE = ["conv_id", "message_id"]
 
@@ -23,12 +23,11 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
     Rows go by turn, then role, then text, with nulls last. A repeated row is a message each time.
     """
-    distinct = turns.groupBy("conv_id", "turn", "role", "text").agg(F.count("*").alias("copies"))
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    numbered = running_in_order(distinct.withColumn("last", F.col("copies")), {"last": F.sum}, order, ["conv_id"])
-    messages = numbered.withColumn("message_id", F.explode(F.sequence(F.col("last") - F.col("copies") + 1, "last")))
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return messages.select(*_MESSAGE, parent.alias("parent_id"), "role", "text", F.lit(0.0).alias("score"))
+    # The partition number parts even identical rows, so a flood of them is spread over the ranges.
+    rows = turns.select("conv_id", "turn", "role", "text", F.spark_partition_id().alias("partition"))
+    numbered, _ = with_position(rows, *map(F.asc_nulls_last, rows.columns), name="message_id")
+    parent = (F.col("message_id") - 1).alias("parent_id")
+    return numbered.select(*_MESSAGE, parent, "role", "text", F.lit(0.0).alias("score"))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -38,16 +37,17 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     from 1 by their mean score, then by greater length, then by their leaf's id; the root has position 1.
 
     A null or NaN score is 0. A message whose parent is null or missing is a root. Messages without both ids, or whose
-    ancestors form a cycle, are on no path. Of rows with the same ids the greatest by score, text, role and parent
+    ancestors form a cycle, are on no path. Of rows with the same ids the greatest by score, parent, text and role
     counts. An empty table gives no rows.
     """
     require(branches > 0, "branches must be positive.")
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = F.max(F.struct(score.alias("score"), "text", "role", "parent_id")).alias("content")
-    messages = stored(messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(content).select(*_MESSAGE, "content.*"))
+    messages = messages.dropna(subset=_MESSAGE).select(*_MESSAGE, score.alias("score"), "parent_id", "text", "role")
+    links, most_copies = stored_and_counted(_one_per_message(messages.drop("text", "role")), F.max("copies"))
+    texts = messages if most_copies == 1 else _one_per_message(messages)
 
-    jumps, rooted = _climb(messages)
-    parents = messages.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
+    jumps, rooted = _climb(links)
+    parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     order = [F.desc(F.col("total") / F.col("length")), F.desc("length"), "message_id"]
     chosen = top_per_group(rooted.join(parents, _MESSAGE, "anti"), branches, ["conv_id"], order, "branch")
 
@@ -56,7 +56,12 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         ancestor = F.struct(F.col("above").alias("message_id"), (F.col("position") - 2**level).alias("position"))
         both = F.inline(F.array(F.struct("message_id", "position"), ancestor))
         steps = steps.join(jump, _MESSAGE, "left").select("conv_id", "branch", both).where(F.col("position") > 0)
-    return steps.join(messages, _MESSAGE).select("conv_id", "branch", "position", "role", "text")
+    return steps.join(texts, _MESSAGE).select("conv_id", "branch", "position", "role", "text")
+
+
+def _one_per_message(rows: DataFrame) -> DataFrame:
+    greatest = F.max(F.struct(*rows.drop(*_MESSAGE).columns)).alias("row")
+    return rows.groupBy(*_MESSAGE).agg(greatest, F.count("*").alias("copies")).select(*_MESSAGE, "row.*", "copies")
 
 
 def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_lookup(roots, smallest, ["level", "group"], "inner").select("node", "component")
 
 
+def connect(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task, merge the sets of ``a[i]`` and ``b[i]``, where each element points to its set's smallest."""
+    while (apart := leaders[a] != leaders[b]).any():
+        a, b = leaders[a[apart]], leaders[b[apart]]
+        np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := leaders[leaders], leaders):
+            leaders = jumped
+    return leaders
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return stored(ordered.where(F.col("a") != F.col("b")).distinct())

@@ -6,7 +6,7 @@ The search follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Simi
 2. A run starts with all texts in one bucket. A bucket samples one or two places of the embedding and splits on the
    shingles there, so a text follows the paths that it shares with others. This recurs until buckets are small.
 3. Small buckets are compared by brute force on sketches. Runs are repeated, side by side, to reach the target recall.
-4. Texts tied together by candidates form a family, which is checked exactly on its shingles, in tiles of bounded size.
+4. Texts tied together by candidates form a family, which is checked exactly on its shingles.
 
 No step returns pairs. A task reports a spanning forest and each text's number of links, so what is shuffled about
 a group of near copies doesn't grow with its links.
@@ -20,15 +20,15 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
-from sqlassay.llm.arrays import mix, offsets, owners, run_bounds
-from sqlassay.llm.components import connected_components
+from sqlassay.llm.arrays import mix, offsets, run_bounds
+from sqlassay.llm.components import connect, connected_components
 from sqlassay.llm.documents import filter_by_ids, one_per_id, texts_of, uniform
+from sqlassay.llm.families import Similarity, check_families
 from sqlassay.llm.tasks import Columns, byte_strings, map_groups, map_texts, utf8
 from sqlassay.llm.words import Words
 from sqlassay.operators.partitioning import join_lookup
@@ -36,30 +36,25 @@ from sqlassay.sources.workspace import stored
 
 _PLACES = 128
 _TOKEN_BYTES = 4
-_SHINGLES_PER_PRODUCT = 2048
 
 
 @dataclass(frozen=True)
-class ChosenPaths:
-    """What to join, and how to share out the work.
+class ChosenPaths(Similarity):
+    """A similarity, and how hard to search for it.
 
     A pair right at ``threshold`` is found with probability ``recall`` even if its buckets stay crowded down to
     ``max_depth``; any other pair more surely. A bucket that is still crowded there becomes one family, so the sizes
-    drop nothing. Half a tile holds about ``block_size`` texts or ``block_chars`` characters at most.
+    drop nothing.
     """
 
-    shingle_words: int = 5
-    threshold: float = 0.8
     recall: float = 0.999
     bucket_size: int = 2048
     max_depth: int = 6
-    block_size: int = 512
-    block_chars: int = 1_000_000
 
     def __post_init__(self) -> None:
-        require(0.2 <= self.threshold <= 1 and 0 < self.recall < 1, "Need 0.2 <= threshold <= 1 and 0 < recall < 1.")
-        sizes = self.shingle_words, self.bucket_size, self.max_depth, self.block_size, self.block_chars
-        require(min(sizes) > 0, "Sizes must be positive.")
+        super().__post_init__()
+        require(0 < self.recall < 1, "The recall must lie between 0 and 1.")
+        require(min(self.bucket_size, self.max_depth) > 0, "Sizes must be positive.")
 
     def min_agreement(self) -> int:
         """The places at which two sketches must agree. This filter may use up a tenth of the allowed misses."""
@@ -100,8 +95,9 @@ def similar_documents(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> D
         )
     )
 
-    families = connected_components(_candidates(embedded, distinct.select("doc_id"), search)).toDF("doc_id", "family")
-    checked = _check_families(stored(families.join(distinct.drop("digest"), "doc_id")), texts, search)
+    edges, buckets = _candidates(embedded, distinct.select("doc_id"), search)
+    members = stored(connected_components(edges).toDF("doc_id", "family").join(distinct.drop("digest"), "doc_id"))
+    checked = stored(check_families(members.join(filter_by_ids(texts, members, "semi"), "doc_id"), buckets, search))
     classes = connected_components(checked.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     links = checked.groupBy("doc_id").agg(F.sum("links").alias("links"))
 
@@ -127,16 +123,16 @@ def _embed(chunk: pa.RecordBatch, search: ChosenPaths) -> Columns:
     return chunk["doc_id"], chunk["digest"], lengths, byte_strings(embedding, rows), byte_strings(sketch, rows)
 
 
-def _candidates(embedded: DataFrame, ids: DataFrame, search: ChosenPaths) -> DataFrame:
-    """Edges ``(a, b)`` that connect the texts which may be similar."""
+def _candidates(embedded: DataFrame, ids: DataFrame, search: ChosenPaths) -> tuple[DataFrame, DataFrame]:
+    """Edges ``(a, b)`` that connect the texts which may be similar, and the ``path`` of each text's last buckets."""
     roots = F.array(*(F.xxhash64(F.lit(run)) for run in range(search.runs())))
     frontier = embedded.select("doc_id", "embedding", roots.alias("paths"))
     small, too_large = [], F.col("size") > search.bucket_size
     for depth in range(1, search.max_depth + 1):
         placed = _split(frontier, search.threshold)
         placed = stored(placed.join(ids, "doc_id", "semi") if depth == 1 else placed)
-        buckets = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-        placed = stored(join_lookup(placed, stored(buckets.where(F.col("size") > 1)), ["path"], "inner"))
+        sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+        placed = stored(join_lookup(placed, stored(sizes.where(F.col("size") > 1)), ["path"], "inner"))
         small.append(placed.where(~too_large).select("path", "doc_id"))
         crowded = placed.where(too_large)
         if depth == search.max_depth or crowded.isEmpty():
@@ -144,9 +140,10 @@ def _candidates(embedded: DataFrame, ids: DataFrame, search: ChosenPaths) -> Dat
         paths = crowded.groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
         frontier = stored(frontier.drop("paths").join(paths, "doc_id"))
 
-    members = functools.reduce(DataFrame.union, small).join(embedded.select("doc_id", "sketch"), "doc_id")
+    buckets = functools.reduce(DataFrame.union, small)
     compare = functools.partial(_compare_sketches, min_agreement=search.min_agreement())
-    return map_groups(members, "path", compare, "a long, b long").union(crowded.select("doc_id", "first"))
+    edges = map_groups(buckets.join(embedded.select("doc_id", "sketch"), "doc_id"), "path", compare, "a long, b long")
+    return edges.union(crowded.select("doc_id", "first")), buckets.union(crowded.select("path", "doc_id"))
 
 
 def _split(frontier: DataFrame, threshold: float) -> DataFrame:
@@ -170,65 +167,6 @@ def _compare_sketches(members: pa.RecordBatch, min_agreement: int) -> Columns:
         rows = rows[rows + distance < bucket_end[rows]]
         apart = rows[leaders[rows] != leaders[rows + distance]]
         alike = apart[(sketches[apart] == sketches[apart + distance]).sum(axis=1, dtype=np.uint8) >= min_agreement]
-        leaders = _connect(leaders, alike, alike + distance)
+        leaders = connect(leaders, alike, alike + distance)
     led = np.flatnonzero(leaders != np.arange(len(members)))
     return members["doc_id"].take(led), members["doc_id"].take(leaders[led])
-
-
-def _check_families(members: DataFrame, texts: DataFrame, search: ChosenPaths) -> DataFrame:
-    """For each text and tile in which it has links: their number, and the ``leader`` that they connect it to."""
-    needed = F.greatest(F.count("*") / search.block_size, F.sum("n_chars") / search.block_chars)
-    sizes = members.groupBy("family").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-    members = join_lookup(members, sizes, ["family"], "inner").join(filter_by_ids(texts, members, "semi"), "doc_id")
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        F.signum(F.col("block") - F.col("other")).alias("side"),
-        "doc_id",
-        "copies",
-        "text",
-    )
-    check = functools.partial(_check_tiles, search=search)
-    return stored(map_groups(tiles, "tile", check, "doc_id long, leader long, links long"))
-
-
-def _check_tiles(tiles: pa.RecordBatch, search: ChosenPaths) -> Columns:
-    """A tile compares a block with itself (side 0) or with another (sides -1 and 1), so each pair is in one tile."""
-    tiles = tiles.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
-    sides, copies = tiles["side"].to_numpy(), tiles["copies"].to_numpy()
-    leaders, links = np.arange(len(tiles)), np.zeros(len(tiles), np.int64)
-    for start, end in itertools.pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
-        side = sides[start:end]
-        linked = _jaccard(tiles["text"][start:end].to_pylist(), search.shingle_words) >= search.threshold
-        linked &= side[:, None] == -side
-        np.fill_diagonal(linked, False)
-        links[start:end] = linked @ copies[start:end]
-        leaders[start:end] = start + _connect(np.arange(end - start), *np.nonzero(linked))
-    found = np.flatnonzero(links)
-    return tiles["doc_id"].take(found), tiles["doc_id"].take(leaders[found]), links[found]
-
-
-def _jaccard(texts: list[str], shingle_words: int) -> np.ndarray:
-    """The exact similarities between different texts, from products of their incidence matrix of shared shingles."""
-    shingles, counts = Words(texts).shingles(shingle_words)
-    cells = np.sort(pd.factorize(shingles)[0] * len(texts) + owners(counts))
-    shingle, text = np.divmod(cells[run_bounds(cells)[:-1]], len(texts))
-    sizes, is_shared = np.bincount(text), np.bincount(shingle) > 1
-    column, text = np.cumsum(is_shared)[shingle[is_shared[shingle]]], text[is_shared[shingle]]
-
-    common = np.zeros((len(texts), len(texts)))
-    for start, end in itertools.pairwise(run_bounds(column // _SHINGLES_PER_PRODUCT)):
-        incidence = np.zeros((len(texts), column[end - 1] - column[start] + 1), np.float32)
-        incidence[text[start:end], column[start:end] - column[start]] = 1
-        common += incidence @ incidence.T
-    return common / (sizes[:, None] + sizes - common)
-
-
-def _connect(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Merge the sets of ``a[i]`` and ``b[i]``, where each element points to the smallest of its set."""
-    while (apart := leaders[a] != leaders[b]).any():
-        a, b = leaders[a[apart]], leaders[b[apart]]
-        np.minimum.at(leaders, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(jumped := leaders[leaders], leaders):
-            leaders = jumped
-    return leaders

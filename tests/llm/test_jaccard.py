@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from sqlassay.llm import families
 from sqlassay.llm.components import connected_components
 from sqlassay.llm.jaccard import ChosenPaths, similar_documents
 from sqlassay.llm.queries import near_duplicate_classes
@@ -61,6 +62,16 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     assert linked == {doc_id for doc_id in range(2000) if doc_id // 2 % 2}
 
 
+def test_a_flood_of_close_copies_is_settled_without_comparing_them(spark, monkeypatch):
+    compared, jaccard = spark.sparkContext.accumulator(0), families._jaccard
+    monkeypatch.setattr(families, "_jaccard", lambda texts, width: compared.add(len(texts)) or jaccard(texts, width))
+    chance = random.Random(3)
+    template = prose(chance, 200)
+    texts = [f"{edited(chance, template, 1)} {at}" for at in range(6000)]
+    assert_same_rows(similar_documents(documents(spark, texts)), [(at, 0, 5999) for at in range(6000)])
+    assert compared.value == 0
+
+
 def test_a_higher_recall_or_depth_takes_more_runs():
     assert ChosenPaths(max_depth=1).runs() < ChosenPaths().runs() < ChosenPaths(recall=0.99999).runs()
     assert ChosenPaths(threshold=1).runs() == 1

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.operators.partitioning import join_lookup
-from sqlassay.sources.workspace import stored
+from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.sources.workspace import stored, stored_and_counted
+
+# Once contraction has left no more edges than this, one task finishes them.
+MAX_LAST_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,24 +23,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     at once, and a fresh random order, which halves a chain. Nodes whose only edge is a loop are left out.
     """
     levels: list[DataFrame] = []
-    edges = _simple(edges)
-    while not levels or not edges.isEmpty():
+    edges, count = _simple(edges)
+    while not levels or count > MAX_LAST_EDGES:
         ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         near = ends.select("node", F.explode(F.array("a", "b")).alias("near"))
         order = F.xxhash64("near", F.lit(len(levels))) if len(levels) % 2 else F.col("near")
         levels.append(stored(near.groupBy("node").agg(F.min_by("near", order).alias("group"))))
         for end in ("a", "b"):
-            grouped = join_lookup(edges, levels[-1].toDF(end, "group"), [end], "inner")
+            grouped = join_lookup(edges, levels[-1].toDF(end, "group"), [end], "inner", probe=ends)
             edges = grouped.drop(end).withColumnRenamed("group", end)
-        edges = _simple(edges)
+        edges, count = _simple(edges)
 
     # A component is known by the level at which it became one group, and by that group.
-    roots = levels.pop().withColumn("level", F.lit(len(levels)))
-    while levels:
-        joined = join_lookup(levels[-1], roots.toDF("group", "root", "level"), ["group"])
-        levels.pop()
-        roots = joined.select(
-            "node", F.coalesce("root", "group").alias("group"), F.coalesce("level", F.lit(len(levels))).alias("level")
+    ship_with_tasks()
+    roots = edges.groupBy().applyInArrow(_finish, "node long, group long").withColumn("level", F.lit(len(levels)))
+    for level, groups in reversed(list(enumerate(levels))):
+        roots = join_lookup(groups, roots.toDF("group", "root", "level"), ["group"]).select(
+            "node", F.coalesce("root", "group").alias("group"), F.coalesce("level", F.lit(level)).alias("level")
         )
     roots = stored(roots)
     smallest = roots.groupBy("level", "group").agg(F.min("node").alias("component"))
@@ -52,6 +56,11 @@ def connect(leaders: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return leaders
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def _finish(edges: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    return pa.table({"node": nodes, "group": nodes[connect(np.arange(len(nodes)), *ends.reshape(2, -1))]})
+
+
+def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stored(ordered.where(F.col("a") != F.col("b")).distinct())
+    return stored_and_counted(ordered.where(F.col("a") != F.col("b")).distinct())

@@ -7,8 +7,7 @@ import random
 
 import pytest
 
-from sqlassay.llm import families
-from sqlassay.llm.components import connected_components
+from sqlassay.llm import components, families
 from sqlassay.llm.jaccard import ChosenPaths, similar_documents
 from sqlassay.llm.queries import near_duplicate_classes
 from sqlassay.sources.small_tables import small_table
@@ -89,9 +88,11 @@ def test_query_equals_all_pairs(spark, small_dir):
     assert_same_rows(near_duplicate_classes(spark, small_dir), all_pairs(texts))
 
 
-def test_components_of_a_chain_a_hub_and_a_tangle(spark):
+@pytest.mark.parametrize("last_edges", [0, 50])
+def test_components_of_a_chain_a_hub_and_a_tangle(spark, monkeypatch, last_edges):
+    monkeypatch.setattr(components, "MAX_LAST_EDGES", last_edges)
     chance = random.Random(2)
     edges = [*itertools.pairwise(range(150)), *((999, leaf) for leaf in range(300, 500))] * 2
     edges += [tuple(chance.sample(range(-200, 0), 2)) for _ in range(130)]
-    found = connected_components(small_table(spark, [*edges, (777, 777), (None, 5)], "a long, b long"))
+    found = components.connected_components(small_table(spark, [*edges, (777, 777), (None, 5)], "a long, b long"))
     assert_same_rows(found, smallest_connected(set(itertools.chain(*edges)), edges).items())

@@ -12,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sqlassay.llm.arrays import owners, ranges, run_bounds, top_bits
 from sqlassay.llm.tasks import Columns, flattened, map_batches, map_groups, matrix_rows, tallies, text_chunks

@@ -110,8 +110,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and which."""
-    return leaks_of(read_corpus(spark, data_dir), data_dir)
+    """Whether each document holds benchmark items, how many, and which."""
+    found = leaks_of(read_corpus(spark, data_dir), data_dir)
+    return found.select("doc_id", "contaminated", F.size("leaks").alias("n_items"), "leaks")
 
 
 def leaks_of(docs: DataFrame, data_dir: str) -> DataFrame:

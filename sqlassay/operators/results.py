@@ -131,13 +131,16 @@ def execution_outcomes(
     by their count alone, so the rows that are gathered per run never exceed that limit.
     """
     by_size = _split_by_size(result_rows, RUN, max_rows)
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "row_key")))["row_key"]
-    results = _keyed(by_size.small_rows()).groupBy(*RUN).agg(in_order.alias("row_keys"))
-    facts = (
+    rows = _keyed(by_size.small_rows()).select(*RUN, F.struct("row_no", "row_key").alias("row"))
+    gathered = (
         query_runs.select(*RUN, F.isnull("error_text").alias("finished"))
         .unionByName(by_size.large_keys.withColumn("oversized", F.lit(True)), allowMissingColumns=True)
-        .unionByName(results.select(*RUN, *result_digests("row_keys")), allowMissingColumns=True)
+        .unionByName(rows, allowMissingColumns=True)
+        .groupBy(*RUN)
+        .agg(*(F.max(flag).alias(flag) for flag in ("finished", "oversized")), F.collect_list("row").alias("rows"))
     )
+    in_order = gathered.withColumn("row_keys", F.when(F.col("finished"), F.sort_array("rows")["row_key"]))
+    facts = in_order.select(*RUN, "finished", "oversized", *result_digests("row_keys"))
 
     def run_of(side: str) -> Column:
         known = (value_where(fact, side=side).alias(fact) for fact in facts.columns if fact not in RUN)

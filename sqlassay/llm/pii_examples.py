@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from sqlassay.llm.documents import excerpt, texts_of, uniform
 from sqlassay.llm.pii_spans import Span, account_remainder, passes_luhn
 from sqlassay.llm.tasks import Columns, map_batches, transposed
+from sqlassay.sources.workspace import stored
 
 _CONTEXTS = 500
 _CONTEXT_CHARS = 120
@@ -130,7 +131,8 @@ def planted_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
             yield transposed([_example(random.Random(seed), contexts) for seed in batch["id"].to_pylist()], 2)
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    return map_batches(docs.sparkSession.range(count), plant, schema)
+    # A task with two Python steps would start a second worker, which then stays on the executor.
+    return stored(map_batches(docs.sparkSession.range(count), plant, schema))
 
 
 def _example(draw: random.Random, contexts: list[list[str]]) -> tuple[str, list[Span]]:

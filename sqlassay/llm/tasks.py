@@ -35,6 +35,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and Arrow would keep this task's peak for it.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

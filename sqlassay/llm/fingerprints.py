@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from sqlassay.functions.expressions import ColumnOrName, as_column, let, let_all
 from sqlassay.llm.arrays import mix, offsets, owners, ranges, run_bounds, sliding_minimum
 from sqlassay.llm.documents import text_or_empty, texts_of
-from sqlassay.llm.tasks import Columns, chunk_slices, lists, map_batches, matrix_rows, text_chunks, utf8
-from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.llm.tasks import Columns, lists, map_batches, matrix_rows, text_chunks, text_function, utf8
 
 _WINDOW_BYTES = 16
 _ENTROPY_CLASSES = 1000
@@ -60,13 +59,7 @@ def fingerprint(text: ColumnOrName, ranks: np.ndarray) -> Column:
     It depends on the text alone, so equal texts have equal fingerprints. A null or empty text has no filter. Any
     other has a feature, even if it is shorter than a window.
     """
-    ship_with_tasks()
-
-    @F.arrow_udf("array<array<long>>")
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_filters(*_features(texts[part], ranks)) for part in chunk_slices(texts)])
-
-    return digest(text_or_empty(text))
+    return text_function(lambda texts: _filters(*_features(texts, ranks)), "array<array<long>>")(text_or_empty(text))
 
 
 def fingerprint_text(filters: ColumnOrName) -> Column:

@@ -33,8 +33,7 @@ from sqlassay.llm.pii_spans import (
     certain_spans,
     span_features,
 )
-from sqlassay.llm.tasks import Columns, chunk_slices, map_texts, transposed
-from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.llm.tasks import Columns, map_texts, text_function, transposed
 
 _CALIBRATION_SHARE = 0.25
 _CANDIDATES_PER_CALL = 4096
@@ -86,17 +85,12 @@ def personal_data(text: ColumnOrName, model: PiiModel) -> Column:
     kinds first, and then by start. A candidate inside a certain span or a longer selected one adds nothing and is left
     out; of two in the same place the likelier stays. Spans that overlap are redacted as one. A null text is empty.
     """
-    ship_with_tasks()
 
     def of_chunk(texts: pa.Array) -> pa.Array:
         flagged = zip(texts.to_pylist(), pc.match_substring_regex(texts, TELLTALE).to_pylist())
         return pa.array([_examine(text, model) if suspect else ([], text) for text, suspect in flagged], _FINDINGS)
 
-    @F.arrow_udf(_FINDINGS_DDL)
-    def find(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_chunk(texts[part]) for part in chunk_slices(texts)])
-
-    return find(text_or_empty(text))
+    return text_function(of_chunk, _FINDINGS_DDL)(text_or_empty(text))
 
 
 def _label_candidates(chunk: pa.RecordBatch) -> Columns:

@@ -9,7 +9,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ Columns = Sequence[Any]
 # The arrays made from this much text stay in a core's cache. A longer text is handled whole.
 CHUNK_BYTES = 1 << 18
 _ROW_BYTES = 64
+# Several copies of a batch exist on its way to Python, all outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "3m"
 _KEYS_PER_TALLY = 1 << 22
 
 
@@ -29,7 +32,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_with_tasks()
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,6 +49,17 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return map_batches(rows, lambda batches: map(function, text_chunks(batches)), schema)
 
 
+def text_function(function: Callable[[pa.Array], pa.Array], data_type: str) -> Callable[[Column], Column]:
+    """A column function that applies ``function`` to chunks of texts, none of which may be null."""
+    _prepare(SparkSession.active())
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(texts[part]) for part in _chunk_slices(texts, CHUNK_BYTES))
+
+    return F.arrow_udf(run, data_type)
+
+
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: StructType | str
 ) -> DataFrame:
@@ -69,13 +83,7 @@ def map_groups(
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[part] for part in chunk_slices(batch["text"], size))
-
-
-def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut an array without nulls into slices of about ``size`` bytes."""
-    starts = offsets(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
-    return itertools.starmap(slice, itertools.pairwise(run_bounds(starts // size).tolist()))
+        yield from (batch[part] for part in _chunk_slices(batch["text"], size))
 
 
 def tallies(arrays: Iterable[np.ndarray]) -> Iterator[Columns]:
@@ -124,3 +132,16 @@ def matrix_rows(matrix: np.ndarray) -> pa.Array:
 def flattened(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of a list column end to end, and how many each row has. A null list has none."""
     return column.flatten(), column.value_lengths().fill_null(0).to_numpy()
+
+
+def _chunk_slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Cut an array without nulls into slices of about ``size`` bytes."""
+    starts = offsets(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
+    return itertools.starmap(slice, itertools.pairwise(run_bounds(starts // size).tolist()))
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the task code, and ask for small batches unless the session has a limit of its own."""
+    ship_with_tasks()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -19,8 +19,8 @@ from sqlassay.llm.arrays import offsets, owners, ranges
 from sqlassay.llm.documents import one_per_id, texts_of
 from sqlassay.llm.tasks import Columns, byte_strings, map_batches, text_chunks, utf8
 
-_CHUNK_BYTES = 3 << 20
-_MAX_REMEMBERED_BYTES = 40 << 20
+_CHUNK_BYTES = 4 << 20
+_MAX_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 _ASCII_SPACE = b" \t\n\v\f\r"

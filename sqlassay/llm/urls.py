@@ -20,8 +20,7 @@ from sqlassay.functions.expressions import ColumnOrName
 from sqlassay.llm.arrays import owners, ranges
 from sqlassay.llm.documents import text_or_empty, uniform
 from sqlassay.llm.logistic import Logistic, fit_logistic, probability_of
-from sqlassay.llm.tasks import chunk_slices, map_batches, tallies, text_chunks, utf8
-from sqlassay.operators.task_code import ship_with_tasks
+from sqlassay.llm.tasks import map_batches, tallies, text_chunks, text_function, utf8
 from sqlassay.sources.workspace import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -132,19 +131,14 @@ def train_url_model(labelled: DataFrame, max_grams: int = 100_000) -> UrlModel:
 
 def log_ratio(url: ColumnOrName, accepted: MarkovModel, rejected: MarkovModel) -> Column:
     """How much likelier the URL is under the rejected model than under the accepted one, in nats per byte."""
-    ship_with_tasks()
 
-    def of_chunk(urls: pa.Array) -> np.ndarray:
+    def of_chunk(urls: pa.Array) -> pa.Array:
         grams, sizes = _longest_grams(urls)
         distinct, places = np.unique(grams, return_inverse=True)
         differences = rejected.log_probabilities(distinct) - accepted.log_probabilities(distinct)
-        return np.bincount(owners(sizes), differences[places]) / sizes
+        return pa.array(np.bincount(owners(sizes), differences[places]) / sizes)
 
-    @F.arrow_udf("double")
-    def score(urls: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([of_chunk(urls[part]) for part in chunk_slices(urls)]))
-
-    return score(text_or_empty(url))
+    return text_function(of_chunk, "double")(text_or_empty(url))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

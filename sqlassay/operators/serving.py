@@ -49,12 +49,14 @@ def answer_from_template(requests: DataFrame) -> DataFrame:
 
 
 def arrivals(requests: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Both logs or streams as one, whose rows have a ``request``, a ``first_text`` or a ``second_text``."""
+    """Both logs or streams as one, whose rows have a ``request``, or an attempt's text and the sign that it came."""
     attempt = F.col("attempt")
     texts = attempts.where(attempt.isin(1, 2)).select(
         "request_id",
         F.when(attempt == 1, F.col("raw_text")).alias("first_text"),
         F.when(attempt == 2, F.col("raw_text")).alias("second_text"),
+        F.when(attempt == 1, True).alias("first_came"),
+        F.when(attempt == 2, True).alias("second_came"),
     )
     asked = requests.select("request_id", F.struct(*_REQUEST_FIELDS).alias("request"))
     return asked.unionByName(texts, allowMissingColumns=True)

@@ -60,16 +60,16 @@ def serve_with_repair(
     column ``pending`` of its row. A settled request keeps only its response, and whatever else comes for it is ignored.
     """
     arriving = serving.arrivals(requests, attempts)
+    texts = F.struct(*arriving.columns[1:])
 
     def rows_for(parts: DataFrame) -> DataFrame:
         answered = serving.responses_to(serving.judge_attempts(serving.gather(parts)))
-        is_open = F.isnull("request") | (F.col("status") == serving.INTERNAL_ERROR)
-        answered = answered.withColumn("pending", F.when(is_open, F.struct(*arriving.columns[1:])))
+        last_needed = F.array(F.when(F.isnotnull("request"), True), "first_came", "second_came")[F.col("attempts_used")]
+        answered = answered.withColumn("pending", F.when(last_needed.isNull(), texts))
         return serving.for_callers(answered, [*serving.RESPONSE_COLUMNS, "pending"], explain)
 
-    texts = F.struct(*arriving.columns[1:]).alias("pending")
     response = StructType.fromDDL(f"request_id bigint, {_RESPONSE}{_EXPLANATION * explain}")
-    schema = StructType([*response, *arriving.select(texts).schema.toNullable()])
+    schema = StructType([*response, *arriving.select(texts.alias("pending")).schema.toNullable()])
     table = KeyedTable(requests.sparkSession, join_path(output_dir, _RESPONSES), schema, ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:

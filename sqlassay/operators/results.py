@@ -166,8 +166,8 @@ def execution_outcomes(
 def result_digests(row_keys: str) -> list[Column]:
     """SHA-256 digests of a bounded array of row keys: ``list_digest`` heeds their order and ``bag_digest`` doesn't."""
     return [
-        F.sha2(F.concat_ws(";", row_keys), 256).alias("list_digest"),
-        F.sha2(F.concat_ws(";", F.sort_array(row_keys)), 256).alias("bag_digest"),
+        F.sha2(F.concat_ws(";", F.size(row_keys), row_keys), 256).alias("list_digest"),
+        F.sha2(F.concat_ws(";", F.size(row_keys), F.sort_array(row_keys)), 256).alias("bag_digest"),
     ]
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sqlassay.llm.arrays import sliding_minimum
-from sqlassay.llm.documents import one_per_id, texts_of
+from sqlassay.llm.documents import filter_by_ids, one_per_id, texts_of
 from sqlassay.llm.tasks import map_groups
 from sqlassay.llm.words import Words, letters
 from tests.helpers import assert_same_rows
@@ -42,6 +43,14 @@ def test_one_row_stays_per_id(spark):
     assert_same_rows(one_per_id(docs).select("doc_id", "text"), ODD_TEXTS.items())
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_ids_filter_alike_whether_broadcast_or_not(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("sqlassay.llm.documents.MAX_BROADCAST_IDS", broadcast_ids)
+    docs = spark.range(5).select(F.lit("text").alias("text"), F.col("id").alias("doc_id"))
+    for how, expected in (("semi", [0, 1]), ("anti", [2, 3, 4])):
+        assert_same_rows(filter_by_ids(docs, docs.where("doc_id < 2"), how), [("text", at) for at in expected])
+
+
 def test_broken_utf8_is_mended(spark):
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text"))
     assert texts_of(docs).toArrow()["text"].to_pylist() == ["a\ufffd"]

@@ -16,7 +16,7 @@ from sqlassay.llm.pii_spans import CERTAIN_KINDS
 from sqlassay.llm.quality import score_quality
 from sqlassay.llm.substrings import remove_repeats
 from sqlassay.llm.tokens import default_tokenizer_file, token_pieces
-from sqlassay.llm.urls import ALLOW, BLOCK, Rule, filter_urls
+from sqlassay.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_host_words, train_url_model
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -100,8 +100,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by ``URL_RULES`` or else by the models that their verdicts train."""
-    return filter_urls(read_corpus(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block each page's URL, by ``URL_RULES`` or else by how much it looks like those of unwanted sites.
+
+    These rules pick sections of known sites. Models trained on their verdicts would block the same sections everywhere.
+    """
+    pages = read_corpus(spark, data_dir, "pages")
+    return filter_urls(pages, URL_RULES, train_url_model(label_by_host_words(pages)))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ is the difference of its log likelihoods per byte, calibrated into a probability
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -25,6 +26,15 @@ from sqlassay.sources.workspace import stored
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark sites of pornography, gambling, drug sales, advertising and abuse.
+UNWANTED_SITE_WORDS = (
+    *("adult", "escort", "porn", "xxx"),
+    *("bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "popunder"),
+    *("malware", "phishing", "spam", "warez"),
+)
+
 # An n-gram is one integer: a leading 1, then up to this many bytes of context, then the predicted byte.
 _MAX_CONTEXT = 5
 # UTF-8 never uses this byte; it stands before the start of a URL and at its end.
@@ -97,6 +107,16 @@ def filter_urls(
     return scored.select("page_id", "host", "path", *decision, "log_ratio", "p_block")
 
 
+def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_SITE_WORDS) -> DataFrame:
+    """Weak labels for ``train_url_model``: each row's ``url``, ``rejected`` if its host has one of ``words`` whole.
+
+    The models carry that over to names that merely look alike. A null URL is not rejected.
+    """
+    require(bool(words) and all(words), "Need at least one word, and no empty one.")
+    whole_word = f"(?<![a-z])({'|'.join(re.escape(word.lower()) for word in words)})(?![a-z])"
+    return pages.select("url", url_host("url").rlike(whole_word).alias("rejected"))
+
+
 def train_url_model(labelled: DataFrame, max_grams: int = 100_000) -> UrlModel:
     """Count the n-grams of every ``url`` whose ``rejected`` is not null.
 

@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from sqlassay.llm.documents import read_corpus
 from sqlassay.llm.queries import URL_RULES, url_verdicts
-from sqlassay.llm.urls import Rule, filter_urls, log_ratio, train_url_model
+from sqlassay.llm.urls import UNWANTED_SITE_WORDS, Rule, filter_urls, label_by_host_words, log_ratio, train_url_model
 from sqlassay.sources.small_tables import small_table
 from tests.helpers import load
 from tests.llm.corpora import words
@@ -95,6 +96,27 @@ def test_ties_block_and_without_both_classes_the_rest_is_allowed(spark):
 
 
 def test_the_models_agree_with_the_rules_that_trained_them(spark, medium_dir):
-    rows = url_verdicts(spark, medium_dir).collect()
+    rows = filter_urls(read_corpus(spark, medium_dir, "pages"), URL_RULES).collect()
     assert sorted(row.page_id for row in rows) == sorted(page.page_id for page in load(medium_dir, "pages"))
     assert np.mean([(row.p_block > 0.5) == (row.verdict == "block") for row in rows if row.rule]) > 0.95
+
+
+def test_host_words_label_whole_words_and_the_models_go_beyond_them(spark):
+    cases = {"http://My-Casino7.org/": True, "http://roads.org/": False, "http://a.org/casino": False, None: False}
+    assert dict(label_by_host_words(pages(spark, cases)).collect()) == cases
+
+    chance = random.Random(5)
+    hosts = [f"{chance.choice(['casino', 'poker'])}-{chance.choice(['bonus', 'lucky'])}" for _ in range(100)]
+    known = [f"https://{host}.example.org/{at}" for at, host in enumerate(hosts + words(chance, 900))]
+    model = train_url_model(label_by_host_words(pages(spark, known)))
+    unseen = {"casinos-bonus": "block", "mypoker-lucky": "block"} | dict.fromkeys(words(chance, 50), "allow")
+    probes = pages(spark, [f"https://{host}.example.org/1" for host in unseen])
+    assert not any(row.rejected for row in label_by_host_words(probes).collect())
+    assert [row.verdict for row in sorted(filter_urls(probes, [], model).collect())] == list(unseen.values())
+
+
+def test_beyond_the_rules_only_unwanted_sites_are_blocked(spark, medium_dir):
+    rows = url_verdicts(spark, medium_dir).collect()
+    assert sorted(row.page_id for row in rows) == sorted(page.page_id for page in load(medium_dir, "pages"))
+    outcomes = {(any(word in row.host for word in UNWANTED_SITE_WORDS), row.verdict) for row in rows if not row.rule}
+    assert outcomes == {(True, "block"), (False, "allow")}

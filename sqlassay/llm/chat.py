@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sqlassay.errors import require
 from sqlassay.functions.expressions import ColumnOrName, as_column, let
 from sqlassay.llm.documents import text_or_empty
-from sqlassay.llm.reply_trees import best_paths
+from sqlassay.llm.reply_trees import best_paths_by_tree
 
 
 @dataclass(frozen=True)
@@ -91,9 +91,9 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
 
     The mask has a span for each text of the trained role, in code points (``start``, ``end``) and in UTF-8 bytes
     (``byte_start``, ``byte_end``). A null role or text is empty. A conversation is one value, so the turns of one
-    path, and no more of its tree, meet in a task.
+    path meet in a task; the other branches of a large tree don't.
     """
-    turns, edges = format_turns(best_paths(messages, branches), template), {}
+    turns, edges = format_turns(best_paths_by_tree(messages, branches), template), {}
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     for unit, length in (("", F.length), ("byte_", F.octet_length)):
         end = (F.sum(length("marked")).over(so_far) - length(F.lit(template.turn_end))).cast("int")

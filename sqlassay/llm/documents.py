@@ -48,8 +48,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """The documents that are (``semi``) or are not (``anti``) among ``ids``. Few ids spare the texts a shuffle."""
-    ids, count = stored_and_counted(ids.select("doc_id"))
-    return docs.join(F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids, docs["doc_id"] == ids["doc_id"], how)
+    ids = id_table(ids.select("doc_id"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+
+def id_table(ids: DataFrame) -> DataFrame:
+    """Store one column of integers, and mark it for a broadcast if they are few."""
+    ids, count = stored_and_counted(ids)
+    return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
 def uniform(*keys: ColumnOrName) -> Column:

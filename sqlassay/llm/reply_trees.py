@@ -7,27 +7,37 @@ crowds no task. The chosen leaves then descend the same jumps to list their ance
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
+from sqlassay.llm.documents import id_table
 from sqlassay.operators.ordering import top_per_group, with_position
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.sources.workspace import stored, stored_and_counted
 
+# A tree of up to so many messages may meet in one task before its other branches are dropped.
+MAX_UNPRUNED_MESSAGES = 1000
+
 _MESSAGE = ["conv_id", "message_id"]
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
-    """Flat logs of ``conv_id``, ``turn``, ``role`` and ``text`` as messages, each a reply to the one before.
+    """Flat logs of ``conv_id``, an integer ``turn``, ``role`` and ``text`` as messages, each a reply to the one before.
 
-    Rows go by turn, then role, then text, with nulls last. A repeated row is a message each time.
+    Rows go by turn, then role, then text, with nulls last. A repeated row is a message each time. Turns serve as
+    message ids, so only conversations with gaps, ties or nulls among them are shuffled, to be numbered anew.
     """
+    rows, size = turns.select("conv_id", "turn", "role", "text"), F.count("*")
+    is_regular = (F.count_distinct("turn") == size) & F.try_subtract(F.max("turn"), F.min("turn")).eqNullSafe(size - 1)
+    irregular, regular = _split(rows, rows.groupBy("conv_id").agg(is_regular.alias("regular")).where("NOT regular"))
+
     # The partition number parts even identical rows, so a flood of them is spread over the ranges.
-    rows = turns.select("conv_id", "turn", "role", "text", F.spark_partition_id().alias("partition"))
-    numbered, _ = with_position(rows, *map(F.asc_nulls_last, rows.columns), name="message_id")
-    parent = (F.col("message_id") - 1).alias("parent_id")
-    return numbered.select(*_MESSAGE, parent, "role", "text", F.lit(0.0).alias("score"))
+    irregular = irregular.withColumn("partition", F.spark_partition_id())
+    numbered, _ = with_position(irregular, *map(F.asc_nulls_last, irregular.columns), name="message_id")
+    messages = regular.withColumn("message_id", F.col("turn").cast("long")).unionByName(numbered.drop("partition"))
+    parent = F.try_subtract("message_id", F.lit(1)).alias("parent_id")
+    return messages.select(*_MESSAGE, parent, "role", "text", F.lit(0.0).alias("score"))
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -40,12 +50,43 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ancestors form a cycle, are on no path. Of rows with the same ids the greatest by score, parent, text and role
     counts. An empty table gives no rows.
     """
-    require(branches > 0, "branches must be positive.")
+    links, texts = _links_and_texts(messages)
+    return _best_steps(links, branches).join(texts, _MESSAGE).select("conv_id", "branch", "position", "said.*")
+
+
+def best_paths_by_tree(messages: DataFrame, branches: int = 1) -> DataFrame:
+    """The rows of ``best_paths``, partitioned by ``conv_id``, so that gathering each path takes no further shuffle.
+
+    The texts of a small tree are shuffled once. A large tree is first pruned to its chosen paths, over many tasks.
+    """
+    links, texts = _links_and_texts(messages)
+    steps = stored(_best_steps(links, branches))
+    large, small = _split(texts, links.groupBy("conv_id").count().where(F.col("count") > MAX_UNPRUNED_MESSAGES))
+    texts = small.unionByName(large.join(steps, _MESSAGE, "semi"))
+    # A join would partition by both ids again; a window makes do with one.
+    together = texts.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+    filled = together.withColumn("said", F.first("said", ignorenulls=True).over(Window.partitionBy(*_MESSAGE)))
+    return filled.where(F.col("branch").isNotNull()).select("conv_id", "branch", "position", "said.*")
+
+
+def _split(rows: DataFrame, conversations: DataFrame) -> list[DataFrame]:
+    """The rows of ``conversations``, and all others. A clash of hashes only adds a conversation to the first part."""
+    listed = id_table(conversations.select(F.xxhash64("conv_id").alias("listed")))
+    return [rows.join(listed, F.xxhash64("conv_id") == F.col("listed"), how) for how in ("semi", "anti")]
+
+
+def _links_and_texts(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables with a row per message: its ``parent_id`` and ``score``, and what it ``said`` in which role."""
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     messages = messages.dropna(subset=_MESSAGE).select(*_MESSAGE, score.alias("score"), "parent_id", "text", "role")
     links, most_copies = stored_and_counted(_one_per_message(messages.drop("text", "role")), F.max("copies"))
     texts = messages if most_copies == 1 else _one_per_message(messages)
+    return links, texts.select(*_MESSAGE, F.struct("role", "text").alias("said"))
+
 
+def _best_steps(links: DataFrame, branches: int) -> DataFrame:
+    """The ``branch`` and ``position`` of every message on a chosen path."""
+    require(branches > 0, "branches must be positive.")
     jumps, rooted = _climb(links)
     parents = links.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     order = [F.desc(F.col("total") / F.col("length")), F.desc("length"), "message_id"]
@@ -56,7 +97,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         ancestor = F.struct(F.col("above").alias("message_id"), (F.col("position") - 2**level).alias("position"))
         both = F.inline(F.array(F.struct("message_id", "position"), ancestor))
         steps = steps.join(jump, _MESSAGE, "left").select("conv_id", "branch", both).where(F.col("position") > 0)
-    return steps.join(texts, _MESSAGE).select("conv_id", "branch", "position", "role", "text")
+    return steps
 
 
 def _one_per_message(rows: DataFrame) -> DataFrame:

@@ -36,14 +36,17 @@ def texts_of(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
 def one_per_id(docs: DataFrame) -> DataFrame:
     """Make ``doc_id`` a key: rows without one go, and of rows that share one, that with the greatest text stays.
 
-    Only the ids are read to find out whether any repeats, so the texts of a sound table are not shuffled.
+    Only the ids are read to find those that repeat, so a few repeats don't send all other texts through a shuffle.
     """
     known = docs.where(F.col("doc_id").isNotNull())
-    if not known.groupBy("doc_id").count().where(F.col("count") > 1).count():
+    repeated = known.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if not repeated.count():
         return known
-    rows = known.select("doc_id", F.struct("*").alias("row"))
+    repeated = id_table(repeated)
+    shared, single = (known.join(repeated, known["doc_id"] == repeated["doc_id"], how) for how in ("semi", "anti"))
+    rows = shared.select("doc_id", F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct("row.text", F.to_json("row")))
-    return rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
+    return single.union(rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*"))
 
 
 def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

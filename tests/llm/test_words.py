@@ -51,6 +51,13 @@ def test_ids_filter_alike_whether_broadcast_or_not(spark, monkeypatch, broadcast
         assert_same_rows(filter_by_ids(docs, docs.where("doc_id < 2"), how), [("text", at) for at in expected])
 
 
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_a_flood_of_one_id_is_settled_and_the_other_rows_stay(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("sqlassay.llm.documents.MAX_BROADCAST_IDS", broadcast_ids)
+    docs = spark.range(1000).selectExpr("string(id) AS text", "least(id, 3) AS doc_id")
+    assert_same_rows(one_per_id(docs), [("0", 0), ("1", 1), ("2", 2), ("999", 3)])
+
+
 def test_broken_utf8_is_mended(spark):
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xff").cast("string").alias("text"))
     assert texts_of(docs).toArrow()["text"].to_pylist() == ["a\ufffd"]

@@ -7,6 +7,7 @@ the order of the text. The choice is local, so an edit changes only the features
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlassay.functions.expressions import ColumnOrName, as_column, let, let_all
+from sqlassay.functions.expressions import ColumnOrName, as_column
 from sqlassay.llm.arrays import mix, offsets, owners, ranges, run_bounds, sliding_minimum
 from sqlassay.llm.documents import text_or_empty, texts_of
-from sqlassay.llm.tasks import Columns, lists, map_batches, matrix_rows, text_chunks, text_function, utf8
+from sqlassay.llm.tasks import Columns, flattened, lists, map_batches, matrix_rows, text_chunks, text_function, utf8
+from sqlassay.operators.task_code import ship_with_tasks
 
 _WINDOW_BYTES = 16
 _ENTROPY_CLASSES = 1000
@@ -31,6 +33,7 @@ _BITS_PER_FEATURE = 5
 _FEATURES_PER_FILTER = 160
 # An overlap counts if it exceeds chance by this many standard deviations.
 _SIGNIFICANCE = 3.5
+_PAIRS_PER_BLOCK = 2048
 
 
 def entropy_ranks(docs: DataFrame) -> np.ndarray:
@@ -72,43 +75,52 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """From 0 to 1, about the share of their content that two texts have in common. Equal fingerprints give 1.
 
     Each filter is scored by its bit overlap with those of the other chain, on a scale from chance to all its bits.
-    Content that has moved lies in two of them, so its two best scores add up. Filters weigh by their bits.
+    Content that has moved lies in two of them, so its two best scores add up. Filters weigh by their bits. A null
+    fingerprint gives null.
     """
+    ship_with_tasks()
 
-    def found_bits(own: Column, other: Column) -> Column:
-        def of_filter(one: Column) -> Column:
-            scores = F.sort_array(F.transform(other, lambda two: _overlap(one, two)), asc=False)
-            return one["bits"] * F.least(_sum(F.slice(scores, 1, 2)), F.lit(1.0))
+    @F.arrow_udf("double")
+    def both_ways(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        one, two = _Chains(firsts), _Chains(seconds)
+        return pa.array((one.bits_found_in(two) + two.bits_found_in(one)) / np.maximum(one.totals + two.totals, 1))
 
-        return _sum(F.transform(own, of_filter))
+    first, second = as_column(first), as_column(second)
+    return F.when(first == second, 1.0).when(first != second, both_ways(first, second))
 
-    def both_ways(one: Column, two: Column) -> Column:
-        return (found_bits(one, two) + found_bits(two, one)) / _sum(F.concat(one["bits"], two["bits"]))
 
-    first, second = as_column(first), as_column(second)
-    counted = [
-        F.transform(chain, lambda words: F.struct(words.alias("words"), _set_bits(words).alias("bits")))
-        for chain in (first, second)
-    ]
-    return F.when(first == second, 1.0).otherwise(let_all(counted, both_ways))
+class _Chains:
+    """The filters of a column of fingerprints, end to end."""
 
+    def __init__(self, fingerprints: pa.Array) -> None:
+        filters, self.sizes = flattened(fingerprints)
+        self.words = filters.flatten().to_numpy().view(np.uint64).reshape(-1, _FILTER_BITS // 64)
+        self.row, self.bits = owners(self.sizes), _set_bits(self.words)
+        self.totals = np.bincount(self.row, self.bits, len(self.sizes))
 
-def _overlap(one: Column, two: Column) -> Column:
-    fill = two["bits"] / _FILTER_BITS
-    by_chance = one["bits"] * fill
-    deviation = F.sqrt(by_chance * (1 - fill) * (1 - one["bits"] / _FILTER_BITS))
-    needed = by_chance + F.greatest(_SIGNIFICANCE * deviation, F.lit(_BITS_PER_FEATURE - 1))
-    common = _set_bits(F.zip_with(one["words"], two["words"], lambda left, right: left.bitwiseAND(right)))
-    beyond_chance = let(common, lambda bits: F.when(bits >= needed, bits - by_chance).otherwise(0.0))
-    return beyond_chance / (one["bits"] - by_chance)
+    def bits_found_in(self, other: _Chains) -> np.ndarray:
+        """Per row, the bits that the ``other`` chain accounts for. Long chains meet in blocks of bounded size."""
+        partners, first_partner = other.sizes[self.row], offsets(other.sizes)[self.row]
+        found = np.zeros(len(self.row))
+        for start, end in itertools.pairwise(run_bounds(offsets(partners)[:-1] // _PAIRS_PER_BLOCK)):
+            one, two = start + owners(partners[start:end]), ranges(first_partner[start:end], partners[start:end])
+            scores = _overlap(_set_bits(self.words[one] & other.words[two]), self.bits[one], other.bits[two])
+            one, scores = one[scores > 0], scores[scores > 0]
+            best = np.lexsort((-scores, one))[ranges(0, np.diff(run_bounds(one))) < 2]
+            np.add.at(found, one[best], scores[best])
+        return np.bincount(self.row, self.bits * np.minimum(found, 1), len(self.sizes))
 
 
-def _set_bits(words: Column) -> Column:
-    return F.aggregate(words, F.lit(0), lambda total, word: total + F.bit_count(word))
+def _overlap(common: np.ndarray, own_bits: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    fill = other_bits / _FILTER_BITS
+    by_chance = own_bits * fill
+    deviation = np.sqrt(by_chance * (1 - fill) * (1 - own_bits / _FILTER_BITS))
+    needed = by_chance + np.maximum(_SIGNIFICANCE * deviation, _BITS_PER_FEATURE - 1)
+    return np.where(common >= needed, common - by_chance, 0) / (own_bits - by_chance)
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _set_bits(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words).sum(axis=1, dtype=np.int16)
 
 
 def _entropies(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sqlassay.llm import fingerprints
 from sqlassay.llm.fingerprints import entropy_ranks, fingerprint, fingerprint_text, likeness
@@ -61,6 +62,24 @@ def test_likeness_follows_the_shared_content_wherever_it_lies(spark, ranks, leng
         assert found == pytest.approx(mirrored) == pytest.approx(share, abs=0.15 if 0 < share < 1 else 0.05)
 
 
+def test_likeness_equals_a_comparison_of_every_two_filters(spark, ranks):
+    def overlap(one, two):
+        own, fill, common = one.bit_count(), two.bit_count() / 2048, (one & two).bit_count()
+        margin = max(3.5 * math.sqrt(own * fill * (1 - fill) * (1 - own / 2048)), 4)
+        return (common - own * fill) / (own - own * fill) * (common >= own * fill + margin)
+
+    def found_bits(own, other):
+        return sum(one.bit_count() * min(sum(sorted(overlap(one, two) for two in other)[-2:]), 1) for one in own)
+
+    texts = [LONG_TEXT, LONG_TEXT[1000:200_000], LONG_TEXT[:2000] * 9, "short", "", "other"]
+    rows = small_table(spark, zip(texts, texts[1:]), "a string, b string").coalesce(1)
+    rows = rows.withColumns({name: fingerprint(name, ranks) for name in "ab"})
+    for *chains, found, with_null in rows.select("*", likeness("a", "b"), likeness("a", F.nullif("b", "b"))).collect():
+        one, two = ([int.from_bytes(np.int64(words).tobytes()) for words in chain] for chain in chains)
+        expected = (found_bits(one, two) + found_bits(two, one)) / sum(map(int.bit_count, one + two))
+        assert found == pytest.approx(expected) and with_null is None
+
+
 def test_odd_rows(spark, ranks):
     docs = odd_documents(spark).withColumn("filters", fingerprint("text", ranks))
     alone = docs.repartition(8).withColumn("filters", fingerprint("text", ranks))

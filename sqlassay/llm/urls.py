@@ -1,8 +1,10 @@
 """Filter URLs by rules, and those that no rule fits by the ratio of two character language models.
 
 One variable-order Markov model is counted over all accepted URLs and one over all rejected ones. Each predicts a byte
-from the longest context that it has kept, smoothed toward shorter contexts by Witten-Bell interpolation. A URL's score
+from the longest context that it has seen, smoothed toward shorter contexts by Witten-Bell interpolation. A URL's score
 is the difference of its log likelihoods per byte, calibrated into a probability on held-out URLs.
+
+The models are Spark tables of all counts, so they grow with the input, and URLs are scored by joins with them.
 """
 
 from __future__ import annotations
@@ -13,15 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
 from sqlassay.functions.expressions import ColumnOrName
-from sqlassay.llm.arrays import owners, ranges
+from sqlassay.llm.arrays import offsets, owners, ranges
 from sqlassay.llm.documents import text_or_empty, uniform
 from sqlassay.llm.logistic import Logistic, fit_logistic, probability_of
-from sqlassay.llm.tasks import map_batches, tallies, text_chunks, text_function, utf8
+from sqlassay.llm.tasks import lists, map_batches, tallies, text_chunks, text_function, utf8
+from sqlassay.operators.partitioning import join_lookup
 from sqlassay.sources.workspace import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -35,11 +38,17 @@ UNWANTED_SITE_WORDS = (
     *("malware", "phishing", "spam", "warez"),
 )
 
+# The scores of so many frequent n-grams go to every task. The others are found by a join, with the same result.
+BROADCAST_GRAMS = 100_000
+
 # An n-gram is one integer: a leading 1, then up to this many bytes of context, then the predicted byte.
 _MAX_CONTEXT = 5
 # UTF-8 never uses this byte; it stands before the start of a URL and at its end.
 _EDGE = 0xFF
 _CALIBRATION_SHARE = 0.2
+_LABELS = ("accepted", "rejected")
+# Multiples of this add up without rounding, so a score doesn't depend on the order in which its terms arrive.
+_SCORE_UNIT = 2.0**-32
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -53,26 +62,31 @@ class Rule(NamedTuple):
     path: str
 
 
-class MarkovModel(NamedTuple):
-    """Sorted n-grams with their share of their context's probability, and what each context leaves to shorter ones."""
+class MarkovModels(NamedTuple):
+    """Per label, the count of every n-gram, and the total count and the number of successors of every context."""
+
+    grams: DataFrame
+    contexts: DataFrame
 
-    grams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    leftovers: np.ndarray
+    def with_log_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add the log probabilities ``accepted`` and ``rejected`` to rows with distinct n-grams ``longest``."""
+        steps = rows.withColumn("gram", _each_suffix("longest")).withColumn("context", F.shiftright("gram", 8))
+        counted = join_lookup(join_lookup(steps, self.grams, ["gram"]), self.contexts, ["context"], probe=steps)
+        step = F.struct(*self.grams.columns, *self.contexts.columns)
+        chains = counted.fillna(0).groupBy(*rows.columns).agg(F.sort_array(F.collect_list(step)).alias("steps"))
 
-    def log_probabilities(self, longest: np.ndarray) -> np.ndarray:
-        probability = np.full(len(longest), 1 / 256)
-        for size in range(1, _MAX_CONTEXT + 2):
-            gram = longest % 256**size + 256**size
-            leftover = _look_up(self.contexts, self.leftovers, gram >> 8, 1.0)
-            probability = _look_up(self.grams, self.shares, gram, 0.0) + leftover * probability
-        return np.log(probability)
+        def log_probability(label: str) -> Column:
+            def interpolate(shorter: Column, step: Column) -> Column:
+                n, total, successors = (step[f"{label}_{name}"] for name in ("n", "total", "successors"))
+                return F.when(total > 0, (n + successors * shorter) / (total + successors)).otherwise(shorter)
+
+            return F.log(F.aggregate("steps", F.lit(1 / 256), interpolate)).alias(label)
+
+        return chains.select(*rows.columns, *map(log_probability, _LABELS))
 
 
 class UrlModel(NamedTuple):
-    accepted: MarkovModel
-    rejected: MarkovModel
+    markov: MarkovModels
     calibration: Logistic
 
 
@@ -100,7 +114,7 @@ def filter_urls(
     ruled = parsed.withColumn("rule", _longest_rule(rules))
     model = model or train_url_model(ruled.select("url", (F.col("rule.verdict") == BLOCK).alias("rejected")))
 
-    scored = ruled.withColumn("log_ratio", log_ratio("url", model.accepted, model.rejected))
+    scored = with_log_ratio(ruled, model.markov)
     scored = scored.withColumn("p_block", probability_of(model.calibration.log_odds([F.col("log_ratio")])))
     verdict = F.coalesce("rule.verdict", F.when(F.col("p_block") > threshold, BLOCK).otherwise(ALLOW))
     decision = F.col("rule.name").alias("rule"), verdict.alias("verdict")
@@ -117,11 +131,11 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_SITE_W
     return pages.select("url", url_host("url").rlike(whole_word).alias("rejected"))
 
 
-def train_url_model(labelled: DataFrame, max_grams: int = 100_000) -> UrlModel:
+def train_url_model(labelled: DataFrame) -> UrlModel:
     """Count the n-grams of every ``url`` whose ``rejected`` is not null.
 
-    An n-gram is kept if it makes up one in ``max_grams`` of its length, which bounds the model at any input size. What
-    the others weigh goes to the next shorter context. Unless both classes are held out, the odds are even.
+    Every n-gram is kept, however rare, in tables in the shared folder. Unless both classes are held out, the odds are
+    even.
     """
     labelled = labelled.where(F.col("rejected").isNotNull()).select(
         text_or_empty("url").alias("text"), "rejected", (uniform("url") < _CALIBRATION_SHARE).alias("held_out")
@@ -135,30 +149,54 @@ def train_url_model(labelled: DataFrame, max_grams: int = 100_000) -> UrlModel:
 
     counts = map_batches(labelled, lambda batches: tallies(keys(batches)), "key long, n long")
     counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n"))).select(
-        F.shiftright("key", 2).alias("gram"),
+        F.shiftright("key", 2).alias("longest"),
         F.getbit("key", F.lit(1)).alias("held_out"),
         F.getbit("key", F.lit(0)).alias("rejected"),
         "n",
     )
 
+    held_out = labelled.where("held_out").select(F.col("text").alias("url"), "rejected")
+    scored = with_log_ratio(held_out, _estimate(counts.where(F.col("held_out") == 0)))
     # Scores are bounded, so rounding leaves a few thousand cells to fit the calibration on.
-    score = F.round(log_ratio("text", *_estimate(counts.where(F.col("held_out") == 0), max_grams)), 2)
-    scored = labelled.where("held_out").withColumn("score", score)
-    cells = sorted(scored.groupBy("score", "rejected").count().collect())
+    cells = sorted(scored.groupBy(F.round("log_ratio", 2), "rejected").count().collect())
     scores, rejected, weights = np.array(cells if len({cell.rejected for cell in cells}) == 2 else []).reshape(-1, 3).T
-    return UrlModel(*_estimate(counts, max_grams), fit_logistic(scores[:, None], rejected, weights))
+    return UrlModel(_estimate(counts), fit_logistic(scores[:, None], rejected, weights))
 
 
-def log_ratio(url: ColumnOrName, accepted: MarkovModel, rejected: MarkovModel) -> Column:
-    """How much likelier the URL is under the rejected model than under the accepted one, in nats per byte."""
+def with_log_ratio(rows: DataFrame, models: MarkovModels) -> DataFrame:
+    """Add ``log_ratio``: how much likelier ``url`` is under the rejected model than the accepted, in nats per byte."""
+    differences = _differences(rows.select(text_or_empty("url").alias("text")), models)
+    head = differences.orderBy(F.desc("n"), "longest").limit(BROADCAST_GRAMS).toArrow().sort_by("longest")
+    frequent = head["longest"].to_numpy(), head["difference"].to_numpy()
 
     def of_chunk(urls: pa.Array) -> pa.Array:
         grams, sizes = _longest_grams(urls)
-        distinct, places = np.unique(grams, return_inverse=True)
-        differences = rejected.log_probabilities(distinct) - accepted.log_probabilities(distinct)
-        return pa.array(np.bincount(owners(sizes), differences[places]) / sizes)
+        found, url = _look_up(*frequent, grams, np.nan), owners(sizes)
+        rare = np.isnan(found)
+        rest = lists(offsets(np.bincount(url[rare], minlength=len(sizes))), grams[rare])
+        sums = np.bincount(url, np.nan_to_num(found))
+        return pa.StructArray.from_arrays([sizes, sums, rest], ["size", "sum", "rare"])
+
+    part = text_function(of_chunk, "size long, sum double, rare array<long>")(text_or_empty("url"))
+    begun = rows.select(F.struct("*").alias("row"), part.alias("part"))
+    begun = stored(begun.withColumn("number", F.monotonically_increasing_id()))
+    # Without the frequent n-grams this join has no hot key.
+    rare = begun.select("number", F.explode("part.rare").alias("longest")).join(differences, "longest")
+    rest = rare.groupBy("number").agg(F.sum("difference").alias("rest"))
+    ratio = (F.col("part.sum") + F.coalesce("rest", F.lit(0.0))) / F.col("part.size")
+    return begun.join(rest, "number", "left").select("row.*", ratio.alias("log_ratio"))
 
-    return text_function(of_chunk, "double")(text_or_empty(url))
+
+def _differences(texts: DataFrame, models: MarkovModels) -> DataFrame:
+    """Each distinct n-gram ``longest`` of the texts, its count ``n``, and its ``difference`` between the models."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (_longest_grams(chunk["text"])[0] for chunk in text_chunks(batches))
+
+    counts = map_batches(texts, lambda batches: tallies(grams(batches)), "longest long, n long")
+    scored = models.with_log_probabilities(stored(counts.groupBy("longest").agg(F.sum("n").alias("n"))))
+    difference = F.rint((F.col("rejected") - F.col("accepted")) / _SCORE_UNIT) * _SCORE_UNIT
+    return stored(scored.select("longest", "n", difference.alias("difference")))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:
@@ -178,23 +216,18 @@ def _longest_grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sum(padded[places - back] << (8 * back) for back in range(_MAX_CONTEXT + 1)), sizes
 
 
-def _estimate(counts: DataFrame, max_grams: int) -> list[MarkovModel]:
-    """The accepted and the rejected model. A context has at most 256 successors, so no window is large."""
-    totals = dict(counts.groupBy("rejected").sum("n").collect())
-    suffixes = [F.col("gram") % 256**size + 256**size for size in range(1, _MAX_CONTEXT + 2)]
-    grams = counts.withColumn("gram", F.explode(F.array(*suffixes)))
-    grams = grams.groupBy("rejected", "gram").agg(F.sum("n").alias("n"))
-    successors = Window.partitionBy("rejected", F.shiftright("gram", 8))
-    grams = grams.withColumn("share", F.col("n") / F.sum(F.col("n") + 1).over(successors))
-    total = F.lit([float(totals.get(label, 0)) for label in (0, 1)])[F.col("rejected")]
-    kept = grams.where(F.col("n") >= total / max_grams).select("rejected", "gram", "share").toArrow().sort_by("gram")
-
-    models = []
-    for label in (0, 1):
-        _, gram, share = (column.to_numpy() for column in kept.filter(kept["rejected"].to_numpy() == label).columns)
-        contexts, context = np.unique(gram >> 8, return_inverse=True)
-        models.append(MarkovModel(gram, share, contexts, 1 - np.bincount(context, share)))
-    return models
+def _each_suffix(longest: str) -> Column:
+    return F.explode(F.array(*(F.col(longest) % 256**size + 256**size for size in range(1, _MAX_CONTEXT + 2))))
+
+
+def _estimate(counts: DataFrame) -> MarkovModels:
+    of_gram, of_context = [], []
+    for rejected, label in enumerate(_LABELS):
+        n = F.col(f"{label}_n")
+        of_gram.append(F.sum(F.when(F.col("rejected") == rejected, F.col("n")).otherwise(0)).alias(f"{label}_n"))
+        of_context += F.sum(n).alias(f"{label}_total"), F.count_if(n > 0).alias(f"{label}_successors")
+    grams = stored(counts.withColumn("gram", _each_suffix("longest")).groupBy("gram").agg(*of_gram))
+    return MarkovModels(grams, stored(grams.groupBy(F.shiftright("gram", 8).alias("context")).agg(*of_context)))
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:

@@ -8,10 +8,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sqlassay.llm.documents import read_corpus
 from sqlassay.llm.queries import URL_RULES, url_verdicts
-from sqlassay.llm.urls import UNWANTED_SITE_WORDS, Rule, filter_urls, label_by_host_words, log_ratio, train_url_model
+from sqlassay.llm.urls import (
+    UNWANTED_SITE_WORDS,
+    Rule,
+    filter_urls,
+    label_by_host_words,
+    train_url_model,
+    with_log_ratio,
+)
 from sqlassay.sources.small_tables import small_table
 from tests.helpers import load
 from tests.llm.corpora import words
@@ -29,8 +37,8 @@ def pages(spark, urls):
     return small_table(spark, rows, "page_id long, url string, host string, rule string")
 
 
-def trained(spark, rows, **settings):
-    return train_url_model(small_table(spark, rows, "url string, rejected boolean"), **settings)
+def trained(spark, rows):
+    return train_url_model(small_table(spark, rows, "url string, rejected boolean"))
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -53,7 +61,9 @@ def test_the_longest_fitting_rule_decides(spark):
         assert row.rule or row.verdict == ("block" if row.p_block > 0.5 else "allow")
 
 
-def test_scores_equal_plain_witten_bell_models(spark):
+@pytest.mark.parametrize("broadcast_grams", [0, 50, 100_000])
+def test_scores_equal_plain_witten_bell_models(spark, monkeypatch, broadcast_grams):
+    monkeypatch.setattr("sqlassay.llm.urls.BROADCAST_GRAMS", broadcast_grams)
     rows, probes = labelled_urls(1, 60), [url for url, _ in labelled_urls(2, 9)] + ["", "道"]
 
     def steps(url):
@@ -74,15 +84,29 @@ def test_scores_equal_plain_witten_bell_models(spark):
         return np.mean(logs)
 
     model = trained(spark, rows)
-    found = dict(pages(spark, probes).select("url", log_ratio("url", model.accepted, model.rejected)).collect())
+    found = dict(with_log_ratio(pages(spark, probes).select("url"), model.markov).collect())
     assert found == pytest.approx({url: log_likelihood(url, True) - log_likelihood(url, False) for url in probes})
 
 
-def test_a_pruned_model_is_bounded_sums_to_one_and_judges_held_out_urls(spark):
-    model, held_out = trained(spark, labelled_urls(3, 1500), max_grams=500), labelled_urls(4, 300)
-    every_byte = int.from_bytes(b"org/t\0") + np.arange(256)
-    assert len(model.accepted.grams) <= 6 * 500
-    assert np.exp(model.accepted.log_probabilities(every_byte)).sum() == pytest.approx(1)
+def test_a_small_host_keeps_its_verdict_when_the_others_grow(spark):
+    large = [(f"https://garden-news.example.org/{at}", False) for at in range(400)]
+    large += [(f"https://lucky-casino.example.org/{at}", True) for at in range(40)]
+    large += [(f"https://{word}.example.org/", True) for word in words(random.Random(6), 60, "fi")]
+    small = [(f"https://kuusikko-puutarha-kauppa.example.org/{at}", False) for at in range(20)]
+    probes = pages(spark, [url for url, _ in small])
+    for growth in (1, 400):
+        judged = filter_urls(probes, [], trained(spark, large * growth + small))
+        assert [row.verdict for row in judged.collect()] == ["allow"] * 20, growth
+
+
+def test_a_model_keeps_every_gram_sums_to_one_and_judges_held_out_urls(spark):
+    known, held_out = labelled_urls(3, 1500), labelled_urls(4, 300)
+    model, padded = trained(spark, known), [b"\xff" * 5 + url.encode() + b"\xff" for url, _ in known]
+    grams = {url[at - size : at + 1] for url in padded for at in range(5, len(url)) for size in range(6)}
+    assert model.markov.grams.count() == len(grams)
+    every_byte = spark.range(256).select((F.col("id") + int.from_bytes(b"org/t\0")).alias("longest"))
+    logs = model.markov.with_log_probabilities(every_byte).select("accepted", "rejected").collect()
+    assert np.exp(np.array(logs)).sum(axis=0) == pytest.approx([1, 1])
     rows = sorted(filter_urls(pages(spark, [url for url, _ in held_out]), [], model).collect())
     assert np.mean([(row.verdict == "block") == bad for row, (_, bad) in zip(rows, held_out)]) > 0.98
     assert np.mean([row.p_block for row in rows]) == pytest.approx(1 / 3, abs=0.02)

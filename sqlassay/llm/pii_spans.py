@@ -48,7 +48,8 @@ CERTAIN_KINDS = ("email", *_CERTAIN_NUMBERS)
 _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 
-# Each generator is lax on purpose and ignores the others. Its first group is the span. All repeats are bounded.
+# Each generator is lax on purpose and ignores the others. Its first group is the span. A secret runs to the end of its
+# token, which each pattern scans only once; all other repeats are bounded.
 _GENERATORS = [
     (kind, re.compile(pattern, re.ASCII | re.IGNORECASE))
     for kind, pattern in (
@@ -60,8 +61,10 @@ _GENERATORS = [
         ("bank_account", r"\b([a-z]{2}\d{2}(?-i:(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?))\b"),
         ("birth_date", r"\b(\d{1,4}[./-]\d{1,2}[./-]\d{2,4})\b"),
         ("device_address", r"(?<![\w:])([0-9a-f]{1,4}(?:(?:::?|-)[0-9a-f]{1,4}){2,7})\b"),
-        ("secret", r"""[=:] ?["']?([^\s"']{5,200}[^\s"'.,;])"""),
-        ("secret", r"(?<![\w+/-])(?=[a-z_+/-]{0,200}\d|(?-i:A[A-Z]{19}\b))([\w+/-]{16,400}={0,2})"),
+        ("secret", r"""[=:] ?["']?([^\s"']{5,}[^\s"'.,;])"""),
+        # A setting inside a longer value, such as a URL or a connection string, which the pattern above takes whole.
+        ("secret", r"""[?&;,|][\w.-]++[=:] ?["']?([^\s"'?&;,|]{5,}[^\s"'?&;,|.])"""),
+        ("secret", r"(?<![\w+/-])(?=[a-z_+/-]*+\d|(?-i:A[A-Z]{19}\b))([\w+/-]{16,}+={0,2})"),
     )
 ]
 LEARNED_KINDS = tuple(dict.fromkeys(kind for kind, _ in _GENERATORS))

@@ -2,8 +2,8 @@
 
 Breadth-first search would need one Spark job per hop. Here unbranched stretches are first bridged by pointer
 jumping, which doubles its reach with each join. The search then takes one step per junction on a path, and sheds the
-paths that can no longer be shortest. What is long and thin is also small, so once the rest fits one task, that task
-follows it to the end.
+paths that can no longer be shortest. What is long and thin is also small, so once those steps, of which there is
+always one, have left no more than fits one task, that task follows it to the end.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sqlassay.functions.expressions import ColumnOrName, as_column
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.operators.task_code import ship_with_tasks
-from sqlassay.sources.workspace import scratch_folder, stored_and_counted
+from sqlassay.sources.workspace import scratch_folder, stored, stored_and_counted
 
 MAX_PATHS_PER_TASK = 200_000
 
@@ -30,13 +30,11 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """
     forward = edges.toDF("node", "end")
     arcs = join_lookup(forward.union(forward.select("end", "node")), sources, ["node"], "left_anti")
-    arcs, open_paths = stored_and_counted(arcs)
-    paths = _bridge_chains(arcs) if open_paths > MAX_PATHS_PER_TASK else arcs.withColumn("length", F.lit(1))
-    paths = paths.withColumn("best", F.lit(None).cast("long"))
+    paths = _bridge_chains(stored(arcs)).withColumn("best", F.lit(None).cast("long"))
 
     reached = frontier = sources.select("node", F.lit(0).cast("long").alias("hops"))
     folder, reader, step = scratch_folder(edges.sparkSession, "hops"), edges.sparkSession.read.schema(reached.schema), 0
-    while open_paths > MAX_PATHS_PER_TASK:
+    while True:
         offers = _with_offers(paths, frontier).where(F.isnotnull("offer"))
         nearest, step = Observation(), step + 1
         improved = offers.groupBy("node").agg(F.min("offer").alias("hops"))
@@ -46,6 +44,8 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
         # Every later offer starts from this frontier, so a path that its nearest node couldn't improve is settled.
         updated = join_lookup(paths, frontier, ["node"]).withColumn("best", F.coalesce("hops", "best")).drop("hops")
         paths, open_paths = stored_and_counted(updated.where(_improves(F.lit(nearest.get["hops"]))))
+        if open_paths <= MAX_PATHS_PER_TASK:
+            break
 
     ship_with_tasks()
     rest = _with_offers(paths, frontier).groupBy().applyInArrow(_follow_to_the_end, reached.schema)

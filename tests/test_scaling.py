@@ -100,6 +100,17 @@ def test_hops_equal_breadth_first_search(spark, monkeypatch, paths_per_task):
     assert_same_rows(graph.hops_from(sources, small_table(spark, edges, "a int, b int")), expected.items())
 
 
+@pytest.mark.parametrize("length", [0, 1, 20])
+def test_joins_alone_settle_a_small_chain(spark, monkeypatch, length):
+    def find_nothing(paths):
+        return paths.select(["node", "offer"]).rename_columns(["node", "hops"]).slice(0, 0)
+
+    monkeypatch.setattr(graph, "_follow_to_the_end", find_nothing)
+    edges = small_table(spark, list(itertools.pairwise(range(length + 1))), "a int, b int")
+    found = graph.hops_from(small_table(spark, [(0,)], "node int"), edges)
+    assert_same_rows(found, [(node, node) for node in range(length + 1)])
+
+
 @pytest.mark.parametrize(("width", "stride", "paths_per_task"), [(4, 2, 0), (3, 1, graph.MAX_PATHS_PER_TASK)])
 def test_a_long_thick_chain_of_schemas_takes_few_jobs(spark, monkeypatch, width, stride, paths_per_task):
     monkeypatch.setattr(graph, "MAX_PATHS_PER_TASK", paths_per_task)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 
 _BASE = 0x9E3779B97F4A7C15
+_VALUES_PER_PRODUCT = 2048
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -42,6 +47,40 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def runs(*keys: np.ndarray) -> Iterator[slice]:
+    return itertools.starmap(slice, itertools.pairwise(run_bounds(*keys).tolist()))
+
+
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut a sequence into slices whose ``sizes``, but for the last one, add up to less than ``limit``."""
+    return runs(offsets(sizes)[:-1] // limit)
+
+
+def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the sorted ``keys``, and where."""
+    places = np.searchsorted(keys, wanted)
+    found = np.flatnonzero(keys.take(places, mode="clip") == wanted) if len(keys) else places[:0]
+    return found, places[found]
+
+
+def overlaps(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sets that lie end to end: how many values each two different ones share, and how many each has.
+
+    The counts are products of the incidence matrix of those values that are in several sets.
+    """
+    cells = np.sort(pd.factorize(values)[0] * len(counts) + owners(counts))
+    value, owner = np.divmod(cells[run_bounds(cells)[:-1]], len(counts))
+    sizes, is_shared = np.bincount(owner, minlength=len(counts)), np.bincount(value) > 1
+    column, owner = np.cumsum(is_shared)[value[is_shared[value]]], owner[is_shared[value]]
+
+    common = np.zeros((len(counts), len(counts)))
+    for start, end in itertools.pairwise(run_bounds(column // _VALUES_PER_PRODUCT)):
+        incidence = np.zeros((len(counts), column[end - 1] - column[start] + 1), np.float32)
+        incidence[owner[start:end], column[start:end] - column[start]] = 1
+        common += incidence @ incidence.T
+    return common, sizes
+
+
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` neighbours, in a logarithmic number of passes."""
     covered = 1

@@ -13,21 +13,18 @@ import itertools
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
-from sqlassay.llm.arrays import offsets, owners, run_bounds
+from sqlassay.llm.arrays import offsets, overlaps, run_bounds
 from sqlassay.llm.components import connect
 from sqlassay.llm.tasks import Columns, lists, map_groups, map_texts
 from sqlassay.llm.words import Words
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.sources.workspace import stored
 
-_SHINGLES_PER_PRODUCT = 2048
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,7 +58,7 @@ def check_families(members: DataFrame, buckets: DataFrame, similarity: Similarit
     totals = core.groupBy("family").agg(F.min("doc_id").alias("leader"), F.sum("copies").alias("total"))
     settled = join_lookup(core, totals, ["family"]).select("doc_id", "leader", F.col("total") - F.col("copies"))
 
-    tiled = large.drop("block").join(_blocks_met(split, buckets), "doc_id").withColumn("other", F.explode("others"))
+    tiled = large.drop("block").join(blocks_met(split, buckets), "doc_id").withColumn("other", F.explode("others"))
     return _check(whole.unionByName(tiled.drop("others")), similarity).union(settled)
 
 
@@ -93,7 +90,7 @@ def _with_core(members: DataFrame, similarity: Similarity) -> DataFrame:
     return compared.select("doc_id", "family", "copies", "n_chars", is_core.alias("core"))
 
 
-def _blocks_met(members: DataFrame, buckets: DataFrame) -> DataFrame:
+def blocks_met(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each member's ``block``, and the ``others`` of its family in its buckets. The core needn't meet itself."""
     seats = stored(buckets.join(members.select("doc_id", "family", "core", "block"), "doc_id"))
     seen_by = F.explode(F.when(F.col("core"), F.lit([False])).otherwise(F.lit([False, True])))
@@ -127,16 +124,6 @@ def _check_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 
 def _jaccard(texts: list[str], shingle_words: int) -> np.ndarray:
-    """The exact similarities between different texts, from products of their incidence matrix of shared shingles."""
-    shingles, counts = Words(texts).shingles(shingle_words)
-    cells = np.sort(pd.factorize(shingles)[0] * len(texts) + owners(counts))
-    shingle, text = np.divmod(cells[run_bounds(cells)[:-1]], len(texts))
-    sizes, is_shared = np.bincount(text), np.bincount(shingle) > 1
-    column, text = np.cumsum(is_shared)[shingle[is_shared[shingle]]], text[is_shared[shingle]]
-
-    common = np.zeros((len(texts), len(texts)))
-    for start, end in itertools.pairwise(run_bounds(column // _SHINGLES_PER_PRODUCT)):
-        incidence = np.zeros((len(texts), column[end - 1] - column[start] + 1), np.float32)
-        incidence[text[start:end], column[start:end] - column[start]] = 1
-        common += incidence @ incidence.T
+    """The exact similarities between different texts."""
+    common, sizes = overlaps(*Words(texts).shingles(shingle_words))
     return common / (sizes[:, None] + sizes - common)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 from collections.abc import Callable, Sequence
 
@@ -12,12 +13,20 @@ from sqlassay.llm.arrays import SpanHasher, offsets, owners, ranges
 # An alphabet gives each character its symbol, or 0 if it stands between words.
 Alphabet = Callable[[str], int]
 
+# From some hundred characters on there are words whose polynomial hashes collide whatever the base.
+_LONG_WORD = 64
+
 
 def verbatim(character: str) -> int:
     """Words are whatever stands between ASCII white space, unchanged."""
     return 0 if character in " \t\n\v\f\r" else ord(character) + 1
 
 
+def ascii_folded(character: str) -> int:
+    """As ``verbatim``, with A to Z in lower case."""
+    return verbatim(character.lower() if character.isascii() else character)
+
+
 def letters(character: str) -> int:
     """Words are runs of letters and their marks, in lower case."""
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else 0
@@ -45,6 +54,9 @@ class Words:
         self.counts = np.diff(self.bounds)
         self.hash_spans = SpanHasher(symbols)
         self.hashes = self.hash_spans(self.starts, self.ends)
+        for word in np.flatnonzero(self.ends - self.starts >= _LONG_WORD):
+            digest = hashlib.blake2b(symbols[self.starts[word] : self.ends[word]], digest_size=8).digest()
+            self.hashes[word] = int.from_bytes(digest)
 
     def map_characters(self, function: Callable[[str], int]) -> np.ndarray:
         """The value of ``function`` at every position of ``text``. It is called once per distinct character."""

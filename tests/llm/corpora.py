@@ -40,6 +40,8 @@ def documents(spark, texts):
     return small_table(spark, enumerate(texts), "doc_id long, text string").repartition(3)
 
 
+# A Thue-Morse word and its complement, whose polynomial hashes modulo 2 ** 64 are equal for every odd base.
+TWIN_WORDS = ["".join(letters[at.bit_count() % 2] for at in range(2048)) for letters in ("ab", "ba")]
 LONG_TEXT = prose(random.Random(0), 150_000)
 ODD_TEXTS = {
     -(2**63): None,

@@ -6,6 +6,8 @@ anything else, so further columns may have any names.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,10 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(text).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def texts_of(docs: DataFrame, *more: ColumnOrName) -> DataFrame:
     """``doc_id`` and a ``text`` that is never null, on all cores even if the table is one small file."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"), *more)

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from sqlassay.llm.decontamination import benchmark_leaks
 from sqlassay.llm.documents import read_corpus, texts_of
+from sqlassay.llm.inverted_index import build_index
 from sqlassay.llm.jaccard import similar_documents
 from sqlassay.llm.language import identify_languages, train_language_model
+from sqlassay.llm.lexical_search import search, with_pair_lists
+from sqlassay.llm.minmax import MinMaxHashing, near_duplicates
 from sqlassay.llm.packing import pack_pieces
 from sqlassay.llm.pii import personal_data, train_pii_model
 from sqlassay.llm.pii_examples import planted_examples
@@ -123,3 +126,66 @@ def leaks_of(docs: DataFrame, data_dir: str) -> DataFrame:
     """The benchmark's items have no separate answer, so their closing eight words stand in for it."""
     benchmark = read_corpus(docs.sparkSession, data_dir, "benchmark").select("item_id", "text")
     return benchmark_leaks(docs, benchmark.withColumn("answer", F.substring_index(F.trim("text"), " ", -8)))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and whether it is kept, at a Jaccard similarity of 85% on shingles of three words."""
+    return near_duplicates(read_corpus(spark, data_dir), MinMaxHashing(percent=85, shingle_words=3))
+
+
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), word AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
+), shingle AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    FROM word WINDOW text AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 2, 1)
+), sized AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingle USING (doc_id) GROUP BY doc_id
+), overlap AS (
+    SELECT one.doc_id AS a, two.doc_id AS b, count(*) AS common
+    FROM shingle one JOIN shingle two USING (shingle) GROUP BY ALL
+), link AS (
+    SELECT a, b FROM overlap JOIN sized one ON one.doc_id = a JOIN sized two ON two.doc_id = b
+    WHERE 100 * common >= 85 * (one.n_shingles + two.n_shingles - common)
+), reach(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reach JOIN link ON a = other
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sized JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each benchmark item."""
+    items = read_corpus(spark, data_dir, "benchmark")
+    return search(with_pair_lists(build_index(read_corpus(spark, data_dir)), items), items)
+
+
+BEST_DOCUMENTS_SQL = r"""
+WITH token AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+), posting AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM token WHERE NOT is_item GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM posting
+), weight AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM posting, corpus GROUP BY term, n_documents
+), norm AS (
+    SELECT doc_id, 10 + 90 * sum(tf)::BIGINT * n_documents // n_terms AS m
+    FROM posting, corpus GROUP BY doc_id, n_documents, n_terms
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM token WHERE is_item)
+    JOIN posting USING (term) JOIN weight USING (term) JOIN norm USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

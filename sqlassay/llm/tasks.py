@@ -67,6 +67,13 @@ def map_groups(
 
     Unlike ``applyInArrow`` this takes thousands of small groups in one call.
     """
+    return flat_map_groups(rows, key, lambda groups: [function(groups)], schema)
+
+
+def flat_map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Iterable[Columns]], schema: StructType | str
+) -> DataFrame:
+    """``map_groups`` for a function that yields any number of batches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         unfinished: list[pa.RecordBatch] = []
@@ -75,8 +82,9 @@ def map_groups(
             last_group = run_bounds(batch[key].to_numpy())[-2]
             unfinished = [batch.slice(last_group)]
             if last_group:
-                yield function(batch.slice(0, last_group))
-        yield from map(function, unfinished)
+                yield from function(batch.slice(0, last_group))
+        for batch in unfinished:
+            yield from function(batch)
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
 

@@ -14,6 +14,8 @@ from sqlassay.functions.expressions import ColumnOrName, built_once
 
 DECIMAL_PLACES = 8
 
+# The type of a live result's column that holds numbers beside texts.
+_MIXED = "struct<text:string,number:double,whole:bigint>"
 _NULL = "_"
 _UNITS_PER_ONE = 10**DECIMAL_PLACES
 _LONG_RANGE = float(2**63)
@@ -47,14 +49,24 @@ def typed_cells(schema: T.StructType) -> Column:
     """A row of any DataFrame as saved cells: each value as an integer, a real, a text or a blob."""
 
     def cell(field: T.StructField) -> Column:
+        if field.dataType.simpleString() == _MIXED:
+            return _mixed_cell(F.col(field.name))
         kinds = {"long": T.IntegralType | T.BooleanType, "double": T.FractionalType, "binary": T.BinaryType}
         own = next((name for name, types in kinds.items() if isinstance(field.dataType, types)), "string")
-        slots = ("long", "double", "string", "binary")
-        return F.struct(*((F.col(field.name) if slot == own else F.lit(None)).cast(slot) for slot in slots))
+        return _cell(**{own: F.col(field.name)})
 
     return F.array(*map(cell, schema.fields))
 
 
+def _cell(**values: Column) -> Column:
+    slots = {"long": "int_value", "double": "real_value", "string": "text_value", "binary": "blob_value"}
+    return F.struct(*(values.get(slot, F.lit(None)).cast(slot).alias(name) for slot, name in slots.items()))
+
+
+def _mixed_cell(value: Column) -> Column:
+    return _cell(long=value["whole"], double=F.when(value["whole"].isNull(), value["number"]), string=value["text"])
+
+
 def _cell_key(cell: Column) -> Column:
     real = cell["real_value"]
     return F.coalesce(
@@ -75,6 +87,8 @@ def _typed_key(value: Column, data_type: T.DataType) -> Column:
         return _real_key(value.cast("double"))
     if isinstance(data_type, T.BinaryType):
         return _text_key(_hex(value))
+    if data_type.simpleString() == _MIXED:
+        return _cell_key(_mixed_cell(value))
     if isinstance(data_type, T.ArrayType | T.MapType | T.StructType):
         return _text_key(F.to_json(value))
     return _text_key(value.cast("string"))

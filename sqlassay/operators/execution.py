@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-import functools
 import logging
-import re
-import threading
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlassay.dialect.respelling import DialectQuery
+from sqlassay.dialect.tokens import DialectError
 from sqlassay.errors import require
 from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.result_values import typed_cells
-from sqlassay.functions.safety import REFLECTION_FUNCTIONS, keyword_gate, strict_gate
+from sqlassay.functions.safety import keyword_gate, strict_gate
 from sqlassay.functions.text import SPACE_CHARS
-from sqlassay.operators.dialect import to_spark_sql
+from sqlassay.operators.cancellation import time_limit
+from sqlassay.operators.confinement import ConfinedDatabase
 from sqlassay.operators.partitioning import with_computed
 from sqlassay.operators.results import DEFAULT_MAX_ROWS, as_row_keys, by_position, result_digests
-from sqlassay.sources.databases import Databases, Tables
+from sqlassay.sources.databases import Databases
 from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.tables import CELLS
 from sqlassay.sources.workspace import scratch_folder
@@ -35,21 +35,9 @@ log = logging.getLogger(__name__)
 
 MAX_QUERIES = 60_000
 
-_CONFINING_SETTINGS = {
-    "spark.sql.runSQLOnFiles": "false",
-    "spark.sql.variable.substitute": "false",
-    # The dialect is forgiving, so a division by zero gives NULL, and it knows no time zones.
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A loop over rows on the heap can't be cancelled, but one over a spillable buffer can, at every row.
-    "spark.sql.cartesianProductExec.buffer.in.memory.threshold": "16",
-    "spark.sql.sortMergeJoinExec.buffer.in.memory.threshold": "1024",
-}
-# A broadcast table is on the heap, so a query that joins without an equality is planned again with this.
-_WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _REAPER_SETTING = "spark.task.reaper.enabled"
-_PLAN_LEAVES_WITHOUT_DATA = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef", "UnionLoopRef"}
-_SCRIPT_STEP = re.compile(r"^[ :+-]*ScriptTransformation ", re.MULTILINE)
+_SPARK_FAILURES = (PySparkException, Py4JJavaError)
+_QUERY_FAILURES = (*_SPARK_FAILURES, DialectError, PermissionError, RecursionError, TimeoutError)
 
 
 @dataclass(frozen=True)
@@ -73,11 +61,14 @@ class QueryRun(NamedTuple):
     list_digest: str | None = None
     bag_digest: str | None = None
     folder: str | None = None
+    started_at: datetime | None = None
+    elapsed_ms: int | None = None
+    error_text: str | None = None
 
 
 _RUNS_SCHEMA = (
-    "db_id string, _query string, "
-    "status string, row_count bigint, column_count int, list_digest string, bag_digest string, folder string"
+    "db_id string, _query string, status string, row_count bigint, column_count int, list_digest string, "
+    "bag_digest string, folder string, started_at timestamp_ntz, elapsed_ms bigint, error_text string"
 )
 
 
@@ -85,8 +76,9 @@ def run_queries(texts: DataFrame, sql: str, databases: Databases, limits: Limits
     """Run the candidate of the column ``sql`` in each row's database ``db_id``, and add the ``QueryRun`` fields.
 
     The status is ``refused`` (by either gate; such a text never reaches Spark's parser), ``failed``,
-    ``too_many_rows`` or ``ok``. Every distinct query is a Spark job of its own that hands back only its digests,
-    so there may be at most ``MAX_QUERIES`` of them, while the tables may be of any size.
+    ``too_many_rows`` or ``ok``; all but the last have an ``error_text``. Every distinct query is a Spark job of its own
+    that hands back only its digests, so there may be at most ``MAX_QUERIES`` of them, while the tables may be of any
+    size.
     """
     return _run_all(texts, sql, databases, limits, _digested)
 
@@ -94,7 +86,7 @@ def run_queries(texts: DataFrame, sql: str, databases: Databases, limits: Limits
 def fetch_queries(
     texts: DataFrame, sql: str, databases: Databases, limits: Limits = Limits()
 ) -> tuple[DataFrame, DataFrame]:
-    """As ``run_queries``, but give each text's status and sizes, and apart from them the rows of those that end ok.
+    """As ``run_queries``, but without digests. Apart from the runs, give the rows of those that end ok.
 
     A row has the columns of its text, its ``row_no`` from 0, and its values as ``cells``, like a saved result's.
     """
@@ -102,7 +94,7 @@ def fetch_queries(
     folders = [folder for (folder,) in runs.select("folder").dropna().distinct().collect()]
     fetched = texts.sparkSession.read.schema(f"folder string, row_no bigint, cells {CELLS}").parquet(*folders)
     rows = runs.join(fetched, "folder").select(*texts.columns, "row_no", "cells")
-    return runs.select(*texts.columns, "status", "row_count", "column_count"), rows
+    return runs.drop("list_digest", "bag_digest", "folder"), rows
 
 
 def same_result(gold: Column, actual: Column, ordered: Column) -> Column:
@@ -119,24 +111,59 @@ def _run_all(
     spark = texts.sparkSession
     if not spark.sparkContext.master.startswith("local") and spark.conf.get(_REAPER_SETTING, "false") != "true":
         log.warning("Set %s and its killTimeout, or a task that ignores its time limit runs on.", _REAPER_SETTING)
-    passes = keyword_gate("_candidate").isNull() & strict_gate("_candidate").isNull()
+    refusal = F.coalesce(keyword_gate("_candidate"), strict_gate("_candidate"))
     statement = F.regexp_extract("_candidate", f"(?s)^[;{SPACE_CHARS}]*+(.*[^;{SPACE_CHARS}])", 1)
-    gated = with_computed(texts.withColumn("_candidate", sql_candidate(sql)), _query=F.when(passes, statement))
+    gated = with_computed(texts.withColumn("_candidate", sql_candidate(sql)), _refusal=refusal)
+    gated = gated.withColumn("_query", F.when(F.isnull("_refusal"), statement))
     queries = gated.select("db_id", "_query").dropna().distinct().limit(MAX_QUERIES + 1).collect()
     require(len(queries) <= MAX_QUERIES, f"At most {MAX_QUERIES} different queries can be run in one call.")
 
-    def opened(db_id: str) -> _Database:
+    def opened(db_id: str) -> ConfinedDatabase:
         """Only tables that some query mentions are looked up."""
         mentioned = " ".join(query for own_id, query in queries if own_id == db_id).lower().replace('""', '"')
         tables = {name: path for name, path in databases.get(db_id, {}).items() if name.lower() in mentioned}
-        return _Database(spark, tables)
+        return ConfinedDatabase(spark, tables)
 
     with ThreadPoolExecutor(limits.concurrent_queries) as pool:
         db_ids = sorted({db_id for db_id, _ in queries})
         sessions = dict(zip(db_ids, pool.map(opened, db_ids)))
-        runs = list(pool.map(lambda row: (*row, *sessions[row.db_id].run(row["_query"], limits, finish)), queries))
+        runs = list(pool.map(lambda row: (*row, *_run(sessions[row.db_id], row["_query"], limits, finish)), queries))
+    refused = {
+        "status": F.lit("refused"),
+        "started_at": F.lit(_now().isoformat()).cast("timestamp_ntz"),
+        "elapsed_ms": F.lit(0),
+        "error_text": F.format_string("The text was refused: %s.", F.coalesce("_refusal", F.lit("no_database"))),
+    }
     finished = gated.join(small_table(spark, runs, _RUNS_SCHEMA), ["db_id", "_query"], "left")
-    return finished.fillna({"status": "refused"}).select(*texts.columns, *QueryRun._fields)
+    outcome = {name: F.when(F.isnull("status"), value).otherwise(F.col(name)) for name, value in refused.items()}
+    return finished.withColumns(outcome).select(*texts.columns, *QueryRun._fields)
+
+
+def _run(database: ConfinedDatabase, text: str, limits: Limits, finish: Callable[[DataFrame], QueryRun]) -> QueryRun:
+    def attempt(query: DialectQuery, out_of_time: Callable[[], bool]) -> QueryRun:
+        respelt = query.for_spark(database.session, out_of_time)
+        try:
+            return finish(database.plan(respelt).limit(limits.rows + 1))
+        except _SPARK_FAILURES as failure:
+            if out_of_time() or not query.can_retry(failure):
+                raise
+        return attempt(query, out_of_time)
+
+    started_at, start = _now(), time.monotonic()
+    try:
+        with time_limit(database.session, limits.seconds) as expired:
+            run = attempt(DialectQuery(text, database.schemas), expired.is_set)
+        if run.row_count > limits.rows:
+            run = QueryRun("too_many_rows", error_text=f"The query returned more than {limits.rows} rows.")
+    except _QUERY_FAILURES as failure:
+        message = failure.java_exception.getMessage() if isinstance(failure, Py4JJavaError) else str(failure)
+        run = QueryRun("failed", error_text=(message or type(failure).__name__).strip().partition("\n")[0])
+        log.info("Query failed with %s: %s", run.error_text, text)
+    return run._replace(started_at=started_at, elapsed_ms=round(1000 * (time.monotonic() - start)))
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _digested(result: DataFrame) -> QueryRun:
@@ -151,101 +178,3 @@ def _saved(result: DataFrame) -> QueryRun:
     numbered = rows.select(F.lit(folder), F.monotonically_increasing_id(), typed_cells(rows.schema).cast(CELLS))
     numbered.toDF("folder", "row_no", "cells").write.parquet(folder)
     return QueryRun("ok", result.sparkSession.read.parquet(folder).count(), len(result.columns), folder=folder)
-
-
-class _Database:
-    """A session of its own in which only one database's tables are registered, as views.
-
-    A crafted text may hide code from the gates. Each thing that they forbid is therefore ruled out here once more, on
-    what Spark itself has read.
-    """
-
-    def __init__(self, spark: SparkSession, tables: Tables, settings: Mapping[str, str] | None = None) -> None:
-        self._session, self._tables = spark.newSession(), tables
-        partitions = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}
-        for name, value in {**partitions, **_CONFINING_SETTINGS, **(settings or {})}.items():
-            self._session.conf.set(name, value)
-        for name in REFLECTION_FUNCTIONS:
-            # A stand-in that takes no arguments, so every call fails.
-            self._session.udf.register(name, F.udf(lambda: None))
-        self._relations = []
-        for name, path in tables.items():
-            try:
-                table = self._session.read.parquet(path)
-                # The dialect's only numbers with a fraction are reals.
-                reals = [column for column, data_type in table.dtypes if data_type.startswith("decimal")]
-                table = table.withColumns({column: F.col(_quoted(column)).cast("double") for column in reals})
-                table.createTempView(_quoted(name))
-            except AnalysisException as failure:
-                log.warning("Queries on the table %s will fail: %s", name, failure)
-            else:
-                self._relations += _plan_leaves(table)
-
-    def run(self, query: str, limits: Limits, finish: Callable[[DataFrame], QueryRun]) -> QueryRun:
-        try:
-            with _time_limit(self._session, limits.seconds) as expired:
-                respelt = to_spark_sql(self._session, query, expired.is_set)
-                result = self._confined(respelt)
-                if "BroadcastNestedLoopJoin" in result._jdf.queryExecution().executedPlan().toString():
-                    result = self._without_broadcasts._confined(respelt)
-                run = finish(result.limit(limits.rows + 1))
-        except (PySparkException, Py4JJavaError, PermissionError, TimeoutError) as failure:
-            log.info("Query failed with %s: %s", type(failure).__name__, query)
-            return QueryRun("failed")
-        return QueryRun("too_many_rows") if run.row_count > limits.rows else run
-
-    @functools.cached_property
-    def _without_broadcasts(self) -> _Database:
-        return _Database(self._session, self._tables, _WITHOUT_BROADCASTS)
-
-    def _confined(self, query: str) -> DataFrame:
-        """``query`` must be known to be a query, because a command would run as soon as it is submitted."""
-        result = self._session.sql(query)
-        if _SCRIPT_STEP.search(_analysed_plan(result).toString()):
-            raise PermissionError("The query runs a script.")
-        # Sessions share the permanent catalog and the table functions, so check what the names resolved to.
-        for leaf in _plan_leaves(result):
-            if leaf.nodeName() not in _PLAN_LEAVES_WITHOUT_DATA and not any(map(leaf.sameResult, self._relations)):
-                raise PermissionError("The query reads something outside its database.")
-        return result
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _analysed_plan(rows: DataFrame) -> Any:
-    return rows._jdf.queryExecution().analyzed()
-
-
-def _plan_leaves(rows: DataFrame) -> list[Any]:
-    def listed(sequence: Any) -> list[Any]:
-        return [sequence.apply(index) for index in range(sequence.size())]
-
-    plan = _analysed_plan(rows)
-    return [leaf for part in [plan, *listed(plan.subqueriesAll())] for leaf in listed(part.collectLeaves())]
-
-
-@contextmanager
-def _time_limit(spark: SparkSession, seconds: float) -> Iterator[threading.Event]:
-    """Cancel this thread's Spark jobs once ``seconds`` have passed, again and again since a query starts several."""
-    context, tag = spark.sparkContext, f"guarded-query-{uuid.uuid4().hex}"
-    finished, expired = threading.Event(), threading.Event()
-
-    def watch() -> None:
-        while not finished.wait(0.1 if expired.is_set() else seconds):
-            expired.set()
-            context.cancelJobsWithTag(tag)
-
-    watcher = threading.Thread(target=watch, daemon=True)
-    context.addJobTag(tag)
-    context.setInterruptOnCancel(True)
-    watcher.start()
-    try:
-        yield expired
-    finally:
-        finished.set()
-        watcher.join()
-        context.removeJobTag(tag)
-    if expired.is_set():
-        raise TimeoutError(f"The query took more than {seconds} seconds.")

@@ -1,6 +1,7 @@
-"""Benchmark databases as folders of Parquet tables.
+"""Benchmark databases, as folders of Parquet tables or as namespaces of one of the session's catalogs.
 
-A table layout is the path of a table with the fields ``{db_id}`` and ``{table}``, such as ``dbs/{db_id}/{table}``.
+A table layout is the location of a table with the fields ``{db_id}`` and ``{table}``: a path such as
+``dbs/{db_id}/{table}``, or a name such as ``catalog:lake.bench_{db_id}.{table}``.
 """
 
 from __future__ import annotations
@@ -9,40 +10,77 @@ import re
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from sqlassay.dialect.tokens import quoted_name
 from sqlassay.errors import require
 from sqlassay.sources import files
 from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.tables import SCHEMAS
 
-# The Parquet path of each table of a database, and those of several databases by their id.
+# The location of each table of a database, and those of several databases by their id.
 Tables = Mapping[str, str]
 Databases = Mapping[str, Tables]
 
+IN_CATALOG = "catalog:"
+
 _CONCURRENT_READS = 8
 
 
+def locate(table_layout: str, db_id: str, table: str) -> str:
+    """The location of a table. In a catalog both names are quoted, so neither can reach into another namespace."""
+    layout = str(table_layout)
+    if not layout.startswith(IN_CATALOG):
+        return layout.format(db_id=db_id, table=table)
+    parts = layout.removeprefix(IN_CATALOG).split(".")
+    return IN_CATALOG + ".".join(quoted_name(part.format(db_id=db_id, table=table)) for part in parts)
+
+
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    name = location.removeprefix(IN_CATALOG)
+    return spark.read.parquet(location) if name == location else spark.table(name)
+
+
 def find_tables(spark: SparkSession, table_layout: str, db_id: str = "") -> Tables:
-    """The tables that a database has in the file system. Its id is taken literally, never as a pattern or a path."""
-    before, field, after = str(table_layout).partition("{table}")
-    require(bool(field), "The table layout must have the field {table}.")
-    if "/" in db_id or db_id in (".", ".."):
-        return {}
-    pattern = str(table_layout).format(db_id=re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", db_id), table="*")
-    prefix, suffix = (part.format(db_id=db_id) for part in (before.rpartition("/")[2], after.rstrip("/")))
-    tables = {path.removesuffix(suffix).rpartition("/")[2][len(prefix) :]: path for path in files.find(spark, pattern)}
-    return {name: path for name, path in tables.items() if not name.startswith(("_", "."))}
+    """The tables that a database has, if it exists. Its id is taken literally, never as a pattern or a path."""
+    layout = str(table_layout)
+    require("{table}" in layout, "The table layout must have the field {table}.")
+    return (_tables_in_catalog if layout.startswith(IN_CATALOG) else _tables_in_files)(spark, layout, db_id)
 
 
 def read_catalog(spark: SparkSession, table_layout: str, db_ids: Iterable[str]) -> DataFrame:
     """The table ``db_columns`` for the given databases, from the schemas of their tables."""
 
-    def columns(db_id: str, table: str, path: str) -> list[tuple]:
-        fields = enumerate(spark.read.parquet(path).schema)
+    def columns(db_id: str, table: str, location: str) -> list[tuple]:
+        fields = enumerate(read_location(spark, location).schema)
         return [(db_id, table, ordinal, field.name, field.dataType.simpleString().upper()) for ordinal, field in fields]
 
     tables = [(db_id, *table) for db_id in db_ids for table in find_tables(spark, table_layout, db_id).items()]
     with ThreadPoolExecutor(_CONCURRENT_READS) as pool:
         rows = [row for found in pool.map(lambda table: columns(*table), tables) for row in found]
     return small_table(spark, rows, SCHEMAS["db_columns"])
+
+
+def _tables_in_files(spark: SparkSession, layout: str, db_id: str) -> Tables:
+    if "/" in db_id or db_id in (".", ".."):
+        return {}
+    before, _, after = layout.partition("{table}")
+    pattern = layout.format(db_id=re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", db_id), table="*")
+    prefix, suffix = (part.format(db_id=db_id) for part in (before.rpartition("/")[2], after.rstrip("/")))
+    tables = {path.removesuffix(suffix).rpartition("/")[2][len(prefix) :]: path for path in files.find(spark, pattern)}
+    return {name: path for name, path in tables.items() if not name.startswith(("_", "."))}
+
+
+def _tables_in_catalog(spark: SparkSession, layout: str, db_id: str) -> Tables:
+    require(layout.endswith(".{table}"), "A table layout in a catalog must end in .{table}.")
+    if not re.fullmatch(r"[\w -]*", db_id):
+        return {}
+    namespace = locate(layout.removesuffix(".{table}"), db_id, "").removeprefix(IN_CATALOG)
+    try:
+        listing = spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect()
+    except AnalysisException as failure:
+        if failure.getCondition() != "SCHEMA_NOT_FOUND":
+            raise
+        return {}
+    return {row.tableName: locate(layout, db_id, row.tableName) for row in listing}

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName, built_once, holds, let, let_all
-from sqlassay.functions.sql_text import flattened_levels, plain_name, sql_form
+from sqlassay.functions.sql_text import DIALECT_QUOTES, flattened_levels, plain_name, sql_form
 from sqlassay.functions.text import matches
 from sqlassay.functions.token_line import PATH, token_line
 
@@ -44,9 +44,11 @@ def query_names(sql: ColumnOrName) -> Column:
     * ``tables``: ``struct(table_name, alias, is_cte)`` for everything that a FROM clause reads by name
     * ``columns``: ``struct(qualifier, column_name, quoted, is_output_alias)``; the qualifier is '' if bare
     * ``derived``: the WITH names and subquery aliases, whose columns no schema lists
+
+    Square brackets quote a name as double quotes do.
     """
     levels = let(token_line(sql), _levels)
-    return F.when(sql_form(sql)["single_query"], let(levels, lambda line: _names(line, lambda path: [])))
+    return F.when(sql_form(sql, DIALECT_QUOTES)["single_query"], let(levels, lambda line: _names(line, lambda path: [])))
 
 
 def placed_names(sql: ColumnOrName) -> Column:

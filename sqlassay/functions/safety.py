@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName, as_column, built_once
-from sqlassay.functions.sql_text import folded_code, hex_quoted, masked_code, sql_form
+from sqlassay.functions.sql_text import PLAIN_QUOTES, folded_code, hex_quoted, masked_code, sql_form
 from sqlassay.functions.text import NON_SPACE, SPACE, WORD_START, has_word, is_blank, mentions
 
 # Words that mark a reading statement, words that change data, and Spark functions that call arbitrary JVM code.
@@ -39,5 +39,5 @@ def strict_gate(sql: ColumnOrName) -> Column:
     return (
         F.when(mentions(sql, MUTATION_WORDS) & has_word(masked_code(sql), MUTATION_WORDS), "mutation")
         .when(~sql_form(sql)["single_query"], "not_query")
-        .when(mentions(sql, REFLECTION_FUNCTIONS) & folded_code(sql).rlike(call), "reflection")
+        .when(mentions(sql, REFLECTION_FUNCTIONS) & folded_code(sql, PLAIN_QUOTES).rlike(call), "reflection")
     )

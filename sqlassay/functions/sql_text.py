@@ -5,12 +5,16 @@ Repeated groups in the patterns are possessive, so their time is linear and thei
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import ColumnOrName, any_of, built_once, let, let_all
 from sqlassay.functions.text import (
     NON_SPACE,
+    SPACE,
     SPACE_CHARS,
     WORD_CHARS,
     WORD_END,
@@ -30,15 +34,22 @@ STATEMENT_WORDS = (*QUERY_WORDS, *WRITE_WORDS, "drop", "alter", "create", "show"
 NAME_CHAR = rf"[{WORD_CHARS}\p{{M}}]"
 NAME = f'(?:{NAME_CHAR}++|"[0-9A-F]*+")'
 
-_QUOTED = "|".join(f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}" for quote in "'\"`")
-_PIECE = rf"""(?s)(?:[^'"`/-]++|/(?!\*)|-(?!-))++|{_QUOTED}|--[^\n]*+|/\*.*?(?:\*/|\z)|."""
-_NOT_CODE = r"""(?s)(?=['"`/-])(?:(')[^']*+'|(")[^"]*+"|(`)[^`]*+`|--[^\n]*+|/\*.*?\*/|(['"`]).*|(/\*).*)"""
-_AS_REVERSED = f"^[{SPACE_CHARS}]*+[sS][aA]{WORD_END}"
-_LEFT_OPEN = ("'' ", '"" ', "`` ", "/* ")
+# The marks that open a literal or a quoted name: in all SQL, and in the benchmark's dialect, which the schema guard reads.
+PLAIN_QUOTES = "'\"`"
+DIALECT_QUOTES = PLAIN_QUOTES + "["
+
+# Words after which text in single quotes is a value. After any other word it is an alias.
+_BEFORE_LITERALS = """
+    all and any b between binary both by case date default distinct e else escape exists for from glob having ilike in
+    interval is leading like limit match n not offset on or qualify regexp rlike select table then time timestamp to
+    trailing values when where x zone
+""".split()
+_ENDS_IN_VALUE = rf"(?i)(?:\)|{WORD_START}(?!(?:{'|'.join(_BEFORE_LITERALS)}){WORD_END}){NAME_CHAR}++){SPACE}*+\z"
+_COMMENT = r"--[^\n]*+|/\*.*?(?:\*/|\z)"
 
 
 @built_once
-def sql_form(sql: ColumnOrName) -> Column:
+def sql_form(sql: ColumnOrName, quotes: str = PLAIN_QUOTES) -> Column:
     """``struct(statements, well_formed, single_query)``: a lexical verdict that needs no grammar.
 
     Well formed is one statement with a known first word, nothing left open, nested parentheses, no FORM
@@ -57,14 +68,14 @@ def sql_form(sql: ColumnOrName) -> Column:
         statements = F.size(F.filter(pieces, lambda piece: piece.rlike(NON_SPACE)))
         sound = (
             _begins_with(code, *STATEMENT_WORDS)
-            & ~any_of(map(code.endswith, _LEFT_OPEN))
+            & ~any_of(code.endswith(f"{left_open} ") for left_open in ["/*", *(quote * 2 for quote in quotes)])
             & ~has_word(code, ["form"])
             & (~_begins_with(code, "with") | has_word(code, ["select"]))
             & parentheses_nest(code)
         )
         return let_all([statements, sound, _begins_with(code, *QUERY_WORDS) & ~has_word(code, WRITE_WORDS)], verdicts)
 
-    return let(masked_code(sql), judge)
+    return let(masked_code(sql, quotes), judge)
 
 
 @built_once
@@ -75,41 +86,64 @@ def orders_result(sql: ColumnOrName) -> Column:
     return F.when(sql_form(sql)["single_query"], mentions(sql, ["order"]) & outermost.rlike(order_by))
 
 
-def masked_code(sql: ColumnOrName) -> Column:
+def masked_code(sql: ColumnOrName, quotes: str = PLAIN_QUOTES) -> Column:
     """The text with comments blanked and each literal or quoted name shrunk to its quote; null counts as empty.
 
     A quote that is never closed leaves two quotes at the end, and an unclosed comment its opening.
     """
-    return F.regexp_replace(or_empty(sql), _NOT_CODE, " $1$2$3$4$4$5 ")
+    opening = re.escape(quotes)
+    closed = "|".join(f"({re.escape(quote)})[^{_closing(quote)}]*+{_closing(quote)}" for quote in quotes)
+    not_code = rf"(?s)(?=[{opening}/-])(?:{closed}|--[^\n]*+|/\*.*?\*/|([{opening}]).*|(/\*).*)"
+    groups = [*range(1, len(quotes) + 2), len(quotes) + 1, len(quotes) + 2]
+    return F.regexp_replace(or_empty(sql), not_code, " " + "".join(f"${group}" for group in groups) + " ")
 
 
 @built_once
-def folded_code(sql: ColumnOrName) -> Column:
-    return named_code(casefold(sql))
+def folded_code(sql: ColumnOrName, quotes: str = DIALECT_QUOTES) -> Column:
+    return named_code(casefold(sql), quotes)
 
 
-def named_code(sql: ColumnOrName) -> Column:
+def named_code(sql: ColumnOrName, quotes: str = DIALECT_QUOTES) -> Column:
     """Code in which quoted names survive, spelt in hex so that no pattern can trip over their content.
 
     Literals shrink to a single quote, comments to a space, and a quote that is never closed to a backtick.
-    Text in single quotes after AS is a name.
+    Text in single quotes is a name where it follows AS or a value.
     """
 
-    def rewrite(piece: Column, before: Column) -> Column:
-        first = F.substring(piece, 1, 1)
-        name = F.replace(F.substring(piece, 2, F.length(piece) - 2), F.repeat(first, 2), first)
-        return (
-            F.when(piece.startswith("--") | piece.startswith("/*"), " ")
-            .when(~first.isin("'", '"', "`"), piece)
-            .when(piece == first, "`")
-            .when((first == "'") & ~F.reverse(or_empty(before)).rlike(_AS_REVERSED), "'")
-            .otherwise(F.concat(F.lit('"'), F.hex(name), F.lit('"')))
-        )
-
     def joined(pieces: Column) -> Column:
-        return F.concat_ws("", F.transform(pieces, lambda piece, index: rewrite(piece, F.get(pieces, index - 1))))
+        def rewrite(piece: Column, index: Column) -> Column:
+            first, before, earlier = F.substring(piece, 1, 1), F.get(pieces, index - 1), F.get(pieces, index - 2)
+            follows_name = ~before.rlike(NON_SPACE) & F.substring(earlier, 1, 1).isin(*quotes[1:])
+            is_alias = F.coalesce(before.rlike(_ENDS_IN_VALUE) | follows_name, F.lit(False))
+            return (
+                F.when(piece.startswith("--") | piece.startswith("/*"), " ")
+                .when(~first.isin(*quotes), piece)
+                .when(piece == first, "`")
+                .when((first == "'") & ~is_alias, "'")
+                .otherwise(F.concat(F.lit('"'), F.hex(unquoted(piece)), F.lit('"')))
+            )
+
+        return F.concat_ws("", F.transform(pieces, rewrite))
+
+    return let(code_pieces(sql, quotes), joined)
+
+
+def code_pieces(sql: ColumnOrName, quotes: str = PLAIN_QUOTES) -> Column:
+    """A text as its stretches of code, its literals, quoted names and comments; an unclosed bracket ends it."""
+    code = rf"(?:[^{re.escape(quotes)}/-]++|/(?!\*)|-(?!-))++"
+    return matches(sql, rf"(?s)({code}|{_quoted(quotes)}|{_COMMENT}|.)" + r"(?:(?<=\G\[).*)?" * ("[" in quotes), 1)
+
+
+def code_tokens(sql: ColumnOrName) -> Column:
+    """A text's words, literals, quoted names and single marks, as written, without comments and semicolons."""
+    token = f"(?s){_COMMENT}|({_quoted(PLAIN_QUOTES)}|[{WORD_CHARS}]++|[^;{SPACE_CHARS}])"
+    return F.array_remove(matches(sql, token, 1), "")
 
-    return let(matches(sql, _PIECE), joined)
+
+def unquoted(piece: Column) -> Column:
+    """The content of a literal or a quoted name."""
+    closing = F.substring(piece, -1, 1)
+    return F.replace(F.substring(piece, 2, F.length(piece) - 2), F.repeat(closing, 2), closing)
 
 
 def hex_quoted(name: str) -> str:
@@ -137,6 +171,17 @@ def outer_levels(code: Column, depth: int) -> Column:
     return F.concat_ws("", F.sort_array(kept["piece"])["text"])
 
 
+def with_nested_parts(code: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Well-nested code in which every stretch inside parentheses is rewritten."""
+
+    def rewritten(own: Column) -> Column:
+        text = own["piece"]["text"]
+        return F.struct(own["piece"]["index"], F.when(own["depth"] > 0, rewrite(text)).otherwise(text).alias("text"))
+
+    pieces = F.sort_array(F.transform(_pieces_by_depth(code), rewritten))
+    return F.regexp_replace(F.concat_ws("", pieces["text"]), r"\)\z", "")
+
+
 def flattened_levels(code: Column) -> Column:
     """Well-nested code with each parenthesised part moved behind its parent and ended by ``)``.
 
@@ -165,3 +210,12 @@ def _pieces_by_depth(code: Column) -> Column:
 
 def _begins_with(code: Column, *words: str) -> Column:
     return code.rlike(f"(?i)^[;{SPACE_CHARS}]*+(?:{'|'.join(words)}){WORD_END}")
+
+
+def _closing(quote: str) -> str:
+    return r"\]" if quote == "[" else quote
+
+
+def _quoted(quotes: str) -> str:
+    """A pattern for closed quotes. A doubled quote stands for itself, but a name in brackets ends at the first ``]``."""
+    return "|".join(r"\[[^\]]*+\]" if own == "[" else f"{own}(?:[^{own}]++|{own}{own})*+{own}" for own in quotes)

@@ -22,7 +22,8 @@ KEYWORDS = """
 """.split()
 CONSTANT_WORDS = "null true false isnull notnull current_date current_time current_timestamp".split()
 # These keywords always follow a complete value. After a token that a value must follow, they are names.
-_TRAILING_KEYWORDS = "asc desc end for glob ilike like over qualify regexp rlike".split()
+_NEVER_NEGATED = "asc desc end for over qualify".split()
+_TRAILING_KEYWORDS = [*_NEVER_NEGATED, *"glob ilike like regexp rlike".split()]
 _BEFORE_VALUES = [*"(,=<>+-*/%|", *"and as between by case distinct else having on or select then when where".split()]
 
 # A name in the token line: bare or quoted, with any dotted parts.
@@ -73,6 +74,9 @@ _REWRITES = (
     (f" (?:{_PAGING}|{_WINDOW_DEFINITION})(?= )", " LIMIT"),
     # The column list of a derived table, as in ``(...) AS v (x, y)``.
     (rf"( \)(?: AS)? (?!filter ){PATH}) {_NAME_LIST}", "$1"),
+    # ``a IN u`` reads the table ``u``, but ``position(a IN b)`` the column ``b``.
+    (rf"( position \((?: (?!IN |FROM |position )\S++)*+) IN(?= {PATH})", "$1 ,"),
+    (rf" IN ({PATH})(?! \()", " IN ( JOIN $1 )"),
     # Idle parentheses around tables, as in ``FROM (t, u AS x)``.
     (rf"\((?<=(?:FROM|JOIN) \() ({PATH}(?: {PATH}| AS| ,)*+) \)", "$1"),
 )
@@ -82,7 +86,8 @@ def token_line(sql: ColumnOrName) -> Column:
     """The line, with a space before and after every token."""
 
     def respelt(token: Column, before: Column) -> Column:
-        is_keyword = token.isin(KEYWORDS) & ~(token.isin(_TRAILING_KEYWORDS) & before.isin(_BEFORE_VALUES))
+        is_negated = token.isin(_NEVER_NEGATED) & (before == "not")
+        is_keyword = token.isin(KEYWORDS) & ~(is_negated | token.isin(_TRAILING_KEYWORDS) & before.isin(_BEFORE_VALUES))
         return F.when(token == "", "?").when(is_keyword, F.upper(token)).otherwise(token)
 
     def all_respelt(tokens: Column) -> Column:

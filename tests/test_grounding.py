@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 
 import pytest
 
@@ -81,6 +82,13 @@ def test_names_in_rare_syntax(spark):
         "SELECT a, desc FROM t ORDER BY asc DESC": ("t", "a asc desc"),
         "SELECT CASE WHEN a THEN end END FROM t WHERE end = 2 AND b NOT LIKE 'x'": ("t", "a b end"),
         "SELECT TIMESTAMPDIFF(YEAR, a, b), datediff(day, b) FROM t": ("t", "a b day"),
+        "SELECT [a], [t].[it's (--;] FROM [t] WHERE '[' < b AND [c[[d] /* [ */ > [delete]": (
+            "t",
+            "a b c[[d delete it's (--;",
+        ),
+        "SELECT x.a 'n', count(*) 'm' FROM t 'x', \"u\" 'y' WHERE b > DATE '2020' ORDER BY n, m": ("t u", "a b m* n*"),
+        "SELECT a FROM t WHERE a IN u AND b NOT IN main.[v] AND position('x' IN c) > 0": ("t u v", "a b c"),
+        "SELECT a FROM t WHERE NOT end AND b NOT LIKE c AND NOT desc": ("t", "a b c desc end"),
     }
     listed = [
         (sorted(read.table_name for read in tables), sorted(name + "*" * is_alias for _, name, _, is_alias in uses))
@@ -89,6 +97,23 @@ def test_names_in_rare_syntax(spark):
     assert {sql: tuple(map(" ".join, names)) for sql, names in zip(cases, listed)} == cases
 
 
+def test_brackets_act_like_double_quotes(spark):
+    def bracketed(sql):
+        return re.sub(r"""'[^']*'|((?:"[^"]*")+)""", lambda found: bracket(found[1]) if found[1] else found[0], sql)
+
+    def bracket(name):
+        return "[" + name[1:-1].replace('""', '"') + "]"
+
+    queries = [sql for sql in [*QUERIES, *random_queries(1500)] if '"' in sql]
+    assert apply(spark, query_names, list(map(bracketed, queries))) == apply(spark, query_names, queries)
+
+    sql = """SELECT "o;(".id, "o;("."a,b", "o;("."it's" FROM "o;(" """
+    schemas = ['CREATE TABLE "o;(" (id INT, "a,b" DECIMAL(3, 1), "it\'s" TEXT)', '"o;("(id, "a,b", "--")']
+    for spelt in (str, bracketed):
+        found = apply(spark, ground, [spelt(sql)] * 3, [*map(spelt, schemas), "t(" + "[" * 100_000 + ")"])
+        assert found == [("ok", []), ("unknown_column", [("qualified_column", "it's")]), ("bad_schema", [])]
+
+
 def test_the_first_offence_is_the_leftmost_as_written(spark):
     cases = {
         "SELECT Keel FROM (SELECT 1 FROM Main . BOATS) x, rafts": ("table", "BOATS", "boats"),
@@ -97,6 +122,7 @@ def test_the_first_offence_is_the_leftmost_as_written(spark):
         'SELECT p.town, S."Town" FROM ships s, ports p': ("qualified_column", "Town", "ships"),
         "SELECT X.Größe FROM ships x, Ports x": ("qualified_column", "Größe", "ports"),
         "SELECT 'z.id', `Z`.id FROM ships": ("qualifier", "Z", None),
+        "SELECT [id], S.[No Such] FROM [Ships] s": ("qualified_column", "No Such", "ships"),
         "SELECT id FROM ships": None,
     }
     assert apply(spark, first_offence, list(cases), [SCHEMA] * len(cases)) == list(cases.values())
@@ -118,6 +144,9 @@ def test_verdicts_and_violations(spark):
         "SELECT b.keel, mast FROM boats b": ("unknown_table", [("table", "boats"), ("bare_column", "mast")]),
         "SELECT s.town, s.town FROM ships s": ("unknown_column", [("qualified_column", "town")]),
         "SELECT ports.town FROM ships": ("unknown_column", [("qualifier", "ports")]),
+        "SELECT x.name, y.id FROM [ships] 'x', (SELECT 1) 'y' WHERE id IN ports": ("ok", []),
+        "SELECT id FROM ships WHERE id IN boats": ("unknown_table", [("table", "boats")]),
+        "SELECT [id FROM ships": ("not_query", []),
         "DELETE FROM boats": ("not_query", []),
         None: ("not_query", []),
     }

@@ -3,35 +3,94 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+import sys
+import types
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlassay.errors import require
 from sqlassay.functions.prompts import TEMPLATE_SQL
 from sqlassay.operators.scoring import VARIANTS
 from sqlassay.operators.task_code import ship_with_tasks
 from sqlassay.sources.workspace import stored
 
-# A generator maps a record with the keys instruction, input and schema to a text; a loader sets one up.
-TextGenerator = Callable[[Mapping[str, str]], str | None]
+# A record has the keys instruction, input and schema.
+Record = Mapping[str, str]
+
+# The library's code comes anew with every task, so what is to outlive a task needs a module of its own.
+_WORKER_STATE = "sqlassay_worker_state"
+
+
+@dataclass(frozen=True)
+class BatchGenerator:
+    """A generator that answers up to ``batch_size`` records in one call, with one text for each, in their order."""
+
+    generate: Callable[[Sequence[Record]], Sequence[str | None]]
+    batch_size: int = 32
+
+    def __post_init__(self) -> None:
+        require(self.batch_size > 0, "The batch size must be positive.")
+
+
+# A generator maps a record to a text, or a batch of them to texts; a loader sets one up.
+TextGenerator = Callable[[Record], str | None] | BatchGenerator
 GeneratorLoader = Callable[[], TextGenerator]
 
 
-def with_generated_text(records: DataFrame, load_generator: GeneratorLoader, name: str = "actual") -> DataFrame:
-    """Add the generator's text for each record. The loader runs once per task, so a model is loaded that often."""
+class SharedLoader:
+    """Loads a generator once per Python worker, for all tasks, attempts and micro-batches that are given this loader.
+
+    A worker holds one generator at a time, and lets it go before it loads another.
+    """
+
+    def __init__(self, load_generator: GeneratorLoader) -> None:
+        self._load, self._identity = load_generator, uuid.uuid4()
+
+    @classmethod
+    def of(cls, load_generator: GeneratorLoader) -> SharedLoader:
+        return load_generator if isinstance(load_generator, cls) else cls(load_generator)
+
+    def __call__(self) -> BatchGenerator:
+        held = vars(sys.modules.setdefault(_WORKER_STATE, types.ModuleType(_WORKER_STATE))).setdefault("generators", {})
+        if self._identity not in held:
+            held.clear()
+            held[self._identity] = _batched(self._load())
+        return held[self._identity]
+
+
+def with_generated_text(
+    records: DataFrame,
+    load_generator: GeneratorLoader,
+    name: str = "actual",
+    wanted: Column | bool = True,
+    survive_crashes: bool = False,
+) -> DataFrame:
+    """Add the generator's text for each record that is ``wanted``. A worker that meets none doesn't load it.
+
+    A batch is made of records of about one length, so that a model pads little. With ``survive_crashes``, a record on
+    which the generator fails is logged on the executor and gets null, and the others of its batch still get their text.
+    """
+    load, answer = SharedLoader.of(load_generator), _answer_what_works if survive_crashes else _answer
 
     def generate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        generator = None
-        for batch in batches:
-            generator = generator or load_generator()
-            yield pa.array(map(generator, batch.to_pylist()), pa.string())
+        for rows in map(pa.Array.to_pylist, batches):
+            lengths = {at: sum(len(field or "") for field in row.values()) for at, row in enumerate(rows) if row}
+            waiting, texts = sorted(lengths, key=lengths.get), {}
+            while len(texts) < len(waiting):
+                generator = load()
+                places = waiting[len(texts) : len(texts) + generator.batch_size]
+                texts.update(zip(places, answer(generator, [rows[at] for at in places])))
+            yield pa.array(map(texts.get, range(len(rows))), pa.string())
 
     ship_with_tasks()
     record = F.struct("instruction", F.col("input_text").alias("input"), F.col("schema_text").alias("schema"))
     # Declared nondeterministic, so that the optimizer never calls a model twice for a row.
-    return records.withColumn(name, F.arrow_udf(generate, "string").asNondeterministic()(record))
+    return records.withColumn(name, F.arrow_udf(generate, "string").asNondeterministic()(F.when(F.lit(wanted), record)))
 
 
 def generate_variants(
@@ -39,7 +98,7 @@ def generate_variants(
 ) -> DataFrame:
     """Both generators' texts as predictions: ``key``, ``variant_name`` and ``actual``.
 
-    They run one after the other, so a task holds one model, and are stored, so every later step sees the same texts.
+    They run one after the other, so a worker holds one model, and are stored, so every later step sees the same texts.
     """
     base, adapter = (
         stored(with_generated_text(records, load).select(key, F.lit(name).alias("variant_name"), "actual"))
@@ -54,24 +113,28 @@ def load_template_generator() -> TextGenerator:
 
 
 def load_correcting_generator() -> TextGenerator:
-    """Another without a model: it echoes the input with FORM spelt right, and runs on as models do."""
-    return lambda record: record["input"].replace("FORM", "FROM") + "\n### Instruction:"
+    """Another without a model: it echoes inputs in batches with FORM spelt right, and runs on as models do."""
+    return BatchGenerator(lambda records: [one["input"].replace("FORM", "FROM") + "\n### Instruction:" for one in records])
 
 
-def surviving_crashes(load_generator: GeneratorLoader) -> GeneratorLoader:
-    """A loader whose generator logs a failed call on the executor and gives null for it, instead of ending the job."""
+def _batched(generator: TextGenerator) -> BatchGenerator:
+    """Told apart by calling, since a caller's module may bring its own copy of the class to a worker."""
+    return BatchGenerator(lambda records: [*map(generator, records)], 1) if callable(generator) else generator
 
-    def load() -> TextGenerator:
-        generator = load_generator()
 
-        def generate(record: Mapping[str, str]) -> str | None:
-            try:
-                text = generator(record)
-            except Exception:
-                logging.getLogger(__name__).exception("The generator failed on a record")
-                return None
-            return text if isinstance(text, str) else None
+def _answer(generator: BatchGenerator, records: Sequence[Record]) -> Sequence[str | None]:
+    texts = list(generator.generate(records))
+    require(len(texts) == len(records), f"The generator gave {len(texts)} texts for {len(records)} records.")
+    return texts
 
-        return generate
 
-    return load
+def _answer_what_works(generator: BatchGenerator, records: Sequence[Record]) -> Sequence[str | None]:
+    """A batch that fails is halved, which singles out a bad record and also gets round a lack of memory."""
+    try:
+        return [text if isinstance(text, str) else None for text in _answer(generator, records)]
+    except Exception:
+        if len(records) == 1:
+            logging.getLogger(__name__).exception("The generator failed on a record")
+            return [None]
+    half = len(records) // 2
+    return [*_answer_what_works(generator, records[:half]), *_answer_what_works(generator, records[half:])]

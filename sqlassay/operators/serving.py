@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from sqlassay.functions.model_output import sql_candidate
 from sqlassay.functions.offences import first_offence, rejection_detail
 from sqlassay.functions.prompts import SOURCE_INSTRUCTION, correction_prompt, rejection_message, template_sql
 from sqlassay.functions.text import is_blank, or_empty, strip
-from sqlassay.operators.generation import GeneratorLoader, surviving_crashes, with_generated_text
+from sqlassay.operators.generation import GeneratorLoader, SharedLoader, with_generated_text
 from sqlassay.operators.partitioning import spread_if_tiny, with_computed, without_repeats
 from sqlassay.sources.workspace import pinned
 
@@ -105,25 +105,28 @@ def answer_from_attempts(requests: DataFrame, attempts: DataFrame) -> DataFrame:
     return responses_to(judge_attempts(gather_attempts(requests, attempts)))
 
 
-def answer_from_generator(requests: DataFrame, load_generator: GeneratorLoader) -> DataFrame:
+def answer_from_generator(
+    requests: DataFrame, load_generator: GeneratorLoader, keep: Callable[[DataFrame], DataFrame] = pinned
+) -> DataFrame:
     """Each of the distinct ``requests`` with its response, from a generator that gets one repair prompt if need be.
 
     The instruction is the one that the model was trained on. A crash is logged and counts as a missing attempt.
+    ``keep`` computes and holds the first attempts, so that a task needs only one model. Every request takes the same
+    path, and so gets exactly one response even if its first attempt is lost and comes out differently the next time.
     """
+    load, schema = SharedLoader.of(load_generator), strip(or_empty("schema_text"))
 
-    def attempt(rows: DataFrame, request: Column, name: str) -> DataFrame:
-        schema = strip(or_empty("schema_text"))
+    def attempt(rows: DataFrame, wanted: Column, request: Column, name: str) -> DataFrame:
         fields = {"instruction": F.lit(SOURCE_INSTRUCTION), "input_text": request, "schema_text": schema}
-        generated = with_generated_text(rows.withColumns(fields), surviving_crashes(load_generator), name)
-        return generated.select(*rows.columns, name)
-
-    requests = pinned(requests)
-    asked = attempt(requests.where(needs_model()), strip("prompt"), "first_text")
-    attempted = asked.unionByName(requests.where(~needs_model()), allowMissingColumns=True)
-    judged = pinned(judge_first_attempts(attempted))
-    retried = attempt(with_repair_prompt(judged.where("needs_repair")), F.col("correction_prompt"), "second_text")
-    repaired = judge_attempts(retried.select(*attempted.columns, "second_text")).drop("second_text")
-    return responses_to(judged.where(~F.col("needs_repair")).unionByName(repaired))
+        records = rows.withColumns({"wanted": wanted, "as_given": F.col("schema_text")}).withColumns(fields)
+        generated = with_generated_text(records, load, name, F.col("wanted"), survive_crashes=True)
+        return generated.withColumn("schema_text", F.col("as_given")).select(*rows.columns, name)
+
+    first = attempt(requests, needs_model(), strip("prompt"), "first_text")
+    judged = keep(judge_first_attempts(first).drop("second_sql", "second_rejection"))
+    second = attempt(with_repair_prompt(judged), F.col("needs_repair"), F.col("correction_prompt"), "second_text")
+    second = second.withColumn("second_sql", F.when(F.isnotnull("second_text"), sql_candidate("second_text")))
+    return responses_to(with_computed(second, second_rejection=_rejections("second_sql")[0]))
 
 
 def responses_to(judged: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,3 +55,19 @@ def stored_and_counted(rows: DataFrame, aggregate: Column | None = None) -> tupl
     observation = Observation()
     observed = rows.observe(observation, (F.count("*") if aggregate is None else aggregate).alias("value"))
     return stored(observed), observation.get["value"]
+
+
+@contextmanager
+def batch_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A stand-in for ``pinned`` that keeps rows on the executors until the block ends, and leaves nothing behind.
+
+    It suits a micro-batch, whose input can be read again should an executor be lost.
+    """
+
+    def cached(rows: DataFrame) -> DataFrame:
+        held.callback(rows.persist().unpersist, blocking=True)
+        rows.count()
+        return rows
+
+    with ExitStack() as held:
+        yield cached

@@ -1,7 +1,7 @@
 """Answer generation requests as they arrive.
 
 There are no watermarks: a request or attempt counts however late it comes, so something is kept for every request id.
-With ``explain``, the responses also tell why a request was rejected.
+Nothing else outlives a micro-batch. With ``explain``, the responses also tell why a request was rejected.
 """
 
 from __future__ import annotations
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlassay.operators import serving
-from sqlassay.operators.generation import GeneratorLoader
+from sqlassay.operators.generation import GeneratorLoader, SharedLoader
 from sqlassay.sources.files import join_path
-from sqlassay.sources.workspace import stored
+from sqlassay.sources.workspace import batch_cache
 from sqlassay.streaming.sinks import KeyedTable, StreamJob, append_stream, start
 
 _RESPONSES = "responses"
@@ -38,15 +38,17 @@ def serve_with_generator(
     """Add one response per request to ``responses``, from a generator with one repair attempt.
 
     The table itself tells which requests are answered. So the generator is never called for one whose response is
-    stored, not even when a batch is replayed after a crash.
+    stored, not even when a batch is replayed after a crash. A worker loads it once for all batches.
     """
     schema = StructType.fromDDL(f"request_id bigint, received_at timestamp_ntz, {_RESPONSE}{_EXPLANATION * explain}")
     table = KeyedTable(requests.sparkSession, join_path(output_dir, _RESPONSES), schema, ["request_id"])
+    load = SharedLoader.of(load_generator)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         unanswered = serving.distinct_requests(batch).join(table.read_ids(batch), "request_id", "anti")
-        answered = serving.answer_from_generator(unanswered, load_generator)
-        table.upsert(serving.for_callers(answered, schema.names, explain), batch_id)
+        with batch_cache() as cached:
+            answered = serving.answer_from_generator(unanswered, load, cached)
+            table.upsert(serving.for_callers(answered, schema.names, explain), batch_id)
 
     return StreamJob([start(requests.writeStream.foreachBatch(answer), output_dir, _RESPONSES, interval)], table.read)
 
@@ -73,10 +75,11 @@ def serve_with_repair(
     table = KeyedTable(requests.sparkSession, join_path(output_dir, _RESPONSES), schema, ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        earlier = stored(table.read_ids(batch).select("request_id", "pending"))
-        new = serving.gather(batch).join(earlier.where(F.isnull("pending")), "request_id", "anti")
-        waiting = earlier.where(F.isnotnull("pending")).select("request_id", "pending.*")
-        table.upsert(rows_for(new.select(*waiting.columns).union(waiting)), batch_id)
+        with batch_cache() as cached:
+            earlier = cached(table.read_ids(batch).select("request_id", "pending"))
+            new = serving.gather(batch).join(earlier.where(F.isnull("pending")), "request_id", "anti")
+            waiting = earlier.where(F.isnotnull("pending")).select("request_id", "pending.*")
+            table.upsert(rows_for(new.select(*waiting.columns).union(waiting)), batch_id)
 
     def read() -> DataFrame:
         return table.read().where(F.isnull("pending") | F.isnotnull("pending.request")).drop("pending")

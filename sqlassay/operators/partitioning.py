@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,15 +27,14 @@ _SAMPLED_ROWS_PER_SALT = 100
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of everything that ``rows`` is read from, as the file listings give it; runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(rows))
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName, sized_like: DataFrame | None = None) -> DataFrame:
     """Before costly text work, share out an input that is too small to be sure of a scan task for every core.
 
     ``keys`` should about identify a row; later joins on them reuse the partitioning. A large input is left as it
-    is. So is a stream, unless the table that it is ``sized_like`` is small.
+    is. So is a bucketed table, and a stream unless the table that it is ``sized_like`` is small.
     """
     return _shared_out(rows, keys, rows if sized_like is None else sized_like, SCAN_TASK_BYTES)
 
@@ -44,6 +44,16 @@ def spread_if_tiny(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return _shared_out(rows, [F.xxhash64(*keys)], rows, TINY_TASK_BYTES)
 
 
+def placed_beside(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Bring ``rows``, which are grouped by ``key``, to the buckets that ``table`` has of it, if any.
+
+    With another number of shuffle partitions than of buckets, Spark might move the table instead.
+    """
+    buckets, partitions = _buckets(table), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_placed = buckets is None or buckets[1] != key or buckets == (_buckets(rows) or (partitions, key))
+    return rows if is_placed else rows.repartition(*buckets)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row, here.
 
@@ -96,7 +106,21 @@ def join_lookup(
 def _shared_out(rows: DataFrame, keys: Sequence[ColumnOrName], measured: DataFrame, task_bytes: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = not measured.isStreaming and input_bytes(measured) < cores * task_bytes
-    return rows.repartition(cores, *keys) if is_small else rows
+    return rows.repartition(cores, *keys) if is_small and not _buckets(measured) else rows
+
+
+def _sources(rows: DataFrame) -> Iterator[Any]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return map(leaves.apply, range(leaves.size()))
+
+
+def _buckets(rows: DataFrame) -> tuple[int, str] | None:
+    """The number of buckets and their key, if ``rows`` is read from one bucketed table."""
+    source, *others = _sources(rows)
+    if others or source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+        return None
+    layout = source.catalogTable().get().bucketSpec()
+    return None if layout.isEmpty() else (layout.get().numBuckets(), layout.get().bucketColumnNames().mkString(","))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:

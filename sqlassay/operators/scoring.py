@@ -13,6 +13,7 @@ from sqlassay.functions.model_output import looks_like_sql, sql_candidate
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.functions.text import is_blank, normalise_answer, or_empty
+from sqlassay.operators.partitioning import placed_beside
 from sqlassay.operators.records import valid_records
 
 VARIANTS = ("base", "adapter")
@@ -37,7 +38,7 @@ def latest_answers(predictions: DataFrame, key: str = "example_id") -> DataFrame
 
 def score_answers(gold: DataFrame, predictions: DataFrame, key: str) -> DataFrame:
     """Score each variant's latest answer to each ``expected`` text; a ``missing`` one counts as empty text."""
-    paired = _with_gold_form(gold.join(latest_answers(predictions, key), key, "left"))
+    paired = _with_gold_form(_with_answers(gold, predictions, key, "left"))
     answers = row_per_variant(lambda name: [F.col(name)["actual"].alias("actual"), F.isnull(name).alias("missing")])
     return _with_metrics(paired.select("*", answers).drop(*VARIANTS))
 
@@ -89,7 +90,7 @@ def pair_texts(records: DataFrame, predictions: DataFrame, strict: bool = False)
         .when(has_adapter, "adapter_only")
         .otherwise("neither")
     )
-    pairs = gold.join(latest_answers(predictions), "example_id", "full").select(
+    pairs = _with_answers(gold, predictions, "example_id", "full").select(
         "example_id",
         "expected",
         F.col("base.actual").alias("base_actual"),
@@ -104,6 +105,11 @@ def pair_texts(records: DataFrame, predictions: DataFrame, strict: bool = False)
     return pairs
 
 
+def _with_answers(gold: DataFrame, predictions: DataFrame, key: str, how: str) -> DataFrame:
+    """Gold that is bucketed by ``key`` is not shuffled."""
+    return gold.join(placed_beside(latest_answers(predictions, key), gold, key), key, how)
+
+
 def _with_gold_form(gold: DataFrame) -> DataFrame:
     return gold.withColumns({"gold_is_sql": looks_like_sql("expected"), "expected_form": normalise_answer("expected")})
 

@@ -34,6 +34,12 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full address of a path, which may be relative or lack its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

@@ -11,6 +11,7 @@ from sqlassay.errors import DataError
 from sqlassay.functions.expressions import look_up
 from sqlassay.sources import files
 from sqlassay.sources.outputs import resolve_input
+from sqlassay.sources.quoted_files import read_json_array
 from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.workspace import pinned, stored
 
@@ -86,8 +87,7 @@ def split_folder(folder: str, split: str) -> str:
 def read_questions(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of objects with db_id, question_id, question, evidence and SQL, as ``bench_questions``."""
     schema = "question_id bigint, db_id string, question string, evidence string, SQL string"
-    questions = spark.read.json(str(path), schema=schema, multiLine=True, mode="FAILFAST")
-    return questions.withColumnRenamed("SQL", "gold_sql")
+    return read_json_array(spark, path, schema).withColumnRenamed("SQL", "gold_sql")
 
 
 def _record_keys() -> list[Column]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlassay.sources import files
+from sqlassay.sources.buckets import read_bucketed
+from sqlassay.sources.quoted_files import read_csv
 
 CELLS = "array<struct<int_value bigint, real_value double, text_value string, blob_value binary>>"
 SCHEMAS = {
@@ -41,7 +43,7 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
-_FORMAT_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}}
+_STREAM_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,9 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, name: str, file_format: str = "parquet") -> DataFrame:
-    """Read Parquet, ORC, JSON Lines or CSV files as the table ``name``."""
-    options = _FORMAT_OPTIONS.get(file_format, {})
-    return spark.read.load(path, format=file_format, schema=SCHEMAS[name], **options)
+    """Read Parquet, ORC, JSON Lines or CSV files as the table ``name``, or the folder of ``write_bucketed``."""
+    if file_format == "csv":
+        return read_csv(spark, path, SCHEMAS[name])
+    bucketed = read_bucketed(spark, path) if files.is_folder(spark, path) else None
+    return spark.read.load(path, format=file_format, schema=SCHEMAS[name]) if bucketed is None else bucketed
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,5 +75,5 @@ def stream_files(
         # A file stream takes only folders and patterns, so a single file is named by a pattern of one choice.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    options = {**_FORMAT_OPTIONS.get(file_format, {}), "maxFilesPerTrigger": files_per_batch}
+    options = {**_STREAM_OPTIONS.get(file_format, {}), "maxFilesPerTrigger": files_per_batch}
     return spark.readStream.load(path, format=file_format, schema=SCHEMAS[name], **options)

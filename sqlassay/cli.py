@@ -19,12 +19,17 @@ from sqlassay.operators.ordering import with_position
 from sqlassay.operators.splitting import DEFAULT_RATIOS, DEFAULT_SEED
 from sqlassay.session import build_session
 from sqlassay.sources import files, json_files, tables
+from sqlassay.sources.buckets import read_bucketed, write_bucketed
 from sqlassay.sources.outputs import Run, resolve_input, start_run
 from sqlassay.streaming import ingest, predictions, requests
 
 Handler = Callable[[SparkSession, argparse.Namespace], Run | DataFrame | None]
 
 _FORMATS = {".json": "json", ".jsonl": "json", ".csv": "csv", ".orc": "orc"}
+_BUCKET_KEYS = {
+    **dict.fromkeys(["instruction_records", "predictions"], "example_id"),
+    **dict.fromkeys(["bench_questions", "bench_predictions"], "question_id"),
+}
 _ARGUMENTS = {
     "source": {"help": "table of question, context, answer and, optionally, source_id"},
     "records": {"help": "table of instruction records, or a JSON Lines file or folder of splits"},
@@ -35,7 +40,7 @@ _ARGUMENTS = {
     "runs": {"help": "table of saved query runs"},
     "rows": {"help": "table of the rows that those runs fetched"},
     "files": {"help": "JSON Lines file, or folder of them"},
-    "layout": {"help": "Parquet path of a database's table, with the fields {db_id} and {table}"},
+    "layout": {"help": "Parquet path or catalog:NAME of a database's table, with the fields {db_id} and {table}"},
     "name": {"help": "module and function under sqlassay.plans, such as evaluation.transfer_by_origin"},
     "job": {"choices": ["serve", "repair", "score", "hourly-rates", "ingest"]},
     "tables": {"help": "folder that holds each table as <name>.parquet"},
@@ -46,6 +51,9 @@ _ARGUMENTS = {
     "variant": {"help": "variant name to store with the predictions"},
     "tokenizer": {"help": "the model's tokenizer.json"},
     "end_token": {"help": "the token that ends an answer"},
+    "table": {"choices": list(_BUCKET_KEYS)},
+    "path": {"help": "where that table is"},
+    "buckets": {"type": int, "help": "number of buckets; give gold and predictions the same"},
     "output": {"help": "output folder"},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--cap": {"type": int, "help": "keep only this many examples"},
@@ -61,6 +69,8 @@ _ARGUMENTS = {
     "--databases": {"nargs": "+", "default": (), "help": "sample only from these databases"},
     "--seconds": {"type": float, "default": Limits.seconds, "help": "time limit per query"},
     "--max-rows": {"type": int, "default": Limits.rows, "help": "row limit per query"},
+    "--first": {"default": "adapter", "help": "variant of the first answers"},
+    "--repair": {"default": "base", "help": "variant of the answers that replace rejected ones"},
     "--interval": {"help": "keep running with this trigger interval, such as '1 minute'"},
 }
 _LIVE_RUN = ("layout", "output", "--catalog", "--size", "--seed", "--databases", "--seconds", "--max-rows")
@@ -106,6 +116,18 @@ def _split(spark: SparkSession, args: argparse.Namespace) -> Run:
     return corpus.split_in_order(_read_records(spark, args.records), args.output, args.ratios)
 
 
+@_command("records", "output")
+def _release(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Drop invalid, repeated and leaked records, flag faulty SQL, and write splits that pass validation."""
+    return corpus.release_corpus(_read(spark, args.records, "instruction_records"), args.output)
+
+
+@_command("table", "path", "buckets", "output")
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Store gold records or predictions in buckets of their id, so that scoring needn't shuffle them."""
+    return write_bucketed(_read(spark, args.path, args.table), args.output, _BUCKET_KEYS[args.table], args.buckets)
+
+
 @_command("catalog", "output")
 def _seed(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Write a synthetic corpus for catalogued tables."""
@@ -204,6 +226,23 @@ def _run_sql(spark: SparkSession, args: argparse.Namespace) -> Run:
     return benchmark.run_texts(spark, args.sql, args.layout, args.output, args.db_id, limits=limits)
 
 
+@_command("questions", "predictions", *(name for name in _LIVE_RUN if name != "--catalog"))
+def _save_runs(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Run a sample's gold and predicted queries, and add their runs and rows to those saved in the output."""
+    sample = _sampling(args).draw(_read_questions(spark, args.questions))
+    texts = benchmark.texts_to_run(sample, _read(spark, args.predictions, "bench_predictions"))
+    return benchmark.save_runs(texts, args.layout, args.output, Limits(args.seconds, args.max_rows))
+
+
+@_command("questions", "predictions", "catalog", "runs", "rows", "output", "--first", "--repair")
+def _guarded_accuracy(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Compare execution accuracy with and without the guard and one repair, from saved results."""
+    paths = {"bench_predictions": args.predictions, "db_columns": args.catalog, "query_runs": args.runs}
+    saved = (_read(spark, path, table) for table, path in {**paths, "result_rows": args.rows}.items())
+    questions = _read_questions(spark, args.questions)
+    return benchmark.report_guarded_accuracy(questions, *saved, args.output, args.first, args.repair)
+
+
 @_command("questions", "predictions", "runs", "rows", "output", "--max-rows")
 def _saved_runs(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Measure execution accuracy from results that were saved elsewhere."""
@@ -259,7 +298,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Run:
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    path = resolve_input(spark, path, table.removeprefix("bench_"), "result")
+    if (bucketed := read_bucketed(spark, path)) is not None:
+        return bucketed
+    path = resolve_input(spark, path, table.removeprefix("bench_"), f"{table}.parquet", "result")
     return tables.read_files(spark, path, table, _FORMATS.get(PurePosixPath(path).suffix, "parquet"))
 
 
@@ -270,6 +311,8 @@ def _read_source(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    if (bucketed := read_bucketed(spark, path)) is not None:
+        return bucketed
     path = resolve_input(spark, path, json_files.SPLITS_FOLDER, json_files.CORPUS_FOLDER, "result")
     is_json_lines = path.endswith(".jsonl") or files.find(spark, files.join_path(path, "{*.jsonl,*.json,split=*}"))
     return corpus.load_records(spark, path) if is_json_lines else _read(spark, path, "instruction_records")

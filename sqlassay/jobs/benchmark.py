@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sqlassay.errors import require
-from sqlassay.functions.expressions import share, value_where
+from sqlassay.functions.expressions import look_up, share, value_where
 from sqlassay.models import failure_guard
 from sqlassay.operators import benchmark_reports as reports
 from sqlassay.operators.benchmark_reports import PREDICTION
@@ -19,13 +20,14 @@ from sqlassay.operators.catalogs import is_user_table, with_benchmark_prompts
 from sqlassay.operators.execution import MAX_QUERIES, Limits, QueryRun, fetch_queries, run_queries, same_result
 from sqlassay.operators.generation import GeneratorLoader, generate_variants, with_generated_text
 from sqlassay.operators.partitioning import spread
-from sqlassay.operators.results import SIDES, with_gold_order
+from sqlassay.operators.results import RUN, SIDES, execution_outcomes, with_gold_order
 from sqlassay.operators.scoring import METRICS, VARIANTS, latest_answers, row_per_variant, summarise, with_text_metrics
 from sqlassay.operators.splitting import DEFAULT_SEED, balanced_sample
 from sqlassay.sources import files
-from sqlassay.sources.databases import Databases, find_tables, read_catalog
-from sqlassay.sources.outputs import Run, start_run
+from sqlassay.sources.databases import Databases, find_tables, locate, read_catalog
+from sqlassay.sources.outputs import Run, current_run, start_run
 from sqlassay.sources.small_tables import small_table
+from sqlassay.sources.tables import SCHEMAS, read_table, table_path
 from sqlassay.sources.workspace import pinned
 
 MODEL_FILE = "model.json"
@@ -66,8 +68,8 @@ def preflight_gold(
 ) -> DataFrame:
     """Run the sampled gold queries under the guard, to prove them usable before any model is judged.
 
-    ``table_layout`` is the Parquet path of a table, with the fields ``{db_id}`` and ``{table}``. Without
-    ``db_columns`` the tables and columns are read from there.
+    ``table_layout`` is the Parquet path or catalog name of a table, with the fields ``{db_id}`` and ``{table}``.
+    Without ``db_columns`` the tables and columns are read from there.
     """
     sample = sampling.draw(questions)
     catalog = _sampled_catalog(db_columns, sample, table_layout)
@@ -98,6 +100,36 @@ def run_texts(
     return run.publish({"statuses": dict(statuses.collect())}, run.write_table("rows", rows.drop("text", "db_id")))
 
 
+def save_runs(texts: DataFrame, table_layout: str, output_dir: str, limits: Limits = Limits()) -> Run:
+    """Run SQL texts under the guard, and save them as the tables ``query_runs`` and ``result_rows``.
+
+    Each ``text`` has a ``question_id``, a ``side`` and the ``db_id`` of its database in the layout. One that is refused
+    or fails is saved with its error. A run's folder is a data folder for the reports on saved runs. It also has all
+    that the output held before, but for the questions and sides that were run again.
+    """
+    spark, texts = texts.sparkSession, pinned(texts.select(F.col("question_id").cast("long"), "side", "db_id", "text"))
+    count, keys = texts.agg(F.count("*"), F.count_distinct(*RUN)).first()
+    require(count == keys, "Each text needs a question id and a side, which no other may share.")
+    require(count <= MAX_QUERIES, f"At most {MAX_QUERIES} texts can be run in one call; save more in further calls.")
+    db_ids = [db_id for (db_id,) in texts.select("db_id").dropna().distinct().collect()]
+    fresh = fetch_queries(texts, "text", {db_id: find_tables(spark, table_layout, db_id) for db_id in db_ids}, limits)
+
+    earlier, run = current_run(spark, output_dir), start_run(spark, output_dir)
+    for name, rows in zip(("query_runs", "result_rows"), fresh):
+        rows = rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
+        if earlier:
+            rows = rows.union(read_table(spark, earlier.folder, name).join(F.broadcast(texts), list(RUN), "anti"))
+        rows.write.parquet(table_path(run.folder, name))
+    statuses = dict(fresh[0].groupBy("status").count().collect())
+    return run.publish({"statuses": statuses}, read_table(spark, run.folder, "result_rows"))
+
+
+def texts_to_run(questions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The gold query and every variant's answer for each question, as ``save_runs`` takes them."""
+    gold = questions.select("question_id", F.lit("gold").alias("side"), "db_id", F.col("gold_sql").alias("text"))
+    return gold.union(predictions.join(questions, "question_id").select(*PREDICTION, "db_id", "actual"))
+
+
 def run_benchmark(
     questions: DataFrame,
     predictions: DataFrame,
@@ -137,6 +169,40 @@ def report_saved_runs(judged: DataFrame, output_dir: str) -> Run:
     return run.publish_summary(_summary(run.write_table("results", judged.select(*columns))), "variant_name")
 
 
+def report_guarded_accuracy(
+    questions: DataFrame,
+    predictions: DataFrame,
+    db_columns: DataFrame,
+    runs: DataFrame,
+    result_rows: DataFrame,
+    output_dir: str,
+    first: str = "adapter",
+    repair: str = "base",
+) -> Run:
+    """Compare execution accuracy with and without the guard, from saved answers and runs of any two variants.
+
+    The answer of the variant ``repair`` stands in where that of ``first`` is rejected. Writes each question's served
+    SQL and its outcome as ``answers``.
+    """
+    require(len({first, repair, "gold"}) == 3, "The first and the repair answers must be of two different variants.")
+
+    def renamed(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn(column, look_up({"gold": "gold", **dict(zip((first, repair), VARIANTS))}, column))
+
+    outcomes = execution_outcomes(questions, renamed(runs, "side"), renamed(result_rows, "side").dropna(subset="side"))
+    judged = reports.judge_predictions(questions, renamed(predictions, "variant_name"), outcomes)
+    run = start_run(questions.sparkSession, output_dir)
+    answers = run.write_table("answers", reports.guarded_answers(judged, db_columns, *VARIANTS))
+    figures = answers.agg(
+        F.count("*").alias("questions"),
+        share("unguarded_correct").alias("unguarded_accuracy"),
+        share("guarded_correct").alias("guarded_accuracy"),
+        F.count("first_error").alias("repairs_triggered"),
+        F.count("repair_error").alias("unanswered"),
+    )
+    return run.publish({"first": first, "repair": repair, **figures.first().asDict()}, answers)
+
+
 def categorise_failures(judged: DataFrame, db_columns: DataFrame, output_dir: str) -> Run:
     """Write the failure category of each judged prediction as ``categories``, and count them."""
     run = start_run(judged.sparkSession, output_dir)
@@ -207,7 +273,7 @@ def _sampled_catalog(db_columns: DataFrame | None, sample: DataFrame, table_layo
 def _locate_tables(catalog: DataFrame, table_layout: str) -> Databases:
     databases = defaultdict(dict)
     for db_id, table in catalog.where(is_user_table()).select("db_id", "table_name").distinct().collect():
-        databases[db_id][table] = table_layout.format(db_id=db_id, table=table)
+        databases[db_id][table] = locate(table_layout, db_id, table)
     return databases
 
 

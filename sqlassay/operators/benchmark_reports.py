@@ -10,7 +10,7 @@ from sqlassay.functions.grounding import PASSING_VERDICTS
 from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.operators.catalog_grounding import with_catalog_verdict
-from sqlassay.operators.partitioning import spread
+from sqlassay.operators.partitioning import spread, with_computed
 from sqlassay.operators.scoring import VARIANTS, per_variant, score_answers
 
 PREDICTION = ["question_id", "variant_name"]
@@ -41,6 +41,33 @@ def guard_audit(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
     )
 
 
+def guarded_answers(judged: DataFrame, db_columns: DataFrame, first: str, repair: str) -> DataFrame:
+    """Per question, what a service would answer that guards the variant ``first`` and falls back on ``repair``.
+
+    ``served`` is ``first``, ``repair`` or ``none``, and follows from the texts and the schema alone. The ``outcome``
+    and ``guarded_correct`` are those of the ``served_sql``.
+    """
+    grounded = with_grounding(judged, db_columns, "outcome", "execution_correct")
+    error = F.coalesce(keyword_gate("candidate"), F.when(~F.col("verdict").isin(*PASSING_VERDICTS), F.col("verdict")))
+    answer = F.struct(error.alias("error"), "candidate", "outcome", "execution_correct")
+    roles = {"first": first, "repair": repair}
+    questions = with_computed(grounded, answer=answer).groupBy("question_id")
+    paired = questions.agg(*(value_where("answer", variant_name=name).alias(role) for role, name in roles.items()))
+
+    served = F.when(F.isnull("first.error"), "first").when(F.isnull("repair.error"), "repair").otherwise("none")
+    chosen = F.when(served == "first", F.col("first")).when(served == "repair", F.col("repair"))
+    return paired.select(
+        "question_id",
+        F.col("first.error").alias("first_error"),
+        F.when(served != "first", F.col("repair.error")).alias("repair_error"),
+        served.alias("served"),
+        F.col("first.execution_correct").alias("unguarded_correct"),
+        F.coalesce(chosen["execution_correct"], F.lit(False)).alias("guarded_correct"),
+        chosen["candidate"].alias("served_sql"),
+        chosen["outcome"].alias("outcome"),
+    )
+
+
 def failure_categories(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
     """Each prediction's ``category``: the earliest stage, from writing it to comparing its result, that went wrong."""
     outcome, verdict, form = F.col("outcome"), F.col("verdict"), F.col("form")

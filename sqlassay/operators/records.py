@@ -75,6 +75,12 @@ def example_digest() -> Column:
     return digest(*(casefold(field) for field in _SOURCE_FIELDS))
 
 
+def with_example_digest(records: DataFrame, name: str) -> DataFrame:
+    """Add the ``example_digest`` of records that may be padded."""
+    stripped = {f"_{field}": strip(field) for field in _SOURCE_FIELDS}
+    return records.withColumns(stripped).withColumn(name, digest(*map(casefold, stripped))).drop(*stripped)
+
+
 def repeated_records(records: DataFrame) -> DataFrame:
     """Every record that exactly repeats an earlier one of its split, with the first's id and its own occurrence."""
     copies = records.select(
@@ -92,9 +98,7 @@ def with_training_overlap(records: DataFrame) -> DataFrame:
     """The valid held-out records, each with the count and first id of the training records that give it away."""
 
     def keyed(*splits: str) -> DataFrame:
-        stripped = {f"_{field}": strip(field) for field in _SOURCE_FIELDS}
-        content = digest(*map(casefold, stripped))
-        return valid_records(records, *splits).withColumns(stripped).withColumn("content", content).drop(*stripped)
+        return with_example_digest(valid_records(records, *splits), "content")
 
     trained = keyed("train").groupBy("content")
     matches = trained.agg(F.count("*").alias("train_matches"), F.min("example_id").alias("first_train_id"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sqlassay.jobs import benchmark
 from sqlassay.operators import benchmark_reports as reports
-from sqlassay.operators import catalogs, results, schema_linking
+from sqlassay.operators import catalogs, results, schema_linking, shape_reports
 from sqlassay.operators.execution import Limits
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.operators.scoring import METRICS
 from sqlassay.operators.splitting import balanced_sample
 from sqlassay.plans.shapes import recent_orders, segment_customer_keys
+from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.tables import read_table, table_path
 from sqlassay.sources.workspace import scratch_folder
 
@@ -27,6 +28,13 @@ DIALECT_REPORTS = (
     "SELECT CAST(p_size/10 AS TEXT), COUNT(*) FROM part WHERE p_type LIKE 'promo%' GROUP BY 1;",
     r"SELECT r_name||'\', LENGTH(group_concat(n_name)) FROM nation JOIN region ON n_regionkey=r_regionkey GROUP BY 1;",
 )
+# Three reports that lean on the dialect's truth values, ungrouped columns, dates and paging.
+SAVED_REPORTS = (
+    "SELECT SUM(p_type='PROMO'), SUM(IIF(p_size%2,1,0)), MAX(p_size*100000000), AVG(p_size>25) FROM part;",
+    "SELECT [c_name], MAX(c_custkey) FROM customer GROUP BY c_mktsegment ORDER BY 2;",
+    "SELECT strftime('%w',o_orderdate,'+1 day'), COUNT(*) FROM orders "
+    "WHERE o_orderstatus IS NOT 'F' AND o_orderpriority GLOB '[12]*' GROUP BY 1 ORDER BY 1 LIMIT 2,4;",
+)
 REPORT_LIMITS = Limits(seconds=3600, rows=1_000_000)
 
 RENDER_DB_SCHEMAS_SQL = r"""
@@ -112,6 +120,40 @@ SELECT 4, r_name || '\', length(string_agg(n_name, ',')) FROM nation JOIN region
 """
 
 
+def save_query_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the results of ``SAVED_REPORTS``, with its type; their runs and rows are saved."""
+    texts = [(number, "gold", "", text) for number, text in enumerate(SAVED_REPORTS, 1)]
+    texts = small_table(spark, texts, "question_id bigint, side string, db_id string, text string")
+    run = benchmark.save_runs(texts, _table_layout(data_dir), scratch_folder(spark, "runs"), REPORT_LIMITS)
+    cells = run.rows.select(F.col("question_id").cast("int").alias("query_no"), "row_no", F.posexplode("cells"))
+    places = (F.col("row_no") + 1).alias("row_no"), (F.col("pos") + 1).alias("position")
+    return cells.select("query_no", *places, "col.int_value", "col.real_value", "col.text_value")
+
+
+SAVE_QUERY_RUNS_SQL = """
+WITH parts AS (
+    SELECT sum((p_type = 'PROMO')::INT)::BIGINT AS promoted, sum(if(p_size % 2 <> 0, 1, 0))::BIGINT AS odd,
+           max(p_size::BIGINT * 100000000) AS largest, avg((p_size > 25)::INT) AS large
+    FROM part
+), newest AS (
+    SELECT row_number() OVER (ORDER BY max(c_custkey)) AS row_no, arg_max_null(c_name, c_custkey) AS name,
+           max(c_custkey) AS id
+    FROM customer GROUP BY c_mktsegment
+), weekdays AS (
+    SELECT dayofweek(o_orderdate + INTERVAL 1 DAY)::TEXT AS day, count(*) AS orders,
+           row_number() OVER (ORDER BY day NULLS FIRST) - 2 AS row_no
+    FROM orders WHERE o_orderstatus IS DISTINCT FROM 'F' AND o_orderpriority[1] IN ('1', '2')
+    GROUP BY day QUALIFY row_no BETWEEN 1 AND 4
+)
+SELECT 1 AS query_no, 1::BIGINT AS row_no, unnest([1, 2, 3, 4]) AS position,
+       unnest([promoted, odd, largest, NULL]) AS int_value, unnest([NULL, NULL, NULL, large]) AS real_value,
+       NULL::TEXT AS text_value
+FROM parts
+UNION ALL SELECT 2, row_no, unnest([1, 2]), unnest([NULL, id]), NULL, unnest([name, NULL]) FROM newest
+UNION ALL SELECT 3, row_no, unnest([1, 2]), unnest([NULL, orders]), NULL, unnest([day, NULL]) FROM weekdays
+"""
+
+
 def result_bag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved result as its distinct rows with their multiplicities."""
     return results.bag_profile(read_table(spark, data_dir, "result_rows"))
@@ -152,6 +194,24 @@ def schema_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.guard_audit(_judged(spark, data_dir), read_table(spark, data_dir, "db_columns"))
 
 
+def guarded_benchmark_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each adapter answer is right, and whether it is when the base model's replaces a rejected one."""
+    names = "bench_questions", "bench_predictions", "db_columns", "query_runs", "result_rows"
+    run = benchmark.report_guarded_accuracy(*_tables(spark, data_dir, *names), scratch_folder(spark, "guarded"))
+    return run.rows.drop("served_sql", "outcome")
+
+
+def clause_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of clause that each prediction lacks, adds or writes differently from its gold query."""
+    return shape_reports.mismatched_clauses(*_tables(spark, data_dir, "bench_questions", "bench_predictions"))
+
+
+def query_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each query pattern is trained on and asked for, and how often each variant gets it right."""
+    records, questions = _tables(spark, data_dir, "instruction_records", "bench_questions")
+    return shape_reports.pattern_coverage(records, questions, _outcomes(spark, data_dir))
+
+
 def schema_linking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column, how many gold queries need it, and how often each variant overlooks it or adds it."""
     return schema_linking.column_usage(*_tables(spark, data_dir, "bench_questions", "bench_predictions", "db_columns"))

@@ -12,7 +12,7 @@ from decimal import Decimal
 import duckdb
 
 from tests.brute_force import names, text
-from tests.brute_force.corpus import grouped, prompt, shuffle_order
+from tests.brute_force.corpus import grouped, prompt, shuffle_order, valid_records
 from tests.brute_force.evaluation import VARIANTS, metrics, rate, summary
 from tests.helpers import duckdb_over, load
 
@@ -176,6 +176,60 @@ def schema_guard_audit(data_dir):
         yield variant, *cells, rate([False] * cells[2] + [True] * cells[3])
 
 
+def guarded_benchmark_accuracy(data_dir, first="adapter", repair="base"):
+    def checked(question, _, end, actual):
+        sql = text.candidate(actual)
+        error = text.keyword_reason(sql) or names.verdict(sql, schemas(data_dir).get(question.db_id))
+        return None if error in ("ok", "skipped") else error, end == "correct"
+
+    for question_id, rows in grouped(judged(data_dir), lambda row: row[0].question_id).items():
+        (error, correct), (again, repaired) = map({row[1]: checked(*row) for row in rows}.get, (first, repair))
+        if error is None:
+            yield question_id, None, None, "first", correct, correct
+        else:
+            yield question_id, error, again, "none" if again else "repair", correct, repaired and not again
+
+
+def clause_differences(gold, actual):
+    def clauses(sql):
+        starts = "with select from where group having order limit union intersect except".split()
+        (tokens,), found = text.statements(text.code(sql)), []
+        for token, depth in zip(tokens, text.depths(tokens)):
+            if token.kind == "word" and token.text in starts and depth == 0:
+                found.append([])
+            found[-1].append((token.text, "word" if token.kind == "quoted" else token.kind))
+        return grouped(found, lambda clause: clause[0][0])
+
+    wanted, given = clauses(gold), clauses(actual)
+    changed = [kind for kind in wanted.keys() & given if wanted[kind] != given[kind]]
+    return sorted(wanted.keys() - given), sorted(given.keys() - wanted), sorted(changed)
+
+
+def clause_mismatches(data_dir):
+    golds = {row.question_id: row.gold_sql for row in load(data_dir, "bench_questions")}
+    for (question_id, variant), actual in _answers(data_dir).items():
+        pair = text.candidate(golds.get(question_id)), text.candidate(actual)
+        if all(text.form(sql).single_query for sql in pair):
+            yield question_id, variant, *clause_differences(*pair)
+
+
+def pattern(sql):
+    listed = "with select distinct from left join where and or not in exists between like group having order limit"
+    listed += " union intersect except case over count sum avg min max"
+    words = [word for word in text.words(text.code(sql)) if word in listed.split()]
+    return " ".join(words).upper() if text.form(sql).single_query else None
+
+
+def query_pattern_coverage(data_dir):
+    counts = Counter((pattern(record.output_text), "train") for record in valid_records(data_dir, "train"))
+    counts.update((pattern(text.candidate(row.gold_sql)), "asked") for row in load(data_dir, "bench_questions"))
+    for question, variant, end, _ in judged(data_dir):
+        counts[pattern(text.candidate(question.gold_sql)), "judged"] += variant == "base"
+        counts[pattern(text.candidate(question.gold_sql)), variant] += end == "correct"
+    for found in {found for found, _ in counts} - {None}:
+        yield found, *(counts[found, event] for event in ("train", "asked", "judged", *VARIANTS))
+
+
 def schema_linking_report(data_dir):
     def used(output):
         sql = text.candidate(output)

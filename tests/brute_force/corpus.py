@@ -9,7 +9,7 @@ import math
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
-from tests.brute_force import text
+from tests.brute_force import names, text
 from tests.helpers import load
 
 KEYS = ("instruction", "input", "schema", "output")
@@ -140,6 +140,26 @@ def split_overlap(data_dir):
         yield record.example_id, record.split_name, len(ids), min(ids, default=None), not ids
 
 
+def release_clean_corpus(data_dir):
+    valid = {record.example_id for record in valid_records(data_dir)}
+    leaked, seen, sizes = {row[0] for row in split_overlap(data_dir) if not row[-1]}, set(), Counter()
+    for record in sorted(load(data_dir, "instruction_records"), key=lambda record: record.example_id):
+        content, sql = (record.split_name, *fields(record)), record.output_text
+        applies = {
+            "invalid": record.example_id not in valid,
+            "no_split": record.split_name not in ("train", "validation", "test"),
+            "duplicate": content in seen,
+            "overlap": record.example_id in leaked,
+        }
+        seen.add(content)
+        if dropped := next(filter(applies.get, applies), None):
+            yield record.example_id, record.split_name, dropped, None, None
+            continue
+        sizes[record.split_name] += 1
+        flag = names.verdict(sql, record.schema_text) if text.is_sql(sql) or text.form(sql).well_formed else "ok"
+        yield record.example_id, record.split_name, None, sizes[record.split_name], None if flag == "ok" else flag
+
+
 def prompt(instruction, request, schema):
     sections = zip(("Instruction", "Request", "Schema", "SQL"), (instruction, request, schema, ""))
     return "\n\n".join(f"### {heading}:\n{body}" for heading, body in sections)

@@ -41,8 +41,9 @@ def scan(text: str) -> list[Token]:
         if char in "'\"`":
             while end < len(text) and (text[end] != char or text[end : end + 2] == char * 2):
                 end += 2 if text[end] == char else 1
-            content = text[at + 1 : end].replace(char * 2, char).casefold()
-            tokens.append(Token("literal" if char == "'" else "quoted", content, end < len(text)))
+            content = text[at + 1 : end].replace(char * 2, char)
+            kind, content = ("literal", content) if char == "'" else ("quoted", content.casefold())
+            tokens.append(Token(kind, content, end < len(text)))
             end += 1
         elif text.startswith(("--", "/*"), at):
             closer = "\n" if char == "-" else "*/"

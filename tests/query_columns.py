@@ -39,6 +39,9 @@ COLUMNS = {
     ),
     "check_sql_form": "source_id bigint, statements int, well_formed boolean, single_query boolean",
     "classify_failure_notes": "failure_id bigint, known_category string, suggested_category string",
+    "clause_mismatches": (
+        "question_id bigint, variant_name string, missing array<string>, added array<string>, changed array<string>"
+    ),
     "compare_result_bags": (
         "question_id bigint, variant_name string, gold_rows bigint, actual_rows bigint, missing_rows bigint, "
         "extra_rows bigint, bags_equal boolean"
@@ -71,6 +74,10 @@ COLUMNS = {
     "gold_order_flags": "question_id bigint, ordered boolean",
     "grounding_verdict": "source_id bigint, verdict string, passed boolean",
     "grounding_violations": "source_id bigint, kind string, name string",
+    "guarded_benchmark_accuracy": (
+        "question_id bigint, first_error string, repair_error string, served string, unguarded_correct boolean, "
+        "guarded_correct boolean"
+    ),
     "ingest_record_lines": (
         "dataset string, file_name string, line_no bigint, reason string, detail string, instruction string, "
         "input_text string, schema_text string, output_text string"
@@ -113,9 +120,14 @@ COLUMNS = {
     "query_column_refs": (
         "source_id bigint, qualifier string, column_name string, quoted boolean, is_output_alias boolean"
     ),
+    "query_pattern_coverage": (
+        "pattern string, train_examples bigint, questions bigint, judged_questions bigint, base_correct bigint, "
+        "adapter_correct bigint"
+    ),
     "query_table_refs": "source_id bigint, table_name string, alias string, is_cte boolean",
     "questions_without_evidence": "question_id bigint, db_id string, question string",
     "recent_spend_per_customer": "c_custkey bigint, c_name string, recent_total double",
+    "release_clean_corpus": "example_id bigint, split_name string, dropped string, position bigint, sql_flag string",
     "render_db_schemas": "db_id string, table_count bigint, schema_text string",
     "repair_yield": (
         "first_reason string, retried bigint, repaired bigint, failed_again bigint, crashed bigint, "
@@ -130,6 +142,9 @@ COLUMNS = {
     "run_dialect_queries": "query_no int, label string, amount bigint",
     "running_order_total": "o_orderkey bigint, o_orderdate timestamp_ntz, o_totalprice double, running_total double",
     "safety_gate": "request_id bigint, passed boolean, reason string",
+    "save_query_runs": (
+        "query_no int, row_no bigint, position int, int_value bigint, real_value double, text_value string"
+    ),
     "schema_guard_audit": (
         "variant_name string, correct_accepted bigint, correct_rejected bigint, wrong_accepted bigint, "
         "wrong_rejected bigint, catch_rate double"

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from sqlassay.cli import main
+from sqlassay.sources.json_files import SPLIT_FOLDERS
 from sqlassay.sources.tables import read_table
 from tests.test_corpus_jobs import line
 from tests.test_training_jobs import subword_tokenizer
@@ -127,3 +128,21 @@ def test_streams_catch_up_and_return(command, tmp_path, job, kept):
 def test_a_refusal_is_one_line_and_a_failing_status(spark, small_dir, tmp_path, capsys):
     assert main(["prepare", f"{small_dir}/source_rows.parquet", str(tmp_path), "--cap", "2"]) == 1
     assert capsys.readouterr().err == "sqlassay: The cap must be at least 4.\n"
+
+
+def test_saved_runs_are_judged_with_and_without_the_guard(command, tmp_path):
+    answered, saved = "@bench_questions @bench_predictions", tmp_path / "saved"
+    live = f"@{{table}} {saved} --size 2 --databases shared_trade --seconds 120"
+    assert sum(json.loads(command(f"save-runs {answered} {live}"))["statuses"].values()) == 6
+    report = json.loads(command(f"guarded-accuracy {answered} @db_columns {saved} {saved} OUT --first base --repair adapter"))
+    assert (report["first"], report["questions"]) == ("base", 2)
+
+
+def test_a_released_or_bucketed_corpus_is_input_to_other_commands(command, tmp_path):
+    released = json.loads(command(f"release @instruction_records {tmp_path}/clean"))
+    verdicts = map(json.loads, command(f"validate {tmp_path}/clean").splitlines())
+    assert sum(verdict["records"] for verdict in verdicts) == sum(released[name]["kept"] for name in SPLIT_FOLDERS)
+    command(f"bucket instruction_records @instruction_records 4 {tmp_path}/gold")
+    reports = (command(f"evaluate {gold} @predictions OUT") for gold in ("@instruction_records", f"{tmp_path}/gold"))
+    plain, bucketed = (json.loads(report)["adapter"] for report in reports)
+    assert plain == bucketed

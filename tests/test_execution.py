@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from sqlassay.errors import DataError
 from sqlassay.jobs import benchmark
 from sqlassay.operators import results
+from sqlassay.operators.confinement import ConfinedDatabase
 from sqlassay.operators.execution import Limits, fetch_queries, run_queries
 from sqlassay.operators.generation import load_template_generator
 from sqlassay.operators.seed_corpus import seed_corpus
-from sqlassay.sources.databases import read_catalog
+from sqlassay.sources.databases import find_tables, locate, read_catalog
 from sqlassay.sources.json_files import read_questions
 from sqlassay.sources.small_tables import small_table
+from sqlassay.sources.tables import read_table
 from tests.brute_force.benchmark import diagnosis
 from tests.helpers import assert_same_rows, read_json_lines, table
 
@@ -37,14 +39,27 @@ def harbour(spark, tmp_path_factory):
     return root
 
 
-def statuses(spark, harbour, queries, limits=PATIENT):
-    databases = {"harbour": {name: f"{harbour}/harbour/{name}" for name in ("ships", "crates", "lost")}}
+@pytest.fixture(scope="module", params=["files", "catalog"])
+def layout(request, spark, harbour):
+    """The table layout of the harbour, as files or in the session's catalog, beside tables that aren't part of it."""
+    for name in ("outside", "bystander"):
+        spark.range(1).write.saveAsTable(name, mode="ignore")
+    spark.range(1).createOrReplaceGlobalTempView("shared")
+    if request.param == "files":
+        return f"{harbour}/{{db_id}}/{{table}}"
+    spark.sql("CREATE DATABASE IF NOT EXISTS bench_harbour")
+    for name in ("ships", "crates"):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS bench_harbour.{name} USING parquet LOCATION '{harbour}/harbour/{name}'")
+    return "catalog:bench_{db_id}.{table}"
+
+
+def statuses(spark, layout, queries, limits=PATIENT):
+    databases = {"harbour": {name: locate(layout, "harbour", name) for name in ("ships", "crates", "lost")}}
     texts = small_table(spark, [("harbour", sql) for sql in queries], "db_id string, sql string")
     return {row.sql: row.status for row in run_queries(texts, "sql", databases, limits).collect()}
 
 
-def test_the_guard_confines_queries_to_reading_their_database(spark, harbour):
-    spark.range(1).write.saveAsTable("outside")
+def test_the_guard_confines_queries_to_reading_their_database(spark, harbour, layout):
     cases = {
         "```sql\nSELECT id, id FROM ships; ;\n```": "ok",
         "WITH s AS (SELECT id FROM ships) SELECT id / 0 FROM s WHERE id > 9 -- none": "ok",
@@ -62,14 +77,15 @@ def test_the_guard_confines_queries_to_reading_their_database(spark, harbour):
         "SELECT (SELECT max(id) FROM default.outside) FROM ships": "failed",
         "WITH o AS (SELECT * FROM IDENTIFIER('out' || 'side')) SELECT * FROM o": "failed",
         "SELECT * FROM range(2)": "failed",
+        "SELECT id FROM ships WHERE id IN global_temp.shared": "failed",
+        "SELECT id FROM ships s WHERE EXISTS (SELECT 1 FROM ships WHERE id IN (SELECT id FROM outside))": "failed",
         f"SELECT * FROM parquet.`{harbour}/harbour/ships`": "failed",
     }
-    assert statuses(spark, harbour, cases) == cases
+    assert statuses(spark, layout, cases) == cases
     assert spark.table("outside").count() == 1
 
 
-def test_texts_that_spark_reads_differently_from_the_gates_do_no_harm(spark, harbour):
-    spark.range(1).write.saveAsTable("bystander")
+def test_texts_that_spark_reads_differently_from_the_gates_do_no_harm(spark, layout):
     disguised = [
         r"WITH s AS (SELECT 'a\'' x) INSERT/**/INTO bystander SELECT 5 --')",
         "WITH s AS (SELECT 1 /* /* */ ' */) INSERT\nINTO bystander SELECT 6 --')",
@@ -78,7 +94,7 @@ def test_texts_that_spark_reads_differently_from_the_gates_do_no_harm(spark, har
         "SELECT TRANSFORM(id) USING 'cat' FROM ships",
         "SELECT 1 WHERE EXISTS (SELECT TRANSFORM(id) USING 'cat' FROM ships)",
     ]
-    assert set(statuses(spark, harbour, disguised).values()) <= {"failed", "refused"}
+    assert set(statuses(spark, layout, disguised).values()) <= {"failed", "refused"}
     # In the dialect, what these seem to hide is a comment and a string, and that is how they are run.
     inert = {
         "WITH s AS (SELECT 1) --\rINSERT\tINTO bystander\nSELECT 7": (7, None, None, None),
@@ -90,18 +106,57 @@ def test_texts_that_spark_reads_differently_from_the_gates_do_no_harm(spark, har
     assert spark._jvm.System.getProperty("guard.test") is None
 
 
-def test_a_query_is_cancelled_at_its_time_limit(spark, harbour):
+def test_a_query_is_cancelled_at_its_time_limit(spark, layout):
     endless = "SELECT max(sha2(repeat(id, 20000), 256)) FROM crates"
     started = time.monotonic()
-    found = statuses(spark, harbour, [endless, "SELECT 1"], Limits(seconds=3, concurrent_queries=1))
+    found = statuses(spark, layout, [endless, "SELECT 1"], Limits(seconds=3, concurrent_queries=1))
     assert found == {endless: "failed", "SELECT 1": "ok"} and time.monotonic() - started < 60
 
 
-def test_no_task_runs_on_after_a_product_is_cancelled(spark, small_dir):
-    product = "SELECT count(*) FROM lineitem a, lineitem b, lineitem c"
-    texts = small_table(spark, [("", product)], "db_id string, q string")
-    runs = run_queries(texts, "q", {"": {"lineitem": f"{small_dir}/lineitem.parquet"}}, Limits(seconds=4))
-    assert runs.first().status == "failed"
+def test_a_view_in_a_catalog_shows_only_what_it_selects(spark):
+    spark.range(5).write.saveAsTable("payroll")
+    spark.sql("CREATE DATABASE bench_office")
+    spark.sql("CREATE VIEW bench_office.staff AS SELECT id FROM default.payroll WHERE id < 2")
+    cases = {"SELECT * FROM staff": 2, "SELECT * FROM staff, default.payroll LIMIT 1": None}
+    texts = small_table(spark, [("office", sql) for sql in cases], "db_id string, sql string")
+    databases = {"office": find_tables(spark, "catalog:spark_catalog.bench_{db_id}.{table}", "office")}
+    assert dict(run_queries(texts, "sql", databases, PATIENT).select("sql", "row_count").collect()) == cases
+
+
+@pytest.fixture(scope="module")
+def buoys(spark, tmp_path_factory):
+    """A database of small files. Each table has a unique id, and a kind that all its rows share."""
+    root, sizes = tmp_path_factory.mktemp("buoys"), {"many": 100_000, "few": 1000}
+    for name, size in sizes.items():
+        spark.range(size, numPartitions=1).selectExpr("int(id)", "7 AS kind").write.parquet(f"{root}/{name}")
+    return {name: f"{root}/{name}" for name in sizes}
+
+
+def self_join(name, key, times):
+    joins = (f"JOIN {name} t{at} " + (f"USING ({key})" if key else "") for at in range(times))
+    return f"SELECT count(*) FROM {name} {' '.join(joins)}"
+
+
+def test_only_joins_with_few_matches_are_broadcast(spark, buoys, capsys):
+    database = ConfinedDatabase(spark, buoys)
+    cases = {
+        self_join("many", "id", 3): True,
+        self_join("few", "kind", 1): True,
+        self_join("many", "kind", 1): False,
+        self_join("few", "kind", 2): False,
+        f"SELECT ({self_join('many', 'kind', 1)})": False,
+        "SELECT count(*) FROM many a JOIN many b ON a.id % 2 = b.id % 2": False,
+    }
+    for query, is_broadcast in cases.items():
+        database.plan(query).explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast, query
+
+
+@pytest.mark.parametrize("join", [("many", None, 2), ("many", "kind", 2), ("few", "kind", 5)], ids=str)
+def test_no_task_runs_on_after_a_runaway_join_is_cancelled(spark, buoys, join):
+    texts = small_table(spark, [("", self_join(*join))], "db_id string, q string")
+    run = run_queries(texts, "q", {"": buoys}, Limits(seconds=6)).first()
+    assert (run.status, run.error_text) == ("failed", "The query took more than 6 seconds.")
 
     def running():
         executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
@@ -142,12 +197,44 @@ def test_texts_run_in_the_benchmarks_dialect(spark, harbour, tmp_path):
     assert found == cases
 
 
-def test_the_seed_corpus_runs_on_the_tables_it_was_made_for(spark, harbour):
-    catalog = read_catalog(spark, f"{harbour}/{{db_id}}/{{table}}", ["harbour", "*", "../harbour"])
+def test_saved_runs_feed_the_reports_and_a_rerun_replaces_its_own(spark, layout, tmp_path):
+    golds = ["SELECT name, id / 2.0 FROM ships ORDER BY id DESC", "SELECT port FROM ships WHERE id > 9"]
+    questions = table(spark, "bench_questions", [(at, "harbour", None, None, sql) for at, sql in enumerate(golds)])
+    answers = [
+        (0, "base", "SELECT name, id * 0.5 FROM ships ORDER BY id"),
+        (0, "adapter", "SELECT keel FROM ships"),
+        (1, "base", "DROP TABLE ships"),
+        (1, "adapter", "SELECT id FROM crates"),
+    ]
+
+    def saved(texts):
+        folder = benchmark.save_runs(texts, layout, tmp_path, PATIENT).folder
+        runs, rows = (read_table(spark, folder, name) for name in ("query_runs", "result_rows"))
+        outcomes = results.execution_outcomes(questions, runs, rows).orderBy("question_id", F.desc("variant_name"))
+        return {run[:2]: run for run in runs.collect()}, sorted(rows.collect()), [row.outcome for row in outcomes.collect()]
+
+    texts = benchmark.texts_to_run(questions, table(spark, "bench_predictions", answers))
+    runs, rows, outcomes = saved(texts)
+    assert outcomes == ["wrong_order", "run_failed", "run_failed", "run_failed"]
+    assert rows[3] == (0, "gold", 0, [(None, None, "Skua", None), (None, 1.5, None, None)])
+    assert all(run.started_at and run.elapsed_ms >= 0 for run in runs.values()) and len(runs) == 6
+    for key, complaint in {(0, "adapter"): "`keel`", (1, "base"): "refused", (1, "adapter"): "than 3 rows"}.items():
+        assert complaint in runs[key].error_text
+
+    again = [(0, "base", "harbour", "SELECT 1"), (1, "base", "harbour", "SELECT 1 WHERE 0")]
+    later_runs, later_rows, outcomes = saved(small_table(spark, again, texts.schema))
+    assert outcomes == ["wrong_rows", "run_failed", "correct", "run_failed"]
+    assert later_rows[1:] == rows[3:] and later_runs[0, "gold"] == runs[0, "gold"] and len(later_runs) == 6
+    with pytest.raises(ValueError, match="share"):
+        saved(texts.union(texts))
+
+
+def test_the_seed_corpus_runs_on_the_tables_it_was_made_for(spark, layout):
+    catalog = read_catalog(spark, layout, ["harbour", "*", "../harbour", "harbour`.`ships"])
     assert catalog.count() == 4
     answers = [row.output_text for row in seed_corpus(catalog.where("table_name = 'ships'")).collect()]
     queries = [answer for answer in answers if answer.startswith(("SELECT", "WITH"))]
-    assert len(queries) >= 4 and set(statuses(spark, harbour, queries).values()) == {"ok"}
+    assert len(queries) >= 4 and set(statuses(spark, layout, queries).values()) == {"ok"}
 
 
 def test_two_generators_are_benchmarked_in_one_call_without_a_catalog(spark, harbour, tmp_path):

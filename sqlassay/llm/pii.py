@@ -8,7 +8,6 @@ are always redacted.
 
 from __future__ import annotations
 
-import bisect
 import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -31,6 +30,7 @@ from sqlassay.llm.pii_spans import (
     Span,
     candidate_spans,
     certain_spans,
+    outside,
     span_features,
 )
 from sqlassay.llm.tasks import Columns, map_texts, text_function, transposed
@@ -84,6 +84,7 @@ def personal_data(text: ColumnOrName, model: PiiModel) -> Column:
     A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``probability``. Spans come by kind, certain
     kinds first, and then by start. A candidate inside a certain span or a longer selected one adds nothing and is left
     out; of two in the same place the likelier stays. Spans that overlap are redacted as one. A null text is empty.
+    A text of any length is searched whole, in one task, in time in proportion to it.
     """
 
     def of_chunk(texts: pa.Array) -> pa.Array:
@@ -98,7 +99,7 @@ def _label_candidates(chunk: pa.RecordBatch) -> Columns:
     for text, spans, draw in zip(*chunk.to_pydict().values()):
         truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or () if span}
         for kind, spans in itertools.groupby(candidate_spans(text), lambda span: span.kind):
-            telling = _outside(list(spans), [span for span in truth if span.kind != kind])
+            telling = outside(list(spans), [span for span in truth if span.kind != kind])
             rows += [(draw, kind, span_features(text, span), span in truth) for span in telling]
     return transposed(rows, 4)
 
@@ -113,7 +114,7 @@ def _threshold(probability: np.ndarray, right: np.ndarray, precision: float) ->
 
 def _examine(text: str, model: PiiModel) -> tuple[list[tuple], str]:
     found = [(span, 1.0) for span in certain_spans(text)]
-    found += _selected(text, _outside(candidate_spans(text), [span for span, _ in found]), model)
+    found += _selected(text, outside(candidate_spans(text), [span for span, _ in found]), model)
 
     kept, parts, reach = [], [], 0
     for span, probability in sorted(found, key=lambda pair: (pair[0].start, -pair[0].end, -pair[1])):
@@ -126,13 +127,6 @@ def _examine(text: str, model: PiiModel) -> tuple[list[tuple], str]:
     return sorted(kept, key=lambda span: kinds.index(span[0])), "".join([*parts, text[reach:]])
 
 
-def _outside(candidates: list[Span], spans: list[Span]) -> list[Span]:
-    """The candidates that don't lie within one of ``spans``."""
-    spans = sorted(spans, key=lambda span: span.start)
-    starts, reach = [span.start for span in spans], [0, *itertools.accumulate((span.end for span in spans), max)]
-    return [span for span in candidates if span.end > reach[bisect.bisect(starts, span.start)]]
-
-
 def _selected(text: str, candidates: list[Span], model: PiiModel) -> Iterator[tuple[Span, float]]:
     for first in range(0, len(candidates), _CANDIDATES_PER_CALL):
         spans = candidates[first : first + _CANDIDATES_PER_CALL]

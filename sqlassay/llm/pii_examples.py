@@ -5,6 +5,7 @@ Values are drawn at random from the formats below and planted in excerpts of the
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import string
@@ -13,14 +14,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sqlassay.errors import require
 from sqlassay.llm.documents import excerpt, texts_of, uniform
 from sqlassay.llm.pii_spans import Span, account_remainder, passes_luhn
 from sqlassay.llm.tasks import Columns, map_batches, transposed
 from sqlassay.sources.workspace import stored
 
-_CONTEXTS = 500
-_CONTEXT_CHARS = 120
-
 # In a format, <d4> stands for four characters of the alphabet d, and <d4-8> for four to eight.
 _ALPHABETS = {
     "d": string.digits,
@@ -30,15 +29,29 @@ _ALPHABETS = {
     "h": "0123456789abcdef",
     "k": string.ascii_uppercase + "234567",
     "a": string.ascii_letters + string.digits,
+    "b": string.ascii_letters + string.digits + "+/",
+    "t": string.ascii_letters + string.digits + "-_",
     "p": string.ascii_letters + string.digits + "!#$%&*",
 }
-_DATES = ("19<d2>-0<n1>-1<d1>", "200<d1>-1<d1>-2<d1>", "<n1>/<n1>/19<d2>", "2<d1>.0<n1>.19<d2>", "0<n1>/1<d1>/<d2>")
+_DATES = (
+    *("19<d2>-0<n1>-1<d1>", "200<d1>-1<d1>-2<d1>", "<n1>/<n1>/19<d2>", "2<d1>.0<n1>.19<d2>", "0<n1>/1<d1>/<d2>"),
+    *("1<d1> March 19<d2>", "October <n1>, 19<d2>", "<n1>. Juli 200<d1>", "2<d1> de enero de 19<d2>", "4th May 19<d2>"),
+)
+_BASE64_LINES = ("<b64>\n" * 2 + "<b22>==", "<b64>\n" * 5 + "<b44>", "<b70>\n" * 24 + "<b11>=", "<b64>\\n" * 3 + "<b8>")
+_PASSWORD_NAMES = ("password", "passwd", "DB_PASSWORD", "Passwort")
 _SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "SECRET_KEY", "Passwort")
 _SETTING_NAMES = ("name", "title", "color", "mode", "path", "note", "status", "<l3-9>")
 _ASSIGNMENTS = ("={}", ": {}", ' = "{}"', "='{}'", '": "{}"')
 # Next to other digits a number runs together with them, and fails the test of the certain kinds.
 _AMID_NUMBERS = ("{}", "{}", "<n1-3> {}", "<n3>-<d4> {}", "{} <d9-12>", "{} <n2>.<n2>")
 
+
+def _armoured(*labels: str) -> tuple[str, ...]:
+    bodies = itertools.cycle(_BASE64_LINES[:3])
+    endings = ((label, ending) for label in labels for ending in (f"\n-----END {label}-----", ""))
+    return tuple(f"-----BEGIN {label}-----\n{next(bodies)}{ending}" for label, ending in endings)
+
+
 # The kind, or None for a harmless look-alike; the phrases that a value may stand in; and the formats of the value.
 _PLANTS = (
     (
@@ -52,6 +65,7 @@ _PLANTS = (
             "<l4-8><d2>[at]<l3-9>.net",
             "<l3-9> at <l3-9> dot co dot uk",
             "<l3-9> @ <l3-9>.com",
+            "<l20-70> at <l3-50> dot org",
         ),
     ),
     (None, ("{}", "see {}"), ("<l3-9> at <l3-9>.<l2-3>", "<l3-9> at www.<l3-9>.com", "https://<l7>.org/<l3-9>/<d2-6>")),
@@ -104,7 +118,35 @@ _PLANTS = (
         tuple(name + assignment for name in _SECRET_NAMES for assignment in _ASSIGNMENTS),
         ("<h12-64>", "<a8-48>", "<p8-16>", "<l5-9><d1-4>"),
     ),
-    ("secret", ("Bearer {}", "token {}", "the key is {}"), ("<h24-64>", "<a20-48>")),
+    ("secret", ("Bearer {}", "token {}", "the key is {}"), ("<h24-64>", "<a20-48>", "<b100-900>")),
+    ("secret", tuple(name + assignment for name in _PASSWORD_NAMES for assignment in _ASSIGNMENTS), ("<l6-14>",)),
+    (
+        "secret",
+        ("my password is {}", "the password was {}", 'the passphrase is "{}"', "the secret is {}"),
+        ("<l4-8><d1-2><l4-8>", "<l5-9><d1-4>", "<p8-16>"),
+    ),
+    (
+        "secret",
+        ("Bearer {}", "Authorization: Bearer {}", "token={}", 'api_key = "{}"', "password: {}", "token {}"),
+        ("<a12-40>.<a12-200>.<a12-86>", "<t20-300>.<t20-900>.<t43>", "<u2>.<t22>.<t43>", "<t24>.<t6>.<t27-38>"),
+    ),
+    ("secret", ("{}", "Bearer {}", "session={}"), ("eyJ<t17-60>.eyJ<t20-400>.<t43-86>",)),
+    ("secret", ("{}", "key:\n{}", '"private_key": "{}"'), _armoured("PRIVATE KEY", "RSA PRIVATE KEY")),
+    (None, ("{}", "key:\n{}", '"public_key": "{}"'), _armoured("PUBLIC KEY", "CERTIFICATE")),
+    ("secret", ("private key:\n{}", "secret: {}", 'key = "{}"'), _BASE64_LINES),
+    (None, ("{}", "image:\n{}", "checksum {}"), (*_BASE64_LINES, "<h40>\n<h40>\n<h40>")),
+    # Prose and code use the words that announce a secret, too.
+    (
+        None,
+        ("The key: {}", "Her secret: {}", "primary key: {}", "token: {}", "the key is {}", "the password is {}"),
+        ("<l6-14>", "<l6-14>", "<u1><l5-11>", "<l3-9>_<l2-8>", "<l4-8>-<l4-8>", "<l3-7><u1><l3-7>"),
+    ),
+    (
+        None,
+        ("token = {}", "key = {}", "key={}", "secret = {}", "password = {}", "api_key={}"),
+        ("<l4-9>.<l3-8>(<l1-6>)", "<l3-6>_<l4-8>()", "self.<l3-8>_<l3-8>", "<l4-8>[<l1-6>]", "<l12-20>.<l12-20>"),
+    ),
+    (None, ("{}", "import {}"), ("<l12-18>.<l12-18>.org", "<l12-14>.<u1><l6-9><u1><l6-9><d1>", "<h32>.<h16>")),
     ("secret", ("{}",), ("AKIA<k16>", "ASIA<u16>", "AIza<a35>", "ghp_<a36>", "sk-<a32-48>", "xoxb-<d11>-<a24>")),
     (None, ("{}", "commit {}", "sha1: {}", "checksum={}", "build {}"), ("<h32>", "<h40>", "<h64>")),
     (None, ("{}",), ("A<u19>", "<l6-10>_<l6-10>_v<d1-2>", "<l4-8>-<l4-8>-<l4-8>-20<d2>", "<l3-8>/<l5-9>/<l6><d1>")),
@@ -116,14 +158,18 @@ _PLANTS = (
 )
 
 
-def planted_examples(docs: DataFrame, count: int = 8000) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, count: int = 12_000, excerpt_count: int = 500, excerpt_chars: int = 120
+) -> DataFrame:
     """``count`` short rows of ``text`` and the ``spans`` of personal data in it, as ``train_pii_model`` takes them.
 
-    The surrounding words come from a few hundred excerpts of ``docs``, less all that might be personal themselves.
+    The surrounding words come from at most ``excerpt_count`` excerpts of ``excerpt_chars`` characters, less all that
+    might be personal themselves. A null text is empty, and with an empty table the values stand alone.
     """
-    drawn = texts_of(docs.where(uniform("doc_id") * docs.count() < 2 * _CONTEXTS))
-    drawn = drawn.select(uniform("doc_id").alias("draw"), excerpt(_CONTEXT_CHARS).alias("text"))
-    excerpts = [row.text for row in drawn.orderBy("draw", "text").limit(_CONTEXTS).collect()]
+    require(min(excerpt_count, excerpt_chars) > 0, "excerpt_count and excerpt_chars must be positive.")
+    drawn = texts_of(docs.where(uniform("doc_id") * docs.count() < 2 * excerpt_count))
+    drawn = drawn.select(uniform("doc_id").alias("draw"), excerpt(excerpt_chars).alias("text"))
+    excerpts = [row.text for row in drawn.orderBy("draw", "text").limit(excerpt_count).collect()]
     contexts = [[word for word in text.split() if word.strip(".,").isalpha()] for text in excerpts or [""]]
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from typing import NamedTuple
 
@@ -48,30 +50,55 @@ CERTAIN_KINDS = ("email", *_CERTAIN_NUMBERS)
 _AT = r"(?: ?[\[({]at[\])}] ?| at | @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 
-# Each generator is lax on purpose and ignores the others. Its first group is the span. A secret runs to the end of its
-# token, which each pattern scans only once; all other repeats are bounded.
+# How months begin in English, German, French and Spanish.
+_MONTH = (
+    r"(?:jan|ene|f[eé][bv]|m[aä]r|a[pvb]r|ma[iy]|ju[inl]|aug|ago|ao[uû]|sep|o[ck]t|nov|d[eéi][cz])[a-zû]{0,7}+\.?"
+)
+_DAY = r"\d{1,2}(?:st|nd|rd|th|er|\.)?"
+_KEY_PART = r"[\w+/-]++={0,2}"
+_TWO_LONG_PARTS = r"[\w+/.-]*?[\w-]{12}={0,2}\.(?:[\w+/-]{1,11}+\.)?[\w-]{12}"
+_KEY_LINE = r"[a-z0-9+/]{40,}+"
+_LAST_KEY_LINE = r"(?-i:(?![A-Z]?[a-z]++(?![\w+/=])))(?:[a-z0-9+/=]{4})++(?!\w)"
+_GAP = r"(?:\s|\\n)*+"
+_LINE_BREAK = r"(?:\r?\n[ \t]*+|\\n)"
+
+# Secrets of several parts: an armoured block with its headers and any end, lines of base64, and a dotted token with two
+# long parts. None of their parts is a candidate by itself, so they are redacted whole or not at all.
+_COMPOUND_SECRET = re.compile(
+    rf"-----BEGIN [a-z0-9 ]++-----(?:{_GAP}(?:[a-z-]++: [^\n\\]*+|[a-z0-9+/=]{{16,}}+))++"
+    rf"(?:(?:{_GAP}[a-z0-9+/=]++){{0,2}}{_GAP}-----END [a-z0-9 ]++-----|{_LINE_BREAK}{_LAST_KEY_LINE})?"
+    rf"|(?<![\w+/]){_KEY_LINE}(?:{_LINE_BREAK}{_KEY_LINE})++(?:{_LINE_BREAK}{_LAST_KEY_LINE})?=*+"
+    rf"|(?<![\w+/.-])(?={_TWO_LONG_PARTS}){_KEY_PART}(?:\.{_KEY_PART})++",
+    re.ASCII | re.IGNORECASE,
+)
+
+# Each generator is lax on purpose and ignores the others. Its first group is the span. An address or a secret runs to
+# the end of its token, which each pattern scans only once; all other repeats are bounded.
 _GENERATORS = [
     (kind, re.compile(pattern, re.ASCII | re.IGNORECASE))
     for kind, pattern in (
-        ("spelled_email", rf"\b([\w.+-]{{1,40}}+{_AT}[\w-]{{1,40}}(?:{_DOT}[a-z][\w-]{{1,20}}){{1,4}})"),
+        ("spelled_email", rf"(?<![\w.+-])[.+-]*+([\w.+-]++{_AT}[\w-]++(?:{_DOT}[a-z][\w-]++)++)"),
         ("phone_number", r"(?<![\w+])(\(?\d{2,5}(?:\)?[ ./-]?\d{2,8}){1,4})\b"),
         ("phone_number", r"(?<![\w+])((?:\+\d{1,3}[ .-]?)?\(?\d{2,3}\)?[ .-]?\d{3,4}[ .-]\d{4})\b"),
         ("card_number", r"\b(?=(\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5}))\b)"),
         ("national_id", r"\b(\d{3}[ -]?\d{2}[ -]?\d{4}|[a-z]{0,2}\d{6,11}[a-z]?)\b"),
         ("bank_account", r"\b([a-z]{2}\d{2}(?-i:(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?))\b"),
         ("birth_date", r"\b(\d{1,4}[./-]\d{1,2}[./-]\d{2,4})\b"),
+        ("birth_date", rf"\b((?:{_DAY} (?:of |de )?{_MONTH}|{_MONTH} {_DAY}),? (?:de )?\d{{4}})\b"),
         ("device_address", r"(?<![\w:])([0-9a-f]{1,4}(?:(?:::?|-)[0-9a-f]{1,4}){2,7})\b"),
         ("secret", r"""[=:] ?["']?([^\s"']{5,}[^\s"'.,;])"""),
+        ("secret", r"""\b(?:password|passphrase|secret|token|key) (?:is|was) ["']?([^\s"']{5,}[^\s"'.,;])"""),
         # A setting inside a longer value, such as a URL or a connection string, which the pattern above takes whole.
         ("secret", r"""[?&;,|][\w.-]++[=:] ?["']?([^\s"'?&;,|]{5,}[^\s"'?&;,|.])"""),
-        ("secret", r"(?<![\w+/-])(?=[a-z_+/-]*+\d|(?-i:A[A-Z]{19}\b))([\w+/-]{16,}+={0,2})"),
+        ("secret", r"(?<![\w+/-])(?=[a-z_+/-]*+\d|[a-z]{32}|(?-i:A[A-Z]{19}\b))([\w+/-]{16,}+={0,2})"),
     )
 ]
 LEARNED_KINDS = tuple(dict.fromkeys(kind for kind, _ in _GENERATORS))
 
 # Personal data of every kind holds or follows one of these. Looking for them first spares most texts all patterns.
-TELLTALE = r"[0-9@=:\[({]|(?i: dot )|A[A-Z]{19}|(?:-[A-Fa-f]{2}){5}"
+TELLTALE = r"[0-9@=:\[({]|(?i: dot |pass(?:word|phrase) )|-----BEGIN|eyJ|AIza|Bearer|A[A-Z]{19}|(?:-[A-Fa-f]{2}){5}"
 
+_PASSWORD_WORDS = "password|passphrase|passwd|pwd|passwort|contraseña"
 # Words that tell what the value after them is: a group for each learned kind, and one for what is not personal.
 _CUES = [
     re.compile(rf"(?<![a-z])(?:{words})(?![a-z])")
@@ -83,13 +110,13 @@ _CUES = [
         "iban|account|transfer|bank|konto|cuenta|compte",
         "born|birth|birthday|dob|geboren|nacido|née?",
         "mac|ipv6|address|device|client",
-        "password|passwd|pwd|secret|token|key|apikey|bearer|auth|passwort|contraseña",
+        f"{_PASSWORD_WORDS}|secret|token|key|apikey|bearer|auth",
         "order|invoice|isbn|sku|part|version|build|commit|sha1?|md5|checksum|ticket|total|pages|published|updated",
     )
 ]
 _CUE_REACH = 40
 # How well-known services start their keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk-", "sk_live_", "xoxb-")
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "eyJ", "ghp_", "sk-", "sk_live_", "xoxb-")
 
 
 def certain_spans(text: str) -> list[Span]:
@@ -109,7 +136,15 @@ def certain_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str) -> list[Span]:
     found = (Span(kind, *match.span(1)) for kind, pattern in _GENERATORS for match in pattern.finditer(text))
-    return list(dict.fromkeys(found))
+    compounds = [Span("secret", *match.span()) for match in _COMPOUND_SECRET.finditer(text)]
+    return outside(list(dict.fromkeys(found)), compounds) + compounds
+
+
+def outside(candidates: list[Span], spans: list[Span]) -> list[Span]:
+    """The candidates that don't lie within one of ``spans``."""
+    spans = sorted(spans, key=lambda span: span.start)
+    starts, reach = [span.start for span in spans], [0, *itertools.accumulate((span.end for span in spans), max)]
+    return [span for span in candidates if span.end > reach[bisect.bisect(starts, span.start)]]
 
 
 def span_features(text: str, span: Span) -> list[float]:
@@ -133,7 +168,10 @@ def span_features(text: str, span: Span) -> list[float]:
         len(groups),
         len(groups[0]),
         len(groups[-1]),
-        *map(value.count, " -.:/([+"),
+        *map(value.count, " -.:/([+_\n"),
+        len(re.findall("[!#$%&*]", value)),
+        "PRIVATE KEY" in value,
+        value.startswith("-----"),
         value.lower().count("dot"),
         value.startswith(KEY_PREFIXES),
         value.lstrip("(").startswith("0"),
@@ -141,6 +179,8 @@ def span_features(text: str, span: Span) -> list[float]:
         13 <= len(digits) <= 19 and passes_luhn(digits),
         15 <= len(plain) <= 34 and account_remainder(plain) == 1,
         bool(re.search(r"""[=:] ?["']?$""", before)),
+        bool(re.search(rf"""(?:{_PASSWORD_WORDS})["']? ?[=:] ?["']?$""", before)),
+        before.endswith(("'", '"')),
         bool(re.search(r"\d[./:-]?$", before) or re.match(r"[./:-]?\d", after)),
         bool(re.search(r"\d\)? $", before) or re.match(r" \d", after)),
         own_distance,

@@ -27,7 +27,6 @@ from sqlassay.sources.small_tables import small_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
-EXCERPT_CHARS = 200
 
 _FEATURE_BITS = 17
 _LEXICON_BITS = 20
@@ -50,13 +49,13 @@ class LanguageModel(NamedTuple):
     crf: Crf
 
 
-def train_language_model(docs: DataFrame, sample_size: int = 3000) -> LanguageModel:
+def train_language_model(docs: DataFrame, sample_size: int = 3000, excerpt_chars: int = 200) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows without a language are ignored.
 
-    The lexicon covers all rows. The weights are fitted on at most ``sample_size`` excerpts of ``EXCERPT_CHARS``
+    The lexicon covers all rows. The weights are fitted on at most ``sample_size`` excerpts of ``excerpt_chars``
     characters, about equally many per language. Without any labelled row the model knows only ``UNDETERMINED``.
     """
-    require(sample_size > 0, "sample_size must be positive.")
+    require(min(sample_size, excerpt_chars) > 0, "sample_size and excerpt_chars must be positive.")
     docs = docs.where(F.col("lang").isNotNull())
     sizes = sorted(docs.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()) or [(UNDETERMINED, 0)]
     if len(sizes) > MAX_LANGUAGES:
@@ -68,7 +67,7 @@ def train_language_model(docs: DataFrame, sample_size: int = 3000) -> LanguageMo
     lexicon = _count_lexicon(labelled.select("text", "label"), len(sizes))
     draw = uniform("doc_id") * F.col("documents")
     sample = labelled.where(draw < 1.2 * sample_size / len(sizes))
-    sample = sample.select(draw.alias("draw"), excerpt(EXCERPT_CHARS).alias("text"), "label")
+    sample = sample.select(draw.alias("draw"), excerpt(excerpt_chars).alias("text"), "label")
     chains, word_labels = _spliced(sample.orderBy(*sample.columns).limit(sample_size).toArrow(), lexicon)
     crf = fit_crf(chains, word_labels, (len(sizes), 1 << _FEATURE_BITS))
     return LanguageModel([language for language, _ in sizes], lexicon, crf)
@@ -77,9 +76,13 @@ def train_language_model(docs: DataFrame, sample_size: int = 3000) -> LanguageMo
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row, from its whole ``text`` alone: ``doc_id``, ``lang_pred``, ``score`` and ``segments``.
 
-    ``score`` is the expected share of words in ``lang_pred``, the language with the greatest; of equal ones the first
-    by name wins. ``segments`` are the runs of words of one language, as spans of code points. A text that is null or
-    has no letter is ``UNDETERMINED``, with score 0. Rows don't affect each other, so ids may be null or repeated.
+    ``score`` is the expected share of letters in ``lang_pred``, the language with the greatest; of equal ones the first
+    by name wins. Letters count rather than words, because a script without spaces makes one word of a whole clause.
+    ``segments`` are the runs of words of one language, as spans of code points.
+
+    A text that is null or has no letter is ``UNDETERMINED``, with score 0. Rows don't affect each other, so ids may be
+    null or repeated, and an empty table gives no rows. A text of any length is labelled whole, in one task, with time
+    and memory in proportion to it.
     """
     return map_texts(texts_of(docs), functools.partial(_label, model=model), _RESULT)
 
@@ -138,7 +141,8 @@ def _label(chunk: pa.RecordBatch, model: LanguageModel) -> Columns:
     texts = [text if any(map(str.isalpha, text)) else "" for text in chunk["text"].to_pylist()]
     words, names = Words(texts, letters), pa.array([*model.languages, UNDETERMINED])
     marginals, doc = model.crf.marginals(_chains(words, model.lexicon)), words.owners()
-    shares = np.array([np.bincount(doc, row, len(chunk)) for row in marginals]) / np.maximum(words.counts, 1)
+    shares = np.array([np.bincount(doc, row * (words.ends - words.starts), len(chunk)) for row in marginals], float)
+    shares /= np.maximum(shares.sum(axis=0), 1)
     best = np.where(words.counts > 0, shares.argmax(axis=0), len(model.languages))
 
     label = marginals.argmax(axis=0)

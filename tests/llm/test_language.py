@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 
 from sqlassay.llm import crf
+from sqlassay.llm.arrays import mix
 from sqlassay.llm.language import identify_languages, train_language_model
 from sqlassay.llm.queries import document_languages
+from sqlassay.llm.words import Words, letters
 from sqlassay.sources.small_tables import small_table
 from tests.helpers import load
 from tests.llm.corpora import SYLLABLES, documents, odd_documents, prose
@@ -63,9 +65,50 @@ def test_words_of_code_switched_text_get_their_own_language(spark, model):
 
 def test_the_whole_text_decides(spark, model):
     chance = random.Random(3)
-    text = prose(chance, 40_000, "en") + " " + prose(chance, 60_000, "fi")
-    (row,) = identify_languages(documents(spark, [text]), model).collect()
-    assert (row.lang_pred, row.score) == ("fi", pytest.approx(0.6, abs=0.02))
+    parts = prose(chance, 40_000, "en"), prose(chance, 60_000, "fi")
+    (row,) = identify_languages(documents(spark, [" ".join(parts)]), model).collect()
+    english, finnish = (sum(map(str.isalpha, part)) for part in parts)
+    assert (row.lang_pred, row.score) == ("fi", pytest.approx(finnish / (english + finnish), abs=0.02))
+
+
+def test_a_script_without_spaces_counts_by_its_letters(spark):
+    chance = random.Random(4)
+
+    def ideographs(count):
+        return "".join(chr(0x4E00 + chance.randrange(300)) for _ in range(count))
+
+    rows = [("，".join(map(ideographs, [12] * 8)), "zh") for _ in range(40)]
+    rows += [(prose(chance, 60), "en") for _ in range(40)]
+    labelled = small_table(spark, [(at, *row) for at, row in enumerate(rows)], "doc_id long, text string, lang string")
+    texts = [f"{ideographs(300)} {prose(chance, 14)}", f"{ideographs(10)} {prose(chance, 14)}"]
+    found = identify_languages(documents(spark, texts), train_language_model(labelled, excerpt_chars=80))
+    assert [row.lang_pred for row in sorted(found.collect())] == ["zh", "en"]
+
+
+def test_scores_equal_word_by_word_features_and_all_labellings(spark, model):
+    def bucket(text, bits):
+        return int(Words([text], letters).hashes[0]) >> 64 - bits
+
+    def evidence(word):
+        grade = model.lexicon[[bucket(word, 20)]].astype(np.uint64)
+        templates = [[part] for size in (1, 2, 3, 4) for part in (word[:size], word[-size:])]
+        templates += [[word[at : at + size] for at in range(len(word) - size + 1)] for size in (1, 2, 3)]
+        features = [bucket(part, 17) ^ number for number, parts in enumerate(templates, 1) for part in parts]
+        return model.crf[0][:, [int(mix(grade)[0]) >> 47, *features]].sum(axis=1)
+
+    def vote(text):
+        words, shares = text.split(), np.zeros(len(model.languages))
+        scores = list(map(evidence, words))
+        for labels in itertools.product(range(len(shares)), repeat=len(words)):
+            steps = sum(model.crf[1][pair] for pair in itertools.pairwise(labels))
+            odds = np.exp(steps + sum(own[label] for own, label in zip(scores, labels)), dtype=float)
+            np.add.at(shares, list(labels), odds * np.array([*map(len, words)]))
+        return model.languages[shares.argmax()], pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+
+    chance = random.Random(5)
+    texts = [" ".join(prose(chance, 1, chance.choice(list(SYLLABLES))) for _ in range(5)) for _ in range(20)]
+    rows = sorted(identify_languages(documents(spark, texts), model).collect())
+    assert [row[1:3] for row in rows] == [*map(vote, texts)]
 
 
 def test_odd_rows(spark, model):

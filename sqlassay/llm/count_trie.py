@@ -84,7 +84,7 @@ def _letter_groups(words: DataFrame, count: int) -> list[str]:
         lightest = weights.index(min(weights))
         groups[lightest] += letter
         weights[lightest] += weight
-    return [group for group in groups if group]
+    return [group for group in groups if group] or [""]
 
 
 def _walk_top(words: DataFrame, groups: list[str], subtrie_words: int) -> DataFrame:
@@ -102,15 +102,16 @@ def _walk_top(words: DataFrame, groups: list[str], subtrie_words: int) -> DataFr
     arrived, spent, is_small = [], F.col("spent"), F.col("residents") <= subtrie_words
     numbers = F.count_if(spent == _NOTHING).alias("residents"), F.count("*").alias("searches")
     changes = F.when(spent == _NOTHING, F.lit([0, -1])).when(spent == _DEFICIT, F.lit([0, 1])).otherwise(F.lit([0]))
-    for level in range(len(groups) + 1):
+    for level in range(len(groups)):
+        walking = walking.withColumn("change", F.explode(changes))
+        child = F.xxhash64("node", count_at(level) + F.col("change"))
+        walking = walking.select("word", "n", child.alias("node"), (spent + F.abs("change")).alias("spent"))
         nodes, most = stored_and_counted(walking.groupBy("node").agg(*numbers), F.max("residents"))
         placed = stored(join_lookup(walking, nodes.where("residents > 0"), ["node"], "inner"))
-        if level == len(groups) or most <= subtrie_words:
+        if level == len(groups) - 1 or most <= subtrie_words:
             break
         arrived.append(placed.where(is_small))
-        walking = placed.where(~is_small).withColumn("change", F.explode(changes))
-        child = F.xxhash64("node", count_at(level) + F.col("change"))
-        walking = walking.select("word", "n", child.alias("node"), (spent + F.abs("change")).alias("spent"))
+        walking = placed.where(~is_small)
     return functools.reduce(DataFrame.union, arrived, placed)
 
 
@@ -136,7 +137,7 @@ class _Spellings:
         return np.array([hashed(self.starts, self.starts + lengths // 2), hashed(ends - (lengths + 1) // 2, ends)])
 
     def differences(self, word: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last place in ``other``, which is no longer, that differs when the starts or ends are aligned."""
+        """Where ``other``, which is not longer, first differs with aligned starts, and last with aligned ends."""
         lengths = self.lengths[other]
         places, firsts = ranges(0, lengths), offsets(lengths)[:-1]
 
@@ -214,7 +215,9 @@ def _near_pairs(
                 yield words[step[near]], other[near]
 
 
-def _is_new_edit(spellings: _Spellings, word: np.ndarray, other: np.ndarray, spent: np.ndarray, half: int) -> np.ndarray:
+def _is_new_edit(
+    spellings: _Spellings, word: np.ndarray, other: np.ndarray, spent: np.ndarray, half: int
+) -> np.ndarray:
     """Whether one edit makes ``other`` of ``word``. A pair met by both halves, or from both ends, counts once."""
     first, last = spellings.differences(word, other)
     is_edit = np.where(spent == _DEFICIT, last < first, last == first)

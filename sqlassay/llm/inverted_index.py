@@ -37,7 +37,7 @@ _SCHEMA = "shard long, term string, size int, places array<int>, counts array<in
 
 @dataclass(frozen=True)
 class Bm25:
-    """BM25 in integers, so that a score doesn't depend on the order of its sum. ``k1`` is in tenths, ``b`` in percent."""
+    """BM25 in integers, so that a sum doesn't depend on its order. ``k1`` is in tenths, ``b`` in percent."""
 
     k1: int = 8
     b: int = 90

@@ -20,6 +20,8 @@ from sqlassay.llm.quality import score_quality
 from sqlassay.llm.substrings import remove_repeats
 from sqlassay.llm.tokens import default_tokenizer_file, token_pieces
 from sqlassay.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_host_words, train_url_model
+from sqlassay.sources import files
+from sqlassay.sources.tables import table_path
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -105,10 +107,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's URL, by ``URL_RULES`` or else by how much it looks like those of unwanted sites.
 
-    These rules pick sections of known sites. Models trained on their verdicts would block the same sections everywhere.
+    The models learn from the table ``url_labels`` (``url``, ``rejected``) if there is one, and else from the words in
+    the hosts. These rules pick sections of known sites, so their verdicts would teach to block those everywhere.
     """
-    pages = read_corpus(spark, data_dir, "pages")
-    return filter_urls(pages, URL_RULES, train_url_model(label_by_host_words(pages)))
+    pages, has_labels = read_corpus(spark, data_dir, "pages"), files.find(spark, table_path(data_dir, "url_labels"))
+    labelled = read_corpus(spark, data_dir, "url_labels") if has_labels else label_by_host_words(pages)
+    return filter_urls(pages, URL_RULES, train_url_model(labelled))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +174,9 @@ WITH token AS (
     SELECT is_item, id, unnest(regexp_extract_all(
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), posting AS (
     SELECT id AS doc_id, term, count(*) AS tf FROM token WHERE NOT is_item GROUP BY ALL
 ), corpus AS (

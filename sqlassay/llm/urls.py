@@ -2,7 +2,7 @@
 
 One variable-order Markov model is counted over all accepted URLs and one over all rejected ones. Each predicts a byte
 from the longest context that it has seen, smoothed toward shorter contexts by Witten-Bell interpolation. A URL's score
-is the difference of its log likelihoods per byte, calibrated into a probability on held-out URLs.
+is the difference of its log likelihoods per byte, calibrated into a probability on hosts that the models haven't seen.
 
 The models are Spark tables of all counts, so they grow with the input, and URLs are scored by joins with them.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from sqlassay.errors import require
 from sqlassay.functions.expressions import ColumnOrName
 from sqlassay.llm.arrays import offsets, owners, ranges
-from sqlassay.llm.documents import text_or_empty, uniform
+from sqlassay.llm.documents import text_or_empty
 from sqlassay.llm.logistic import Logistic, fit_logistic, probability_of
 from sqlassay.llm.tasks import lists, map_batches, tallies, text_chunks, text_function, utf8
 from sqlassay.operators.partitioning import join_lookup
@@ -45,7 +45,7 @@ BROADCAST_GRAMS = 100_000
 _MAX_CONTEXT = 5
 # UTF-8 never uses this byte; it stands before the start of a URL and at its end.
 _EDGE = 0xFF
-_CALIBRATION_SHARE = 0.2
+_FOLDS = 3
 _LABELS = ("accepted", "rejected")
 # Multiples of this add up without rounding, so a score doesn't depend on the order in which its terms arrive.
 _SCORE_UNIT = 2.0**-32
@@ -131,36 +131,47 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_SITE_W
     return pages.select("url", url_host("url").rlike(whole_word).alias("rejected"))
 
 
+def host_fold(url: ColumnOrName) -> Column:
+    """The part of the hosts that a URL is held out with."""
+    return F.pmod(F.xxhash64(url_host(url)), F.lit(_FOLDS))
+
+
 def train_url_model(labelled: DataFrame) -> UrlModel:
     """Count the n-grams of every ``url`` whose ``rejected`` is not null.
 
-    Every n-gram is kept, however rare, in tables in the shared folder. Unless both classes are held out, the odds are
-    even.
+    Every n-gram is kept, however rare, in tables in the shared folder. For the calibration each URL is scored by models
+    that lack its host. If those can't tell the classes apart, as with a single rejected host, a score counts as it is.
+    Without both classes the odds are even.
     """
-    labelled = labelled.where(F.col("rejected").isNotNull()).select(
-        text_or_empty("url").alias("text"), "rejected", (uniform("url") < _CALIBRATION_SHARE).alias("held_out")
-    )
+    labelled = labelled.where(F.col("rejected").isNotNull())
+    labelled = labelled.select(text_or_empty("url").alias("text"), "rejected", host_fold("url").alias("fold"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in text_chunks(batches):
             grams, sizes = _longest_grams(chunk["text"])
-            rejected, held_out = (chunk[name].cast(pa.int64()).to_numpy() for name in ("rejected", "held_out"))
-            yield grams * 4 + np.repeat(2 * held_out + rejected, sizes)
+            rejected, fold = (chunk[name].cast(pa.int64()).to_numpy() for name in ("rejected", "fold"))
+            yield grams * 8 + np.repeat(2 * fold + rejected, sizes)
 
     counts = map_batches(labelled, lambda batches: tallies(keys(batches)), "key long, n long")
     counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n"))).select(
-        F.shiftright("key", 2).alias("longest"),
-        F.getbit("key", F.lit(1)).alias("held_out"),
+        F.shiftright("key", 3).alias("longest"),
+        (F.shiftright("key", 1) % 4).alias("fold"),
         F.getbit("key", F.lit(0)).alias("rejected"),
         "n",
     )
 
-    held_out = labelled.where("held_out").select(F.col("text").alias("url"), "rejected")
-    scored = with_log_ratio(held_out, _estimate(counts.where(F.col("held_out") == 0)))
-    # Scores are bounded, so rounding leaves a few thousand cells to fit the calibration on.
-    cells = sorted(scored.groupBy(F.round("log_ratio", 2), "rejected").count().collect())
+    present, cells = counts.select("fold", "rejected").distinct().collect(), []
+    for fold in range(_FOLDS):
+        if len({row.rejected for row in present if row.fold != fold}) == 2:
+            held_out = labelled.where(F.col("fold") == fold).select(F.col("text").alias("url"), "rejected")
+            scored = with_log_ratio(held_out, _estimate(counts.where(F.col("fold") != fold)))
+            # Scores are bounded, so rounding leaves a few thousand cells to fit the calibration on.
+            cells += sorted(scored.groupBy(F.round("log_ratio", 2), "rejected").count().collect())
     scores, rejected, weights = np.array(cells if len({cell.rejected for cell in cells}) == 2 else []).reshape(-1, 3).T
-    return UrlModel(_estimate(counts), fit_logistic(scores[:, None], rejected, weights))
+    calibration = fit_logistic(scores[:, None], rejected, weights)
+    if calibration.slopes[0] <= 0 and len({row.rejected for row in present}) == 2:
+        calibration = Logistic(np.ones(1), 0.0)
+    return UrlModel(_estimate(counts), calibration)
 
 
 def with_log_ratio(rows: DataFrame, models: MarkovModels) -> DataFrame:

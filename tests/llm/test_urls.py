@@ -112,6 +112,38 @@ def test_a_model_keeps_every_gram_sums_to_one_and_judges_held_out_urls(spark):
     assert np.mean([row.p_block for row in rows]) == pytest.approx(1 / 3, abs=0.02)
 
 
+def test_calibration_and_verdicts_on_unseen_hosts(spark, monkeypatch):
+    def host(url):
+        return url.split("/")[2]
+
+    calibrated = []
+
+    def watched(rows, models):
+        trained_bytes = models.contexts.where("context = 1").selectExpr("accepted_total + rejected_total").first()[0]
+        calibrated.append(({host(row.url) for row in rows.collect()}, trained_bytes))
+        return with_log_ratio(rows, models)
+
+    known = labelled_urls(7, 900)
+    with monkeypatch.context() as patched:
+        patched.setattr("sqlassay.llm.urls.with_log_ratio", watched)
+        model = trained(spark, known)
+    assert set().union(*(hosts for hosts, _ in calibrated)) == (seen := {host(url) for url, _ in known})
+    for hosts, trained_bytes in calibrated:
+        assert trained_bytes == sum(len(url.encode()) + 1 for url, _ in known if host(url) not in hosts)
+
+    urls, unwanted = map(np.array, zip(*(row for row in labelled_urls(8, 900) if host(row[0]) not in seen)))
+    verdicts = sorted(filter_urls(pages(spark, urls.tolist()), [], model).collect())
+    blocked = np.array([row.verdict == "block" for row in verdicts])
+    assert blocked[unwanted].mean() > 0.97 and blocked[~unwanted].mean() < 0.01
+
+
+def test_the_query_learns_from_a_table_of_labels_if_there_is_one(spark, tmp_path):
+    labels = [(f"https://{name}.org/{at}", name == "tulips") for name in ("tulips", "casino") for at in range(30)]
+    small_table(spark, labels, "url string, rejected boolean").write.parquet(f"{tmp_path}/url_labels.parquet")
+    pages(spark, ["https://tulips.org/new", "https://casino.org/new"]).write.parquet(f"{tmp_path}/pages.parquet")
+    assert [row.verdict for row in sorted(url_verdicts(spark, str(tmp_path)).collect())] == ["block", "allow"]
+
+
 def test_ties_block_and_without_both_classes_the_rest_is_allowed(spark):
     rules = [Rule("allow", "net", "/"), Rule("block", "net", "/")]
     rows = filter_urls(pages(spark, ["http://a.org/", *(f"http://a.net/{at}" for at in range(30))]), rules)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from sqlassay.llm.arrays import SpanHasher, offsets, owners, ranges, top_bits
-from sqlassay.llm.words import Words, letters
+from sqlassay.llm.words import Words, letters, shingles_of
 
 # About how many Latin letters a word is worth, and a character by the start of its Unicode name.
 _WORD_LETTERS = 6
@@ -34,7 +34,7 @@ class Units:
         if len(alone := np.flatnonzero(worth)):
             self.starts = np.union1d(np.union1d(words.starts, alone), np.setdiff1d(alone + 1, words.ends))
             self.ends = np.union1d(np.union1d(words.ends, alone + 1), np.setdiff1d(alone, words.starts))
-            self.hashes = words.hash_spans(self.starts, self.ends)
+            self.hashes = words.hash_words(self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, words.text_starts)
         self.text = owners(np.diff(self.bounds))
         self.hash_runs = SpanHasher(self.hashes)
@@ -51,6 +51,12 @@ class Units:
         return first[telling], np.minimum(last, end)[telling]
 
 
+def unit_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """``Words.shingles`` over units."""
+    units = Units(words)
+    return shingles_of(units.hashes, units.bounds, width)
+
+
 class RunIndex:
     """Runs to look for, each with its hash, its width in units and the number of its source."""
 
@@ -59,6 +65,7 @@ class RunIndex:
         self._hashes, self._sources, self._widths = hashes[order], sources[order], np.unique(widths).tolist()
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
         self._filter[top_bits(hashes, _FILTER_BITS)] = True
+        self.nbytes = hashes.nbytes + sources.nbytes + self._filter.nbytes
 
     def find(self, units: Units) -> Iterator[tuple[int, int, int]]:
         """The source and the bounds of every stretch of ``units`` that overlapping runs of one source cover."""

@@ -48,15 +48,20 @@ class Words:
         self.text_starts = offsets(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         self._codes = np.frombuffer(self.text.encode("utf-32-le"), np.uint32)
 
-        symbols = self.map_characters(alphabet)
+        self._symbols = symbols = self.map_characters(alphabet)
         self.starts, self.ends = np.flatnonzero(np.diff(symbols != 0, prepend=False)).reshape(-1, 2).T.copy()
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
         self.hash_spans = SpanHasher(symbols)
-        self.hashes = self.hash_spans(self.starts, self.ends)
-        for word in np.flatnonzero(self.ends - self.starts >= _LONG_WORD):
-            digest = hashlib.blake2b(symbols[self.starts[word] : self.ends[word]], digest_size=8).digest()
-            self.hashes[word] = int.from_bytes(digest)
+        self.hashes = self.hash_words(self.starts, self.ends)
+
+    def hash_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """``hash_spans`` for spans of any length."""
+        hashes = self.hash_spans(starts, ends)
+        for word in np.flatnonzero(ends - starts >= _LONG_WORD):
+            digest = hashlib.blake2b(self._symbols[starts[word] : ends[word]], digest_size=8).digest()
+            hashes[word] = int.from_bytes(digest)
+        return hashes
 
     def map_characters(self, function: Callable[[str], int]) -> np.ndarray:
         """The value of ``function`` at every position of ``text``. It is called once per distinct character."""
@@ -70,7 +75,12 @@ class Words:
         return owners(self.counts)
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all runs of ``width`` words, and their number per text. A shorter text is one shingle."""
-        sizes = np.maximum(self.counts - width + 1, 1)
-        firsts = ranges(self.bounds[:-1], sizes)
-        return SpanHasher(self.hashes)(firsts, firsts + np.repeat(np.minimum(self.counts, width), sizes)), sizes
+        return shingles_of(self.hashes, self.bounds, width)
+
+
+def shingles_of(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``width`` words, and their number per text. A shorter text is one shingle."""
+    counts = np.diff(bounds)
+    sizes = np.maximum(counts - width + 1, 1)
+    firsts = ranges(bounds[:-1], sizes)
+    return SpanHasher(hashes)(firsts, firsts + np.repeat(np.minimum(counts, width), sizes)), sizes

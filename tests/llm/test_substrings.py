@@ -10,7 +10,7 @@ import pytest
 from sqlassay.llm.queries import TEXTS_WITHOUT_REPEATS_SQL, texts_without_repeats
 from sqlassay.llm.substrings import remove_repeats
 from tests.helpers import assert_same_rows, duckdb_over
-from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, prose, split_words
+from tests.llm.corpora import ODD_TEXTS, TWIN_WORDS, documents, edited, odd_documents, prose, split_words
 
 
 def assert_equals_brute_force(result, texts, width):
@@ -45,6 +45,11 @@ def test_repeats_are_maximal_spans_and_the_rest_keeps_its_layout(spark):
     assert [(row.repeats, row.text) for row in rows] == [([(5, 13)], "😀 x\n\n\ty"), ([(0, 5), (8, 13)], " q ")]
 
 
+def test_words_of_one_polynomial_are_no_repeat(spark):
+    texts = [f"{prose(random.Random(2), 34)} {word}" for word in TWIN_WORDS]
+    assert [row.n_removed for row in remove_repeats(documents(spark, texts)).collect()] == [0, 0]
+
+
 def test_odd_rows(spark):
     assert_equals_brute_force(remove_repeats(odd_documents(spark), 4, 2), ODD_TEXTS, 4)
     assert remove_repeats(odd_documents(spark).limit(0)).collect() == []

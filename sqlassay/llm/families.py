@@ -21,6 +21,7 @@ from sqlassay.errors import require
 from sqlassay.llm.arrays import offsets, overlaps, run_bounds
 from sqlassay.llm.components import connect
 from sqlassay.llm.tasks import Columns, lists, map_groups, map_texts
+from sqlassay.llm.verbatim_runs import unit_shingles
 from sqlassay.llm.words import Words
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.sources.workspace import stored
@@ -73,7 +74,7 @@ def _with_core(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Two members share all of the consensus that neither lacks, and differ at most in what they lack or add."""
 
     def shingled(chunk: pa.RecordBatch) -> Columns:
-        shingles, counts = Words(chunk["text"].to_pylist()).shingles(similarity.shingle_words)
+        shingles, counts = unit_shingles(Words(chunk["text"].to_pylist()), similarity.shingle_words)
         return *chunk.drop_columns("text").columns, lists(offsets(counts), shingles.view(np.int64))
 
     schema = "doc_id long, family long, copies long, n_chars long, size long, shingles array<long>"
@@ -125,5 +126,5 @@ def _check_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
 
 def _jaccard(texts: list[str], shingle_words: int) -> np.ndarray:
     """The exact similarities between different texts."""
-    common, sizes = overlaps(*Words(texts).shingles(shingle_words))
+    common, sizes = overlaps(*unit_shingles(Words(texts), shingle_words))
     return common / (sizes[:, None] + sizes - common)

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from sqlassay.errors import require
 from sqlassay.llm.arrays import mix, offsets, run_bounds
 from sqlassay.llm.components import connect, connected_components
-from sqlassay.llm.documents import filter_by_ids, one_per_id, texts_of, uniform
+from sqlassay.llm.documents import filter_by_ids, id_table, one_per_id, texts_of, uniform
 from sqlassay.llm.families import Similarity, check_families
 from sqlassay.llm.tasks import Columns, byte_strings, map_groups, map_texts, utf8
+from sqlassay.llm.verbatim_runs import unit_shingles
 from sqlassay.llm.words import Words
 from sqlassay.operators.partitioning import join_lookup
 from sqlassay.sources.workspace import stored
@@ -81,9 +82,10 @@ def similar_documents(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> D
 
     Two documents are linked if their sets of shingles have at least the threshold's Jaccard similarity. ``n_links``
     counts the other documents linked to this one, copies included, and ``class_id`` is the smallest id that a chain
-    of links reaches. Words stand between ASCII white space and are compared unchanged. A text too short for a
-    shingle is one shingle, so null, empty and blank texts form one class. Null and repeated ids are settled by
-    ``one_per_id``, and an empty table gives no rows.
+    of links reaches. Words stand between ASCII white space and are compared unchanged; in scripts without spaces each
+    character is a word. A text too short for a shingle is one shingle, so null, empty and blank texts form one class.
+    Null and repeated ids are settled by ``one_per_id``, and an empty table gives no rows. A text of any length is
+    hashed whole, in one task, with about 50 bytes of memory per character.
     """
     texts = texts_of(one_per_id(docs))
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -113,7 +115,7 @@ def similar_documents(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> D
 def _embed(chunk: pa.RecordBatch, search: ChosenPaths) -> Columns:
     """The shingle that comes first in each of several random orders, and one byte of each as the sketch."""
     words = Words(chunk["text"].to_pylist())
-    shingles, sizes = words.shingles(search.shingle_words)
+    shingles, sizes = unit_shingles(words, search.shingle_words)
     tokens, starts = shingles.astype(np.uint32), offsets(sizes)[:-1]
     orders = mix(np.arange(1, _PLACES + 1, dtype=np.uint64)).astype(np.uint32) | 1
     embedding = np.column_stack([np.minimum.reduceat(tokens * order, starts) for order in orders]).ravel()

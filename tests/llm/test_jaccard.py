@@ -12,7 +12,7 @@ from sqlassay.llm.jaccard import ChosenPaths, similar_documents
 from sqlassay.llm.queries import near_duplicate_classes
 from sqlassay.sources.small_tables import small_table
 from tests.helpers import assert_same_rows, load
-from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_documents, prose, split_words
+from tests.llm.corpora import ODD_TEXTS, TWIN_WORDS, documents, edited, odd_documents, prose, split_words
 
 
 def smallest_connected(nodes, edges):
@@ -71,6 +71,14 @@ def test_a_flood_of_close_copies_is_settled_without_comparing_them(spark, monkey
     assert compared.value == 0
 
 
+def test_unspaced_near_copies_are_linked_and_words_of_one_polynomial_are_not(spark):
+    chance = random.Random(4)
+    ideographs = "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(2100))
+    texts = [ideographs, ideographs[:1000] + "道" + ideographs[1001:], ideographs[::-1], *TWIN_WORDS]
+    found = similar_documents(documents(spark, texts))
+    assert_same_rows(found, [(0, 0, 1), (1, 0, 1), (2, 2, 0), (3, 3, 0), (4, 4, 0)])
+
+
 def test_a_higher_recall_or_depth_takes_more_runs():
     assert ChosenPaths(max_depth=1).runs() < ChosenPaths().runs() < ChosenPaths(recall=0.99999).runs()
     assert ChosenPaths(threshold=1).runs() == 1

@@ -47,8 +47,8 @@ def query_names(sql: ColumnOrName) -> Column:
 
     Square brackets quote a name as double quotes do.
     """
-    levels = let(token_line(sql), _levels)
-    return F.when(sql_form(sql, DIALECT_QUOTES)["single_query"], let(levels, lambda line: _names(line, lambda path: [])))
+    names = let(let(token_line(sql), _levels), lambda line: _names(line, lambda path: []))
+    return F.when(sql_form(sql, DIALECT_QUOTES)["single_query"], names)
 
 
 def placed_names(sql: ColumnOrName) -> Column:

@@ -34,7 +34,7 @@ STATEMENT_WORDS = (*QUERY_WORDS, *WRITE_WORDS, "drop", "alter", "create", "show"
 NAME_CHAR = rf"[{WORD_CHARS}\p{{M}}]"
 NAME = f'(?:{NAME_CHAR}++|"[0-9A-F]*+")'
 
-# The marks that open a literal or a quoted name: in all SQL, and in the benchmark's dialect, which the schema guard reads.
+# The marks that open a literal or a quoted name: in all SQL, and in the dialect that the schema guard reads.
 PLAIN_QUOTES = "'\"`"
 DIALECT_QUOTES = PLAIN_QUOTES + "["
 
@@ -217,5 +217,5 @@ def _closing(quote: str) -> str:
 
 
 def _quoted(quotes: str) -> str:
-    """A pattern for closed quotes. A doubled quote stands for itself, but a name in brackets ends at the first ``]``."""
+    """A pattern for closed quotes. A doubled quote stands for itself, but brackets end at the first ``]``."""
     return "|".join(r"\[[^\]]*+\]" if own == "[" else f"{own}(?:[^{own}]++|{own}{own})*+{own}" for own in quotes)

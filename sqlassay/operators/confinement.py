@@ -80,8 +80,9 @@ class ConfinedDatabase:
         for name, table in self._tables.items():
             if relation.sameResult(table._jdf.queryExecution().optimizedPlan()):
                 if (name, *columns) not in self._counted:
-                    sizes = table.groupBy(*map(quoted_name, columns)).count().toDF(*map(str, range(len(columns))), "rows")
-                    self._counted[name, *columns] = sizes.dropna().agg(F.max("rows")).first()[0] or 1
+                    keys = table.select(*(F.col(quoted_name(own)).alias(f"key{at}") for at, own in enumerate(columns)))
+                    sizes = keys.groupBy(keys.columns).count().dropna()
+                    self._counted[name, *columns] = sizes.agg(F.max("count")).first()[0] or 1
                 return self._counted[name, *columns]
         return math.inf
 

@@ -114,7 +114,11 @@ def load_template_generator() -> TextGenerator:
 
 def load_correcting_generator() -> TextGenerator:
     """Another without a model: it echoes inputs in batches with FORM spelt right, and runs on as models do."""
-    return BatchGenerator(lambda records: [one["input"].replace("FORM", "FROM") + "\n### Instruction:" for one in records])
+
+    def generate(records: Sequence[Record]) -> list[str]:
+        return [record["input"].replace("FORM", "FROM") + "\n### Instruction:" for record in records]
+
+    return BatchGenerator(generate)
 
 
 def _batched(generator: TextGenerator) -> BatchGenerator:

@@ -24,12 +24,13 @@ def mismatched_clauses(questions: DataFrame, predictions: DataFrame) -> DataFram
         candidates = spread(rows, "question_id").select(*key, sql_candidate(text).alias("candidate"))
         return with_computed(candidates, **{text: clause_digests("candidate")}).drop("candidate").dropna(subset=text)
 
-    pairs = digested(predictions, "actual", PREDICTION).join(digested(questions, "gold_sql", ["question_id"]), "question_id")
+    gold = digested(questions, "gold_sql", ["question_id"])
+    pairs = digested(predictions, "actual", PREDICTION).join(gold, "question_id")
     return pairs.select(*PREDICTION, *clause_differences("gold_sql", "actual"))
 
 
 def pattern_coverage(records: DataFrame, questions: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per query pattern, its training records and benchmark questions, and how many of these each variant gets right."""
+    """Per query pattern, its training records and benchmark questions, and how many each variant gets right."""
     verdicts = (value_where("execution_correct", variant_name=name).alias(name) for name in VARIANTS)
     asked = spread(questions, "question_id").select("question_id", sql_candidate("gold_sql").alias("output_text"))
     trained, asked = (

@@ -29,6 +29,7 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+'
 _OPEN_CSV_LINE = rf'^(?:(?:{_QUOTED_FIELD}"|(?!"))[^,]*+,)*+{_QUOTED_FIELD}\z'
 # A string, or in group 1 the quote of one that is left open.
 _JSON_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"|(").*'
+_NO_OBJECT = r"^(?:\s*+\[?\s*+\]\s*+\})?\z"
 
 # The parts of a chunk: up to the end of its first record, a further record, and after the end of its last.
 _HEAD, _WHOLE, _TAIL = range(3)
@@ -57,7 +58,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     def effect(line: Column) -> Column:
         return F.array(line.rlike(_OPEN_CSV_LINE).cast("int"), F.lit(0))
 
-    records = _records(spark, path, _Syntax("\n", effect, 0)).withColumn("text", F.regexp_replace("text", r"\r?\n\z", ""))
+    records = _records(spark, path, _Syntax("\n", effect, 0))
+    records = records.withColumn("text", F.regexp_replace("text", r"\r?\n\z", ""))
     headers = [row.text for row in records.where("is_first").select("text").distinct().limit(2).collect()]
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     names = [name.lower() for name in next(csv.reader(headers), types)]
@@ -76,12 +78,13 @@ def read_json_array(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     def effect(piece: Column) -> Column:
         def of_code(code: Column) -> Column:
-            return F.array(code.endswith('"').cast("int"), F.regexp_count(code, F.lit(r"\{")) - code.endswith("}").cast("int"))
+            is_open, closes = (code.endswith(mark).cast("int") for mark in '"}')
+            return F.array(is_open, F.regexp_count(code, F.lit(r"\{")) - closes)
 
         return let(F.regexp_replace(piece, _JSON_STRING, "$1"), of_code)
 
     # What follows the last object also gets a separator, which closes one level too many.
-    objects = _records(spark, path, _Syntax("}", effect, -1)).where(~F.col("text").rlike(r"^(?:\s*+\[?\s*+\]\s*+\})?\z"))
+    objects = _records(spark, path, _Syntax("}", effect, -1)).where(~F.col("text").rlike(_NO_OBJECT))
     parsed = F.from_json(F.regexp_replace("text", r"^\s*+[\[,]", ""), schema, {"mode": "FAILFAST"})
     return objects.select(F.inline(F.array(parsed)))
 
@@ -96,7 +99,8 @@ def _records(spark: SparkSession, path: str, syntax: _Syntax) -> DataFrame:
     pieces = pinned(pieces.toDF("file", "start", "text", "effects"))
     ship_with_tasks()
     states = _starting_states(pieces, syntax)
-    parts = stored(pieces.mapInArrow(lambda rows: _assemble(rows, states), "file string, start long, part long, text string"))
+    schema = "file string, start long, part long, text string"
+    parts = stored(pieces.mapInArrow(lambda batches: _assemble(batches, states), schema))
 
     in_file = Window.partitionBy("file").orderBy("start", "part").rowsBetween(Window.unboundedPreceding, -1)
     edges = parts.where(F.col("part") != _WHOLE).withColumn("record", F.count_if(F.col("part") == _HEAD).over(in_file))

@@ -134,7 +134,8 @@ def test_saved_runs_are_judged_with_and_without_the_guard(command, tmp_path):
     answered, saved = "@bench_questions @bench_predictions", tmp_path / "saved"
     live = f"@{{table}} {saved} --size 2 --databases shared_trade --seconds 120"
     assert sum(json.loads(command(f"save-runs {answered} {live}"))["statuses"].values()) == 6
-    report = json.loads(command(f"guarded-accuracy {answered} @db_columns {saved} {saved} OUT --first base --repair adapter"))
+    roles = "--first base --repair adapter"
+    report = json.loads(command(f"guarded-accuracy {answered} @db_columns {saved} {saved} OUT {roles}"))
     assert (report["first"], report["questions"]) == ("base", 2)
 
 

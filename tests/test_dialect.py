@@ -54,7 +54,8 @@ EXPRESSIONS = [
     "CAST(code AS INTEGER), CAST(code AS REAL), CAST(tons AS INT), CAST(tons AS TEXT), CAST(id > 1 AS VARCHAR(3))",
     "CAST(1e20 AS TEXT), CAST(1e14 AS TEXT), CAST(0.1 + 0.2 AS TEXT), CAST(1.0 / 3e6 AS TEXT), CAST(name AS BLOB)",
     "CAST(id AS DECIMAL(10, 2)) / 2, CAST(code AS NUMERIC), CAST(built AS DATE), CAST('1e3' AS INTEGER)",
-    "NOT crew, crew AND tons, crew OR NULL, NOT code, id BETWEEN 2 AND 3 AND crew, id NOT BETWEEN 2 AND 3 OR NOT id = 2",
+    "NOT crew, crew AND tons, crew OR NULL, NOT code",
+    "id BETWEEN 2 AND 3 AND crew, id NOT BETWEEN 2 AND 3 OR NOT id = 2",
     "crew IS TRUE, crew IS NOT FALSE, port IS 'Oss', port IS NOT NULL, port ISNULL, port NOTNULL, port NOT NULL",
     "code = 7, code > 5, id = '1', id < 'x', '1' = 1, 1 < '0', id + 0 = '1', code = crew, CAST(code AS INT) = '7'",
     "strftime('%Y', built) = 1998, strftime('%Y', built) = '1998', code IN (7, 8), id IN ('1', 'x'), id NOT IN ()",
@@ -66,20 +67,25 @@ EXPRESSIONS = [
     "ifnull(crew, 'none') || '!', coalesce(crew, port) > 8, coalesce(crew, '5') + 1, coalesce(built, 'never')",
     "nullif(id, 2), nullif(id, ''), max(id, crew), min(id, 3), max(id, name), typeof(coalesce(crew, 'x'))",
     "typeof(id), typeof(tons), typeof(name), typeof(id = 1), typeof(x'00'), typeof(id / 2), typeof(built)",
-    "substr(name, -2), substr(name, -9, 7), substr(name, 3, -2), substr(name, 0), substr(name, id, id - 2), substr(crew, 2, 2)",
+    "substr(name, -2), substr(name, -9, 7), substr(name, 3, -2), substr(name, 0)",
+    "substr(name, id, id - 2), substr(crew, 2, 2)",
     "upper(name), lower('É' || name), length(tons), instr(name, 'r'), replace(tons, '.', ','), trim(code), hex(id)",
     "unicode(substr(name, 3)), char(228 + id), printf('%05d|%.2f|%s|%%', crew, tons, port), ltrim(crew, 3)",
-    "round(id) / 2, round(tons), round(tons, 1), round(code, -1), abs(-crew), sign(tons), floor(tons) / 2, ceil(id) / 2",
+    "round(id) / 2, round(tons), round(tons, 1), round(code, -1), abs(-crew)",
+    "sign(tons), floor(tons) / 2, ceil(id) / 2",
     "date(built), time(built), datetime(built, '+1 month'), date(built, '-1 year', '+36 hours'), unixepoch(built)",
-    "date(built, 'start of month', '+1 month', '-1 day'), date(built, 'weekday 0'), julianday(built) - julianday('2000-01-01')",
+    "date(built, 'start of month', '+1 month', '-1 day'), date(built, 'weekday 0')",
+    "julianday(built) - julianday('2000-01-01')",
     "strftime('%w %W %j %s %f%%', built), date(code || '-'), time('12:30'), date(2451545), datetime(crew, 'unixepoch')",
-    "date('now') = current_date, datetime('2020-01-01T10:00:00+02:00'), built - '1990-01-01', strftime('%m', built) % 2",
+    "date('now') = current_date, datetime('2020-01-01T10:00:00+02:00')",
+    "built - '1990-01-01', strftime('%m', built) % 2",
     "sum(id > 1) OVER (ORDER BY id ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), total(tons) OVER (PARTITION BY id / 2)",
     "rank() OVER (ORDER BY crew / 20000 DESC) * 2000000000, (SELECT count() FROM trips WHERE ship = id AND done)",
 ]
 QUERIES = [
     *(f"SELECT {listed} FROM ships ORDER BY id" for listed in EXPRESSIONS),
-    "SELECT sum(fare), avg(fare), sum(done), max(fare * 2), sum(ship / fare), count(*) FILTER (WHERE ship - 1) FROM trips",
+    "SELECT sum(fare), avg(fare), sum(done), max(fare * 2), sum(ship / fare) FROM trips",
+    "SELECT total(fare) FILTER (WHERE done), count(*) FILTER (WHERE ship - 1) FROM trips",
     "SELECT date(day, '+1 day'), done = 1, done + 1, IIF(done, 'y', 'n') FROM trips ORDER BY fare",
     'SELECT DISTINCT upper(name) FROM ships JOIN trips ON ship = id ORDER BY "tons" DESC',
     "SELECT port FROM ships GROUP BY port HAVING count(*) > (SELECT 1) ORDER BY sum(tons), count(*) LIMIT 5",
@@ -99,7 +105,8 @@ QUERIES = [
     "SELECT CAST(SUM(CASE WHEN port = \"Oss\" THEN 1 ELSE 0 END) AS REAL) * 100 / COUNT(id) FROM ships",
     "SELECT name FROM ships ORDER BY name COLLATE NOCASE DESC LIMIT -1 OFFSET 1",
     "SELECT id FROM ships ORDER BY tons DESC NULLS FIRST LIMIT 1 + 1",
-    "SELECT count(*) FROM ships a JOIN trips ON a.id - ship, ships b WHERE EXISTS (SELECT 1 FROM trips WHERE ship = b.id)",
+    "SELECT count(*) FROM ships a JOIN trips ON a.id - ship, ships b "
+    "WHERE EXISTS (SELECT 1 FROM trips WHERE ship = b.id)",
     "WITH sailed AS MATERIALIZED (SELECT ship FROM trips) SELECT id FROM ships WHERE id NOT IN sailed ORDER BY 1",
     "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i * 1000 FROM n WHERE i < 1e12) SELECT max(i) FROM n",
     "SELECT y = 1998, k = '1' FROM (SELECT strftime('%Y', built) AS y, id AS k FROM ships) ORDER BY k",

@@ -211,7 +211,8 @@ def test_saved_runs_feed_the_reports_and_a_rerun_replaces_its_own(spark, layout,
         folder = benchmark.save_runs(texts, layout, tmp_path, PATIENT).folder
         runs, rows = (read_table(spark, folder, name) for name in ("query_runs", "result_rows"))
         outcomes = results.execution_outcomes(questions, runs, rows).orderBy("question_id", F.desc("variant_name"))
-        return {run[:2]: run for run in runs.collect()}, sorted(rows.collect()), [row.outcome for row in outcomes.collect()]
+        by_key = {run[:2]: run for run in runs.collect()}
+        return by_key, sorted(rows.collect()), [row.outcome for row in outcomes.collect()]
 
     texts = benchmark.texts_to_run(questions, table(spark, "bench_predictions", answers))
     runs, rows, outcomes = saved(texts)

@@ -24,7 +24,8 @@ def test_the_written_corpus_is_clean_and_all_else_is_accounted_for(spark, odd_di
         kept = [dict(zip(slow.KEYS, records[row[0]])) for row in own if not row[2]]
         assert read_json_lines(split_folder(run.path(SPLITS_FOLDER), split)) == kept
         counts = {"kept": len(kept), "dropped": len(own) - len(kept), "flagged": sum(bool(row[4]) for row in own)}
-        assert run.report[split].items() >= {**counts, **Counter(row[2] for row in own if row[2]), "status": "ok"}.items()
+        reasons = Counter(row[2] for row in own if row[2])
+        assert run.report[split].items() >= {**counts, **reasons, "status": "ok"}.items()
     for name, column, place in (("quarantine", "dropped", 2), ("flagged", "sql_flag", 4)):
         expected = [(row[0], row[place], records[row[0]][-1]) for row in audit if row[place]]
         assert_same_rows(run.table(name).select("example_id", column, "output_text"), expected)
@@ -33,7 +34,10 @@ def test_the_written_corpus_is_clean_and_all_else_is_accounted_for(spark, odd_di
 
 def test_an_emptied_split_is_reported_and_a_rerun_replaces_the_release(spark, tmp_path):
     # Made-up records, of which the held-out one is the trained one in capitals.
-    rows = [(1, None, "train", "Do.", "Why?", "t(a)", "SELECT b FROM t"), (2, None, "test", "Go.", " WHY?", "T(A)", "select b from t")]
+    rows = [
+        (1, None, "train", "Do.", "Why?", "t(a)", "SELECT b FROM t"),
+        (2, None, "test", "Go.", " WHY?", "T(A)", "select b from t"),
+    ]
     report = corpus.release_corpus(table(spark, "instruction_records", rows), tmp_path).report
     assert [report[split]["status"] for split in SPLIT_FOLDERS] == ["ok", "empty", "empty"]
     assert (report["train"]["flagged"], report["test"]["overlap"]) == (1, 1)

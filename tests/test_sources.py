@@ -58,7 +58,8 @@ def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path, scan_tasks, line_en
 
 def test_a_lax_csv_file_gives_the_rows_of_sparks_own_reader(spark, tmp_path):
     path = tmp_path / "source.csv"
-    path.write_text('source_id,question,context,answer\n1,a 5" nail,"x\ny",z\n\nno number,,"",\n3,short\n4,a,b,"no end"')
+    lines = '1,a 5" nail,"x\ny",z', "", 'no number,,"",', "3,short", '4,a,b,"no line end"'
+    path.write_text("\n".join(["source_id,question,context,answer", *lines]))
     whole = spark.read.csv(str(path), SCHEMAS["source_rows"], header=True, multiLine=True, escape='"')
     assert_same_rows(read_files(spark, path, "source_rows", "csv"), whole.collect())
 
@@ -84,7 +85,8 @@ def test_one_json_array_is_read_by_many_tasks(spark, tmp_path, scan_tasks, inden
     rows = [(question_id, "db", *texts) for question_id, *texts in awkward_rows(700)]
     keys = "question_id", "db_id", "question", "evidence", "SQL"
     objects = [{"more": {"deep": [{"}": "{"}, {}]}, **dict(zip(keys, row))} for row in rows]
-    (tmp_path / "questions.json").write_text(json.dumps(objects, indent=indent, ensure_ascii=False) + "\n" * bool(indent))
+    content = json.dumps(objects, indent=indent, ensure_ascii=False)
+    (tmp_path / "questions.json").write_text(content + "\n" * bool(indent))
     assert_same_rows(read_questions(spark, tmp_path / "questions.json"), rows)
     assert scan_tasks[0] > 10
 

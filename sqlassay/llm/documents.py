@@ -62,7 +62,7 @@ def filter_by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def id_table(ids: DataFrame) -> DataFrame:
-    """Store one column of integers, and mark it for a broadcast if they are few."""
+    """Store ids, with at most a few integers beside each, and mark it for a broadcast if they are few."""
     ids, count = stored_and_counted(ids)
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 

@@ -97,9 +97,9 @@ def similar_documents(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -> D
         )
     )
 
-    edges, buckets = _candidates(embedded, distinct.select("doc_id"), search)
-    members = stored(connected_components(edges).toDF("doc_id", "family").join(distinct.drop("digest"), "doc_id"))
-    checked = stored(check_families(members.join(filter_by_ids(texts, members, "semi"), "doc_id"), buckets, search))
+    edges, buckets = _candidates(embedded, embedded.join(distinct, "doc_id", "anti"), search)
+    members = id_table(connected_components(edges).toDF("doc_id", "family").join(distinct.drop("digest"), "doc_id"))
+    checked = stored(check_families(texts.join(members, "doc_id"), buckets, search))
     classes = connected_components(checked.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     links = checked.groupBy("doc_id").agg(F.sum("links").alias("links"))
 
@@ -125,14 +125,14 @@ def _embed(chunk: pa.RecordBatch, search: ChosenPaths) -> Columns:
     return chunk["doc_id"], chunk["digest"], lengths, byte_strings(embedding, rows), byte_strings(sketch, rows)
 
 
-def _candidates(embedded: DataFrame, ids: DataFrame, search: ChosenPaths) -> tuple[DataFrame, DataFrame]:
+def _candidates(embedded: DataFrame, copies: DataFrame, search: ChosenPaths) -> tuple[DataFrame, DataFrame]:
     """Edges ``(a, b)`` that connect the texts which may be similar, and the ``path`` of each text's last buckets."""
     roots = F.array(*(F.xxhash64(F.lit(run)) for run in range(search.runs())))
     frontier = embedded.select("doc_id", "embedding", roots.alias("paths"))
     small, too_large = [], F.col("size") > search.bucket_size
     for depth in range(1, search.max_depth + 1):
         placed = _split(frontier, search.threshold)
-        placed = stored(placed.join(ids, "doc_id", "semi") if depth == 1 else placed)
+        placed = stored(filter_by_ids(placed, copies, "anti") if depth == 1 else placed)
         sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
         placed = stored(join_lookup(placed, stored(sizes.where(F.col("size") > 1)), ["path"], "inner"))
         small.append(placed.where(~too_large).select("path", "doc_id"))
@@ -140,7 +140,7 @@ def _candidates(embedded: DataFrame, ids: DataFrame, search: ChosenPaths) -> tup
         if depth == search.max_depth or crowded.isEmpty():
             break
         paths = crowded.groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
-        frontier = stored(frontier.drop("paths").join(paths, "doc_id"))
+        frontier = stored(filter_by_ids(frontier.drop("paths"), paths, "semi").join(paths, "doc_id"))
 
     buckets = functools.reduce(DataFrame.union, small)
     compare = functools.partial(_compare_sketches, min_agreement=search.min_agreement())

@@ -39,7 +39,8 @@ _PAIRS_PER_BLOCK = 2048
 def entropy_ranks(docs: DataFrame) -> np.ndarray:
     """Rank the entropy classes from the rarest on, over all windows of all texts. Equally rare ones go by entropy.
 
-    Fingerprints can be compared only if they were made with the same ranks, so keep these with them.
+    Fingerprints can be compared only if they were made with the same ranks, so keep these with them. A null text has no
+    window, a repeated row counts each time, and an empty table ranks the classes by entropy alone.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -60,7 +61,8 @@ def fingerprint(text: ColumnOrName, ranks: np.ndarray) -> Column:
     """The chain of Bloom filters of a whole text, each an array of 64-bit words.
 
     It depends on the text alone, so equal texts have equal fingerprints. A null or empty text has no filter. Any
-    other has a feature, even if it is shorter than a window.
+    other has a feature, even if it is shorter than a window. One of any length is read whole, in one task, and gets a
+    filter for about every 3 kB.
     """
     return text_function(lambda texts: _filters(*_features(texts, ranks)), "array<array<long>>")(text_or_empty(text))
 

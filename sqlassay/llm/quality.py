@@ -52,7 +52,8 @@ def score_quality(
     A document is kept if it has a word and every score, a posterior probability, reaches ``threshold``.
 
     A null host or path is one like any other. Without labels the odds are even. Null and repeated ids are settled
-    by ``one_per_id``, and an empty table gives no rows.
+    by ``one_per_id``, and an empty table gives no rows. A text of any length is judged whole, in one task, with time
+    and memory in proportion to it.
     """
     criteria = [name for name in labels.columns if name != "doc_id"]
     require(bool(criteria) and sample_size > 0, "Need at least one criterion and a positive sample_size.")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlassay.llm.chat import format_reply_trees
 from sqlassay.llm.decontamination import benchmark_leaks
 from sqlassay.llm.documents import read_corpus, texts_of
+from sqlassay.llm.fingerprints import entropy_ranks, fingerprint
 from sqlassay.llm.inverted_index import build_index
 from sqlassay.llm.jaccard import similar_documents
 from sqlassay.llm.language import identify_languages, train_language_model
@@ -17,6 +19,8 @@ from sqlassay.llm.pii import personal_data, train_pii_model
 from sqlassay.llm.pii_examples import planted_examples
 from sqlassay.llm.pii_spans import CERTAIN_KINDS
 from sqlassay.llm.quality import score_quality
+from sqlassay.llm.reply_trees import chain_turns
+from sqlassay.llm.spelling import letter_runs, spelling_variants
 from sqlassay.llm.substrings import remove_repeats
 from sqlassay.llm.tokens import default_tokenizer_file, token_pieces
 from sqlassay.llm.urls import ALLOW, BLOCK, Rule, filter_urls, label_by_host_words, train_url_model
@@ -85,6 +89,12 @@ FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chain of Bloom filters, under the entropy ranks of this corpus."""
+    docs = read_corpus(spark, data_dir)
+    return texts_of(docs).select("doc_id", fingerprint("text", entropy_ranks(docs)).alias("filters"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number and a digest of the spans that are certain, and all spans as ``kind:start:end``."""
     docs = read_corpus(spark, data_dir)
@@ -115,6 +125,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(pages, URL_RULES, train_url_model(labelled))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one training text, with a loss mask over what the assistant says."""
+    return format_reply_trees(chain_turns(read_corpus(spark, data_dir, "conversations"))).drop("branch")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on shingles of five words."""
     return similar_documents(read_corpus(spark, data_dir))
@@ -195,3 +210,8 @@ WITH token AS (
 SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10
 """
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of six letters or more that occurs five times, with the commoner spelling that it belongs to."""
+    return spelling_variants(letter_runs(read_corpus(spark, data_dir), min_length=6))

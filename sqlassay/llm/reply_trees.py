@@ -27,6 +27,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 
     Rows go by turn, then role, then text, with nulls last. A repeated row is a message each time. Turns serve as
     message ids, so only conversations with gaps, ties or nulls among them are shuffled, to be numbered anew.
+    A row with a null ``conv_id`` stays, but is on no path. Texts pass through whole, and an empty table gives no rows.
     """
     rows, size = turns.select("conv_id", "turn", "role", "text"), F.count("*")
     is_regular = (F.count_distinct("turn") == size) & F.try_subtract(F.max("turn"), F.min("turn")).eqNullSafe(size - 1)

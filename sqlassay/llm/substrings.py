@@ -44,7 +44,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 16,
     Words stand between ASCII white space and are compared unchanged, by 64-bit hashes. Every occurrence of a repeat
     goes, the first too. The result has one row per document: ``doc_id``, ``n_words``, ``n_removed``, the maximal
     ``repeats`` as spans of code points, and the ``text`` without them. A null text is empty, and an empty table
-    gives no rows. Null and repeated ids are settled by ``one_per_id``, so a repeated row is no repeat.
+    gives no rows. Null and repeated ids are settled by ``one_per_id``, so a repeated row is no repeat. A text of any
+    length is hashed whole, in one task, with about 50 bytes of memory per character.
 
     ``anchor_words`` and ``group_size``, the number of seeds extended together, change the cost but not the result.
     """

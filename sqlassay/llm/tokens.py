@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int =
     Only a longer document is cut, and only its first piece may be short. The result has ``doc_id``, ``piece`` (from
     0), ``start`` (the document's ids before it), ``length`` and ``ids`` as little-endian unsigned 32-bit numbers.
     A null or empty text gives just ``end_id``. Null and repeated ids are settled by ``one_per_id``. The tokenizer
-    file has to exist only where the job is submitted.
+    file has to exist only where the job is submitted. A text of any length is encoded whole, in one task.
     """
     require(max_length > 0, "max_length must be positive.")
     # A Python worker keeps a broadcast value from task to task, and with it the words that its encoder has learned.

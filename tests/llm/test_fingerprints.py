@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
@@ -12,10 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlassay.llm import fingerprints
+from sqlassay.llm.arrays import mix
 from sqlassay.llm.fingerprints import entropy_ranks, fingerprint, fingerprint_text, likeness
+from sqlassay.llm.queries import document_fingerprints
 from sqlassay.llm.tasks import utf8
 from sqlassay.sources.small_tables import small_table
-from tests.llm.corpora import LONG_TEXT, documents, odd_documents, prose
+from tests.helpers import load
+from tests.llm.corpora import LONG_TEXT, odd_documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -35,19 +39,26 @@ def test_rolling_entropy_is_each_windows_own():
     assert entropies(text).tolist() == pytest.approx(expected, abs=3)
 
 
-def test_ranks_count_all_windows_and_features_are_the_most_voted(spark):
-    texts = [prose(random.Random(seed), 300) for seed in range(20)]
-    ranks = entropy_ranks(documents(spark, texts))
-    frequency = Counter(np.concatenate([entropies(text) for text in texts]).tolist())
-    assert np.argsort(ranks).tolist() == sorted(range(1000), key=frequency.__getitem__)
-
-    def features(text):
-        own = ranks[entropies(text)].tolist()
-        spans = (range(max(start, 0), min(start + 24, len(own))) for start in range(-23, len(own)))
-        votes = Counter(min(span, key=own.__getitem__) for span in spans)
-        return {text[at : at + 16] for at, count in votes.items() if count >= 6}
-
-    assert fingerprints._features(pa.array(texts), ranks)[1].tolist() == [len(features(text)) for text in texts]
+def plain_filters(text, ranks):
+    """The most voted windows, 160 to a filter, each setting five of its 2048 bits."""
+    own = ranks[entropies(text)].tolist()
+    spans = (range(max(start, 0), min(start + 24, len(own))) for start in range(-23, len(own)))
+    votes = Counter(min(span, key=own.__getitem__) for span in spans)
+    features = dict.fromkeys(text.encode()[at : at + 16] for at, count in votes.items() if count >= 6)
+    for members in itertools.batched(features, 160):
+        halves = np.frombuffer(b"".join(members), "<u8").reshape(-1, 2)
+        hashes = mix(mix(halves[:, 0] + 1) + halves[:, 1]).tolist()
+        yield sum({1 << (value >> 11 * probe) % 2048 for value in hashes for probe in range(5)})
+
+
+def test_query_ranks_all_windows_and_sets_the_bits_of_the_most_voted(spark, small_dir):
+    texts = {doc.doc_id: doc.text for doc in load(small_dir, "documents") if len(doc.text) >= 16}
+    frequency = Counter(np.concatenate([*map(entropies, texts.values())]).tolist())
+    ranks = np.argsort(sorted(range(1000), key=frequency.__getitem__))
+    found = dict(document_fingerprints(spark, small_dir).collect())
+    for doc_id, text in texts.items():
+        bits = (np.flatnonzero(np.unpackbits(np.int64(words).view(np.uint8))).tolist() for words in found[doc_id])
+        assert [sum(1 << bit for bit in own) for own in bits] == list(plain_filters(text, ranks))
 
 
 @pytest.mark.parametrize("length", [600, 5000, 60_000])

@@ -35,6 +35,30 @@ def test_logistic_regression_recovers_its_weights():
     assert (*model.slopes, model.intercept) == pytest.approx((2, -0.01, -9), rel=0.05)
 
 
+def test_priors_equal_a_textbook_analysis_of_variance_leaving_each_document_out(spark):
+    hosts, paths, size = shape = 8, 4, 25
+    draw = np.random.default_rng(2)
+    good = draw.random(shape) < draw.uniform(0.25, 0.75, (hosts, 1, 1)) + draw.uniform(-0.25, 0.25, (hosts, paths, 1))
+    within, of_paths = good.var(axis=2, ddof=1).mean(), size * good.mean(axis=2).var(axis=1, ddof=1).mean()
+    of_hosts = paths * size * good.mean(axis=(1, 2)).var(ddof=1)
+    strengths = within * paths * size / (of_hosts - of_paths), within * size / (of_paths - within)
+
+    def prior(place):
+        rate = (good.sum() + 1) / (good.size + 2)
+        for peers, strength in zip((good[place[:1]], good[place[:2]]), strengths):
+            rate = (peers.sum() - good[place] + strength * rate) / (peers.size - 1 + strength)
+        return rate
+
+    places = list(np.ndindex(shape))
+    docs = [(at, "The same words.", *place[:2]) for at, place in enumerate(places)]
+    labels = small_table(spark, enumerate(good.ravel().tolist()), LABELS)
+    scored = score_quality(small_table(spark, docs, "doc_id long, text string, h int, p int"), labels, "h", "p")
+    for row, place in zip(sorted(scored.collect()), places, strict=True):
+        odds = np.exp(row.good_evidence) * prior(place) / (1 - prior(place))
+        assert (row.good_prior, row.good_score) == pytest.approx((prior(place), odds / (1 + odds)), abs=1e-5)
+        assert row.keep == (odds >= 1)
+
+
 def test_sites_decide_where_the_text_cannot_and_sparse_ones_are_shrunk(spark):
     chance = random.Random(1)
     kinds = {"fine": 0.9, "spam": 0.1}

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlassay.llm.count_trie import TrieLayout
+from sqlassay.llm.queries import word_variants
 from sqlassay.llm.spelling import letter_runs, spelling_variants
 from sqlassay.sources.small_tables import small_table
 from tests.helpers import assert_same_rows, load
@@ -81,5 +82,7 @@ def test_odd_documents(spark):
 
 def test_the_words_of_a_corpus_equal_every_edit(spark, medium_dir):
     runs = letter_runs(spark.read.parquet(f"{medium_dir}/documents.parquet"))
-    expected = every_edit((run for doc in load(medium_dir, "documents") for run in runs_of(doc.text)), min_count=2)
-    assert_same_rows(spelling_variants(runs, min_count=2, layout=TrieLayout(subtrie_words=2000)), expected)
+    words = [run for doc in load(medium_dir, "documents") for run in runs_of(doc.text)]
+    assert_same_rows(word_variants(spark, medium_dir), every_edit(words))
+    found = spelling_variants(runs, min_count=2, layout=TrieLayout(subtrie_words=2000))
+    assert_same_rows(found, every_edit(words, min_count=2))

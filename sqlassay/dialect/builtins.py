@@ -45,7 +45,6 @@ COMPARISONS = {
     **{mark: f"{{0}} {mark} {{1}}" for mark in ("=", "==", "!=", "<>", "<", "<=", ">", ">=")},
     **dict.fromkeys(["is", "is not distinct from"], "{0} <=> {1}"),
     **dict.fromkeys(["is not", "is distinct from"], "NOT {0} <=> {1}"),
-    "between": "{0} >= {1} AND {0} <= {2}",
 }
 # Each aggregate's conversion of its arguments, its call with a place for FILTER and OVER, and the kind of its result.
 AGGREGATES = {
@@ -62,12 +61,12 @@ _PRINTF_ARGUMENTS = {"d": (as_integer, "0"), "f": (as_real, "0"), "e": (as_real,
 
 
 def compare(operator: str, operands: Sequence[Value]) -> str:
-    left, *others = comparable(operands)
-    if operator == "in":
-        return f"{left} IN ({', '.join(others)})" if others else "false"
-    if len(others) != 1 + (operator == "between"):
+    if operator in COMPARISONS:
+        return COMPARISONS[operator].format(*comparable(operands))
+    if operator != "in":
         raise DialectError(f"{operator.upper()} has the wrong number of operands.")
-    return COMPARISONS[operator].format(left, *others)
+    left, *listed = comparable([operands[0], *(value._replace(has_affinity=False) for value in operands[1:])])
+    return f"{left} IN ({', '.join(listed)})" if listed else "false"
 
 
 def like(text: Value, pattern: Value, *escapes: Value) -> str:
@@ -171,7 +170,7 @@ def _dated(layout: str) -> Builtin:
 
 # By name and number of arguments, where None stands for any. Other calls are left to Spark.
 BUILTINS = {
-    ("abs", 1): _simple("abs({})", NUMBER, as_number),
+    ("abs", 1): _simple("abs({})", NUMBER, lambda value: (as_real if value.kind == TEXT else as_number)(value)),
     **dict.fromkeys([("ceil", 1), ("ceiling", 1)], _simple("(ceil({0}) + 0 * {0})", NUMBER, as_number)),
     ("floor", 1): _simple("(floor({0}) + 0 * {0})", NUMBER, as_number),
     ("trunc", 1): _simple("(bigint({0}) + 0 * {0})", NUMBER, as_number),
@@ -186,7 +185,7 @@ BUILTINS = {
     ("length", 1): _simple("length({})", NUMBER, _as_content),
     ("lower", 1): _simple(ascii_case("{}"), TEXT, as_text),
     ("upper", 1): _simple(ascii_case("{}", upper=True), TEXT, as_text),
-    ("replace", 3): _simple("replace({}, {}, {})", TEXT, as_text, as_text, as_text),
+    ("replace", 3): _simple("replace({0}, {1}, if({1} = '', '', {2}))", TEXT, as_text, as_text, as_text),
     **{(name, 1): _simple(name + "({})", TEXT, as_text) for name in ("trim", "ltrim", "rtrim")},
     ("trim", 2): _simple("trim(BOTH {1} FROM {0})", TEXT, as_text, as_text),
     ("ltrim", 2): _simple("trim(LEADING {1} FROM {0})", TEXT, as_text, as_text),

@@ -5,9 +5,21 @@ from __future__ import annotations
 import re
 
 from sqlassay.dialect.tokens import DialectError
-from sqlassay.dialect.values import NO_VALUE, NUMBER, TEXT, TIME, Value, as_real, as_text, bounded, constant, quoted
-
-_JULIAN_DAY_OF_1970 = "2440587.5D"
+from sqlassay.dialect.values import (
+    NO_VALUE,
+    NUMBER,
+    TEXT,
+    TIME,
+    Value,
+    as_real,
+    as_text,
+    bounded,
+    constant,
+    is_numeral,
+    quoted,
+)
+
+_JULIAN_DAY_OF_1970, _JULIAN_DAY_OF_10000 = "2440587.5D", "5373484.5D"
 
 # The fields of strftime: those that are one of Spark's date patterns, and the others.
 _DATE_PATTERNS = {
@@ -36,11 +48,14 @@ _FIELDS = {
 _TIME_TEXT = r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?$"
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
 _MONTHS = {"month": 1, "year": 12}
+_SHIFT = rf"^([+-]?\d+) +({'|'.join([*_SECONDS, *_MONTHS])})s?$"
 _NOW = constant("now")
 
 
 def strftime(layout: Value = NO_VALUE, *when: Value) -> Value:
-    moment, parts = _moment(*when), re.findall("%.?|[^%]+", _spelt_out(layout))
+    if not isinstance(layout.constant, str):
+        raise DialectError("The layout of strftime must be a string literal.")
+    moment, parts = _moment(*when), re.findall("%.?|[^%]+", layout.constant)
     if unknown := [part for part in parts if part[0] == "%" and part not in _FIELDS]:
         raise DialectError(f"strftime has no field {unknown[0]}.")
     pieces = (_FIELDS[part].format(moment) if part[0] == "%" else quoted(part) for part in parts)
@@ -56,41 +71,61 @@ def unixepoch(*when: Value) -> Value:
 
 
 def _moment(time: Value = _NOW, *modifiers: Value) -> str:
-    """A timestamp from a time, an ISO text or a Julian day, after its modifiers. Any other text gives null."""
-    steps = [_spelt_out(modifier).lower() for modifier in modifiers]
-    if steps[:1] == ["unixepoch"]:
-        moment, steps = f"timestamp_seconds({as_real(time)})", steps[1:]
+    """A timestamp from a time, an ISO text or a Julian day, after its modifiers. Anything else gives null."""
+    if modifiers and str(modifiers[0].constant).lower() == "unixepoch":
+        moment, modifiers = f"timestamp_seconds({as_real(time)})", modifiers[1:]
     elif str(time.constant).lower() == "now":
         moment = "now()"
     elif time.kind == TIME:
         moment = f"timestamp({time.sql})"
     elif time.kind == NUMBER:
-        moment = f"timestamp_millis(bigint(round(({time.sql} - {_JULIAN_DAY_OF_1970}) * 864e5)))"
+        moment = _of_julian_day(time.sql)
     else:
         dated = rf"regexp_replace({as_text(time)}, r'^(?=\d\d:)', '2000-01-01 ')"
-        moment = f"try_cast(regexp_extract({dated}, {quoted(_TIME_TEXT)}, 0) AS TIMESTAMP)"
-    for step in steps:
-        moment = _modified(moment, step)
+        day = _of_julian_day(f"if({is_numeral(time)}, {as_real(time)}, NULL)")
+        moment = f"coalesce(try_cast(regexp_extract({dated}, {quoted(_TIME_TEXT)}, 0) AS TIMESTAMP), {day})"
+    for modifier in modifiers:
+        is_literal = isinstance(modifier.constant, str)
+        moment = bounded(_modified(moment, modifier.constant.lower()) if is_literal else _shifted_by(moment, modifier))
     return moment
 
 
+def _of_julian_day(day: str) -> str:
+    known = f"if({day} >= 0 AND {day} < {_JULIAN_DAY_OF_10000}, {day}, NULL)"
+    return f"timestamp_millis(bigint(round(({known} - {_JULIAN_DAY_OF_1970}) * 864e5)))"
+
+
+def _seconds_later(moment: str, seconds: str) -> str:
+    return f"timestamp_millis(unix_millis({moment}) + bigint(round({seconds} * 1e3)))"
+
+
+def _months_later(moment: str, months: str) -> str:
+    """Days that the new month lacks run over into the next."""
+    month = f"date_trunc('month', {moment})"
+    return f"(timestampadd(MONTH, {months}, {month}) + ({moment} - {month}))"
+
+
+def _shifted_by(moment: str, modifier: Value) -> str:
+    """A computed modifier must be a whole number and a unit."""
+    text = f"lower({as_text(modifier)})"
+    amount, unit = (f"regexp_extract({text}, {quoted(_SHIFT)}, {group})" for group in (1, 2))
+    amount = f"bigint(if({amount} = '', raise_error('The date modifier ' || {text} || ' is not supported.'), {amount}))"
+
+    def size_in(units: dict[str, int]) -> str:
+        return f"{amount} * decode({unit}, {', '.join(f'{name!r}, {size}' for name, size in units.items())}, 0)"
+
+    return _seconds_later(_months_later(moment, size_in(_MONTHS)), size_in(_SECONDS))
+
+
 def _modified(moment: str, step: str) -> str:
     if found := re.fullmatch(rf"([+-]?\d+\.?\d*) +({'|'.join(_SECONDS)})s?", step):
-        return f"timestamp_millis(unix_millis({moment}) + {round(float(found[1]) * _SECONDS[found[2]] * 1000)})"
-    if found := re.fullmatch(rf"([+-]?\d+) +({'|'.join(_MONTHS)})s?", step):
-        # Days that the new month lacks run over into the next.
-        month, months = f"date_trunc('month', {moment})", int(found[1]) * _MONTHS[found[2]]
-        return bounded(f"(timestampadd(MONTH, {months}, {month}) + ({moment} - {month}))")
+        return _seconds_later(moment, f"{found[1]}D * {_SECONDS[found[2]]}")
+    if found := re.fullmatch(_SHIFT, step):
+        return _months_later(moment, f"{found[1]} * {_MONTHS[found[2]]}")
     if found := re.fullmatch("start of (year|month|day)", step):
         return f"date_trunc('{found[1]}', {moment})"
     if found := re.fullmatch("weekday ([0-6])", step):
-        return bounded(f"timestampadd(DAY, pmod({found[1]} + 1 - dayofweek({moment}), 7), {moment})")
+        return f"timestampadd(DAY, pmod({found[1]} + 1 - dayofweek({moment}), 7), {moment})"
     if step in ("localtime", "utc"):
         return moment
     raise DialectError(f"The date modifier '{step}' is not supported.")
-
-
-def _spelt_out(value: Value) -> str:
-    if not isinstance(value.constant, str):
-        raise DialectError("The layout and the modifiers of a date must be string literals.")
-    return value.constant

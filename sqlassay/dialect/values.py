@@ -111,6 +111,10 @@ def as_real(value: Value) -> str:
     return f"double({_numeral(value, _LEADING_NUMBER)})"
 
 
+def is_numeral(value: Value) -> str:
+    return f"{as_text(value)} RLIKE {quoted(_ONLY_NUMBER)}"
+
+
 def as_truth(value: Value) -> str:
     return value.sql if value.kind == TRUTH else f"({as_real(value)} <> 0)"
 
@@ -140,7 +144,7 @@ def unified(values: Sequence[Value]) -> tuple[list[str], str]:
 def comparable(values: Sequence[Value]) -> list[str]:
     """A text never equals a number, unless a column or a cast among the values converts one of them."""
     kinds, imposed = {value.kind for value in values} - {NULL}, {value.kind for value in values if value.has_affinity}
-    if len(kinds) <= 1 or kinds == {TIME, TEXT} and all(_may_be_time(value.constant) for value in values):
+    if len(kinds) <= 1 or kinds == {TIME, TEXT} and all(_may_be_time(value) for value in values):
         return [value.sql for value in values]
     if imposed & {NUMBER, TRUTH}:
         return unified([*map(_number_if_numeral, values)])[0]
@@ -168,12 +172,14 @@ def _number_if_numeral(value: Value) -> Value:
     if value.constant is not None:
         return constant(number_in(value.constant)) if re.match(_ONLY_NUMBER, value.constant, re.ASCII) else value
     number = _as_mixed(Value(as_real(value), NUMBER))
-    return Value(f"if({value.sql} RLIKE {quoted(_ONLY_NUMBER)}, {number}, {_as_mixed(value)})", MIXED)
+    return Value(f"if({is_numeral(value)}, {number}, {_as_mixed(value)})", MIXED)
 
 
-def _may_be_time(text: str | None) -> bool:
-    """A time is compared with a day or a time as such, and with any other text as a text."""
+def _may_be_time(value: Value) -> bool:
+    """A time is compared as such with a day or a time, and as a text with any other literal or a column of texts."""
+    if value.constant is None:
+        return value.kind != TEXT or not value.has_affinity
     try:
-        return text is None or bool(datetime.fromisoformat(text)) and text[4] == "-"
+        return bool(datetime.fromisoformat(value.constant)) and value.constant[4] == "-"
     except ValueError:
         return False

@@ -140,19 +140,19 @@ def _run_all(
 
 
 def _run(database: ConfinedDatabase, text: str, limits: Limits, finish: Callable[[DataFrame], QueryRun]) -> QueryRun:
-    def attempt(query: DialectQuery, out_of_time: Callable[[], bool]) -> QueryRun:
-        respelt = query.for_spark(database.session, out_of_time)
+    def attempt(query: DialectQuery) -> QueryRun:
+        respelt = query.for_spark(database.session)
         try:
             return finish(database.plan(respelt).limit(limits.rows + 1))
         except _SPARK_FAILURES as failure:
-            if out_of_time() or not query.can_retry(failure):
+            if not query.can_retry(failure):
                 raise
-        return attempt(query, out_of_time)
+        return attempt(query)
 
     started_at, start = _now(), time.monotonic()
     try:
         with time_limit(database.session, limits.seconds) as expired:
-            run = attempt(DialectQuery(text, database.schemas), expired.is_set)
+            run = attempt(DialectQuery(text, database.schemas, expired.is_set))
         if run.row_count > limits.rows:
             run = QueryRun("too_many_rows", error_text=f"The query returned more than {limits.rows} rows.")
     except _QUERY_FAILURES as failure:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import sqlite3
 from contextlib import closing
 from datetime import datetime
@@ -79,6 +80,8 @@ EXPRESSIONS = [
     "strftime('%w %W %j %s %f%%', built), date(code || '-'), time('12:30'), date(2451545), datetime(crew, 'unixepoch')",
     "date('now') = current_date, datetime('2020-01-01T10:00:00+02:00')",
     "built - '1990-01-01', strftime('%m', built) % 2",
+    "date(built, '-' || id || ' days'), date(built, crew || ' MONTHS'), date(code + 2451545 || ''), date(-tons - 1)",
+    "tons % 5, id * 1.5 % 2, 9 % 2.5 + id, id % 0.5, '4' IN (NULL, id), 2.5 BETWEEN '1.5' AND id, name = built",
     "sum(id > 1) OVER (ORDER BY id ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), total(tons) OVER (PARTITION BY id / 2)",
     "rank() OVER (ORDER BY crew / 20000 DESC) * 2000000000, (SELECT count() FROM trips WHERE ship = id AND done)",
 ]
@@ -91,6 +94,11 @@ QUERIES = [
     "SELECT port FROM ships GROUP BY port HAVING count(*) > (SELECT 1) ORDER BY sum(tons), count(*) LIMIT 5",
     "SELECT port, count(*) AS n FROM ships GROUP BY 1 HAVING n > 0 ORDER BY n * max(id) DESC",
     "SELECT *, -id AS name FROM (SELECT id FROM ships) ORDER BY name",
+    "SELECT *, max(id) FROM ships GROUP BY port ORDER BY 1",
+    "SELECT (SELECT name FROM ships ORDER BY id DESC), (SELECT done FROM trips WHERE ship = id ORDER BY fare) "
+    "FROM ships WHERE id IN (SELECT ship FROM trips) ORDER BY id",
+    "SELECT code FROM ships UNION SELECT count(*) + 2 FROM ships UNION ALL SELECT done FROM trips ORDER BY code",
+    "WITH t AS (SELECT ship FROM trips) SELECT id FROM ships UNION SELECT 9 INTERSECT SELECT * FROM t ORDER BY id",
     "SELECT x * x FROM (SELECT 100000 AS x)",
     "SELECT port, name, MIN(tons), 'k', \"k\" FROM ships GROUP BY port ORDER BY 1",
     "SELECT upper(s.name) || '!', count(*) + id, max(crew) FROM ships s GROUP BY port HAVING tons > 0 ORDER BY code",
@@ -117,16 +125,33 @@ QUERIES = [
 # The dialect gives these a meaning that Spark can't, so they must fail rather than give other rows.
 BEYOND_SPARK = [
     "SELECT 9223372036854775807 + id FROM ships",
-    "SELECT tons % 2 FROM ships",
     "SELECT name GLOB port FROM ships",
-    "SELECT date(built, id || ' days') FROM ships",
-    "SELECT * FROM ships GROUP BY port",
+    "SELECT date(built, 'start of ' || 'day') FROM ships",
+    "SELECT strftime(name, built) FROM ships",
     'SELECT port FROM (SELECT port FROM ships) ORDER BY "tons"',
-    "SELECT (SELECT id FROM ships)",
-    "SELECT id FROM ships UNION ALL SELECT name FROM ships",
     "SELECT " + "substr(" * 20 + "name" + ", -id, id)" * 20 + " FROM ships",
 ]
 
+LEAVES = """id name port tons code crew 0 1 2 -3 2.5 '4' '1.5' 'Oss' '' 'a%' "Urk" NULL""".split()
+FORMS = """
+    @ + @; @ - @; @ * @; (@ + @); @ || @; (@ = @); (@ < @); (@ AND @); (@ OR @); (NOT @); (@ IS @); (@ IN (@, @)); -(@);
+    (@ BETWEEN @ AND @); (@ LIKE @); (crew / @); (id % @); CAST(@ AS INTEGER); CAST(@ AS REAL); CAST(@ AS TEXT); abs(@);
+    nullif(@, @); round(@); length(@); substr(@, @, @); instr(@, @); replace(@, 's', @); trim(@, @); upper(@)
+""".split(";")
+
+
+def random_expression(chance, depth):
+    def operand(_):
+        return random_expression(chance, chance.choice([0, depth - 1]))
+
+    return re.sub("@", operand, chance.choice(FORMS)) if depth else chance.choice(LEAVES)
+
+
+RANDOM_QUERIES = [
+    f"SELECT {', '.join(random_expression(chance, 2) for _ in range(6))} FROM ships ORDER BY id"
+    for chance in map(random.Random, range(40))
+]
+
 
 @pytest.fixture(scope="module")
 def databases(spark, tmp_path_factory):
@@ -143,7 +168,7 @@ def texts(spark, queries):
 @pytest.fixture(scope="module")
 def fetched(spark, databases):
     """The rows of each query, or its error."""
-    queries = texts(spark, [*BY_HAND, *QUERIES, *BEYOND_SPARK])
+    queries = texts(spark, [*BY_HAND, *QUERIES, *RANDOM_QUERIES, *BEYOND_SPARK])
     runs, rows = fetch_queries(queries, "sql", databases, Limits(seconds=600))
     results = {run.sql: run.error_text or [] for run in runs.collect()}
     for row in rows.orderBy("row_no").collect():
@@ -177,6 +202,11 @@ def test_rows_and_types_equal_those_of_sqlite(fetched, sqlite, query):
     assert with_types(fetched[query]) == with_types(sqlite.execute(query).fetchall())
 
 
+def test_random_expressions_have_the_values_of_sqlite(fetched, sqlite):
+    for query in RANDOM_QUERIES:
+        assert fetched[query] == [pytest.approx(list(row)) for row in sqlite.execute(query)], query
+
+
 @pytest.mark.parametrize("query", BEYOND_SPARK)
 def test_what_spark_cannot_express_fails(fetched, query):
     assert isinstance(fetched[query], str)

@@ -1,8 +1,9 @@
 """Shortest hop counts from a set of source nodes, in graphs with long chains and hot nodes.
 
 Breadth-first search would need one Spark job per hop. Here unbranched stretches are first bridged by pointer
-jumping, which doubles its reach with each join. The search then takes one step per junction on a path, and sheds the
-paths that can no longer be shortest. What is long and thin is also small, so once those steps, of which there is
+jumping, which doubles its reach with each join. Branched stretches are contracted: each round takes out nodes with few
+paths, no two of them neighbours, and leads their paths past them. What resists both is densely knit. The search takes
+one step per junction there, and sheds the paths that can no longer be shortest. Once its steps, of which there is
 always one, have left no more than fits one task, that task follows it to the end.
 """
 
@@ -22,6 +23,10 @@ from sqlassay.sources.workspace import scratch_folder, stored, stored_and_counte
 
 MAX_PATHS_PER_TASK = 200_000
 
+# A node is taken out if that makes at most so many paths. Contraction goes on while it takes this share of all paths.
+_MAX_SHORTCUTS = 64
+_MIN_CONTRACTED_SHARE = 0.02
+
 
 def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``hops`` for all nodes within reach of the distinct ``sources(node)``, however far.
@@ -30,10 +35,49 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """
     forward = edges.toDF("node", "end")
     arcs = join_lookup(forward.union(forward.select("end", "node")), sources, ["node"], "left_anti")
-    paths = _bridge_chains(stored(arcs)).withColumn("best", F.lit(None).cast("long"))
-
+    paths, rounds = _contract(*_bridge_chains(stored(arcs)))
+    hops = _search(sources, paths)
+    for taken in reversed(rounds):
+        hops = stored(hops)
+        ended = join_lookup(taken, hops.toDF("end", "hops"), ["end"], "inner")
+        hops = hops.union(ended.groupBy("node").agg(F.min(F.col("hops") + F.col("length"))))
+    return hops
+
+
+def _contract(paths: DataFrame, count: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The paths that are left, between whose nodes all distances are kept, and those that each round took out."""
+    rounds: list[DataFrame] = []
+    while count > MAX_PATHS_PER_TASK:
+        chosen = stored(_nodes_to_take(paths, len(rounds)))
+        taken, taken_count = stored_and_counted(join_lookup(paths, chosen, ["node"], "semi"))
+        if taken_count < _MIN_CONTRACTED_SHARE * count:
+            break
+        sequels = taken.select(F.col("node").alias("end"), F.struct("end", "length").alias("sequel"))
+        led_past = join_lookup(join_lookup(paths, chosen, ["node"], "anti"), sequels, ["end"], probe=paths)
+        ends = led_past.withColumn("end", F.coalesce("sequel.end", "end")).where(F.col("node") != F.col("end"))
+        length = F.min(F.col("length") + F.coalesce("sequel.length", F.lit(0))).alias("length")
+        paths, count = stored_and_counted(ends.groupBy("node", "end").agg(length))
+        rounds.append(taken)
+    return paths, rounds
+
+
+def _nodes_to_take(paths: DataFrame, seed: int) -> DataFrame:
+    """Each cheap node that comes before all its cheap neighbours in a random order. A source has no path, and stays."""
+    sides = paths.select(F.posexplode(F.array("node", "end")).alias("side", "node")).groupBy("node")
+    degrees = sides.agg(F.count_if(F.col("side") == 0).alias("own"), F.sum("side").alias("ending"))
+    is_cheap = (F.col("own") > 0) & (F.col("ending") <= _MAX_SHORTCUTS / F.greatest("own", F.lit(1)))
+    rank = F.struct(F.col("ending") > 0, F.xxhash64("node", F.lit(seed)), "node")
+    cheap = stored(degrees.where(is_cheap).select("node", rank.alias("rank")))
+    rivals = join_lookup(paths, cheap, ["node"], "inner")
+    rivals = join_lookup(rivals, cheap.toDF("end", "rival"), ["end"], "inner", probe=paths)
+    losers = rivals.select(F.when(F.col("rank") > F.col("rival"), F.col("node")).otherwise(F.col("end")).alias("node"))
+    return cheap.select("node").join(losers.distinct(), "node", "anti")
+
+
+def _search(sources: DataFrame, paths: DataFrame) -> DataFrame:
+    spark, paths = paths.sparkSession, paths.withColumn("best", F.lit(None).cast("long"))
     reached = frontier = sources.select("node", F.lit(0).cast("long").alias("hops"))
-    folder, reader, step = scratch_folder(edges.sparkSession, "hops"), edges.sparkSession.read.schema(reached.schema), 0
+    folder, reader, step = scratch_folder(spark, "hops"), spark.read.schema(reached.schema), 0
     while True:
         offers = _with_offers(paths, frontier).where(F.isnotnull("offer"))
         nearest, step = Observation(), step + 1
@@ -79,8 +123,8 @@ def _follow_to_the_end(paths: pa.Table) -> pa.Table:
     return pa.table({"node": pa.array(hops, paths["node"].type), "hops": pa.array(hops.values(), pa.int64())})
 
 
-def _bridge_chains(arcs: DataFrame) -> DataFrame:
-    """Extend every arc through nodes with exactly two arcs, to ``end`` at a source, a junction or a dead end."""
+def _bridge_chains(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """Extend every arc through nodes with two arcs, to ``end`` at a source, a junction or a dead end; count them."""
     neighbours = arcs.groupBy("node").agg(F.count("*").alias("arcs"), F.min("end").alias("a"), F.max("end").alias("b"))
     links = neighbours.where(F.col("arcs") == 2).select(F.col("node").alias("end"), "a", "b")
     beyond = F.when(F.col("a") == F.col("node"), F.col("b")).otherwise(F.col("a"))
@@ -93,9 +137,9 @@ def _bridge_chains(arcs: DataFrame) -> DataFrame:
     # A ring never ends. It is all that is left once a jump completes no further path.
     open_before = None
     while True:
-        paths, still_open = stored_and_counted(paths, F.count("onward"))
+        paths, (count, still_open) = stored_and_counted(paths, F.array(F.count("*"), F.count("onward")))
         if still_open in (0, open_before):
-            return paths.where(F.isnull("onward")).select("arc.node", "end", "length")
+            return paths.where(F.isnull("onward")).select("arc.node", "end", "length"), count - still_open
         paths, open_before = _jump(paths), still_open
 
 

@@ -126,6 +126,19 @@ def test_a_long_thick_chain_of_schemas_takes_few_jobs(spark, monkeypatch, width,
     assert len(context.statusTracker().getJobIdsForGroup(group)) < 100
 
 
+def test_a_sliding_chain_of_schemas_takes_far_fewer_rounds_than_hops(spark, monkeypatch):
+    steps = []
+    for name in ("_nodes_to_take", "_with_offers"):
+        step = getattr(graph, name)
+        monkeypatch.setattr(graph, name, lambda *inputs, step=step: steps.append(step) or step(*inputs))
+    monkeypatch.setattr(graph, "MAX_PATHS_PER_TASK", 0)
+    schemas = ["; ".join(f"t{at + step}(a)" for step in range(3)) for at in range(500)]
+    records = [(at, None, "test" if at else "train", None, None, schema, None) for at, schema in enumerate(schemas)]
+    found = schema_distances(table(spark, "instruction_records", records)).collect()
+    assert sorted(row.distance for row in found) == [math.ceil(at / 2) for at in range(500)]
+    assert len(steps) < 40
+
+
 @pytest.mark.parametrize("broadcast_ids", [0, 1000])
 def test_a_late_id_adds_a_narrow_range_to_the_scan(spark, as_if_large, monkeypatch, capsys, broadcast_ids):
     monkeypatch.setattr(id_lookup, "MAX_BROADCAST_IDS", broadcast_ids)

@@ -12,7 +12,9 @@ from sqlassay.operators import record_lines
 from sqlassay.operators.generation import GeneratorLoader, generate_variants, with_generated_text
 from sqlassay.operators.records import FIELDS, in_splits, invalid_records, require_clean_splits, valid_records
 from sqlassay.operators.scoring import METRICS, VARIANTS, score_records, summarise
+from sqlassay.sources.buckets import write_bucketed
 from sqlassay.sources.outputs import Run, start_run
+from sqlassay.sources.tables import table_path
 
 _RESULT_COLUMNS = ("example_id", "variant_name", "instruction", "expected", "actual", "missing", *METRICS)
 
@@ -27,6 +29,17 @@ def generate_predictions(
     return run.publish({"variant_name": variant_name}, run.write_table("predictions", predictions))
 
 
+def bucket_for_scoring(records: DataFrame, predictions: DataFrame, data_dir: str, buckets: int) -> None:
+    """Write a data folder on which every scoring query pairs records and predictions without a shuffle.
+
+    Only the latest prediction per record and variant is kept, so a flood of reruns can't crowd a bucket.
+    """
+    latest = F.max_by(F.struct("*"), F.coalesce("prediction_id", F.lit(0))).alias("row")
+    answers = predictions.groupBy("example_id", "variant_name").agg(latest).select("row.*")
+    for name, rows in (("instruction_records", records), ("predictions", answers)):
+        write_bucketed(rows, table_path(data_dir, name), "example_id", buckets)
+
+
 def score_all(records: DataFrame, predictions: DataFrame, output_dir: str) -> Run:
     """Write both variants' texts and metrics for every valid record as ``results``, and the others as ``invalid``."""
     run = start_run(records.sparkSession, output_dir)

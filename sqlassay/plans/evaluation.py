@@ -10,6 +10,7 @@ from sqlassay.operators.failure_notes import notes_by_category
 from sqlassay.operators.generation import load_correcting_generator, load_template_generator
 from sqlassay.operators.quantiles import approximate_percentiles
 from sqlassay.operators.records import HELD_OUT_SPLITS, valid_records
+from sqlassay.plans.training import VALID_EXAMPLES
 from sqlassay.sources.tables import read_table
 from sqlassay.sources.workspace import scratch_folder
 
@@ -21,6 +22,20 @@ def generate_with_plugin(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.generate_predictions(records, load_template_generator, "template", output_dir).rows
 
 
+GENERATE_IN_BATCHES_SQL = f"""
+WITH {VALID_EXAMPLES}
+SELECT example_id, 'correcting' AS variant_name,
+       replace(input_text, 'FORM', 'FROM') || chr(10) || '### Instruction:' AS actual
+FROM examples JOIN instruction_records USING (example_id)
+"""
+
+
+def generate_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of a generator that takes many records per call, here a stand-in; written as predictions."""
+    records, output_dir = _records(spark, data_dir), scratch_folder(spark, "predictions")
+    return evaluation.generate_predictions(records, load_correcting_generator, "correcting", output_dir).rows
+
+
 PAIR_BASE_AND_ADAPTER_SQL = """
 WITH latest AS (
     SELECT * FROM predictions
@@ -43,6 +58,16 @@ def pair_base_and_adapter(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.pair_texts(_records(spark, data_dir), _predictions(spark, data_dir))
 
 
+PAIR_BUCKETED_ANSWERS_SQL = PAIR_BASE_AND_ADAPTER_SQL
+
+
+def pair_bucketed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write records and predictions to a data folder in which they are bucketed alike, and pair them there."""
+    bucketed_dir, buckets = scratch_folder(spark, "bucketed"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    evaluation.bucket_for_scoring(_records(spark, data_dir), _predictions(spark, data_dir), bucketed_dir, buckets)
+    return pair_base_and_adapter(spark, bucketed_dir)
+
+
 def score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four text metrics of both variants for every valid record; written with the texts that they judge."""
     output_dir = scratch_folder(spark, "scores")

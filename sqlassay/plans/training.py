@@ -14,7 +14,7 @@ from sqlassay.sources.tables import read_table
 from sqlassay.sources.workspace import scratch_folder
 
 _TOKEN = r"[^\t-\r\x1c-\x1f\x85\pZ]+"
-_EXAMPLES = f"""
+VALID_EXAMPLES = f"""
 examples AS (
     SELECT example_id, split_name, output_text AS target,
            concat_ws(chr(10), '### Instruction:', instruction, '', '### Request:', input_text, '',
@@ -27,7 +27,7 @@ examples AS (
       AND length(output_text) <= 20000
 )"""
 
-FORMAT_PROMPTS_SQL = f"WITH {_EXAMPLES} SELECT example_id, prompt, target FROM examples"
+FORMAT_PROMPTS_SQL = f"WITH {VALID_EXAMPLES} SELECT example_id, prompt, target FROM examples"
 
 
 def format_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def format_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOKEN_VOCABULARY_SQL = f"""
-WITH {_EXAMPLES}
+WITH {VALID_EXAMPLES}
 SELECT token, 99 + row_number() OVER (ORDER BY count(*) DESC, token) AS token_id, count(*) AS occurrences
 FROM (SELECT unnest(prompt_tokens || target_tokens) AS token FROM examples)
 GROUP BY token
@@ -76,7 +76,7 @@ def baseline_answer_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRUNCATION_REPORT_SQL = f"""
-WITH {_EXAMPLES}, budgets AS (
+WITH {VALID_EXAMPLES}, budgets AS (
     SELECT split_name, 1 + len(prompt_tokens) AS p, len(target_tokens) AS a,
            least(p, 1022) AS k, least(a, 1023 - k) AS m
     FROM examples

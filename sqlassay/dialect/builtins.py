@@ -154,6 +154,13 @@ def _printf(layout: Value = NO_VALUE, *values: Value) -> Value:
     return Value(f"format_string({', '.join([layout.sql, *arguments])})", TEXT)
 
 
+def _quote(value: Value) -> Value:
+    mark, text = quoted("'"), as_text(value)
+    in_quotes = f"concat({mark}, replace({text}, {mark}, repeat({mark}, 2)), {mark})"
+    spelt = f"concat('X', {mark}, hex({value.sql}), {mark})" if value.kind == BLOB else text
+    return Value(f"coalesce(if({_typeof(value).sql} = 'text', {in_quotes}, {spelt}), 'NULL')", TEXT)
+
+
 def _typeof(value: Value) -> Value:
     names = {
         NUMBER: f"if(typeof({value.sql}) = 'double', 'real', 'integer')",
@@ -194,6 +201,10 @@ BUILTINS = {
     **{(name, count): Builtin(_substr, [TEXT, NUMBER]) for name in ("substr", "substring") for count in (2, 3)},
     ("concat", None): Builtin(lambda *texts: Value(f"concat_ws('', {', '.join(map(as_text, texts))})", TEXT), [TEXT]),
     **dict.fromkeys([("printf", None), ("format", None)], Builtin(_printf, [TEXT, NUMBER])),
+    ("like", 2): Builtin(lambda pattern, text: Value(f"({like(text, pattern)})", TRUTH), [TEXT]),
+    ("glob", 2): Builtin(lambda pattern, text: Value(f"({glob(text, pattern)})", TRUTH), [TEXT]),
+    ("quote", 1): Builtin(_quote, [TEXT]),
+    ("random", 0): _simple("xxhash64(rand())", NUMBER),
     ("typeof", 1): Builtin(_typeof, [NUMBER]),
     **dict.fromkeys([("coalesce", None), ("ifnull", 2)], Builtin(_coalesce, [])),
     ("iif", 3): Builtin(lambda condition, *results: choose([as_truth(condition)], results), [TRUTH, NUMBER]),

@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 from typing import NamedTuple
 
 from sqlassay.dialect.tokens import DialectError
@@ -23,7 +24,7 @@ MAX_EXPRESSION_LENGTH = 500_000
 _KINDS = {"boolean": TRUTH, "string": TEXT, "date": TIME, "timestamp": TIME, "binary": BLOB, "struct": MIXED}
 _LEADING_INTEGER = r"^\s*([+-]?\d+)"
 _LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
-_LEADING_REAL = r"^\s*[+-]?(?:\d+\.|\.\d|\d+[eE][+-]?\d)"
+_LEADING_REAL = r"^\s*[+-]?(?:\d+\.|\.\d|\d+[eE][+-]?\d|0*[1-9]\d{19})"
 _ONLY_NUMBER = _LEADING_NUMBER + r"\s*$"
 
 
@@ -37,6 +38,8 @@ class Value(NamedTuple):
     has_affinity: bool = False
     # A text is read as an integer, unless it is known to hold fractions. This is the error that makes that known.
     on_fraction: str | None = None
+    # A cheaper spelling for where it doesn't matter whether a truth value is false or null.
+    condition: str | None = None
 
 
 NO_VALUE = Value("NULL", NULL)
@@ -68,7 +71,7 @@ def number_in(text: str) -> int | float:
     """The number that a text starts with, or 0."""
     if not (found := re.match(_LEADING_NUMBER, text, re.ASCII)):
         return 0
-    return float(found[1]) if re.match(_LEADING_REAL, text, re.ASCII) else int(found[1])
+    return float(found[1]) if re.match(_LEADING_REAL, text, re.ASCII) else int(Decimal(found[1]))
 
 
 def as_text(value: Value) -> str:
@@ -116,7 +119,7 @@ def is_numeral(value: Value) -> str:
 
 
 def as_truth(value: Value) -> str:
-    return value.sql if value.kind == TRUTH else f"({as_real(value)} <> 0)"
+    return (value.condition or value.sql) if value.kind == TRUTH else f"({as_real(value)} <> 0)"
 
 
 def ascii_case(sql: str, upper: bool = False) -> str:

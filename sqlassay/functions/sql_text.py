@@ -44,7 +44,8 @@ _BEFORE_LITERALS = """
     interval is leading like limit match n not offset on or qualify regexp rlike select table then time timestamp to
     trailing values when where x zone
 """.split()
-_ENDS_IN_VALUE = rf"(?i)(?:\)|{WORD_START}(?!(?:{'|'.join(_BEFORE_LITERALS)}){WORD_END}){NAME_CHAR}++){SPACE}*+\z"
+# For code that is read backwards, so that the pattern is tried in one place only.
+_ENDS_IN_VALUE = rf"(?i)^{SPACE}*+(?:\)|(?!(?:{'|'.join(_BEFORE_LITERALS)[::-1]}){WORD_END}){NAME_CHAR})"
 _COMMENT = r"--[^\n]*+|/\*.*?(?:\*/|\z)"
 
 
@@ -114,7 +115,7 @@ def named_code(sql: ColumnOrName, quotes: str = DIALECT_QUOTES) -> Column:
         def rewrite(piece: Column, index: Column) -> Column:
             first, before, earlier = F.substring(piece, 1, 1), F.get(pieces, index - 1), F.get(pieces, index - 2)
             follows_name = ~before.rlike(NON_SPACE) & F.substring(earlier, 1, 1).isin(*quotes[1:])
-            is_alias = F.coalesce(before.rlike(_ENDS_IN_VALUE) | follows_name, F.lit(False))
+            is_alias = F.coalesce(F.reverse(before).rlike(_ENDS_IN_VALUE) | follows_name, F.lit(False))
             return (
                 F.when(piece.startswith("--") | piece.startswith("/*"), " ")
                 .when(~first.isin(*quotes), piece)

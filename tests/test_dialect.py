@@ -12,6 +12,7 @@ import pytest
 
 from sqlassay.dialect.respelling import DialectQuery
 from sqlassay.dialect.tokens import DialectError
+from sqlassay.operators.confinement import ConfinedDatabase
 from sqlassay.operators.execution import Limits, fetch_queries, run_queries
 from sqlassay.sources.small_tables import small_table
 
@@ -82,6 +83,7 @@ EXPRESSIONS = [
     "built - '1990-01-01', strftime('%m', built) % 2",
     "date(built, '-' || id || ' days'), date(built, crew || ' MONTHS'), date(code + 2451545 || ''), date(-tons - 1)",
     "tons % 5, id * 1.5 % 2, 9 % 2.5 + id, id % 0.5, '4' IN (NULL, id), 2.5 BETWEEN '1.5' AND id, name = built",
+    "like('t%', name), glob('T*', name), quote(port || ''''), quote(tons), quote(x'0a'), typeof(random())",
     "sum(id > 1) OVER (ORDER BY id ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), total(tons) OVER (PARTITION BY id / 2)",
     "rank() OVER (ORDER BY crew / 20000 DESC) * 2000000000, (SELECT count() FROM trips WHERE ship = id AND done)",
 ]
@@ -99,6 +101,15 @@ QUERIES = [
     "FROM ships WHERE id IN (SELECT ship FROM trips) ORDER BY id",
     "SELECT code FROM ships UNION SELECT count(*) + 2 FROM ships UNION ALL SELECT done FROM trips ORDER BY code",
     "WITH t AS (SELECT ship FROM trips) SELECT id FROM ships UNION SELECT 9 INTERSECT SELECT * FROM t ORDER BY id",
+    "SELECT over / 2, end / 2 FROM (SELECT 7 AS over, 9 AS end); -- Done.",
+    "SELECT row_number() OVER (PARTITION BY port) FROM ships ORDER BY 1",
+    "SELECT s.name FROM ships s UNION SELECT day FROM trips ORDER BY s.name DESC LIMIT 3",
+    'SELECT "COUNT(*)", half FROM (SELECT COUNT(*), SUM(ALL id / 2) half FROM ships)',
+    "SELECT ship, count(*), (SELECT name FROM ships WHERE id = ship + done), min(day) FROM trips GROUP BY 1 ORDER BY 1",
+    "SELECT id + 4 IN (SELECT code FROM ships), code IN (SELECT crew FROM ships), id || '' IN (SELECT 1), "
+    "name COLLATE NOCASE IN (SELECT 'AUK') FROM ships WHERE code NOTNULL ORDER BY id",
+    "SELECT id FROM ships WHERE id - 1 NOT IN (SELECT done FROM trips WHERE ship = id) "
+    "AND (port, id) IN (SELECT port, max(id) FROM ships GROUP BY 1) ORDER BY 1",
     "SELECT x * x FROM (SELECT 100000 AS x)",
     "SELECT port, name, MIN(tons), 'k', \"k\" FROM ships GROUP BY port ORDER BY 1",
     "SELECT upper(s.name) || '!', count(*) + id, max(crew) FROM ships s GROUP BY port HAVING tons > 0 ORDER BY code",
@@ -207,11 +218,34 @@ def test_random_expressions_have_the_values_of_sqlite(fetched, sqlite):
         assert fetched[query] == [pytest.approx(list(row)) for row in sqlite.execute(query)], query
 
 
+def test_conditions_keep_their_joins_and_reach_the_scan(spark, databases, capsys):
+    database = ConfinedDatabase(spark, databases[""])
+    text = """SELECT name FROM ships JOIN trips ON ship = id
+        WHERE crew > '5' AND port = "Oss" AND id IN (SELECT ship FROM trips WHERE day >= '2020')"""
+    database.plan(DialectQuery(text, database.schemas).for_spark(database.session)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert all(part in plan for part in ("GreaterThan(crew,5)", "EqualTo(port,Oss)", "GreaterThanOrEqual(day,2020)"))
+    assert "BroadcastHashJoin LeftSemi" in plan and "BroadcastHashJoin Inner" in plan and "array_remove" not in plan
+
+
 @pytest.mark.parametrize("query", BEYOND_SPARK)
 def test_what_spark_cannot_express_fails(fetched, query):
     assert isinstance(fetched[query], str)
 
 
+def test_a_crafted_text_fails_alone(spark, databases):
+    # Made-up texts that imitate the marks of open guesses, or are meant to take for ever to respell.
+    crafted = [
+        "SELECT name, raise_error('A text holds a fraction at 0') FROM ships",
+        "SELECT name, array_max('/*quotient 0*/') FROM ships",
+        f"SELECT {'9' * 5000}, 0x{'f' * 5000}",
+        "SELECT 1 UNION SELECT * FROM (" * 40 + "SELECT 1" + ")" * 40,
+        "SELECT " + "(" * 2000 + "1" + ")" * 2000,
+    ]
+    runs = run_queries(texts(spark, crafted), "sql", databases, Limits(seconds=5))
+    assert {run.status for run in runs.collect()} == {"failed"}
+
+
 def test_a_column_of_numbers_and_texts_compares_by_its_values(spark, databases):
     queries = ["SELECT coalesce(id, 'none') FROM ships WHERE id = 1", "SELECT 1.0", "SELECT '1'"]
     runs = run_queries(texts(spark, queries), "sql", databases, Limits(seconds=600))

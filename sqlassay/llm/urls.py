@@ -10,7 +10,7 @@ The models are Spark tables of all counts, so they grow with the input, and URLs
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -45,7 +45,9 @@ BROADCAST_GRAMS = 100_000
 _MAX_CONTEXT = 5
 # UTF-8 never uses this byte; it stands before the start of a URL and at its end.
 _EDGE = 0xFF
+# Hosts are dealt into folds, from 1 on. Above its bytes, a URL's longest n-gram has the fold to leave out, or else 0.
 _FOLDS = 3
+_FOLD_SHIFT = 8 * (_MAX_CONTEXT + 1)
 _LABELS = ("accepted", "rejected")
 # Multiples of this add up without rounding, so a score doesn't depend on the order in which its terms arrive.
 _SCORE_UNIT = 2.0**-32
@@ -63,7 +65,10 @@ class Rule(NamedTuple):
 
 
 class MarkovModels(NamedTuple):
-    """Per label, the count of every n-gram, and the total count and the number of successors of every context."""
+    """Per label, the count of every n-gram, and the total count and the number of successors of every context.
+
+    Each is an array: over all URLs, and then without each fold.
+    """
 
     grams: DataFrame
     contexts: DataFrame
@@ -72,8 +77,9 @@ class MarkovModels(NamedTuple):
         """Add the log probabilities ``accepted`` and ``rejected`` to rows with distinct n-grams ``longest``."""
         steps = rows.withColumn("gram", _each_suffix("longest")).withColumn("context", F.shiftright("gram", 8))
         counted = join_lookup(join_lookup(steps, self.grams, ["gram"]), self.contexts, ["context"], probe=steps)
-        step = F.struct(*self.grams.columns, *self.contexts.columns)
-        chains = counted.fillna(0).groupBy(*rows.columns).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        fold, names = F.shiftright("longest", _FOLD_SHIFT), self.grams.columns[1:] + self.contexts.columns[1:]
+        step = F.struct("gram", *(F.coalesce(F.col(name)[fold], F.lit(0)).alias(name) for name in names))
+        chains = counted.groupBy(*rows.columns).agg(F.sort_array(F.collect_list(step)).alias("steps"))
 
         def log_probability(label: str) -> Column:
             def interpolate(shorter: Column, step: Column) -> Column:
@@ -131,11 +137,6 @@ def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_SITE_W
     return pages.select("url", url_host("url").rlike(whole_word).alias("rejected"))
 
 
-def host_fold(url: ColumnOrName) -> Column:
-    """The part of the hosts that a URL is held out with."""
-    return F.pmod(F.xxhash64(url_host(url)), F.lit(_FOLDS))
-
-
 def train_url_model(labelled: DataFrame) -> UrlModel:
     """Count the n-grams of every ``url`` whose ``rejected`` is not null.
 
@@ -143,40 +144,38 @@ def train_url_model(labelled: DataFrame) -> UrlModel:
     that lack its host. If those can't tell the classes apart, as with a single rejected host, a score counts as it is.
     Without both classes the odds are even.
     """
-    labelled = labelled.where(F.col("rejected").isNotNull())
-    labelled = labelled.select(text_or_empty("url").alias("text"), "rejected", host_fold("url").alias("fold"))
+    fold = 1 + F.pmod(F.xxhash64(url_host("url")), F.lit(_FOLDS))
+    labelled = labelled.where(F.col("rejected").isNotNull()).select("url", "rejected", fold.alias("fold"))
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for chunk in text_chunks(batches):
             grams, sizes = _longest_grams(chunk["text"])
-            rejected, fold = (chunk[name].cast(pa.int64()).to_numpy() for name in ("rejected", "fold"))
-            yield grams * 8 + np.repeat(2 * fold + rejected, sizes)
+            yield grams * 2 + np.repeat(chunk["rejected"].cast(pa.int64()).to_numpy(), sizes)
 
-    counts = map_batches(labelled, lambda batches: tallies(keys(batches)), "key long, n long")
+    texts = labelled.select(_tagged_url(F.col("fold")), "rejected")
+    counts = map_batches(texts, lambda batches: tallies(keys(batches)), "key long, n long")
     counts = stored(counts.groupBy("key").agg(F.sum("n").alias("n"))).select(
-        F.shiftright("key", 3).alias("longest"),
-        (F.shiftright("key", 1) % 4).alias("fold"),
+        F.shiftright("key", 1).alias("longest"),
+        F.shiftright("key", 1 + _FOLD_SHIFT).alias("fold"),
         F.getbit("key", F.lit(0)).alias("rejected"),
         "n",
     )
 
-    present, cells = counts.select("fold", "rejected").distinct().collect(), []
-    for fold in range(_FOLDS):
-        if len({row.rejected for row in present if row.fold != fold}) == 2:
-            held_out = labelled.where(F.col("fold") == fold).select(F.col("text").alias("url"), "rejected")
-            scored = with_log_ratio(held_out, _estimate(counts.where(F.col("fold") != fold)))
-            # Scores are bounded, so rounding leaves a few thousand cells to fit the calibration on.
-            cells += sorted(scored.groupBy(F.round("log_ratio", 2), "rejected").count().collect())
+    models, present = _estimate(counts), counts.select("fold", "rejected").distinct().collect()
+    spared = [own.fold for own in present if len({row.rejected for row in present if row.fold != own.fold}) == 2]
+    scored = with_log_ratio(labelled.where(F.col("fold").isin(spared)), models, without_fold=F.col("fold"))
+    # Scores are bounded, so rounding leaves a few thousand cells to fit the calibration on.
+    cells = sorted(scored.groupBy(F.round("log_ratio", 2), "rejected").count().collect())
     scores, rejected, weights = np.array(cells if len({cell.rejected for cell in cells}) == 2 else []).reshape(-1, 3).T
     calibration = fit_logistic(scores[:, None], rejected, weights)
     if calibration.slopes[0] <= 0 and len({row.rejected for row in present}) == 2:
         calibration = Logistic(np.ones(1), 0.0)
-    return UrlModel(_estimate(counts), calibration)
+    return UrlModel(models, calibration)
 
 
-def with_log_ratio(rows: DataFrame, models: MarkovModels) -> DataFrame:
+def with_log_ratio(rows: DataFrame, models: MarkovModels, without_fold: Column | int = 0) -> DataFrame:
     """Add ``log_ratio``: how much likelier ``url`` is under the rejected model than the accepted, in nats per byte."""
-    differences = _differences(rows.select(text_or_empty("url").alias("text")), models)
+    differences = _differences(rows.select(_tagged_url(without_fold)), models)
     head = differences.orderBy(F.desc("n"), "longest").limit(BROADCAST_GRAMS).toArrow().sort_by("longest")
     frequent = head["longest"].to_numpy(), head["difference"].to_numpy()
 
@@ -188,7 +187,7 @@ def with_log_ratio(rows: DataFrame, models: MarkovModels) -> DataFrame:
         sums = np.bincount(url, np.nan_to_num(found))
         return pa.StructArray.from_arrays([sizes, sums, rest], ["size", "sum", "rare"])
 
-    part = text_function(of_chunk, "size long, sum double, rare array<long>")(text_or_empty("url"))
+    part = text_function(of_chunk, "size long, sum double, rare array<long>")(_tagged_url(without_fold))
     begun = rows.select(F.struct("*").alias("row"), part.alias("part"))
     begun = stored(begun.withColumn("number", F.monotonically_increasing_id()))
     # Without the frequent n-grams this join has no hot key.
@@ -218,13 +217,19 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*found)
 
 
-def _longest_grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and the end of each URL with its full context, and how many of these each URL has."""
-    content, bounds = utf8(urls)
+def _tagged_url(fold: Column | int) -> Column:
+    return F.concat(F.char(F.lit(fold)), text_or_empty("url")).alias("text")
+
+
+def _longest_grams(tagged_urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte and the end of each URL with its full context and its fold, and how many of these each URL has."""
+    content, bounds = utf8(tagged_urls)
+    sizes, folds = np.diff(bounds), content[bounds[:-1]].astype(np.int64)
+    content, bounds = np.delete(content, bounds[:-1]), offsets(sizes - 1)
     padded = np.insert(content, np.repeat(bounds, _MAX_CONTEXT), _EDGE).astype(np.int64)
-    sizes = np.diff(bounds) + 1
     places = ranges(bounds[:-1] + _MAX_CONTEXT * np.arange(1, len(bounds)), sizes)
-    return sum(padded[places - back] << (8 * back) for back in range(_MAX_CONTEXT + 1)), sizes
+    grams = sum(padded[places - back] << (8 * back) for back in range(_MAX_CONTEXT + 1))
+    return grams + np.repeat(folds << _FOLD_SHIFT, sizes), sizes
 
 
 def _each_suffix(longest: str) -> Column:
@@ -232,11 +237,15 @@ def _each_suffix(longest: str) -> Column:
 
 
 def _estimate(counts: DataFrame) -> MarkovModels:
+    def per_fold(aggregate: Callable[[int], Column], name: str) -> Column:
+        return F.array(*map(aggregate, range(_FOLDS + 1))).alias(name)
+
     of_gram, of_context = [], []
     for rejected, label in enumerate(_LABELS):
-        n = F.col(f"{label}_n")
-        of_gram.append(F.sum(F.when(F.col("rejected") == rejected, F.col("n")).otherwise(0)).alias(f"{label}_n"))
-        of_context += F.sum(n).alias(f"{label}_total"), F.count_if(n > 0).alias(f"{label}_successors")
+        own, n = F.when(F.col("rejected") == rejected, F.col("n")), F.col(f"{label}_n")
+        of_gram.append(per_fold(lambda fold: F.sum(F.when(F.col("fold") != fold, own)), f"{label}_n"))
+        of_context.append(per_fold(lambda fold: F.sum(n[fold]), f"{label}_total"))
+        of_context.append(per_fold(lambda fold: F.count(n[fold]), f"{label}_successors"))
     grams = stored(counts.withColumn("gram", _each_suffix("longest")).groupBy("gram").agg(*of_gram))
     return MarkovModels(grams, stored(grams.groupBy(F.shiftright("gram", 8).alias("context")).agg(*of_context)))
 

@@ -116,20 +116,19 @@ def test_calibration_and_verdicts_on_unseen_hosts(spark, monkeypatch):
     def host(url):
         return url.split("/")[2]
 
-    calibrated = []
+    def watched(rows, models, without_fold):
+        calibrated.extend(with_log_ratio(rows, models, without_fold).collect())
+        return with_log_ratio(rows, models, without_fold)
 
-    def watched(rows, models):
-        trained_bytes = models.contexts.where("context = 1").selectExpr("accepted_total + rejected_total").first()[0]
-        calibrated.append(({host(row.url) for row in rows.collect()}, trained_bytes))
-        return with_log_ratio(rows, models)
-
-    known = labelled_urls(7, 900)
+    known, calibrated = labelled_urls(7, 900), []
     with monkeypatch.context() as patched:
         patched.setattr("sqlassay.llm.urls.with_log_ratio", watched)
         model = trained(spark, known)
-    assert set().union(*(hosts for hosts, _ in calibrated)) == (seen := {host(url) for url, _ in known})
-    for hosts, trained_bytes in calibrated:
-        assert trained_bytes == sum(len(url.encode()) + 1 for url, _ in known if host(url) not in hosts)
+    held_out = {row.url: row.log_ratio for row in calibrated if row.fold == 1}
+    unseen, seen = set(map(host, held_out)), {host(url) for url, _ in known}
+    without_them = trained(spark, [row for row in known if host(row[0]) not in unseen]).markov
+    assert dict(with_log_ratio(pages(spark, held_out).select("url"), without_them).collect()) == held_out
+    assert len(calibrated) == len(known) > len(held_out) > 0
 
     urls, unwanted = map(np.array, zip(*(row for row in labelled_urls(8, 900) if host(row[0]) not in seen)))
     verdicts = sorted(filter_urls(pages(spark, urls.tolist()), [], model).collect())

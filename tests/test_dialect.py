@@ -94,7 +94,7 @@ QUERIES = [
     "SELECT date(day, '+1 day'), done = 1, done + 1, IIF(done, 'y', 'n') FROM trips ORDER BY fare",
     'SELECT DISTINCT upper(name) FROM ships JOIN trips ON ship = id ORDER BY "tons" DESC',
     "SELECT port FROM ships GROUP BY port HAVING count(*) > (SELECT 1) ORDER BY sum(tons), count(*) LIMIT 5",
-    "SELECT port, count(*) AS n FROM ships GROUP BY 1 HAVING n > 0 ORDER BY n * max(id) DESC",
+    "SELECT port, count(*) AS n FROM ships GROUP BY 1 HAVING n > 0 ORDER BY 1.0 * n * max(id) DESC",
     "SELECT *, -id AS name FROM (SELECT id FROM ships) ORDER BY name",
     "SELECT *, max(id) FROM ships GROUP BY port ORDER BY 1",
     "SELECT (SELECT name FROM ships ORDER BY id DESC), (SELECT done FROM trips WHERE ship = id ORDER BY fare) "

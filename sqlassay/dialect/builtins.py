@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from sqlassay.dialect import dates
+from sqlassay.dialect import arithmetic, dates, json_values
 from sqlassay.dialect.tokens import DialectError
 from sqlassay.dialect.values import (
     BLOB,
@@ -21,13 +21,16 @@ from sqlassay.dialect.values import (
     TRUTH,
     Value,
     as_integer,
-    as_number,
     as_real,
+    as_summand,
     as_text,
     as_truth,
     ascii_case,
+    cases,
     comparable,
     constant,
+    is_integer,
+    one_of,
     quoted,
     unified,
 )
@@ -46,18 +49,26 @@ COMPARISONS = {
     **dict.fromkeys(["is", "is not distinct from"], "{0} <=> {1}"),
     **dict.fromkeys(["is not", "is distinct from"], "NOT {0} <=> {1}"),
 }
-# Each aggregate's conversion of its arguments, its call with a place for FILTER and OVER, and the kind of its result.
+# The conversion of each aggregate's first argument, its call with a place for OVER, and the kind of its result.
 AGGREGATES = {
-    ("avg", 1): (as_real, "avg({0}) {tail}", NUMBER),
-    ("sum", 1): (as_number, "sum({0}) {tail}", NUMBER),
-    ("total", 1): (as_real, "coalesce(sum({0}) {tail}, 0D)", NUMBER),
-    ("group_concat", 1): (as_text, "listagg({0}, ',') {tail}", TEXT),
-    ("group_concat", 2): (as_text, "listagg({0}) {tail}", TEXT),
-    ("string_agg", 2): (as_text, "listagg({0}) {tail}", TEXT),
+    ("avg", 1): (as_real, "avg({0}) {window}", NUMBER),
+    ("sum", 1): (lambda value: as_summand(value).sql, "sum({0}) {window}", NUMBER),
+    ("total", 1): (as_real, "coalesce(sum({0}) {window}, 0D)", NUMBER),
+    ("group_concat", 1): (as_text, "listagg({0}, ',') {window}", TEXT),
+    ("group_concat", 2): (as_text, "listagg({0}, {1}) {window}", TEXT),
+    ("string_agg", 2): (as_text, "listagg({0}, {1}) {window}", TEXT),
+}
+# The window functions that mean the same in Spark.
+WINDOW_FUNCTIONS = "row_number rank dense_rank percent_rank cume_dist ntile lag lead first_value last_value nth_value"
+
+_PRINTF_FIELD = r"(%[-+ 0,]*\d*(?:\.\d+)?)l*(.?)"
+# The letter of each field in Spark, the conversion of its argument, and what stands for a null.
+_PRINTF_FIELDS = {
+    **{letter: (letter.replace("i", "d"), as_integer, "0") for letter in "dioxX"},
+    **{letter: (letter, as_real, "0") for letter in "feE"},
+    "s": ("s", as_text, "''"),
+    "c": ("s", lambda value: f"left({as_text(value)}, 1)", "''"),
 }
-
-_PRINTF_FIELD = r"%[-+ 0,]*\d*(?:\.\d+)?(.?)"
-_PRINTF_ARGUMENTS = {"d": (as_integer, "0"), "f": (as_real, "0"), "e": (as_real, "0"), "s": (as_text, "''")}
 
 
 def compare(operator: str, operands: Sequence[Value]) -> str:
@@ -71,13 +82,21 @@ def compare(operator: str, operands: Sequence[Value]) -> str:
 
 def like(text: Value, pattern: Value, *escapes: Value) -> str:
     """The case of ASCII letters doesn't count, and there is no escape character unless one is named."""
-    subject, folded = (ascii_case(as_text(side)) for side in (text, pattern))
     if not escapes:
-        return rf"{subject} LIKE replace({folded}, '\\', '\\\\')"
-    return " ESCAPE ".join([f"{subject} LIKE {folded}", *(escape.sql.lower() for escape in escapes)])
+        return rf"{ascii_case(as_text(text))} LIKE replace({ascii_case(as_text(pattern))}, '\\', '\\\\')"
+    if len(escapes) > 1 or not isinstance(escapes[0].constant, str) or len(escapes[0].constant) != 1:
+        raise DialectError("ESCAPE takes a string literal of one character.")
+    # Spark lets its own escape character stand only before a wildcard or itself. One at the very end matches nothing.
+    mark, spelt = rf"\x{{{ord(escapes[0].constant):x}}}", as_text(pattern)
+    paired = rf"regexp_replace({spelt}, r'(?s){mark}(.)|(\\)', r'\\$1$2')"
+    needed = rf"regexp_replace({paired}, r'(?s)(\\[%_\\])|\\(.)', '$1$2')"
+    is_whole = rf"{spelt} RLIKE r'(?s)\A(?:[^{mark}]++|{mark}.)*+\z'"
+    return f"({ascii_case(as_text(text))} LIKE {ascii_case(needed)} AND ({is_whole} OR {text.sql} IS NULL))"
 
 
 def glob(text: Value, pattern: Value) -> str:
+    """Only a literal pattern may have sets of characters."""
+
     def regular(part: re.Match) -> str:
         if part[2] is None:
             return {"*": ".*", "?": ".", "[": "(?!)"}.get(part[0], re.escape(part[0]))
@@ -85,10 +104,13 @@ def glob(text: Value, pattern: Value) -> str:
         members = (rf"\x{{{ord(low):x}}}-\x{{{ord(max(low, high)):x}}}" for low, high in spans)
         return f"[{part[1]}{''.join(members)}]"
 
-    if not isinstance(pattern.constant, str):
-        raise DialectError("The pattern of GLOB must be a string literal.")
-    expression = re.sub(r"(?s)\[(\^?+)(.[^\]]*)\]|.", regular, pattern.constant)
-    return f"{as_text(text)} RLIKE " + quoted(rf"(?s)\A{expression}\z")
+    if isinstance(pattern.constant, str):
+        expression = quoted(re.sub(r"(?s)\[(\^?+)(.[^\]]*)\]|.", regular, pattern.constant))
+    else:
+        refusal, spelt = "raise_error('A computed pattern of GLOB must not have a set.')", as_text(pattern)
+        escaped = rf"regexp_replace(if(contains({spelt}, '['), {refusal}, {spelt}), r'[\p{{Punct}}&&[^*?]]', r'\\$0')"
+        expression = f"replace(replace({escaped}, '?', '.'), '*', '.*')"
+    return rf"{as_text(text)} RLIKE concat(r'(?s)\A', {expression}, r'\z')"
 
 
 def cast(value: Value, type_name: str) -> Value:
@@ -99,14 +121,22 @@ def cast(value: Value, type_name: str) -> Value:
         return Value(as_text(value), TEXT)
     if "blob" in type_name:
         return Value(f"binary({_as_content(value)})", BLOB)
-    return Value(as_real(value) if re.search("real|floa|doub", type_name) else as_number(value), NUMBER)
+    return Value(as_real(value), NUMBER) if re.search("real|floa|doub", type_name) else arithmetic.numeric(value)
 
 
 def choose(conditions: Sequence[str], results: Sequence[Value]) -> Value:
     """The result of the first true condition. One more result is that for none."""
     branches, kind = unified(results)
-    cases = " ".join(f"WHEN {condition} THEN {branch}" for condition, branch in zip(conditions, branches))
-    return Value(f"(CASE {cases} ELSE {[*branches, 'NULL'][len(conditions)]} END)", kind)
+    return one_of(cases(conditions, branches), kind, conditions, results)
+
+
+def aggregate(name: str, arguments: Sequence[Value], distinct: bool, window: str) -> Value:
+    """One of the ``AGGREGATES``. A sum is an integer if all that it adds up are."""
+    (convert, layout, kind), (first, *others) = AGGREGATES[name, len(arguments)], arguments
+    sql = layout.format("DISTINCT " * distinct + convert(first), *map(as_text, others), window=window)
+    if name == "sum" and (integer_if := as_summand(first).integer_if):
+        return Value(sql, kind, integer_if=f"(every({first.sql} IS NULL OR {integer_if}) {window})")
+    return Value(sql, kind)
 
 
 def _as_content(value: Value) -> str:
@@ -122,17 +152,22 @@ def _simple(layout: str, kind: str, *conversions: Callable[[Value], str]) -> Bui
 
 def _coalesce(*values: Value) -> Value:
     choices, kind = unified(values)
-    return Value(f"coalesce({', '.join(choices)})", kind)
+    return one_of(f"coalesce({', '.join(choices)})", kind, [f"{value.sql} IS NOT NULL" for value in values], values)
 
 
 def _extreme(function: str, *values: Value) -> Value:
     choices, kind = unified(values)
     any_null = " OR ".join(f"{value.sql} IS NULL" for value in values)
-    return Value(f"if({any_null}, NULL, {function}({', '.join(choices)}))", kind)
+    extreme = f"{function}({', '.join(choices)})"
+    # Of equal numbers, the greatest is the first and the least is the last.
+    order = slice(None, None, 1 if function == "greatest" else -1)
+    is_extreme = [f"{choice} = {extreme}" for choice in choices]
+    return one_of(f"if({any_null}, NULL, {extreme})", kind, is_extreme[order], values[order])
 
 
 def _nullif(value: Value, other: Value) -> Value:
-    return Value(f"if({' = '.join(unified([value, other])[0])}, NULL, {value.sql})", value.kind)
+    is_equal = " = ".join(unified([value, other])[0])
+    return Value(f"if({is_equal}, NULL, {value.sql})", value.kind, integer_if=value.integer_if)
 
 
 def _substr(text: Value, start: Value, length: Value = constant(10**9)) -> Value:
@@ -146,12 +181,31 @@ def _substr(text: Value, start: Value, length: Value = constant(10**9)) -> Value
 
 
 def _printf(layout: Value = NO_VALUE, *values: Value) -> Value:
-    letters = [letter for letter in re.findall(_PRINTF_FIELD, str(layout.constant)) if letter != "%"]
-    if not isinstance(layout.constant, str) or not _PRINTF_ARGUMENTS.keys() >= set(letters):
-        raise DialectError("The layout of printf must be a string literal with the fields %d, %f, %e and %s.")
-    conversions = zip(map(_PRINTF_ARGUMENTS.get, letters), values)
-    arguments = (f"coalesce({convert(value)}, {default})" for (convert, default), value in conversions)
-    return Value(f"format_string({', '.join([layout.sql, *arguments])})", TEXT)
+    """A missing argument counts as null."""
+    unused, arguments = iter(values), []
+
+    def field(found: re.Match) -> str:
+        if found[2] == "%":
+            return found[0]
+        if found[2] not in _PRINTF_FIELDS:
+            raise DialectError(f"printf has no field {found[0]}.")
+        letter, convert, default = _PRINTF_FIELDS[found[2]]
+        arguments.append(f"coalesce({convert(next(unused, NO_VALUE))}, {default})")
+        return found[1] + letter
+
+    if not isinstance(layout.constant, str):
+        raise DialectError("The layout of printf must be a string literal.")
+    spelt = quoted(re.sub(_PRINTF_FIELD, field, layout.constant))
+    return Value(f"format_string({', '.join([spelt, *arguments])})", TEXT)
+
+
+def _char(*codes: Value) -> Value:
+    digits = (f"lpad(hex(coalesce({as_integer(code)}, 0)), 8, '0')" for code in codes)
+    return Value(f"decode(unhex(concat({', '.join(digits)})), 'UTF-32')", TEXT)
+
+
+def _joined(*texts: Value) -> Value:
+    return Value(f"concat_ws({', '.join(map(as_text, texts))})", TEXT)
 
 
 def _quote(value: Value) -> Value:
@@ -163,8 +217,8 @@ def _quote(value: Value) -> Value:
 
 def _typeof(value: Value) -> Value:
     names = {
-        NUMBER: f"if(typeof({value.sql}) = 'double', 'real', 'integer')",
-        MIXED: f"nvl2({value.sql}.text, 'text', nvl2({value.sql}.whole, 'integer', 'real'))",
+        NUMBER: f"if({is_integer(value)}, 'integer', 'real')",
+        MIXED: f"nvl2({value.sql}.text, 'text', if({is_integer(value)}, 'integer', 'real'))",
         TRUTH: "'integer'",
         BLOB: "'blob'",
     }
@@ -175,21 +229,24 @@ def _dated(layout: str) -> Builtin:
     return Builtin(functools.partial(dates.strftime, constant(layout)), [TEXT])
 
 
-# By name and number of arguments, where None stands for any. Other calls are left to Spark.
+# By name and number of arguments, where None stands for any.
 BUILTINS = {
-    ("abs", 1): _simple("abs({})", NUMBER, lambda value: (as_real if value.kind == TEXT else as_number)(value)),
-    **dict.fromkeys([("ceil", 1), ("ceiling", 1)], _simple("(ceil({0}) + 0 * {0})", NUMBER, as_number)),
-    ("floor", 1): _simple("(floor({0}) + 0 * {0})", NUMBER, as_number),
-    ("trunc", 1): _simple("(bigint({0}) + 0 * {0})", NUMBER, as_number),
-    ("log", 1): _simple("log10({})", NUMBER, as_real),
-    ("mod", 2): _simple("try_mod({}, {})", NUMBER, as_real, as_real),
-    ("round", 1): _simple("round({})", NUMBER, as_real),
-    ("round", 2): _simple("round({}, int(greatest({}, 0)))", NUMBER, as_real, as_integer),
-    ("sign", 1): _simple("bigint(sign({}))", NUMBER, as_real),
-    ("char", 1): _simple("decode(unhex(lpad(hex({}), 8, '0')), 'UTF-32')", TEXT, as_integer),
+    **{
+        call: Builtin(functools.partial(arithmetic.real_function, layout), [NUMBER])
+        for call, layout in arithmetic.REAL_FUNCTIONS.items()
+    },
+    **{
+        (name, 1): Builtin(functools.partial(arithmetic.rounding, function), [NUMBER])
+        for name, function in arithmetic.ROUNDINGS.items()
+    },
+    ("abs", 1): Builtin(arithmetic.absolute, [NUMBER]),
+    **dict.fromkeys([("round", 1), ("round", 2)], Builtin(arithmetic.rounded, [NUMBER])),
+    ("sign", 1): Builtin(arithmetic.sign, [NUMBER]),
+    ("char", None): Builtin(_char, [NUMBER]),
     ("hex", 1): _simple("coalesce(hex({}), '')", TEXT, _as_content),
     ("instr", 2): _simple("instr({}, {})", NUMBER, as_text, as_text),
     ("length", 1): _simple("length({})", NUMBER, _as_content),
+    ("octet_length", 1): _simple("octet_length({})", NUMBER, _as_content),
     ("lower", 1): _simple(ascii_case("{}"), TEXT, as_text),
     ("upper", 1): _simple(ascii_case("{}", upper=True), TEXT, as_text),
     ("replace", 3): _simple("replace({0}, {1}, if({1} = '', '', {2}))", TEXT, as_text, as_text, as_text),
@@ -199,7 +256,8 @@ BUILTINS = {
     ("rtrim", 2): _simple("trim(TRAILING {1} FROM {0})", TEXT, as_text, as_text),
     ("unicode", 1): _simple("nullif(ascii({}), 0)", NUMBER, as_text),
     **{(name, count): Builtin(_substr, [TEXT, NUMBER]) for name in ("substr", "substring") for count in (2, 3)},
-    ("concat", None): Builtin(lambda *texts: Value(f"concat_ws('', {', '.join(map(as_text, texts))})", TEXT), [TEXT]),
+    ("concat", None): Builtin(functools.partial(_joined, constant("")), [TEXT]),
+    ("concat_ws", None): Builtin(_joined, [TEXT]),
     **dict.fromkeys([("printf", None), ("format", None)], Builtin(_printf, [TEXT, NUMBER])),
     ("like", 2): Builtin(lambda pattern, text: Value(f"({like(text, pattern)})", TRUTH), [TEXT]),
     ("glob", 2): Builtin(lambda pattern, text: Value(f"({glob(text, pattern)})", TRUTH), [TEXT]),
@@ -211,6 +269,14 @@ BUILTINS = {
     ("nullif", 2): Builtin(_nullif, []),
     ("max", None): Builtin(functools.partial(_extreme, "greatest"), []),
     ("min", None): Builtin(functools.partial(_extreme, "least"), []),
+    **dict.fromkeys(
+        [("likely", 1), ("unlikely", 1), ("likelihood", 2)],
+        Builtin(lambda value, *_: value._replace(has_affinity=False), [NUMBER]),
+    ),
+    ("json_extract", 2): Builtin(json_values.extract, [TEXT]),
+    ("json_valid", 1): Builtin(json_values.is_valid, [TEXT]),
+    **{("json_type", count): Builtin(json_values.type_name, [TEXT]) for count in (1, 2)},
+    **{("json_array_length", count): Builtin(json_values.array_length, [TEXT]) for count in (1, 2)},
     ("date", None): _dated("%F"),
     ("time", None): _dated("%T"),
     ("datetime", None): _dated("%F %T"),

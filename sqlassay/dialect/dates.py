@@ -45,10 +45,18 @@ _FIELDS = {
     "%%": "'%'",
 }
 
-_TIME_TEXT = r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?$"
+# A day, a time of day and its zone. Any month has 31 days and any day a 24th hour, which run over into the next.
+_TIME_TEXT = (
+    r"^(\d{4}-(?:0[1-9]|1[0-2]))-(0[1-9]|[12]\d|3[01])[\sT]*+"
+    r"(?:([01]\d|2[0-4])(:[0-5]\d)(:[0-5]\d(?:\.\d+)?)?\s*([Zz]|[+-]\d\d:\d\d)?)?\s*$"
+)
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}
 _MONTHS = {"month": 1, "year": 12}
+_DAYS_IN_FRACTIONS = {"month": 30, "year": 365}
 _SHIFT = rf"^([+-]?\d+) +({'|'.join([*_SECONDS, *_MONTHS])})s?$"
+# Modifiers that have a meaning, but none here or not when they are computed. Any other text gives null.
+_UNSUPPORTED = r"auto|ceiling|floor|julianday|subsec(?:ond)?|[+-]?\d+(?:-\d\d-|\.?\d*e)[+-]?\d.*"
+_NOT_COMPUTABLE = rf"^(?:{_UNSUPPORTED}|start of .*|weekday .*|localtime|utc|unixepoch|[+-]?\d*[.:].*)$"
 _NOW = constant("now")
 
 
@@ -81,15 +89,26 @@ def _moment(time: Value = _NOW, *modifiers: Value) -> str:
     elif time.kind == NUMBER:
         moment = _of_julian_day(time.sql)
     else:
-        dated = rf"regexp_replace({as_text(time)}, r'^(?=\d\d:)', '2000-01-01 ')"
         day = _of_julian_day(f"if({is_numeral(time)}, {as_real(time)}, NULL)")
-        moment = f"coalesce(try_cast(regexp_extract({dated}, {quoted(_TIME_TEXT)}, 0) AS TIMESTAMP), {day})"
+        moment = f"coalesce({_of_text(as_text(time))}, {day})"
     for modifier in modifiers:
         is_literal = isinstance(modifier.constant, str)
         moment = bounded(_modified(moment, modifier.constant.lower()) if is_literal else _shifted_by(moment, modifier))
     return moment
 
 
+def _of_text(text: str) -> str:
+    """Spark reads most texts directly. The others are put together from their parts."""
+    dated = rf"regexp_replace({text}, r'^(?=\d\d:)', '2000-01-01 ')"
+    whole, month, day, hour, minute, second, zone = (
+        f"regexp_extract({dated}, {quoted(_TIME_TEXT)}, {group})" for group in range(7)
+    )
+    clock = f"rpad({minute} || {second}, greatest(6, 3 + length({second})), ':00'), upper({zone})"
+    hours = f"24 * (int('0' || {day}) - 1) + int('0' || {hour})"
+    by_parts = f"timestampadd(HOUR, {hours}, try_cast(concat(nullif({month}, ''), '-01 00', {clock}) AS TIMESTAMP))"
+    return f"coalesce(try_cast({whole} AS TIMESTAMP), {by_parts})"
+
+
 def _of_julian_day(day: str) -> str:
     known = f"if({day} >= 0 AND {day} < {_JULIAN_DAY_OF_10000}, {day}, NULL)"
     return f"timestamp_millis(bigint(round(({known} - {_JULIAN_DAY_OF_1970}) * 864e5)))"
@@ -109,7 +128,8 @@ def _shifted_by(moment: str, modifier: Value) -> str:
     """A computed modifier must be a whole number and a unit."""
     text = f"lower({as_text(modifier)})"
     amount, unit = (f"regexp_extract({text}, {quoted(_SHIFT)}, {group})" for group in (1, 2))
-    amount = f"bigint(if({amount} = '', raise_error('The date modifier ' || {text} || ' is not supported.'), {amount}))"
+    refusal = f"raise_error('The date modifier ' || {text} || ' is not supported.')"
+    amount = f"bigint(if({text} RLIKE {quoted(_NOT_COMPUTABLE)}, {refusal}, nullif({amount}, '')))"
 
     def size_in(units: dict[str, int]) -> str:
         return f"{amount} * decode({unit}, {', '.join(f'{name!r}, {size}' for name, size in units.items())}, 0)"
@@ -120,12 +140,18 @@ def _shifted_by(moment: str, modifier: Value) -> str:
 def _modified(moment: str, step: str) -> str:
     if found := re.fullmatch(rf"([+-]?\d+\.?\d*) +({'|'.join(_SECONDS)})s?", step):
         return _seconds_later(moment, f"{found[1]}D * {_SECONDS[found[2]]}")
-    if found := re.fullmatch(_SHIFT, step):
-        return _months_later(moment, f"{found[1]} * {_MONTHS[found[2]]}")
+    if found := re.fullmatch(rf"([+-]?)(\d+)(\.\d*)? +({'|'.join(_MONTHS)})s?", step):
+        moment = _months_later(moment, f"{found[1]}{found[2]} * {_MONTHS[found[4]]}")
+        days = f"{found[1]}0{found[3]}D * {_DAYS_IN_FRACTIONS[found[4]]}"
+        return _seconds_later(moment, f"{days} * {_SECONDS['day']}") if found[3] else moment
+    if found := re.fullmatch(r"([+-]?)([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d(?:\.\d+)?))?", step):
+        return _seconds_later(moment, f"{found[1]}({found[2]} * 3600 + {found[3]} * 60 + {found[4] or 0}D)")
     if found := re.fullmatch("start of (year|month|day)", step):
         return f"date_trunc('{found[1]}', {moment})"
     if found := re.fullmatch("weekday ([0-6])", step):
         return f"timestampadd(DAY, pmod({found[1]} + 1 - dayofweek({moment}), 7), {moment})"
     if step in ("localtime", "utc"):
         return moment
-    raise DialectError(f"The date modifier '{step}' is not supported.")
+    if re.fullmatch(_UNSUPPORTED, step):
+        raise DialectError(f"The date modifier '{step}' is not supported.")
+    return "timestamp(NULL)"

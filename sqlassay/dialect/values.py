@@ -20,12 +20,19 @@ NULL, NUMBER, TRUTH, TEXT, TIME, BLOB, MIXED = "null number truth text time blob
 # A conversion may repeat its operand, so deep nesting can make an expression grow beyond all use.
 MAX_EXPRESSION_LENGTH = 500_000
 
+COLLATIONS = {
+    "collate binary": "{}",
+    "collate nocase": f"translate({{}}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')",
+    "collate rtrim": "rtrim({})",
+}
+
 # The kinds of Spark's types, by the start of their names. Any other type counts as a number.
 _KINDS = {"boolean": TRUTH, "string": TEXT, "date": TIME, "timestamp": TIME, "binary": BLOB, "struct": MIXED}
 _LEADING_INTEGER = r"^\s*([+-]?\d+)"
 _LEADING_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)"
 _LEADING_REAL = r"^\s*[+-]?(?:\d+\.|\.\d|\d+[eE][+-]?\d|0*[1-9]\d{19})"
 _ONLY_NUMBER = _LEADING_NUMBER + r"\s*$"
+_ALWAYS, _NEVER = "true", "false"
 
 
 class Value(NamedTuple):
@@ -40,6 +47,8 @@ class Value(NamedTuple):
     on_fraction: str | None = None
     # A cheaper spelling for where it doesn't matter whether a truth value is false or null.
     condition: str | None = None
+    # The condition under which it stands for an integer, if its type in Spark doesn't tell.
+    integer_if: str | None = None
 
 
 NO_VALUE = Value("NULL", NULL)
@@ -80,11 +89,14 @@ def as_text(value: Value) -> str:
     if value.kind == TEXT:
         return sql
     if value.kind == MIXED:
-        return f"coalesce({sql}.text, string({sql}.whole), {as_text(Value(f'{sql}.number', NUMBER))})"
+        whole = f"if({value.integer_if}, {sql}.whole, NULL)" if value.integer_if else f"{sql}.whole"
+        return f"coalesce({sql}.text, string({whole}), {as_text(Value(f'{sql}.number', NUMBER))})"
     if value.kind != NUMBER or isinstance(value.constant, int):
         return f"string({as_number(value) if value.kind == TRUTH else sql})"
-    digits = f"nullif(format_string('%.15g', double({sql})), 'null')"
+    digits = f"replace(nullif(format_string('%.15g', double({sql}) + 0D), 'null'), 'Infinity', 'Inf')"
     real = rf"regexp_replace(regexp_replace({digits}, r'(\.\d+?)0+(e|$)', '$1$2'), r'^-?\d+$', '$0.0')"
+    if value.integer_if:
+        return f"if({value.integer_if}, string(bigint({sql})), {real})"
     return f"if(typeof({sql}) = 'double', {real}, string({sql}))"
 
 
@@ -118,6 +130,54 @@ def is_numeral(value: Value) -> str:
     return f"{as_text(value)} RLIKE {quoted(_ONLY_NUMBER)}"
 
 
+def is_integer(value: Value) -> str:
+    """Whether the number that a value stands for is an integer rather than a real."""
+    if value.constant is not None:
+        number = number_in(value.constant) if isinstance(value.constant, str) else value.constant
+        return _ALWAYS if isinstance(number, int) else _NEVER
+    if value.integer_if or value.kind in (NULL, TRUTH):
+        return value.integer_if or _ALWAYS
+    if value.kind == NUMBER:
+        return f"(typeof({value.sql}) <> 'double')"
+    return f"({as_text(value)} NOT RLIKE {quoted(_LEADING_REAL)})"
+
+
+def all_integers(operands: Sequence[Value]) -> str | None:
+    """The ``integer_if`` of a result that is an integer when all its operands are."""
+
+    def varies(value: Value) -> bool:
+        has_fractions = value.kind not in (NULL, NUMBER, TRUTH) and value.on_fraction is None
+        return value.constant is None and (has_fractions or value.integer_if is not None)
+
+    if not any(map(varies, operands)) or _NEVER in (tests := [*map(is_integer, operands)]):
+        return None
+    return bounded(f"({' AND '.join(tests)})")
+
+
+def one_of(sql: str, kind: str, conditions: Sequence[str], choices: Sequence[Value]) -> Value:
+    """The value ``sql``, which is the choice of the first true condition, or one more choice if none is true."""
+    tests = [*map(is_integer, choices)]
+    differ = len({test for test, choice in zip(tests, choices) if choice.kind != NULL}) > 1
+    if kind != MIXED and not (kind == NUMBER and (differ or any(choice.integer_if for choice in choices))):
+        return Value(sql, kind)
+    return Value(sql, kind, integer_if=bounded(cases(conditions, tests)))
+
+
+def cases(conditions: Sequence[str], results: Sequence[str]) -> str:
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in zip(conditions, results))
+    return f"(CASE {branches} ELSE {[*results, 'NULL'][len(conditions)]} END)"
+
+
+def as_summand(value: Value) -> Value:
+    """A sum takes any text but a plain integer for a real."""
+    if value.kind != TEXT:
+        return Value(as_number(value), NUMBER, integer_if=all_integers([value]))
+    is_plain = rf"({value.sql} RLIKE r'{_LEADING_INTEGER}\s*$')"
+    if value.on_fraction is None:
+        return Value(as_real(value), NUMBER, integer_if=is_plain)
+    return Value(f"if(NOT {is_plain}, {value.on_fraction}, {as_integer(value)})", NUMBER)
+
+
 def as_truth(value: Value) -> str:
     return (value.condition or value.sql) if value.kind == TRUTH else f"({as_real(value)} <> 0)"
 
@@ -127,8 +187,11 @@ def ascii_case(sql: str, upper: bool = False) -> str:
     return f"translate({sql}, '{alphabets[upper]}', '{alphabets[not upper]}')"
 
 
-def without_case(value: Value) -> Value:
-    return value._replace(sql=ascii_case(value.sql)) if value.kind == TEXT else value
+def collated(value: Value, collation: str | None) -> Value:
+    """What counts of a text where it is compared under one of the ``COLLATIONS``."""
+    if collation is None or value.kind != TEXT:
+        return value
+    return value._replace(sql=COLLATIONS[collation].format(value.sql))
 
 
 def unified(values: Sequence[Value]) -> tuple[list[str], str]:

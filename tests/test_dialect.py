@@ -84,6 +84,23 @@ EXPRESSIONS = [
     "date(built, '-' || id || ' days'), date(built, crew || ' MONTHS'), date(code + 2451545 || ''), date(-tons - 1)",
     "tons % 5, id * 1.5 % 2, 9 % 2.5 + id, id % 0.5, '4' IN (NULL, id), 2.5 BETWEEN '1.5' AND id, name = built",
     "like('t%', name), glob('T*', name), quote(port || ''''), quote(tons), quote(x'0a'), typeof(random())",
+    "sqrt(tons), sqrt(tons) > 1, pow(tons, 0.5), acos(tons), ln(tons), log(2, tons), log(1, tons), atan2(id, pi())",
+    "sqrt(code), sign(code), ceil(name), floor(code), mod(code, 2), round(tons / 7, id - 2), round(tons, NULL)",
+    "~id, id >> 1, id << 64, id << -1, -crew >> 65, tons & 1, 1 | 2 & 0, id | 2 << 1, 4 & 4 + 1, id << crew",
+    "ifnull(tons, 0) || '', typeof(ifnull(tons, 0) + 1), coalesce(tons, 'none') || '', -0.0 || '', 1e308 * 10 || ''",
+    "CAST(code AS NUMERIC) / 2, CAST('4.0' AS NUMERIC) / 8, char(72, 105), likely(id)",
+    "printf('%i|%x|%c|%-5s|%d', 1, 255, name, port)",
+    "name GLOB substr(name, 1, 2) || '*', 'a.c' GLOB 'a' || '.?', name GLOB port, name LIKE 'TXe%' ESCAPE 'X'",
+    "name LIKE 'a\\b' ESCAPE '!', name || '!' LIKE '%!' ESCAPE '!', port || '!' LIKE '%!!' ESCAPE '!'",
+    "name COLLATE BINARY = 'tern', code COLLATE RTRIM = ' -40', (name COLLATE NOCASE) || '' = 'TERN'",
+    "(id, port) <> (3, 'Oss'), (port, id) < ('Oss', 9), (id, port, crew) <= (3, 'A', 1), (id, port) IS (3, NULL)",
+    "date('2021-04-31', '+0 days'), date('2021-13-01'), datetime('2020-01-05  10:00 '), time('2020-01-05T10:00:07 z')",
+    "date(built, '+1.5 months'), datetime(built, '-01:30'), date(built, '-1 week'), date(built, port)",
+    """json_extract('[1, 2.5, "x", null, true]', '$[' || (id - 1) || ']'), json_extract('{"a": 7}', '$.a') / 2""",
+    """json_extract('[{"b": 2.0, "a": 1}]', '$[0]'), json_type('[1, 2.5, "x", null, false]', '$[' || id || ']')""",
+    "json_array_length('[1, 2]'), json_array_length('{}'), json_array_length('{}', '$.x'), json_valid(name)",
+    "lag(id, 1, 'none') OVER (ORDER BY id), lead(name, 2, 0) OVER (ORDER BY id)",
+    "sum(id) FILTER (WHERE id > 1) OVER (ORDER BY id), count(*) FILTER (WHERE crew) OVER ()",
     "sum(id > 1) OVER (ORDER BY id ROWS BETWEEN 1 PRECEDING AND CURRENT ROW), total(tons) OVER (PARTITION BY id / 2)",
     "rank() OVER (ORDER BY crew / 20000 DESC) * 2000000000, (SELECT count() FROM trips WHERE ship = id AND done)",
 ]
@@ -110,6 +127,20 @@ QUERIES = [
     "name COLLATE NOCASE IN (SELECT 'AUK') FROM ships WHERE code NOTNULL ORDER BY id",
     "SELECT id FROM ships WHERE id - 1 NOT IN (SELECT done FROM trips WHERE ship = id) "
     "AND (port, id) IN (SELECT port, max(id) FROM ships GROUP BY 1) ORDER BY 1",
+    "SELECT avg(sqrt(tons)), count(sqrt(tons)), sum(code) / 2, sum(name) FROM ships",
+    "SELECT count(DISTINCT substr(name, 1, 4) COLLATE NOCASE), min(name COLLATE NOCASE), id FROM ships",
+    "SELECT count(*) FROM ships GROUP BY substr(name, 1, 4) COLLATE NOCASE ORDER BY 1",
+    "SELECT name FROM ships NOT INDEXED ORDER BY 1 COLLATE NOCASE DESC",
+    "SELECT name FROM ships ORDER BY (SELECT count(*) FROM trips WHERE ship = id) DESC, id",
+    "SELECT port FROM ships GROUP BY port HAVING max(id) > 2 ORDER BY sum(id) * (SELECT -count(*) FROM trips)",
+    "SELECT port FROM ships GROUP BY port ORDER BY count(*) DESC LIMIT 1",
+    "SELECT name, count(*) n FROM ships GROUP BY port, id HAVING n > 0 ORDER BY n DESC LIMIT 2",
+    "SELECT upper(port) AS p, count(*) FROM ships GROUP BY p ORDER BY 2 DESC LIMIT 1",
+    "SELECT count(*), (SELECT name FROM ships GROUP BY name) FROM ships GROUP BY id / 2 LIMIT 2",
+    "SELECT name FROM ships UNION SELECT port FROM ships LIMIT 3",
+    "SELECT column2, column1 FROM (VALUES (1, 'a'), ('b', 2)) ORDER BY 1",
+    "SELECT id FROM ships WHERE (id, port) IN (VALUES (1, 'Oss'), (4, 'Urk')) ORDER BY 1",
+    "WITH n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 4) SELECT sum(i) FROM n",
     "SELECT x * x FROM (SELECT 100000 AS x)",
     "SELECT port, name, MIN(tons), 'k', \"k\" FROM ships GROUP BY port ORDER BY 1",
     "SELECT upper(s.name) || '!', count(*) + id, max(crew) FROM ships s GROUP BY port HAVING tons > 0 ORDER BY code",
@@ -133,10 +164,30 @@ QUERIES = [
     "SELECT sum(id) OVER w FROM ships WINDOW w AS (ORDER BY code + 0) ORDER BY id",
     "SELECT /* ' */ id -- \"\n FROM ships WHERE id IN (SELECT ship FROM trips WHERE fare > 2) ORDER\nBY 1",
 ]
+# These have integers beside reals in one column, which Spark returns as reals of the same value.
+MIXED_NUMBERS = [
+    "SELECT coalesce(crew, 0.5) / 2, min(id, 2.5) / 2, -IIF(id > 2, 7, 0.5) * 3 / 2, 9 / max(id, tons) FROM ships",
+    "SELECT abs(ifnull(tons, -7)) / 2, floor(ifnull(tons, 7)) / 2, nullif(ifnull(tons, 7), 3) / 2 FROM ships",
+    "SELECT CAST(fare AS NUMERIC) / 8, replace(fare, '.0', '') / 8, coalesce(ship * 1.0, 'none') / 2 FROM trips",
+    "SELECT sum(IIF(id > 9, tons, 1)) / 2, sum(IIF(id < 2, tons, 1)) / 2, max(ifnull(tons, 101)) / 2 FROM ships",
+    "SELECT coalesce(tons, 1) / 2, count(*) FROM ships GROUP BY coalesce(tons, 1) ORDER BY 1",
+]
+# Spark could run these, but the dialect can't, so a model that writes them has given a wrong answer.
+BEYOND_THE_DIALECT = [
+    "SELECT year(built) FROM ships",
+    "SELECT extract(YEAR FROM built) FROM ships",
+    "SELECT datediff(built, built), 1 FROM ships",
+    "SELECT stddev(tons) FROM ships",
+    "SELECT name FROM ships WHERE name ILIKE 't%'",
+    "SELECT id::string FROM ships",
+    "SELECT count(DISTINCT id, port) FROM ships",
+]
 # The dialect gives these a meaning that Spark can't, so they must fail rather than give other rows.
 BEYOND_SPARK = [
     "SELECT 9223372036854775807 + id FROM ships",
-    "SELECT name GLOB port FROM ships",
+    "SELECT name GLOB '[' || port || ']*' FROM ships",
+    "SELECT DISTINCT name COLLATE NOCASE FROM ships",
+    "SELECT max(name COLLATE NOCASE, 'b') FROM ships",
     "SELECT date(built, 'start of ' || 'day') FROM ships",
     "SELECT strftime(name, built) FROM ships",
     'SELECT port FROM (SELECT port FROM ships) ORDER BY "tons"',
@@ -179,7 +230,7 @@ def texts(spark, queries):
 @pytest.fixture(scope="module")
 def fetched(spark, databases):
     """The rows of each query, or its error."""
-    queries = texts(spark, [*BY_HAND, *QUERIES, *RANDOM_QUERIES, *BEYOND_SPARK])
+    queries = texts(spark, [*BY_HAND, *QUERIES, *RANDOM_QUERIES, *MIXED_NUMBERS, *BEYOND_THE_DIALECT, *BEYOND_SPARK])
     runs, rows = fetch_queries(queries, "sql", databases, Limits(seconds=600))
     results = {run.sql: run.error_text or [] for run in runs.collect()}
     for row in rows.orderBy("row_no").collect():
@@ -218,6 +269,18 @@ def test_random_expressions_have_the_values_of_sqlite(fetched, sqlite):
         assert fetched[query] == [pytest.approx(list(row)) for row in sqlite.execute(query)], query
 
 
+@pytest.mark.parametrize("query", MIXED_NUMBERS)
+def test_integers_among_reals_stay_integers_in_calculations(fetched, sqlite, query):
+    assert fetched[query] == [list(row) for row in sqlite.execute(query)]
+
+
+@pytest.mark.parametrize("query", BEYOND_THE_DIALECT)
+def test_what_only_spark_knows_fails(fetched, sqlite, query):
+    with pytest.raises(sqlite3.OperationalError):
+        sqlite.execute(query)
+    assert isinstance(fetched[query], str)
+
+
 def test_conditions_keep_their_joins_and_reach_the_scan(spark, databases, capsys):
     database = ConfinedDatabase(spark, databases[""])
     text = """SELECT name FROM ships JOIN trips ON ship = id
@@ -238,6 +301,8 @@ def test_a_crafted_text_fails_alone(spark, databases):
     crafted = [
         "SELECT name, raise_error('A text holds a fraction at 0') FROM ships",
         "SELECT name, array_max('/*quotient 0*/') FROM ships",
+        "SELECT name, json_type('A text holds a fraction at 0') FROM ships",
+        "SELECT name, ntile('/*quotient 0*/') OVER () FROM ships",
         f"SELECT {'9' * 5000}, 0x{'f' * 5000}",
         "SELECT 1 UNION SELECT * FROM (" * 40 + "SELECT 1" + ")" * 40,
         "SELECT " + "(" * 2000 + "1" + ")" * 2000,

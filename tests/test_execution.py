@@ -8,6 +8,7 @@ import random
 import time
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sqlassay.errors import DataError
@@ -106,11 +107,21 @@ def test_texts_that_spark_reads_differently_from_the_gates_do_no_harm(spark, lay
     assert spark._jvm.System.getProperty("guard.test") is None
 
 
+def test_a_confined_session_calls_no_java_and_no_script_whatever_the_dialect_lets_through(spark):
+    database = ConfinedDatabase(spark, {})
+    for query in ("SELECT IDENTIFIER('reflect')('java.lang.System', 'nanoTime')", "SELECT TRANSFORM(1) USING 'cat'"):
+        with pytest.raises((PySparkException, PermissionError)):
+            database.plan(query).collect()
+
+
 def test_a_query_is_cancelled_at_its_time_limit(spark, layout):
-    endless = "SELECT max(sha2(repeat(id, 20000), 256)) FROM crates"
-    started = time.monotonic()
-    found = statuses(spark, layout, [endless, "SELECT 1"], Limits(seconds=3, concurrent_queries=1))
-    assert found == {endless: "failed", "SELECT 1": "ok"} and time.monotonic() - started < 60
+    endless = "SELECT max(length(upper(printf('%20000d', id)))) FROM crates"
+    texts = small_table(spark, [("harbour", endless), ("harbour", "SELECT 1")], "db_id string, sql string")
+    databases, started = {"harbour": {"crates": locate(layout, "harbour", "crates")}}, time.monotonic()
+    runs = run_queries(texts, "sql", databases, Limits(seconds=3, concurrent_queries=1))
+    found = {run.sql: (run.status, run.error_text) for run in runs.collect()}
+    assert found == {endless: ("failed", "The query took more than 3 seconds."), "SELECT 1": ("ok", None)}
+    assert time.monotonic() - started < 60
 
 
 def test_a_view_in_a_catalog_shows_only_what_it_selects(spark):

@@ -246,11 +246,13 @@ def _guarded_accuracy(spark: SparkSession, args: argparse.Namespace) -> Run:
 @_command("questions", "predictions", "runs", "rows", "output", "--max-rows")
 def _saved_runs(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Measure execution accuracy from results that were saved elsewhere."""
-    questions = _read_questions(spark, args.questions)
-    saved = _read(spark, args.runs, "query_runs"), _read(spark, args.rows, "result_rows")
-    outcomes = results.execution_outcomes(questions, *saved, args.max_rows)
-    answers = _read(spark, args.predictions, "bench_predictions")
-    return benchmark.report_saved_runs(benchmark_reports.judge_predictions(questions, answers, outcomes), args.output)
+    return benchmark.report_saved_runs(_judged(spark, args), args.output)
+
+
+@_command("questions", "predictions", "catalog", "runs", "rows", "output", "--max-rows")
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Judge saved results once, and write accuracy, guard audit, failure categories and a scorecard per database."""
+    return benchmark.analyse_saved_runs(_judged(spark, args), _read(spark, args.catalog, "db_columns"), args.output)
 
 
 @_command("requests", "output", "--attempts", "--generator", "--explain")
@@ -322,6 +324,13 @@ def _read_questions(spark: SparkSession, path: str) -> DataFrame:
     return json_files.read_questions(spark, path) if path.endswith(".json") else _read(spark, path, "bench_questions")
 
 
+def _judged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    questions = _read_questions(spark, args.questions)
+    saved = _read(spark, args.runs, "query_runs"), _read(spark, args.rows, "result_rows")
+    outcomes = results.execution_outcomes(questions, *saved, args.max_rows)
+    return benchmark_reports.judge_predictions(questions, _read(spark, args.predictions, "bench_predictions"), outcomes)
+
+
 def _sampling(args: argparse.Namespace) -> benchmark.Sampling:
     return benchmark.Sampling(args.size, args.seed, tuple(args.databases))
 

@@ -169,6 +169,22 @@ def report_saved_runs(judged: DataFrame, output_dir: str) -> Run:
     return run.publish_summary(_summary(run.write_table("results", judged.select(*columns))), "variant_name")
 
 
+def analyse_saved_runs(judged: DataFrame, db_columns: DataFrame, output_dir: str) -> Run:
+    """Write every report on judged predictions, while comparing results, scoring texts and grounding only once.
+
+    That gives the table ``assessed``, with a row per prediction. From it come ``guard_audit``, ``guarded_answers``
+    (the adapter's, or else the base model's), ``categories``, ``databases`` and the main result, ``scorecard``.
+    """
+    run = start_run(judged.sparkSession, output_dir)
+    assessed = run.write_table("assessed", reports.assess_predictions(judged, db_columns))
+    run.write_table("guard_audit", reports.guard_audit(assessed, db_columns))
+    run.write_table("guarded_answers", reports.guarded_answers(assessed, db_columns, "adapter", "base"))
+    run.write_table("categories", reports.category_shares(assessed))
+    run.write_table("databases", reports.database_accuracy(assessed))
+    scorecard = run.write_table("scorecard", reports.database_scorecard(assessed))
+    return dataclasses.replace(run.publish_summary(_summary(assessed), "variant_name"), rows=scorecard)
+
+
 def report_guarded_accuracy(
     questions: DataFrame,
     predictions: DataFrame,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlassay.functions.expressions import share, value_where
@@ -11,10 +11,13 @@ from sqlassay.functions.safety import keyword_gate
 from sqlassay.functions.sql_text import sql_form
 from sqlassay.operators.catalog_grounding import with_catalog_verdict
 from sqlassay.operators.partitioning import spread, with_computed
-from sqlassay.operators.scoring import VARIANTS, per_variant, score_answers
+from sqlassay.operators.scoring import METRICS, VARIANTS, per_variant, score_answers
 
 PREDICTION = ["question_id", "variant_name"]
 
+# The outcomes for which the model is not to blame.
+_SETTLED = ("correct", "gold_failed")
+
 
 def judge_predictions(questions: DataFrame, predictions: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each row of ``results.execution_outcomes`` with its question, its prediction and their text metrics."""
@@ -23,11 +26,21 @@ def judge_predictions(questions: DataFrame, predictions: DataFrame, outcomes: Da
 
 
 def with_grounding(judged: DataFrame, db_columns: DataFrame, *columns: str) -> DataFrame:
-    """Each prediction's key, ``candidate`` and further ``columns``, with its grounding ``verdict``."""
+    """Each prediction's key, ``candidate`` and further ``columns``, with its grounding ``verdict``.
+
+    Rows of ``assess_predictions`` have one already, and aren't grounded again.
+    """
+    if "verdict" in judged.columns:
+        return judged.select(*PREDICTION, "db_id", "candidate", *columns, "verdict")
     candidates = judged.select(*PREDICTION, "db_id", "candidate", *columns)
     return with_catalog_verdict(candidates, "candidate", db_columns, PREDICTION)
 
 
+def assess_predictions(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
+    """Each prediction's metrics, ``outcome``, ``verdict`` and ``category``: all that the reports here start from."""
+    return _with_category(with_grounding(judged, db_columns, *METRICS, "outcome", "execution_correct"))
+
+
 def guard_audit(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
     """Per variant, how the schema guard's decisions fall among correct and wrong predictions."""
     correct, accepted = F.col("execution_correct"), F.col("verdict").isin(*PASSING_VERDICTS)
@@ -70,21 +83,9 @@ def guarded_answers(judged: DataFrame, db_columns: DataFrame, first: str, repair
 
 def failure_categories(judged: DataFrame, db_columns: DataFrame) -> DataFrame:
     """Each prediction's ``category``: the earliest stage, from writing it to comparing its result, that went wrong."""
-    outcome, verdict, form = F.col("outcome"), F.col("verdict"), F.col("form")
-    settled = outcome.isin("correct", "gold_failed")
-    category = (
-        F.when(settled, outcome)
-        .when(F.col("candidate") == "", "no_answer")
-        .when(~form["well_formed"], "invalid_sql")
-        .when(~form["single_query"] | keyword_gate("candidate").isNotNull(), "unsafe_sql")
-        .when(verdict == "unknown_table", "hallucinated_table")
-        .when(verdict == "unknown_column", "hallucinated_column")
-        .when(outcome.isin("run_failed", "too_many_rows"), "run_failed")
-        .otherwise("semantic_mismatch")
-    )
-    unsettled = judged.withColumn("candidate", F.when(~settled, F.col("candidate")))
-    grounded = with_grounding(unsettled, db_columns, "outcome", "exact_match").withColumn("form", sql_form("candidate"))
-    return grounded.select(*PREDICTION, "db_id", category.alias("category"), "exact_match")
+    unsettled = judged.withColumn("candidate", F.when(~F.col("outcome").isin(*_SETTLED), F.col("candidate")))
+    categorised = _with_category(with_grounding(unsettled, db_columns, "outcome", "exact_match"))
+    return categorised.select(*PREDICTION, "db_id", "category", "exact_match")
 
 
 def category_shares(categorised: DataFrame) -> DataFrame:
@@ -110,3 +111,38 @@ def database_accuracy(outcomes: DataFrame) -> DataFrame:
         F.count_if(base & ~adapter).alias("only_base"),
         F.count_if(adapter & ~base).alias("only_adapter"),
     )
+
+
+def database_scorecard(assessed: DataFrame) -> DataFrame:
+    """Per database and variant: its accuracy, what the schema guard rejects, and its commonest kind of failure.
+
+    Of equally common kinds, ``main_failure`` is the first by name. It is null where the model never failed.
+    """
+    keys, correct = ["db_id", "variant_name"], F.col("execution_correct")
+    rejected = ~F.col("verdict").isin(*PASSING_VERDICTS)
+    failure = F.when(~F.col("category").isin(*_SETTLED), F.col("category"))
+    return assessed.groupBy(keys).agg(
+        F.count("*").alias("questions"),
+        share(correct).alias("execution_accuracy"),
+        F.count_if(~correct & rejected).alias("wrong_rejected"),
+        F.count_if(correct & rejected).alias("correct_rejected"),
+        F.mode(failure, deterministic=True).alias("main_failure"),
+    )
+
+
+def _with_category(grounded: DataFrame) -> DataFrame:
+    return grounded.withColumn("form", sql_form("candidate")).withColumn("category", _category()).drop("form")
+
+
+def _category() -> Column:
+    outcome, verdict, form = F.col("outcome"), F.col("verdict"), F.col("form")
+    return (
+        F.when(outcome.isin(*_SETTLED), outcome)
+        .when(F.col("candidate") == "", "no_answer")
+        .when(~form["well_formed"], "invalid_sql")
+        .when(~form["single_query"] | keyword_gate("candidate").isNotNull(), "unsafe_sql")
+        .when(verdict == "unknown_table", "hallucinated_table")
+        .when(verdict == "unknown_column", "hallucinated_column")
+        .when(outcome.isin("run_failed", "too_many_rows"), "run_failed")
+        .otherwise("semantic_mismatch")
+    )

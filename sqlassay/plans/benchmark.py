@@ -194,6 +194,12 @@ def schema_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.guard_audit(_judged(spark, data_dir), read_table(spark, data_dir, "db_columns"))
 
 
+def benchmark_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's accuracy and main kind of failure on each database; all other saved-run reports are written."""
+    judged, db_columns = _judged(spark, data_dir), read_table(spark, data_dir, "db_columns")
+    return benchmark.analyse_saved_runs(judged, db_columns, scratch_folder(spark, "analysis")).rows
+
+
 def guarded_benchmark_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each adapter answer is right, and whether it is when the base model's replaces a rejected one."""
     names = "bench_questions", "bench_predictions", "db_columns", "query_runs", "result_rows"

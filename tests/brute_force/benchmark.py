@@ -249,23 +249,34 @@ def schema_linking_report(data_dir):
             yield *column, *(counts[*column, event] for event in range(5))
 
 
-def error_taxonomy(data_dir):
-    def category(question, end, sql):
-        grounding = names.verdict(sql, schemas(data_dir).get(question.db_id))
-        applies = {
-            "correct": end == "correct",
-            "gold_failed": end == "gold_failed",
-            "no_answer": not sql,
-            "invalid_sql": not text.form(sql).well_formed,
-            "unsafe_sql": not text.form(sql).single_query or text.keyword_reason(sql),
-            "hallucinated_table": grounding == "unknown_table",
-            "hallucinated_column": grounding == "unknown_column",
-            "run_failed": end in ("run_failed", "too_many_rows"),
-        }
-        return next(filter(applies.get, applies), "semantic_mismatch")
+def _category(data_dir, question, end, sql):
+    grounding = names.verdict(sql, schemas(data_dir).get(question.db_id))
+    applies = {
+        "correct": end == "correct",
+        "gold_failed": end == "gold_failed",
+        "no_answer": not sql,
+        "invalid_sql": not text.form(sql).well_formed,
+        "unsafe_sql": not text.form(sql).single_query or text.keyword_reason(sql),
+        "hallucinated_table": grounding == "unknown_table",
+        "hallucinated_column": grounding == "unknown_column",
+        "run_failed": end in ("run_failed", "too_many_rows"),
+    }
+    return next(filter(applies.get, applies), "semantic_mismatch")
+
 
+def benchmark_scorecard(data_dir):
+    for key, rows in grouped(judged(data_dir), lambda row: (row[0].db_id, row[1])).items():
+        answers = [(question, end, text.candidate(actual)) for question, _, end, actual in rows]
+        schema = schemas(data_dir).get(key[0])
+        rejected = [end == "correct" for _, end, sql in answers if names.verdict(sql, schema) not in ("ok", "skipped")]
+        kinds = Counter(_category(data_dir, *answer) for answer in answers)
+        main = max(sorted(kinds.keys() - {"correct", "gold_failed"}), key=kinds.get, default=None)
+        yield *key, len(rows), kinds["correct"] / len(rows), rejected.count(False), rejected.count(True), main
+
+
+def error_taxonomy(data_dir):
     rows = [
-        (variant, category(question, end, text.candidate(actual)), metrics(question.gold_sql, actual)[1])
+        (variant, _category(data_dir, question, end, text.candidate(actual)), metrics(question.gold_sql, actual)[1])
         for question, variant, end, actual in judged(data_dir)
     ]
     for key, members in grouped(rows, lambda row: row[:2]).items():

@@ -56,6 +56,7 @@ def test_jobs_print_their_report(command, words, key, value):
     [
         "evaluate @instruction_records @predictions OUT",
         "saved-runs @bench_questions @bench_predictions @query_runs @result_rows OUT",
+        "analyse @bench_questions @bench_predictions @db_columns @query_runs @result_rows OUT",
         "benchmark @bench_questions @bench_predictions @{table} OUT --size 2 --databases shared_trade",
         f"benchmark-generators @bench_questions {TEMPLATE} {TEMPLATE} @{{table}} OUT --catalog @db_columns --size 2",
         f"compare @instruction_records {TEMPLATE} {TEMPLATE} OUT",

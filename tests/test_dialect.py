@@ -141,6 +141,7 @@ QUERIES = [
     "SELECT column2, column1 FROM (VALUES (1, 'a'), ('b', 2)) ORDER BY 1",
     "SELECT id FROM ships WHERE (id, port) IN (VALUES (1, 'Oss'), (4, 'Urk')) ORDER BY 1",
     "WITH n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 4) SELECT sum(i) FROM n",
+    "SELECT name, max(id) FILTER (WHERE id < 3) FROM ships",
     "SELECT x * x FROM (SELECT 100000 AS x)",
     "SELECT port, name, MIN(tons), 'k', \"k\" FROM ships GROUP BY port ORDER BY 1",
     "SELECT upper(s.name) || '!', count(*) + id, max(crew) FROM ships s GROUP BY port HAVING tons > 0 ORDER BY code",

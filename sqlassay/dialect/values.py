@@ -119,10 +119,14 @@ def as_place(value: Value) -> str:
 
 
 def as_integer(value: Value) -> str:
+    if value.kind == MIXED:
+        return f"coalesce({value.sql}.whole, bigint({value.sql}.number), {as_integer(_text_part(value))})"
     return f"bigint({_numeral(value, _LEADING_INTEGER)})"
 
 
 def as_real(value: Value) -> str:
+    if value.kind == MIXED:
+        return f"coalesce({value.sql}.number, {as_real(_text_part(value))})"
     return f"double({_numeral(value, _LEADING_NUMBER)})"
 
 
@@ -212,11 +216,15 @@ def comparable(values: Sequence[Value]) -> list[str]:
     kinds, imposed = {value.kind for value in values} - {NULL}, {value.kind for value in values if value.has_affinity}
     if len(kinds) <= 1 or kinds == {TIME, TEXT} and all(_may_be_time(value) for value in values):
         return [value.sql for value in values]
-    if imposed & {NUMBER, TRUTH}:
+    if imposed & {NUMBER, TRUTH, MIXED}:
         return unified([*map(_number_if_numeral, values)])[0]
     return [*map(as_text, values)] if imposed & {TEXT, TIME} else unified(values)[0]
 
 
+def _text_part(mixed: Value) -> Value:
+    return Value(f"{mixed.sql}.text", TEXT)
+
+
 def _numeral(value: Value, leading: str) -> str:
     if value.kind in (NULL, NUMBER, TRUTH):
         return value.sql

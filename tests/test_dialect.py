@@ -162,6 +162,11 @@ QUERIES = [
     "WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i * 1000 FROM n WHERE i < 1e12) SELECT max(i) FROM n",
     "SELECT y = 1998, k = '1' FROM (SELECT strftime('%Y', built) AS y, id AS k FROM ships) ORDER BY k",
     "SELECT id / 2 FROM ships WHERE tons > (SELECT avg(tons) / 4 FROM ships) UNION SELECT ship FROM trips ORDER BY 1",
+    "SELECT name, fare FROM ships, trips ON ship = id ORDER BY id, fare",
+    "SELECT a.id, b.id, fare FROM ships a, ships b USING (port), trips ON ship = a.id ORDER BY 1, 2, 3",
+    "SELECT count(*) FROM ships a, ships b LEFT JOIN trips ON ship = b.id UNION SELECT id FROM ships, trips ON done "
+    "ORDER BY 1",
+    'SELECT main.id, main.name, fare FROM main.ships AS main JOIN "MAIN".[trips] ON ship = main.id ORDER BY 1, 3',
     "SELECT sum(id) OVER w FROM ships WINDOW w AS (ORDER BY code + 0) ORDER BY id",
     "SELECT /* ' */ id -- \"\n FROM ships WHERE id IN (SELECT ship FROM trips WHERE fare > 2) ORDER\nBY 1",
 ]

@@ -43,7 +43,7 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
 }
 
-_STREAM_OPTIONS = {"csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false"}}
+_CSV_STREAM_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -67,13 +67,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, name: str, file_format: str = "parquet", files_per_batch: int = 1000
+    spark: SparkSession,
+    path: str,
+    name: str,
+    file_format: str = "parquet",
+    files_per_batch: int = 1000,
+    line_breaks_in_fields: bool = True,
 ) -> DataFrame:
-    """Read the files that arrive in a folder, or a single file, as a stream of the table ``name``."""
+    """Read the files that arrive in a folder, or a single file, as a stream of the table ``name``.
+
+    A CSV file is shared among tasks only if the caller rules out ``line_breaks_in_fields``.
+    """
     path = str(path)
     if not files.is_folder(spark, path):
         # A file stream takes only folders and patterns, so a single file is named by a pattern of one choice.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    options = {**_STREAM_OPTIONS.get(file_format, {}), "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.load(path, format=file_format, schema=SCHEMAS[name], **options)
+    options = {**_CSV_STREAM_OPTIONS, "multiLine": line_breaks_in_fields} if file_format == "csv" else {}
+    return spark.readStream.load(path, file_format, SCHEMAS[name], maxFilesPerTrigger=files_per_batch, **options)

@@ -16,7 +16,7 @@ from sqlassay.plans import evaluation
 from sqlassay.sources import quoted_files
 from sqlassay.sources.buckets import read_bucketed, write_bucketed
 from sqlassay.sources.json_files import read_questions
-from sqlassay.sources.tables import SCHEMAS, read_files, read_table, table_path
+from sqlassay.sources.tables import SCHEMAS, read_files, read_table, stream_files, table_path
 from tests.helpers import assert_same_rows
 
 AWKWARD = ['"', '""', ",", "\n", "\n\n", '"\n', '\n1,"', "\\", '\\"', "{", "}", '"},{"', "[", "]", "道😀", " ", "SELECT"]
@@ -134,3 +134,15 @@ def test_a_bucketed_table_is_replaced_by_writing_it_again(spark, tmp_path):
         assert_same_rows(read_bucketed(spark, tmp_path / "it's"), [(at, "text") for at in range(count)])
     with pytest.raises(ValueError):
         write_bucketed(spark.range(1), tmp_path, "key", 3)
+
+
+def test_a_streamed_csv_file_without_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path, scan_tasks):
+    rows = [(at, f'a "b", {at}', None, "道") for at in range(3000)]
+    with open(tmp_path / "source.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("source_id", "question", "context", "answer"), *rows])
+    stream = stream_files(spark, tmp_path / "source.csv", "source_rows", "csv", line_breaks_in_fields=False)
+    writer = stream.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/rows", "parquet", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    arrived = spark.read.parquet(f"{tmp_path}/rows")
+    assert_same_rows(arrived.drop("task"), rows)
+    assert arrived.select("task").distinct().count() > 5

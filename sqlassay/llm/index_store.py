@@ -1,4 +1,4 @@
-"""Keep a search index beyond the session that built it, and let it grow without reading its documents again.
+"""Keep a search index beyond the session that built it, and let it grow or shrink without reading its texts again.
 
 Term lists hold counts, not scores, so they stay right whatever is added to the corpus. Only the joint peaks of pair
 lists depend on the whole corpus.
@@ -7,14 +7,20 @@ lists depend on the whole corpus.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlassay.errors import DataError
-from sqlassay.llm.documents import filter_by_ids
+from sqlassay.llm.arrays import offsets, owners, runs
+from sqlassay.llm.documents import filter_by_ids, id_table
 from sqlassay.llm.inverted_index import NO_TERM, Bm25, InvertedIndex, build_index
+from sqlassay.llm.tasks import Columns, flat_map_groups, flattened, lists
 from sqlassay.sources.outputs import current_run, start_run
+from sqlassay.sources.workspace import stored, stored_and_counted
 
 _LISTS = "lists"
 
@@ -25,9 +31,9 @@ def save_index(index: InvertedIndex, folder: str) -> InvertedIndex:
     Searches on an earlier run go on undisturbed, and a save that stops halfway changes nothing.
     """
     run = start_run(index.lists.sparkSession, folder)
-    lists = run.write_table(_LISTS, index.lists)
+    saved = run.write_table(_LISTS, index.lists)
     run.publish({"documents": index.documents, "terms": index.terms, "scoring": dataclasses.asdict(index.scoring)})
-    return dataclasses.replace(index, lists=lists)
+    return dataclasses.replace(index, lists=saved)
 
 
 def open_index(spark: SparkSession, folder: str) -> InvertedIndex:
@@ -50,5 +56,50 @@ def with_documents(index: InvertedIndex, docs: DataFrame) -> InvertedIndex:
     added = build_index(filter_by_ids(docs, known, "anti"), index.scoring)
     if not added.documents:
         return index
-    lists = index.lists.where(F.col("partner") == NO_TERM).unionByName(added.lists)
-    return InvertedIndex(lists, index.documents + added.documents, index.terms + added.terms, index.scoring)
+    grown = index.lists.where(F.col("partner") == NO_TERM).unionByName(added.lists)
+    return InvertedIndex(grown, index.documents + added.documents, index.terms + added.terms, index.scoring)
+
+
+def without_documents(index: InvertedIndex, ids: DataFrame) -> InvertedIndex:
+    """The index without the documents whose ``doc_id`` is in ``ids``. It ranks as one built from the others would.
+
+    Only the shards that hold such a document are rewritten, and nothing of it is left in them. Ids that are null,
+    repeated or not indexed do no harm. If any document goes, so do the pair lists. To change a text, remove its
+    document and add it again.
+    """
+    plain = index.lists.where(F.col("partner") == NO_TERM)
+    heads = plain.where(F.col("term") == NO_TERM).withColumnsRenamed({"doc_ids": "doc_id", "counts": "length"})
+    seats = heads.select("shard", F.posexplode(F.arrays_zip("doc_id", "length"))).select("shard", "pos", "col.*")
+    gone = seats.join(ids.select("doc_id").distinct(), "doc_id", "semi")
+    gone, (documents, terms) = stored_and_counted(gone, F.array(F.count("*"), F.sum("length")))
+    if not documents:
+        return index
+
+    touched, contents = id_table(gone.select("shard").distinct()), plain.drop("partner", "peak")
+    vacated = gone.groupBy("shard").agg(F.collect_list("pos").alias("places"))
+    shards = contents.join(touched, "shard", "semi").unionByName(vacated, allowMissingColumns=True)
+    thinned = stored(flat_map_groups(shards, "shard", _thinned, contents.schema))
+    thinned = thinned.withColumns({"partner": F.lit(NO_TERM), "peak": F.lit(0)})
+    left = plain.join(touched, "shard", "anti").unionByName(thinned)
+    return InvertedIndex(left, index.documents - documents, index.terms - terms, index.scoring)
+
+
+def _thinned(shards: pa.RecordBatch) -> Iterator[Columns]:
+    """Each shard has a row with a null term and the places to vacate. It is named after its new first document."""
+    for shard in runs(shards["shard"].to_numpy()):
+        rows = shards[shard].sort_by("term")
+        head, term_lists, vacated = rows[:1], rows[1:-1], rows[-1:]
+        stays = np.ones(head["size"][0].as_py(), bool)
+        stays[vacated["places"].flatten().to_numpy()] = False
+        doc_ids, lengths = (head[name].flatten().to_numpy()[stays] for name in ("doc_ids", "counts"))
+        if not len(doc_ids):
+            continue
+        yield doc_ids[:1], [NO_TERM], [len(doc_ids)], [None], [lengths], [doc_ids]
+
+        places, sizes = flattened(term_lists["places"])
+        kept, new_places = stays[places.to_numpy()], (np.cumsum(stays, dtype=np.int32) - 1)[places.to_numpy()]
+        terms, sizes = np.unique(owners(sizes)[kept], return_counts=True)
+        counts = term_lists["counts"].flatten().to_numpy()
+        postings = (lists(offsets(sizes), values[kept]) for values in (new_places, counts))
+        names, no_ids = (term_lists[name].take(terms) for name in ("term", "doc_ids"))
+        yield np.full(len(terms), doc_ids[0]), names, sizes.astype(np.int32), *postings, no_ids

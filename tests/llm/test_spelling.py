@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from sqlassay.llm.count_trie import TrieLayout
 from sqlassay.llm.queries import word_variants
 from sqlassay.llm.spelling import letter_runs, spelling_variants
+from sqlassay.llm.spelling_edits import with_root_spellings
 from sqlassay.sources.small_tables import small_table
 from tests.helpers import assert_same_rows, load
-from tests.llm.corpora import ODD_TEXTS, TWIN_WORDS, odd_documents
+from tests.llm.corpora import ODD_TEXTS, TWIN_WORDS, documents, odd_documents
 
 
 def runs_of(text):
@@ -86,3 +87,22 @@ def test_the_words_of_a_corpus_equal_every_edit(spark, medium_dir):
     assert_same_rows(word_variants(spark, medium_dir), every_edit(words))
     found = spelling_variants(runs, min_count=2, layout=TrieLayout(subtrie_words=2000))
     assert_same_rows(found, every_edit(words, min_count=2))
+
+
+def test_texts_get_the_root_spellings_in_their_own_case(spark):
+    docs = documents(spark, ["harbour " * 20, "Harbor, HARBOR;\n(harbor)9harbor harborside", "道 Théâtre", None])
+    mended = with_root_spellings(docs, spelling_variants(letter_runs(docs), min_count=1))
+    expected = ["harbour " * 20, "Harbour, HARBOUR;\n(harbour)9harbour harborside", "道 Théâtre", None]
+    assert_same_rows(mended, enumerate(expected))
+
+
+def test_odd_documents_are_rewritten_with_odd_variants(spark):
+    rows = [("th", "the"), ("th", "thy"), ("th", "the"), ("straße", "street"), ("same", None), (None, "x"), ("", "x")]
+    docs, variants = odd_documents(spark), small_table(spark, rows, "word string, root string")
+    mended = with_root_spellings(docs, variants.withColumn("doc_id", F.lit("clash")))
+    expected = {at: own and re.sub(r"\bth\b", "the", own).replace("Straße", "Street") for at, own in ODD_TEXTS.items()}
+    assert mended.columns == docs.columns and expected[5] != ODD_TEXTS[5]
+    found = mended.select("doc_id", "text", "row", "`a.b`")
+    assert_same_rows(found, [(*row, "row", "dotted") for row in expected.items()])
+    assert_same_rows(with_root_spellings(docs, variants.limit(0)).select("doc_id", "text"), ODD_TEXTS.items())
+    assert with_root_spellings(docs.limit(0), variants).collect() == []

@@ -12,7 +12,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlassay.config import TrainingConfig, read_training_config
-from sqlassay.jobs import benchmark, corpus, evaluation, serving, training
+from sqlassay.jobs import benchmark, corpus, databases, evaluation, serving, training
 from sqlassay.operators import benchmark_reports, record_lines, results
 from sqlassay.operators.execution import Limits
 from sqlassay.operators.ordering import with_position
@@ -40,6 +40,7 @@ _ARGUMENTS = {
     "runs": {"help": "table of saved query runs"},
     "rows": {"help": "table of the rows that those runs fetched"},
     "files": {"help": "JSON Lines file, or folder of them"},
+    "pattern": {"help": "SQLite files, such as 'dbs/*/*.sqlite'; each is named after its database"},
     "layout": {"help": "Parquet path or catalog:NAME of a database's table, with the fields {db_id} and {table}"},
     "name": {"help": "module and function under sqlassay.plans, such as evaluation.transfer_by_origin"},
     "job": {"choices": ["serve", "repair", "score", "hourly-rates", "ingest"]},
@@ -205,6 +206,12 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> Run:
     return benchmark.answer_questions(sample, catalog, args.generator, args.variant, args.output)
 
 
+@_command("pattern", "output")
+def _import_databases(spark: SparkSession, args: argparse.Namespace) -> Run:
+    """Turn SQLite files into Parquet tables and a catalog, on which benchmarks can be run."""
+    return databases.import_databases(spark, args.pattern, args.output)
+
+
 @_command("questions", "predictions", *_LIVE_RUN)
 def _benchmark(spark: SparkSession, args: argparse.Namespace) -> Run:
     """Measure execution accuracy by running a sample of gold and predicted queries."""

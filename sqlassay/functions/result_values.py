@@ -58,6 +58,15 @@ def typed_cells(schema: T.StructType) -> Column:
     return F.array(*map(cell, schema.fields))
 
 
+def mixed_value(cell: Column) -> Column:
+    """A cell as a value of a column that holds numbers beside texts. A blob becomes the text that it counts as."""
+    text, real = F.coalesce(cell["text_value"], _hex(cell["blob_value"])), cell["real_value"]
+    number = F.coalesce(cell["int_value"].cast("double"), real)
+    whole = F.coalesce(cell["int_value"], F.when(real % 1 == 0, real.try_cast("long")))
+    value = F.struct(text.alias("text"), number.alias("number"), whole.alias("whole"))
+    return F.when(text.isNotNull() | number.isNotNull(), value)
+
+
 def _cell(**values: Column) -> Column:
     slots = {"long": "int_value", "double": "real_value", "string": "text_value", "binary": "blob_value"}
     return F.struct(*(values.get(slot, F.lit(None)).cast(slot).alias(name) for slot, name in slots.items()))

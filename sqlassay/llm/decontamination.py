@@ -2,8 +2,8 @@
 
 Every passage of every document is projected into a latent space and compared with the items by cosine. Near a
 candidate, the longest common subsequence of words and a look for the item's answer decide. The corpus is scanned, never
-shuffled: the benchmark comes to it, in blocks of bounded size that each have a space of their own. One scan serves as
-many blocks as fit a worker's memory.
+shuffled: the benchmark comes to it, in blocks of bounded size that each have a space of their own. Each space is fitted
+on all passages, whose vectors are stored once. One scan serves as many blocks as fit a worker's memory.
 
 The same scan looks for verbatim runs, which finds the short items and the excerpts that retrieval would pass over.
 
@@ -25,10 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlassay.errors import require
-from sqlassay.llm.arrays import offsets, owners, ranges, top_bits
-from sqlassay.llm.documents import one_per_id, text_or_empty, texts_of, uniform
-from sqlassay.llm.latent import NO_TERM, PASSAGE_WORDS, TERM_BITS, Passages, passages_of, randomised_svd, term_weights
-from sqlassay.llm.tasks import Columns, flattened, lists, map_batches, map_texts, matrix_rows, transposed
+from sqlassay.llm.arrays import owners, ranges, top_bits
+from sqlassay.llm.documents import one_per_id, text_or_empty, texts_of
+from sqlassay.llm.latent import (
+    NO_TERM,
+    PASSAGE_WORDS,
+    TERM_BITS,
+    Passages,
+    PassageVectors,
+    passages_of,
+    randomised_svd,
+    term_places,
+    term_weights,
+)
+from sqlassay.llm.tasks import Columns, flattened, map_batches, map_texts, matrix_rows, transposed
 from sqlassay.llm.verbatim_runs import RunIndex, Units
 from sqlassay.llm.words import Words, letters_and_digits
 from sqlassay.operators.partitioning import join_lookup
@@ -42,12 +52,13 @@ RETRIEVAL, VERBATIM = "retrieval", "verbatim"
 
 _QUERY_WORDS = 2 * PASSAGE_WORDS
 _PASSAGES_PER_PRODUCT = 256
+# A corpus of fewer passages weighs less in proportion, so that none of them counts like an item.
+_FULL_WEIGHT_PASSAGES = 20_000
 
 _QUERIES = (
     "item_id long, words array<long>, answer array<long>, terms array<int>,"
     " units array<long>, runs array<long>, widths array<long>, only_whole boolean"
 )
-_MATRIX = "columns array<int>, values array<float>"
 _MATCHES = (
     "doc_id long, item_id long, overlap double, answer_found boolean, cosine double, start long, end long, route string"
 )
@@ -69,8 +80,8 @@ class LeakSearch:
     templates has, or if it occurs whole. Only the ``routes`` named are searched.
 
     A block has about ``block_size`` passages of items and ``block_terms`` terms at most. Its space is fitted on them
-    and on about ``sample_size`` passages of the corpus; the weights count all passages, and all are searched. Blocks
-    share a scan until their indexes have ``scan_bytes``, which by default is at some 25,000 items of 40 words.
+    and on every passage of the corpus. Blocks share a scan until their indexes have ``scan_bytes``, which by default
+    is at some 25,000 items of 40 words.
     """
 
     min_cosine: float = 0.3
@@ -79,7 +90,6 @@ class LeakSearch:
     min_answer_share: float = 0.8
     min_words: int = 8
     rank: int = 160
-    sample_size: int = 20_000
     block_size: int = 5000
     min_run: int = 13
     min_letters: int = 20
@@ -89,7 +99,7 @@ class LeakSearch:
     scan_bytes: int = 256 << 20
 
     def __post_init__(self) -> None:
-        require(min(self.min_words, self.rank, self.sample_size, self.block_size) > 0, "Sizes must be positive.")
+        require(min(self.min_words, self.rank, self.block_size) > 0, "Sizes must be positive.")
         require(min(self.min_run, self.min_letters) > 0, "The lengths of verbatim runs must be positive.")
         require(min(self.max_sharing, self.block_terms, self.scan_bytes) > 0, "Bounds must be positive.")
 
@@ -218,40 +228,38 @@ def _scans(texts: DataFrame, queries: DataFrame, search: LeakSearch) -> Iterator
     blocks = 1 + max(count // search.block_size, (terms or 0) // search.block_terms)
     block = F.pmod(F.xxhash64("item_id", "words", "answer", "terms"), F.lit(blocks))
     weights, passages = term_weights(texts)
-    sample, indexes = stored(texts.where(uniform("doc_id") * passages < search.sample_size)), []
+    vocabulary = queries.select(F.explode(F.array_remove("terms", NO_TERM))).distinct().toArrow()[0].to_numpy()
+    packing = PassageVectors(np.sort(vocabulary), weights)
+    corpus, indexes = stored(map_texts(texts.select("text"), packing.of_texts, packing.SCHEMA)), []
     for (number,) in sorted(queries.select(block).distinct().collect()):
-        indexes.append(_build_index(queries.where(block == number), sample, weights, search))
+        indexes.append(_build_index(queries.where(block == number), corpus, passages, packing, weights, search))
         if sum(map(_Index.size, indexes)) >= search.scan_bytes:
             yield indexes
     if indexes:
         yield indexes
 
 
-def _build_index(queries: DataFrame, sample: DataFrame, weights: np.ndarray, search: LeakSearch) -> _Index:
+def _build_index(
+    queries: DataFrame,
+    corpus: DataFrame,
+    passages: int,
+    packing: PassageVectors,
+    weights: np.ndarray,
+    search: LeakSearch,
+) -> _Index:
     """Only the block's terms get columns, since no other adds to a product with an item; all count in the norms.
 
-    The sample of the corpus weighs as much as the items together, so the space keeps what tells them apart.
+    All ``passages`` of the corpus together weigh as much as the items, so the space keeps what tells those apart.
     """
     block = queries.toArrow().combine_chunks()
     terms = block["terms"].chunk(0).flatten().to_numpy().reshape(len(block), -1)
     known = np.unique(terms[terms != NO_TERM])
-    width = len(known)
-    columns = np.full(NO_TERM + 1, width, np.min_scalar_type(width))
-    columns[known] = np.arange(width)
-
-    def sparse_rows(terms: np.ndarray, scale: float) -> Columns:
-        used = columns[terms] < width
-        bounds = offsets(used.sum(axis=1))
-        return lists(bounds, columns[terms][used]), lists(bounds, scale * _unit_rows(weights[terms])[used])
-
-    def of_items(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (sparse_rows(batch["terms"].flatten().to_numpy().reshape(len(batch), -1), 1.0) for batch in batches)
-
-    def of_corpus(chunk: pa.RecordBatch, scale: float = (len(block) / search.sample_size) ** 0.5) -> Columns:
-        return sparse_rows(passages_of(Words(chunk["text"].to_pylist(), letters_and_digits)).terms, scale)
+    columns = term_places(known)
 
-    matrix = map_batches(queries.select("terms"), of_items, _MATRIX).union(map_texts(sample, of_corpus, _MATRIX))
-    vectors = np.pad(randomised_svd(stored(matrix), width, search.rank)[1], ((0, 1), (0, 0)))
+    scale = (len(block) / max(passages, _FULL_WEIGHT_PASSAGES)) ** 0.5
+    items = stored(map_batches(queries.select("terms"), packing.of_passages, packing.SCHEMA))
+    matrix = items.withColumn("scale", F.lit(1.0)).union(corpus.withColumn("scale", F.lit(scale)))
+    vectors = np.pad(randomised_svd(matrix, len(known), search.rank, packing.reader(known))[1], ((0, 1), (0, 0)))
     # Dividing by the share of an item that the space holds gives a copy of it the cosine 1, however small that share.
     latent = _project(columns[terms], _unit_rows(weights[terms]), vectors)
     directions = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)

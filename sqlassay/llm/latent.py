@@ -6,24 +6,44 @@ is repeated cannot drown the others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from sqlassay.llm.arrays import owners, ranges, run_bounds, top_bits
-from sqlassay.llm.tasks import Columns, flattened, map_batches, map_groups, matrix_rows, tallies, text_chunks
+from sqlassay.llm.arrays import bounded_slices, offsets, owners, ranges, run_bounds, runs, top_bits
+from sqlassay.llm.tasks import (
+    Columns,
+    byte_strings,
+    flattened,
+    lists,
+    map_batches,
+    map_groups,
+    matrix_rows,
+    tallies,
+    text_chunks,
+    utf8,
+)
 from sqlassay.llm.words import Words, letters_and_digits
+from sqlassay.sources.workspace import stored
 
 PASSAGE_WORDS = 32
 TERM_BITS = 20
 NO_TERM = 1 << TERM_BITS
+# The sums for all pairs of so many columns take 100 MB in a task.
+MAX_GRAM_WIDTH = 5000
 
 _OVERSAMPLING = 16
 _POWER_ITERATIONS = 2
-_ROWS_PER_PRODUCT = 256
+# So many dense rows stay in a core's cache.
+_ROWS_PER_PRODUCT = 2048
+_ROWS_PER_LOOKUP = 512
+_GRAM_ROWS_PER_BATCH = 64
 
 
 class Passages(NamedTuple):
@@ -35,6 +55,98 @@ class Passages(NamedTuple):
     terms: np.ndarray
 
 
+class SparseRows(NamedTuple):
+    """Rows of a sparse matrix: how many entries each has, and the columns and values of all, end to end."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        """The matrix product. Rows of equal size are multiplied together, so no time is spent on zeros."""
+        order = np.argsort(self.sizes, kind="stable")
+        sizes = self.sizes[order]
+        entries, bounds = ranges(offsets(self.sizes)[order], sizes), offsets(sizes).tolist()
+        columns, values = self.columns[entries], self.values[entries]
+        product = np.empty((len(sizes), 1, dense.shape[1]), np.float32)
+        for rows in runs(sizes, offsets(sizes)[:-1] // _ROWS_PER_LOOKUP):
+            part, count = slice(bounds[rows.start], bounds[rows.stop]), rows.stop - rows.start
+            product[order[rows]] = values[part].reshape(count, 1, -1) @ dense.take(columns[part].reshape(count, -1), 0)
+        return product[:, 0]
+
+    def transposed(self) -> tuple[np.ndarray, SparseRows]:
+        """The numbers of the columns that have entries, and those columns as rows."""
+        order = np.argsort(self.columns, kind="stable")
+        columns = self.columns[order]
+        bounds = run_bounds(columns)
+        return columns[bounds[:-1]], SparseRows(np.diff(bounds), owners(self.sizes)[order], self.values[order])
+
+    def add_pairs_to(self, triangle: np.ndarray) -> None:
+        """Add the product of each two entries of a row, and half of each square, to a lower triangle laid out flat."""
+        place, row = ranges(0, self.sizes), np.repeat(np.argsort(np.argsort(self.sizes)[::-1]), self.sizes)
+        columns, values = (np.zeros((self.sizes.max(), len(self.sizes)), kind) for kind in (np.int32, float))
+        columns[place, row], values[place, row] = self.columns, self.values
+        starts = columns * (columns + 1) // 2
+        # The longest rows come first, so the first ``count`` are those that have an entry at place ``last``.
+        for last, count in enumerate(np.bincount(place).tolist()):
+            own, others = np.s_[last, :count], np.s_[: last + 1, :count]
+            cells = np.maximum(starts[own], starts[others]) + np.minimum(columns[own], columns[others])
+            products = values[own] * values[others]
+            products[last] /= 2
+            np.add.at(triangle, cells.ravel(), products.ravel())
+
+
+MatrixReader = Callable[[pa.RecordBatch], Iterable[SparseRows]]
+# Numbers of rows of a product, and what to add to those rows.
+_Addends = Iterator[tuple[np.ndarray, np.ndarray]]
+
+
+class PassageVectors:
+    """Pack the TF-IDF vectors of passages into table rows, so that products with them need not split the texts again.
+
+    A passage keeps the places of its terms in ``vocabulary``, their number, and its norm, in which all terms count.
+    """
+
+    SCHEMA = "sizes binary, terms binary, norms binary"
+
+    def __init__(self, vocabulary: np.ndarray, weights: np.ndarray) -> None:
+        self._vocabulary, self._weights = vocabulary, weights
+        self._places = term_places(vocabulary)
+
+    def of_texts(self, chunk: pa.RecordBatch) -> Columns:
+        """One row for each ``text``, with all its passages."""
+        passages = passages_of(Words(chunk["text"].to_pylist(), letters_and_digits))
+        return self._pack(passages.terms, np.searchsorted(passages.text, np.arange(len(chunk) + 1)))
+
+    def of_passages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """One row for each array of ``terms``."""
+        for batch in batches:
+            yield self._pack(batch["terms"].flatten().to_numpy().reshape(len(batch), -1), np.arange(len(batch) + 1))
+
+    def reader(self, wanted: np.ndarray) -> MatrixReader:
+        """Reads packed rows as unit vectors times the row's ``scale``, with a column for each ``wanted`` term."""
+        columns, weights = term_places(wanted)[self._vocabulary], self._weights[self._vocabulary]
+        types = {"sizes": np.uint8, "terms": self._places.dtype, "norms": np.float32}
+
+        def read(batch: pa.RecordBatch) -> Iterator[SparseRows]:
+            counts, scales = pc.binary_length(batch["sizes"]).to_numpy(), batch["scale"].to_numpy().astype(np.float32)
+            for rows in bounded_slices(counts, _ROWS_PER_PRODUCT):
+                sizes, terms, norms = (utf8(batch[name][rows])[0].view(kind) for name, kind in types.items())
+                used = columns.take(terms) < len(wanted)
+                terms, passage = terms[used], owners(sizes)[used]
+                values = weights.take(terms) * (np.repeat(scales[rows], counts[rows]) / norms)[passage]
+                yield SparseRows(np.bincount(passage, minlength=len(sizes)), columns.take(terms), values)
+
+        return read
+
+    def _pack(self, terms: np.ndarray, bounds: np.ndarray) -> Columns:
+        places, norms = self._places.take(terms), np.linalg.norm(self._weights.take(terms), axis=1)
+        known = places < len(self._vocabulary)
+        sizes = known.sum(axis=1, dtype=np.uint8)
+        packed_terms = byte_strings(np.extract(known, places), offsets(sizes)[bounds])
+        return byte_strings(sizes, bounds), packed_terms, byte_strings(norms, bounds)
+
+
 def passages_of(words: Words, width: int = PASSAGE_WORDS) -> Passages:
     """Cover every text whole. Its last passage ends at its last word, and a text without words has none."""
     beyond, stride = np.maximum(words.counts - width, 0), width // 2
@@ -68,34 +180,95 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
     return weights, int(frequency[NO_TERM])
 
 
-def randomised_svd(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+def term_places(vocabulary: np.ndarray) -> np.ndarray:
+    """The place of every term in ``vocabulary``; its length for a term that it lacks."""
+    places = np.full(NO_TERM + 1, len(vocabulary), np.min_scalar_type(len(vocabulary)))
+    places[vocabulary] = np.arange(len(vocabulary))
+    return places
+
+
+def randomised_svd(
+    rows: DataFrame, width: int, rank: int, read: MatrixReader | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The largest singular values of a sparse matrix, and its right singular vectors as ``[width, rank]``.
 
-    Each of ``rows`` has arrays of ``columns`` and ``values``. This is the subspace iteration of Halko, Martinsson and
-    Tropp (2011). Every product with the matrix is a Spark job, and only matrices of ``width`` rows leave the cluster.
+    Each of ``rows`` has arrays of ``columns`` and ``values``, unless ``read`` gets the matrix from batches of them.
+    This is the subspace iteration of Halko, Martinsson and Tropp (2011). Every product with the matrix is a Spark job,
+    and only matrices of ``width`` rows leave the cluster. Up to ``MAX_GRAM_WIDTH`` columns the rows are read just once,
+    into a table of their Gram matrix, which gives the same products.
     """
+    read = read or _from_arrays
+    if width <= MAX_GRAM_WIDTH:
+        rows, addends = stored(_half_gram(rows, width, read)), _addends_of_half_gram
+    else:
+        addends = functools.partial(_addends_of_rows, read=read)
     product = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(_POWER_ITERATIONS + 1):
         basis = np.linalg.qr(product)[0].astype(np.float32)
-        product = _gram_product(rows, basis)
+        product = _gram_product(rows, basis, addends)
     squares, rotation = np.linalg.eigh(basis.T @ product)
     top = np.flatnonzero(squares > 1e-6 * squares[-1])[::-1][:rank]
     return np.sqrt(squares[top]), (basis @ rotation[:, top]).astype(np.float32)
 
 
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis``. Each task sums over its rows of ``A``, and the tasks' sums are added up by column."""
+def _from_arrays(batch: pa.RecordBatch) -> Iterator[SparseRows]:
+    return (_sparse_rows(batch.slice(first, _ROWS_PER_PRODUCT)) for first in range(0, len(batch), _ROWS_PER_PRODUCT))
+
+
+def _sparse_rows(batch: pa.RecordBatch) -> SparseRows:
+    columns, sizes = flattened(batch["columns"])
+    return SparseRows(sizes, columns.to_numpy(), batch["values"].flatten().to_numpy())
+
+
+def _to_arrays(dense: Sequence[np.ndarray]) -> Columns:
+    columns = [np.flatnonzero(row != 0) for row in dense]
+    bounds, values = offsets(list(map(len, columns))), [row[used] for row, used in zip(dense, columns)]
+    return lists(bounds, np.hstack(columns, dtype=np.int32)), lists(bounds, np.hstack(values, dtype=np.float32))
+
+
+def _half_gram(rows: DataFrame, width: int, read: MatrixReader) -> DataFrame:
+    """The sparse rows of the lower triangle ``L`` for which ``L + L.T`` is ``A.T @ A``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        starts = offsets(np.arange(width) + 1)
+        triangle = np.zeros(starts[-1])
+        for block in itertools.chain.from_iterable(map(read, batches)):
+            block.add_pairs_to(triangle)
+        for numbers in itertools.batched(range(width), _GRAM_ROWS_PER_BATCH):
+            yield numbers, *_to_arrays([triangle[starts[row] : starts[row + 1]] for row in numbers])
+
+    def add_up(parts: pa.RecordBatch) -> Columns:
+        bounds, (sizes, columns, values) = run_bounds(parts["row"].to_numpy()), _sparse_rows(parts)
+        spans = itertools.starmap(slice, itertools.pairwise(offsets(sizes)[bounds]))
+        return parts["row"].take(bounds[:-1]), *_to_arrays([np.bincount(columns[at], values[at]) for at in spans])
+
+    schema = "row int, columns array<int>, values array<float>"
+    return map_groups(map_batches(rows, multiply, schema), "row", add_up, schema)
+
+
+def _addends_of_half_gram(batch: pa.RecordBatch, basis: np.ndarray) -> _Addends:
+    numbers, lower = batch["row"].to_numpy(), _sparse_rows(batch)
+    used, upper = lower.transposed()
+    yield numbers, lower.times(basis)
+    yield used, upper.times(basis[numbers])
+
+
+def _addends_of_rows(batch: pa.RecordBatch, basis: np.ndarray, read: MatrixReader) -> _Addends:
+    for block in read(batch):
+        used, transposed = block.transposed()
+        yield used, transposed.times(block.times(basis))
+
+
+def _gram_product(
+    rows: DataFrame, basis: np.ndarray, addends: Callable[[pa.RecordBatch, np.ndarray], _Addends]
+) -> np.ndarray:
+    """``A.T @ A @ basis``. Each task sums the ``addends`` of its rows, and the tasks' sums are added up by column."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(basis.shape)
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_PER_PRODUCT):
-                block = batch.slice(first, _ROWS_PER_PRODUCT)
-                columns, sizes = flattened(block["columns"])
-                used, column = np.unique(columns, return_inverse=True)
-                dense = np.zeros((len(block), len(used)), np.float32)
-                np.add.at(dense, (owners(sizes), column), block["values"].flatten().to_numpy())
-                total[used] += dense.T @ (dense @ basis[used])
+            for used, addend in addends(batch, basis):
+                total[used] += addend
         used = np.flatnonzero(total.any(axis=1))
         yield used, matrix_rows(total[used].astype(np.float32))
 

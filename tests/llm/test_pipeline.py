@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from sqlassay.llm import decontamination
 from sqlassay.llm.packing import pack_pieces
 from sqlassay.llm.tokens import default_tokenizer_file, token_pieces
+from sqlassay.sources.small_tables import small_table
 from tests.helpers import assert_same_rows, load
-from tests.llm.corpora import ODD_TEXTS, odd_documents
+from tests.llm.corpora import ODD_TEXTS, documents, odd_documents
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_pii import plain_spans
 
@@ -67,6 +69,19 @@ def test_a_stage_on_odd_rows_keeps_all_columns(spark, small_dir, tmp_path, stage
     assert_same_rows(kept.select("doc_id", "text"), [row for row in ODD_TEXTS.items() if row[0] not in dropped])
 
 
+def test_every_document_shapes_the_space_in_which_leaks_are_sought(spark, tmp_path, monkeypatch):
+    fits, fit = [], decontamination.randomised_svd
+    monkeypatch.setattr(decontamination, "randomised_svd", lambda *given: fits.append(fit(*given)) or fits[-1])
+    # Made up for the test: each text repeats one word of the item for 4,000 passages, and adds a direction of its own.
+    words = [f"w{at}" for at in range(12)]
+    benchmark = small_table(spark, [(1, " ".join(words))], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [f"{word} " * 64_016 for word in words])
+    assert corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).count() == len(words)
+    ((values, _),) = fits
+    assert (values**2).tolist() == pytest.approx([1 + 1 / 12] + [1 / 12] * 11, rel=1e-3)
+
+
 def test_redaction_adds_no_column(spark):
     docs = odd_documents(spark).drop("n_chars")
     assert corpus_pipeline.redact_personal_data(spark, docs, "").columns == docs.columns

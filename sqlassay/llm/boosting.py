@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 from typing import NamedTuple
 
 import numpy as np
 
+from sqlassay.llm.examples import Examples, StoredExamples, array_examples
 from sqlassay.llm.logistic import sigmoid
 
 _BINS = 32
 _LEAF_PENALTY = 2.0
+# The rows' log odds are written anew after so many trees. Until then every pass walks the newer trees.
+_TREES_PER_UPDATE = 6
+# Multiples of this add up without rounding, so the order of the rows never decides between two equal cuts.
+_GRAIN = 2.0**-24
 
 
 class BoostedTrees(NamedTuple):
@@ -20,44 +26,78 @@ class BoostedTrees(NamedTuple):
     leaves: np.ndarray
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
+        return self.outputs(features).sum(axis=1)
+
+    def outputs(self, features: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row reaches in each tree."""
         trees, inner = self.columns.shape
         tree, row = np.arange(trees), np.arange(len(features))[:, None]
         node = np.zeros((len(features), trees), np.int64)
         for _ in range(inner.bit_length()):
             node = 2 * node + 1 + (features[row, self.columns[tree, node]] > self.cuts[tree, node])
-        return self.leaves[tree, node - inner].sum(axis=1)
+        return self.leaves[tree, node - inner]
+
+    def between(self, first: int, end: int) -> BoostedTrees:
+        return BoostedTrees(*(part[first:end] for part in self))
 
 
 def fit_boosted_trees(
     features: np.ndarray, outcomes: np.ndarray, trees: int = 60, depth: int = 5, learning_rate: float = 0.3
 ) -> BoostedTrees:
-    """Each tree takes a Newton step on the logistic loss of those before it."""
-    count, width = features.shape
+    """``boosted_trees_of`` rows that are held in arrays."""
+    return boosted_trees_of(array_examples(features, outcomes), trees, depth, learning_rate)
+
+
+def boosted_trees_of(
+    examples: Examples | StoredExamples, trees: int = 60, depth: int = 5, learning_rate: float = 0.3
+) -> BoostedTrees:
+    """Each tree takes a Newton step on the logistic loss of those before it. Each level is summed over all rows."""
     # Quantiles of the distinct values, so that one common value can't swallow the bins of the rare ones.
-    edges = np.array([np.quantile(np.unique(column), np.linspace(0, 1, _BINS)) for column in features.T])
-    bins = np.column_stack([np.searchsorted(edge, column) for edge, column in zip(edges, features.T)])
-    cells = bins + np.arange(width) * _BINS
+    edges = examples.quantiles(np.linspace(0, 1, _BINS))
+    examples = examples.mapped(functools.partial(_binned, edges=edges))
 
-    inner = 2**depth - 1
-    model = BoostedTrees(np.zeros((trees, inner), np.int64), np.zeros((trees, inner)), np.zeros((trees, inner + 1)))
-    log_odds = np.zeros(count)
+    # While the trees grow, their cuts are numbers of bins.
+    model = BoostedTrees(*np.zeros((2, trees, 2**depth - 1), np.int64), np.zeros((trees, 2**depth)))
+    added = 0
     for tree in range(trees):
-        predicted = sigmoid(log_odds)
-        slope, curvature = outcomes - predicted, predicted * (1 - predicted)
-        weights = [np.repeat(values, width) for values in (slope, curvature)]
-        node = np.zeros(count, np.int64)
-        for nodes in (2**level for level in range(depth)):
-            places = (cells + node[:, None] * width * _BINS).ravel()
-            sums = (np.bincount(places, values, nodes * width * _BINS) for values in weights)
-            gain = _split_gain(*(values.reshape(nodes, width, _BINS).cumsum(axis=2) for values in sums))
-            column, last_bin = np.divmod(gain.reshape(nodes, -1).argmax(axis=1), _BINS)
+        if tree - added == _TREES_PER_UPDATE:
+            examples, added = examples.mapped(functools.partial(_advanced, trees=model.between(added, tree))), tree
+        for level in range(depth):
+            nodes, of_part = 2**level, functools.partial(_histograms, trees=model.between(added, tree + 1), level=level)
+            sums = examples.total(of_part).reshape(2, nodes, -1, _BINS).cumsum(axis=3)
+            column, last_bin = np.divmod(_split_gain(*sums).reshape(nodes, -1).argmax(axis=1), _BINS)
             model.columns[tree, nodes - 1 : 2 * nodes - 1] = column
-            model.cuts[tree, nodes - 1 : 2 * nodes - 1] = edges[column, last_bin]
-            node = 2 * node + (bins[np.arange(count), column[node]] > last_bin[node])
-        step = np.bincount(node, slope, inner + 1) / (np.bincount(node, curvature, inner + 1) + _LEAF_PENALTY)
-        model.leaves[tree] = learning_rate * step
-        log_odds += model.leaves[tree, node]
-    return model
+            model.cuts[tree, nodes - 1 : 2 * nodes - 1] = last_bin
+        left = sums[:, np.arange(nodes), column, last_bin]
+        slopes, curvatures = np.stack([left, sums[:, :, 0, -1] - left], axis=2).reshape(2, -1)
+        model.leaves[tree] = learning_rate * slopes / (curvatures + _LEAF_PENALTY)
+    return model._replace(cuts=edges[model.columns, model.cuts])
+
+
+def _binned(part: Examples, edges: np.ndarray) -> Examples:
+    bins = [np.searchsorted(edge, column) for edge, column in zip(edges, part.features.T)]
+    return part._replace(features=np.column_stack(bins).astype(np.uint8))
+
+
+def _advanced(part: Examples, trees: BoostedTrees) -> Examples:
+    return part._replace(log_odds=sum(trees.outputs(part.features).T, part.log_odds))
+
+
+def _histograms(part: Examples, trees: BoostedTrees, level: int) -> np.ndarray:
+    """The loss's slopes and its curvatures by node, column and bin, at ``level`` of the last of ``trees``."""
+    bins, rows = part.features, np.arange(len(part.features))
+    node = np.zeros(len(bins), np.int64)
+    for _ in range(level):
+        node = 2 * node + 1 + (bins[rows, trees.columns[-1, node]] > trees.cuts[-1, node])
+    nodes, predicted = 2**level, sigmoid(_advanced(part, trees.between(0, -1)).log_odds)
+    derivatives = np.array([part.outcomes - predicted, predicted * (1 - predicted)])
+    derivatives = np.round(derivatives / _GRAIN) * _GRAIN * part.weights
+
+    sums, firsts = np.empty((2, nodes, part.width, _BINS)), (node - nodes + 1) * _BINS
+    for column in range(part.width):
+        cells = firsts + bins[:, column]
+        sums[:, :, column] = [np.bincount(cells, values, nodes * _BINS).reshape(nodes, -1) for values in derivatives]
+    return sums
 
 
 def _split_gain(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:

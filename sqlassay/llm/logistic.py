@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sqlassay.llm.examples import Examples, StoredExamples, array_examples
+
 _MAX_STEPS = 100
 _INTERCEPT_PENALTY = 0.01
 _MAX_PENALTY = 1e6
@@ -37,26 +40,35 @@ def probability_of(log_odds: Column) -> Column:
 def fit_logistic(
     features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray | None = None, penalty: float = 1.0
 ) -> Logistic:
-    """Newton's method on standardised features. Without rows the odds are even.
+    """``logistic_of`` rows that are held in arrays."""
+    return logistic_of(array_examples(features, outcomes, weights), penalty)
+
+
+def logistic_of(examples: Examples | StoredExamples, penalty: float = 1.0) -> Logistic:
+    """Newton's method on standardised features, each step summed over all rows. Without rows the odds are even.
 
     Each feature's ridge penalty starts at ``penalty`` and rises as far as the marginal likelihood favours (MacKay's
-    update). That silences features which a small sample supports only by chance.
+    update). That silences features which few rows support only by chance.
     """
-    if not len(features):
-        return Logistic(np.zeros(features.shape[1]), 0.0)
-    weights = np.ones(len(features)) if weights is None else weights
-    centre = np.average(features, axis=0, weights=weights)
-    scale = np.sqrt(np.average((features - centre) ** 2, axis=0, weights=weights))
+    sums = examples.total(lambda part: np.append(part.weights @ part.features, part.weights.sum()))
+    if not sums[-1]:
+        return Logistic(np.zeros(examples.width), 0.0)
+    centre = sums[:-1] / sums[-1]
+    scale = np.sqrt(examples.total(lambda part: part.weights @ (part.features - centre) ** 2) / sums[-1])
     scale[scale < 1e-9] = 1
-    design = np.column_stack([(features - centre) / scale, np.ones(len(features))])
-    ridge = np.append(np.full(features.shape[1], penalty), _INTERCEPT_PENALTY)
+    ridge = np.append(np.full(examples.width, penalty), _INTERCEPT_PENALTY)
 
-    fitted = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
+    def derivatives(part: Examples, fitted: np.ndarray) -> np.ndarray:
+        design = np.column_stack([(part.features - centre) / scale, np.ones(len(part.features))])
         predicted = sigmoid(design @ fitted)
-        gradient = design.T @ (weights * (predicted - outcomes)) + ridge * fitted
-        covariance = np.linalg.inv((design.T * (weights * predicted * (1 - predicted))) @ design + np.diag(ridge))
-        step = covariance @ gradient
+        slopes, curvatures = part.weights * (predicted - part.outcomes), part.weights * predicted * (1 - predicted)
+        return np.vstack([design.T @ slopes, (design.T * curvatures) @ design])
+
+    fitted = np.zeros(len(ridge))
+    for _ in range(_MAX_STEPS):
+        summed = examples.total(functools.partial(derivatives, fitted=fitted)).reshape(-1, len(fitted))
+        covariance = np.linalg.inv(summed[1:] + np.diag(ridge))
+        step = covariance @ (summed[0] + ridge * fitted)
         fitted -= step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-8:
             break

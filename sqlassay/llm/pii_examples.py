@@ -1,6 +1,6 @@
 """Labelled examples for the personal-data model where no annotated text exists.
 
-Values are drawn at random from the formats below and planted in excerpts of the corpus. None belongs to anybody.
+Values are drawn at random from the formats below and planted in the corpus's texts. None belongs to anybody.
 """
 
 from __future__ import annotations
@@ -13,13 +13,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sqlassay.errors import require
-from sqlassay.llm.documents import excerpt, texts_of, uniform
+from sqlassay.llm.documents import excerpt, text_or_empty, texts_of
 from sqlassay.llm.pii_spans import Span, account_remainder, passes_luhn
 from sqlassay.llm.tasks import Columns, map_batches, transposed
+from sqlassay.operators.ordering import with_position
 from sqlassay.sources.workspace import stored
 
+# It takes so many examples to show every format in its phrases, however few the documents are.
+MIN_EXAMPLES = 12_000
+
 # In a format, <d4> stands for four characters of the alphabet d, and <d4-8> for four to eight.
 _ALPHABETS = {
     "d": string.digits,
@@ -158,30 +163,31 @@ _PLANTS = (
 )
 
 
-def planted_examples(
-    docs: DataFrame, count: int = 12_000, excerpt_count: int = 500, excerpt_chars: int = 120
-) -> DataFrame:
-    """``count`` short rows of ``text`` and the ``spans`` of personal data in it, as ``train_pii_model`` takes them.
+def planted_examples(docs: DataFrame, count: int | None = None, *, excerpt_chars: int = 120) -> DataFrame:
+    """Short rows of ``text`` and the ``spans`` of personal data in it, as ``train_pii_model`` takes them.
 
-    The surrounding words come from at most ``excerpt_count`` excerpts of ``excerpt_chars`` characters, less all that
-    might be personal themselves. A null text is empty, and with an empty table the values stand alone.
+    The documents take turns to have a value planted at a random place, until there are ``count`` rows. By default
+    every document has its turn, and there are at least ``MIN_EXAMPLES``. A span is judged only by what stands next to
+    it, so a row keeps the words of the ``excerpt_chars`` characters there, less all that might be personal themselves.
+    A null text is empty, and with an empty table the values stand alone.
     """
-    require(min(excerpt_count, excerpt_chars) > 0, "excerpt_count and excerpt_chars must be positive.")
-    drawn = texts_of(docs.where(uniform("doc_id") * docs.count() < 2 * excerpt_count))
-    drawn = drawn.select(uniform("doc_id").alias("draw"), excerpt(excerpt_chars).alias("text"))
-    excerpts = [row.text for row in drawn.orderBy("draw", "text").limit(excerpt_count).collect()]
-    contexts = [[word for word in text.split() if word.strip(".,").isalpha()] for text in excerpts or [""]]
+    require(excerpt_chars > 0, "excerpt_chars must be positive.")
+    spark, excerpts = docs.sparkSession, stored(texts_of(docs).select("doc_id", excerpt(excerpt_chars).alias("text")))
+    excerpts, size = with_position(excerpts, "doc_id", "text")
+    seeds = spark.range(max(size, MIN_EXAMPLES) if count is None else count)
+    turns = seeds.withColumn("position", F.col("id") % max(size, 1) + 1).join(excerpts, "position", "left")
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield transposed([_example(random.Random(seed), contexts) for seed in batch["id"].to_pylist()], 2)
+            draws = map(random.Random, batch["id"].to_pylist())
+            yield transposed(list(map(_example, draws, batch["text"].to_pylist())), 2)
 
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     # A task with two Python steps would start a second worker, which then stays on the executor.
-    return stored(map_batches(docs.sparkSession.range(count), plant, schema))
+    return stored(map_batches(turns.select("id", text_or_empty().alias("text")), plant, schema))
 
 
-def _example(draw: random.Random, contexts: list[list[str]]) -> tuple[str, list[Span]]:
+def _example(draw: random.Random, context: str) -> tuple[str, list[Span]]:
     kind, phrases, formats = draw.choices(_PLANTS, [len(formats) + 2 for _, _, formats in _PLANTS])[0]
 
     def characters(match: re.Match) -> str:
@@ -194,7 +200,7 @@ def _example(draw: random.Random, contexts: list[list[str]]) -> tuple[str, list[
     elif re.fullmatch(r"[\d -]{13,}", value):
         endings = (value[:-1] + last for last in draw.sample(string.digits, 10))
         value = next(number for number in endings if passes_luhn(re.sub(r"\D", "", number)) == (kind == "card_number"))
-    words = draw.choice(contexts)
+    words = [word for word in context.split() if word.strip(".,").isalpha()]
     place = draw.randint(0, len(words))
     lead, trail = phrase.split("{}")
     before = " ".join([*words[:place], lead])

@@ -42,13 +42,12 @@ def score_quality(
     host: ColumnOrName,
     path: ColumnOrName,
     threshold: float = 0.5,
-    sample_size: int = 20_000,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``keep``, and each criterion's ``_evidence``, ``_prior`` and ``_score``.
 
     ``labels`` has ``doc_id`` and one boolean column per criterion: true for a good document, null if not known, and
-    false if a document has both. The text classifiers are fitted on at most ``sample_size`` labelled documents. The
-    sites' rates count all documents, by their label or else their probability, but leave out the one being judged.
+    false if a document has both. The text classifiers are fitted on all labelled documents. The sites' rates count
+    all documents, by their label or else their probability, but leave out the one being judged.
     A document is kept if it has a word and every score, a posterior probability, reaches ``threshold``.
 
     A null host or path is one like any other. Without labels the odds are even. Null and repeated ids are settled
@@ -56,12 +55,12 @@ def score_quality(
     and memory in proportion to it.
     """
     criteria = [name for name in labels.columns if name != "doc_id"]
-    require(bool(criteria) and sample_size > 0, "Need at least one criterion and a positive sample_size.")
+    require(bool(criteria), "Need at least one criterion.")
     host, path = (F.coalesce(as_column(part).cast("string"), F.lit("")) for part in (host, path))
     texts = texts_of(one_per_id(docs), host.alias("host"), path.alias("path"))
     labels = labels.groupBy("doc_id").agg(F.array(*(F.min(name).cast("double") for name in criteria)).alias("labels"))
 
-    classified = classify_texts(texts, labels, len(criteria), sample_size).join(labels, "doc_id", "left")
+    classified = classify_texts(texts, labels, len(criteria)).join(labels, "doc_id", "left")
     outcomes = [F.coalesce(F.col("labels")[index], F.col("probabilities")[index]) for index in range(len(criteria))]
     judged = stored(classified.withColumn("outcomes", F.array(*outcomes)).drop("labels", "probabilities"))
     sites = _site_totals(judged, len(criteria))

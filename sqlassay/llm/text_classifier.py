@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sqlassay.llm.arrays import offsets, owners, run_bounds, top_bits
-from sqlassay.llm.logistic import fit_logistic, probability_of, sigmoid
+from sqlassay.llm.documents import id_table
+from sqlassay.llm.examples import table_examples
+from sqlassay.llm.logistic import logistic_of, probability_of, sigmoid
 from sqlassay.llm.tasks import Columns, lists, map_texts, matrix_rows
 from sqlassay.llm.words import Words, letters_and_digits
 from sqlassay.sources.workspace import stored
@@ -35,35 +37,31 @@ _SHAPE_FEATURES = 8
 _WORD_FEATURES = 3
 
 
-def classify_texts(texts: DataFrame, labels: DataFrame, criteria: int, sample_size: int) -> DataFrame:
+def classify_texts(texts: DataFrame, labels: DataFrame, criteria: int) -> DataFrame:
     """Replace ``text`` by ``n_words`` and, per criterion, ``probabilities`` and ``evidence`` (log likelihood ratios).
 
-    ``labels`` has one row per ``doc_id``, with an array ``labels`` of 1, 0 or null. At most ``sample_size`` of them
-    are used. A criterion whose sample lacks one of the two classes gives no evidence.
+    ``labels`` has one row per ``doc_id``, with an array ``labels`` of 1, 0 or null. Every labelled text is learned
+    from. A criterion whose texts lack one of the two classes gives no evidence.
     """
-    present = labels.join(texts, "doc_id", "semi").where(F.array_max("labels").isNotNull())
-    sample = F.broadcast(stored(present.orderBy(F.xxhash64("doc_id")).limit(sample_size)))
+    outcomes = {f"label_{index}": F.col("labels")[index] for index in range(criteria)}
+    known = id_table(labels.where(F.array_max("labels").isNotNull()).withColumns(outcomes).drop("labels"))
     texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(2)))
-    ratios = _word_ratios(texts.join(sample, "doc_id"), criteria)
+    ratios = _word_ratios(texts.join(known, "doc_id").withColumn("labels", F.array(*outcomes)), criteria)
 
     carried = texts.drop("text", "fold").schema
     schema = StructType([*carried, *StructType.fromDDL("n_words long, features array<float>")])
     described = stored(map_texts(texts, functools.partial(_describe, ratios=ratios), schema))
-    examples = described.join(sample, "doc_id").select("doc_id", "features", "labels").toArrow().sort_by("doc_id")
-    features, outcomes = (
-        examples[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(float)
-        for name, width in (("features", _SHAPE_FEATURES + criteria * _WORD_FEATURES), ("labels", criteria))
-    )
+    labelled = described.join(known, "doc_id")
+    classes = labelled.agg(*(F.array(*(F.count_if(F.col(name) == label) for label in (1, 0))) for name in outcomes))
 
     evidence, probabilities = [], []
-    for index, outcome in enumerate(outcomes.T):
+    for index, (name, (good, bad)) in enumerate(zip(outcomes, classes.first())):
         own = _SHAPE_FEATURES + index * _WORD_FEATURES
-        used, known = [*range(_SHAPE_FEATURES), *range(own, own + _WORD_FEATURES)], ~np.isnan(outcome)
-        good, bad = np.sum(outcome == 1), np.sum(outcome == 0)
+        used = [F.col("features")[place] for place in (*range(_SHAPE_FEATURES), *range(own, own + _WORD_FEATURES))]
         log_odds = base = F.lit(math.log((good + 0.5) / (bad + 0.5)))
         if good and bad:
-            model = fit_logistic(features[known][:, used], outcome[known], penalty=0.3)
-            log_odds = model.log_odds([F.col("features")[place] for place in used])
+            rows = labelled.select(F.array(*used).alias("features"), F.col(name).alias("outcome")).dropna()
+            log_odds = logistic_of(table_examples(rows, len(used)), penalty=0.3).log_odds(used)
         evidence.append(log_odds - base)
         probabilities.append(probability_of(log_odds))
     scores = {"evidence": F.array(*evidence), "probabilities": F.array(*probabilities)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sqlassay.llm import decontamination
+from sqlassay.llm import decontamination, text_classifier
 from sqlassay.llm.packing import pack_pieces
 from sqlassay.llm.tokens import default_tokenizer_file, token_pieces
 from sqlassay.sources.small_tables import small_table
@@ -82,6 +82,30 @@ def test_every_document_shapes_the_space_in_which_leaks_are_sought(spark, tmp_pa
     assert (values**2).tolist() == pytest.approx([1 + 1 / 12] + [1 / 12] * 11, rel=1e-3)
 
 
+def test_every_label_teaches_the_quality_stage(spark, tmp_path, monkeypatch):
+    counted, count = [], text_classifier._word_ratios
+    monkeypatch.setattr(text_classifier, "_word_ratios", lambda *given: counted.append(given[0]) or count(*given))
+    # Made up for the test: among 25,000 texts, the only junk is in the 200 whose ids have the greatest hashes.
+    ids = spark.range(25_000).select(F.col("id").alias("doc_id"))
+    is_junk = F.col("doc_id").isin([row.doc_id for row in ids.orderBy(F.xxhash64("doc_id")).tail(200)])
+    labels = ids.withColumns({"quality": (~is_junk).cast("int"), "toxic": F.lit(0)})
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    text = F.concat(F.when(is_junk, "BUY BUY $$$ NOW ").otherwise("A plain sentence on page "), "doc_id")
+    docs = ids.withColumns({"text": text, "source": F.lit("site"), "lang": F.lit("en")})
+    kept = corpus_pipeline.drop_low_quality(spark, docs, str(tmp_path))
+    assert (kept.count(), kept.where(is_junk).count()) == (24_800, 0)
+    assert [texts.count() for texts in counted] == [25_000]
+
+
+def test_every_document_teaches_the_redaction_stage(spark, monkeypatch):
+    taught, train = [], corpus_pipeline.train_pii_model
+    monkeypatch.setattr(corpus_pipeline, "train_pii_model", lambda rows: taught.extend(rows.collect()) or train(rows))
+    # Made up for the test: each text is a word that no other has.
+    texts = ["ж" + str(at).translate(str.maketrans("0123456789", "абвгдезикл")) for at in range(13_000)]
+    assert corpus_pipeline.redact_personal_data(spark, documents(spark, texts), "").count() == len(texts)
+    assert sorted(word for row in taught for word in re.findall(r"ж\w+", row.text)) == sorted(texts)
+
+
 def test_redaction_adds_no_column(spark):
     docs = odd_documents(spark).drop("n_chars")
     assert corpus_pipeline.redact_personal_data(spark, docs, "").columns == docs.columns

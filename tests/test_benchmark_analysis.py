@@ -5,9 +5,10 @@ from __future__ import annotations
 from sqlassay.jobs.benchmark import analyse_saved_runs
 from sqlassay.operators import benchmark_reports
 from sqlassay.operators.results import execution_outcomes
+from sqlassay.sources.small_tables import small_table
 from sqlassay.sources.tables import read_table
 from tests.brute_force import benchmark as slow
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, table
 
 
 def test_every_report_comes_from_the_assessed_table_alone(spark, odd_dir, tmp_path):
@@ -26,3 +27,17 @@ def test_every_report_comes_from_the_assessed_table_alone(spark, odd_dir, tmp_pa
         assert_same_rows(run.table(name).drop("served_sql", "outcome"), plain(odd_dir))
     assessed = run.table("assessed")
     assert set(benchmark_reports.guard_audit(assessed, catalog).inputFiles()) == set(assessed.inputFiles())
+
+
+def test_each_outcome_meets_every_question_of_its_id(spark):
+    questions = table(spark, "bench_questions", [(key, None, None, None, None) for key in (1, 2, 2, 3, None)])
+    # Made-up answers.
+    predictions = table(spark, "bench_predictions", [(1, "base", "SELECT 1"), (2, "adapter", None), (3, "base", "")])
+    known = [(1, "base", "a"), (1, "adapter", None), (1, None, "b"), (2, "adapter", "c"), (2, "adapter", "c")]
+    schema = "question_id bigint, variant_name string, outcome string, db_id string"
+    outcomes = small_table(spark, [(*row, None) for row in (*known, (4, "base", "d"), (None, "base", "e"))], schema)
+    judged = benchmark_reports.judge_predictions(questions, predictions, outcomes)
+    assert_same_rows(
+        judged.select("question_id", "variant_name", "candidate", "outcome"),
+        [(1, "base", "SELECT 1", "a"), (1, "adapter", "", None), *[(2, "adapter", "", "c")] * 4],
+    )

@@ -371,6 +371,27 @@ def test_saved_runs_at_and_over_the_row_limit(spark, monkeypatch, broadcast_runs
     ]
 
 
+def test_saved_rows_are_ordered_by_their_numbers_whatever_these_are(spark):
+    numbered = {
+        1: ([(1, 7), (2, 8)], [(90, 8), (-4, 7)], [(2, 7), (1, 8)]),
+        2: ([(1, 7), (2, 8)], [(5, 8), (None, 7)], [(5, 7), (None, 8)]),
+        3: ([(1, 7), (1, 7)], [(1, 7), (2, 7)], [(1, 7)]),
+        None: ([(1, 7)], [(1, 7)], [(1, 7)]),
+    }
+    runs = [(question, side, rows) for question, sides in numbered.items() for side, rows in zip(results.SIDES, sides)]
+    runs += [(1, None, [(1, 9)]), (4, "other", [(1, 9)])]
+    rows = [(*run, row_no, [(value, None, None, None)]) for *run, own in runs for row_no, value in own]
+    asked = [(question, None, None, None, "SELECT 1 ORDER BY 1") for question in (*numbered, 4, 5)]
+    outcomes = results.execution_outcomes(
+        table(spark, "bench_questions", asked),
+        table(spark, "query_runs", [(*run, None, None, None) for *run, _ in runs * 2]),
+        table(spark, "result_rows", rows).repartition(3),
+    )
+    assert [row.outcome for row in outcomes.orderBy("question_id", F.desc("variant_name")).collect()] == [
+        *("correct", "wrong_order", "correct", "wrong_order", "correct", "wrong_rows", "gold_failed", "gold_failed")
+    ]
+
+
 def test_every_cause_of_a_wrong_result_is_told_apart(spark):
     chance = random.Random(2)
 

@@ -6,6 +6,7 @@ import itertools
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlassay.functions.grounding import ground, rejection
 from sqlassay.functions.offences import first_offence
@@ -171,6 +172,8 @@ def test_joining_to_a_catalog_table_gives_the_verdict_of_its_schema_text(spark):
     schemas = {row.db_id: row.schema_text for row in render_schemas(db_columns).collect()}
     expected = [(*row, slow.verdict(row.sql, schemas.get(row.db_id))) for row in queries.collect()]
     assert_same_rows(with_catalog_verdict(queries, "sql", db_columns, ["id"]), expected)
+    sharing = queries.withColumn("shared", F.floor(F.col("id") / len(texts)))
+    assert_same_rows(with_catalog_verdict(sharing, "sql", db_columns, ["shared"]).drop("shared"), expected)
 
 
 def test_schema_is_judged_before_the_query(spark):

@@ -56,5 +56,10 @@ def test_oversized_runs_are_counted_once(plan_of):
     assert plan_of("execution_match").count("result_rows.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["execution_match", "schema_guard_audit"])
+def test_the_runs_and_answers_of_a_question_are_shuffled_together(plan_of, name):
+    assert not re.search(r"hashpartitioning\(question_id#\d+L, (side|variant_name)", plan_of(name))
+
+
 def test_grounding_never_gathers_a_whole_database(plan_of):
     assert "schema_text" not in plan_of("schema_guard_audit")

source_to_training_set: sort less in each task

Symptom: On large sources the job spilled to disk while it encoded the examples and while it wrote the batches.
Evidence: Tasks sized by text bytes sorted one row per token, and the writer sorted the padded rows again by split; that last stage held 51 MB a task at only 120,000 source rows.
Fix: Share out the examples by their number of tokens, in place of the shuffle that encoding needed, and let the padding window leave rows in the order they are written.
Effect: at 1 GB of input CPU 924 -> 852 s, shuffle 1.82 -> 1.77 GB, spill 1.02 -> 0.00 GB, read 1.35 -> 1.30 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 239 -> 105 MB; at 6 GB of input CPU 2574 -> 2386 s, shuffle 9.89 -> 9.53 GB, spill 8.80 -> 0.00 GB, read 8.33 -> 7.92 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 822 -> 419 MB; with hot keys, at 1 GB of input CPU 754 -> 870 s, shuffle 1.77 -> 1.71 GB, spill 1.02 -> 0.00 GB, read 1.33 -> 1.27 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 239 -> 71 MB.

@@ -107,11 +107,15 @@ def build_training_set(
     json_files.write_splits(splits.records, run.path(SPLITS_FOLDER), "position")
     _verify_written_splits(run, splits.sizes)
 
-    examples = with_prompts(splits.records.withColumnRenamed("position", "example_id"))
-    vocabulary = encoding.build_vocabulary(examples)
+    records = splits.records.withColumnRenamed("position", "example_id")
+    vocabulary = encoding.build_vocabulary(with_prompts(records))
     run.write_table("vocabulary", vocabulary.entries)
-    encoded = encoding.encode(in_splits(examples, *TRAINING_SPLITS), vocabulary, config.max_seq_length)
-    first_position = F.when(F.col("split_name") == "train", 1).otherwise(splits.sizes["train"] + 1)
+    examples = with_prompts(encoding.spread_by_tokens(in_splits(records, *TRAINING_SPLITS), vocabulary))
+    encoded = encoding.encode(examples, vocabulary, config.max_seq_length)
+    is_train = F.col("example_id") <= splits.sizes["train"]
+    # Unless it knows that the folder name is never null, Spark sorts the padded rows once more to write them.
+    encoded = encoded.withColumn("split_name", F.when(is_train, "train").otherwise("validation"))
+    first_position = F.when(is_train, 1).otherwise(splits.sizes["train"] + 1)
     padded = encoding.pad_numbered(encoded, F.col("example_id") - first_position, config.batch_size)
     batches = run.write_table("batches", padded, "split_name")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,9 @@ DEFAULT_BATCH_SIZE = 2
 BROADCAST_TOKENS = 250_000
 _MAX_KEY_BYTES = 65
 
+# To gather an example's ids a task sorts one row per token. This many rows take some 70 MB.
+TOKENS_PER_TASK = 500_000
+
 
 class Vocabulary(NamedTuple):
     """Rows of ``token``, ``token_id`` and ``occurrences``, and their number."""
@@ -59,6 +63,17 @@ def with_token_budget(examples: DataFrame, max_length: int = DEFAULT_MAX_LENGTH)
     return counted.withColumn("answer_kept", F.least("answer_ids", max_length - 1 - F.col("prompt_kept")))
 
 
+def spread_by_tokens(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Before ``encode``, share out the examples that ``vocabulary`` was counted on, ``TOKENS_PER_TASK`` to a task.
+
+    Spark sizes tasks by the bytes of the texts, but their token rows take dozens of times as much memory. ``encode``
+    groups by example, so this shuffle takes the place of its own.
+    """
+    occurrences = vocabulary.entries.agg(F.sum("occurrences")).first()[0] or 0
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.repartition(max(cores, math.ceil(occurrences / TOKENS_PER_TASK)), "example_id")
+
+
 def encode(examples: DataFrame, vocabulary: Vocabulary, max_length: int = DEFAULT_MAX_LENGTH) -> DataFrame:
     """Encode examples as ``input_ids``, ``attention_mask`` and ``labels`` in which only the answer counts.
 
@@ -101,7 +116,8 @@ def pad_numbered(encoded: DataFrame, index: Column, batch_size: int, pad_id: int
 
 def _with_batch_layout(examples: DataFrame, index: Column, batch_size: int) -> DataFrame:
     batched = examples.withColumns({"batch_no": F.floor(index / batch_size), "slot": (index % batch_size).cast("int")})
-    longest = F.max("length").over(Window.partitionBy("batch_no", "split_name"))
+    # With the split first, the window leaves the rows in the order in which they are written to a folder per split.
+    longest = F.max("length").over(Window.partitionBy("split_name", "batch_no"))
     return batched.withColumn("pad_count", longest - F.col("length"))
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import ByteLevelBPETokenizer, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 from tokenizers.processors import TemplateProcessing
@@ -11,8 +15,9 @@ from sqlassay.config import TrainingConfig, read_training_config
 from sqlassay.errors import DataError
 from sqlassay.jobs import training
 from sqlassay.operators import encoding
+from sqlassay.operators.splitting import shuffled_splits
 from sqlassay.sources import json_files
-from sqlassay.sources.outputs import current_run
+from sqlassay.sources.outputs import Run, current_run
 from sqlassay.sources.tables import read_table
 from tests.brute_force import corpus as slow
 from tests.helpers import assert_same_rows, table
@@ -119,6 +124,55 @@ def test_a_rerun_of_the_training_set_gives_the_same_batches(spark, tmp_path):
     assert written == second.report["train"]["input_tokens"] + second.report["train"]["pad_tokens"]
 
 
+def test_more_tokens_are_encoded_in_more_tasks(spark, tmp_path, monkeypatch):
+    encode, tasks, tokens = encoding.encode, [], []
+
+    def counting_encode(examples, vocabulary, max_length):
+        encoded = encode(examples, vocabulary, max_length)
+        tasks.append(encoded.rdd.getNumPartitions())
+        tokens.append(sum(entry.occurrences for entry in vocabulary.entries.collect()))
+        return encoded
+
+    monkeypatch.setattr(encoding, "encode", counting_encode)
+    monkeypatch.setattr(encoding, "TOKENS_PER_TASK", 40, raising=False)
+    for size in (25, 50):
+        training.build_training_set(source(spark, size), tmp_path)
+    assert tasks == [max(spark.sparkContext.defaultParallelism, math.ceil(count / 40)) for count in tokens]
+
+
+@pytest.mark.parametrize("broadcast_tokens", [encoding.BROADCAST_TOKENS, 20])
+def test_padded_rows_need_no_sort_to_be_written_by_split(spark, tmp_path, monkeypatch, capsys, broadcast_tokens):
+    write_table, sorts = Run.write_table, []
+
+    def explaining_write(run, name, rows, *partition_by):
+        if name == "batches":
+            assert not rows.schema["split_name"].nullable
+            for plan in (rows, rows.sortWithinPartitions("split_name")):
+                plan.explain()
+                sorts.append(len(re.findall(r"\bSort \[", capsys.readouterr().out)))
+        return write_table(run, name, rows, *partition_by)
+
+    monkeypatch.setattr(Run, "write_table", explaining_write)
+    monkeypatch.setattr(encoding, "BROADCAST_TOKENS", broadcast_tokens)
+    training.build_training_set(source(spark, 25), tmp_path)
+    assert sorts[0] == sorts[1] > 0
+
+
+@pytest.mark.parametrize("broadcast_tokens", [encoding.BROADCAST_TOKENS, 20])
+def test_a_source_with_nulls_and_repeats_is_batched_like_its_splits(spark, tmp_path, monkeypatch, broadcast_tokens):
+    monkeypatch.setattr(encoding, "BROADCAST_TOKENS", broadcast_tokens)
+    rows = source(spark, 25)
+    reworded = rows.withColumn("question", F.concat("question", F.lit(" again")))
+    odd = rows.union(rows).union(rows.withColumn("answer", F.lit(None).cast("string")))
+    odd = odd.union(reworded.orderBy("source_id").limit(1).withColumn("source_id", F.lit(None).cast("long")))
+    config = TrainingConfig()
+    splits = shuffled_splits(odd, config.seed).records.withColumnRenamed("position", "example_id")
+    _, encoded = training.encode_training_splits(splits, config.max_seq_length)
+    expected = encoding.pad_batches(encoded, config.batch_size)
+    batches = training.build_training_set(odd, tmp_path, config).table("batches")
+    assert_same_rows(batches.select(expected.columns), expected.collect())
+
+
 def test_splits_that_read_back_wrong_are_not_published(spark, tmp_path, monkeypatch):
     write_splits = json_files.write_splits
     monkeypatch.setattr(
